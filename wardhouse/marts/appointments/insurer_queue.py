@@ -16,7 +16,7 @@ from wardhouse.marts.appointments.bookings import (
 )
 from wardhouse.marts.facilities.units import in_system
 from wardhouse.marts.patients.screening import screen_patients
-from wardhouse.operators.ranking import first_per_key, lowest_per_key
+from wardhouse.operators.ranking import Ranking, first_per_key, top_ranked
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table
 from wardhouse.sources.schemas import ADMISSIONS, APPOINTMENTS, ENCOUNTER, ORG_UNITS, PATIENT_RECORDS
@@ -78,7 +78,7 @@ def ehr_queue(admissions: DataFrame, appointments: DataFrame, units: DataFrame)
     live = in_system(admissions.where(is_live() & F.isnotnull("admitted_at")), units, EHR, "poli_code")
     summarised = live.withColumns({"ticket_no": _lowest_ticket_no(), "sep_no": or_dash(_last_letter_no())})
     visits = first_per_key(summarised, ["patient_id", "admitted_at"], [F.desc("admission_id")])
-    earliest_bookings = lowest_per_key(standing_bookings(appointments), VISIT_KEY, "created_at")
+    earliest_bookings = top_ranked(standing_bookings(appointments), Ranking(VISIT_KEY, by="created_at"))
     booked_no = F.col("booking.queue_no")
     return with_booking(visits, earliest_bookings).select(
         *ENCOUNTER,

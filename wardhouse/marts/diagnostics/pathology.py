@@ -7,7 +7,7 @@ from wardhouse.functions.values import code_label, or_dash, or_else
 from wardhouse.hospital import EHR, HIS
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.nested import each_entry
-from wardhouse.operators.ranking import first_per_key, lowest_per_key
+from wardhouse.operators.ranking import Ranking, first_per_key, top_ranked
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table
 from wardhouse.sources.schemas import BILLING_TRANSACTIONS, CATALOG_OBJECTS, ENCOUNTER, LAB_REQUESTS, SERVICE_ORDERS
@@ -81,7 +81,7 @@ def candidate_transactions(requests: DataFrame, orders: DataFrame, transactions:
 
 def billed_requests(requests: DataFrame, candidates: DataFrame) -> DataFrame:
     """One row per request and transaction of its best tier, or one placeholder row if it has none."""
-    best = lowest_per_key(candidates, _REQUESTED_SERVICE, "tier")
+    best = top_ranked(candidates, Ranking(_REQUESTED_SERVICE, by="tier"))
     return lookup(requests, best, _REQUESTED_SERVICE).withColumns(
         {
             "transaction_id": or_else("transaction_id", NOT_BILLED),

@@ -104,8 +104,7 @@ def component_fees(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _orders_created(source: Extracts, days: DayRange | None) -> DataFrame:
-    orders = source.recent(SERVICE_ORDERS)
-    return orders if days is None else orders.where(days.covers("created_at"))
+    return source.current_where(SERVICE_ORDERS, days.covers("created_at")) if days else source.recent(SERVICE_ORDERS)
 
 
 def _described(fees: DataFrame, source: Extracts, *, known_clinicians_only: bool) -> DataFrame:

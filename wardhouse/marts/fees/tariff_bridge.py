@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.functions.values import holds
 from wardhouse.hospital import is_ehr_order, is_insured
 from wardhouse.marts.fees.services import list_prices
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import flag_key, lookup
 from wardhouse.operators.nested import each_entry
 from wardhouse.plans.settings import DEFAULTS, Settings
-from wardhouse.plans.tables import FEEDS, Table
-from wardhouse.plans.warehouse import LoadCounts, Warehouse
+from wardhouse.plans.tables import AUDIT, FEEDS, Table
 from wardhouse.sources.schemas import CATALOG_OBJECTS, SERVICE_ORDERS
 
 PROCEDURE_TARIFFS = Table(
@@ -19,6 +17,7 @@ PROCEDURE_TARIFFS = Table(
     key=("order_id", "obj_id", "role_obj_id"),
     layer=FEEDS,
 )
+STALE_TARIFFS = Table("stale_procedure_tariffs", PROCEDURE_TARIFFS.columns, layer=AUDIT)
 
 
 def procedure_tariffs(orders: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -39,23 +38,16 @@ def procedure_tariffs(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     return roles.select(*PROCEDURE_TARIFFS.key, "proc_tariff")
 
 
-def hand_over(warehouse: Warehouse, tariffs: DataFrame, load_no: int) -> LoadCounts:
-    """Add the tariffs that payroll lacks. Changed ones are counted, but what payroll has is never altered."""
-    numbered = tariffs.withColumn("load_no", F.lit(load_no))
-    return warehouse.insert_missing(PROCEDURE_TARIFFS, numbered, compare=["proc_tariff"])
-
-
 def procedure_tariff_bridge(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hand new procedure tariffs to payroll without changing any that it already has.
 
     Returns all tariffs handed over, with the load that added each and whether it `is_stale`, that is,
-    whether this run's extract would now give another amount.
+    whether this run's extract gives another amount. The audit layer lists those amounts.
     """
     source, warehouse = settings.open(spark, source_dir)
     instalments = settings.instalments(source, warehouse, PROCEDURE_TARIFFS)
     for load_no, (extracts, target) in enumerate(instalments, start=warehouse.highest(PROCEDURE_TARIFFS, "load_no") + 1):
         tariffs = procedure_tariffs(extracts.recent(SERVICE_ORDERS), extracts.current(CATALOG_OBJECTS))
-        hand_over(target, tariffs, load_no)
-    due = tariffs.withColumnRenamed("proc_tariff", "due_tariff")
-    compared = lookup(warehouse.rows(PROCEDURE_TARIFFS), due, PROCEDURE_TARIFFS.key, null_safe=True)
-    return compared.withColumn("is_stale", holds(F.col("due_tariff") != F.col("proc_tariff"))).drop("due_tariff")
+        target.insert_missing(PROCEDURE_TARIFFS, tariffs.withColumn("load_no", F.lit(load_no)), ["proc_tariff"], STALE_TARIFFS)
+    handed_over, stale = warehouse.rows(PROCEDURE_TARIFFS), warehouse.read(STALE_TARIFFS)
+    return flag_key(handed_over, stale, PROCEDURE_TARIFFS.key, "is_stale", null_safe=True)

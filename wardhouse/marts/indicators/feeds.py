@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -21,15 +20,18 @@ TOTAL = "total"
 
 @dataclass(frozen=True)
 class DailyFeed:
-    """An outbound count per day or, with `split_by`, per day and category.
+    """An outbound count per day of `event_time` and, with `split_by`, per category.
 
-    The first load takes all days. Later ones count again only from `horizon_days` before the run
-    day, which may differ by category, and only a count that is new or has changed becomes unsent.
+    It counts events, or the `distinct` values of one column among them. The first load takes all
+    days. Later ones count again only from `horizon_days` before the run day, which may differ by
+    category, and only a count that is new or has changed becomes unsent.
     """
 
     name: str
+    event_time: str
     horizon_days: int | Mapping[str, int]
     split_by: str | None = None
+    distinct: str | None = None
 
     @cached_property
     def table(self) -> Table:
@@ -38,35 +40,54 @@ class DailyFeed:
         columns = ", ".join([f"{DAY} date", *(f"{name} string" for name in categories), f"{TOTAL} bigint"])
         return Table(self.name, columns, key=(DAY, *categories), layer=FEEDS, outbound=True)
 
-    def count(self, events: DataFrame, time: str, distinct: str | None = None) -> DataFrame:
-        """The feed's counts of the dated events, or of the `distinct` values of one column among them."""
-        total = F.count_distinct(distinct) if distinct else F.count("*")
-        dated = events.where(F.isnotnull(time)).withColumn(DAY, F.to_date(time))
-        return dated.groupBy(*self.table.key).agg(total.alias(TOTAL))
+    def needed_events(self, warehouse: Warehouse) -> Column | None:
+        """A condition that all events meet which this run has to count; None if it has to count all."""
+        if not warehouse.has(self.table):
+            return None
+        longest = self.horizon_days if isinstance(self.horizon_days, int) else max(self.horizon_days.values())
+        return _within(warehouse, longest, self.event_time)
 
-    def due(self, warehouse: Warehouse, counts: DataFrame) -> DataFrame:
-        """The counts that this run may revise. Spark applies the limit before it aggregates."""
-        return counts.where(self._in_horizon(warehouse.run_time.date())) if warehouse.has(self.table) else counts
+    def count(self, events: DataFrame) -> DataFrame:
+        """The feed's counts of the events that have a time."""
+        total = F.count_distinct(self.distinct) if self.distinct else F.count("*")
+        dated = events.where(F.isnotnull(self.event_time)).withColumn(DAY, F.to_date(self.event_time))
+        return dated.groupBy(*self.table.key).agg(total.alias(TOTAL))
 
-    def refresh(self, warehouse: Warehouse, counts: DataFrame) -> DataFrame:
-        """Merge the counts that are due, and return the feed with its sent flags."""
-        warehouse.merge(self.table, self.due(warehouse, counts))
+    def revise(self, warehouse: Warehouse, counts: DataFrame) -> DataFrame:
+        """Merge the counts that this run may revise, and return the feed with its sent flags."""
+        warehouse.publish(self.table, counts.where(self._in_horizon(warehouse)) if warehouse.has(self.table) else counts)
         return warehouse.rows(self.table, IS_SENT)
 
-    def _in_horizon(self, run_day: date) -> Column:
+    def refresh(self, warehouse: Warehouse, events: DataFrame) -> DataFrame:
+        """Count the events and `revise` the feed."""
+        return self.revise(warehouse, self.count(events))
+
+    def _in_horizon(self, warehouse: Warehouse) -> Column:
         if isinstance(self.horizon_days, int):
-            return DayRange.looking_back(run_day, self.horizon_days).covers(DAY)
-        return first_match(
-            (F.col(self.split_by) == category, DayRange.looking_back(run_day, days).covers(DAY))
-            for category, days in self.horizon_days.items()
-        )
-
-
-def refresh_with_day_totals(warehouse: Warehouse, split: DailyFeed, overall: DailyFeed, counts: DataFrame) -> DataFrame:
-    """Refresh a split feed and the feed of its daily sums from one count; return the first with each `day_total`."""
-    needed = split.due(warehouse, counts) if warehouse.has(overall.table) else counts
-    with spooled(needed) as counts:
-        by_category = split.refresh(warehouse, counts)
-        by_day = overall.refresh(warehouse, counts.groupBy(DAY).agg(F.sum(TOTAL).alias(TOTAL)))
-    combined = lookup(by_category, by_day.select(DAY, F.col(TOTAL).alias("day_total")), [DAY])
-    return combined.select(*split.table.key, TOTAL, "day_total", IS_SENT)
+            return _within(warehouse, self.horizon_days, DAY)
+        horizons = self.horizon_days.items()
+        return first_match((F.col(self.split_by) == name, _within(warehouse, days, DAY)) for name, days in horizons)
+
+
+def _within(warehouse: Warehouse, days: int, time: str) -> Column:
+    return DayRange.looking_back(warehouse.run_time.date(), days).covers(time)
+
+
+@dataclass(frozen=True)
+class FeedPair:
+    """A feed that is split by category and the feed of its daily sums, both made from one count."""
+
+    split: DailyFeed
+    overall: DailyFeed
+
+    def needed_events(self, warehouse: Warehouse) -> Column | None:
+        """As `DailyFeed.needed_events`, for both feeds."""
+        return self.overall.needed_events(warehouse) if warehouse.has(self.split.table) else None
+
+    def refresh(self, warehouse: Warehouse, events: DataFrame) -> DataFrame:
+        """Refresh both feeds, and return the split one with each `day_total`."""
+        with spooled(self.split.count(events)) as counts:
+            by_category = self.split.revise(warehouse, counts)
+            by_day = self.overall.revise(warehouse, counts.groupBy(DAY).agg(F.sum(TOTAL).alias(TOTAL)))
+        combined = lookup(by_category, by_day.select(DAY, F.col(TOTAL).alias("day_total")), [DAY])
+        return combined.select(*self.split.table.key, TOTAL, "day_total", IS_SENT)

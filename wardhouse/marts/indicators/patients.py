@@ -1,13 +1,15 @@
 """Daily counts of visits and patients. Distinct counts are exact."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.times import DayRange
 from wardhouse.functions.values import or_dash
 from wardhouse.hospital import insurer_class, is_live
 from wardhouse.marts.facilities.units import in_units_of_kind
-from wardhouse.marts.indicators.feeds import DailyFeed, refresh_with_day_totals
+from wardhouse.marts.indicators.feeds import DailyFeed, FeedPair
 from wardhouse.marts.stays.entries import in_census_location, stay_entries, took_place
 from wardhouse.operators.nested import days_within, each_entry
 from wardhouse.plans.settings import DEFAULTS, Settings
@@ -18,15 +20,19 @@ from wardhouse.sources.schemas import ADMISSIONS, ORG_UNITS
 PAYER_HORIZON_DAYS = {"BPJS": 3, "Non BPJS": 5}
 INPATIENT_HORIZON_DAYS = 15
 
-OUTPATIENT_VISITS = DailyFeed("outpatient_visits", horizon_days=5)
-OUTPATIENT_VISITS_BY_CLINIC = DailyFeed("outpatient_visits_by_clinic", horizon_days=5, split_by="clinic_name")
-PATIENTS_BY_PAYER = DailyFeed("patients_by_payer", PAYER_HORIZON_DAYS, split_by="payer_class")
-EMERGENCY_PATIENTS = DailyFeed("emergency_patients", horizon_days=5)
-INPATIENTS_BY_CLASS = DailyFeed("inpatients_by_class", INPATIENT_HORIZON_DAYS, split_by="ward_class")
+OUTPATIENT_VISITS = DailyFeed("outpatient_visits", "admitted_at", horizon_days=5)
+OUTPATIENT_FEEDS = FeedPair(replace(OUTPATIENT_VISITS, name="clinic_visits", split_by="clinic_name"), OUTPATIENT_VISITS)
+PATIENTS_BY_PAYER = DailyFeed(
+    "patients_by_payer", "admitted_at", PAYER_HORIZON_DAYS, split_by="payer_class", distinct="patient_id"
+)
+EMERGENCY_PATIENTS = DailyFeed("emergency_patients", "admitted_at", horizon_days=5, distinct="patient_id")
+INPATIENTS_BY_CLASS = DailyFeed(
+    "inpatients_by_class", "day", INPATIENT_HORIZON_DAYS, split_by="ward_class", distinct="patient_id"
+)
 
 
-def _live_admissions(source: Extracts) -> DataFrame:
-    return source.current(ADMISSIONS).where(is_live())
+def _live_admissions(source: Extracts, needed: Column | None = None) -> DataFrame:
+    return source.current_where(ADMISSIONS, needed).where(is_live())
 
 
 def ward_days(admissions: DataFrame, units: DataFrame, days: DayRange) -> DataFrame:
@@ -40,24 +46,24 @@ def ward_days(admissions: DataFrame, units: DataFrame, days: DayRange) -> DataFr
 def kpi_outpatient_visits(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed daily counts of outpatient visits, in total and per clinic."""
     source, warehouse = settings.open(spark, source_dir)
-    outpatients = _live_admissions(source).where(F.col("admission_type") == "outpatient")
-    visits = in_units_of_kind(outpatients, source.current(ORG_UNITS), "clinic")
-    counts = OUTPATIENT_VISITS_BY_CLINIC.count(visits.withColumn("clinic_name", or_dash("org_name")), "admitted_at")
-    return refresh_with_day_totals(warehouse, OUTPATIENT_VISITS_BY_CLINIC, OUTPATIENT_VISITS, counts)
+    admissions = _live_admissions(source, OUTPATIENT_FEEDS.needed_events(warehouse))
+    in_clinics = in_units_of_kind(admissions, source.current(ORG_UNITS), "clinic")
+    visits = in_clinics.where(F.col("admission_type") == "outpatient").withColumn("clinic_name", or_dash("org_name"))
+    return OUTPATIENT_FEEDS.refresh(warehouse, visits)
 
 
 def kpi_patients_by_payer(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed daily counts of patients with and without national insurance."""
     source, warehouse = settings.open(spark, source_dir)
-    visits = _live_admissions(source).withColumn("payer_class", insurer_class())
-    return PATIENTS_BY_PAYER.refresh(warehouse, PATIENTS_BY_PAYER.count(visits, "admitted_at", distinct="patient_id"))
+    visits = _live_admissions(source, PATIENTS_BY_PAYER.needed_events(warehouse))
+    return PATIENTS_BY_PAYER.refresh(warehouse, visits.withColumn("payer_class", insurer_class()))
 
 
 def kpi_emergency_patients(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed daily counts of emergency patients; one who comes back the same day counts once."""
     source, warehouse = settings.open(spark, source_dir)
-    visits = in_units_of_kind(_live_admissions(source), source.current(ORG_UNITS), "emergency")
-    return EMERGENCY_PATIENTS.refresh(warehouse, EMERGENCY_PATIENTS.count(visits, "admitted_at", distinct="patient_id"))
+    visits = _live_admissions(source, EMERGENCY_PATIENTS.needed_events(warehouse))
+    return EMERGENCY_PATIENTS.refresh(warehouse, in_units_of_kind(visits, source.current(ORG_UNITS), "emergency"))
 
 
 def kpi_inpatients_by_class(
@@ -72,4 +78,4 @@ def kpi_inpatients_by_class(
         horizon = DayRange.looking_back(settings.run_day, INPATIENT_HORIZON_DAYS, 1)
         days = horizon if warehouse.has(INPATIENTS_BY_CLASS.table) else settings.report_days
     stays = ward_days(_live_admissions(source), source.current(ORG_UNITS), days)
-    return INPATIENTS_BY_CLASS.refresh(warehouse, INPATIENTS_BY_CLASS.count(stays, "day", distinct="patient_id"))
+    return INPATIENTS_BY_CLASS.refresh(warehouse, stays)

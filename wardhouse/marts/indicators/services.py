@@ -2,14 +2,14 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.values import first_match, holds, or_dash
 from wardhouse.hospital import is_standing_order
 from wardhouse.marts.facilities.units import in_units_of_kind
 from wardhouse.marts.fees.services import WARD_VISIT, categories_by_name
-from wardhouse.marts.indicators.feeds import DailyFeed, refresh_with_day_totals
+from wardhouse.marts.indicators.feeds import DailyFeed, FeedPair
 from wardhouse.marts.pharmacy.lines import is_final
 from wardhouse.operators.joins import having_key, lookup
 from wardhouse.operators.polls import UPDATE_STAMP
@@ -20,36 +20,36 @@ from wardhouse.sources.schemas import CATALOG_OBJECTS, ENCOUNTER, ORG_UNITS, PRE
 
 LAB_HORIZON_DAYS = 10
 
-LAB_SERVICES = DailyFeed("lab_services", LAB_HORIZON_DAYS)
-LAB_SERVICES_BY_NAME = DailyFeed("lab_services_by_name", LAB_HORIZON_DAYS, split_by="service_name")
-RADIOLOGY_SERVICES = DailyFeed("radiology_services", horizon_days=10)
-PROCEDURE_SERVICES = DailyFeed("procedure_services", {"surgery": 5, "forensic": 15}, split_by="service_kind")
-PHARMACY_SERVICES = DailyFeed("pharmacy_services", horizon_days=5)
-WARD_VISITS_BY_TIME = DailyFeed("ward_visits_by_time", horizon_days=10, split_by="time_band")
-FIRST_WARD_VISITS = DailyFeed("first_ward_visits", horizon_days=15)
+LAB_SERVICES = DailyFeed("lab_services", "ordered_at", LAB_HORIZON_DAYS)
+LAB_FEEDS = FeedPair(replace(LAB_SERVICES, name="lab_services_by_name", split_by="service_name"), LAB_SERVICES)
+RADIOLOGY_SERVICES = DailyFeed("radiology_services", "ordered_at", horizon_days=10)
+PROCEDURE_SERVICES = DailyFeed(
+    "procedure_services", "ordered_at", horizon_days={"surgery": 5, "forensic": 15}, split_by="service_kind"
+)
+PHARMACY_SERVICES = DailyFeed("pharmacy_services", "dispensed_at", horizon_days=5)
+WARD_VISITS_BY_TIME = DailyFeed("ward_visits_by_time", "ordered_at", horizon_days=10, split_by="time_band")
+FIRST_WARD_VISITS = DailyFeed("first_ward_visits", "first_at", horizon_days=15)
 
 
-def _orders_in(source: Extracts, *unit_kinds: str) -> DataFrame:
-    orders = source.current(SERVICE_ORDERS).where(is_standing_order())
+def unit_orders(source: Extracts, needed: Column | None, *unit_kinds: str) -> DataFrame:
+    """The standing orders, all or the `needed` ones, that units of some kinds perform."""
+    orders = source.current_where(SERVICE_ORDERS, needed).where(is_standing_order())
     return in_units_of_kind(orders, source.current(ORG_UNITS), *unit_kinds)
 
 
-def _ward_visits(source: Extracts) -> DataFrame:
+def ward_visits(source: Extracts, needed: Column | None = None) -> DataFrame:
+    """The standing orders, all or the `needed` ones, that are a doctor's visit to a ward."""
     services = categories_by_name(source.current(CATALOG_OBJECTS)).where(F.col("named_category") == WARD_VISIT)
-    return having_key(source.current(SERVICE_ORDERS).where(is_standing_order()), services, ["obj_id"])
-
-
-def daily_lab_services(source: Extracts) -> DataFrame:
-    """The number of laboratory orders per day."""
-    return LAB_SERVICES.count(_orders_in(source, "lab"), "ordered_at")
+    return having_key(source.current_where(SERVICE_ORDERS, needed).where(is_standing_order()), services, ["obj_id"])
 
 
 def kpi_lab_services(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed daily counts of laboratory services, in total and per service name."""
     source, warehouse = settings.open(spark, source_dir)
-    orders = lookup(_orders_in(source, "lab"), source.current(CATALOG_OBJECTS).select("obj_id", "obj_name"), ["obj_id"])
-    counts = LAB_SERVICES_BY_NAME.count(orders.withColumn("service_name", or_dash("obj_name")), "ordered_at")
-    return refresh_with_day_totals(warehouse, LAB_SERVICES_BY_NAME, LAB_SERVICES, counts)
+    orders = unit_orders(source, LAB_FEEDS.needed_events(warehouse), "lab")
+    names = source.current(CATALOG_OBJECTS).select("obj_id", "obj_name")
+    named = lookup(orders, names, ["obj_id"]).withColumn("service_name", or_dash("obj_name"))
+    return LAB_FEEDS.refresh(warehouse, named)
 
 
 def indicator_outbox_refresh(
@@ -60,21 +60,23 @@ def indicator_outbox_refresh(
     Returns the feed with each day's sent flag and the time of its last correction.
     """
     source, warehouse = settings.open(spark, source_dir)
-    replace(LAB_SERVICES, horizon_days=horizon_days).refresh(warehouse, daily_lab_services(source))
-    return warehouse.rows(LAB_SERVICES.table, IS_SENT, UPDATE_STAMP)
+    feed = replace(LAB_SERVICES, horizon_days=horizon_days)
+    feed.refresh(warehouse, unit_orders(source, feed.needed_events(warehouse), "lab"))
+    return warehouse.rows(feed.table, IS_SENT, UPDATE_STAMP)
 
 
 def kpi_radiology_services(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed daily counts of radiology services."""
     source, warehouse = settings.open(spark, source_dir)
-    return RADIOLOGY_SERVICES.refresh(warehouse, RADIOLOGY_SERVICES.count(_orders_in(source, "radiology"), "ordered_at"))
+    orders = unit_orders(source, RADIOLOGY_SERVICES.needed_events(warehouse), "radiology")
+    return RADIOLOGY_SERVICES.refresh(warehouse, orders)
 
 
 def kpi_procedure_services(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed daily counts of surgical procedures and of forensic services."""
     source, warehouse = settings.open(spark, source_dir)
-    orders = _orders_in(source, "surgery", "forensic").withColumnRenamed("kind", "service_kind")
-    return PROCEDURE_SERVICES.refresh(warehouse, PROCEDURE_SERVICES.count(orders, "ordered_at"))
+    orders = unit_orders(source, PROCEDURE_SERVICES.needed_events(warehouse), "surgery", "forensic")
+    return PROCEDURE_SERVICES.refresh(warehouse, orders.withColumnRenamed("kind", "service_kind"))
 
 
 def kpi_pharmacy_services(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -82,7 +84,7 @@ def kpi_pharmacy_services(spark: SparkSession, source_dir: str, settings: Settin
     source, warehouse = settings.open(spark, source_dir)
     dispenses = source.current(PRESCRIPTIONS).where(is_final()).select(F.inline("dispenses"))
     services = dispenses.where((F.col("status") == "normal") & ~holds(F.col("return_ind") == "1"))
-    return PHARMACY_SERVICES.refresh(warehouse, PHARMACY_SERVICES.count(services, "dispensed_at"))
+    return PHARMACY_SERVICES.refresh(warehouse, services)
 
 
 def kpi_ward_rounds_by_time(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -90,12 +92,15 @@ def kpi_ward_rounds_by_time(spark: SparkSession, source_dir: str, settings: Sett
     source, warehouse = settings.open(spark, source_dir)
     hour = F.hour("ordered_at")
     band = first_match([(hour < 10, "before_10"), (hour < 12, "10_to_12")], default="after_12")
-    visits = _ward_visits(source).withColumn("time_band", band)
-    return WARD_VISITS_BY_TIME.refresh(warehouse, WARD_VISITS_BY_TIME.count(visits, "ordered_at"))
+    visits = ward_visits(source, WARD_VISITS_BY_TIME.needed_events(warehouse))
+    return WARD_VISITS_BY_TIME.refresh(warehouse, visits.withColumn("time_band", band))
 
 
 def kpi_first_ward_rounds(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Feed daily counts of encounters that had their first ward visit by a doctor."""
+    """Feed daily counts of encounters that had their first ward visit by a doctor.
+
+    Visits from before the horizon are read too, since they decide whether a later one is the first.
+    """
     source, warehouse = settings.open(spark, source_dir)
-    firsts = _ward_visits(source).dropna(subset=ENCOUNTER).groupBy(*ENCOUNTER).agg(F.min("ordered_at").alias("first_at"))
-    return FIRST_WARD_VISITS.refresh(warehouse, FIRST_WARD_VISITS.count(firsts, "first_at"))
+    by_encounter = ward_visits(source).dropna(subset=ENCOUNTER).groupBy(*ENCOUNTER)
+    return FIRST_WARD_VISITS.refresh(warehouse, by_encounter.agg(F.min("ordered_at").alias("first_at")))

@@ -20,12 +20,11 @@ FORENSIC_ORDERS = Table(
 RELOADED_DAYS = 14
 
 
-def forensic_orders(
+def describe_orders(
     orders: DataFrame, catalog: DataFrame, units: DataFrame, patients: DataFrame, admissions: DataFrame
 ) -> DataFrame:
-    """The forensic unit's orders with whatever is known of their service, patient and admission."""
-    described = orders.where(F.col("org_id") == FORENSIC_UNIT)
-    described = lookup(described, admissions.select(*ENCOUNTER, "admitted_at"), ENCOUNTER)
+    """Orders with whatever is known of their service, patient and admission."""
+    described = lookup(orders, admissions.select(*ENCOUNTER, "admitted_at"), ENCOUNTER)
     described = lookup(described, patients.select("patient_id", "medical_no"), ["patient_id"])
     described = lookup(described, catalog.select("obj_id", "obj_name"), ["obj_id"])
     return lookup(described, units.select("org_id", "org_name"), ["org_id"])
@@ -34,9 +33,10 @@ def forensic_orders(
 def fact_forensic_order(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the orders of the forensic unit: all at first, and from then on those of the last 14 days."""
     source, warehouse = settings.open(spark, source_dir)
-    orders = source.current(SERVICE_ORDERS)
+    wanted = F.col("org_id") == FORENSIC_UNIT
     if warehouse.has(FORENSIC_ORDERS):
-        orders = orders.where(DayRange.looking_back(settings.run_day, RELOADED_DAYS).covers("ordered_at"))
+        wanted &= DayRange.looking_back(settings.run_day, RELOADED_DAYS).covers("ordered_at")
+    orders = source.current_where(SERVICE_ORDERS, wanted)
     lookups = map(source.current, (CATALOG_OBJECTS, ORG_UNITS, PATIENT_RECORDS, ADMISSIONS))
-    warehouse.merge(FORENSIC_ORDERS, forensic_orders(orders, *lookups))
+    warehouse.merge(FORENSIC_ORDERS, describe_orders(orders, *lookups))
     return warehouse.rows(FORENSIC_ORDERS)

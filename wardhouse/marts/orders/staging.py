@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.times import start_of
 from wardhouse.marts.patients.screening import screen_patients
-from wardhouse.operators.changes import detect_changes
 from wardhouse.operators.polls import INSERT_STAMP, POLLED_AT, UPDATE_STAMP, upsert_polls
 from wardhouse.plans.settings import DEFAULTS, Settings
-from wardhouse.plans.tables import HELD_BACK, STAGING, Table, columns
+from wardhouse.plans.tables import AUDIT, HELD_BACK, STAGING, Table, columns
 from wardhouse.plans.warehouse import LoadCounts, Warehouse
 from wardhouse.sources.extracts import Extracts
 from wardhouse.sources.schemas import PATIENT_RECORDS, SERVICE_ORDERS
+from wardhouse.storage.folders import spooled
 
 ORDER_KEY = SERVICE_ORDERS.key
 
@@ -31,6 +31,9 @@ ORDER_PAYMENTS = Table(
     "order_id string, patient_id bigint, medical_no string, tariff decimal(15,2), status string, paid string",
     key=ORDER_KEY,
 )
+LAST_CARRY = Table(
+    "carried_order_payments", f"{ORDER_PAYMENTS.columns}, staged_at timestamp_ntz, change_type string", layer=AUDIT
+)
 
 _UPSERT_REPORT = columns("order_id, payplan_id, tariff, ordered_at, status, paid, billing_id, insert_stamp, update_stamp")
 _PAYMENT_STATE = columns("patient_id, tariff, status, paid")
@@ -40,7 +43,7 @@ def stage_order_polls(source: Extracts, warehouse: Warehouse, table: Table) -> L
     """Merge the recent order polls, in order, into a staging table; only the table's own columns count."""
     carried = [name for name in table.schema.names if name not in (INSERT_STAMP, UPDATE_STAMP)]
     polls = source.recent_rows(SERVICE_ORDERS).select(*carried, POLLED_AT)
-    return warehouse.apply(table, upsert_polls(warehouse.read(table), polls, table.key))
+    return warehouse.apply(table, upsert_polls(warehouse.read_for(table, polls), polls, table.key))
 
 
 def order_upsert(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,6 +70,7 @@ def order_staging_to_warehouse(spark: SparkSession, source_dir: str, settings: S
         .where(F.isnull(HELD_BACK))
         .select(*ORDER_PAYMENTS.schema.names, F.greatest(INSERT_STAMP, UPDATE_STAMP).alias("staged_at"))
     )
-    before = warehouse.read(ORDER_PAYMENTS)
-    warehouse.publish(ORDER_PAYMENTS, carried)
-    return detect_changes(carried, before, ORDER_KEY, compare=_PAYMENT_STATE)
+    with spooled(warehouse.changes(ORDER_PAYMENTS, carried, compare=_PAYMENT_STATE)) as changes:
+        warehouse.apply(ORDER_PAYMENTS, changes)
+        warehouse.replace(LAST_CARRY, changes)
+    return warehouse.rows(LAST_CARRY)

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,7 @@ from wardhouse.functions.times import DayRange
 from wardhouse.functions.values import holds
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table
+from wardhouse.sources.extracts import latest_polls_where
 from wardhouse.sources.schemas import SERVICE_ORDERS
 
 ORDER_BILLING = Table(
@@ -21,14 +24,15 @@ ORDER_BILLING = Table(
 LOOK_BACK_DAYS = {"created": (2, 1), "updated": (2, 1), "nullified": (1, 0)}
 
 
-def changed_orders(orders: DataFrame, run_day: date, look_back: Mapping[str, tuple[int, int]]) -> DataFrame:
+def changed_orders(polls: DataFrame, run_day: date, look_back: Mapping[str, tuple[int, int]]) -> DataFrame:
     """The orders with an `<event>_at` stamp in that event's window, with a `by_<event>` flag for each."""
-    flags = {
-        f"by_{event}": holds(DayRange.looking_back(run_day, *days).covers(f"{event}_at"))
-        for event, days in look_back.items()
-    }
-    stamps = orders.select("order_id", "status", *(f"{event}_at" for event in look_back))
-    return stamps.withColumns(flags).where(" OR ".join(flags))
+    in_window = {event: DayRange.looking_back(run_day, *days).covers(f"{event}_at") for event, days in look_back.items()}
+    return latest_polls_where(polls, SERVICE_ORDERS, reduce(or_, in_window.values())).select(
+        "order_id",
+        "status",
+        *(f"{event}_at" for event in in_window),
+        *(holds(condition).alias(f"by_{event}") for event, condition in in_window.items()),
+    )
 
 
 def order_incremental_extract(
@@ -38,7 +42,7 @@ def order_incremental_extract(
     look_back: Mapping[str, tuple[int, int]] = LOOK_BACK_DAYS,
 ) -> DataFrame:
     """Extract the orders that were created, updated or nullified shortly before the run day."""
-    return changed_orders(settings.source(spark, source_dir).recent(SERVICE_ORDERS), settings.run_day, look_back)
+    return changed_orders(settings.source(spark, source_dir).recent_rows(SERVICE_ORDERS), settings.run_day, look_back)
 
 
 def order_backfill_month(
@@ -56,5 +60,5 @@ def order_backfill_month(
     source, warehouse = settings.open(spark, source_dir)
     days = days or DayRange.month_before(settings.run_day)
     for part in days.slices(slice_days) if slice_days else [days]:
-        warehouse.merge(ORDER_BILLING, source.current(SERVICE_ORDERS).where(part.covers("created_at")))
+        warehouse.merge(ORDER_BILLING, source.current_where(SERVICE_ORDERS, part.covers("created_at")))
     return warehouse.rows(ORDER_BILLING, warehouse.change_type())

@@ -33,7 +33,6 @@ CHARGES = Table(
     "inpatient_charges",
     """report_date date, patient_id bigint, admission_id bigint, order_id string, claim_group string,
     amount decimal(30,2), bill_total decimal(15,2), guarantor string""",
-    partition_by=("report_date",),
 )
 
 # Catalog ids of rooms start with this.

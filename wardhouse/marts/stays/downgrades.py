@@ -49,8 +49,9 @@ def flag_polls(polls: DataFrame, units: DataFrame, qualifies: Column) -> DataFra
 def load_guarded_stays(source: Extracts, warehouse: Warehouse) -> LoadCounts:
     """Merge the recent EHR polls in order, refusing each that would turn a stay into none."""
     units = source.current(ORG_UNITS)
-    polls = flag_polls(in_system(source.recent_rows(ADMISSIONS), units, EHR), units, is_ward_stay())
-    changes = guard_polls(warehouse.read(GUARDED_STAYS), polls, ENCOUNTER, _is_stay(), _REGISTRATION)
+    delivered = source.recent_rows(ADMISSIONS)
+    polls = flag_polls(in_system(delivered, units, EHR), units, is_ward_stay())
+    changes = guard_polls(warehouse.read_for(GUARDED_STAYS, delivered), polls, ENCOUNTER, _is_stay(), _REGISTRATION)
     return warehouse.apply(GUARDED_STAYS, changes)
 
 
@@ -66,7 +67,7 @@ def load_rechecked_stays(source: Extracts, warehouse: Warehouse) -> DataFrame:
         return admissions.limit(0)
     in_window = F.col("stay.start_at") >= moment(source.since)
     with spooled(flag_polls(admissions, units, is_ward_stay() & in_window)) as batch:
-        known_stays = warehouse.read(STAY_FLAGS).where(_is_stay())
+        known_stays = warehouse.read_for(STAY_FLAGS, batch).where(_is_stay())
         suspects = having_key(batch.where(~_is_stay()), known_stays, [*ENCOUNTER, *_REGISTRATION], null_safe=True)
         rechecked = checkpointed(flag_polls(having_key(admissions, suspects, ENCOUNTER), units, is_ward_stay()))
         warehouse.merge(STAY_FLAGS, priority_union([rechecked, batch], ENCOUNTER))

@@ -1,0 +1,41 @@
+"""Thinning a very large table down to some keys, without shuffling it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most rows that a filter can have, at two longs each. That is enough to turn away nine in ten
+# other keys while it holds fifty million; past that it only lets more through.
+MAX_WORDS = 1 << 22
+
+_WORD = "_filter_word"
+_BITS = "_filter_bits"
+
+
+class KeyFilter:
+    """The keys of some rows as a Bloom filter, which stays small enough to broadcast however many they are.
+
+    Each key sets three bits in one 64-bit word. A row whose bits are not all set cannot have one of
+    the keys; the others may, and need an exact join. Null equals null.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], max_words: int = MAX_WORDS) -> None:
+        types = dict(rows.dtypes)
+        # A hash depends on the type, so every side is hashed in the types of this one.
+        digest = "xxhash64({})".format(", ".join(f"TRY_CAST(`{name}` AS {types[name]})" for name in key))
+        self._word = f"pmod({digest}, {max_words})"
+        self._mask = "({})".format(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 48, 56)))
+        self._words = rows.groupBy(F.expr(self._word).alias(_WORD)).agg(F.expr(f"bit_or({self._mask})").alias(_BITS))
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys, and a few others. Rows with equal keys stay together."""
+        return self._probe(rows, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not `candidates`."""
+        return self._probe(rows, "left_anti")
+
+    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
+        bits_are_set = F.expr(f"{self._word} = {_WORD} AND ({self._mask} & ~{_BITS}) = 0")
+        return rows.join(F.broadcast(self._words), bits_are_set, how)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from wardhouse.functions.values import holds, one_if, or_zero
 from wardhouse.operators.changes import CHANGE_TYPE, INSERTED, MODIFIED, UNCHANGED, change_counts
 from wardhouse.operators.conform import refuse
-from wardhouse.operators.joins import having_key
 from wardhouse.operators.numbering import number_rows
 from wardhouse.operators.sets import union_all
 
@@ -50,31 +49,42 @@ def _in_poll_order(key: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(POLLED_AT)
 
 
-def _timelines(stored: DataFrame, stored_at: Column, polls: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For each polled key, its stored row dated `stored_at` and its later polls, each once."""
-    seeds = having_key(stored, polls, key, null_safe=True).withColumns({POLLED_AT: stored_at, _IS_STORED: F.lit(True)})
-    entries = (
-        union_all([polls.distinct().withColumn(_IS_STORED, F.lit(False)), seeds])
-        .withColumn(_STORED_AT, F.max(F.when(F.col(_IS_STORED), F.col(POLLED_AT))).over(_whole_timeline(key)))
-        .where(f"{_IS_STORED} OR {_STORED_AT} IS NULL OR {POLLED_AT} > {_STORED_AT}")
-        .withColumn(_IS_CONFLICT, F.lag(POLLED_AT).over(_in_poll_order(key)) == F.col(POLLED_AT))
-    )
-    problem = "a poll holds different rows for one key"
-    return refuse(entries, F.col(_IS_CONFLICT), problem, [*key, POLLED_AT]).drop(_IS_CONFLICT)
+def _starts_or_changes(columns: Sequence[str], key: Sequence[str], order: Sequence[str] = (POLLED_AT,)) -> Column:
+    """Whether an entry is its key's first or differs from the one before it, null equalling null."""
 
+    def listed(names: Sequence[str]) -> str:
+        return ", ".join(f"`{name}`" for name in names)
 
-def _whole_timeline(key: Sequence[str]) -> WindowSpec:
-    return _in_poll_order(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Column by column: lagging one struct of them would put a second copy of each row in the shuffle.
+    window = f"OVER (PARTITION BY {listed(key)} ORDER BY {listed(order)})"
+    differences = [f"`{name}` IS DISTINCT FROM lag(`{name}`) {window}" for name in columns]
+    return F.expr(" OR ".join([f"row_number() {window} = 1", *differences]))
 
 
-def _differs_from_previous(columns: Sequence[str], key: Sequence[str]) -> Column:
-    values = F.struct(*columns)
-    return ~values.eqNullSafe(F.lag(values).over(_in_poll_order(key)))
+def _timelines(
+    stored: DataFrame, stored_at: Column, polls: DataFrame, key: Sequence[str], watched: Sequence[str] = ()
+) -> DataFrame:
+    """Per key, its stored row dated `stored_at` and each later poll once, flagged if it changes a `watched` column."""
+    seeds = stored.withColumns({POLLED_AT: stored_at, _IS_STORED: F.lit(True)})
+    # The stored row sorts after the polls that it already reflects, so the first new poll is compared with it.
+    order = (POLLED_AT, _IS_STORED)
+    timeline = Window.partitionBy(*key).orderBy(*order)
+    whole_timeline = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_stored, polled_at = F.col(_IS_STORED), F.col(POLLED_AT)
+    entries = union_all([polls.distinct().withColumn(_IS_STORED, F.lit(False)), seeds]).withColumns(
+        {
+            _STORED_AT: F.max(F.when(is_stored, polled_at)).over(whole_timeline),
+            _IS_CONFLICT: ~is_stored & (F.lag(polled_at).over(timeline) == polled_at),
+            _IS_CHANGE: _starts_or_changes(watched, key, order),
+        }
+    )
+    checked = refuse(entries, F.col(_IS_CONFLICT), "a poll holds different rows for one key", [*key, POLLED_AT])
+    return checked.where(f"{_IS_STORED} OR {_STORED_AT} IS NULL OR {POLLED_AT} > {_STORED_AT}").drop(_IS_CONFLICT)
 
 
-def _real_changes(timelines: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> DataFrame:
-    """The entries that start a timeline or change a tracked column."""
-    return timelines.withColumn(_IS_CHANGE, _differs_from_previous(tracked, key)).where(_IS_CHANGE).drop(_IS_CHANGE)
+def _real_changes(timelines: DataFrame) -> DataFrame:
+    """The stored rows, and the polls that start a timeline or change a watched column."""
+    return timelines.where(f"{_IS_STORED} OR {_IS_CHANGE}").drop(_IS_CHANGE)
 
 
 def _value_columns(polls: DataFrame, key: Sequence[str]) -> list[str]:
@@ -90,7 +100,7 @@ def poll_metrics(polls: DataFrame, key: Sequence[str]) -> DataFrame:
     deliveries = polls.groupBy(*polls.columns).agg(F.count("*").alias(_COPIES))
     change = (
         F.when(F.row_number().over(_in_poll_order(key)) == 1, INSERTED)
-        .when(_differs_from_previous(_value_columns(polls, key), key), MODIFIED)
+        .when(_starts_or_changes(_value_columns(polls, key), key), MODIFIED)
         .otherwise(UNCHANGED)
     )
     return (
@@ -106,9 +116,9 @@ def upsert_polls(stored: DataFrame, polls: DataFrame, key: Sequence[str]) -> Dat
     `insert_stamp` is the time of the key's first poll, `update_stamp` that of its last real change.
     """
     values = _value_columns(polls, key)
-    timelines = _timelines(stored, F.coalesce(UPDATE_STAMP, INSERT_STAMP), polls, key)
+    timelines = _timelines(stored, F.coalesce(UPDATE_STAMP, INSERT_STAMP), polls, key, values)
     in_order = _in_poll_order(key)
-    stamped = _real_changes(timelines, key, values).withColumns(
+    stamped = _real_changes(timelines).withColumns(
         {
             INSERT_STAMP: F.first(F.coalesce(INSERT_STAMP, POLLED_AT)).over(in_order),
             UPDATE_STAMP: F.when(F.row_number().over(in_order) > 1, F.col(POLLED_AT)),
@@ -128,10 +138,11 @@ def version_polls(
     active version. A version lasts from its poll to the next version, and a key's absence from a
     poll closes nothing. `is_first_version` tells new keys from changed ones.
     """
-    timelines = _timelines(dimension.where(f"{SCD_ACTIVE} = 1"), F.col(SCD_START), polls, key)
+    active = dimension.where(f"{SCD_ACTIVE} = 1")
+    timelines = _timelines(active, F.col(SCD_START), polls, key, tracked or _value_columns(polls, key))
     in_order = _in_poll_order(key)
     next_start = F.lead(POLLED_AT).over(in_order)
-    versions = _real_changes(timelines, key, tracked or _value_columns(polls, key)).withColumns(
+    versions = _real_changes(timelines).withColumns(
         {
             SCD_START: F.col(POLLED_AT),
             SCD_END: next_start,
@@ -163,15 +174,14 @@ def guard_polls(
     the row that stands and `last_polled_at` that of the last poll seen. `refused_polls` counts all
     refusals so far, and `newly_refused` those of this batch.
     """
-    timelines = _timelines(stored, F.col(LAST_POLLED_AT), polls, key)
-    timelines = timelines.withColumn(_IS_CHANGE, _differs_from_previous(while_equal, key))
+    timelines = _timelines(stored, F.col(LAST_POLLED_AT), polls, key, while_equal)
 
     def last_time(condition: Column) -> Column:
         return F.max(F.when(condition, F.col(POLLED_AT))).over(_in_poll_order(key))
 
     # A refused poll agrees with the stored row in `while_equal`, so runs of equal values in the
     # timeline are runs in the table too: once protected within a run, protected to its end.
-    is_refused = ~holds(protected) & holds(last_time(protected) >= last_time(F.col(_IS_CHANGE)))
+    is_refused = ~holds(protected) & holds(last_time(protected) >= last_time(F.col(_IS_STORED) | F.col(_IS_CHANGE)))
     judged = timelines.withColumns({_IS_REFUSED: is_refused, ACCEPTED_AT: F.coalesce(ACCEPTED_AT, POLLED_AT)})
     entry = F.struct(*_value_columns(polls, key), ACCEPTED_AT)
     standing = F.max_by(entry, F.when(~F.col(_IS_REFUSED), F.col(POLLED_AT)))

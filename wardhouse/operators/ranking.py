@@ -1,6 +1,7 @@
 """Choosing rows and values within groups, without sending a whole group to one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,13 +21,30 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     return rows.withColumn(_RANK, rank).where(f"{_RANK} = 1").drop(_RANK)
 
 
-def lowest_per_key(rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:
-    """All rows that tie for the lowest `by` of their key, null being lowest.
+@dataclass(frozen=True)
+class Ranking:
+    """An order of the rows of each `key` by one column, in which null is the lowest value."""
+
+    key: Sequence[str]
+    by: str
+    descending: bool = False
+
+    def best_values(self, rows: DataFrame) -> DataFrame:
+        """Per key, the value that ranks first."""
+        lowest = F.when(F.count(self.by) == F.count("*"), F.min(self.by))
+        return rows.groupBy(*self.key).agg((F.max(self.by) if self.descending else lowest).alias(self.by))
+
+
+def top_ranked(rows: DataFrame, *rankings: Ranking) -> DataFrame:
+    """The rows that come first, ties included, in every ranking. Each ranking is taken over all the rows.
 
     A rank window would gather all ties of a key in one task; an aggregate joined back does not.
     """
-    lowest = rows.groupBy(*key).agg(F.when(F.count(by) == F.count("*"), F.min(by)).alias(by))
-    return lookup(rows, lowest, [*key, by], required=True, null_safe=True)
+    survivors = rows
+    for ranking in rankings:
+        on = [*ranking.key, ranking.by]
+        survivors = lookup(survivors, ranking.best_values(rows), on, required=True, null_safe=True)
+    return survivors
 
 
 def greatest_at_latest(value: Column, time: str) -> Column:

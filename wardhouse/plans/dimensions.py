@@ -28,7 +28,8 @@ class Dimension:
 
     def load(self, warehouse: Warehouse, polls: DataFrame) -> LoadCounts:
         """Merge polls into the stored dimension, closing old versions and opening new ones in one write."""
-        versions = version_polls(warehouse.read(self.table), polls, self.record_key, self.tracked)
+        stored = warehouse.read_for(self.table, polls, self.record_key)
+        versions = version_polls(stored, polls, self.record_key, self.tracked)
         if self.surrogate:
             highest = warehouse.highest(self.table, self.surrogate)
             versions = assign_surrogates(versions, self.surrogate, self.surrogate_order or self.record_key, highest)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.times import moment
-from wardhouse.operators.joins import lacking_key
+from wardhouse.functions.values import holds
+from wardhouse.operators.joins import flag_key, lacking_key
 from wardhouse.operators.polls import INSERT_STAMP, POLLED_AT
 from wardhouse.operators.sets import union_all
 from wardhouse.plans.parallel import side_by_side
@@ -28,6 +29,9 @@ log = logging.getLogger(__name__)
 STAGED = {table: Table(table.name, table.columns, table.key, STAGING) for table in POLLED_TABLES}
 PUBLISHED = {table: Table(table.name, table.columns, table.key, WAREHOUSE) for table in POLLED_TABLES}
 
+# Everyone who is or ever was a test patient.
+TEST_LIST = Table("test_patients", "patient_id bigint, is_test boolean", PATIENT_RECORDS.key, STAGING)
+
 RUN_LOG = Table(
     "run_log",
     """run_time timestamp_ntz, target string, outcome string, inserted bigint, modified bigint, unchanged bigint,
@@ -88,13 +92,27 @@ class NightlyRun:
     def _stage(self, table: SourceTable) -> LoadCounts:
         check_schema(self._source, table)
         check_poll_key(self._source, table)
-        return self._warehouse.merge(STAGED[table], self._source.recent(table), newer_by=POLLED_AT)
+        counts = self._warehouse.merge(STAGED[table], self._source.recent(table), newer_by=POLLED_AT)
+        if table == PATIENT_RECORDS:
+            self._update_test_list()
+        return counts
+
+    def _update_test_list(self) -> None:
+        warehouse = self._warehouse
+        patients = warehouse.unpublished(STAGED[PATIENT_RECORDS], TEST_LIST).withColumn("is_test", holds("is_test"))
+        flagged = flag_key(patients, warehouse.read(TEST_LIST), TEST_LIST.key, "is_listed")
+        warehouse.publish(TEST_LIST, flagged.where("is_test OR is_listed"))
 
     def _publish(self, table: SourceTable) -> LoadCounts:
-        # All staged rows are offered, so that those of a patient taken off the test list follow late.
-        test_patients = self._warehouse.read(STAGED[PATIENT_RECORDS]).where("is_test")
-        real = lacking_key(self._warehouse.read(STAGED[table]), test_patients, PATIENT_RECORDS.key)
-        return self._warehouse.publish(PUBLISHED[table], real, newer_by=POLLED_AT)
+        """Bring all staged rows of real patients into the warehouse.
+
+        Only the newly stamped ones can be missing there, unless somebody was taken off the test list.
+        """
+        warehouse, staged, published = self._warehouse, STAGED[table], PUBLISHED[table]
+        only_new = warehouse.has(published) and warehouse.unpublished(TEST_LIST, published).where("NOT is_test").isEmpty()
+        rows = warehouse.unpublished(staged, published) if only_new else warehouse.read(staged)
+        real = lacking_key(rows, warehouse.read(TEST_LIST).where("is_test"), TEST_LIST.key)
+        return warehouse.publish(published, real, newer_by=POLLED_AT)
 
     def _finished_targets(self) -> set[str]:
         entries = self._warehouse.read(RUN_LOG).where(F.col("run_time") == moment(self._warehouse.run_time))

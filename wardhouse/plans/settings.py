@@ -28,6 +28,10 @@ class Settings:
     run_time: datetime = datetime(2024, 4, 1, 2)
     since: date | None = None
 
+    def __post_init__(self) -> None:
+        if self.run_time.tzinfo is not None:
+            raise ValueError("the run time must be local time without a zone, like the times in the extracts")
+
     @property
     def run_day(self) -> date:
         """The calendar day of the run."""

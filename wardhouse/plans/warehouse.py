@@ -2,8 +2,8 @@
 
 import dataclasses
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 from typing import NamedTuple, Self
 
@@ -15,6 +15,7 @@ from wardhouse.functions.values import ColumnOrName
 from wardhouse.operators.changes import CHANGE_TYPE, INSERTED, MODIFIED, UNCHANGED, change_counts, detect_changes
 from wardhouse.operators.conform import conform, require_unique
 from wardhouse.operators.joins import having_key, lacking_key
+from wardhouse.operators.key_filter import KeyFilter
 from wardhouse.operators.polls import INSERT_STAMP, UPDATE_STAMP
 from wardhouse.plans.tables import HELD_BACK, IS_SENT, Table
 from wardhouse.storage.folders import spooled
@@ -56,6 +57,14 @@ class Warehouse:
         """The table as it is now, with its stamps and flags. Later loads do not alter the result."""
         return self.stored(table).read()
 
+    def read_for(self, table: Table, batch: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """At least the stored rows that share `key`, by default the table's, with a batch.
+
+        A large table is thinned out as it is scanned, so that a load shuffles little more than its batch.
+        """
+        stored = self.stored(table)
+        return stored.read(near=KeyFilter(batch, key or table.key) if stored.is_large() else None)
+
     def rows(self, table: Table, *extra: ColumnOrName) -> DataFrame:
         """The table's declared columns, followed by any `extra` ones."""
         return self.read(table).select(*table.schema.names, *extra)
@@ -72,7 +81,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make the rows the whole table, and return their number."""
-        written = self.stored(table).replace(self._stamp(table, _all_new(conform(rows, table.schema))), self.run_time)
+        written = self.stored(table).replace(self._stamp(table, conform(rows, table.schema)), self.run_time)
         log.info("%s: replaced by %d rows", table.location, written)
         return written
 
@@ -83,8 +92,9 @@ class Warehouse:
         """
         rows = conform(rows, table.schema)
         if once_per and self.has(table):
-            rows = lacking_key(rows, self.read(table), once_per, null_safe=True)
-        written = self.stored(table).append(self._stamp(table, _all_new(rows)), self.run_time)
+            with self._batch(table, rows) as batch:
+                return self.append(table, lacking_key(batch, self.read_for(table, batch, once_per), once_per, null_safe=True))
+        written = self.stored(table).append(self._stamp(table, rows), self.run_time)
         log.info("%s: appended %d rows", table.location, written)
         return written
 
@@ -93,26 +103,43 @@ class Warehouse:
 
         Equal rows keep their stamps and sent flag. Two rows with one key fail the load.
         """
-        with self._compared(table, rows, newer_by) as changes:
-            return self.apply(table, changes)
+        with self._batch(table, require_unique(conform(rows, table.schema), table.key)) as batch:
+            return self.apply(table, self.changes(table, batch, newer_by=newer_by))
 
-    def insert_missing(self, table: Table, rows: DataFrame, *, compare: Sequence[str] | None = None) -> LoadCounts:
-        """Insert rows with new keys. Those that differ in `compare` are counted but not applied."""
-        with self._compared(table, rows, compare=compare) as changes:
-            counts = Observation()
-            new_rows = changes.observe(counts, *change_counts()).where(F.col(CHANGE_TYPE) == INSERTED)
-            self.stored(table).append(self._stamp(table, new_rows), self.run_time)
-            return _report(table, counts)
+    def changes(
+        self, table: Table, batch: DataFrame, *, compare: Sequence[str] | None = None, newer_by: str | None = None
+    ) -> DataFrame:
+        """A batch labelled against the table by `detect_changes`, ready to `apply`. Nothing is written."""
+        if not self.has(table):
+            return batch.withColumn(CHANGE_TYPE, F.lit(INSERTED))
+        keep_old = [INSERT_STAMP] if table.stamped else []
+        stored = self.read_for(table, batch)
+        labelled = detect_changes(batch, stored, table.key, compare=compare, newer_by=newer_by, keep_old=keep_old)
+        return labelled.withColumnRenamed(f"old_{INSERT_STAMP}", INSERT_STAMP)
 
     def apply(self, table: Table, changes: DataFrame) -> LoadCounts:
         """Write the rows labelled inserted or modified, in one load.
 
         For a stamped table, modified rows bring along the `insert_stamp` of the row they replace.
         """
-        counts = Observation()
-        changed = changes.observe(counts, *change_counts()).where(F.col(CHANGE_TYPE) != UNCHANGED)
-        self.stored(table).upsert(self._stamp(table, changed), self.run_time)
-        return _report(table, counts)
+        observed = Observation()
+        changed = changes.observe(observed, *change_counts()).where(F.col(CHANGE_TYPE) != UNCHANGED)
+        self.stored(table).upsert(self._stamp(table, changed, F.col(CHANGE_TYPE) == MODIFIED), self.run_time)
+        counts = LoadCounts(**observed.get)
+        log.info("%s: %d inserted, %d modified, %d unchanged", table.location, *counts)
+        return counts
+
+    def insert_missing(self, table: Table, rows: DataFrame, compare: Sequence[str], unapplied: Table) -> int:
+        """Append the rows with new keys and change no stored row; return how many would have changed one.
+
+        Those rows, which differ from the stored ones in `compare`, replace the table `unapplied`.
+        """
+        with (
+            self._batch(table, require_unique(conform(rows, table.schema), table.key)) as batch,
+            spooled(self.changes(table, batch, compare=compare).where(F.col(CHANGE_TYPE) != UNCHANGED)) as changes,
+        ):
+            self.append(table, changes.where(F.col(CHANGE_TYPE) == INSERTED))
+            return self.replace(unapplied, changes.where(F.col(CHANGE_TYPE) == MODIFIED))
 
     def stage_and_publish(self, table: Table, rows: DataFrame) -> LoadCounts:
         """Merge the rows into the table's staging table, then what that changed into the table.
@@ -137,7 +164,7 @@ class Warehouse:
 
     def publish(self, table: Table, staged_rows: DataFrame, *, newer_by: str | None = None) -> LoadCounts:
         """`merge` for rows read from a table with the same key, which need no spool and no key check."""
-        return self.apply(table, self._changes(table, conform(staged_rows, table.schema), newer_by))
+        return self.apply(table, self.changes(table, conform(staged_rows, table.schema), newer_by=newer_by))
 
     def unsent(self, table: Table) -> DataFrame:
         """The rows of an outbound table that its receiver has yet to get."""
@@ -149,45 +176,15 @@ class Warehouse:
         confirmed = having_key(waiting, conform(delivered, table.schema), table.schema.names, null_safe=True)
         return self.stored(table).upsert(confirmed.withColumn(IS_SENT, F.lit(1)), self.run_time)
 
-    @contextmanager
-    def _compared(
-        self, table: Table, rows: DataFrame, newer_by: str | None = None, compare: Sequence[str] | None = None
-    ) -> Iterator[DataFrame]:
-        """The rows, checked and labelled with their change type."""
-        batch = require_unique(conform(rows, table.schema), table.key)
-        if not self.has(table):
-            yield _all_new(batch)
-            return
-        # The batch is read twice: for its keys, and to be compared.
-        with spooled(batch) as batch:
-            yield self._changes(table, batch, newer_by, compare)
-
-    def _changes(
-        self, table: Table, batch: DataFrame, newer_by: str | None, compare: Sequence[str] | None = None
-    ) -> DataFrame:
-        if not self.has(table):
-            return _all_new(batch)
-        # Where the batch's keys are small enough to broadcast, the stored table is never shuffled.
-        stored = having_key(self.read(table), batch, table.key, null_safe=True)
-        keep_old = [INSERT_STAMP] if table.stamped else []
-        changes = detect_changes(batch, stored, table.key, compare=compare, newer_by=newer_by, keep_old=keep_old)
-        return changes.withColumnRenamed(f"old_{INSERT_STAMP}", INSERT_STAMP)
+    def _batch(self, table: Table, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The rows, computed only once if `read_for` is going to need their keys first."""
+        return spooled(rows) if self.stored(table).is_large() else nullcontext(rows)
 
-    def _stamp(self, table: Table, changes: DataFrame) -> DataFrame:
-        """Labelled rows in the form in which the table stores them."""
+    def _stamp(self, table: Table, rows: DataFrame, is_update: Column | None = None) -> DataFrame:
+        """Rows in the form in which the table stores them; all are new unless `is_update` says otherwise."""
         added = {IS_SENT: F.lit(0)} if table.outbound else {}
         if table.stamped:
             now = moment(self.run_time)
-            added[INSERT_STAMP] = F.coalesce(INSERT_STAMP, now) if INSERT_STAMP in changes.columns else now
-            added[UPDATE_STAMP] = F.when(F.col(CHANGE_TYPE) == MODIFIED, now)
-        return changes.withColumns(added)
-
-
-def _all_new(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(CHANGE_TYPE, F.lit(INSERTED))
-
-
-def _report(table: Table, observed: Observation) -> LoadCounts:
-    counts = LoadCounts(**observed.get)
-    log.info("%s: %d inserted, %d modified, %d unchanged", table.location, *counts)
-    return counts
+            added[INSERT_STAMP] = F.coalesce(INSERT_STAMP, now) if INSERT_STAMP in rows.columns else now
+            added[UPDATE_STAMP] = F.lit(None) if is_update is None else F.when(is_update, now)
+        return rows.withColumns(added)

@@ -34,8 +34,8 @@ def check_poll_key(source: Extracts, table: SourceTable) -> None:
     """Raise if a recent poll has a row without its key, or different rows for one key."""
     rows = source.recent_rows(table)
     delivery_key = [*table.key, POLLED_AT]
-    # Only a digest is shuffled. It is taken of JSON text, in which it matters which column is null.
-    digest = F.xxhash64(F.to_json(F.struct(*rows.columns)))
+    # Only a digest is shuffled. The hash skips nulls, so it is also told which columns are null.
+    digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
     deliveries = (
         rows.select(*delivery_key, digest.alias("digest"))
         .groupBy(*delivery_key)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.times import moment
 from wardhouse.operators.joins import having_key
+from wardhouse.operators.key_filter import KeyFilter
 from wardhouse.operators.polls import POLLED_AT
 from wardhouse.operators.ranking import first_per_key
 from wardhouse.sources.schemas import SourceTable
@@ -20,6 +21,17 @@ def latest_polls(polls: DataFrame, table: SourceTable) -> DataFrame:
     return first_per_key(polls, table.key, [F.desc(POLLED_AT)])
 
 
+def latest_polls_where(polls: DataFrame, table: SourceTable, rare: Column | None) -> DataFrame:
+    """The `latest_polls` that meet a condition which few rows meet, such as a window of days; all without one.
+
+    Filtering first would revive the older poll of a record that no longer qualifies. So the records
+    of which any poll qualifies are picked out at the scan, and only their polls are shuffled.
+    """
+    if rare is None:
+        return latest_polls(polls, table)
+    return latest_polls(KeyFilter(polls.where(rare), table.key).candidates(polls), table).where(rare)
+
+
 @dataclass(frozen=True)
 class Extracts:
     """The extracts in one folder, as one run sees them.
@@ -67,6 +79,10 @@ class Extracts:
         rows = self.rows(table)
         return latest_polls(rows, table) if table.is_polled else rows
 
+    def current_where(self, table: SourceTable, rare: Column | None) -> DataFrame:
+        """The `current` records of a polled table that meet a condition which few meet; all without one."""
+        return latest_polls_where(self.rows(table), table, rare)
+
     def recent(self, table: SourceTable, whole_groups: Sequence[str] = ()) -> DataFrame:
         """The records that were active in the look-back window, in their latest state."""
         rows = self.recent_rows(table, whole_groups)

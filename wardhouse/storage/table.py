@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wardhouse.operators.conform import conform, no_rows
 from wardhouse.operators.joins import lacking_key
+from wardhouse.operators.key_filter import KeyFilter
 from wardhouse.operators.ranking import first_per_key
 from wardhouse.storage.folders import NewFolder, matching_paths
 
@@ -31,8 +32,11 @@ UPSERT = "upsert"
 # Reading sorts out every row upserted since the last full load, so their number is kept in check.
 UPSERTS_BEFORE_COMPACTION = 30
 
+# From this size on, sparing the table a shuffle is worth building a key filter.
+LARGE_TABLE_ROWS = 1_000_000
+
 _LOAD_COLUMN = "load"
-_MARKER = "_COMMITTED"
+_MARKER = "_COMMITTED_ROWS_"
 _TIME_FORMAT = "%Y%m%dT%H%M%S"
 
 
@@ -43,13 +47,19 @@ class Load:
     number: int
     kind: str
     run_time: datetime
+    rows: int
     folder: str
 
     @classmethod
-    def in_folder(cls, folder: str) -> Self:
-        """The load that a folder's name describes."""
+    def of_marker(cls, marker: str) -> Self:
+        """The load that the path of a marker file describes."""
+        folder, _, rows = marker.rpartition(f"/{_MARKER}")
         number, kind, run_time, _ = folder.rpartition("=")[2].split("-")
-        return cls(int(number), kind, datetime.strptime(run_time, _TIME_FORMAT), folder)
+        return cls(int(number), kind, datetime.strptime(run_time, _TIME_FORMAT), int(rows), folder)
+
+
+def _is_large(loads: Sequence[Load]) -> bool:
+    return sum(load.rows for load in loads) >= LARGE_TABLE_ROWS
 
 
 @dataclass(frozen=True)
@@ -73,19 +83,26 @@ class StoredTable:
         needed = self.loads()
         return [load.folder for load in self._history() if needed and load.number < needed[0].number]
 
-    def read(self, written_since: datetime | None = None) -> DataFrame:
-        """The table's rows; with `written_since`, only those in loads from that run time on."""
+    def is_large(self) -> bool:
+        """Whether reading the table `near` a batch is worth an extra pass over that batch."""
+        return _is_large(self.loads())
+
+    def read(self, written_since: datetime | None = None, near: KeyFilter | None = None) -> DataFrame:
+        """The table's rows.
+
+        With `written_since`, only loads from that run time on are opened. With `near`, a filter on
+        columns that no upsert changes, only its candidates are kept.
+        """
         loads = self.loads()
         if written_since is not None:
             loads = list(dropwhile(lambda load: load.run_time < written_since.replace(microsecond=0), loads))
         base = loads[:1] + list(takewhile(lambda load: load.kind != UPSERT, loads[1:]))
         later = loads[len(base) :]
-        rows = self._scan(base)
+        rows = self._scan(base, near)
         if later:
-            newest = self._scan(later)
-            if len(later) > 1:
-                newest = first_per_key(newest, self.key, [F.desc(_LOAD_COLUMN)])
-            rows = lacking_key(rows, newest, self.key, null_safe=True).unionByName(newest)
+            newest = self._scan(later, near)
+            kept = self._not_overwritten(rows, newest, spare_shuffle=near is None and _is_large(base))
+            rows = kept.unionByName(first_per_key(newest, self.key, [F.desc(_LOAD_COLUMN)]) if later[1:] else newest)
         return rows.select(*self.schema.names)
 
     def replace(self, rows: DataFrame, run_time: datetime) -> int:
@@ -104,14 +121,21 @@ class StoredTable:
         return written
 
     def _history(self) -> list[Load]:
-        markers = matching_paths(self.spark, f"{self.path}/{_LOAD_COLUMN}=*/{_MARKER}")
-        return [Load.in_folder(marker.rpartition("/")[0]) for marker in markers]
+        markers = matching_paths(self.spark, f"{self.path}/{_LOAD_COLUMN}=*/{_MARKER}*")
+        return [Load.of_marker(marker) for marker in markers]
 
-    def _scan(self, loads: Sequence[Load]) -> DataFrame:
+    def _scan(self, loads: Sequence[Load], near: KeyFilter | None) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(_LOAD_COLUMN, StringType())])
         if not loads:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*(load.folder for load in loads))
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*(load.folder for load in loads))
+        return rows if near is None else near.candidates(rows)
+
+    def _not_overwritten(self, rows: DataFrame, newer: DataFrame, spare_shuffle: bool) -> DataFrame:
+        if not spare_shuffle:
+            return lacking_key(rows, newer, self.key, null_safe=True)
+        newer_keys = KeyFilter(newer, self.key)
+        return newer_keys.others(rows).unionByName(lacking_key(newer_keys.candidates(rows), newer, self.key, null_safe=True))
 
     def _write(self, rows: DataFrame, kind: str, run_time: datetime) -> int:
         number = 1 + max((load.number for load in self._history()), default=0)
@@ -128,7 +152,7 @@ class StoredTable:
             raise
         written = size.get["rows"]
         if written or kind == FULL:
-            folder.mark(_MARKER)
+            folder.mark(f"{_MARKER}{written}")
         else:
             folder.discard()
         return written

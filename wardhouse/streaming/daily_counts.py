@@ -1,14 +1,15 @@
 """Daily patient counts from the stream of admission polls."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.values import code_label
 from wardhouse.hospital import insurer_class, is_live
-from wardhouse.marts.indicators.feeds import DAY, TOTAL, DailyFeed
-from wardhouse.marts.indicators.patients import PAYER_HORIZON_DAYS
+from wardhouse.marts.indicators.feeds import DAY, TOTAL
+from wardhouse.marts.indicators.patients import PATIENTS_BY_PAYER, PAYER_HORIZON_DAYS
 from wardhouse.operators.polls import POLLED_AT
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.sources.schemas import ADMISSIONS
@@ -17,7 +18,7 @@ from wardhouse.streaming.arrivals import CATCH_UP, Arrivals
 
 log = logging.getLogger(__name__)
 
-LIVE_PATIENT_COUNTS = DailyFeed("live_patients_by_payer", PAYER_HORIZON_DAYS, split_by="payer_class").table
+LIVE_PATIENT_COUNTS = replace(PATIENTS_BY_PAYER.table, name="live_patients_by_payer")
 
 # The observed metric, in each batch's progress, that counts the rows that came too late.
 LATENESS = "lateness"
