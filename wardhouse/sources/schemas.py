@@ -163,6 +163,16 @@ ATTENDANCE_PUNCHES = SourceTable(
 
 # Patients come first, because the other loads screen their rows against them.
 POLLED_TABLES = (PATIENT_RECORDS, ADMISSIONS, SERVICE_ORDERS, LAB_REQUESTS, BILLING_TRANSACTIONS)
+SOURCE_TABLES = (
+    *POLLED_TABLES,
+    ORG_UNITS,
+    CATALOG_OBJECTS,
+    STAFF,
+    APPOINTMENTS,
+    PRESCRIPTIONS,
+    OBSERVATIONS,
+    ATTENDANCE_PUNCHES,
+)
 
 # An encounter is one visit or inpatient episode; admission ids count within a patient.
 ENCOUNTER = ADMISSIONS.key

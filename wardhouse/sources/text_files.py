@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# RFC 4180 quoting. The fixed line separator keeps CRLF inside a value from being normalised.
+# RFC 4180 quoting, in which only the quote is special; by default the parser also drops a NUL next to
+# one. The fixed line separator keeps CRLF inside a value from being normalised.
 _CSV_FORMAT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
