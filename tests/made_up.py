@@ -70,7 +70,9 @@ class Hospital:
         folder = self.extract_dir(table)
         file_no = len(list(folder.iterdir()))
         complete = ({"polled_at": at("01-02"), **common, **row} for row in rows)
-        pq.write_table(_arrow_table(table.columns, complete), folder / f"{file_no:04d}.parquet")
+        # A running stream must not see the file until it is complete.
+        pq.write_table(_arrow_table(table.columns, complete), folder / "_incoming")
+        (folder / "_incoming").rename(folder / f"{file_no:04d}.parquet")
 
     def run(self, job: Job, run_time: datetime = DEFAULTS.run_time, since: date | None = None, **options: Any) -> DataFrame:
         """Run a job on what has been delivered."""

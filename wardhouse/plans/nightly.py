@@ -6,7 +6,8 @@ load and its log entry does no harm either.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,13 +45,17 @@ FINISHED = "finished"
 FAILED = "failed"
 
 
+@dataclass(frozen=True)
 class NightlyRun:
-    """The loads of one night. `after_load` hears of each finished one, and can stop the run by raising."""
+    """The loads of one night: those of the patients and of the `dependent_tables`.
 
-    def __init__(self, source: Extracts, warehouse: Warehouse, after_load: Callable[[Table], None] | None = None) -> None:
-        self._source = source
-        self._warehouse = warehouse
-        self._after_load = after_load
+    `after_load` hears of each finished load, and can stop the run by raising.
+    """
+
+    source: Extracts
+    warehouse: Warehouse
+    dependent_tables: Sequence[SourceTable] = tuple(table for table in POLLED_TABLES if table != PATIENT_RECORDS)
+    after_load: Callable[[Table], None] | None = None
 
     def run(self) -> None:
         """Do the loads that are not yet finished: the patients first, then the other tables side by side."""
@@ -64,19 +69,20 @@ class NightlyRun:
                     self._logged(target, step, table)
 
         load(PATIENT_RECORDS)
-        side_by_side(self._warehouse.spark, load, [table for table in POLLED_TABLES if table != PATIENT_RECORDS])
+        side_by_side(self.warehouse.spark, load, self.dependent_tables)
 
     def summary(self) -> DataFrame:
         """Per table: its rows in each layer, how many this run added, and the last poll loaded."""
+        tables = [PATIENT_RECORDS, *self.dependent_tables]
         stored_rows = union_all(
-            self._warehouse.read(target).select(
+            self.warehouse.read(target).select(
                 F.lit(table.name).alias("table_name"), F.lit(target.layer).alias("layer"), INSERT_STAMP, POLLED_AT
             )
-            for table in POLLED_TABLES
+            for table in tables
             for target in (STAGED[table], PUBLISHED[table])
         )
         # These rows belong to no layer; they make an empty table show up too.
-        names = self._warehouse.spark.range(1).select(F.explode(F.lit([t.name for t in POLLED_TABLES])).alias("table_name"))
+        names = self.warehouse.spark.range(1).select(F.explode(F.lit([table.name for table in tables])).alias("table_name"))
         is_staged = F.col("layer") == STAGING
         return (
             union_all([stored_rows, names])
@@ -84,21 +90,21 @@ class NightlyRun:
             .agg(
                 F.count_if(is_staged).alias("staging_rows"),
                 F.count_if(~is_staged).alias("warehouse_rows"),
-                F.count_if(is_staged & (F.col(INSERT_STAMP) == moment(self._warehouse.run_time))).alias("new_rows"),
+                F.count_if(is_staged & (F.col(INSERT_STAMP) == moment(self.warehouse.run_time))).alias("new_rows"),
                 F.max(POLLED_AT).alias("last_polled_at"),
             )
         )
 
     def _stage(self, table: SourceTable) -> LoadCounts:
-        check_schema(self._source, table)
-        check_poll_key(self._source, table)
-        counts = self._warehouse.merge(STAGED[table], self._source.recent(table), newer_by=POLLED_AT)
+        check_schema(self.source, table)
+        check_poll_key(self.source, table)
+        counts = self.warehouse.merge(STAGED[table], self.source.recent(table), newer_by=POLLED_AT)
         if table == PATIENT_RECORDS:
             self._update_test_list()
         return counts
 
     def _update_test_list(self) -> None:
-        warehouse = self._warehouse
+        warehouse = self.warehouse
         patients = warehouse.unpublished(STAGED[PATIENT_RECORDS], TEST_LIST).withColumn("is_test", holds("is_test"))
         flagged = flag_key(patients, warehouse.read(TEST_LIST), TEST_LIST.key, "is_listed")
         warehouse.publish(TEST_LIST, flagged.where("is_test OR is_listed"))
@@ -108,14 +114,14 @@ class NightlyRun:
 
         Only the newly stamped ones can be missing there, unless somebody was taken off the test list.
         """
-        warehouse, staged, published = self._warehouse, STAGED[table], PUBLISHED[table]
+        warehouse, staged, published = self.warehouse, STAGED[table], PUBLISHED[table]
         only_new = warehouse.has(published) and warehouse.unpublished(TEST_LIST, published).where("NOT is_test").isEmpty()
         rows = warehouse.unpublished(staged, published) if only_new else warehouse.read(staged)
         real = lacking_key(rows, warehouse.read(TEST_LIST).where("is_test"), TEST_LIST.key)
         return warehouse.publish(published, real, newer_by=POLLED_AT)
 
     def _finished_targets(self) -> set[str]:
-        entries = self._warehouse.read(RUN_LOG).where(F.col("run_time") == moment(self._warehouse.run_time))
+        entries = self.warehouse.read(RUN_LOG).where(F.col("run_time") == moment(self.warehouse.run_time))
         # At most two per table, as a finished load is not done again.
         return {entry.target for entry in entries.where(F.col("outcome") == FINISHED).select("target").collect()}
 
@@ -126,13 +132,13 @@ class NightlyRun:
             self._record(target=target.location, outcome=FAILED, error=f"{type(error).__name__}: {error}")
             raise
         self._record(target=target.location, outcome=FINISHED, **counts._asdict())
-        if self._after_load:
-            self._after_load(target)
+        if self.after_load:
+            self.after_load(target)
 
     def _record(self, **entry: str | int) -> None:
-        entry["run_time"] = self._warehouse.run_time.isoformat()
+        entry["run_time"] = self.warehouse.run_time.isoformat()
         values = [F.lit(entry.get(name)).alias(name) for name in RUN_LOG.schema.names]
-        self._warehouse.append(RUN_LOG, self._warehouse.spark.range(1, numPartitions=1).select(*values))
+        self.warehouse.append(RUN_LOG, self.warehouse.spark.range(1, numPartitions=1).select(*values))
 
 
 def nightly_warehouse_run(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
