@@ -1,6 +1,6 @@
 """Bookings, the visits that follow them, and the queues reported to the insurer."""
 
-from wardhouse.marts.appointments.clinic_queue import fact_clinic_queue
+from wardhouse.marts.appointments.clinic_queue import clinic_waiting_times, fact_clinic_queue
 from wardhouse.marts.appointments.insurer_queue import (
     appointment_hours_and_quota,
     fact_appointment_queue_ehr,
@@ -10,6 +10,7 @@ from wardhouse.marts.appointments.upcoming import fact_upcoming_appointments
 
 __all__ = [
     "appointment_hours_and_quota",
+    "clinic_waiting_times",
     "fact_appointment_queue_ehr",
     "fact_appointment_queue_his",
     "fact_clinic_queue",

@@ -1,14 +1,15 @@
 """Clinic queue tickets, from which waiting times are measured."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardhouse.marts.patients.history import STAGED_PATIENTS, stage_patient_versions
-from wardhouse.marts.patients.screening import screen_patients
+from wardhouse.functions.times import elapsed_seconds
+from wardhouse.marts.patients.history import STAGED_PATIENTS, update_patient_dimension
+from wardhouse.marts.patients.screening import screen_patients, without_test_patients
 from wardhouse.operators.joins import lookup
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table
-from wardhouse.sources.schemas import ADMISSIONS, ENCOUNTER, ORG_UNITS
+from wardhouse.sources.schemas import ADMISSIONS, ENCOUNTER, ORG_UNITS, PATIENT_RECORDS
 
 CLINIC_QUEUE = Table(
     "fact_clinic_queue",
@@ -27,13 +28,48 @@ def clinic_tickets(admissions: DataFrame, active_patients: DataFrame, units: Dat
     return screen_patients(placed, active_patients, "patient_sk", "medical_no", numbered=True)
 
 
+def waiting_times(tickets: DataFrame) -> DataFrame:
+    """Per day and unit: the tickets called, and the median, 90th percentile and longest wait in whole minutes.
+
+    The percentiles are exact, by nearest rank. They are read off a histogram of minutes, so a busy
+    unit costs no more after the first aggregation than a quiet one.
+    """
+    group = ("queue_date", "org_id")
+    minutes = F.floor(elapsed_seconds("queued_at", "called_at") / 60)
+    histogram = (
+        tickets.dropna(subset=["queued_at", "called_at"])
+        .groupBy(F.to_date("queued_at").alias("queue_date"), "org_id", minutes.alias("minutes"))
+        .agg(F.count("*").alias("tickets"))
+    )
+    whole_group = Window.partitionBy(*group)
+    ranked = histogram.withColumns(
+        {"rank": F.sum("tickets").over(whole_group.orderBy("minutes")), "called": F.sum("tickets").over(whole_group)}
+    )
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("rank") * 100 >= F.col("called") * percent, F.col("minutes")))
+
+    return ranked.groupBy(*group, "called").agg(
+        percentile(50).alias("median_minutes"),
+        percentile(90).alias("p90_minutes"),
+        F.max("minutes").alias("longest_minutes"),
+    )
+
+
 def fact_clinic_queue(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Record when each queue ticket was called and seen by the nurse and the analyst.
 
     The patient dimension is brought up to date first, since it hands out the surrogate keys.
     """
     source, warehouse = settings.open(spark, source_dir)
-    stage_patient_versions(source if warehouse.has(STAGED_PATIENTS.table) else source.starting(None), warehouse)
+    update_patient_dimension(source, warehouse)
     tickets = clinic_tickets(source.recent(ADMISSIONS), STAGED_PATIENTS.active(warehouse), source.current(ORG_UNITS))
     warehouse.stage_and_publish(CLINIC_QUEUE, tickets)
     return warehouse.rows(CLINIC_QUEUE)
+
+
+def clinic_waiting_times(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Report how long real patients waited to be called, per day and clinic."""
+    source = settings.source(spark, source_dir)
+    visits = without_test_patients(source.current(ADMISSIONS), source.current(PATIENT_RECORDS))
+    return waiting_times(visits.select(F.inline("tickets")))

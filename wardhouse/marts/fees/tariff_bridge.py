@@ -20,15 +20,19 @@ PROCEDURE_TARIFFS = Table(
 STALE_TARIFFS = Table("stale_procedure_tariffs", PROCEDURE_TARIFFS.columns, layer=AUDIT)
 
 
-def procedure_tariffs(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+def procedure_tariffs(orders: DataFrame, catalog: DataFrame, *, all_roles: bool = False) -> DataFrame:
     """The whole-number tariff per order and kind of verified role, halves going to the even number.
 
-    An EHR service must be on the insurer's price list, whose price stands in for a tariff of 0.
+    An EHR service must be on the insurer's price list, whose price stands in for a tariff of 0. Some
+    wings verify an order as a whole; with `all_roles`, one verified line covers all its roles.
     """
     insured_prices = list_prices(catalog).where(is_insured()).select("obj_id", "list_tariff", F.lit(True).alias("is_listed"))
     tariff = F.when(is_ehr_order() & (F.col("tariff") == 0), F.col("list_tariff")).otherwise(F.col("tariff"))
     verified = F.filter("mart_lines", lambda line: line["verified_at"].isNotNull())
-    verified_roles = F.filter("order_roles", lambda role: F.array_contains(verified["role_no"], role["role_no"]))
+    if all_roles:
+        verified_roles = F.when(F.size(verified) > 0, F.col("order_roles"))
+    else:
+        verified_roles = F.filter("order_roles", lambda role: F.array_contains(verified["role_no"], role["role_no"]))
     priced = (
         lookup(orders, insured_prices, ["obj_id"])
         .where((~is_ehr_order() | F.col("is_listed")) & tariff.isNotNull())
@@ -38,7 +42,9 @@ def procedure_tariffs(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     return roles.select(*PROCEDURE_TARIFFS.key, "proc_tariff")
 
 
-def procedure_tariff_bridge(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def procedure_tariff_bridge(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, all_roles: bool = False
+) -> DataFrame:
     """Hand new procedure tariffs to payroll without changing any that it already has.
 
     Returns all tariffs handed over, with the load that added each and whether it `is_stale`, that is,
@@ -47,7 +53,7 @@ def procedure_tariff_bridge(spark: SparkSession, source_dir: str, settings: Sett
     source, warehouse = settings.open(spark, source_dir)
     instalments = settings.instalments(source, warehouse, PROCEDURE_TARIFFS)
     for load_no, (extracts, target) in enumerate(instalments, start=warehouse.highest(PROCEDURE_TARIFFS, "load_no") + 1):
-        tariffs = procedure_tariffs(extracts.recent(SERVICE_ORDERS), extracts.current(CATALOG_OBJECTS))
+        tariffs = procedure_tariffs(extracts.recent(SERVICE_ORDERS), extracts.current(CATALOG_OBJECTS), all_roles=all_roles)
         target.insert_missing(PROCEDURE_TARIFFS, tariffs.withColumn("load_no", F.lit(load_no)), ["proc_tariff"], STALE_TARIFFS)
     handed_over, stale = warehouse.rows(PROCEDURE_TARIFFS), warehouse.read(STALE_TARIFFS)
     return flag_key(handed_over, stale, PROCEDURE_TARIFFS.key, "is_stale", null_safe=True)

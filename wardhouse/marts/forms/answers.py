@@ -23,9 +23,9 @@ def form_answers(observations: DataFrame) -> DataFrame:
     return observations.where(F.col("feed") == "form").withColumns({"is_long": is_long, "value": value})
 
 
-def corrected_answers(observations: DataFrame, panel: int) -> DataFrame:
-    """Each answer on one kind of form, as it was last corrected."""
-    answers = form_answers(observations.where(F.col("panel_id") == panel))
+def corrected_answers(observations: DataFrame, *panels: int) -> DataFrame:
+    """Each answer on some kinds of form, as it was last corrected."""
+    answers = form_answers(observations.where(F.col("panel_id").isin(*panels)))
     return first_per_key(answers, ANSWER_KEY, [F.desc("obs_id")]).select(*ANSWER_KEY, *ENCOUNTER, "is_long", "value")
 
 

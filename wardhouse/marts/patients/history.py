@@ -50,6 +50,11 @@ def stage_patient_versions(source: Extracts, warehouse: Warehouse) -> LoadCounts
     return STAGED_PATIENTS.load(warehouse, conform_patients(source.recent_rows(PATIENT_RECORDS)))
 
 
+def update_patient_dimension(source: Extracts, warehouse: Warehouse) -> LoadCounts:
+    """Bring the staged dimension up to date in one load, for a job that needs its surrogate keys."""
+    return stage_patient_versions(source if warehouse.has(STAGED_PATIENTS.table) else source.starting(None), warehouse)
+
+
 def publish_patient_versions(warehouse: Warehouse) -> LoadCounts:
     """Copy the versions opened or closed since the last copy, by surrogate key."""
     versions = warehouse.unpublished(STAGED_PATIENTS.table, PUBLISHED_PATIENTS)

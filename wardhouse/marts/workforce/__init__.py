@@ -1,6 +1,6 @@
 """Staff: their attendance and their numbers."""
 
-from wardhouse.marts.workforce.attendance import fact_attendance
+from wardhouse.marts.workforce.attendance import attendance_feed_agreement, fact_attendance
 from wardhouse.marts.workforce.headcount import fact_headcount, kpi_staff_by_profession
 
-__all__ = ["fact_attendance", "fact_headcount", "kpi_staff_by_profession"]
+__all__ = ["attendance_feed_agreement", "fact_attendance", "fact_headcount", "kpi_staff_by_profession"]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.text import substitute
-from wardhouse.functions.times import elapsed_seconds, format_duration, midnight
+from wardhouse.functions.times import elapsed_seconds, format_duration, midnight, month_start
 from wardhouse.functions.values import holds, one_if, or_zero
 from wardhouse.marts.workforce.staff import is_active
 from wardhouse.operators.joins import lookup
@@ -22,6 +22,9 @@ ATTENDANCE = Table(
 APP = "app"
 CLOCK = "clock"
 
+# Start punches that are further apart than this contradict each other.
+AGREEMENT_SECONDS = 15 * 60
+
 
 def earliest_punches(punches: DataFrame, staff: DataFrame) -> DataFrame:
     """Per active employee and day, each feed's earliest start and stop, as `<feed>_start_at` and `<feed>_stop_at`.
@@ -80,8 +83,30 @@ def reconcile_attendance(punches: DataFrame, staff: DataFrame) -> DataFrame:
     )
 
 
+def compare_feeds(punches: DataFrame, staff: DataFrame) -> DataFrame:
+    """Per unit and month, the employee days on which one feed alone saw the start, or both and they agree or not."""
+    app, clock = _punch("app_start_at"), _punch("clock_start_at")
+    apart = elapsed_seconds(app, clock) + elapsed_seconds(clock, app)
+    return (
+        earliest_punches(punches, staff)
+        .groupBy(or_zero("org_id").alias("org_id"), month_start("work_date").alias("month_start"))
+        .agg(
+            F.count_if(app.isNotNull() & clock.isNull()).alias("app_only"),
+            F.count_if(app.isNull() & clock.isNotNull()).alias("clock_only"),
+            F.count_if(apart <= AGREEMENT_SECONDS).alias("agreeing"),
+            F.count_if(apart > AGREEMENT_SECONDS).alias("conflicting"),
+        )
+    )
+
+
 def fact_attendance(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reconcile the app and time-clock feeds into one attendance row per employee and day."""
     source, warehouse = settings.open(spark, source_dir)
     warehouse.merge(ATTENDANCE, reconcile_attendance(source.recent(ATTENDANCE_PUNCHES), source.current(STAFF)))
     return warehouse.rows(ATTENDANCE)
+
+
+def attendance_feed_agreement(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Report per unit and month how far the app and the time clocks agree, which exposes a broken clock."""
+    source = settings.source(spark, source_dir)
+    return compare_feeds(source.current(ATTENDANCE_PUNCHES), source.current(STAFF))
