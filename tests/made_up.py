@@ -29,7 +29,9 @@ def day(text: str) -> date:
 
 def _arrow_table(columns: str, rows: Iterable[dict | tuple]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(columns))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[dict | tuple]) -> DataFrame:
@@ -74,6 +76,8 @@ class Hospital:
         pq.write_table(_arrow_table(table.columns, complete), folder / "_incoming")
         (folder / "_incoming").rename(folder / f"{file_no:04d}.parquet")
 
-    def run(self, job: Job, run_time: datetime = DEFAULTS.run_time, since: date | None = None, **options: Any) -> DataFrame:
+    def run(
+        self, job: Job, run_time: datetime = DEFAULTS.run_time, since: date | None = None, **options: Any
+    ) -> DataFrame:
         """Run a job on what has been delivered."""
         return job(self.spark, str(self.source_dir), Settings(str(self.warehouse_dir), run_time, since), **options)

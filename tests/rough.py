@@ -34,7 +34,24 @@ GUARANTEED = {
     "dispenses.order_id",
 }
 LISTS_WITH_REPEATS = {"stays", "letters", "accounts", "purchases"}
-ODD_TEXTS = ("", " ", "0", "-0.125", "0.001", "2.675", "1e3", "9" * 45, "1|", "|9|x", "^", "2^", "PEG.", "C5.", "tdk", "é")
+ODD_TEXTS = (
+    "",
+    " ",
+    "0",
+    "-0.125",
+    "0.001",
+    "2.675",
+    "1e3",
+    "9" * 45,
+    "1|",
+    "|9|x",
+    "^",
+    "2^",
+    "PEG.",
+    "C5.",
+    "tdk",
+    "é",
+)
 
 
 class _Damage:
@@ -65,7 +82,9 @@ class _Damage:
         if isinstance(value, str):
             return (*ODD_TEXTS, *(value.swapcase(), f" {value} ", f"{value}\n", f"\t{value}", value[:-1]) * 3)
         if isinstance(value, datetime):
-            return value.replace(hour=0, minute=0, second=0), value + timedelta(microseconds=700_000), value - timedelta(9)
+            return value.replace(hour=0, minute=0, second=0), value + timedelta(
+                microseconds=700_000
+            ), value - timedelta(9)
         if isinstance(value, Decimal):
             return Decimal(0), -value, value + Decimal("0.5")
         return (0, value + 1) if type(value) is int else (value,)

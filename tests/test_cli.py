@@ -19,8 +19,27 @@ def test_run_passes_options_to_the_jobs_that_take_them(spark, hospital, tmp_path
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     stay = {"admission_type": "inpatient", "payplan_id": 8, "admitted_at": at("02-01")}
     hospital.deliver(ADMISSIONS, stay, patient_id=1, admission_id=1)
-    folders = ["--source", str(hospital.source_dir), "--warehouse", str(hospital.warehouse_dir), "--output", str(tmp_path)]
-    cli.main(["run", "inpatient_census", "dim_drug", *folders, "--run-time", "2024-04-01", "--days", "2024-03-01", "2024-03-02"])
+    folders = [
+        "--source",
+        str(hospital.source_dir),
+        "--warehouse",
+        str(hospital.warehouse_dir),
+        "--output",
+        str(tmp_path),
+    ]
+    cli.main(
+        [
+            "run",
+            "inpatient_census",
+            "dim_drug",
+            *folders,
+            "--run-time",
+            "2024-04-01",
+            "--days",
+            "2024-03-01",
+            "2024-03-02",
+        ]
+    )
     census = spark.read.parquet(str(tmp_path / "inpatient_census"))
     assert bag(census, "report_date") == bag([(day("03-01"),), (day("03-02"),)])
 

@@ -45,7 +45,15 @@ def test_tokens_of_packed_text(check):
 
 
 def test_mentions_takes_words_literally(check):
-    cases = {"Tes HB": True, "CT kepala": True, "Duct x": False, "x\nct y": False, "a.b": True, "axb": False, None: None}
+    cases = {
+        "Tes HB": True,
+        "CT kepala": True,
+        "Duct x": False,
+        "x\nct y": False,
+        "a.b": True,
+        "axb": False,
+        None: None,
+    }
     check(text.mentions("x", "hb", "a.b", at_start=["ct "]), cases)
 
 
@@ -64,7 +72,9 @@ def test_only_plain_decimals_are_read(check):
 def test_halves_are_exact_for_fractions_of_any_length(spark, scale, texts):
     for half_even, rule in ((True, ROUND_HALF_EVEN), (False, ROUND_HALF_UP)):
         expected = [Decimal(number).quantize(Decimal(1).scaleb(-scale), rule) for number in texts]
-        assert evaluate(spark, numbers.plain_decimal("x", 15, scale, half_even=half_even), "x string", texts) == expected
+        assert evaluate(
+            spark, numbers.plain_decimal("x", 15, scale, half_even=half_even), "x string", texts
+        ) == expected
 
 
 def test_ids_in_text(check):
@@ -77,7 +87,9 @@ def test_strict_dates_and_times(check):
     check(times.strict_date("x"), {"2024-02-29": day("02-29"), "1000-01-01": date(1000, 1, 1), **impossible})
     in_spring_gap = at("03-10 02:30:00")
     invalid = dict.fromkeys(["2024-03-10 24:00:00", "20240310023060", "2024-03-10T02:30:00", "202403100230", None])
-    check(times.strict_timestamp("x"), {"20240310023000": in_spring_gap, "2024-03-10 02:30:00": in_spring_gap, **invalid})
+    check(
+        times.strict_timestamp("x"), {"20240310023000": in_spring_gap, "2024-03-10 02:30:00": in_spring_gap, **invalid}
+    )
 
 
 def test_durations_ignore_daylight_saving(check):
@@ -122,7 +134,14 @@ def test_slices_cover_each_day_once(length, slice_days):
 def test_cleansing_rules(check):
     # The names and numbers are made up.
     cases = {
-        "nationality": {"wni": "INDONESIA", "Malaysia": "MALAYSIA", "tidak tahu": "-", "indo1": "-", "": "-", None: None},
+        "nationality": {
+            "wni": "INDONESIA",
+            "Malaysia": "MALAYSIA",
+            "tidak tahu": "-",
+            "indo1": "-",
+            "": "-",
+            None: None,
+        },
         "father_name": {"José": "JOSÉ", "tdk ada": "-", "B4mbang": "-", "雲": "-"},
         "birthplace": {"": "", "kota 2": "-"},
         "phone": {"+62 1": "+62 1", "08x": "-", "": "-"},
@@ -135,7 +154,9 @@ def test_cleansing_rules(check):
 
 def test_only_whole_valid_json_is_a_document(check):
     # The broken documents are made up.
-    broken = dict.fromkeys(['{"a": "x"', '{"a": "x"} y', '{"a": "x"}}', '{"a": "x"},1', '{"a": "x"}]', "{'a': 'x'}", "", None])
+    broken = dict.fromkeys(
+        ['{"a": "x"', '{"a": "x"} y', '{"a": "x"}}', '{"a": "x"},1', '{"a": "x"}]', "{'a': 'x'}", "", None]
+    )
     cases = {'{"a": "q\\"\\u00e9"}\n': 'q"é', '{"a": null}': None, '[{"a": "x"}]': None, **broken}
     check(document_field(parse_document("x"), "$.a"), cases)
 

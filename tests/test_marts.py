@@ -36,9 +36,15 @@ def test_facility_gets_what_the_clinicians_leave(hospital, warehouse):
         prices = [{"payplan_id": 8, "tariff": Decimal(price)}]
         hospital.deliver(CATALOG_OBJECTS, {"obj_id": service, "obj_name": service, "prices": prices})
         wanted, too_early = {"order_id": service}, {"order_id": f"old {service}", "created_at": at("02-29")}
-        hospital.deliver(SERVICE_ORDERS, wanted, too_early, obj_id=service, payplan_id=8, order_roles=roles, created_at=at("03-01"))
+        hospital.deliver(
+            SERVICE_ORDERS, wanted, too_early, obj_id=service, payplan_id=8, order_roles=roles, created_at=at("03-01")
+        )
     hospital.run(fees.fact_fee_residual, days=DayRange.month_before(day("04-01")))
-    expected = [(category, fee, rest) for category, rest in {"jalan": 50, "penunjang": -10, "tindakan": 0}.items() for fee in (30, 20)]
+    expected = [
+        (category, fee, rest)
+        for category, rest in {"jalan": 50, "penunjang": -10, "tindakan": 0}.items()
+        for fee in (30, 20)
+    ]
     assert bag(warehouse.read(FEES), "category", "clinician_fee", "facility_fee") == bag(expected)
 
 
@@ -77,8 +83,15 @@ def test_attendance_spans_both_feeds(hospital):
 
 
 def test_census_counts_who_is_there_at_midnight_and_day_cases(hospital):
-    open_stay, day_case = {"admission_id": 1}, {"admission_id": 2, "admitted_at": at("03-05 08:00"), "discharged_at": at("03-05 12:00")}
-    gone_at_noon, insured = {"admission_id": 3, "discharged_at": at("03-05 12:00")}, {"admission_id": 4, "payplan_id": 71}
+    open_stay, day_case = {"admission_id": 1}, {
+        "admission_id": 2,
+        "admitted_at": at("03-05 08:00"),
+        "discharged_at": at("03-05 12:00"),
+    }
+    gone_at_noon, insured = {"admission_id": 3, "discharged_at": at("03-05 12:00")}, {
+        "admission_id": 4,
+        "payplan_id": 71,
+    }
     common = {"patient_id": 1, "admission_type": "inpatient", "payplan_id": 8, "admitted_at": at("03-01")}
     hospital.deliver(ADMISSIONS, open_stay, day_case, gone_at_noon, insured, **common)
     census = hospital.run(stays.inpatient_census, days=DayRange(day("03-05"), day("03-05")))
@@ -88,9 +101,14 @@ def test_census_counts_who_is_there_at_midnight_and_day_cases(hospital):
 def test_only_unresolved_orphans_remain_after_a_repair(hospital):
     hospital.deliver(ORG_UNITS, {"org_id": 5, "locations": [{"location_id": "bed", "census": "1"}]})
     placements = [{"org_id": 5, "location_id": place, "status": "normal"} for place in ("bed", "chair", "bed")]
-    hospital.deliver(ADMISSIONS, {"patient_id": 1, "admission_id": 2, "stays": placements}, {"patient_id": 2, "admission_id": 2})
+    hospital.deliver(
+        ADMISSIONS, {"patient_id": 1, "admission_id": 2, "stays": placements}, {"patient_id": 2, "admission_id": 2}
+    )
     encounters = [(1, 2), (1, 2), (2, 1), (1, None)]
-    hospital.deliver(SERVICE_ORDERS, *({"order_id": str(n), "patient_id": p, "admission_id": a} for n, (p, a) in enumerate(encounters)))
+    hospital.deliver(
+        SERVICE_ORDERS,
+        *({"order_id": str(n), "patient_id": p, "admission_id": a} for n, (p, a) in enumerate(encounters)),
+    )
     unresolved = (2, 1, 1, "unresolved", None, None, None)
     assert bag(hospital.run(stays.repair_orphan_stays)) == bag([(1, 2, 2, "repaired", None, "n,y,y", "y"), unresolved])
     assert bag(hospital.run(stays.repair_orphan_stays)) == bag([unresolved])
@@ -121,12 +139,16 @@ def test_invalid_grids_are_quarantined(hospital, warehouse):
     answers = ({"obs_id": number, "order_ref": str(number), "long_value": grid} for number, grid in enumerate(grids))
     hospital.deliver(OBSERVATIONS, *answers, feed="form", panel_id=2172, obj_id="54774", is_long="1")
     rows = hospital.run(forms.fact_radiotherapy_form)
-    assert bag(rows, "seq_no", "checkup", "checkup_date", "answer") == bag([(1, "CT", "2024-01-02", "clear"), (2, "MRI", None, None)])
+    assert bag(rows, "seq_no", "checkup", "checkup_date", "answer") == bag(
+        [(1, "CT", "2024-01-02", "clear"), (2, "MRI", None, None)]
+    )
     assert bag(warehouse.read(INVALID_GRIDS), "value") == bag([(grids[1],)])
 
 
 def test_conflicting_poll_leaves_the_staged_orders_intact(hospital, warehouse):
-    hospital.deliver(SERVICE_ORDERS, {"ordered_at": at("01-01")}, {"ordered_at": at("03-01"), "polled_at": at("03-02")}, order_id="1")
+    hospital.deliver(
+        SERVICE_ORDERS, {"ordered_at": at("01-01")}, {"ordered_at": at("03-01"), "polled_at": at("03-02")}, order_id="1"
+    )
     redated = bag([(at("03-01"), at("01-02"), at("03-02"))])
     assert bag(hospital.run(orders.order_upsert), "ordered_at", "insert_stamp", "update_stamp") == redated
     hospital.deliver(SERVICE_ORDERS, {"accounts": None}, {"accounts": []}, order_id="1", polled_at=at("03-03"))
@@ -139,7 +161,10 @@ def test_only_recently_stamped_orders_are_carried(hospital):
     hospital.deliver(PATIENT_RECORDS, {"patient_id": 2, "is_test": True})
     hospital.deliver(SERVICE_ORDERS, {"order_id": "same"}, {"order_id": "paid"}, polled_at=at("03-02"))
     hospital.run(orders.order_staging_to_warehouse)
-    later = {"order_id": "same"}, {"order_id": "paid", "paid": "1"}, {"order_id": "new"}, {"order_id": "test", "patient_id": 2}
+    later = {"order_id": "same"}, {"order_id": "paid", "paid": "1"}, {"order_id": "new"}, {
+        "order_id": "test",
+        "patient_id": 2,
+    }
     hospital.deliver(SERVICE_ORDERS, *later, polled_at=at("03-09"))
     carried = hospital.run(orders.order_staging_to_warehouse, since=day("03-09"))
     assert bag(carried, "order_id", "change_type") == bag([("paid", "modified"), ("new", "inserted")])
@@ -210,7 +235,9 @@ def test_each_count_mismatch_raises_one_alert(hospital, warehouse):
 
 def test_replica_audit_takes_any_list_of_tables(hospital, data_dir):
     hospital.deliver(SERVICE_ORDERS, {"polled_at": at("01-02")}, {"polled_at": at("01-03")}, order_id="1")
-    counts = hospital.run(audits.audit_replica_table_counts, replica_dir=str(data_dir / "sf0.001"), tables=[ORG_UNITS, SERVICE_ORDERS])
+    counts = hospital.run(
+        audits.audit_replica_table_counts, replica_dir=str(data_dir / "sf0.001"), tables=[ORG_UNITS, SERVICE_ORDERS]
+    )
     units, service_orders = sorted(counts.collect())
     assert units[:3] == (1, "org_units", 0) and units.difference == -units.replica_rows < 0
     assert service_orders[:3] == (2, "service_orders", 1)

@@ -14,7 +14,9 @@ from wardhouse.sources.schemas import PATIENT_RECORDS, SERVICE_ORDERS
 @pytest.fixture
 def night(spark, hospital, warehouse):
     def plan(when, **options):
-        return NightlyRun(Extracts(spark, str(hospital.source_dir)), warehouse.at(at(when)), [SERVICE_ORDERS], **options)
+        return NightlyRun(
+            Extracts(spark, str(hospital.source_dir)), warehouse.at(at(when)), [SERVICE_ORDERS], **options
+        )
 
     return plan
 
@@ -25,14 +27,18 @@ def test_stopped_run_resumes_after_its_last_finished_load(hospital, night):
             raise InterruptedError
 
     hospital.deliver(PATIENT_RECORDS, {"patient_id": 1}, {"patient_id": 2, "is_test": True})
-    hospital.deliver(SERVICE_ORDERS, *({"order_id": str(patient), "patient_id": patient} for patient in (1, 2, 3, None)))
+    hospital.deliver(
+        SERVICE_ORDERS, *({"order_id": str(patient), "patient_id": patient} for patient in (1, 2, 3, None))
+    )
     with pytest.raises(InterruptedError):
         night("01-03", after_load=stop_before_publishing_orders).run()
     redone = []
     resumed = night("01-03", after_load=redone.append)
     resumed.run()
     assert redone == [PUBLISHED[SERVICE_ORDERS]]
-    assert bag(resumed.summary()) == bag([("patient_records", 2, 1, 2, at("01-02")), ("service_orders", 4, 3, 4, at("01-02"))])
+    assert bag(resumed.summary()) == bag(
+        [("patient_records", 2, 1, 2, at("01-02")), ("service_orders", 4, 3, 4, at("01-02"))]
+    )
 
 
 def test_old_rows_follow_a_patient_who_leaves_the_test_list(hospital, warehouse, night):

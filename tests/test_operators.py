@@ -42,7 +42,9 @@ def test_lookup_by_computed_key_and_by_role(spark):
 
 
 def test_first_row_and_top_ties_of_a_key(spark):
-    rows = frame(spark, "k int, t int, v string", [(1, 5, "a"), (1, 5, "b"), (1, 2, "c"), (None, None, "d"), (None, 1, "e")])
+    rows = frame(
+        spark, "k int, t int, v string", [(1, 5, "a"), (1, 5, "b"), (1, 2, "c"), (None, None, "d"), (None, 1, "e")]
+    )
     assert bag(first_per_key(rows, ["k"], [F.desc("t"), "v"]), "v") == bag([("a",), ("e",)])
     assert bag(top_ranked(rows, Ranking(["k"], "t", descending=True)), "v") == bag([("a",), ("b",), ("e",)])
     assert bag(top_ranked(rows, Ranking(["k"], "t")), "v") == bag([("c",), ("d",)])
@@ -89,10 +91,20 @@ def test_repeated_key_is_refused_and_named(spark):
 
 def test_lists_within_a_row(spark):
     amounts = [[Decimal("1.25"), None, Decimal("1.25")], [None], [], None]
-    assert evaluate(spark, sum_entries(F.col("x"), "decimal(9,2)"), "x array<decimal(3,2)>", amounts) == [2.5, None, None, None]
+    assert evaluate(spark, sum_entries(F.col("x"), "decimal(9,2)"), "x array<decimal(3,2)>", amounts) == [
+        2.5,
+        None,
+        None,
+        None,
+    ]
     within = days_within(F.col("a"), F.col("b"), DayRange(day("03-02"), day("03-03")))
     intervals = [(day("03-01"), None), (day("03-03"), day("03-09")), (day("03-03"), day("03-02")), (None, day("03-03"))]
-    assert evaluate(spark, within, "a date, b date", intervals) == [[day("03-02"), day("03-03")], [day("03-03")], None, None]
+    assert evaluate(spark, within, "a date, b date", intervals) == [
+        [day("03-02"), day("03-03")],
+        [day("03-03")],
+        None,
+        None,
+    ]
 
 
 def test_change_detection_compares_exactly(spark):
@@ -138,13 +150,19 @@ def test_asof_join_equals_brute_force(spark, bucket_days):
     rng = random.Random(bucket_days)
 
     def some_time():
-        return rng.choice([None, datetime(1969, 12, 31, 23), *(at("01-01") + timedelta(hours=20 * n) for n in range(60))])
+        return rng.choice(
+            [None, datetime(1969, 12, 31, 23), *(at("01-01") + timedelta(hours=20 * n) for n in range(60))]
+        )
 
     rows = [(number, rng.choice(["a", "a", "b", "c", "unbought", None]), some_time()) for number in range(400)]
     history = [(rng.choice(["a", "a", "a", "b", "c", None]), some_time(), price) for price in range(70)]
     expected = []
     for number, key, time in rows:
-        known = [(since, price) for owner, since, price in history if key and owner == key and time and since and since <= time]
+        known = [
+            (since, price)
+            for owner, since, price in history
+            if key and owner == key and time and since and since <= time
+        ]
         latest = [entry for entry in known if entry[0] == max(known)[0]]
         expected += [(number, *entry) for entry in latest or [(None, None)]]
     joined = asof_join(

@@ -49,7 +49,12 @@ def one_by_one(refuses):
 
 
 def test_stamps_move_only_on_real_changes(warehouse, batches):
-    table = Table("t", "k int, state string, link string, insert_stamp timestamp_ntz, update_stamp timestamp_ntz", ("k",), stamped=False)
+    table = Table(
+        "t",
+        "k int, state string, link string, insert_stamp timestamp_ntz, update_stamp timestamp_ntz",
+        ("k",),
+        stamped=False,
+    )
     for polls in batches:
         warehouse.apply(table, upsert_polls(warehouse.read(table), polls, ["k"]))
     expected = {}
@@ -67,7 +72,9 @@ def test_versions_and_surrogate_keys(warehouse, batches):
         Dimension(table, record_key=("k",), tracked=("state",), surrogate="sk").load(warehouse, polls)
     versions, active = [], {}
     for night in NIGHTS:
-        tonight = sorted((poll[1:] for poll in random_polls() if poll[0] == night), key=lambda row: (row[0] not in active, row[0]))
+        tonight = sorted(
+            (poll[1:] for poll in random_polls() if poll[0] == night), key=lambda row: (row[0] not in active, row[0])
+        )
         for key, state, link in tonight:
             if key in active and active[key][2] == state:
                 continue
@@ -83,14 +90,18 @@ REFUSING = Table("t", f"k int, state string, link string, {POLL_OUTCOME_COLUMNS}
 
 def test_guard_refuses_the_loss_of_a_protected_state(warehouse, batches):
     for polls in batches:
-        warehouse.apply(REFUSING, guard_polls(warehouse.read(REFUSING), polls, ["k"], F.col("state") == "done", ["link"]))
+        warehouse.apply(
+            REFUSING, guard_polls(warehouse.read(REFUSING), polls, ["k"], F.col("state") == "done", ["link"])
+        )
     expected = one_by_one(lambda stored, row: stored[0] == "done" and row[0] != "done" and stored[1] == row[1])
     assert bag(warehouse.rows(REFUSING).drop("last_polled_at")) == expected
 
 
 def test_lifecycle_refuses_another_late_key_once_closed(warehouse, batches):
     for polls in batches:
-        warehouse.apply(REFUSING, lifecycle_polls(warehouse.read(REFUSING), polls, ["k"], "link", F.col("state") == "new"))
+        warehouse.apply(
+            REFUSING, lifecycle_polls(warehouse.read(REFUSING), polls, ["k"], "link", F.col("state") == "new")
+        )
     expected = one_by_one(lambda stored, row: stored[0] != "new" and stored[1] != row[1])
     assert bag(warehouse.rows(REFUSING).drop("last_polled_at")) == expected
 

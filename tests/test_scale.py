@@ -57,7 +57,9 @@ def test_hot_key_is_split_even_against_a_freshly_grouped_table(cluster, skewed,
 
 def test_asof_join_splits_a_hot_key_within_one_bucket(cluster, skewed):
     rows = skewed.withColumn("t", F.expr("TIMESTAMP_NTZ '2024-03-01 12:00:00'"))
-    history = cluster.range(100).selectExpr("id % 10 AS k", "timestampadd(DAY, id, TIMESTAMP_NTZ '2024-01-01') AS since")
+    history = cluster.range(100).selectExpr(
+        "id % 10 AS k", "timestampadd(DAY, id, TIMESTAMP_NTZ '2024-01-01') AS since"
+    )
     joined = asof_join(rows, history, ["k"], "t", "since")
     assert largest_task(joined) < ROWS / 6
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(joined))

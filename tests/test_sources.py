@@ -69,7 +69,11 @@ def test_split_read_loses_and_doubles_nothing(spark, new_database):
 
 
 def test_transfer_filters_in_the_source_and_keeps_values(spark, new_database):
-    live = [(1, "", None, 71, at("03-10 02:30"), "normal"), (2, None, 5, None, None, "Cancelled"), (3, " é ", 5, 8, None, "")]
+    live = [
+        (1, "", None, 71, at("03-10 02:30"), "normal"),
+        (2, None, 5, None, None, "Cancelled"),
+        (3, " é ", 5, 8, None, ""),
+    ]
     void = [(4, "x", 5, 8, None, "cancelled  "), (5, "x", 5, 8, None, "nullified"), (6, "x", 5, 8, None, None)]
     source = new_database()
     source.append(frame(spark, TRANSFERRED_COLUMNS, live + void), "appointments")

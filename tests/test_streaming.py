@@ -46,7 +46,9 @@ def test_fees_follow_the_latest_qualifying_poll_in_any_order(hospital, run_with_
     run_with_replay(stream_fee_upsert)
     poll("03-01", 10)
     poll("03-03", 50, status="nullified")
-    assert bag(hospital.run(stream_fee_upsert), "clinician_fee", "facility_fee", "polled_at") == bag([(30, 70, at("03-02"))])
+    assert bag(hospital.run(stream_fee_upsert), "clinician_fee", "facility_fee", "polled_at") == bag(
+        [(30, 70, at("03-02"))]
+    )
 
 
 def test_each_version_is_logged_once_however_late_it_comes_again(hospital, run_with_replay):
@@ -78,7 +80,9 @@ def test_history_takes_several_changes_in_one_batch(hospital, run_with_replay):
 
 def test_days_are_revised_only_within_their_horizon(hospital, warehouse, run_with_replay, caplog):
     def poll(when, *visits):
-        rows = ({"patient_id": patient, "payplan_id": payer, "admitted_at": at(time)} for patient, payer, time in visits)
+        rows = (
+            {"patient_id": patient, "payplan_id": payer, "admitted_at": at(time)} for patient, payer, time in visits
+        )
         hospital.deliver(ADMISSIONS, *rows, polled_at=at(when), admission_id=1, status="normal")
 
     poll("03-15 01:00", (1, 8, "03-10 23:30"), (1, 71, "03-15 00:10"))

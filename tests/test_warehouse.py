@@ -151,6 +151,8 @@ def test_spool_lies_in_the_shared_folder_and_is_removed(spark, things):
 
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///x"})) == "hdfs:///x"
+    assert shared_folder(
+        SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///x"})
+    ) == "hdfs:///x"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

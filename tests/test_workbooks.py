@@ -47,7 +47,9 @@ def workbook(options="", **sheets):
         for name, rows in sheets.items():
             data = "".join(
                 f'<row r="{row_no}">'
-                + "".join(f'<c r="{x}{row_no}" {cell_xml(value)}</c>' for x, value in zip("ABCDE", row) if value is not None)
+                + "".join(
+                    f'<c r="{x}{row_no}" {cell_xml(value)}</c>' for x, value in zip("ABCDE", row) if value is not None
+                )
                 + "</row>"
                 for row_no, row in enumerate([HEADER, *rows], start=1)
             )
@@ -61,9 +63,18 @@ def upload(hospital, org_id, **files):
 
 
 def test_kinds_of_cell():
-    row = [Xml('t="s"><v>0</v>'), Xml('s="2"><v>1.75</v>'), Xml('s="3"><v>4</v>'), Xml('t="e"><v>#N/A</v>'), Xml('s="1"><v>1e9</v>')]
+    row = [
+        Xml('t="s"><v>0</v>'),
+        Xml('s="2"><v>1.75</v>'),
+        Xml('s="3"><v>4</v>'),
+        Xml('t="e"><v>#N/A</v>'),
+        Xml('s="1"><v>1e9</v>'),
+    ]
     rows = xlsx.sheet_rows(workbook('<workbookPr date1904="1"/>', S=[row]), "S", width=6)
-    assert rows[1] == (2, [("text", "Two runs"), ("date", "1904-01-02"), ("number", "4"), ("other", "#N/A"), ("other", "1e9"), None])
+    assert rows[1] == (
+        2,
+        [("text", "Two runs"), ("date", "1904-01-02"), ("number", "4"), ("other", "#N/A"), ("other", "1e9"), None],
+    )
 
 
 def test_later_uploads_and_rows_correct_earlier_ones(hospital, warehouse):

@@ -43,7 +43,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _job_options(args: argparse.Namespace) -> dict[str, Any]:
     """The job-specific options that were given, under the names of the jobs' parameters."""
-    options = {name: getattr(args, name) for name in ("months", "slice_days", "horizon_days", "replica_dir", "workbook_dir")}
+    options = {
+        name: getattr(args, name) for name in ("months", "slice_days", "horizon_days", "replica_dir", "workbook_dir")
+    }
     options["days"] = DayRange(*args.days) if args.days else None
     options["arrivals"] = Arrivals(args.landing_dir, args.every) if args.landing_dir or args.every else None
     return {name: value for name, value in options.items() if value is not None}

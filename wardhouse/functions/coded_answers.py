@@ -70,11 +70,11 @@ def decode_choices_with_note(answer: ColumnOrName, labels: ColumnOrName) -> Colu
 
 def decode_counted_choices(answer: ColumnOrName, labels: ColumnOrName) -> Column:
     """Decode every `code^number` in an answer as 'label = number'; unknown codes stay."""
-    codes, numbers = _groups(answer, _COUNTED_CHOICE)
-    decoded = F.zip_with(
-        codes, numbers, lambda code, number: F.concat_ws(" = ", F.coalesce(F.try_element_at(labels, code), code), number)
-    )
-    return F.array_join(decoded, LABEL_SEPARATOR)
+
+    def spell(code: Column, number: Column) -> Column:
+        return F.concat_ws(" = ", F.coalesce(F.try_element_at(labels, code), code), number)
+
+    return F.array_join(F.zip_with(*_groups(answer, _COUNTED_CHOICE), spell), LABEL_SEPARATOR)
 
 
 def highest_code(answer: ColumnOrName, ignoring: int | None = None) -> Column:

@@ -151,7 +151,8 @@ def practice_hours(admissions: DataFrame, appointments: DataFrame) -> DataFrame:
 def fact_appointment_queue_ehr(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed the insurer EHR visits with their same-day bookings, queue numbers and eligibility letters."""
     source, warehouse = settings.open(spark, source_dir)
-    queue = ehr_queue(source.recent(ADMISSIONS), source.current(APPOINTMENTS), source.current(ORG_UNITS))
+    admissions = source.recent(ADMISSIONS, whole_groups=["patient_id"])
+    queue = ehr_queue(admissions, source.current(APPOINTMENTS), source.current(ORG_UNITS))
     warehouse.stage_and_publish(EHR_QUEUE, queue)
     return warehouse.rows(EHR_QUEUE)
 

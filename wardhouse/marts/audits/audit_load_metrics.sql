@@ -9,7 +9,9 @@ WITH delivered (table_name, record, polled_at, state) AS (
     SELECT 'service_orders', json_array(order_id), polled_at, json_array(*COLUMNS(* EXCLUDE (polled_at)))
     FROM service_orders
     UNION ALL
-    SELECT 'lab_requests', json_array(form_number, obj_id, order_no), polled_at, json_array(*COLUMNS(* EXCLUDE (polled_at)))
+    SELECT
+        'lab_requests', json_array(form_number, obj_id, order_no), polled_at,
+        json_array(*COLUMNS(* EXCLUDE (polled_at)))
     FROM lab_requests
     UNION ALL
     SELECT 'billing_transactions', json_array(transaction_id), polled_at, json_array(*COLUMNS(* EXCLUDE (polled_at)))

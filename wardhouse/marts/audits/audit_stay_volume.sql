@@ -6,7 +6,9 @@ units AS (
     FROM org_units
 ),
 places AS (SELECT org_id, unnest(locations, recursive := true) FROM org_units),
-placements AS (SELECT unnest(stays, recursive := true) FROM encounters ANTI JOIN (FROM patients WHERE is_test) USING (patient_id))
+placements AS (
+    SELECT unnest(stays, recursive := true) FROM encounters ANTI JOIN (FROM patients WHERE is_test) USING (patient_id)
+)
 SELECT start_at::DATE AS start_date, source_system, coalesce(census, 'null') AS census, count(*) AS row_total
 FROM placements JOIN units USING (org_id) LEFT JOIN places USING (org_id, location_id)
 WHERE location_id <> '0'

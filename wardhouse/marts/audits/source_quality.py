@@ -72,7 +72,9 @@ def field_quality(patients: DataFrame) -> DataFrame:
     """Per hand-typed field: how many values are missing, are junk, get respelled by cleansing, or are fine."""
     fields = [name for name in CLEANSING_RULES if name in patients.columns]
     pairs = [
-        F.struct(F.lit(name).alias("field"), F.col(name).alias("typed"), CLEANSING_RULES[name].cleanse(name).alias("clean"))
+        F.struct(
+            F.lit(name).alias("field"), F.col(name).alias("typed"), CLEANSING_RULES[name].cleanse(name).alias("clean")
+        )
         for name in fields
     ]
     is_junk, is_respelled = F.col("clean") == DASH, F.col("clean") != F.col("typed")

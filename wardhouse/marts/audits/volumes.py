@@ -22,7 +22,9 @@ STAY_VOLUME = Table(
     key=("start_date", "source_system", "census"),
     layer=AUDIT,
 )
-ORDER_VOLUME = Table("order_volume", "created_date date, source_system int, extract_date date, row_total bigint", layer=AUDIT)
+ORDER_VOLUME = Table(
+    "order_volume", "created_date date, source_system int, extract_date date, row_total bigint", layer=AUDIT
+)
 LOAD_METRICS = Table(
     "load_metrics",
     """table_name string, polled_at timestamp_ntz, source_rows bigint, repeated_rows bigint, inserted bigint,
@@ -40,7 +42,9 @@ def stay_volume(admissions: DataFrame, units: DataFrame) -> DataFrame:
     located = stay_entries(admissions, units).where(F.col("stay.location_id") != NO_LOCATION)
     return (
         with_unit_system(located.withColumn("org_id", F.col("stay.org_id")), units)
-        .groupBy(F.to_date("stay.start_at").alias("start_date"), "source_system", or_else("census", "null").alias("census"))
+        .groupBy(
+            F.to_date("stay.start_at").alias("start_date"), "source_system", or_else("census", "null").alias("census")
+        )
         .agg(F.count("*").alias("row_total"))
     )
 
@@ -73,6 +77,8 @@ def audit_load_metrics(
 ) -> DataFrame:
     """Log how many rows of every poll were new, changed, unchanged or delivered twice."""
     source, warehouse = settings.open(spark, source_dir)
-    metrics = (poll_metrics(source.rows(table), table.key).withColumn("table_name", F.lit(table.name)) for table in tables)
+    metrics = (
+        poll_metrics(source.rows(table), table.key).withColumn("table_name", F.lit(table.name)) for table in tables
+    )
     warehouse.merge(LOAD_METRICS, union_all(metrics))
     return warehouse.rows(LOAD_METRICS)

@@ -8,8 +8,9 @@ segmented AS (
             WHEN ledger = 'his' AND t.payplan_id = 17 AND company_id = 0 THEN ['perusahaan', 'reguler', 'penunjang']
             WHEN coalesce(e.admission_type, '') NOT IN ('outpatient', 'inpatient') THEN NULL
             WHEN ledger = 'ehr_self' AND t.payplan_id = 8 THEN ['umum', 'reguler']
+            WHEN ledger = 'ehr_insured' AND t.payplan_id = 71 THEN ['jkn', 'reguler']
             WHEN ledger = 'ehr_insured' AND t.payplan_id <> 8
-                THEN [if(t.payplan_id = 71, 'jkn', if(t.payplan_id IN (10, 11, 35), 'asuransi', 'perusahaan')), 'reguler']
+                THEN [if(t.payplan_id IN (10, 11, 35), 'asuransi', 'perusahaan'), 'reguler']
             WHEN ledger = 'his' AND t.payplan_id = 17 AND payer_kind IN ('payor1_pay', 'payor2_pay', 'payor3_pay')
                 AND company_id <> 0 AND company_type IS NOT NULL
                 THEN [if(lower(company_type) = 'asuransi', 'asuransi', 'perusahaan'), 'eksekutif']

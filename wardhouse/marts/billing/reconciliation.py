@@ -46,7 +46,9 @@ def reconcile_encounters(orders: DataFrame, prescriptions: DataFrame, transactio
         _amounts(transactions.where(is_revenue()), F.col("amount"), "billed_amount"),
     ]
     sums = union_all(ledgers).groupBy(*ENCOUNTER).agg(*(F.sum(name).alias(name) for name in _AMOUNT_TYPES))
-    services, drugs, billed = (or_zero(name).cast(amount_type).alias(name) for name, amount_type in _AMOUNT_TYPES.items())
+    services, drugs, billed = (
+        or_zero(name).cast(amount_type).alias(name) for name, amount_type in _AMOUNT_TYPES.items()
+    )
     difference = (billed - services - drugs).cast("decimal(38,4)")
     findings = [
         (F.isnull("billed_amount"), "unbilled"),

@@ -80,8 +80,9 @@ def revenue_segments(transactions: DataFrame, admissions: DataFrame) -> DataFram
 def invoice_statuses(transactions: DataFrame, admissions: DataFrame) -> DataFrame:
     """Corporate HIS transactions with how far their collection has come. A payment counts even without an invoice."""
     corporate = transactions.where((F.col("ledger") == "his") & (F.col("payplan_id") == CORPORATE))
-    status = first_match([(F.isnotnull("payment_id"), PAID), (F.isnotnull("invoice_id"), INVOICED)], default=NOT_INVOICED)
-    return lookup(corporate.withColumn("invoice_status", status), admissions.select(*ENCOUNTER, "admitted_at"), ENCOUNTER)
+    stages = [(F.isnotnull("payment_id"), PAID), (F.isnotnull("invoice_id"), INVOICED)]
+    tracked = corporate.withColumn("invoice_status", first_match(stages, default=NOT_INVOICED))
+    return lookup(tracked, admissions.select(*ENCOUNTER, "admitted_at"), ENCOUNTER)
 
 
 def fact_revenue_segments(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -19,5 +19,8 @@ WITH reports AS (
     WHERE feed = 'radiology'
     GROUP BY ALL
 )
-SELECT * EXCLUDE (author, amender), coalesce(author, amender) AS observer_id, if(amender IS NULL, 'n', 'y') AS is_addendum
+SELECT
+    * EXCLUDE (author, amender),
+    coalesce(author, amender) AS observer_id,
+    if(amender IS NULL, 'n', 'y') AS is_addendum
 FROM reports

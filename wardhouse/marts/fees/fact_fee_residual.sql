@@ -21,5 +21,6 @@ fees AS (
 )
 SELECT
     *,
-    if(list_tariff = 0, 0, list_tariff - sum(clinician_fee) OVER (PARTITION BY order_id))::DECIMAL(30, 2) AS facility_fee
+    if(list_tariff = 0, 0, list_tariff - sum(clinician_fee) OVER (PARTITION BY order_id))::DECIMAL(30, 2)
+        AS facility_fee
 FROM fees

@@ -12,6 +12,7 @@ SELECT
     if(is_ehr AND coalesce(price, 0) = 0, lines.tariff, price) AS tariff,
     m.fee, m.remuneration,
     if(m.scheme = 'f', 'FFS', 'FFP') AS pay_scheme,
-    if(is_ehr, if(payplan_id = 71, 'JKN', 'Non JKN'), if(payplan_id = 8, 'Eksekutif', 'Eksekutif Jaminan')) AS payer_class
+    if(is_ehr, if(payplan_id = 71, 'JKN', 'Non JKN'), if(payplan_id = 8, 'Eksekutif', 'Eksekutif Jaminan'))
+        AS payer_class
 FROM lines LEFT JOIN list_prices USING (obj_id, payplan_id) LEFT JOIN staff s ON s.employee_id = m.employee_id
 WHERE m.verified_at IS NOT NULL AND m.status <> 'nullified' AND (NOT is_ehr OR s.status = 'active')

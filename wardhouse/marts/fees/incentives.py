@@ -45,7 +45,9 @@ def remuneration_lines(orders: DataFrame, catalog: DataFrame, staff: DataFrame)
 
     A clinician is paid either per service (FFS) or for performance (FFP).
     """
-    clinicians = staff.select("employee_id", F.col("employee_name").alias("doctor_name"), is_active().alias("is_active"))
+    clinicians = staff.select(
+        "employee_id", F.col("employee_name").alias("doctor_name"), is_active().alias("is_active")
+    )
     lines = with_list_tariff(_verified_lines(orders).where(F.col("status") != "nullified"), catalog)
     payable = lookup(lines, clinicians, ["employee_id"]).where(~is_ehr_order() | F.col("is_active"))
     ehr_tariff = F.coalesce(null_if("list_tariff", 0), "tariff")
@@ -86,5 +88,6 @@ def fact_procedure(spark: SparkSession, source_dir: str, settings: Settings = DE
     """Append newly verified procedures with clinician, list price and category, as the ministry wants them."""
     source, warehouse = settings.open(spark, source_dir)
     lookups = map(source.current, (CATALOG_OBJECTS, STAFF, ORG_UNITS))
-    warehouse.append(PROCEDURES, verified_procedures(source.recent(SERVICE_ORDERS), *lookups), once_per=_PROCEDURE_IDENTITY)
+    procedures = verified_procedures(source.recent(SERVICE_ORDERS), *lookups)
+    warehouse.append(PROCEDURES, procedures, once_per=_PROCEDURE_IDENTITY)
     return warehouse.rows(PROCEDURES)

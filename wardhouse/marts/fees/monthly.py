@@ -18,7 +18,12 @@ def monthly_fees(orders: DataFrame, staff: DataFrame) -> DataFrame:
     role = F.col("role")
     is_paid = F.col("paid") == "1"
     in_mart = holds(F.array_contains("mart_lines.role_no", role["role_no"]))
-    totals = {"ehr_fee": is_ehr_order(), "his_fee": ~is_ehr_order(), "paid_fee": is_paid, "unlisted_fee": is_paid & ~in_mart}
+    totals = {
+        "ehr_fee": is_ehr_order(),
+        "his_fee": ~is_ehr_order(),
+        "paid_fee": is_paid,
+        "unlisted_fee": is_paid & ~in_mart,
+    }
     clinician = F.when(is_ehr_order(), performer_id(role)).otherwise(role["employee_id"])
     # The rows are already partitioned by order, so this step needs no shuffle and spares a distinct count.
     per_order = (

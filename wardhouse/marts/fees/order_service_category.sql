@@ -6,7 +6,10 @@ SELECT
         WHEN obj_name ILIKE '%konsul%' THEN 'jalan'
         WHEN obj_name ILIKE '%visit%' THEN 'visitasi'
         WHEN regexp_matches(lower(org_name), 'lab|radiologi')
-            OR regexp_matches(lower(obj_name), 'usg|sgpt|sgot|osmolaritas plasma|ferritin|ultrasound|ekg|eeg|tinja|trigli|puasa|gliko|hb|sputum')
+            OR regexp_matches(
+                lower(obj_name),
+                'usg|sgpt|sgot|osmolaritas plasma|ferritin|ultrasound|ekg|eeg|tinja|trigli|puasa|gliko|hb|sputum'
+            )
             OR regexp_matches(lower(obj_name), '^(ct|mri|anti) ')
             OR order_id NOT LIKE '00%' AND regexp_matches(lower(obj_name), 'transportasi|administrasi|^kain laken ')
             THEN 'penunjang'

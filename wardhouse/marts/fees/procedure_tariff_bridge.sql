@@ -4,7 +4,11 @@ WITH list_prices AS (
 ),
 extracted_orders AS (
     SELECT *
-    FROM (SELECT 1 AS load_no, * FROM service_orders WHERE polled_at < '2024-03-01' UNION ALL SELECT 2, * FROM service_orders)
+    FROM (
+        SELECT 1 AS load_no, * FROM service_orders WHERE polled_at < '2024-03-01'
+        UNION ALL
+        SELECT 2, * FROM service_orders
+    )
     QUALIFY row_number() OVER (PARTITION BY load_no, order_id ORDER BY polled_at DESC) = 1
 ),
 verified AS (

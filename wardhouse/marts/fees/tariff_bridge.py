@@ -26,7 +26,7 @@ def procedure_tariffs(orders: DataFrame, catalog: DataFrame, *, all_roles: bool
     An EHR service must be on the insurer's price list, whose price stands in for a tariff of 0. Some
     wings verify an order as a whole; with `all_roles`, one verified line covers all its roles.
     """
-    insured_prices = list_prices(catalog).where(is_insured()).select("obj_id", "list_tariff", F.lit(True).alias("is_listed"))
+    insured_prices = list_prices(catalog).where(is_insured()).drop("payplan_id").withColumn("is_listed", F.lit(True))
     tariff = F.when(is_ehr_order() & (F.col("tariff") == 0), F.col("list_tariff")).otherwise(F.col("tariff"))
     verified = F.filter("mart_lines", lambda line: line["verified_at"].isNotNull())
     if all_roles:
@@ -51,9 +51,11 @@ def procedure_tariff_bridge(
     whether this run's extract gives another amount. The audit layer lists those amounts.
     """
     source, warehouse = settings.open(spark, source_dir)
-    instalments = settings.instalments(source, warehouse, PROCEDURE_TARIFFS)
-    for load_no, (extracts, target) in enumerate(instalments, start=warehouse.highest(PROCEDURE_TARIFFS, "load_no") + 1):
-        tariffs = procedure_tariffs(extracts.recent(SERVICE_ORDERS), extracts.current(CATALOG_OBJECTS), all_roles=all_roles)
-        target.insert_missing(PROCEDURE_TARIFFS, tariffs.withColumn("load_no", F.lit(load_no)), ["proc_tariff"], STALE_TARIFFS)
+    load_no = warehouse.highest(PROCEDURE_TARIFFS, "load_no")
+    for extracts, target in settings.instalments(source, warehouse, PROCEDURE_TARIFFS):
+        load_no += 1
+        orders, catalog = extracts.recent(SERVICE_ORDERS), extracts.current(CATALOG_OBJECTS)
+        tariffs = procedure_tariffs(orders, catalog, all_roles=all_roles).withColumn("load_no", F.lit(load_no))
+        target.insert_missing(PROCEDURE_TARIFFS, tariffs, compare=["proc_tariff"], unapplied=STALE_TARIFFS)
     handed_over, stale = warehouse.rows(PROCEDURE_TARIFFS), warehouse.read(STALE_TARIFFS)
     return flag_key(handed_over, stale, PROCEDURE_TARIFFS.key, "is_stale", null_safe=True)

@@ -36,7 +36,9 @@ decoded AS (
         if(obj_id IN ('53835', '163040') AND words IS NOT NULL, split(words, ', '), [words]) AS parts
     FROM answers ANTI JOIN (FROM patients WHERE is_test) USING (patient_id) LEFT JOIN options USING (obj_id)
 ),
-choices AS (SELECT order_ref, obj_id, generate_subscripts(parts, 1)::INT AS seq_no, unnest(parts) AS answer FROM decoded),
+choices AS (
+    SELECT order_ref, obj_id, generate_subscripts(parts, 1)::INT AS seq_no, unnest(parts) AS answer FROM decoded
+),
 terms AS (SELECT obj_id, unnest(concepts, recursive := true) FROM catalog_objects)
 SELECT choices.*, coalesce(concept_code, '-') AS concept_code
 FROM choices LEFT JOIN terms ON terms.obj_id = choices.obj_id AND option_label = answer

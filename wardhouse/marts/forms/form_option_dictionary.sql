@@ -7,5 +7,7 @@ WITH options AS (
     FROM catalog_objects
 )
 SELECT obj_id, code AS option_code, label AS option_label, place::INT AS option_no
-FROM (SELECT obj_id, unnest(codes) AS code, unnest(labels) AS label, generate_subscripts(codes, 1) AS place FROM options)
+FROM (
+    SELECT obj_id, unnest(codes) AS code, unnest(labels) AS label, generate_subscripts(codes, 1) AS place FROM options
+)
 QUALIFY place = max(place) OVER (PARTITION BY obj_id, code)

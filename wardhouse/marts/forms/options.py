@@ -19,7 +19,9 @@ def with_options(answers: DataFrame, catalog: DataFrame, coded_questions: Sequen
     on the catalog's side of the join.
     """
     parsed = catalog.where(asks(*coded_questions)).withColumn("options", parse_options("option_script"))
-    options = parsed.select("obj_id", F.col("options.label").alias("labels"), labels_by_code("options").alias("by_code"))
+    options = parsed.select(
+        "obj_id", F.col("options.label").alias("labels"), labels_by_code("options").alias("by_code")
+    )
     return lookup(answers, options, ["obj_id"])
 
 

@@ -62,7 +62,9 @@ def tumour_codes(answers: DataFrame) -> DataFrame:
     A diagnosis picked from the code list is a JSON object. The behaviour is what follows the slash
     of an ICD-O morphology code such as M8500/3.
     """
-    code, name, narrative = (document_field("picked", f"$.{field}") for field in ("diag_code", "diag_name", "diag_naratif"))
+    code, name, narrative = (
+        document_field("picked", f"$.{field}") for field in ("diag_code", "diag_name", "diag_naratif")
+    )
     rules = [(~F.col("is_long"), F.col("value")), (code.startswith(UNCODED_PREFIX), narrative)]
     diagnosis = first_match(rules, default=substitute(F.concat(name, F.lit(" "), code), UNCODED_PLACEHOLDER, ""))
     return (

@@ -21,7 +21,8 @@ diagnoses AS (
 )
 SELECT
     order_ref, obj_id, patient_id, p.medical_no, diagnosis,
-    if(obj_id = '68724' AND regexp_matches(diagnosis, 'C\d'), regexp_extract(diagnosis, 'C\d+\.?\d*'), '-') AS topography,
+    if(obj_id = '68724' AND regexp_matches(diagnosis, 'C\d'), regexp_extract(diagnosis, 'C\d+\.?\d*'), '-')
+        AS topography,
     if(obj_id = '68725' AND contains(diagnosis, '/'), diagnosis[strpos(diagnosis, '/') + 1:], '-') AS behaviour
 FROM diagnoses LEFT JOIN patients p USING (patient_id)
 WHERE p.is_test IS NOT TRUE

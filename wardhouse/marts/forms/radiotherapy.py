@@ -39,7 +39,8 @@ GRADED_CHOICES = {"69763": 9, "69764": None}
 def checkup_rows(answers: DataFrame) -> DataFrame:
     """One row per line of each check-up grid, a JSON object whose `body` lists (check-up, date, result)."""
     body = document_field(parse_document("value"), "$.body", "array<variant>")
-    lines = answers.where(asks(CHECKUP_GRID)).select(*ANSWER_KEY, "patient_id", F.posexplode(body).alias("index", "cells"))
+    grids = answers.where(asks(CHECKUP_GRID))
+    lines = grids.select(*ANSWER_KEY, "patient_id", F.posexplode(body).alias("index", "cells"))
     return lines.select(
         *ANSWER_KEY,
         "patient_id",

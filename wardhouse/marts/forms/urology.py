@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.functions.coded_answers import LABEL_SEPARATOR, decode_choices, decode_choices_with_note, label_at_position
+from wardhouse.functions.coded_answers import (
+    LABEL_SEPARATOR,
+    decode_choices,
+    decode_choices_with_note,
+    label_at_position,
+)
 from wardhouse.functions.text import tokens
 from wardhouse.functions.values import first_match, or_dash
 from wardhouse.marts.forms.answers import ANSWER_KEY, asks, recent_answers

@@ -55,7 +55,9 @@ class DailyFeed:
 
     def revise(self, warehouse: Warehouse, counts: DataFrame) -> DataFrame:
         """Merge the counts that this run may revise, and return the feed with its sent flags."""
-        warehouse.publish(self.table, counts.where(self._in_horizon(warehouse)) if warehouse.has(self.table) else counts)
+        if warehouse.has(self.table):
+            counts = counts.where(self._in_horizon(warehouse))
+        warehouse.publish(self.table, counts)
         return warehouse.rows(self.table, IS_SENT)
 
     def refresh(self, warehouse: Warehouse, events: DataFrame) -> DataFrame:

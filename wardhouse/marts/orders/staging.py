@@ -35,7 +35,9 @@ LAST_CARRY = Table(
     "carried_order_payments", f"{ORDER_PAYMENTS.columns}, staged_at timestamp_ntz, change_type string", layer=AUDIT
 )
 
-_UPSERT_REPORT = columns("order_id, payplan_id, tariff, ordered_at, status, paid, billing_id, insert_stamp, update_stamp")
+_UPSERT_REPORT = columns(
+    "order_id, payplan_id, tariff, ordered_at, status, paid, billing_id, insert_stamp, update_stamp"
+)
 _PAYMENT_STATE = columns("patient_id, tariff, status, paid")
 
 

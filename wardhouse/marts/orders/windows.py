@@ -26,7 +26,9 @@ LOOK_BACK_DAYS = {"created": (2, 1), "updated": (2, 1), "nullified": (1, 0)}
 
 def changed_orders(polls: DataFrame, run_day: date, look_back: Mapping[str, tuple[int, int]]) -> DataFrame:
     """The orders with an `<event>_at` stamp in that event's window, with a `by_<event>` flag for each."""
-    in_window = {event: DayRange.looking_back(run_day, *days).covers(f"{event}_at") for event, days in look_back.items()}
+    in_window = {
+        event: DayRange.looking_back(run_day, *days).covers(f"{event}_at") for event, days in look_back.items()
+    }
     return latest_polls_where(polls, SERVICE_ORDERS, reduce(or_, in_window.values())).select(
         "order_id",
         "status",

@@ -83,4 +83,5 @@ def drug_margin_monthly(spark: SparkSession, source_dir: str, settings: Settings
     """Report monthly sales, cost and margin per drug from dispenses, returns and purchase prices."""
     source = settings.source(spark, source_dir)
     catalog = source.current(CATALOG_OBJECTS)
-    return monthly_margins(dispensed_lines(source.current(PRESCRIPTIONS).where(is_final()), catalog), purchases(catalog))
+    lines = dispensed_lines(source.current(PRESCRIPTIONS).where(is_final()), catalog)
+    return monthly_margins(lines, purchases(catalog))

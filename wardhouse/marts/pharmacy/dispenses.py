@@ -61,7 +61,8 @@ def dispense_headers(prescriptions: DataFrame, patients: DataFrame) -> DataFrame
     share = F.when(is_self_pay(), F.col("patient_pay")).otherwise(F.col("payor_pay"))
     billed = F.when(share.isNotNull(), or_zero(plain_decimal(F.trim(share), 30, 2)))
     dispenses = prescriptions.select("prescription_id", *ENCOUNTER, "payplan_id", "org_id", F.inline("dispenses"))
-    return lookup(dispenses.withColumn("billed_amount", billed), patients.select("patient_id", "medical_no"), ["patient_id"])
+    record_numbers = patients.select("patient_id", "medical_no")
+    return lookup(dispenses.withColumn("billed_amount", billed), record_numbers, ["patient_id"])
 
 
 def fact_dispense(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -69,7 +70,8 @@ def fact_dispense(spark: SparkSession, source_dir: str, settings: Settings = DEF
     source, warehouse = settings.open(spark, source_dir)
     prescriptions = source.recent(PRESCRIPTIONS).where(is_final() & has_admission())
     lines = dispensed_lines(prescriptions, source.current(CATALOG_OBJECTS))
-    warehouse.stage_and_publish(DISPENSED, screen_patients(lines, source.current(PATIENT_RECORDS), "medical_no", known=True))
+    screened = screen_patients(lines, source.current(PATIENT_RECORDS), "medical_no", known=True)
+    warehouse.stage_and_publish(DISPENSED, screened)
     return warehouse.rows(DISPENSED)
 
 

@@ -8,7 +8,8 @@ SELECT
     trim(l.quantity, ' ') AS quantity,
     coalesce(
         list_position(['1', '2', '3', '4', '20', '21'], code) || ' kali per hari',
-        'tiap ' || [2, 3, 4, 6, 8, 12, 24, 72][list_position(['6', '7', '8', '9', '10', '11', '12', '23'], code)] || ' jam',
+        'tiap ' || [2, 3, 4, 6, 8, 12, 24, 72][list_position(['6', '7', '8', '9', '10', '11', '12', '23'], code)]
+            || ' jam',
         CASE code
             WHEN '5' THEN 'tiap jam'
             WHEN '13' THEN 'selang sehari'

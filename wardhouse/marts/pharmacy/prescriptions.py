@@ -74,7 +74,12 @@ DOSE_FREQUENCIES = {
 }
 
 # The values that a line must have, in the order of checking, with the verdict if one is missing.
-REQUIRED_VALUES = {"patient_id": "no_patient", "admission_id": "no_admission", "drug_id": "no_drug", "quantity": "no_quantity"}
+REQUIRED_VALUES = {
+    "patient_id": "no_patient",
+    "admission_id": "no_admission",
+    "drug_id": "no_drug",
+    "quantity": "no_quantity",
+}
 ACCEPTED = "ok"
 
 DEFAULT_TARGETS = ("primary", "secondary")

@@ -54,8 +54,9 @@ def census_encounters(admissions: DataFrame, days: DayRange) -> DataFrame:
     last_day = F.when(discharged == admitted, discharged).otherwise(F.date_sub(discharged, 1))
     return (
         admissions.where((F.col("admission_type") == "inpatient") & ~is_insured())
-        .select(*ENCOUNTER, "medical_no", "org_id", "admitted_at", days_within(admitted, last_day, days).alias("report_dates"))
+        .withColumn("report_dates", days_within(admitted, last_day, days))
         .where(F.isnotnull("report_dates"))
+        .select(*ENCOUNTER, "medical_no", "org_id", "admitted_at", "report_dates")
     )
 
 
@@ -93,8 +94,9 @@ def daily_charges(encounters: DataFrame, charges: DataFrame) -> DataFrame:
     order. Days are spread out last, so that no join carries the repeats.
     """
     filled = fill_within_group(charges, ENCOUNTER, ["bill_total", "guarantor"], order="order_id")
-    lines = union_all([lookup(filled, encounters, ENCOUNTER, required=True), lacking_key(encounters, charges, ENCOUNTER)])
-    return each_entry(lines, "report_dates", "report_date")
+    charged = lookup(filled, encounters, ENCOUNTER, required=True)
+    uncharged = lacking_key(encounters, charges, ENCOUNTER)
+    return each_entry(union_all([charged, uncharged]), "report_dates", "report_date")
 
 
 def inpatient_census(

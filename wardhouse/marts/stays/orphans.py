@@ -36,7 +36,10 @@ def mark_stays(admissions: DataFrame, units: DataFrame) -> DataFrame:
     counted = (
         stay_entries(admissions, units, keep_empty=True)
         .groupBy(*ENCOUNTER, "medical_no", "admitted_at")
-        .agg(F.count_if(took_place()).cast("int").alias("placed"), F.count_if(is_ward_stay()).cast("int").alias("on_ward"))
+        .agg(
+            F.count_if(took_place()).cast("int").alias("placed"),
+            F.count_if(is_ward_stay()).cast("int").alias("on_ward"),
+        )
     )
     on_ward = F.col("on_ward")
     marks = F.concat_ws(",", F.array_repeat(F.lit("n"), F.col("placed") - on_ward), F.array_repeat(F.lit("y"), on_ward))

@@ -17,8 +17,10 @@ clock AS (
 merged AS (
     SELECT
         employee_id, work_date,
-        coalesce(list_min([t FOR t IN [app_in, clock_in] IF t::TIME <> '00:00:00']), work_date::TIMESTAMP) AS start_at,
-        coalesce(list_max([t FOR t IN [app_out, clock_out] IF t::TIME <> '00:00:00']), work_date::TIMESTAMP) AS last_out,
+        coalesce(list_min([t FOR t IN [app_in, clock_in] IF t::TIME <> '00:00:00']), work_date::TIMESTAMP)
+            AS start_at,
+        coalesce(list_max([t FOR t IN [app_out, clock_out] IF t::TIME <> '00:00:00']), work_date::TIMESTAMP)
+            AS last_out,
         if(start_at = clock_in, 1, 0) AS clock_start,
         if(last_out = clock_out, 1, 0) AS clock_stop,
         if(clock_start = 1 AND clock_stop = 1 AND start_at = last_out, work_date::TIMESTAMP, last_out) AS stop_at,

@@ -54,7 +54,9 @@ PROFESSIONS = (
     "sanitarian",
 )
 PROFESSION_TABLES = {
-    profession: Table(f"staff_{profession}", "txn_date date, profession string, total bigint", layer=STAGING, stamped=False)
+    profession: Table(
+        f"staff_{profession}", "txn_date date, profession string, total bigint", layer=STAGING, stamped=False
+    )
     for profession in PROFESSIONS
 }
 

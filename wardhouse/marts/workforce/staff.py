@@ -13,4 +13,5 @@ def is_active() -> Column:
 
 def staff_with_units(staff: DataFrame, units: DataFrame) -> DataFrame:
     """Each `employee_id` with their `employee_name` and the `org_name` of their unit."""
-    return lookup(staff, units.select("org_id", "org_name"), ["org_id"]).select("employee_id", "employee_name", "org_name")
+    placed = lookup(staff, units.select("org_id", "org_name"), ["org_id"])
+    return placed.select("employee_id", "employee_name", "org_name")

@@ -36,7 +36,9 @@ def detect_changes(
     elif compare is None:
         compare = [name for name in batch.columns if name not in key]
     values = F.struct(*compare)
-    old_rows = stored.select(*key, values.alias(_STORED_VALUES), *(F.col(name).alias(f"old_{name}") for name in keep_old))
+    old_rows = stored.select(
+        *key, values.alias(_STORED_VALUES), *(F.col(name).alias(f"old_{name}") for name in keep_old)
+    )
     old_values = F.col(_STORED_VALUES)
     differs = values != old_values if newer_by is None else values > old_values
     change = F.when(old_values.isNull(), INSERTED).when(differs, MODIFIED).otherwise(UNCHANGED)

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.values import ColumnOrName, as_column, holds
@@ -32,7 +32,9 @@ def _join(rows: DataFrame, other: DataFrame, on: JoinKey, how: str, null_safe: b
     return rows.withColumn(_KEY, F.struct(*parts)).join(keyed, _KEY, how).drop(_KEY)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: JoinKey, *, required: bool = False, null_safe: bool = False) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: JoinKey, *, required: bool = False, null_safe: bool = False
+) -> DataFrame:
     """Add the non-key columns of `table` to the rows that share its key.
 
     A row without a match gets nulls, or is dropped if the match is `required`. A null in the key
@@ -57,7 +59,9 @@ def flag_key(rows: DataFrame, other: DataFrame, on: JoinKey, name: str, *, null_
     return lookup(rows, members, on, null_safe=null_safe).withColumn(name, holds(name))
 
 
-def lookup_roles(rows: DataFrame, table: DataFrame, key: str, value: str, roles: Mapping[str, ColumnOrName]) -> DataFrame:
+def lookup_roles(
+    rows: DataFrame, table: DataFrame, key: str, value: str, roles: Mapping[str, ColumnOrName]
+) -> DataFrame:
     """Look one table up under several roles; `roles` maps each new column to the id it describes."""
     for name, role_id in roles.items():
         rows = lookup(rows, table.select(key, F.col(value).alias(name)), {key: role_id})

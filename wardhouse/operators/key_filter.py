@@ -23,9 +23,11 @@ class KeyFilter:
     def __init__(self, rows: DataFrame, key: Sequence[str], max_words: int = MAX_WORDS) -> None:
         types = dict(rows.dtypes)
         # A hash depends on the type, so every side is hashed in the types of this one.
-        digest = "xxhash64({})".format(", ".join(f"TRY_CAST(`{name}` AS {types[name]})" for name in key))
+        typed_key = ", ".join(f"TRY_CAST(`{name}` AS {types[name]})" for name in key)
+        digest = f"xxhash64({typed_key})"
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 48, 56))
         self._word = f"pmod({digest}, {max_words})"
-        self._mask = "({})".format(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 48, 56)))
+        self._mask = f"({bits})"
         self._words = rows.groupBy(F.expr(self._word).alias(_WORD)).agg(F.expr(f"bit_or({self._mask})").alias(_BITS))
 
     def candidates(self, rows: DataFrame) -> DataFrame:

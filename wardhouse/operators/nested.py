@@ -26,6 +26,8 @@ def days_within(first_day: Column, last_day: Column, days: DayRange) -> Column:
 
 def sum_entries(amounts: Column, total_type: str) -> Column:
     """The sum of a list's non-null amounts, without a shuffle; null if it has none."""
-    return F.aggregate(
-        amounts, F.lit(None).cast(total_type), lambda total, amount: F.coalesce(total + amount, total, amount).cast(total_type)
-    )
+
+    def add(total: Column, amount: Column) -> Column:
+        return F.coalesce(total + amount, total, amount).cast(total_type)
+
+    return F.aggregate(amounts, F.lit(None).cast(total_type), add)

@@ -106,7 +106,11 @@ def poll_metrics(polls: DataFrame, key: Sequence[str]) -> DataFrame:
     return (
         deliveries.withColumn(CHANGE_TYPE, change)
         .groupBy(POLLED_AT)
-        .agg(F.sum(_COPIES).alias("source_rows"), (F.sum(_COPIES) - F.count("*")).alias("repeated_rows"), *change_counts())
+        .agg(
+            F.sum(_COPIES).alias("source_rows"),
+            (F.sum(_COPIES) - F.count("*")).alias("repeated_rows"),
+            *change_counts(),
+        )
     )
 
 
@@ -188,7 +192,9 @@ def guard_polls(
     return _settle(judged, key, F.struct(standing.alias("row"), F.count_if(_IS_REFUSED).alias("refused")))
 
 
-def lifecycle_polls(stored: DataFrame, polls: DataFrame, key: Sequence[str], late_key: str, is_open: Column) -> DataFrame:
+def lifecycle_polls(
+    stored: DataFrame, polls: DataFrame, key: Sequence[str], late_key: str, is_open: Column
+) -> DataFrame:
     """Merge records of which one key column, `late_key`, is only assigned as they progress.
 
     While the stored row `is_open`, any poll replaces it. After that only a poll with the same

@@ -82,7 +82,8 @@ class NightlyRun:
             for target in (STAGED[table], PUBLISHED[table])
         )
         # These rows belong to no layer; they make an empty table show up too.
-        names = self.warehouse.spark.range(1).select(F.explode(F.lit([table.name for table in tables])).alias("table_name"))
+        each_name = F.explode(F.lit([table.name for table in tables])).alias("table_name")
+        names = self.warehouse.spark.range(1).select(each_name)
         is_staged = F.col("layer") == STAGING
         return (
             union_all([stored_rows, names])
@@ -115,7 +116,8 @@ class NightlyRun:
         Only the newly stamped ones can be missing there, unless somebody was taken off the test list.
         """
         warehouse, staged, published = self.warehouse, STAGED[table], PUBLISHED[table]
-        only_new = warehouse.has(published) and warehouse.unpublished(TEST_LIST, published).where("NOT is_test").isEmpty()
+        released = warehouse.unpublished(TEST_LIST, published).where("NOT is_test")
+        only_new = warehouse.has(published) and released.isEmpty()
         rows = warehouse.unpublished(staged, published) if only_new else warehouse.read(staged)
         real = lacking_key(rows, warehouse.read(TEST_LIST).where("is_test"), TEST_LIST.key)
         return warehouse.publish(published, real, newer_by=POLLED_AT)

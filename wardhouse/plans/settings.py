@@ -49,9 +49,9 @@ class Settings:
 
     @property
     def report_days(self) -> DayRange:
-        """The days that daily reports cover by default: the quarter up to the day before the run."""
+        """The days that daily reports cover by default: from `since`, or else New Year, to the day before the run."""
         yesterday = self.run_day - timedelta(days=1)
-        return DayRange(date(yesterday.year, (yesterday.month - 1) // 3 * 3 + 1, 1), yesterday)
+        return DayRange(min(self.since or date(yesterday.year, 1, 1), yesterday), yesterday)
 
     def source(self, spark: SparkSession, source_dir: str) -> Extracts:
         """The extracts in a folder, with this run's look-back window."""

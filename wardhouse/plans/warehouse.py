@@ -93,7 +93,8 @@ class Warehouse:
         rows = conform(rows, table.schema)
         if once_per and self.has(table):
             with self._batch(table, rows) as batch:
-                return self.append(table, lacking_key(batch, self.read_for(table, batch, once_per), once_per, null_safe=True))
+                stored = self.read_for(table, batch, once_per)
+                return self.append(table, lacking_key(batch, stored, once_per, null_safe=True))
         written = self.stored(table).append(self._stamp(table, rows), self.run_time)
         log.info("%s: appended %d rows", table.location, written)
         return written
@@ -160,11 +161,12 @@ class Warehouse:
 
     def stamped_since(self, table: Table, since: datetime) -> DataFrame:
         """The rows inserted or updated at or after a time. Earlier loads are not even opened."""
-        return self.stored(table).read(written_since=since).where(F.greatest(INSERT_STAMP, UPDATE_STAMP) >= moment(since))
+        written = self.stored(table).read(written_since=since)
+        return written.where(F.greatest(INSERT_STAMP, UPDATE_STAMP) >= moment(since))
 
-    def publish(self, table: Table, staged_rows: DataFrame, *, newer_by: str | None = None) -> LoadCounts:
-        """`merge` for rows read from a table with the same key, which need no spool and no key check."""
-        return self.apply(table, self.changes(table, conform(staged_rows, table.schema), newer_by=newer_by))
+    def publish(self, table: Table, rows: DataFrame, *, newer_by: str | None = None) -> LoadCounts:
+        """`merge` without the key check, for rows that come from a table with the same key or are grouped by it."""
+        return self.apply(table, self.changes(table, conform(rows, table.schema), newer_by=newer_by))
 
     def unsent(self, table: Table) -> DataFrame:
         """The rows of an outbound table that its receiver has yet to get."""

@@ -30,4 +30,5 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     # The parser reports an empty field as `nullValue`, and Spark then nulls all text equal to that.
     # A marker that no text can equal keeps empty text apart from null.
     marker = uuid.uuid4().hex
-    return spark.read.schema(schema).options(**_CSV_FORMAT, multiLine=True, nullValue=marker, mode="FAILFAST").csv(folder)
+    reader = spark.read.schema(schema).options(**_CSV_FORMAT, multiLine=True, nullValue=marker, mode="FAILFAST")
+    return reader.csv(folder)

@@ -135,7 +135,8 @@ class StoredTable:
         if not spare_shuffle:
             return lacking_key(rows, newer, self.key, null_safe=True)
         newer_keys = KeyFilter(newer, self.key)
-        return newer_keys.others(rows).unionByName(lacking_key(newer_keys.candidates(rows), newer, self.key, null_safe=True))
+        checked = lacking_key(newer_keys.candidates(rows), newer, self.key, null_safe=True)
+        return newer_keys.others(rows).unionByName(checked)
 
     def _write(self, rows: DataFrame, kind: str, run_time: datetime) -> int:
         number = 1 + max((load.number for load in self._history()), default=0)

@@ -16,6 +16,8 @@ from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.extracts import Extracts
 from wardhouse.sources.schemas import SourceTable
 
+_REPORT_EVERY_SECONDS = 10
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -41,9 +43,14 @@ class Arrivals:
         return reader.parquet(self.landing_dir or f"{source.folder}/{{{table.name}}}.parquet")
 
     def follow(
-        self, stream: DataFrame, warehouse: Warehouse, table: Table, load: Callable[[DataFrame], object]
-    ) -> list[StreamingQueryProgress]:
-        """Pass each batch of new or revised rows to the load of a table; return the last batches' progress."""
+        self,
+        stream: DataFrame,
+        warehouse: Warehouse,
+        table: Table,
+        load: Callable[[DataFrame], object],
+        report: Callable[[StreamingQueryProgress], None] | None = None,
+    ) -> None:
+        """Pass each batch of new or revised rows to the load of a table, and its progress to `report`."""
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse.folder}/streams/{table.name}")
@@ -51,11 +58,16 @@ class Arrivals:
             .trigger(**({"processingTime": self.every} if self.every else {"availableNow": True}))
             .start()
         )
+        finished, last_reported = False, -1
         try:
-            query.awaitTermination()
+            while not finished:
+                finished = query.awaitTermination(_REPORT_EVERY_SECONDS)
+                for progress in query.recentProgress if report else ():
+                    if progress.numInputRows and progress.batchId > last_reported:
+                        report(progress)
+                        last_reported = progress.batchId
         finally:
             query.stop()
-        return query.recentProgress
 
 
 CATCH_UP = Arrivals()

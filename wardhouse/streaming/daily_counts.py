@@ -5,6 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from wardhouse.functions.values import code_label
 from wardhouse.hospital import insurer_class, is_live
@@ -51,6 +52,14 @@ def running_patient_counts(polls: DataFrame) -> DataFrame:
     )
 
 
+def _report_lateness(progress: StreamingQueryProgress) -> None:
+    """Log the rows of a batch that were past their horizon, or in a file that arrived out of order."""
+    out_of_order = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+    late = progress.observedMetrics[LATENESS]["rows"] + out_of_order
+    level = logging.WARNING if late else logging.INFO
+    log.log(level, "%s, batch %d: %d rows came too late to count", LIVE_PATIENT_COUNTS.location, progress.batchId, late)
+
+
 def stream_daily_counts(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, arrivals: Arrivals = CATCH_UP
 ) -> DataFrame:
@@ -66,7 +75,6 @@ def stream_daily_counts(
             if not counts.isEmpty():
                 warehouse.publish(LIVE_PATIENT_COUNTS, counts)
 
-    batches = arrivals.follow(running_patient_counts(arrivals.read(source, ADMISSIONS)), warehouse, LIVE_PATIENT_COUNTS, revise)
-    late_rows = sum(batch.observedMetrics[LATENESS]["rows"] for batch in batches if LATENESS in batch.observedMetrics)
-    log.info("%s: %d rows came too late to count", LIVE_PATIENT_COUNTS.location, late_rows)
+    revised = running_patient_counts(arrivals.read(source, ADMISSIONS))
+    arrivals.follow(revised, warehouse, LIVE_PATIENT_COUNTS, revise, report=_report_lateness)
     return warehouse.rows(LIVE_PATIENT_COUNTS)

@@ -31,6 +31,6 @@ def stream_patient_history(
     A batch may hold several changes of one patient; all become versions, in a single write.
     """
     source, warehouse = settings.open(spark, source_dir)
-    polls = arrivals.read(source, PATIENT_RECORDS).select(*CONTACT_HISTORY.record_key, POLLED_AT, *CONTACT_HISTORY.tracked)
+    polls = arrivals.read(source, PATIENT_RECORDS).select("patient_id", POLLED_AT, *CONTACT_HISTORY.tracked)
     arrivals.follow(polls, warehouse, CONTACT_HISTORY.table, partial(CONTACT_HISTORY.load, warehouse))
     return warehouse.rows(CONTACT_HISTORY.table)
