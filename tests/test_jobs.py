@@ -1,5 +1,6 @@
 """What must hold for every batch job, on a damaged copy of the sample extracts."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -15,23 +16,34 @@ from wardhouse.storage.table import FULL
 STATED_IN_SQL = [name for name, job in JOBS.items() if cross_check_sql(job)]
 
 
-@pytest.fixture(scope="module")
-def rough_dir(data_dir, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("rough")
-    write_rough_copy(data_dir / "sf0.01", folder)
-    return folder
-
-
 def incremental_loads(warehouse_dir: Path) -> set[Path]:
     return {folder for folder in warehouse_dir.rglob("load=*") if f"-{FULL}-" not in folder.name}
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql_and_a_rerun_changes_nothing(spark, rough_dir, tmp_path, name):
-    job, settings = JOBS[name], Settings(str(tmp_path))
-    assert assert_matches_sql(job(spark, str(rough_dir), settings), cross_check_sql(job), rough_dir) > 0
+def check_job(spark, job, source_dir: Path, warehouse_dir: Path) -> None:
+    """The first run gives the rows of the job's SQL, and a later one over a window writes no row."""
+    settings = Settings(str(warehouse_dir))
+    assert assert_matches_sql(job(spark, str(source_dir), settings), cross_check_sql(job), source_dir) > 0
 
-    loads = incremental_loads(tmp_path)
+    loads = incremental_loads(warehouse_dir)
     an_hour_later = replace(settings, run_time=settings.run_time + timedelta(hours=1), since=settings.cutover)
-    job(spark, str(rough_dir), an_hour_later)
-    assert incremental_loads(tmp_path) == loads
+    job(spark, str(source_dir), an_hour_later)
+    assert incremental_loads(warehouse_dir) == loads
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, data_dir, tmp_path_factory):
+    """The checks of the selected jobs, running a few at a time because each uses little of the machine."""
+    source_dir = tmp_path_factory.mktemp("rough")
+    write_rough_copy(data_dir / "sf0.01", source_dir)
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        name: pool.submit(check_job, spark, JOBS[name], source_dir, tmp_path_factory.mktemp(name)) for name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_job_matches_its_sql_and_a_rerun_changes_nothing(checks, name):
+    checks[name].result()

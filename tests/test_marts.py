@@ -4,11 +4,12 @@ from decimal import Decimal
 
 import pytest
 
-from tests.made_up import at, bag, day
+from tests.made_up import at, bag, day, frame
 from wardhouse.functions.times import DayRange
-from wardhouse.marts import audits, fees, forms, indicators, orders, patients, pharmacy, stays, workforce
+from wardhouse.marts import audits, facilities, fees, forms, indicators, orders, patients, pharmacy, stays, workforce
 from wardhouse.marts.audits.completeness import COUNT_ALERTS
 from wardhouse.marts.fees.splits import FEES
+from wardhouse.marts.fees.tariff_bridge import procedure_tariffs
 from wardhouse.marts.forms.radiotherapy import INVALID_GRIDS
 from wardhouse.marts.indicators.services import LAB_SERVICES, PROCEDURE_SERVICES
 from wardhouse.marts.orders.staging import STAGED_ORDERS
@@ -241,3 +242,22 @@ def test_replica_audit_takes_any_list_of_tables(hospital, data_dir):
     units, service_orders = sorted(counts.collect())
     assert units[:3] == (1, "org_units", 0) and units.difference == -units.replica_rows < 0
     assert service_orders[:3] == (2, "service_orders", 1)
+
+
+def test_unit_counts_agree_once_the_dimension_is_loaded(hospital):
+    hospital.deliver(ORG_UNITS, {"org_id": 1})
+    assert bag(hospital.run(audits.audit_unit_counts, at("03-01"))) == bag([("all", 1, 0, True)])
+    hospital.run(facilities.dim_unit_history, at("03-02"))
+    assert bag(hospital.run(audits.audit_unit_counts, at("03-02"))) == bag([("all", 1, 1, False)])
+
+
+@pytest.mark.parametrize(("all_roles", "bridged"), [(False, ["surgeon"]), (True, ["surgeon", "assistant"])])
+def test_verification_covers_one_role_or_the_whole_order(spark, all_roles, bridged):
+    roles = [{"role_no": 1, "role_obj_id": "surgeon"}, {"role_no": 2, "role_obj_id": "assistant"}]
+    lines = [{"role_no": 1, "verified_at": at("03-01")}, {"role_no": 2}]
+    verified = {"order_id": "1", "tariff": Decimal("2.5"), "order_roles": roles, "mart_lines": lines}
+    both_orders = frame(
+        spark, SERVICE_ORDERS.columns, [verified, {**verified, "order_id": "2", "mart_lines": lines[1:]}]
+    )
+    tariffs = procedure_tariffs(both_orders, frame(spark, CATALOG_OBJECTS.columns, []), all_roles=all_roles)
+    assert bag(tariffs, "role_obj_id", "proc_tariff") == bag((role, 2) for role in bridged)

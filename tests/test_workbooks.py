@@ -1,10 +1,14 @@
 """Loads from uploaded workbooks."""
 
 import io
+import re
 import zipfile
-from datetime import date
-from decimal import Decimal
-from xml.sax.saxutils import escape
+from contextlib import suppress
+from datetime import date, timedelta
+from decimal import ROUND_HALF_UP, Decimal
+from xml.sax.saxutils import escape, unescape
+
+import pyarrow.parquet as pq
 
 from tests.made_up import at, bag, day
 from wardhouse.marts.billing.unit_revenue import REJECTED_REVENUE_ROWS, fact_unit_revenue
@@ -120,3 +124,48 @@ def test_drug_list_follows_the_last_readable_upload(hospital, tmp_path):
     assert after_upload("2 b.xlsx", workbook(Sheet1=drugs), at("03-02")) == listed
     assert after_upload("3.xlsx", b"not a workbook", at("03-03")) == listed
     assert after_upload("4.xlsx", workbook(Sheet1=[]), at("03-04")) == bag([])
+
+
+def sample_sheets(source_dir, sheet_name):
+    """(file name, row number, cells by column) for the sample uploads in order, read with regular expressions."""
+    units = pq.read_table(source_dir / "org_units.parquet", columns=["workbooks"]).to_pylist()
+    for file_name, content in sorted(tuple(upload.values()) for unit in units for upload in unit["workbooks"] or ()):
+        if not zipfile.is_zipfile(io.BytesIO(content)):
+            continue
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            parts = {name: archive.read(name).decode() for name in archive.namelist()}
+        if not (sheet := re.search(rf'name="{sheet_name}" sheetId="(\d+)"', parts["xl/workbook.xml"])):
+            continue
+        strings = re.findall("<si>(.*?)</si>", parts["xl/sharedStrings.xml"])
+        for row_no, row in re.findall(r'<row r="(\d+)">(.*?)</row>', parts[f"xl/worksheets/sheet{sheet[1]}.xml"])[1:]:
+            cells = re.findall(r'<c r="([A-Z])\d+"(.*?)>(.*?)</c>', row)
+            yield file_name, int(row_no), {column: sample_value(kind, body, strings) for column, kind, body in cells}
+
+
+def sample_value(attributes, body, strings):
+    text = unescape(re.sub("<.*?>", "", body))
+    if 't="s"' in attributes:
+        return sample_value("inlineStr", strings[int(text)], strings)
+    if 's="1"' in attributes:
+        return date(1899, 12, 30) + timedelta(int(text))
+    return text if "inlineStr" in attributes else Decimal(text)
+
+
+def test_sample_revenue_equals_reading_row_by_row(spark, data_dir):
+    expected = {}
+    for _, _, cells in sample_sheets(data_dir / "sf0.001", "DWH"):
+        period, unit, revenue = (str(cells.get(column)) for column in "ABD")
+        with suppress(ValueError):
+            is_number = re.fullmatch(r"-?\d+(\.\d+)?", revenue)
+            cents = Decimal(revenue).quantize(Decimal("0.01"), ROUND_HALF_UP) if is_number else None
+            expected[date.fromisoformat(period), int(unit.removesuffix(".0"))] = cells.get("C"), cents
+    assert len(expected) > 1000
+    assert bag(fact_unit_revenue(spark, str(data_dir / "sf0.001"))) == bag(key + row for key, row in expected.items())
+
+
+def test_sample_drug_list_equals_the_last_upload(spark, data_dir):
+    rows = list(sample_sheets(data_dir / "sf0.001", "Sheet1"))
+    expected = [
+        (number, name, cells.get("A"), cells.get("B")) for name, number, cells in rows if cells and name == rows[-1][0]
+    ]
+    assert expected and bag(lookup_drug_list_replace(spark, str(data_dir / "sf0.001"))) == bag(expected)
