@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.made_up import frame
+from tests.made_up import at, bag, day, frame
 from wardhouse.marts.fees.splits import residual_fees
 from wardhouse.operators.asof import asof_join
 from wardhouse.operators.joins import having_key, lacking_key, lookup
@@ -86,3 +86,14 @@ def test_fee_split_reads_only_what_it_needs_and_shuffles_once(spark, data_dir):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "StringStartsWith(order_id,00)" in plan
     assert not re.search("mart_lines|accounts|purchases|Python", plan)
+
+
+def test_look_back_opens_only_its_own_polls(spark, tmp_path):
+    polls = frame(
+        spark, SERVICE_ORDERS.columns, [{"order_id": "1", "polled_at": at(when)} for when in ("03-01", "03-09")]
+    )
+    source = Extracts(spark, str(tmp_path), since=day("03-05"))
+    polls.write.partitionBy("polled_at").parquet(source.path(SERVICE_ORDERS))
+    recent = source.recent(SERVICE_ORDERS)
+    assert bag(recent, "polled_at") == bag([(at("03-09"),)])
+    assert re.search(r"PartitionFilters: \[[^]]*polled_at", plan_of(recent))

@@ -68,16 +68,17 @@ def test_split_read_loses_and_doubles_nothing(spark, new_database):
     assert database.query(spark, 'SELECT * FROM numbers WHERE "id" = 0', split_by='"id"').isEmpty()
 
 
-def test_transfer_filters_in_the_source_and_keeps_values(spark, new_database):
+def test_transfer_filters_in_the_source_keeps_values_and_can_be_repeated(spark, new_database):
     live = [
         (1, "", None, 71, at("03-10 02:30"), "normal"),
         (2, None, 5, None, None, "Cancelled"),
         (3, " é ", 5, 8, None, ""),
     ]
     void = [(4, "x", 5, 8, None, "cancelled  "), (5, "x", 5, 8, None, "nullified"), (6, "x", 5, 8, None, None)]
-    source = new_database()
+    source, target = new_database(), new_database()
     source.append(frame(spark, TRANSFERRED_COLUMNS, live + void), "appointments")
-    assert bag(transfer_live_appointments(spark, source, new_database())) == bag(live)
+    assert bag(transfer_live_appointments(spark, source, target)) == bag(live)
+    assert bag(transfer_live_appointments(spark, source, target)) == bag(live)
 
 
 def test_connection_settings_stay_out_of_logs():

@@ -85,6 +85,13 @@ def test_compaction_keeps_rows_stamps_and_earlier_reads(warehouse, things, monke
     assert bag(earlier) == bag([(1, "a"), (2, "a")])
 
 
+def test_small_changes_do_not_rewrite_a_table(warehouse, things, monkeypatch):
+    monkeypatch.setattr(storage, "UPSERTS_BEFORE_COMPACTION", 1)
+    warehouse.merge(THINGS, things(*((key, "a") for key in range(100))))
+    warehouse.merge(THINGS, things((1, "b")))
+    assert [load.rows for load in warehouse.stored(THINGS).loads()] == [100, 1]
+
+
 def test_replace_can_empty_a_table(warehouse, things):
     warehouse.replace(THINGS, things((1, "a")))
     assert warehouse.replace(THINGS, things()) == 0

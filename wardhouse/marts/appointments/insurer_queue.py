@@ -160,8 +160,9 @@ def fact_appointment_queue_ehr(spark: SparkSession, source_dir: str, settings: S
 def fact_appointment_queue_his(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed the insurer HIS visits of real patients, each with at most one same-day booking."""
     source, warehouse = settings.open(spark, source_dir)
-    queue = his_queue(source.recent(ADMISSIONS), source.current(APPOINTMENTS), source.current(ORG_UNITS))
-    warehouse.stage_and_publish(HIS_QUEUE, screen_patients(queue, source.current(PATIENT_RECORDS)))
+    admissions = source.recent(ADMISSIONS)
+    queue = his_queue(admissions, source.current(APPOINTMENTS), source.current(ORG_UNITS))
+    warehouse.stage_and_publish(HIS_QUEUE, screen_patients(queue, source.current(PATIENT_RECORDS, near=admissions)))
     return warehouse.rows(HIS_QUEUE)
 
 

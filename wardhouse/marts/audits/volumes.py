@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.functions.times import moment
 from wardhouse.functions.values import or_else
 from wardhouse.hospital import order_system
 from wardhouse.marts.facilities.units import with_unit_system
@@ -14,6 +15,7 @@ from wardhouse.operators.polls import POLLED_AT, poll_metrics
 from wardhouse.operators.sets import union_all
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import AUDIT, Table
+from wardhouse.sources.extracts import Extracts
 from wardhouse.sources.schemas import ADMISSIONS, ORG_UNITS, PATIENT_RECORDS, POLLED_TABLES, SERVICE_ORDERS, SourceTable
 
 STAY_VOLUME = Table(
@@ -55,6 +57,13 @@ def order_volume(orders: DataFrame) -> DataFrame:
     return by_day.agg(F.count("*").alias("row_total"))
 
 
+def load_metrics(source: Extracts, table: SourceTable) -> DataFrame:
+    """The `poll_metrics` of a table's recent polls, whose rows are compared with earlier polls of any age."""
+    metrics = poll_metrics(source.recent_rows(table, whole_groups=table.key), table.key)
+    recent = metrics.where(F.col(POLLED_AT) >= moment(source.since)) if source.since else metrics
+    return recent.withColumn("table_name", F.lit(table.name))
+
+
 def audit_stay_volume(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Log the daily number of real patients' placements by source system and census flag."""
     source, warehouse = settings.open(spark, source_dir)
@@ -77,8 +86,5 @@ def audit_load_metrics(
 ) -> DataFrame:
     """Log how many rows of every poll were new, changed, unchanged or delivered twice."""
     source, warehouse = settings.open(spark, source_dir)
-    metrics = (
-        poll_metrics(source.rows(table), table.key).withColumn("table_name", F.lit(table.name)) for table in tables
-    )
-    warehouse.merge(LOAD_METRICS, union_all(metrics))
+    warehouse.merge(LOAD_METRICS, union_all(load_metrics(source, table) for table in tables))
     return warehouse.rows(LOAD_METRICS)

@@ -88,14 +88,17 @@ def invoice_statuses(transactions: DataFrame, admissions: DataFrame) -> DataFram
 def fact_revenue_segments(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Assign every transaction on a final bill to one of fifteen revenue segments."""
     source, warehouse = settings.open(spark, source_dir)
-    warehouse.merge(REVENUE_SEGMENTS, revenue_segments(source.recent(BILLING_TRANSACTIONS), source.current(ADMISSIONS)))
+    transactions = source.recent(BILLING_TRANSACTIONS)
+    warehouse.merge(REVENUE_SEGMENTS, revenue_segments(transactions, source.current(ADMISSIONS, near=transactions)))
     return warehouse.rows(REVENUE_SEGMENTS)
 
 
 def fact_invoice_status(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Track whether each corporate HIS transaction is not yet invoiced, invoiced or paid."""
     source, warehouse = settings.open(spark, source_dir)
-    statuses = invoice_statuses(source.recent(BILLING_TRANSACTIONS), source.current(ADMISSIONS))
-    screened = screen_patients(statuses, source.current(PATIENT_RECORDS), "patient_name", "medical_no", numbered=True)
+    transactions = source.recent(BILLING_TRANSACTIONS)
+    patients = source.current(PATIENT_RECORDS, near=transactions)
+    statuses = invoice_statuses(transactions, source.current(ADMISSIONS, near=transactions))
+    screened = screen_patients(statuses, patients, "patient_name", "medical_no", numbered=True)
     warehouse.stage_and_publish(INVOICE_STATUS, screened)
     return warehouse.rows(INVOICE_STATUS)

@@ -66,9 +66,10 @@ def lab_results(observations: DataFrame, requests: DataFrame) -> DataFrame:
 def fact_lab_order(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load laboratory request lines with test name, terminology code and the units involved."""
     source, warehouse = settings.open(spark, source_dir)
-    orders = lab_orders(source.recent(LAB_REQUESTS), *map(source.current, (CATALOG_OBJECTS, ADMISSIONS, ORG_UNITS)))
-    screened = screen_patients(orders, source.current(PATIENT_RECORDS), "medical_no", numbered=True)
-    warehouse.stage_and_publish(LAB_ORDERS, screened)
+    requests = source.recent(LAB_REQUESTS)
+    admissions, patients = source.current(ADMISSIONS, near=requests), source.current(PATIENT_RECORDS, near=requests)
+    orders = lab_orders(requests, source.current(CATALOG_OBJECTS), admissions, source.current(ORG_UNITS))
+    warehouse.stage_and_publish(LAB_ORDERS, screen_patients(orders, patients, "medical_no", numbered=True))
     return warehouse.rows(LAB_ORDERS)
 
 
@@ -76,6 +77,7 @@ def fact_lab_result(spark: SparkSession, source_dir: str, settings: Settings = D
     """Load laboratory results as last corrected, each linked to its request and patient."""
     source, warehouse = settings.open(spark, source_dir)
     observations = source.recent_rows(OBSERVATIONS, whole_groups=[*ENCOUNTER, "obj_id"])
+    patients = source.current(PATIENT_RECORDS, near=observations)
     results = lab_results(observations, source.current(LAB_REQUESTS))
-    warehouse.stage_and_publish(LAB_RESULTS, screen_patients(results, source.current(PATIENT_RECORDS), "medical_no"))
+    warehouse.stage_and_publish(LAB_RESULTS, screen_patients(results, patients, "medical_no"))
     return warehouse.rows(LAB_RESULTS)

@@ -80,14 +80,17 @@ def tumour_codes(answers: DataFrame) -> DataFrame:
 def fact_pathology_result(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Decode the findings on real patients' pathology reports into readable text."""
     source, warehouse = settings.open(spark, source_dir)
-    findings = decode_findings(recent_answers(source, PATHOLOGY_PANEL), source.current(CATALOG_OBJECTS))
-    warehouse.stage_and_publish(PATHOLOGY_RESULTS, screen_patients(findings, source.current(PATIENT_RECORDS)))
+    answers = recent_answers(source, PATHOLOGY_PANEL)
+    patients = source.current(PATIENT_RECORDS, near=answers)
+    findings = decode_findings(answers, source.current(CATALOG_OBJECTS))
+    warehouse.stage_and_publish(PATHOLOGY_RESULTS, screen_patients(findings, patients))
     return warehouse.rows(PATHOLOGY_RESULTS)
 
 
 def pathology_tumour_codes(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Extract tumour site and behaviour codes from real patients' pathology diagnoses, for the cancer registry."""
     source, warehouse = settings.open(spark, source_dir)
-    codes = tumour_codes(recent_answers(source, PATHOLOGY_PANEL))
-    warehouse.stage_and_publish(TUMOUR_CODES, screen_patients(codes, source.current(PATIENT_RECORDS), "medical_no"))
+    answers = recent_answers(source, PATHOLOGY_PANEL)
+    patients = source.current(PATIENT_RECORDS, near=answers)
+    warehouse.stage_and_publish(TUMOUR_CODES, screen_patients(tumour_codes(answers), patients, "medical_no"))
     return warehouse.rows(TUMOUR_CODES)

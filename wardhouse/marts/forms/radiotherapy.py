@@ -85,5 +85,6 @@ def fact_radiotherapy_form(spark: SparkSession, source_dir: str, settings: Setti
         if dropped := warehouse.append(INVALID_GRIDS, invalid_grids(answers), once_per=INVALID_GRIDS.schema.names):
             log.warning("dropped %d check-up grids of invalid JSON, listed in %s", dropped, INVALID_GRIDS.location)
         rows = decode_answers(answers, source.current(CATALOG_OBJECTS)).unionByName(checkup_rows(answers))
-        warehouse.stage_and_publish(RADIOTHERAPY_FORMS, screen_patients(rows, source.current(PATIENT_RECORDS)))
+        patients = source.current(PATIENT_RECORDS, near=answers)
+        warehouse.stage_and_publish(RADIOTHERAPY_FORMS, screen_patients(rows, patients))
     return warehouse.rows(RADIOTHERAPY_FORMS)

@@ -69,16 +69,17 @@ def fact_dispense(spark: SparkSession, source_dir: str, settings: Settings = DEF
     """Load the drug lines dispensed on final prescriptions. Test patients get no further than staging."""
     source, warehouse = settings.open(spark, source_dir)
     prescriptions = source.recent(PRESCRIPTIONS).where(is_final() & has_admission())
+    patients = source.current(PATIENT_RECORDS, near=prescriptions)
     lines = dispensed_lines(prescriptions, source.current(CATALOG_OBJECTS))
-    screened = screen_patients(lines, source.current(PATIENT_RECORDS), "medical_no", known=True)
-    warehouse.stage_and_publish(DISPENSED, screened)
+    warehouse.stage_and_publish(DISPENSED, screen_patients(lines, patients, "medical_no", known=True))
     return warehouse.rows(DISPENSED)
 
 
 def fact_dispense_header(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load one row per pharmacy order with the amount billed for it."""
     source, warehouse = settings.open(spark, source_dir)
-    headers = dispense_headers(source.recent(PRESCRIPTIONS), source.current(PATIENT_RECORDS))
+    prescriptions = source.recent(PRESCRIPTIONS)
+    headers = dispense_headers(prescriptions, source.current(PATIENT_RECORDS, near=prescriptions))
     warehouse.stage_and_publish(DISPENSE_HEADERS, headers)
     return warehouse.rows(DISPENSE_HEADERS)
 

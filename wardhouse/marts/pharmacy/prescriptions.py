@@ -117,8 +117,9 @@ def validate_lines(prescriptions: DataFrame) -> DataFrame:
 def fact_prescription(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the drug lines prescribed to real patients, with readable dose frequency and formulary flag."""
     source, warehouse = settings.open(spark, source_dir)
-    lines = readable_lines(source.recent(PRESCRIPTIONS), source.current(CATALOG_OBJECTS))
-    warehouse.stage_and_publish(PRESCRIBED, screen_patients(lines, source.current(PATIENT_RECORDS)))
+    prescriptions = source.recent(PRESCRIPTIONS)
+    lines = readable_lines(prescriptions, source.current(CATALOG_OBJECTS))
+    warehouse.stage_and_publish(PRESCRIBED, screen_patients(lines, source.current(PATIENT_RECORDS, near=prescriptions)))
     return warehouse.rows(PRESCRIBED)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.times import moment
-from wardhouse.operators.joins import having_key
 from wardhouse.operators.key_filter import KeyFilter
 from wardhouse.operators.polls import POLLED_AT
 from wardhouse.operators.ranking import first_per_key
@@ -66,17 +65,23 @@ class Extracts:
         """The delivered rows in the look-back window.
 
         A job that chooses among the rows of a group names its key in `whole_groups`, and gets all
-        rows of each group that the window touches.
+        rows of each group that the window touches, and perhaps a few other whole groups.
         """
         rows = self.rows(table)
         if self.since is None or table.active_at is None:
             return rows
         recent = rows.where(self._is_recent(table))
-        return having_key(rows, recent, whole_groups, null_safe=True) if whole_groups else recent
+        return KeyFilter(recent, whole_groups).candidates(rows) if whole_groups else recent
 
-    def current(self, table: SourceTable) -> DataFrame:
-        """All records in their latest state."""
+    def current(self, table: SourceTable, near: DataFrame | None = None) -> DataFrame:
+        """All records in their latest state.
+
+        `near` holds the rows that will be looked up by the table's key. A windowed run has few of
+        them, so it drops most other records at the scan instead of shuffling their whole history.
+        """
         rows = self.rows(table)
+        if near is not None and self.since is not None:
+            rows = KeyFilter(near, table.key).candidates(rows)
         return latest_polls(rows, table) if table.is_polled else rows
 
     def current_where(self, table: SourceTable, rare: Column | None) -> DataFrame:

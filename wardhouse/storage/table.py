@@ -29,8 +29,10 @@ FULL = "full"
 APPEND = "append"
 UPSERT = "upsert"
 
-# Reading sorts out every row upserted since the last full load, so their number is kept in check.
+# Reading has to sort out the rows upserted since the first load. The table is rewritten once there are
+# this many upserts and they add up to this share of that load, so rewriting stays in proportion to change.
 UPSERTS_BEFORE_COMPACTION = 30
+UPSERTED_SHARE_BEFORE_COMPACTION = 0.25
 
 # From this size on, sparing the table a shuffle is worth building a key filter.
 LARGE_TABLE_ROWS = 1_000_000
@@ -62,6 +64,12 @@ def _is_large(loads: Sequence[Load]) -> bool:
     return sum(load.rows for load in loads) >= LARGE_TABLE_ROWS
 
 
+def _needs_compaction(loads: Sequence[Load]) -> bool:
+    upserted = [load.rows for load in loads[1:] if load.kind == UPSERT]
+    enough_rows = sum(upserted) >= UPSERTED_SHARE_BEFORE_COMPACTION * loads[0].rows
+    return len(upserted) >= UPSERTS_BEFORE_COMPACTION and enough_rows
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The loads under one path, read and written as a table. In `key`, null equals null."""
@@ -116,7 +124,7 @@ class StoredTable:
     def upsert(self, rows: DataFrame, run_time: datetime) -> int:
         """Store rows, one per key, in place of those with the same key; return their number."""
         written = self._write(rows, UPSERT, run_time)
-        if sum(load.kind == UPSERT for load in self.loads()) > UPSERTS_BEFORE_COMPACTION:
+        if written and _needs_compaction(self.loads()):
             self.replace(self.read(), run_time)
         return written
 
