@@ -115,6 +115,23 @@ def test_only_unresolved_orphans_remain_after_a_repair(hospital):
     assert bag(hospital.run(stays.repair_orphan_stays)) == bag([unresolved])
 
 
+def test_only_downgrades_are_rechecked_and_a_rerun_agrees(hospital):
+    def poll(admission, when, *starts):
+        placements = [
+            {"org_id": 5, "location_id": "bed", "status": "normal", "start_at": at(start)} for start in starts
+        ]
+        return {"admission_id": admission, "polled_at": at(when), "stays": placements}
+
+    hospital.deliver(ORG_UNITS, {"org_id": 5, "locations": [{"location_id": "bed", "census": "1"}]})
+    outside_the_window = poll(1, "02-28", "02-27"), poll(1, "03-02", "02-27")
+    really_voided = poll(2, "02-28", "02-27"), poll(2, "03-02")
+    hospital.deliver(ADMISSIONS, *outside_the_window, *really_voided, poll(3, "03-02", "02-27"), patient_id=1, org_id=5)
+    expected = bag([(1, "y", True, "unchanged"), (2, "n", True, "modified"), (3, "n", False, "inserted")])
+    verdict = "admission_id", "stay_ind"
+    assert bag(hospital.run(stays.fact_stay_recheck_load), *verdict, "rechecked", "change_type") == expected
+    assert bag(hospital.run(stays.fact_stay_recheck_load), *verdict) == bag(row[:2] for row in expected)
+
+
 def test_test_patients_reach_staging_only(hospital, warehouse):
     hospital.deliver(CATALOG_OBJECTS, {"obj_id": "D"})
     hospital.deliver(PATIENT_RECORDS, {"patient_id": 1}, {"patient_id": 2, "is_test": True})

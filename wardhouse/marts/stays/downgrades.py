@@ -91,7 +91,7 @@ def fact_stay_recheck_load(spark: SparkSession, source_dir: str, settings: Setti
     Returns every encounter, whether it was `rechecked`, and what this run did to it.
     """
     source, warehouse = settings.open(spark, source_dir)
-    for extracts, target in settings.instalments(source, warehouse, STAY_FLAGS):
+    for extracts, target in settings.instalments(source.starting(settings.recent_from), warehouse, STAY_FLAGS):
         rechecked = load_rechecked_stays(extracts, target)
     stays = flag_key(warehouse.read(STAY_FLAGS), rechecked, ENCOUNTER, "rechecked")
     return stays.select(*STAY_FLAGS.schema.names, "rechecked", warehouse.change_type())
