@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.made_up import at, bag, day
 from wardhouse.sources.schemas import ADMISSIONS, CATALOG_OBJECTS, PATIENT_RECORDS, SERVICE_ORDERS
-from wardhouse.storage.folders import NewFolder
+from wardhouse.storage import table as storage
 from wardhouse.streaming import stream_daily_counts, stream_fee_upsert, stream_patient_history, stream_poll_dedup
 from wardhouse.streaming.arrivals import Arrivals
 from wardhouse.streaming.daily_counts import LIVE_PATIENT_COUNTS
@@ -20,15 +20,15 @@ from wardhouse.streaming.orders import ORDER_VERSIONS
 @pytest.fixture
 def run_with_replay(hospital, monkeypatch):
     """Runs a job that dies just after its first write, before Spark notes the batch, and then restarts it."""
-    commit = NewFolder.mark
+    commit = storage.create_marker
 
-    def commit_and_die(folder, file_name):
-        commit(folder, file_name)
+    def commit_and_die(spark, marker):
+        commit(spark, marker)
         raise RuntimeError("the job died")
 
     def run(job):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the job died"):
-            patch.setattr(NewFolder, "mark", commit_and_die)
+            patch.setattr(storage, "create_marker", commit_and_die)
             hospital.run(job)
         return hospital.run(job)
 

@@ -135,7 +135,19 @@ def test_held_rows_wait_in_staging_and_missed_runs_are_caught_up(spark, warehous
     warehouse.at(SECOND).merge(THINGS.staged, staged((3, "staged by a run that then stopped", None)))
     warehouse.at(THIRD).stage_and_publish(THINGS, staged((2, "b", None)))
     assert bag(warehouse.read(THINGS), "k", "insert_stamp") == bag([(1, FIRST), (2, THIRD), (3, THIRD)])
-    assert bag(warehouse.unpublished(THINGS.staged, THINGS), "k") == bag([(2,)])
+
+
+def test_rows_count_as_carried_only_after_success(warehouse, things):
+    def offered():
+        with warehouse.carrying(THINGS.staged, THINGS) as rows:
+            return bag(rows, "k")
+
+    warehouse.at(FIRST).stage_and_publish(THINGS, things((1, "a")))
+    warehouse.at(SECOND).merge(THINGS.staged, things((2, "b")).withColumn("held_back", F.lit(None)))
+    with pytest.raises(InterruptedError), warehouse.carrying(THINGS.staged, THINGS):
+        raise InterruptedError
+    assert offered() == bag([(2,)])
+    assert offered() == bag([])
 
 
 def test_fan_out_names_the_failed_target_and_can_be_repeated(warehouse, things, tmp_path):

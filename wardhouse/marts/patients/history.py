@@ -57,8 +57,8 @@ def update_patient_dimension(source: Extracts, warehouse: Warehouse) -> LoadCoun
 
 def publish_patient_versions(warehouse: Warehouse) -> LoadCounts:
     """Copy the versions opened or closed since the last copy, by surrogate key."""
-    versions = warehouse.unpublished(STAGED_PATIENTS.table, PUBLISHED_PATIENTS)
-    return warehouse.publish(PUBLISHED_PATIENTS, versions.withColumn("birth_date", strict_date("birth_date")))
+    with warehouse.carrying(STAGED_PATIENTS.table, PUBLISHED_PATIENTS) as versions:
+        return warehouse.publish(PUBLISHED_PATIENTS, versions.withColumn("birth_date", strict_date("birth_date")))
 
 
 def dim_patient_history(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

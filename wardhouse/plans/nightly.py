@@ -106,9 +106,9 @@ class NightlyRun:
 
     def _update_test_list(self) -> None:
         warehouse = self.warehouse
-        patients = warehouse.unpublished(STAGED[PATIENT_RECORDS], TEST_LIST).withColumn("is_test", holds("is_test"))
-        flagged = flag_key(patients, warehouse.read(TEST_LIST), TEST_LIST.key, "is_listed")
-        warehouse.publish(TEST_LIST, flagged.where("is_test OR is_listed"))
+        with warehouse.carrying(STAGED[PATIENT_RECORDS], TEST_LIST) as patients:
+            flagged = flag_key(patients, warehouse.read(TEST_LIST), TEST_LIST.key, "is_listed")
+            warehouse.publish(TEST_LIST, flagged.where("is_test OR is_listed").withColumn("is_test", holds("is_test")))
 
     def _publish(self, table: SourceTable) -> LoadCounts:
         """Bring all staged rows of real patients into the warehouse.
@@ -116,11 +116,11 @@ class NightlyRun:
         Only the newly stamped ones can be missing there, unless somebody was taken off the test list.
         """
         warehouse, staged, published = self.warehouse, STAGED[table], PUBLISHED[table]
-        released = warehouse.unpublished(TEST_LIST, published).where("NOT is_test")
-        only_new = warehouse.has(published) and released.isEmpty()
-        rows = warehouse.unpublished(staged, published) if only_new else warehouse.read(staged)
-        real = lacking_key(rows, warehouse.read(TEST_LIST).where("is_test"), TEST_LIST.key)
-        return warehouse.publish(published, real, newer_by=POLLED_AT)
+        with warehouse.carrying(TEST_LIST, published) as relisted, warehouse.carrying(staged, published) as rows:
+            if warehouse.has(published) and not relisted.where("NOT is_test").isEmpty():
+                rows = warehouse.read(staged)
+            real = lacking_key(rows, warehouse.read(TEST_LIST).where("is_test"), TEST_LIST.key)
+            return warehouse.publish(published, real, newer_by=POLLED_AT)
 
     def _finished_targets(self) -> set[str]:
         entries = self.warehouse.read(RUN_LOG).where(F.col("run_time") == moment(self.warehouse.run_time))

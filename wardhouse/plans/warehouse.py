@@ -2,8 +2,8 @@
 
 import dataclasses
 import logging
-from collections.abc import Sequence
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from datetime import datetime
 from typing import NamedTuple, Self
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.times import moment
 from wardhouse.functions.values import ColumnOrName
 from wardhouse.operators.changes import CHANGE_TYPE, INSERTED, MODIFIED, UNCHANGED, change_counts, detect_changes
-from wardhouse.operators.conform import conform, require_unique
+from wardhouse.operators.conform import conform, no_rows, require_unique
 from wardhouse.operators.joins import having_key, lacking_key
 from wardhouse.operators.key_filter import KeyFilter
 from wardhouse.operators.polls import INSERT_STAMP, UPDATE_STAMP
@@ -150,14 +150,25 @@ class Warehouse:
         if HELD_BACK not in rows.columns:
             rows = rows.withColumn(HELD_BACK, F.lit(None))
         self.merge(table.staged, rows)
-        return self.publish(table, self.unpublished(table.staged, table).where(F.isnull(HELD_BACK)))
-
-    def unpublished(self, staged: Table, target: Table) -> DataFrame:
-        """The staged rows stamped since the last load of `target`, so a missed run is caught up."""
-        loads = self.stored(target).loads()
-        if not loads:
-            return self.read(staged)
-        return self.stamped_since(staged, min(loads[-1].run_time, self.run_time))
+        with self.carrying(table.staged, table) as stamped:
+            return self.publish(table, stamped.where(F.isnull(HELD_BACK)))
+
+    @contextmanager
+    def carrying(self, staged: Table, target: Table) -> Iterator[DataFrame]:
+        """The staged rows stamped since they were last carried to `target`, for the `with` block to load.
+
+        They count as carried once the block succeeds, so the rows of a run that stopped are caught up.
+        """
+        stored, receiver = self.stored(staged), f"{target.layer}.{target.name}"
+        waiting = stored.uncarried_loads(receiver)
+        if not self.has(target):
+            yield stored.read()
+        elif waiting:
+            yield self.stamped_since(staged, min(load.run_time for load in waiting))
+        else:
+            yield no_rows(self.spark, staged.stored_schema)
+        if waiting:
+            stored.note_carried(waiting[-1], receiver)
 
     def stamped_since(self, table: Table, since: datetime) -> DataFrame:
         """The rows inserted or updated at or after a time. Earlier loads are not even opened."""

@@ -23,6 +23,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which must not exist yet."""
+    file_system, marker = _locate(spark, path)
+    file_system.create(marker, False).close()
+
+
 class NewFolder:
     """A folder under a fresh, random name. Only such folders are ever removed by this library."""
 
@@ -30,11 +36,6 @@ class NewFolder:
         self._spark = spark
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
 
-    def mark(self, file_name: str) -> None:
-        """Create an empty marker file in the folder."""
-        file_system, marker = _locate(self._spark, f"{self.path}/{file_name}")
-        file_system.create(marker, False).close()
-
     def discard(self) -> None:
         """Remove the folder with whatever was written to it."""
         file_system, folder = _locate(self._spark, self.path)

@@ -23,7 +23,7 @@ from wardhouse.operators.conform import conform, no_rows
 from wardhouse.operators.joins import lacking_key
 from wardhouse.operators.key_filter import KeyFilter
 from wardhouse.operators.ranking import first_per_key
-from wardhouse.storage.folders import NewFolder, matching_paths
+from wardhouse.storage.folders import NewFolder, create_marker, matching_paths
 
 FULL = "full"
 APPEND = "append"
@@ -39,6 +39,7 @@ LARGE_TABLE_ROWS = 1_000_000
 
 _LOAD_COLUMN = "load"
 _MARKER = "_COMMITTED_ROWS_"
+_CARRIED_MARKER = "_CARRIED_TO_"
 _TIME_FORMAT = "%Y%m%dT%H%M%S"
 
 
@@ -91,6 +92,16 @@ class StoredTable:
         needed = self.loads()
         return [load.folder for load in self._history() if needed and load.number < needed[0].number]
 
+    def uncarried_loads(self, receiver: str) -> list[Load]:
+        """The loads after the last one that was noted as carried to a receiver."""
+        notes = matching_paths(self.spark, f"{self.path}/{_LOAD_COLUMN}=*/{_CARRIED_MARKER}{receiver}")
+        last_carried = max((note.rpartition("/")[0] for note in notes), default="")
+        return [load for load in self._history() if load.folder > last_carried]
+
+    def note_carried(self, load: Load, receiver: str) -> None:
+        """Note that a receiver has taken the rows of a load and of all before it."""
+        create_marker(self.spark, f"{load.folder}/{_CARRIED_MARKER}{receiver}")
+
     def is_large(self) -> bool:
         """Whether reading the table `near` a batch is worth an extra pass over that batch."""
         return _is_large(self.loads())
@@ -161,7 +172,7 @@ class StoredTable:
             raise
         written = size.get["rows"]
         if written or kind == FULL:
-            folder.mark(f"{_MARKER}{written}")
+            create_marker(self.spark, f"{folder.path}/{_MARKER}{written}")
         else:
             folder.discard()
         return written
