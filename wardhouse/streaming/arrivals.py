@@ -8,7 +8,8 @@ row takes effect exactly once.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from wardhouse.plans.tables import Table
@@ -16,6 +17,7 @@ from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.extracts import Extracts
 from wardhouse.sources.schemas import SourceTable
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _REPORT_EVERY_SECONDS = 10
 
 
@@ -28,11 +30,14 @@ class Arrivals:
         every: How often to look for new files, such as '5 minutes'. Without it the job handles the
             files that have arrived and returns, which suits a scheduler.
         files_per_batch: The most files in one batch, oldest first. Without it a batch takes all.
+        state_partitions: Into how many parts a stream's state is cut, for good, at its first start.
+            Each part writes files in every batch. Without it, as many as there are shuffle partitions.
     """
 
     landing_dir: str | None = None
     every: str | None = None
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     def read(self, source: Extracts, table: SourceTable) -> DataFrame:
         """The rows of an extract as a stream, under its declared schema."""
@@ -51,13 +56,13 @@ class Arrivals:
         report: Callable[[StreamingQueryProgress], None] | None = None,
     ) -> None:
         """Pass each batch of new or revised rows to the load of a table, and its progress to `report`."""
-        query = (
+        writer = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse.folder}/streams/{table.name}")
             .foreachBatch(lambda batch, _: load(batch))
             .trigger(**({"processingTime": self.every} if self.every else {"availableNow": True}))
-            .start()
         )
+        query = self._start(writer, stream.sparkSession)
         finished, last_reported = False, -1
         try:
             while not finished:
@@ -69,5 +74,16 @@ class Arrivals:
         finally:
             query.stop()
 
+    def _start(self, writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+        if self.state_partitions is None:
+            return writer.start()
+        # A stream copies the session's settings as it starts.
+        usual = spark.conf.get(_PARTITIONS_SETTING)
+        spark.conf.set(_PARTITIONS_SETTING, self.state_partitions)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, usual)
+
 
 CATCH_UP = Arrivals()
