@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.made_up import at, bag, day, frame
 from wardhouse.marts.fees.splits import residual_fees
+from wardhouse.marts.pharmacy.dispenses import dispense_headers
 from wardhouse.operators.asof import asof_join
 from wardhouse.operators.joins import having_key, lacking_key, lookup
 from wardhouse.operators.ranking import first_per_key
 from wardhouse.plans.tables import Table
 from wardhouse.sources.extracts import Extracts
-from wardhouse.sources.schemas import CATALOG_OBJECTS, SERVICE_ORDERS
+from wardhouse.sources.schemas import CATALOG_OBJECTS, PATIENT_RECORDS, PRESCRIPTIONS, SERVICE_ORDERS
 from wardhouse.storage import table as storage
 
 ROWS = 120_000
@@ -41,6 +42,11 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def columns_read(rows):
+    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    return " ".join(scans.apply(index).requiredSchema().catalogString() for index in range(scans.size()))
+
+
 def largest_task(rows):
     """The most rows that one task produces."""
     tasks = rows.select(F.spark_partition_id().alias("task"), "payload").toArrow()["task"]
@@ -88,6 +94,12 @@ def test_fee_split_reads_only_what_it_needs_and_shuffles_once(spark, data_dir):
     assert not re.search("mart_lines|accounts|purchases|Python", plan)
 
 
+def test_dispense_headers_leave_the_drug_lines_unread(spark, data_dir):
+    source = Extracts(spark, str(data_dir / "sf0.001"))
+    headers = dispense_headers(source.current(PRESCRIPTIONS), source.current(PATIENT_RECORDS))
+    assert "payor_pay" in columns_read(headers) and "drug_lines" not in columns_read(headers)
+
+
 def test_look_back_opens_only_its_own_polls(spark, tmp_path):
     polls = frame(
         spark, SERVICE_ORDERS.columns, [{"order_id": "1", "polled_at": at(when)} for when in ("03-01", "03-09")]

@@ -6,6 +6,7 @@ import zipfile
 from contextlib import suppress
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 from xml.sax.saxutils import escape, unescape
 
 import pyarrow.parquet as pq
@@ -81,6 +82,14 @@ def test_kinds_of_cell():
     )
 
 
+def test_any_corrupted_byte_counts_as_damage():
+    # The corruption is made up: each byte of a sound file in turn takes a few other values.
+    sound = workbook(S=[(1, "a")])
+    for position, value in product(range(len(sound)), (0, 12, 14, 255)):
+        with suppress(*xlsx.DAMAGE):
+            xlsx.sheet_rows(sound[:position] + bytes([value]) + sound[position + 1 :], "S", width=2)
+
+
 def test_later_uploads_and_rows_correct_earlier_ones(hospital, warehouse):
     january, february = day("01-01"), day("02-01")
     first = [(january, 12, "Lab", 100), (february, 12, "Lab", 200), ("2024-02-01", "13", " A & B ", "10.005")]

@@ -7,6 +7,7 @@ from wardhouse.functions.times import elapsed_seconds
 from wardhouse.marts.patients.history import STAGED_PATIENTS, update_patient_dimension
 from wardhouse.marts.patients.screening import screen_patients, without_test_patients
 from wardhouse.operators.joins import lookup
+from wardhouse.operators.nested import inline_fields
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table
 from wardhouse.sources.schemas import ADMISSIONS, ENCOUNTER, ORG_UNITS, PATIENT_RECORDS
@@ -72,4 +73,4 @@ def clinic_waiting_times(spark: SparkSession, source_dir: str, settings: Setting
     """Report how long real patients waited to be called, per day and clinic."""
     source = settings.source(spark, source_dir)
     visits = without_test_patients(source.current(ADMISSIONS), source.current(PATIENT_RECORDS))
-    return waiting_times(visits.select(F.inline("tickets")))
+    return waiting_times(visits.select(inline_fields("tickets", "org_id", "queued_at", "called_at")))

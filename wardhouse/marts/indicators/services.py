@@ -12,6 +12,7 @@ from wardhouse.marts.fees.services import WARD_VISIT, categories_by_name
 from wardhouse.marts.indicators.feeds import DailyFeed, FeedPair
 from wardhouse.marts.pharmacy.lines import is_final
 from wardhouse.operators.joins import having_key, lookup
+from wardhouse.operators.nested import inline_fields
 from wardhouse.operators.polls import UPDATE_STAMP
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import IS_SENT
@@ -82,7 +83,8 @@ def kpi_procedure_services(spark: SparkSession, source_dir: str, settings: Setti
 def kpi_pharmacy_services(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed daily counts of dispenses on final prescriptions; returns are no service."""
     source, warehouse = settings.open(spark, source_dir)
-    dispenses = source.current(PRESCRIPTIONS).where(is_final()).select(F.inline("dispenses"))
+    prescriptions = source.current(PRESCRIPTIONS).where(is_final())
+    dispenses = prescriptions.select(inline_fields("dispenses", "dispensed_at", "status", "return_ind"))
     services = dispenses.where((F.col("status") == "normal") & ~holds(F.col("return_ind") == "1"))
     return PHARMACY_SERVICES.refresh(warehouse, services)
 

@@ -9,6 +9,7 @@ from wardhouse.hospital import is_self_pay
 from wardhouse.marts.patients.screening import screen_patients
 from wardhouse.marts.pharmacy.lines import dispensed_lines, has_admission, is_final
 from wardhouse.operators.joins import having_key, lookup
+from wardhouse.operators.nested import inline_fields
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import STAGING, Table
 from wardhouse.sources.schemas import CATALOG_OBJECTS, ENCOUNTER, PATIENT_RECORDS, PRESCRIPTIONS
@@ -60,7 +61,8 @@ def dispense_headers(prescriptions: DataFrame, patients: DataFrame) -> DataFrame
     """
     share = F.when(is_self_pay(), F.col("patient_pay")).otherwise(F.col("payor_pay"))
     billed = F.when(share.isNotNull(), or_zero(plain_decimal(F.trim(share), 30, 2)))
-    dispenses = prescriptions.select("prescription_id", *ENCOUNTER, "payplan_id", "org_id", F.inline("dispenses"))
+    header = inline_fields("dispenses", "order_id", "dispensed_at", "status", "billing_id", "patient_pay", "payor_pay")
+    dispenses = prescriptions.select("prescription_id", *ENCOUNTER, "payplan_id", "org_id", header)
     record_numbers = patients.select("patient_id", "medical_no")
     return lookup(dispenses.withColumn("billed_amount", billed), record_numbers, ["patient_id"])
 

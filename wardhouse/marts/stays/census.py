@@ -8,7 +8,7 @@ from wardhouse.functions.times import DayRange
 from wardhouse.functions.values import or_else, or_zero
 from wardhouse.hospital import is_insured, is_live, is_self_pay
 from wardhouse.operators.joins import having_key, lacking_key, lookup
-from wardhouse.operators.nested import days_within, each_entry
+from wardhouse.operators.nested import days_within, each_entry, inline_fields
 from wardhouse.operators.ranking import fill_within_group
 from wardhouse.operators.sets import union_all
 from wardhouse.plans.settings import DEFAULTS, Settings
@@ -79,7 +79,7 @@ def drug_charges(prescriptions: DataFrame) -> DataFrame:
     """One charge per dispense: the payer's share, or the patient's if the payer has none."""
     payer_share, patient_share = (plain_decimal(F.trim(name), 30, 2) for name in ("payor_pay", "patient_pay"))
     payer_pays = payer_share.isNotNull() & F.col("payor_pay").rlike("[1-9]")
-    return prescriptions.select(*ENCOUNTER, F.inline("dispenses")).select(
+    return prescriptions.select(*ENCOUNTER, inline_fields("dispenses", "order_id", "payor_pay", "patient_pay")).select(
         *ENCOUNTER,
         "order_id",
         F.lit(DRUG_GROUP).alias("claim_group"),

@@ -1,4 +1,4 @@
-"""Joins of a large, possibly skewed table to a table with one row per key.
+"""Joins of a large, possibly skewed table to a table with one row, or few, per key.
 
 None of them carries a broadcast hint: Spark broadcasts a side whose size is under its threshold and
 shuffles otherwise. All of them join on a struct of the key columns. That gives the join shuffles of
@@ -37,8 +37,8 @@ def lookup(
 ) -> DataFrame:
     """Add the non-key columns of `table` to the rows that share its key.
 
-    A row without a match gets nulls, or is dropped if the match is `required`. A null in the key
-    matches nothing, unless `null_safe` lets it match null.
+    Each match gives a row. A row without any gets nulls, or is dropped if a match is `required`. A
+    null in the key matches nothing, unless `null_safe` lets it match null.
     """
     return _join(rows, table, on, "inner" if required else "left", null_safe)
 

@@ -15,6 +15,11 @@ def each_entry(rows: DataFrame, entries: ColumnOrName, name: str, *, keep_empty:
     return rows.withColumn(name, F.explode_outer(entries) if keep_empty else F.explode(entries))
 
 
+def inline_fields(entries: str, *fields: str) -> Column:
+    """Like `inline`, but for some fields of a list's entries. Unlike it, this leaves the others unread."""
+    return F.inline(F.arrays_zip(*(F.col(f"{entries}.{field}").alias(field) for field in fields)))
+
+
 def days_within(first_day: Column, last_day: Column, days: DayRange) -> Column:
     """The days of an interval that lie in `days`, as a list; null if there are none.
 

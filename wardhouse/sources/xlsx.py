@@ -1,6 +1,7 @@
 """Unpacking the plain cells of one .xlsx sheet. Runs inside tasks and needs only the standard library."""
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -17,7 +18,8 @@ OTHER = "other"
 Cell = tuple[str, str]
 
 # What a damaged file can raise while it is unpacked.
-DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
+_BROKEN_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError)
+DAMAGE = (*_BROKEN_ARCHIVE, ElementTree.ParseError, LookupError, ValueError)
 
 # The built-in number formats that show a date.
 _DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
