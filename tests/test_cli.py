@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.made_up import at, bag, day
@@ -15,6 +17,11 @@ def test_list_describes_every_job(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_run_passes_options_to_the_jobs_that_take_them(spark, hospital, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     stay = {"admission_type": "inpatient", "payplan_id": 8, "admitted_at": at("02-01")}

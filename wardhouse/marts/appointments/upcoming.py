@@ -1,4 +1,4 @@
-"""The appointments of today and tomorrow, prepared for reminders and eligibility checks."""
+"""The appointments of today and tomorrow, with what is needed to identify and reach the patient."""
 
 from datetime import date
 

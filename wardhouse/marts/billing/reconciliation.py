@@ -14,7 +14,7 @@ from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import columns
 from wardhouse.sources.schemas import BILLING_TRANSACTIONS, ENCOUNTER, PRESCRIPTIONS, SERVICE_ORDERS
 
-# Bills are in whole currency units, so anything less is no difference.
+# A difference of less than one currency unit counts as none.
 TOLERANCE = 1
 
 _AMOUNT_TYPES = {"service_amount": "decimal(30,2)", "drug_amount": "decimal(38,4)", "billed_amount": "decimal(30,2)"}

@@ -88,7 +88,7 @@ def fact_pathology_result(spark: SparkSession, source_dir: str, settings: Settin
 
 
 def pathology_tumour_codes(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Extract tumour site and behaviour codes from real patients' pathology diagnoses, for the cancer registry."""
+    """Extract tumour site and behaviour codes from real patients' pathology diagnoses."""
     source, warehouse = settings.open(spark, source_dir)
     answers = recent_answers(source, PATHOLOGY_PANEL)
     patients = source.current(PATIENT_RECORDS, near=answers)

@@ -1,4 +1,4 @@
-"""Body mass index, as nurses recorded it."""
+"""Body mass index, as recorded on the vital signs form."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Daily activity counts, kept as outbound feeds for the finance ministry."""
+"""Daily activity counts, kept as outbound feeds."""
 
 from wardhouse.marts.indicators.patients import (
     kpi_emergency_patients,

@@ -17,7 +17,7 @@ def is_final() -> Column:
 
 
 def has_admission() -> Column:
-    """Whether the row's prescription belongs to an encounter; over-the-counter sales have admission 0."""
+    """Whether the row's prescription belongs to an encounter; admission 0 means none."""
     return F.col("admission_id") != 0
 
 

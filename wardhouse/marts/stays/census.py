@@ -114,7 +114,7 @@ def inpatient_charges(
 ) -> DataFrame:
     """Report the service and drug charges of each day's uninsured inpatients by claim group.
 
-    Finance uses it to watch running bills. A day once reported stays as it is.
+    It shows how the bills of those still in the house are running. A day once reported stays as it is.
     """
     source, warehouse = settings.open(spark, source_dir)
     with spooled(census_encounters(source.current(ADMISSIONS), days or settings.report_days)) as encounters:

@@ -31,7 +31,7 @@ LONG_OBSERVATION_SECONDS = 8 * 3600
 
 def flag_stays(admissions: DataFrame, units: DataFrame) -> DataFrame:
     """One row per encounter in a known unit: `stay_ind` by its placements, and what the admission claims."""
-    # HIS has no reservations and no observation unit, so there any valid census placement counts.
+    # In HIS, reserved placements and those in the observation unit count too.
     is_his_stay = in_census_location() & (F.col("stay.status") != "nullified")
     qualifies = F.when(F.col("source_system") == EHR, is_ward_stay()).otherwise(is_his_stay)
     return (

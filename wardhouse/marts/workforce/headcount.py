@@ -1,4 +1,4 @@
-"""Staff numbers reported to the ministries."""
+"""Staff numbers for the outbound feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
