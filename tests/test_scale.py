@@ -11,6 +11,7 @@ from wardhouse.marts.pharmacy.dispenses import dispense_headers
 from wardhouse.operators.asof import asof_join
 from wardhouse.operators.joins import having_key, lacking_key, lookup
 from wardhouse.operators.ranking import first_per_key
+from wardhouse.operators.sets import once_per_distinct_row
 from wardhouse.plans.tables import Table
 from wardhouse.sources.extracts import Extracts
 from wardhouse.sources.schemas import CATALOG_OBJECTS, PATIENT_RECORDS, PRESCRIPTIONS, SERVICE_ORDERS
@@ -76,6 +77,13 @@ def test_copies_are_cut_down_before_the_shuffle(skewed):
     assert re.search("WindowGroupLimit .*Partial", below_the_shuffle)
 
 
+def test_copies_pass_a_step_as_a_count_and_come_back_spread_out(skewed):
+    rows = skewed.select(F.least("k", F.lit(5)).alias("payload"))
+    restored = once_per_distinct_row(rows, lambda distinct: distinct.where("payload != 3"))
+    assert bag(restored.groupBy("payload").count()) == bag([(0, ROWS // 2), (1, 1), (5, ROWS // 2 - 2)])
+    assert largest_task(restored) < ROWS / 6
+
+
 def test_large_table_is_thinned_out_before_it_is_shuffled(spark, warehouse, monkeypatch):
     monkeypatch.setattr(storage, "LARGE_TABLE_ROWS", 1000)
     table = Table("numbers", "id bigint", key=("id",))

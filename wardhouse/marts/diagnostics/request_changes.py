@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from wardhouse.operators.conform import conform
 from wardhouse.operators.joins import flag_key, lacking_key
 from wardhouse.operators.polls import LAST_POLLED_AT, NEWLY_REFUSED, POLLED_AT, REFUSED_POLLS, lifecycle_polls
-from wardhouse.operators.sets import row_difference
+from wardhouse.operators.sets import once_per_distinct_row, row_difference
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import POLL_OUTCOME_COLUMNS, STAGING, Table
 from wardhouse.plans.warehouse import Warehouse
@@ -64,7 +64,12 @@ def lab_order_lifecycle_load(spark: SparkSession, source_dir: str, settings: Set
 def unseen_rows(new: DataFrame, old: DataFrame) -> DataFrame:
     """The new request rows whose state no old row had, and whether an old row knew their line and order."""
     key = [*LINE_KEY, "order_id"]
-    return flag_key(row_difference(new.select(*key, "status"), old), old, key, "key_known", null_safe=True)
+    old_states = old.select(*key, "status")
+
+    def compare_with_old(states: DataFrame) -> DataFrame:
+        return flag_key(row_difference(states, old_states), old_states, key, "key_known", null_safe=True)
+
+    return once_per_distinct_row(new.select(*key, "status"), compare_with_old)
 
 
 def extract_row_difference(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,6 +7,7 @@ from wardhouse.functions.values import yes_if
 from wardhouse.marts.stays.downgrades import STAY_FLAGS
 from wardhouse.marts.stays.entries import is_ward_stay, stay_entries, took_place
 from wardhouse.operators.joins import having_key, lacking_key, lookup
+from wardhouse.operators.key_filter import KeyFilter
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import AUDIT, Table
 from wardhouse.sources.extracts import latest_polls
@@ -53,7 +54,8 @@ def repair_orphan_stays(spark: SparkSession, source_dir: str, settings: Settings
     """
     source, warehouse = settings.open(spark, source_dir)
     with spooled(orphan_encounters(source.recent(SERVICE_ORDERS), warehouse.read(STAY_FLAGS))) as orphans:
-        admissions = latest_polls(having_key(source.rows(ADMISSIONS), orphans, ENCOUNTER), ADMISSIONS)
+        polls = KeyFilter(orphans, ENCOUNTER).candidates(source.rows(ADMISSIONS))
+        admissions = having_key(latest_polls(polls, ADMISSIONS), orphans, ENCOUNTER)
         findings = lookup(orphans, mark_stays(admissions, source.current(ORG_UNITS)), ENCOUNTER)
         outcome = F.when(F.isnull("stay_ind"), UNRESOLVED).otherwise(REPAIRED)
         warehouse.replace(LAST_REPAIR, findings.withColumn("outcome", outcome))

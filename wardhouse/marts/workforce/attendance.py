@@ -25,6 +25,13 @@ CLOCK = "clock"
 # Start punches that are further apart than this contradict each other.
 AGREEMENT_SECONDS = 15 * 60
 
+_ENDS = ("start_at", "stop_at")
+
+
+def _earliest_in_feed(punches: DataFrame, feed: str, employee: str) -> DataFrame:
+    by_day = punches.where(F.col("feed") == feed).groupBy(employee, "work_date")
+    return by_day.agg(*(F.min(end).alias(f"{feed}_{end}") for end in _ENDS))
+
 
 def earliest_punches(punches: DataFrame, staff: DataFrame) -> DataFrame:
     """Per active employee and day, each feed's earliest start and stop, as `<feed>_start_at` and `<feed>_stop_at`.
@@ -34,19 +41,11 @@ def earliest_punches(punches: DataFrame, staff: DataFrame) -> DataFrame:
     """
     numbered_staff = staff.where(is_active() & (F.col("employee_no") != ""))
     number_holders = numbered_staff.groupBy("employee_no").agg(F.min("employee_id").alias("employee_id"))
-    feed = F.col("feed")
-    clocked = lookup(
-        punches.where(feed == CLOCK).drop("employee_id"),
-        number_holders,
-        {"employee_no": substitute(F.trim("employee_no"), "\r\n", "")},
-        required=True,
-    )
-    earliest = [
-        F.min(F.when(feed == name, F.col(end))).alias(f"{name}_{end}")
-        for name in (APP, CLOCK)
-        for end in ("start_at", "stop_at")
-    ]
-    days = punches.where(feed == APP).unionByName(clocked).groupBy("employee_id", "work_date").agg(*earliest)
+    clean_number = substitute(F.trim("employee_no"), "\r\n", "")
+    by_number = _earliest_in_feed(punches.withColumn("employee_no", clean_number), CLOCK, "employee_no")
+    clocked = lookup(by_number, number_holders, ["employee_no"], required=True)
+    # Each side has one row per employee and day, so this join has no hot key.
+    days = _earliest_in_feed(punches, APP, "employee_id").join(clocked, ["employee_id", "work_date"], "full")
     return lookup(days, numbered_staff.select("employee_id", "org_id"), ["employee_id"], required=True)
 
 

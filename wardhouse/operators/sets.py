@@ -1,6 +1,6 @@
 """Unions and differences of tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from wardhouse.operators.joins import lacking_key
 from wardhouse.operators.ranking import first_per_key
 
+# The most copies of one row that one task restores at a stretch.
+COPIES_PER_CHUNK = 1000
+
 _PRIORITY = "_priority"
+_COPIES = "_copies"
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -28,8 +32,22 @@ def priority_union(tables: Iterable[DataFrame], key: Sequence[str]) -> DataFrame
 
 
 def row_difference(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows that equal no row of `other`, null equalling null.
+    """The rows that equal no row of `other` in that table's columns, null equalling null.
 
     Unlike `subtract` it keeps duplicates, and unlike `exceptAll` one equal row removes them all.
     """
-    return lacking_key(rows, other, rows.columns, null_safe=True)
+    return lacking_key(rows, other, other.columns, null_safe=True)
+
+
+def once_per_distinct_row(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that filters rows or adds columns to one of each row only, and then restore the copies.
+
+    Copies compress so well that adaptive execution can miss a partition full of them. Here they pass
+    through the step as a count, and come back in chunks that are spread over all tasks.
+    """
+    counted = step(rows.groupBy(*rows.columns).agg(F.count("*").alias(_COPIES)))
+    remaining = F.explode(F.sequence(_COPIES, F.lit(1), F.lit(-COPIES_PER_CHUNK)))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = counted.withColumn(_COPIES, remaining).repartition(tasks)
+    each_copy = F.explode(F.sequence(F.lit(1), F.least(_COPIES, F.lit(COPIES_PER_CHUNK))))
+    return chunks.withColumn(_COPIES, each_copy).drop(_COPIES)
