@@ -88,7 +88,7 @@ def test_days_are_revised_only_within_their_horizon(hospital, warehouse, run_wit
     poll("03-15 01:00", (1, 8, "03-10 23:30"), (1, 71, "03-15 00:10"))
     hospital.run(stream_daily_counts, arrivals=Arrivals(state_partitions=2))
     warehouse.mark_sent(LIVE_PATIENT_COUNTS, warehouse.unsent(LIVE_PATIENT_COUNTS))
-    poll("03-15 13:00", (1, 8, "03-10 08:00"), (2, 8, "03-10 00:00"), (3, 71, "03-11 08:00"), (4, 8, "03-09 23:59"))
+    poll("03-15 13:00", (1, 8, "03-10 08:00"), (2**40, 8, "03-10"), (3, 71, "03-11 08:00"), (4, 8, "03-09 23:59"))
     with caplog.at_level(logging.INFO, logger="wardhouse"):
         counts = run_with_replay(stream_daily_counts)
     assert bag(counts) == bag([(day("03-10"), "Non BPJS", 2), (day("03-15"), "BPJS", 1)])

@@ -41,8 +41,9 @@ def check_poll_key(source: Extracts, table: SourceTable) -> None:
         .groupBy(*delivery_key)
         .agg((F.min("digest") != F.max("digest")).alias("rows_differ"))
     )
-    offender = deliveries.where(reduce(or_, map(F.isnull, delivery_key), F.col("rows_differ"))).first()
-    if offender is not None:
-        key = {name: offender[name] for name in delivery_key}
+    offenders = deliveries.where(reduce(or_, map(F.isnull, delivery_key), F.col("rows_differ")))
+    first_offender = offenders.agg(F.min(F.struct(*delivery_key))).first()[0]
+    if first_offender is not None:
+        key = first_offender.asDict()
         problem = "a row lacks its key" if None in key.values() else "a poll holds different rows for one key"
         raise BadExtractError(f"{table.name}: {problem}: {key}")

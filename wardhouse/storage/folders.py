@@ -71,13 +71,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def spooled(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once into a scratch table that lasts for the `with` block.
+def spooled(rows: DataFrame, read_in: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Compute rows once into a scratch table that lasts for the `with` block, and read it back.
 
     Unlike a checkpoint, the table is columnar and has a known size, which lets Spark read single
-    columns of it and decide whether to broadcast it.
+    columns of it and decide whether to broadcast it. It can also be `read_in` another session.
     """
-    spark = rows.sparkSession
+    spark = read_in or rows.sparkSession
     folder = scratch_folder(spark, "spool")
     try:
         rows.write.parquet(folder.path)

@@ -1,7 +1,13 @@
-"""Daily patient counts from the stream of admission polls."""
+"""Daily patient counts from the stream of admission polls.
+
+Streams have no exact distinct count, and their `dropDuplicates` shuffles every row, which would send
+a hot patient's rows to one task. So patients are counted per fixed range of ids: that aggregate
+combines before the shuffle, its state is bounded by the range, and the ranges add up to the day.
+"""
 
 import logging
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +19,8 @@ from wardhouse.marts.indicators.feeds import DAY, TOTAL
 from wardhouse.marts.indicators.patients import PATIENTS_BY_PAYER, PAYER_HORIZON_DAYS
 from wardhouse.operators.polls import POLLED_AT
 from wardhouse.plans.settings import DEFAULTS, Settings
+from wardhouse.plans.tables import STAGING, Table
+from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.schemas import ADMISSIONS
 from wardhouse.storage.folders import spooled
 from wardhouse.streaming.arrivals import CATCH_UP, Arrivals
@@ -20,6 +28,16 @@ from wardhouse.streaming.arrivals import CATCH_UP, Arrivals
 log = logging.getLogger(__name__)
 
 LIVE_PATIENT_COUNTS = replace(PATIENTS_BY_PAYER.table, name="live_patients_by_payer")
+RANGE_COUNTS = Table(
+    "live_patients_by_id_range",
+    f"{LIVE_PATIENT_COUNTS.columns}, id_range bigint",
+    key=(*LIVE_PATIENT_COUNTS.key, "id_range"),
+    layer=STAGING,
+    stamped=False,
+)
+
+# A range holds the 16,384 patient ids that differ only in this many low bits.
+ID_RANGE_BITS = 14
 
 # The observed metric, in each batch's progress, that counts the rows that came too late.
 LATENESS = "lateness"
@@ -27,8 +45,8 @@ LATENESS = "lateness"
 _SECONDS_PER_DAY = 86_400
 
 
-def running_patient_counts(polls: DataFrame) -> DataFrame:
-    """The number of distinct patients per admission day and payer class, among rows polled within the horizon.
+def running_range_counts(polls: DataFrame) -> DataFrame:
+    """The distinct patients per admission day, payer class and id range, among rows polled within the horizon.
 
     Whether a row is too late depends on the row alone, not on how the stream is batched. The
     watermark only frees the state of days that no poll in order can reach any more.
@@ -44,20 +62,32 @@ def running_patient_counts(polls: DataFrame) -> DataFrame:
         .where(~too_late)
         .select(day.alias("day"), "payer_class", "patient_id")
         .withWatermark("day", f"{max(PAYER_HORIZON_DAYS.values()) + 1} days")
-        .dropDuplicates()
-        .groupBy("day", "payer_class")
-        .agg(F.count("*").alias(TOTAL))
+        .groupBy("day", "payer_class", F.shiftright("patient_id", ID_RANGE_BITS).alias("id_range"))
+        .agg(F.size(F.collect_set("patient_id")).alias(TOTAL))
         .withColumn(DAY, F.date_from_unix_date((F.unix_seconds("day") / _SECONDS_PER_DAY).cast("int")))
         .drop("day")
     )
 
 
+def revise_feed(warehouse: Warehouse, revised_ranges: DataFrame) -> None:
+    """Store a batch's revised range counts, and add up again the days that it may have changed."""
+    # Reading a stateful batch updates the stream's state, so it is read exactly once. The stream's own
+    # session has adaptive execution turned off, so the rest runs in the warehouse's.
+    with spooled(revised_ranges, read_in=warehouse.spark) as counts:
+        first_day = counts.agg(F.min(DAY)).first()[0]
+        if first_day is None:
+            return
+        warehouse.stored(RANGE_COUNTS).upsert(counts, warehouse.run_time)
+    open_days = warehouse.read(RANGE_COUNTS).where(F.col(DAY) >= first_day)
+    warehouse.publish(LIVE_PATIENT_COUNTS, open_days.groupBy(*LIVE_PATIENT_COUNTS.key).agg(F.sum(TOTAL).alias(TOTAL)))
+
+
 def _report_lateness(progress: StreamingQueryProgress) -> None:
-    """Log the rows of a batch that were past their horizon, or in a file that arrived out of order."""
-    out_of_order = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-    late = progress.observedMetrics[LATENESS]["rows"] + out_of_order
-    level = logging.WARNING if late else logging.INFO
-    log.log(level, "%s, batch %d: %d rows came too late to count", LIVE_PATIENT_COUNTS.location, progress.batchId, late)
+    batch = f"{LIVE_PATIENT_COUNTS.location}, batch {progress.batchId}"
+    late = progress.observedMetrics[LATENESS]["rows"]
+    log.log(logging.WARNING if late else logging.INFO, "%s: %d rows came too late to count", batch, late)
+    if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+        log.warning("%s: some polls arrived out of order, after their days were closed", batch)
 
 
 def stream_daily_counts(
@@ -68,13 +98,6 @@ def stream_daily_counts(
     A day is revised, and marked unsent, only within its horizon. Later rows are counted and logged.
     """
     source, warehouse = settings.open(spark, source_dir)
-
-    def revise(batch: DataFrame) -> None:
-        # Reading a stateful batch updates the stream's state, so it is read exactly once.
-        with spooled(batch) as counts:
-            if not counts.isEmpty():
-                warehouse.publish(LIVE_PATIENT_COUNTS, counts)
-
-    revised = running_patient_counts(arrivals.read(source, ADMISSIONS))
-    arrivals.follow(revised, warehouse, LIVE_PATIENT_COUNTS, revise, report=_report_lateness)
+    revised = running_range_counts(arrivals.read(source, ADMISSIONS))
+    arrivals.follow(revised, warehouse, LIVE_PATIENT_COUNTS, partial(revise_feed, warehouse), report=_report_lateness)
     return warehouse.rows(LIVE_PATIENT_COUNTS)
