@@ -1,11 +1,12 @@
 """Folder access through Hadoop's file system API, and scratch space that outlives an executor."""
 
-import tempfile
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
@@ -41,19 +42,25 @@ class NewFolder:
         file_system, folder = _locate(self._spark, self.path)
         file_system.delete(folder, True)
 
+    def discard_on_exit(self) -> None:
+        """Have the folder, which lazy results may still read, removed when the application ends."""
+        file_system, folder = _locate(self._spark, self.path)
+        file_system.deleteOnExit(folder)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Without that setting a local session gets a temporary folder, and a cluster session an error.
+    Without that setting a cluster session gets an error. A session in a single process uses its own
+    folder under `spark.local.dir`, which Spark removes when the session stops.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardhouse-"))
+    context.setCheckpointDir(f"file://{SparkFiles.getRootDirectory()}/scratch")
     return context.getCheckpointDir()
 
 
