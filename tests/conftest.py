@@ -11,7 +11,6 @@ from tests.made_up import Hospital
 from wardhouse.plans.settings import Settings
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.session import build_session
-from wardhouse.storage import table
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +33,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample extracts, one folder per size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -47,10 +48,3 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 def hospital(spark: SparkSession, tmp_path: Path) -> Hospital:
     """Empty extracts that a test fills, in front of the `warehouse`."""
     return Hospital(spark, tmp_path)
-
-
-@pytest.fixture(params=["small tables", "large tables"])
-def any_table_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
-    """Runs a test twice, the second time with the plans that are meant for large tables."""
-    if request.param == "large tables":
-        monkeypatch.setattr(table, "LARGE_TABLE_ROWS", 1)

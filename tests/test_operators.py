@@ -15,7 +15,6 @@ from wardhouse.operators.asof import asof_join
 from wardhouse.operators.changes import detect_changes
 from wardhouse.operators.conform import conform, require_unique
 from wardhouse.operators.joins import flag_key, having_key, lacking_key, lookup, lookup_roles
-from wardhouse.operators.key_filter import KeyFilter
 from wardhouse.operators.nested import days_within, sum_entries
 from wardhouse.operators.numbering import number_rows
 from wardhouse.operators.ranking import Ranking, fill_within_group, first_per_key, greatest_at_latest, top_ranked
@@ -135,16 +134,6 @@ def test_numbers_are_consecutive_across_many_slices(spark):
     assert number_rows(rows.where("id < 0"), ["id"], "n").isEmpty()
 
 
-@pytest.mark.parametrize(("max_words", "most_candidates"), [(1 << 16, 1100), (4, 20_000)])
-def test_key_filter_never_loses_a_key(spark, max_words, most_candidates):
-    rows = spark.range(20_000).select("id", F.when(F.col("id") % 3 > 0, "a").alias("part"))
-    wanted = rows.where("id % 20 = 0").withColumn("id", F.col("id").cast("int"))
-    keys = KeyFilter(wanted, ["id", "part"], max_words)
-    candidates = keys.candidates(rows)
-    assert candidates.where("id % 20 = 0").count() == 1000
-    assert candidates.count() == 20_000 - keys.others(rows).count() <= most_candidates
-
-
 @pytest.mark.parametrize("bucket_days", [1, 7, 400])
 def test_asof_join_equals_brute_force(spark, bucket_days):
     rng = random.Random(bucket_days)

@@ -1,4 +1,4 @@
-"""The poll operators against loading one row at a time in plain Python, however the polls are batched."""
+"""The poll operators against loading one row at a time in a plain loop, however the polls are batched."""
 
 import random
 from datetime import timedelta
@@ -65,7 +65,6 @@ def test_stamps_move_only_on_real_changes(warehouse, batches):
     assert bag(warehouse.read(table)) == bag((key, *row) for key, row in expected.items())
 
 
-@pytest.mark.usefixtures("any_table_size")
 def test_versions_and_surrogate_keys(warehouse, batches):
     table = Table("t", f"sk bigint, k int, state string, link string, {VERSION_COLUMNS}", key=("sk",))
     for polls in batches:

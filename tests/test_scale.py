@@ -1,11 +1,13 @@
 """The plans that let the jobs hold up on a large cluster."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import at, bag, day, frame
+from wardhouse.marts.billing import billing_change_detection
 from wardhouse.marts.fees.splits import residual_fees
 from wardhouse.marts.pharmacy.dispenses import dispense_headers
 from wardhouse.operators.asof import asof_join
@@ -15,7 +17,7 @@ from wardhouse.operators.sets import once_per_distinct_row
 from wardhouse.plans.tables import Table
 from wardhouse.sources.extracts import Extracts
 from wardhouse.sources.schemas import CATALOG_OBJECTS, PATIENT_RECORDS, PRESCRIPTIONS, SERVICE_ORDERS
-from wardhouse.storage import table as storage
+from wardhouse.storage.folders import spooled
 
 ROWS = 120_000
 
@@ -84,13 +86,41 @@ def test_copies_pass_a_step_as_a_count_and_come_back_spread_out(skewed):
     assert largest_task(restored) < ROWS / 6
 
 
-def test_large_table_is_thinned_out_before_it_is_shuffled(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "LARGE_TABLE_ROWS", 1000)
-    table = Table("numbers", "id bigint", key=("id",))
-    warehouse.merge(table, spark.range(ROWS))
-    nearby = warehouse.read_for(table, frame(spark, "id bigint", [(5,), (77,), (-1,)]))
-    assert 2 <= nearby.count() < 10
-    assert "Exchange hashpartitioning(id" not in plan_of(nearby)
+def shuffled_rows(rows):
+    """Compute the rows, and return how many went through each shuffle."""
+    rows.toArrow()
+    counts, nodes = [], [rows._jdf.queryExecution().executedPlan().finalPhysicalPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return counts
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_table(spark, warehouse):
+    table = Table("numbers", "id bigint, v int", key=("id",))
+    warehouse.merge(table, spark.range(ROWS).withColumn("v", F.lit(0)))
+    warehouse.merge(table, frame(spark, table.columns, [(5, 1)]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    with spooled(frame(session, table.columns, [(5, 1), (77, 1), (-1, 1)])) as batch:
+        changes = replace(warehouse, spark=session).changes(table, batch)
+        assert max(shuffled_rows(changes)) < 10
+        assert bag(changes, "id", "change_type") == bag([(5, "unchanged"), (77, "modified"), (-1, "inserted")])
+
+
+def test_a_large_batch_and_the_stored_table_are_each_shuffled_once(cluster, warehouse):
+    table, warehouse = Table("numbers", "id bigint, v int", key=("id",)), replace(warehouse, spark=cluster)
+    warehouse.merge(table, cluster.range(ROWS).withColumn("v", F.lit(0)))
+    with spooled(cluster.range(ROWS // 2).withColumn("v", F.lit(1))) as batch:
+        # The batch's keys alone make the third shuffle.
+        assert sorted(shuffled_rows(warehouse.changes(table, batch))) == [ROWS // 2, ROWS // 2, ROWS]
+
+
+def test_change_detection_reuses_the_shuffles_that_found_the_latest_polls(cluster, data_dir):
+    assert len(shuffled_rows(billing_change_detection(cluster, str(data_dir / "sf0.001")))) == 2
 
 
 def test_fee_split_reads_only_what_it_needs_and_shuffles_once(spark, data_dir):
@@ -99,7 +129,7 @@ def test_fee_split_reads_only_what_it_needs_and_shuffles_once(spark, data_dir):
     plan = plan_of(fees.select("order_id", "role_no", "clinician_fee", "facility_fee"))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "StringStartsWith(order_id,00)" in plan
-    assert not re.search("mart_lines|accounts|purchases|Python", plan)
+    assert not re.search("mart_lines|accounts|purchases|BatchEval|ArrowEval", plan)
 
 
 def test_dispense_headers_leave_the_drug_lines_unread(spark, data_dir):

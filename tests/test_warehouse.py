@@ -27,16 +27,22 @@ def load_folders(warehouse, table):
     return sorted(Path(warehouse.stored(table).path).iterdir())
 
 
-@pytest.mark.usefixtures("any_table_size")
+def test_a_row_without_its_key_fails_the_load(warehouse, things):
+    with pytest.raises(Exception, match="a row lacks its key"):
+        warehouse.merge(THINGS, things((1, "a"), (None, "b")))
+    assert not warehouse.has(THINGS)
+
+
 def test_merge_updates_inserts_and_deletes_nothing(warehouse, things):
-    warehouse.at(FIRST).merge(THINGS, things((1, "a"), (2, "b"), (3, None), (None, "n"), (9, "z")))
+    table = replace(THINGS, null_in_key=True)
+    warehouse.at(FIRST).merge(table, things((1, "a"), (2, "b"), (3, None), (None, "n"), (9, "z")))
     batch = things((1, "a"), (2, None), (3, None), (None, "m"), (4, "d"))
-    assert warehouse.at(SECOND).merge(THINGS, batch) == (1, 2, 2)
-    folders = load_folders(warehouse, THINGS)
-    assert warehouse.at(THIRD).merge(THINGS, batch) == (0, 0, 5)
-    assert load_folders(warehouse, THINGS) == folders
-    assert [load.rows for load in warehouse.stored(THINGS).loads()] == [5, 3]
-    assert bag(warehouse.read(THINGS)) == bag(
+    assert warehouse.at(SECOND).merge(table, batch) == (1, 2, 2)
+    folders = load_folders(warehouse, table)
+    assert warehouse.at(THIRD).merge(table, batch) == (0, 0, 5)
+    assert load_folders(warehouse, table) == folders
+    assert [load.rows for load in warehouse.stored(table).loads()] == [5, 3]
+    assert bag(warehouse.read(table)) == bag(
         [
             (1, "a", FIRST, None),
             (2, None, FIRST, SECOND),
@@ -72,7 +78,7 @@ def test_load_of_a_killed_job_stays_invisible(warehouse, things):
 
 
 def test_compaction_keeps_rows_stamps_and_earlier_reads(warehouse, things, monkeypatch):
-    monkeypatch.setattr(storage, "UPSERTS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(storage, "LOADS_BEFORE_COMPACTION", 2)
     warehouse.at(FIRST).merge(THINGS, things((1, "a"), (2, "a")))
     earlier = warehouse.rows(THINGS)
     warehouse.at(SECOND).merge(THINGS, things((1, "b")))
@@ -85,8 +91,16 @@ def test_compaction_keeps_rows_stamps_and_earlier_reads(warehouse, things, monke
     assert bag(earlier) == bag([(1, "a"), (2, "a")])
 
 
+def test_appended_loads_are_compacted_too(warehouse, things, monkeypatch):
+    monkeypatch.setattr(storage, "LOADS_BEFORE_COMPACTION", 2)
+    for key in (1, 2, 2):
+        warehouse.append(THINGS, things((key, "a")))
+    assert [load.kind for load in warehouse.stored(THINGS).loads()] == [storage.FULL]
+    assert bag(warehouse.rows(THINGS), "k") == bag([(1,), (2,), (2,)])
+
+
 def test_small_changes_do_not_rewrite_a_table(warehouse, things, monkeypatch):
-    monkeypatch.setattr(storage, "UPSERTS_BEFORE_COMPACTION", 1)
+    monkeypatch.setattr(storage, "LOADS_BEFORE_COMPACTION", 1)
     warehouse.merge(THINGS, things(*((key, "a") for key in range(100))))
     warehouse.merge(THINGS, things((1, "b")))
     assert [load.rows for load in warehouse.stored(THINGS).loads()] == [100, 1]
@@ -98,7 +112,6 @@ def test_replace_can_empty_a_table(warehouse, things):
     assert warehouse.has(THINGS) and warehouse.read(THINGS).isEmpty()
 
 
-@pytest.mark.usefixtures("any_table_size")
 def test_append_once_per_group(warehouse, things):
     by_day = replace(THINGS, key=(), partition_by=("k",))
     assert warehouse.append(by_day, things((1, "a"), (1, "a")), once_per=["k"]) == 2
@@ -125,7 +138,6 @@ def test_only_new_or_changed_rows_become_unsent(warehouse, things):
     assert bag(warehouse.unsent(feed), "k") == bag([(2,), (3,), (4,)])
 
 
-@pytest.mark.usefixtures("any_table_size")
 def test_held_rows_wait_in_staging_and_missed_runs_are_caught_up(spark, warehouse):
     def staged(*rows):
         return frame(spark, THINGS.staged.columns, rows)

@@ -1,4 +1,4 @@
-"""Lets `python -m wardhouse` and `spark-submit` start the command line."""
+"""Starts the command line when the package is run as a module or passed to `spark-submit`."""
 
 from wardhouse.cli import main
 

@@ -22,6 +22,7 @@ STAY_VOLUME = Table(
     "stay_volume",
     "start_date date, source_system int, census string, row_total bigint",
     key=("start_date", "source_system", "census"),
+    null_in_key=True,
     layer=AUDIT,
 )
 ORDER_VOLUME = Table(

@@ -70,5 +70,6 @@ def billing_change_detection(spark: SparkSession, source_dir: str, settings: Set
     source = settings.source(spark, source_dir)
     extract = source.starting(settings.recent_from).recent(BILLING_TRANSACTIONS).drop(POLLED_AT)
     earlier = source.before(settings.recent_from).current(BILLING_TRANSACTIONS)
-    changes = detect_changes(extract, earlier, BILLING_TRANSACTIONS.key, keep_old=["status", "bill_status"])
-    return changes.select(*_CHANGE_REPORT)
+    return detect_changes(
+        extract, earlier, BILLING_TRANSACTIONS.key, keep_old=["status", "bill_status"], null_in_key=False
+    ).select(*_CHANGE_REPORT)

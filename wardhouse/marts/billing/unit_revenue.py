@@ -14,6 +14,7 @@ UNIT_REVENUE = Table(
     "fact_unit_revenue",
     "period_date date, unit_id bigint, unit_name string, revenue decimal(30,2)",
     key=("period_date", "unit_id"),
+    null_in_key=True,
 )
 REJECTED_REVENUE_ROWS = Table(
     "unit_revenue_rows",

@@ -15,6 +15,7 @@ PROCEDURE_TARIFFS = Table(
     "procedure_tariffs",
     "order_id string, obj_id string, role_obj_id string, proc_tariff bigint, load_no int",
     key=("order_id", "obj_id", "role_obj_id"),
+    null_in_key=True,
     layer=FEEDS,
 )
 STALE_TARIFFS = Table("stale_procedure_tariffs", PROCEDURE_TARIFFS.columns, layer=AUDIT)

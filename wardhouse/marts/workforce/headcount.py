@@ -17,6 +17,7 @@ HEADCOUNT = Table(
     "headcount",
     "report_date date, staff_type string, total bigint",
     key=("report_date", "staff_type"),
+    null_in_key=True,
     layer=FEEDS,
     outbound=True,
 )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import join_records
 
 CHANGE_TYPE = "change_type"
 INSERTED = "inserted"
@@ -23,13 +23,15 @@ def detect_changes(
     compare: Sequence[str] | None = None,
     newer_by: str | None = None,
     keep_old: Sequence[str] = (),
+    null_in_key: bool = True,
 ) -> DataFrame:
     """Label each batch row 'inserted', 'modified' or 'unchanged' in a new `change_type` column.
 
     A row is inserted if `stored` lacks its key, and modified if it differs from the stored row in a
     `compare` column, by default any. Values are compared typed, not by hash, and null equals null,
     in the key too. With `newer_by`, a row is modified only if that column has grown, and no other
-    stored column is read. Each `keep_old` column of the stored row is added as `old_<name>`.
+    stored column is read. Each `keep_old` column of the stored row is added as `old_<name>`. Without
+    `null_in_key`, sides that are already partitioned by the key are not shuffled again.
     """
     if newer_by is not None:
         compare = [newer_by]
@@ -42,7 +44,8 @@ def detect_changes(
     old_values = F.col(_STORED_VALUES)
     differs = values != old_values if newer_by is None else values > old_values
     change = F.when(old_values.isNull(), INSERTED).when(differs, MODIFIED).otherwise(UNCHANGED)
-    return lookup(batch, old_rows, key, null_safe=True).withColumn(CHANGE_TYPE, change).drop(_STORED_VALUES)
+    compared = join_records(batch, old_rows, key, "left", null_safe=null_in_key)
+    return compared.withColumn(CHANGE_TYPE, change).drop(_STORED_VALUES)
 
 
 def change_counts() -> list[Column]:

@@ -1,10 +1,10 @@
 """Joins of a large, possibly skewed table to a table with one row, or few, per key.
 
 None of them carries a broadcast hint: Spark broadcasts a side whose size is under its threshold and
-shuffles otherwise. All of them join on a struct of the key columns. That gives the join shuffles of
-its own, which is the only shape in which adaptive execution splits the partition of a hot key. On
-the bare columns, a side that was just grouped by the key is not shuffled again, so the hot key stays
-in one task, and later steps inherit that partitioning.
+shuffles otherwise. The lookups join on a struct of the key columns. That gives the join shuffles of
+its own, which is the only shape in which adaptive execution splits the partition of a hot key.
+`join_records` is for keys that cannot be hot. It joins on the bare columns, so a side that was just
+grouped by the key is not shuffled again.
 """
 
 from collections.abc import Mapping, Sequence
@@ -32,6 +32,14 @@ def _join(rows: DataFrame, other: DataFrame, on: JoinKey, how: str, null_safe: b
     return rows.withColumn(_KEY, F.struct(*parts)).join(keyed, _KEY, how).drop(_KEY)
 
 
+def join_records(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, *, null_safe: bool = False
+) -> DataFrame:
+    """Join two tables that have one row, or few, per key. Only a `null_safe` key costs shuffles of its own."""
+    joined = _join(rows, other, key, how, null_safe) if null_safe else rows.join(other, list(key), how)
+    return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: JoinKey, *, required: bool = False, null_safe: bool = False
 ) -> DataFrame:

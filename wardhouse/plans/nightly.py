@@ -6,6 +6,7 @@ load and its log entry does no harm either.
 """
 
 import logging
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -44,6 +45,9 @@ RUN_LOG = Table(
 FINISHED = "finished"
 FAILED = "failed"
 
+# Loads run side by side, but a table takes one writer at a time.
+_RUN_LOG_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class NightlyRun:
@@ -140,7 +144,8 @@ class NightlyRun:
     def _record(self, **entry: str | int) -> None:
         entry["run_time"] = self.warehouse.run_time.isoformat()
         values = [F.lit(entry.get(name)).alias(name) for name in RUN_LOG.schema.names]
-        self.warehouse.append(RUN_LOG, self.warehouse.spark.range(1, numPartitions=1).select(*values))
+        with _RUN_LOG_LOCK:
+            self.warehouse.append(RUN_LOG, self.warehouse.spark.range(1, numPartitions=1).select(*values))
 
 
 def nightly_warehouse_run(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

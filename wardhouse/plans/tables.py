@@ -35,7 +35,8 @@ class Table:
     """A stored table: its columns as DDL text and the key by which its rows are merged.
 
     A `stamped` table also stores the run times at which each row was inserted and last updated, and
-    an `outbound` one whether the row has been sent.
+    an `outbound` one whether the row has been sent. A load fails on a row without its whole key,
+    unless the table allows `null_in_key`; null then equals null, at the price of extra shuffles.
     """
 
     name: str
@@ -45,6 +46,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     stamped: bool = True
     outbound: bool = False
+    null_in_key: bool = False
 
     @property
     def location(self) -> str:

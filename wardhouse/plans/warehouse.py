@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from wardhouse.functions.times import moment
 from wardhouse.functions.values import ColumnOrName
 from wardhouse.operators.changes import CHANGE_TYPE, INSERTED, MODIFIED, UNCHANGED, change_counts, detect_changes
-from wardhouse.operators.conform import conform, no_rows, require_unique
-from wardhouse.operators.joins import having_key, lacking_key
-from wardhouse.operators.key_filter import KeyFilter
+from wardhouse.operators.conform import conform, no_rows, refuse, require_unique
+from wardhouse.operators.joins import having_key, join_records, lacking_key
 from wardhouse.operators.polls import INSERT_STAMP, UPDATE_STAMP
 from wardhouse.plans.tables import HELD_BACK, IS_SENT, Table
 from wardhouse.storage.folders import spooled
@@ -47,7 +46,7 @@ class Warehouse:
     def stored(self, table: Table) -> StoredTable:
         """The files behind a table."""
         path = f"{self.folder}/{table.location}"
-        return StoredTable(self.spark, path, table.stored_schema, table.key, table.partition_by)
+        return StoredTable(self.spark, path, table.stored_schema, table.key, table.partition_by, table.null_in_key)
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever loaded."""
@@ -58,20 +57,20 @@ class Warehouse:
         return self.stored(table).read()
 
     def read_for(self, table: Table, batch: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        """At least the stored rows that share `key`, by default the table's, with a batch.
+        """The stored rows that share `key`, by default the table's, with a batch.
 
-        A large table is thinned out as it is scanned, so that a load shuffles little more than its batch.
+        If Spark knows the batch to be small, it drops the other rows as it scans them, without a shuffle.
         """
-        stored = self.stored(table)
-        return stored.read(near=KeyFilter(batch, key or table.key) if stored.is_large() else None)
+        return _sharing_key(self.read(table), batch, key or table.key, table.null_in_key)
 
     def rows(self, table: Table, *extra: ColumnOrName) -> DataFrame:
         """The table's declared columns, followed by any `extra` ones."""
         return self.read(table).select(*table.schema.names, *extra)
 
     def highest(self, table: Table, counter: str) -> int:
-        """The highest value of a column that counts from 1; 0 if the table is empty."""
-        return (self.read(table).agg(F.max(counter)).first()[0] or 0) if self.has(table) else 0
+        """The highest value given out in a column that counts from 1; 0 if none was. Nothing else is read."""
+        stored = self.stored(table)
+        return (stored.scan(stored.loads()).agg(F.max(counter)).first()[0] or 0) if stored.loads() else 0
 
     def change_type(self) -> Column:
         """What this run did to a stored row, told by the row's stamps."""
@@ -90,12 +89,14 @@ class Warehouse:
 
         Rows whose `once_per` values the table already has are left out, so a rerun doubles nothing.
         """
-        rows = conform(rows, table.schema)
-        if once_per and self.has(table):
-            with self._batch(table, rows) as batch:
-                stored = self.read_for(table, batch, once_per)
-                return self.append(table, lacking_key(batch, stored, once_per, null_safe=True))
-        written = self.stored(table).append(self._stamp(table, rows), self.run_time)
+        stored, rows = self.stored(table), conform(rows, table.schema)
+        if once_per and stored.loads():
+            with spooled(rows) as batch:
+                known = _sharing_key(stored.read(), batch, once_per, null_safe=True)
+                new = lacking_key(batch, known, once_per, null_safe=True)
+                written = stored.append(self._stamp(table, new), self.run_time)
+        else:
+            written = stored.append(self._stamp(table, rows), self.run_time)
         log.info("%s: appended %d rows", table.location, written)
         return written
 
@@ -104,31 +105,22 @@ class Warehouse:
 
         Equal rows keep their stamps and sent flag. Two rows with one key fail the load.
         """
-        with self._batch(table, require_unique(conform(rows, table.schema), table.key)) as batch:
-            return self.apply(table, self.changes(table, batch, newer_by=newer_by))
+        stored = self.stored(table)
+        with _measured(stored, require_unique(conform(rows, table.schema), table.key)) as batch:
+            return self._apply(table, stored, _changes(table, stored, batch, newer_by=newer_by))
 
     def changes(
         self, table: Table, batch: DataFrame, *, compare: Sequence[str] | None = None, newer_by: str | None = None
     ) -> DataFrame:
         """A batch labelled against the table by `detect_changes`, ready to `apply`. Nothing is written."""
-        if not self.has(table):
-            return batch.withColumn(CHANGE_TYPE, F.lit(INSERTED))
-        keep_old = [INSERT_STAMP] if table.stamped else []
-        stored = self.read_for(table, batch)
-        labelled = detect_changes(batch, stored, table.key, compare=compare, newer_by=newer_by, keep_old=keep_old)
-        return labelled.withColumnRenamed(f"old_{INSERT_STAMP}", INSERT_STAMP)
+        return _changes(table, self.stored(table), batch, compare, newer_by)
 
     def apply(self, table: Table, changes: DataFrame) -> LoadCounts:
         """Write the rows labelled inserted or modified, in one load.
 
         For a stamped table, modified rows bring along the `insert_stamp` of the row they replace.
         """
-        observed = Observation()
-        changed = changes.observe(observed, *change_counts()).where(F.col(CHANGE_TYPE) != UNCHANGED)
-        self.stored(table).upsert(self._stamp(table, changed, F.col(CHANGE_TYPE) == MODIFIED), self.run_time)
-        counts = LoadCounts(**observed.get)
-        log.info("%s: %d inserted, %d modified, %d unchanged", table.location, *counts)
-        return counts
+        return self._apply(table, self.stored(table), changes)
 
     def insert_missing(self, table: Table, rows: DataFrame, compare: Sequence[str], unapplied: Table) -> int:
         """Append the rows with new keys and change no stored row; return how many would have changed one.
@@ -136,7 +128,7 @@ class Warehouse:
         Those rows, which differ from the stored ones in `compare`, replace the table `unapplied`.
         """
         with (
-            self._batch(table, require_unique(conform(rows, table.schema), table.key)) as batch,
+            _measured(self.stored(table), require_unique(conform(rows, table.schema), table.key)) as batch,
             spooled(self.changes(table, batch, compare=compare).where(F.col(CHANGE_TYPE) != UNCHANGED)) as changes,
         ):
             self.append(table, changes.where(F.col(CHANGE_TYPE) == INSERTED))
@@ -177,7 +169,8 @@ class Warehouse:
 
     def publish(self, table: Table, rows: DataFrame, *, newer_by: str | None = None) -> LoadCounts:
         """`merge` without the key check, for rows that come from a table with the same key or are grouped by it."""
-        return self.apply(table, self.changes(table, conform(rows, table.schema), newer_by=newer_by))
+        stored = self.stored(table)
+        return self._apply(table, stored, _changes(table, stored, conform(rows, table.schema), newer_by=newer_by))
 
     def unsent(self, table: Table) -> DataFrame:
         """The rows of an outbound table that its receiver has yet to get."""
@@ -189,9 +182,16 @@ class Warehouse:
         confirmed = having_key(waiting, conform(delivered, table.schema), table.schema.names, null_safe=True)
         return self.stored(table).upsert(confirmed.withColumn(IS_SENT, F.lit(1)), self.run_time)
 
-    def _batch(self, table: Table, rows: DataFrame) -> AbstractContextManager[DataFrame]:
-        """The rows, computed only once if `read_for` is going to need their keys first."""
-        return spooled(rows) if self.stored(table).is_large() else nullcontext(rows)
+    def _apply(self, table: Table, stored: StoredTable, changes: DataFrame) -> LoadCounts:
+        observed = Observation()
+        changed = changes.observe(observed, *change_counts()).where(F.col(CHANGE_TYPE) != UNCHANGED)
+        if not table.null_in_key:
+            lacks_key = F.expr(" OR ".join(f"`{name}` IS NULL" for name in table.key))
+            changed = refuse(changed, lacks_key, "a row lacks its key", table.key)
+        stored.upsert(self._stamp(table, changed, F.col(CHANGE_TYPE) != INSERTED), self.run_time)
+        counts = LoadCounts(**observed.get)
+        log.info("%s: %d inserted, %d modified, %d unchanged", table.location, *counts)
+        return counts
 
     def _stamp(self, table: Table, rows: DataFrame, is_update: Column | None = None) -> DataFrame:
         """Rows in the form in which the table stores them; all are new unless `is_update` says otherwise."""
@@ -201,3 +201,29 @@ class Warehouse:
             added[INSERT_STAMP] = F.coalesce(INSERT_STAMP, now) if INSERT_STAMP in rows.columns else now
             added[UPDATE_STAMP] = F.lit(None) if is_update is None else F.when(is_update, now)
         return rows.withColumns(added)
+
+
+def _measured(stored: StoredTable, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+    """A batch that is to meet stored rows, computed once so that Spark knows its size when it plans the join."""
+    return spooled(batch) if stored.loads() else nullcontext(batch)
+
+
+def _sharing_key(rows: DataFrame, batch: DataFrame, key: Sequence[str], null_safe: bool) -> DataFrame:
+    return join_records(rows, batch.select(*key).distinct(), key, "left_semi", null_safe=null_safe)
+
+
+def _changes(
+    table: Table,
+    stored: StoredTable,
+    batch: DataFrame,
+    compare: Sequence[str] | None = None,
+    newer_by: str | None = None,
+) -> DataFrame:
+    if not stored.loads():
+        return batch.withColumn(CHANGE_TYPE, F.lit(INSERTED))
+    known = _sharing_key(stored.read(), batch, table.key, table.null_in_key)
+    keep_old = [INSERT_STAMP] if table.stamped else []
+    labelled = detect_changes(
+        batch, known, table.key, compare=compare, newer_by=newer_by, keep_old=keep_old, null_in_key=table.null_in_key
+    )
+    return labelled.withColumnRenamed(f"old_{INSERT_STAMP}", INSERT_STAMP)

@@ -16,7 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Successive loads generate the same code; the default cache is too small to keep it between them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column expression slows down plan building.
+    # Recording the call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -9,10 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.times import moment
-from wardhouse.operators.key_filter import KeyFilter
+from wardhouse.operators.joins import having_key
 from wardhouse.operators.polls import POLLED_AT
 from wardhouse.operators.ranking import first_per_key
 from wardhouse.sources.schemas import SourceTable
+from wardhouse.storage.folders import materialized
+
+
+def _of_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows with a wanted key. The keys are written out first, so that Spark knows if it can spare a shuffle."""
+    return having_key(rows, materialized(wanted.select(*key).distinct()), key)
 
 
 def latest_polls(polls: DataFrame, table: SourceTable) -> DataFrame:
@@ -28,7 +34,7 @@ def latest_polls_where(polls: DataFrame, table: SourceTable, rare: Column | None
     """
     if rare is None:
         return latest_polls(polls, table)
-    return latest_polls(KeyFilter(polls.where(rare), table.key).candidates(polls), table).where(rare)
+    return latest_polls(_of_keys(polls, polls.where(rare), table.key), table).where(rare)
 
 
 @dataclass(frozen=True)
@@ -65,13 +71,13 @@ class Extracts:
         """The delivered rows in the look-back window.
 
         A job that chooses among the rows of a group names its key in `whole_groups`, and gets all
-        rows of each group that the window touches, and perhaps a few other whole groups.
+        rows of each group that the window touches.
         """
         rows = self.rows(table)
         if self.since is None or table.active_at is None:
             return rows
         recent = rows.where(self._is_recent(table))
-        return KeyFilter(recent, whole_groups).candidates(rows) if whole_groups else recent
+        return _of_keys(rows, recent, whole_groups) if whole_groups else recent
 
     def current(self, table: SourceTable, near: DataFrame | None = None) -> DataFrame:
         """All records in their latest state.
@@ -81,7 +87,7 @@ class Extracts:
         """
         rows = self.rows(table)
         if near is not None and self.since is not None:
-            rows = KeyFilter(near, table.key).candidates(rows)
+            rows = _of_keys(rows, near, table.key)
         return latest_polls(rows, table) if table.is_polled else rows
 
     def current_where(self, table: SourceTable, rare: Column | None) -> DataFrame:

@@ -77,6 +77,21 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table that lasts until the application ends, and read it back.
+
+    The table outlives any executor, and its known size lets Spark decide whether to broadcast it
+    before it shuffles the other side of a join.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    try:
+        rows.write.parquet(folder.path)
+    finally:
+        folder.discard_on_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
 @contextmanager
 def spooled(rows: DataFrame, read_in: SparkSession | None = None) -> Iterator[DataFrame]:
     """Compute rows once into a scratch table that lasts for the `with` block, and read it back.

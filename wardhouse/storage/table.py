@@ -6,12 +6,13 @@
 A load writes only the rows it adds or changes, and becomes visible when its marker file is created
 after the last row. So a nightly load costs what it changes rather than what the table holds, a
 failed load leaves no trace, and a DataFrame keeps showing the loads it was made from. A table takes
-one upserting writer at a time.
+one writer at a time.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from itertools import dropwhile, takewhile
 from typing import Self
 
@@ -20,8 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardhouse.operators.conform import conform, no_rows
-from wardhouse.operators.joins import lacking_key
-from wardhouse.operators.key_filter import KeyFilter
+from wardhouse.operators.joins import join_records
 from wardhouse.operators.ranking import first_per_key
 from wardhouse.storage.folders import NewFolder, create_marker, matching_paths
 
@@ -29,13 +29,10 @@ FULL = "full"
 APPEND = "append"
 UPSERT = "upsert"
 
-# Reading has to sort out the rows upserted since the first load. The table is rewritten once there are
-# this many upserts and they add up to this share of that load, so rewriting stays in proportion to change.
-UPSERTS_BEFORE_COMPACTION = 30
-UPSERTED_SHARE_BEFORE_COMPACTION = 0.25
-
-# From this size on, sparing the table a shuffle is worth building a key filter.
-LARGE_TABLE_ROWS = 1_000_000
+# Reading has to open every load and sort out the upserted rows. The table is rewritten once this many loads
+# follow the first and they add up to this share of it, so rewriting stays in proportion to change.
+LOADS_BEFORE_COMPACTION = 30
+LOADED_SHARE_BEFORE_COMPACTION = 0.25
 
 _LOAD_COLUMN = "load"
 _MARKER = "_COMMITTED_ROWS_"
@@ -61,69 +58,64 @@ class Load:
         return cls(int(number), kind, datetime.strptime(run_time, _TIME_FORMAT), int(rows), folder)
 
 
-def _is_large(loads: Sequence[Load]) -> bool:
-    return sum(load.rows for load in loads) >= LARGE_TABLE_ROWS
-
-
 def _needs_compaction(loads: Sequence[Load]) -> bool:
-    upserted = [load.rows for load in loads[1:] if load.kind == UPSERT]
-    enough_rows = sum(upserted) >= UPSERTED_SHARE_BEFORE_COMPACTION * loads[0].rows
-    return len(upserted) >= UPSERTS_BEFORE_COMPACTION and enough_rows
+    later = [load.rows for load in loads[1:]]
+    return len(later) >= LOADS_BEFORE_COMPACTION and sum(later) >= LOADED_SHARE_BEFORE_COMPACTION * loads[0].rows
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The loads under one path, read and written as a table. In `key`, null equals null."""
+    """The loads under one path, read and written as a table. They are listed once, when first needed."""
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    null_in_key: bool = False
 
     def loads(self) -> list[Load]:
         """The loads that make up the table: the last full one and those after it."""
-        history = self._history()
+        history = self._history
         start = max((at for at, load in enumerate(history) if load.kind == FULL), default=0)
         return history[start:]
 
     def superseded_folders(self) -> list[str]:
         """Folders that a later full load made redundant, for a retention policy to clear."""
         needed = self.loads()
-        return [load.folder for load in self._history() if needed and load.number < needed[0].number]
+        return [load.folder for load in self._history if needed and load.number < needed[0].number]
 
     def uncarried_loads(self, receiver: str) -> list[Load]:
         """The loads after the last one that was noted as carried to a receiver."""
         notes = matching_paths(self.spark, f"{self.path}/{_LOAD_COLUMN}=*/{_CARRIED_MARKER}{receiver}")
         last_carried = max((note.rpartition("/")[0] for note in notes), default="")
-        return [load for load in self._history() if load.folder > last_carried]
+        return [load for load in self._history if load.folder > last_carried]
 
     def note_carried(self, load: Load, receiver: str) -> None:
         """Note that a receiver has taken the rows of a load and of all before it."""
         create_marker(self.spark, f"{load.folder}/{_CARRIED_MARKER}{receiver}")
 
-    def is_large(self) -> bool:
-        """Whether reading the table `near` a batch is worth an extra pass over that batch."""
-        return _is_large(self.loads())
-
-    def read(self, written_since: datetime | None = None, near: KeyFilter | None = None) -> DataFrame:
-        """The table's rows.
-
-        With `written_since`, only loads from that run time on are opened. With `near`, a filter on
-        columns that no upsert changes, only its candidates are kept.
-        """
+    def read(self, written_since: datetime | None = None) -> DataFrame:
+        """The table's rows. With `written_since`, only loads from that run time on are opened."""
         loads = self.loads()
         if written_since is not None:
             loads = list(dropwhile(lambda load: load.run_time < written_since.replace(microsecond=0), loads))
         base = loads[:1] + list(takewhile(lambda load: load.kind != UPSERT, loads[1:]))
         later = loads[len(base) :]
-        rows = self._scan(base, near)
+        rows = self.scan(base)
         if later:
-            newest = self._scan(later, near)
-            kept = self._not_overwritten(rows, newest, spare_shuffle=near is None and _is_large(base))
+            newest = self.scan(later)
+            kept = join_records(rows, newest.select(*self.key), self.key, "left_anti", null_safe=self.null_in_key)
             rows = kept.unionByName(first_per_key(newest, self.key, [F.desc(_LOAD_COLUMN)]) if later[1:] else newest)
         return rows.select(*self.schema.names)
 
+    def scan(self, loads: Sequence[Load]) -> DataFrame:
+        """All rows that some loads wrote, overwritten since or not."""
+        schema = StructType([*self.schema.fields, StructField(_LOAD_COLUMN, StringType())])
+        if not loads:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*(load.folder for load in loads))
+
     def replace(self, rows: DataFrame, run_time: datetime) -> int:
         """Make these rows the whole table, and return their number."""
         return self._write(rows, FULL, run_time)
@@ -134,31 +126,15 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, run_time: datetime) -> int:
         """Store rows, one per key, in place of those with the same key; return their number."""
-        written = self._write(rows, UPSERT, run_time)
-        if written and _needs_compaction(self.loads()):
-            self.replace(self.read(), run_time)
-        return written
+        return self._write(rows, UPSERT, run_time)
 
+    @cached_property
     def _history(self) -> list[Load]:
         markers = matching_paths(self.spark, f"{self.path}/{_LOAD_COLUMN}=*/{_MARKER}*")
         return [Load.of_marker(marker) for marker in markers]
 
-    def _scan(self, loads: Sequence[Load], near: KeyFilter | None) -> DataFrame:
-        schema = StructType([*self.schema.fields, StructField(_LOAD_COLUMN, StringType())])
-        if not loads:
-            return no_rows(self.spark, schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*(load.folder for load in loads))
-        return rows if near is None else near.candidates(rows)
-
-    def _not_overwritten(self, rows: DataFrame, newer: DataFrame, spare_shuffle: bool) -> DataFrame:
-        if not spare_shuffle:
-            return lacking_key(rows, newer, self.key, null_safe=True)
-        newer_keys = KeyFilter(newer, self.key)
-        checked = lacking_key(newer_keys.candidates(rows), newer, self.key, null_safe=True)
-        return newer_keys.others(rows).unionByName(checked)
-
     def _write(self, rows: DataFrame, kind: str, run_time: datetime) -> int:
-        number = 1 + max((load.number for load in self._history()), default=0)
+        number = 1 + max((load.number for load in self._history), default=0)
         folder = NewFolder(self.spark, self.path, f"{_LOAD_COLUMN}={number:08d}-{kind}-{run_time:{_TIME_FORMAT}}")
         rows = conform(rows, self.schema)
         if self.partition_by:
@@ -171,8 +147,11 @@ class StoredTable:
             folder.discard()
             raise
         written = size.get["rows"]
-        if written or kind == FULL:
-            create_marker(self.spark, f"{folder.path}/{_MARKER}{written}")
-        else:
+        if not written and kind != FULL:
             folder.discard()
+            return 0
+        create_marker(self.spark, marker := f"{folder.path}/{_MARKER}{written}")
+        self._history.append(Load.of_marker(marker))
+        if _needs_compaction(self.loads()):
+            self.replace(self.read(), run_time)
         return written

@@ -23,6 +23,7 @@ ORDER_VERSIONS = Table(
     """order_id string, updated_at timestamp_ntz, polled_at timestamp_ntz, status string, paid string,
     tariff decimal(15,2)""",
     key=("order_id", "updated_at"),
+    null_in_key=True,
 )
 
 
