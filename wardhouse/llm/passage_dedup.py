@@ -9,19 +9,21 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.frames import attach, bytes_of, materialized, unused_name, with_fields
 from wardhouse.llm.hashing import scramble
 from wardhouse.llm.suffixes import Windows
-from wardhouse.llm.tasks import bound_batches, per_row, share_model
+from wardhouse.llm.tasks import bound_batches, per_row, release_memory, share_model
 
 _PIECE_BYTES = 16_384
-_PIECES_AT_ONCE = 32
+_ANCHORED_BYTES_AT_ONCE = 200_000
 _PARCELLED_AT_ONCE = 200_000
 _PARCELS = "range long, parcel binary"
 # The sample takes one piece in so many, and thins their suffixes until each bucket has about so many.
@@ -116,8 +118,9 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
 
 def _suffix_tables(windows: Windows, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
-        for first in range(0, batch.num_rows, _PIECES_AT_ONCE):
-            yield windows.suffixes(batch.slice(first, _PIECES_AT_ONCE))
+        portions = np.cumsum(pc.binary_length(batch["text"])) // _ANCHORED_BYTES_AT_ONCE
+        for first, stop in pairwise([*np.unique(portions, return_index=True)[1], batch.num_rows]):
+            yield windows.suffixes(batch.slice(first, stop - first))
 
 
 def _leads(suffixes: pa.Table) -> np.ndarray:
@@ -201,7 +204,9 @@ def _sort_wave(pieces: DataFrame, windows: Windows, splitters: _Splitters, fan_o
         return _parcels(_opened(batches), stride)
 
     def sort_bucket(parcels: pa.Table) -> pa.Table:
-        return windows.repeats(pa.concat_tables(_opened(parcels.to_batches())).combine_chunks())
+        spans = windows.repeats(pa.concat_tables(_opened(parcels.to_batches())).combine_chunks(pa.system_memory_pool()))
+        release_memory()
+        return spans
 
     parcels = pieces.mapInArrow(route, _PARCELS)
     for stride in finer:
@@ -212,30 +217,32 @@ def _sort_wave(pieces: DataFrame, windows: Windows, splitters: _Splitters, fan_o
 
 def _parcels(tables: Iterator[pa.Table], stride: int) -> Iterator[pa.RecordBatch]:
     """Pack suffixes into one compressed row per range, which is a third the size of a row per suffix."""
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for held in _gathered(tables):
-        ranges = np.asarray(held["bucket"]) // stride
-        order = ranges.argsort(kind="stable")
-        present, firsts = np.unique(ranges[order], return_index=True)
-        packed = []
-        for rows in np.split(order, firsts[1:]):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, held.schema, options=options) as stream:
-                stream.write(held.take(rows))
-            packed.append(sink.getvalue().to_pybytes())
-        yield pa.record_batch({"range": present, "parcel": pa.array(packed, pa.binary())})
-
-
-def _gathered(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
     held, count = [], 0
     for table in tables:
         held.append(table)
         count += table.num_rows
         if count >= _PARCELLED_AT_ONCE:
-            whole, held, count = pa.concat_tables(held).combine_chunks(), [], 0
-            yield whole
+            yield _packed(held, stride)
+            count = 0
     if count:
-        yield pa.concat_tables(held).combine_chunks()
+        yield _packed(held, stride)
+    release_memory()
+
+
+def _packed(held: list[pa.Table], stride: int) -> pa.RecordBatch:
+    """The parcels of the held suffixes, which are let go as soon as they are in one piece."""
+    suffixes = pa.concat_tables(held).combine_chunks(pa.system_memory_pool())
+    held.clear()
+    ranges = np.asarray(suffixes["bucket"]) // stride
+    order = ranges.argsort(kind="stable")
+    present, firsts = np.unique(ranges[order], return_index=True)
+    options, parcels = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False), []
+    for rows in np.split(order, firsts[1:]):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, suffixes.schema, options=options) as stream:
+            stream.write(suffixes.take(rows))
+        parcels.append(sink.getvalue().to_pybytes())
+    return pa.record_batch({"range": present, "parcel": pa.array(parcels, pa.binary())})
 
 
 def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -120,15 +120,8 @@ class Windows:
         A stretch that `straddles` buckets, and is the first of its kind in this one, is returned as well,
         with its `text`, to be compared across the boundaries.
         """
-        ahead, behind = self._contexts(bucket)
         sizes = np.asarray(pc.binary_length(bucket["text"]))
-        shape = np.asarray(bucket["before"], np.uint64) << 32 | sizes.astype(np.uint64)
-        words = np.vstack([_as_words(ahead), _as_words(behind), shape])
-        order = multikey_quicksort(words)
-        differs = np.array([np.diff(word[order]) != 0 for word in words])
-        group = np.concatenate([[0], differs[: self.lead // _WORD].any(axis=0).cumsum()])
-        kind = np.concatenate([[0], differs.any(axis=0).cumsum()])
-
+        order, group, kind = self._sorted(bucket, sizes)
         rows = bucket.drop_columns("text").to_pandas(use_threads=False).astype({"before": int, "start": int})
         rows = rows.assign(stop=rows.start + sizes).iloc[order].assign(group=group, kind=kind)
         echoing = rows[rows.echoes > 0]
@@ -140,13 +133,22 @@ class Windows:
         is_copy = rows.kind.duplicated()
         firsts = rows[~is_copy]
         rivals = firsts[~firsts.straddles & firsts.group.duplicated(keep=False)]
-        spans = pd.concat([echoed, rows[is_copy], self._partial_repeats(rivals, ahead, behind)])
+        spans = pd.concat([echoed, rows[is_copy], self._partial_repeats(rivals, bucket)])
         undecided = firsts[firsts.straddles]
         found = pd.concat([spans, undecided])
         texts = [pa.nulls(len(spans), pa.binary()), *bucket["text"].take(undecided.index.to_numpy()).chunks]
         columns = {name: found[name].to_numpy(np.int64) for name in (*place, "stop")}
         return pa.table({**columns, "text": pa.concat_arrays(texts)})
 
+    def _sorted(self, bucket: pa.Table, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The suffix order, and in that order a number for each run of equal leading bytes and of equal stretches."""
+        shape = np.column_stack([bucket["before"], sizes]).astype(np.uint32)
+        words = _as_words(*self._contexts(bucket), shape)
+        order = multikey_quicksort(words)
+        differs = np.array([np.diff(word[order]) != 0 for word in words])
+        new_lead, new_stretch = differs[: self.lead // _WORD].any(axis=0), differs.any(axis=0)
+        return order, np.append(0, new_lead.cumsum()), np.append(0, new_stretch.cumsum())
+
     def _contexts(self, bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Each stretch from its anchor onwards, and from its anchor backwards, padded with zeros to whole words."""
         texts = bucket["text"].combine_chunks()
@@ -160,7 +162,7 @@ class Windows:
             _padded_slices(data[::-1].copy(), len(data) - anchors, before, behind),
         )
 
-    def _partial_repeats(self, rows: pd.DataFrame, ahead: np.ndarray, behind: np.ndarray) -> pd.DataFrame:
+    def _partial_repeats(self, rows: pd.DataFrame, bucket: pa.Table) -> pd.DataFrame:
         """Of different stretches in reading order, the parts covered by windows that an earlier one has.
 
         Two windows that start `back` bytes before their anchors are equal if they are neighbours to that
@@ -168,7 +170,7 @@ class Windows:
         """
         if rows.empty:
             return rows
-        ahead, behind = ahead[rows.index], behind[rows.index]
+        ahead, behind = self._contexts(bucket.take(rows.index.to_numpy()))
         forward, backward = rows.kind.to_numpy().argsort(), multikey_quicksort(_as_words(behind))
         shared_ahead, shared_behind = _shared_prefixes(ahead[forward]), _shared_prefixes(behind[backward])
         forward_rank, backward_rank = forward.argsort(), backward.argsort()
@@ -191,9 +193,10 @@ def _padded_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, widt
     return slices
 
 
-def _as_words(strings: np.ndarray) -> np.ndarray:
-    """Rows of bytes as columns of 64-bit words that sort the same way."""
-    return np.ascontiguousarray(strings.view(">u8").T, np.uint64)
+def _as_words(*parts: np.ndarray) -> np.ndarray:
+    """Rows of bytes, side by side, as columns of 64-bit words that sort the same way."""
+    words = [part.view(">u8").T for part in parts]
+    return np.concatenate(words, out=np.empty((sum(map(len, words)), len(parts[0])), np.uint64))
 
 
 def _shared_prefixes(ordered: np.ndarray) -> np.ndarray:

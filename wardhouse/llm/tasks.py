@@ -20,6 +20,12 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "2m")
 
 
+def release_memory() -> None:
+    """Hand freed buffers back to the system. A worker outlives its task, and would keep each allocator's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_batch(function: Callable[..., list], result_type: str) -> Callable[..., Column]:
     """A column function from a function of one list per argument, which returns a list of results."""
     bound_batches(SparkSession.active())
