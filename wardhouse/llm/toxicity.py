@@ -46,9 +46,9 @@ class Ftrl:
 
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 5.0
+    l1: float = 8.0
     l2: float = 0.01
-    epochs: int = 6
+    epochs: int = 8
     bits: int = 22
 
     def fit(self, examples: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
