@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.frames import materialized
+from wardhouse.operators.joins import lookup
 
 TASK_EDGES = 200_000
 
@@ -86,4 +87,4 @@ def with_component_id(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Add `component_id`, the smallest `first_id` among the nodes of each node's component."""
     placed = with_component(nodes, components)
     smallest = nodes.join(components, "node").groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return placed.join(smallest, "component", "left").withColumn("component_id", F.coalesce("component_id", "first_id"))
+    return lookup(placed, smallest, ["component"]).withColumn("component_id", F.coalesce("component_id", "first_id"))

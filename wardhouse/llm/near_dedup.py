@@ -14,6 +14,7 @@ from wardhouse.llm.frames import attach, bytes_of, materialized, unused_name, wi
 from wardhouse.llm.hashing import hash_grams, hash_words, sorted_distinct
 from wardhouse.llm.tasks import per_row
 from wardhouse.llm.tiles import Member, compare_tiles, tiled
+from wardhouse.operators.joins import lookup
 
 # A pair is verified unless its estimate is this many standard errors below the threshold.
 _SCREEN_ERRORS = 6
@@ -157,7 +158,8 @@ def _bucket_followers(nodes: DataFrame, width: int) -> DataFrame:
     ]
     members = nodes.where(F.col("n_shingles") > 0).select("node", F.posexplode(F.array(*bands)).alias("band", "bucket"))
     pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return members.join(pivots.where(F.col("size") > 1).drop("size"), "bucket").where(F.col("node") != F.col("pivot"))
+    shared = pivots.where(F.col("size") > 1).drop("size")
+    return lookup(members, shared, ["bucket"], required=True).where(F.col("node") != F.col("pivot"))
 
 
 def _whole_sets(rows: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.tasks import bound_batches
+from wardhouse.operators.joins import lookup
 
 _TILE = ("bucket", "low_block", "high_block")
 _OUTPUT_ROWS = 20_000
@@ -49,7 +50,7 @@ def tiled(members: DataFrame, block_load: int) -> DataFrame:
     block = F.when(in_crowd, mixed_blocks + F.pmod(spread, crowd_blocks)).otherwise(F.pmod(spread, mixed_blocks))
     blocks_met = F.when(in_crowd, mixed_blocks).otherwise(mixed_blocks + crowd_blocks)
     return (
-        members.join(buckets, "bucket")
+        lookup(members, buckets, ["bucket"], required=True)
         .select(*members.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), blocks_met - 1)).alias("met"))
         .withColumns({"low_block": F.least("block", "met"), "high_block": F.greatest("block", "met")})
         .drop("met", "load")
