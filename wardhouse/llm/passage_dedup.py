@@ -25,7 +25,8 @@ from wardhouse.llm.tasks import bound_batches, per_row, release_memory, share_mo
 _PIECE_BYTES = 16_384
 _ANCHORED_BYTES_AT_ONCE = 200_000
 _PARCELLED_AT_ONCE = 200_000
-_PARCELS = "range long, parcel binary"
+_PARCELS = "range int, parcel binary"
+_BUCKETS_PER_TASK = 2
 # The sample takes one piece in so many, and thins their suffixes until each bucket has about so many.
 _PIECE_SAMPLING = 16
 _SAMPLES_PER_BUCKET = 64
@@ -195,7 +196,8 @@ def _strides(buckets: int, fan_out: int) -> list[int]:
 
 def _sort_wave(pieces: DataFrame, windows: Windows, splitters: _Splitters, fan_out: int) -> DataFrame:
     shared = share_model(pieces.sparkSession, splitters)
-    coarsest, *finer = _strides(int(splitters.first_buckets[-1]), fan_out)
+    buckets = int(splitters.first_buckets[-1])
+    coarsest, *finer = _strides(buckets, fan_out)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _parcels(map(shared.value.assign, _suffix_tables(windows, batches)), coarsest)
@@ -212,7 +214,8 @@ def _sort_wave(pieces: DataFrame, windows: Windows, splitters: _Splitters, fan_o
     for stride in finer:
         spread = parcels.repartition("range", F.xxhash64("parcel") % (stride * fan_out))
         parcels = spread.sortWithinPartitions("range").mapInArrow(partial(reroute, stride), _PARCELS)
-    return parcels.groupBy("range").applyInArrow(sort_bucket, "doc long, tie long, start long, stop long, text binary")
+    dealt = parcels.repartitionById(math.ceil(buckets / _BUCKETS_PER_TASK), "range")
+    return dealt.groupBy("range").applyInArrow(sort_bucket, "doc long, tie long, start long, stop long, text binary")
 
 
 def _parcels(tables: Iterator[pa.Table], stride: int) -> Iterator[pa.RecordBatch]:
@@ -242,7 +245,7 @@ def _packed(held: list[pa.Table], stride: int) -> pa.RecordBatch:
         with pa.ipc.new_stream(sink, suffixes.schema, options=options) as stream:
             stream.write(suffixes.take(rows))
         parcels.append(sink.getvalue().to_pybytes())
-    return pa.record_batch({"range": present, "parcel": pa.array(parcels, pa.binary())})
+    return pa.record_batch({"range": present.astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
 
 
 def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
