@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import bag, frame, prose, with_clashes
+from wardhouse.llm import bpe
 from wardhouse.llm.bpe import SPLIT_PATTERN, BytePairCodec, read_ranks
 from wardhouse.llm.frames import read_table
 from wardhouse.llm.queries import token_round_trip
@@ -60,7 +61,16 @@ def test_reencoding_an_edit_equals_encoding_anew(codec, expected_ids, before, ol
 
 def test_a_prefix_table_grows_by_appending(codec):
     word = "internationalisierungsbemühungen".encode()
-    assert all(codec.last_tokens(word, codec.last_tokens(word[:cut])) == codec.last_tokens(word) for cut in range(30))
+    last_tokens = [entry.token for entry in codec.prefix_table(word)]
+    for cut in range(len(word)):
+        appended = codec.prefix_table(word[cut:], after=codec.prefix_table(word[:cut])[-1])
+        assert [entry.token for entry in appended] == last_tokens[cut:]
+
+
+def test_forgetting_what_was_remembered_changes_no_id(ranks, expected_ids, monkeypatch):
+    monkeypatch.setattr(bpe, "_SHARED_PREFIXES", 7)
+    monkeypatch.setattr(bpe, "_CACHED_BYTES", 50)
+    assert BytePairCodec(ranks).encode(prose(1, 500).encode()).tolist() == expected_ids(prose(1, 500))
 
 
 @pytest.mark.parametrize("seed", range(20))

@@ -9,8 +9,9 @@ import base64
 import math
 import os
 from array import array
-from collections.abc import Callable, Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Mapping
+from itertools import accumulate, pairwise
+from operator import getitem
 from typing import Any
 
 import numpy as np
@@ -21,7 +22,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The pattern always splits between a visible character and a space, whatever surrounds them.
 _FIRM_BOUNDARY = rb"[!-~](?= )"
-_HEAD_BYTES = 6
+
+# Bounds on what a worker remembers: the bytes of encoded pieces, and table entries.
+_CACHED_BYTES = 3_000_000
+_SHARED_PREFIXES = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,6 +49,24 @@ class _Memo(dict):
         return result
 
 
+class Prefix(dict):
+    """An entry of the table: a prefix's last `token` and its `rank`. Indexing by a byte gives the next entry.
+
+    Later entries depend only on the `open_ends`: each ending of the prefix that could still grow into
+    a token, followed by the last token before it. Prefixes that agree in these share one entry, so a
+    step of the programme is worked out once and from then on looked up.
+    """
+
+    __slots__ = ("token", "rank", "open_ends", "extend")
+
+    def __init__(self, rank: int, open_ends: tuple[bytes, ...], extend: Callable[["Prefix", int], "Prefix"]) -> None:
+        self.token, self.rank, self.open_ends, self.extend = open_ends[-1], rank, open_ends, extend
+
+    def __missing__(self, byte: int) -> "Prefix":
+        self[byte] = longer = self.extend(self, byte)
+        return longer
+
+
 class BytePairCodec:
     """Encodes and decodes by a vocabulary of ranked byte strings, which must hold all single bytes."""
 
@@ -53,15 +75,14 @@ class BytePairCodec:
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self._ranks = dict(ranks)
         self._tokens = np.full(max(ranks.values()) + 1, None)
-        self._longest_ending_in: dict[bytes, int] = {}
-        for token in sorted(ranks, key=len):
-            self._tokens[ranks[token]] = token
-            self._longest_ending_in[token[-4:]] = len(token)
+        for token, rank in ranks.items():
+            self._tokens[rank] = token
+        self._stems = {(stem := token[:size]): stem for token in ranks for size in range(len(token))}
         self._pattern = regex.compile(SPLIT_PATTERN)
-        self._histories = _Memo(self._merge_history, 1_000_000)
-        self._neighbours = _Memo(self._stay_apart, 200_000)
-        self._heads = _Memo(self.last_tokens, 300_000)
-        self._pieces = _Memo(self._encode_piece, 3_000_000)
+        self._histories = _Memo(self._merge_history, _CACHED_BYTES)
+        self._pieces = _Memo(self._encode_piece, _CACHED_BYTES)
+        self._empty = Prefix(-1, (b"", b""), self._extend)
+        self._prefixes: dict[tuple[bytes, ...], Prefix] = {}
 
     def __reduce__(self) -> tuple:
         return type(self), (self._ranks,)
@@ -87,28 +108,41 @@ class BytePairCodec:
         changed = self.encode(edited[start : stop + len(edited) - len(old)])
         return np.concatenate([ids[token_stops <= start], changed, ids[token_stops > stop]])
 
-    def last_tokens(self, piece: bytes, known: Sequence[bytes] = (b"",)) -> list[bytes]:
-        """The last token of every prefix of a piece, by prefix length, continuing the table of a `known` prefix."""
-        last, ranks, neighbours = list(known), self._ranks, self._neighbours
-        for stop in range(len(last), len(piece) + 1):
-            start = stop - self._longest_ending_in.get(piece[stop - 4 : stop], 3) if stop > 4 else 0
-            if start < 0:
-                start = 0
-            while not ((token := piece[start:stop]) in ranks and neighbours[last[start], token]):
-                start += 1
-            last.append(token)
-        return last
+    def prefix_table(self, appended: bytes, after: Prefix | None = None) -> list[Prefix]:
+        """The entries of all prefixes of some bytes, from the empty one or from the entry that they come `after`."""
+        return list(accumulate(appended, getitem, initial=self._empty if after is None else after))
 
     def _encode_piece(self, text: str) -> bytes:
         piece = text.encode()
         if piece in self._ranks:
             return array("i", [self._ranks[piece]]).tobytes()
-        last, stop, ids = self.last_tokens(piece, self._heads[piece[:_HEAD_BYTES]]), len(piece), array("i")
+        table, stop, ids = self.prefix_table(piece), len(piece), []
         while stop:
-            ids.append(self._ranks[last[stop]])
-            stop -= len(last[stop])
-        ids.reverse()
-        return ids.tobytes()
+            entry = table[stop]
+            ids.append(entry.rank)
+            stop -= len(entry.token)
+        return array("i", ids[::-1]).tobytes()
+
+    def _extend(self, prefix: Prefix, value: int) -> Prefix:
+        """One step of the programme: of the endings that the byte completes, exactly one may follow its token."""
+        byte, open_ends, rank = bytes([value]), [], None
+        for ending, before in zip(prefix.open_ends[::2], prefix.open_ends[1::2]):
+            ending += byte
+            if rank is None and ending in self._ranks and self._stay_apart(before, ending):
+                rank = self._ranks[ending]
+            if ending in self._stems:
+                open_ends += self._stems[ending], before
+        key = (*open_ends, b"", self._tokens[rank])
+        if key not in self._prefixes:
+            if len(self._prefixes) >= _SHARED_PREFIXES:
+                self._forget_prefixes()
+            self._prefixes[key] = Prefix(rank, key, prefix.extend)
+        return self._prefixes[key]
+
+    def _forget_prefixes(self) -> None:
+        for prefix in (self._empty, *self._prefixes.values()):
+            prefix.clear()
+        self._prefixes.clear()
 
     def _merge_history(self, token: bytes) -> list[tuple[bytes, bytes, float]]:
         """How a token forms from its bytes: at each step its first and last part, and the next merge's rank."""
@@ -122,13 +156,13 @@ class BytePairCodec:
             index = ranks.index(best)
             parts[index : index + 2] = [parts[index] + parts[index + 1]]
 
-    def _stay_apart(self, tokens: tuple[bytes, bytes]) -> bool:
+    def _stay_apart(self, first: bytes, second: bytes) -> bool:
         """Whether the second token forms after the first, or after nothing, with no merge across the two."""
-        right = self._histories[tokens[1]]
-        forms = right[-1][0] == tokens[1]
-        if not forms or not tokens[0]:
+        right = self._histories[second]
+        forms = right[-1][0] == second
+        if not forms or not first:
             return forms
-        left, left_step, right_step = self._histories[tokens[0]], 0, 0
+        left, left_step, right_step = self._histories[first], 0, 0
         while True:
             (_, left_edge, left_rank), (right_edge, _, right_rank) = left[left_step], right[right_step]
             across = self._ranks.get(left_edge + right_edge, math.inf)

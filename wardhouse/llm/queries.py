@@ -1,7 +1,5 @@
 """Each operator applied to its whole table in a corpus folder, with texts reduced to digests."""
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from wardhouse.llm.near_dedup import Likeness, group_near_duplicates
 from wardhouse.llm.passage_dedup import remove_repeated_passages
 from wardhouse.llm.quality import judge_quality
 from wardhouse.llm.sharding import assign_shards
-from wardhouse.llm.tasks import per_row
 from wardhouse.llm.tokenization import Tokenizer
 from wardhouse.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 
@@ -115,12 +112,10 @@ def document_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Encode every document with the multilingual vocabulary and decode its ids again."""
-    tokenizer = Tokenizer(spark)
-    digest = per_row(lambda ids: hashlib.sha256(ids.astype("<u4")).hexdigest(), "string")
-    return tokenizer.decode(tokenizer.encode(read_table(spark, corpus_dir, "documents"))).select(
+    return Tokenizer(spark).round_trip(read_table(spark, corpus_dir, "documents")).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.llm.bpe import BytePairCodec, read_ranks
-from wardhouse.llm.frames import bytes_of
+from wardhouse.llm.frames import bytes_of, with_fields
 from wardhouse.llm.tasks import per_row, share_model
 
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -42,6 +42,16 @@ class Tokenizer:
         codec = self._codec
         return docs.withColumn("decoded", per_row(lambda ids: codec.value.decode(ids), "binary")(_ids()))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Add each text's `packed_ids`, as little-endian unsigned 32-bit integers, and their `decoded` bytes."""
+        codec = self._codec
+
+        def both_ways(text: bytes) -> tuple[bytes, bytes]:
+            ids = codec.value.encode(text)
+            return ids.astype("<u4").tobytes(), codec.value.decode(ids)
+
+        return with_fields(docs, per_row(both_ways, "packed_ids binary, decoded binary")(bytes_of("text")))
+
 
 def _ids() -> Column:
     return F.coalesce(F.col("token_ids").cast("array<int>"), F.array().cast("array<int>"))
