@@ -44,7 +44,7 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     found = link_similar_vectors(frame(spark, [], VECTORS))
-    assert found.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert dict(found.dtypes) == {"vec_id": "bigint", "n_links": "bigint", "component_id": "bigint", "kept": "boolean"}
     assert found.isEmpty()
 
 

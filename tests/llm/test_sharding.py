@@ -37,7 +37,8 @@ def test_shards_are_even_local_and_repeatable(docs):
     assert sum(map(len, shards.values())) == 6000 and max(sizes) < 1.02 * min(sizes)
     spread = Counter(text for text, _ in {(row.text, shard) for shard, rows in shards.items() for row in rows})
     assert [text for text, count in spread.items() if count > 1] == [prose(0, 10)]
-    assert sum(len({(row.lang, row.source) for row in rows if row.text == prose(0, 10)}) for rows in shards.values()) < 25
+    hot_rows = [row for rows in shards.values() for row in rows if row.text == prose(0, 10)]
+    assert len({(row.shard, row.lang, row.source) for row in hot_rows}) < 25
     assert bag(assign_shards(docs.repartition(3), shards=7)) == bag(sharded)
     assert not runs_outside_the_jvm(sharded)
 
@@ -57,7 +58,8 @@ def test_odd_rows(spark):
     docs = with_clashes(frame(spark, rows, DOCUMENTS), "size", "shard", "slot", "lane", "_lane", "_keys", "content")
     shards = by_shard(assign_shards(docs, shards=12))
     assert set(shards) <= set(range(12))
-    assert Counter((row.doc_id, row.size, row.lane, row["_lane"]) for rows in shards.values() for row in rows) == Counter(
+    placed = [row for rows in shards.values() for row in rows]
+    assert Counter((row.doc_id, row.size, row.lane, row["_lane"]) for row in placed) == Counter(
         (key, len((text or "").encode()) + 8, "extra", "extra") for key, text, _, _ in rows
     )
 

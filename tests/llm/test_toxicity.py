@@ -24,7 +24,8 @@ def example(seed):
 @pytest.fixture(scope="module")
 def training(spark):
     examples = [(seed, *example(seed)) for seed in range(1500)]
-    odd_docs, odd_labels = [(None, "blorf"), (2000, None), examples[0][:2]], [(None, 1), (2000, 0), (1, None), (9999, 1)]
+    odd_docs = [(None, "blorf"), (2000, None), examples[0][:2]]
+    odd_labels = [(None, 1), (2000, 0), (1, None), (9999, 1)]
     docs = frame(spark, [row[:2] for row in examples] + odd_docs)
     labels = frame(spark, [(key, toxic) for key, _, toxic in examples] * 2 + odd_labels, LABELS)
     return with_clashes(docs, "label", "toxic", "order"), labels
