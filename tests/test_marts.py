@@ -25,6 +25,7 @@ from wardhouse.sources.schemas import (
     PRESCRIPTIONS,
     SERVICE_ORDERS,
     STAFF,
+    UNIT_RECORDS,
 )
 
 
@@ -102,9 +103,7 @@ def test_census_counts_who_is_there_at_midnight_and_day_cases(hospital):
 def test_only_unresolved_orphans_remain_after_a_repair(hospital):
     hospital.deliver(ORG_UNITS, {"org_id": 5, "locations": [{"location_id": "bed", "census": "1"}]})
     placements = [{"org_id": 5, "location_id": place, "status": "normal"} for place in ("bed", "chair", "bed")]
-    hospital.deliver(
-        ADMISSIONS, {"patient_id": 1, "admission_id": 2, "stays": placements}, {"patient_id": 2, "admission_id": 2}
-    )
+    hospital.deliver(ADMISSIONS, {"patient_id": 1, "stays": placements}, {"patient_id": 2}, admission_id=2, org_id=5)
     encounters = [(1, 2), (1, 2), (2, 1), (1, None)]
     hospital.deliver(
         SERVICE_ORDERS,
@@ -262,10 +261,11 @@ def test_replica_audit_takes_any_list_of_tables(hospital, data_dir):
 
 
 def test_unit_counts_agree_once_the_dimension_is_loaded(hospital):
-    hospital.deliver(ORG_UNITS, {"org_id": 1})
-    assert bag(hospital.run(audits.audit_unit_counts, at("03-01"))) == bag([("all", 1, 0, True)])
+    hospital.deliver(UNIT_RECORDS, {"org_id": 1})
+    days = DayRange(day("03-01"), day("03-01"))
+    assert bag(hospital.run(audits.audit_unit_counts, at("03-01"), days=days)) == bag([(days.first, 1, 0, 1, 0, True)])
     hospital.run(facilities.dim_unit_history, at("03-02"))
-    assert bag(hospital.run(audits.audit_unit_counts, at("03-02"))) == bag([("all", 1, 1, False)])
+    assert bag(hospital.run(audits.audit_unit_counts, at("03-02"), days=days)) == bag([(days.first, 1, 1, 0, 0, False)])
 
 
 @pytest.mark.parametrize(("all_roles", "bridged"), [(False, ["surgeon"]), (True, ["surgeon", "assistant"])])

@@ -9,7 +9,7 @@ from typing import Any
 
 from wardhouse.functions.times import DayRange
 from wardhouse.jobs import JOBS, Job
-from wardhouse.plans.settings import Settings
+from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.session import build_session
 from wardhouse.streaming.arrivals import Arrivals
 
@@ -27,6 +27,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--warehouse", required=True, help="folder in which the tables are kept")
     run.add_argument("--run-time", required=True, type=datetime.fromisoformat, help="local time, without a zone")
     run.add_argument("--since", type=date.fromisoformat, help="derive only the records active from this day on")
+    run.add_argument(
+        "--first-report-day", type=date.fromisoformat, default=DEFAULTS.first_report_day, help="start of daily reports"
+    )
     run.add_argument("--output", help="also write what each job returns to a new Parquet folder in this one")
 
     specific = run.add_argument_group("options for the jobs that take them")
@@ -34,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     specific.add_argument("--months", nargs="+", type=date.fromisoformat, metavar="DAY", help="a day of each pay month")
     specific.add_argument("--slice-days", type=int, help="reload this many days at a time")
     specific.add_argument("--horizon-days", type=int, help="how far back a feed is revised")
+    specific.add_argument("--all-roles", action="store_true", default=None, help="one verified role covers its order")
     specific.add_argument("--replica-dir", help="folder of the replica's extracts")
     specific.add_argument("--workbook-dir", help="folder of uploaded .xlsx files")
     specific.add_argument("--landing-dir", help="folder in which a stream's files arrive")
@@ -43,9 +47,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _job_options(args: argparse.Namespace) -> dict[str, Any]:
     """The job-specific options that were given, under the names of the jobs' parameters."""
-    options = {
-        name: getattr(args, name) for name in ("months", "slice_days", "horizon_days", "replica_dir", "workbook_dir")
-    }
+    plain = ("months", "slice_days", "horizon_days", "all_roles", "replica_dir", "workbook_dir")
+    options = {name: getattr(args, name) for name in plain}
     options["days"] = DayRange(*args.days) if args.days else None
     options["arrivals"] = Arrivals(args.landing_dir, args.every) if args.landing_dir or args.every else None
     return {name: value for name, value in options.items() if value is not None}
@@ -78,7 +81,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         calls = _bind(args.jobs, _job_options(args))
-        settings = Settings(args.warehouse, args.run_time, args.since)
+        settings = Settings(args.warehouse, args.run_time, args.since, args.first_report_day)
     except ValueError as error:
         parser.error(str(error))
 

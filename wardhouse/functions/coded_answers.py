@@ -39,14 +39,20 @@ def labels_by_code(options: ColumnOrName) -> Column:
     return F.map_from_entries(last_entries)
 
 
+def chosen_position(answer: ColumnOrName) -> Column:
+    """The position, from 0, that a single-choice answer picks: its leading digits, or the first without any."""
+    answer = as_column(answer)
+    return F.when(answer.isNotNull(), or_else(first_run(answer, r"\A[0-9]+"), "0"))
+
+
 def label_at_position(answer: ColumnOrName, labels: ColumnOrName) -> Column:
-    """The label that a single-choice answer points to; null beyond the last label.
+    """The label that a single-choice answer points to; null beyond the last label."""
+    return F.get(labels, chosen_position(answer).try_cast("int"))
 
-    The answer's leading digits count positions from 0, and an answer without any picks the first.
-    """
-    answer = as_column(answer)
-    position = or_else(first_run(answer, r"\A[0-9]+"), "0").try_cast("int")
-    return F.when(answer.isNotNull(), F.get(labels, position))
+
+def counted_codes(answer: ColumnOrName) -> Column:
+    """The codes of every `code^number` in an answer."""
+    return _groups(answer, _COUNTED_CHOICE)[0]
 
 
 def decode_choices(

@@ -1,6 +1,6 @@
 """JSON documents held in text columns."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.values import ColumnOrName
@@ -9,12 +9,14 @@ from wardhouse.functions.values import ColumnOrName
 def parse_document(text: ColumnOrName) -> Column:
     """Parse text for `document_field`; the result is null unless the whole text is valid JSON.
 
-    Spark's parser stops after the first value and ignores what follows it. Wrapping the text in an
-    array with a second element makes the parser read all of it.
+    Spark's parser stops after the first value and ignores what follows it. So the text is wrapped in an
+    array that has to end with the text's own digest, which the text cannot supply. Of a repeated key
+    the last value counts; Spark offers that only as a setting of the session.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",true]")))
-    elements = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(elements) == 2, F.get(elements, 0))
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marker = F.sha2(text, 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
+    return F.when(document_field(wrapped, "$[1]") == marker, document_field(wrapped, "$[0]", "variant"))
 
 
 def document_field(document: ColumnOrName, path: str, field_type: str = "string") -> Column:

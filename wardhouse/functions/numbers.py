@@ -1,5 +1,7 @@
 """Numbers that arrive as text. Anything else than the expected form gives null, never an error."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -27,6 +29,21 @@ def _without_half_above_even(text: Column, scale: int) -> Column:
     return F.regexp_replace(text, kept + r"50*\z", "$1")
 
 
+def split_decimal(text: ColumnOrName) -> tuple[Column, Column]:
+    """A plain decimal as its whole part, of up to 38 digits, and the first 18 digits of its fraction, both signed."""
+    text = as_column(text)
+    whole = F.substring_index(text, ".", 1).try_cast(DecimalType(38, 0))
+    fraction = F.regexp_replace(text, r"[0-9]+(\.[0-9]{1,18})?[0-9]*", "0$1").try_cast(DecimalType(18, 18))
+    return F.when(text.rlike(_PLAIN_DECIMAL), whole), F.when(text.rlike(_PLAIN_DECIMAL), fraction)
+
+
+def rounded_sum(whole: Column, fractional: Column) -> Column:
+    """The sum of a whole and a fractional number, rounded half up, where no type could hold it unrounded."""
+    below, rest = whole + F.floor(fractional), F.pmod(fractional, F.lit(1))
+    half = F.lit(Decimal("0.5"))
+    return below + F.when((rest > half) | ((rest == half) & (below >= 0)), 1).otherwise(0)
+
+
 def whole_number(text: ColumnOrName) -> Column:
     """Read text made of digits alone as a bigint."""
     text = as_column(text)

@@ -1,6 +1,8 @@
 """Codes of the hospital's two operational systems, EHR and HIS, and the row tests built on them."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Values of `source_system`.
@@ -10,16 +12,31 @@ HIS = 2
 # Order ids are digits in both systems; those of EHR start with this.
 EHR_ORDER_PREFIX = "00"
 
-# Units (`org_id`). The HIS roots and their direct children run on HIS, all other units on EHR.
-HIS_ROOT_UNITS = (687, 1872, 2418)
-EMERGENCY_OBSERVATION_UNIT = 104
-FORENSIC_UNIT = 429
+# The codes of this site, by the name under which `spark.wardhouse.<name>` sets others, separated by commas.
+# The HIS root units and their direct children run on HIS, all other units on EHR.
+SITE_CODES = {
+    "hisRootUnits": (687, 1872, 2418),
+    "emergencyObservationUnits": (104,),
+    "forensicUnits": (429,),
+    "selfPayPlans": (8,),
+    "corporatePlans": (17,),
+    "nationalInsurancePlans": (71,),
+    "privateInsurancePlans": (10, 11, 35),
+}
+
+
+def has_site_code(column: str, name: str, codes: Sequence[int] | None = None) -> Column:
+    """Whether a column holds one of the given `codes`, or else of the session's site codes of that name."""
+    if codes is None:
+        configured = SparkSession.active().conf.get(f"spark.wardhouse.{name}", None)
+        codes = [int(code) for code in configured.split(",")] if configured else SITE_CODES[name]
+    return F.col(column).isin(*codes)
 
-# Payers (`payplan_id`).
-SELF_PAY = 8
-CORPORATE = 17
-NATIONAL_INSURANCE = 71
-PRIVATE_INSURERS = (10, 11, 35)
+
+def unit_system(his_roots: Sequence[int] | None = None) -> Column:
+    """The system that a unit runs on, by its `org_id` and `parent_id`. A root's grandchild runs on EHR."""
+    is_root, is_child = (has_site_code(column, "hisRootUnits", his_roots) for column in ("org_id", "parent_id"))
+    return F.when(is_root | is_child, HIS).otherwise(EHR)
 
 
 def is_ehr_order() -> Column:
@@ -32,14 +49,19 @@ def order_system() -> Column:
     return F.when(is_ehr_order(), EHR).otherwise(HIS)
 
 
-def is_insured() -> Column:
+def is_insured(plans: Sequence[int] | None = None) -> Column:
     """Whether national insurance pays for the row."""
-    return F.col("payplan_id") == NATIONAL_INSURANCE
+    return has_site_code("payplan_id", "nationalInsurancePlans", plans)
 
 
 def is_self_pay() -> Column:
     """Whether the patient pays for the row."""
-    return F.col("payplan_id") == SELF_PAY
+    return has_site_code("payplan_id", "selfPayPlans")
+
+
+def is_corporate(plans: Sequence[int] | None = None) -> Column:
+    """Whether a company pays for the row."""
+    return has_site_code("payplan_id", "corporatePlans", plans)
 
 
 def insurer_class() -> Column:
@@ -47,9 +69,9 @@ def insurer_class() -> Column:
     return F.when(is_insured(), "BPJS").otherwise("Non BPJS")
 
 
-def scheme_class() -> Column:
+def scheme_class(insured_plans: Sequence[int] | None = None) -> Column:
     """The payer class named after the national insurance scheme, as the insurer writes it."""
-    return F.when(is_insured(), "JKN").otherwise("Non JKN")
+    return F.when(is_insured(insured_plans), "JKN").otherwise("Non JKN")
 
 
 def executive_class() -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from wardhouse.functions.values import ColumnOrName
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.ranking import first_per_key
+from wardhouse.sources.extracts import Extracts
+from wardhouse.sources.schemas import APPOINTMENTS
 
 VISIT_KEY = ("medical_no", "org_id", "visit_day")
 
@@ -22,6 +24,11 @@ def standing_bookings(appointments: DataFrame) -> DataFrame:
     return by_visit_day(appointments.where(F.col("status") == "normal"), "appointment_at")
 
 
+def new_bookings(source: Extracts) -> DataFrame:
+    """The record numbers and units of the appointments in the look-back window, for visits to follow."""
+    return source.touched(APPOINTMENTS, ["medical_no", "org_id"])
+
+
 def with_booking(visits: DataFrame, bookings: DataFrame) -> DataFrame:
     """One row per visit and booking of the same day and unit, as struct `booking`; null for a walk-in."""
     details = F.struct("appointment_id", "appointment_at", "doctor_id", "queue_no", "booking_method", "slot")

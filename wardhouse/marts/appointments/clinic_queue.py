@@ -64,7 +64,8 @@ def fact_clinic_queue(spark: SparkSession, source_dir: str, settings: Settings =
     """
     source, warehouse = settings.open(spark, source_dir)
     update_patient_dimension(source, warehouse)
-    tickets = clinic_tickets(source.recent(ADMISSIONS), STAGED_PATIENTS.active(warehouse), source.current(ORG_UNITS))
+    admissions = source.recent(ADMISSIONS, following=[PATIENT_RECORDS])
+    tickets = clinic_tickets(admissions, STAGED_PATIENTS.active(warehouse), source.current(ORG_UNITS))
     warehouse.stage_and_publish(CLINIC_QUEUE, tickets)
     return warehouse.rows(CLINIC_QUEUE)
 

@@ -10,6 +10,7 @@ from wardhouse.marts.appointments.bookings import (
     VISIT_KEY,
     by_visit_day,
     is_walk_in,
+    new_bookings,
     standing_bookings,
     with_booking,
     with_first_booking,
@@ -151,7 +152,7 @@ def practice_hours(admissions: DataFrame, appointments: DataFrame) -> DataFrame:
 def fact_appointment_queue_ehr(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed the insurer EHR visits with their same-day bookings, queue numbers and eligibility letters."""
     source, warehouse = settings.open(spark, source_dir)
-    admissions = source.recent(ADMISSIONS, whole_groups=["patient_id"])
+    admissions = source.recent(ADMISSIONS, whole_groups=["patient_id"], following=[new_bookings(source)])
     queue = ehr_queue(admissions, source.current(APPOINTMENTS), source.current(ORG_UNITS))
     warehouse.stage_and_publish(EHR_QUEUE, queue)
     return warehouse.rows(EHR_QUEUE)
@@ -160,7 +161,7 @@ def fact_appointment_queue_ehr(spark: SparkSession, source_dir: str, settings: S
 def fact_appointment_queue_his(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed the insurer HIS visits of real patients, each with at most one same-day booking."""
     source, warehouse = settings.open(spark, source_dir)
-    admissions = source.recent(ADMISSIONS)
+    admissions = source.recent(ADMISSIONS, following=[new_bookings(source), PATIENT_RECORDS])
     queue = his_queue(admissions, source.current(APPOINTMENTS), source.current(ORG_UNITS))
     warehouse.stage_and_publish(HIS_QUEUE, screen_patients(queue, source.current(PATIENT_RECORDS, near=admissions)))
     return warehouse.rows(HIS_QUEUE)

@@ -36,17 +36,22 @@ def valid_cards(admissions: DataFrame) -> DataFrame:
     )
 
 
+def due_appointments(appointments: DataFrame, today: date) -> DataFrame:
+    """The live appointments on a day and the next that have a record number."""
+    is_due = DayRange.looking_back(today, 0, -1).covers("appointment_at")
+    return appointments.where(is_due & is_live() & (F.col("medical_no") != ""))
+
+
 def upcoming_appointments(
-    appointments: DataFrame, units: DataFrame, patients: DataFrame, admissions: DataFrame, today: date
+    appointments: DataFrame, units: DataFrame, patients: DataFrame, admissions: DataFrame
 ) -> DataFrame:
-    """Live appointments of real patients on a day and the next; for EHR only the insured ones.
+    """The given appointments of real patients, for EHR only the insured ones, with whom to expect.
 
     EHR bookings often lack the identity and card numbers, so those are filled from the patient's
     record and earlier admissions. A shared record number belongs to its lowest patient id.
     """
     in_ehr = F.col("source_system") == EHR
-    is_due = DayRange.looking_back(today, 0, -1).covers("appointment_at")
-    due = with_unit_system(appointments.where(is_due & is_live() & (F.col("medical_no") != "")), units)
+    due = with_unit_system(appointments, units)
     holders = first_per_key(patients, ["medical_no"], ["patient_id"]).select(
         "medical_no", "patient_id", "is_test", "telecom", F.col("national_id").alias("known_national_id")
     )
@@ -64,6 +69,8 @@ def upcoming_appointments(
 def fact_upcoming_appointments(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the live appointments of the run day and the next, with identity, card and phone numbers."""
     source, warehouse = settings.open(spark, source_dir)
-    tables = map(source.current, (APPOINTMENTS, ORG_UNITS, PATIENT_RECORDS, ADMISSIONS))
-    warehouse.merge(UPCOMING, upcoming_appointments(*tables, settings.run_day))
+    due = due_appointments(source.current(APPOINTMENTS), settings.run_day)
+    patients = source.linked_to(PATIENT_RECORDS, due, by=["medical_no"])
+    admissions = source.linked_to(ADMISSIONS, patients, by=["patient_id"])
+    warehouse.merge(UPCOMING, upcoming_appointments(due, source.current(ORG_UNITS), patients, admissions))
     return warehouse.rows(UPCOMING)

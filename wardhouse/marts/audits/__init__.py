@@ -4,7 +4,6 @@ from wardhouse.marts.audits.completeness import (
     audit_missing_incentives,
     audit_patient_counts,
     audit_replica_table_counts,
-    audit_unit_counts,
 )
 from wardhouse.marts.audits.source_quality import (
     audit_broken_links,
@@ -12,6 +11,7 @@ from wardhouse.marts.audits.source_quality import (
     audit_patient_fields,
     audit_shared_record_numbers,
 )
+from wardhouse.marts.audits.unit_counts import audit_unit_counts
 from wardhouse.marts.audits.volumes import audit_load_metrics, audit_order_volume, audit_stay_volume
 
 __all__ = [

@@ -7,11 +7,13 @@ named (child_table, parent_table, id) AS (
     SELECT 'admissions', 'patient_records', patient_id::VARCHAR FROM encounters
     UNION ALL SELECT 'admissions', 'org_units', org_id::VARCHAR FROM encounters
     UNION ALL SELECT 'appointments', 'patient_records', 'no. ' || medical_no FROM appointments
-    UNION ALL SELECT 'service_orders', 'admissions', patient_id || '/' || admission_id FROM latest_orders
-    UNION ALL SELECT 'service_orders', 'catalog_objects', obj_id FROM latest_orders
-    UNION ALL SELECT 'prescriptions', 'admissions', patient_id || '/' || admission_id FROM prescriptions
-    UNION ALL SELECT 'lab_requests', 'admissions', patient_id || '/' || admission_id FROM requests
-    UNION ALL SELECT 'billing_transactions', 'admissions', patient_id || '/' || admission_id FROM transactions
+        WHERE trim(medical_no, ' ') <> ''
+    UNION ALL SELECT 'service_orders', 'admissions', patient_id || '/' || nullif(admission_id, 0) FROM latest_orders
+    UNION ALL SELECT 'service_orders', 'catalog_objects', obj_id FROM latest_orders WHERE trim(obj_id, ' ') <> ''
+    UNION ALL SELECT 'prescriptions', 'admissions', patient_id || '/' || nullif(admission_id, 0) FROM prescriptions
+    UNION ALL SELECT 'lab_requests', 'admissions', patient_id || '/' || nullif(admission_id, 0) FROM requests
+    UNION ALL SELECT 'billing_transactions', 'admissions', patient_id || '/' || nullif(admission_id, 0)
+        FROM transactions
 ),
 delivered (parent_table, id, is_found) AS (
     SELECT 'patient_records', unnest([patient_id::VARCHAR, 'no. ' || medical_no]), true FROM patient_records

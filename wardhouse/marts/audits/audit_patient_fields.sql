@@ -12,7 +12,7 @@ judged AS (
     SELECT
         field,
         CASE
-            WHEN typed IS NULL THEN 'missing'
+            WHEN coalesce(trim(typed, ' '), '') = '' THEN 'missing'
             WHEN typed = '-' OR regexp_matches(typed, pattern, 'i') THEN 'junk'
             WHEN field = 'postcode' AND typed <> trim(typed, ' ')
                 OR field = 'nationality' AND regexp_matches(typed, '(?i)wni|indo|esia') AND typed <> 'INDONESIA'

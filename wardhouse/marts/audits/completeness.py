@@ -2,14 +2,12 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.values import holds, or_else
 from wardhouse.hospital import is_ehr_order
-from wardhouse.marts.facilities.unit_history import UNITS
 from wardhouse.marts.patients.history import STAGED_PATIENTS
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.sets import numbered_union, union_all
@@ -18,7 +16,7 @@ from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import AUDIT, Table
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.extracts import Extracts
-from wardhouse.sources.schemas import ORG_UNITS, PATIENT_RECORDS, POLLED_TABLES, SERVICE_ORDERS, SourceTable
+from wardhouse.sources.schemas import PATIENT_RECORDS, POLLED_TABLES, SERVICE_ORDERS, SourceTable
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +30,6 @@ PATIENT_COUNTS = Table(
     key=("extract_date", "bucket"),
     layer=AUDIT,
 )
-UNIT_COUNTS = replace(PATIENT_COUNTS, name="unit_counts")
 COUNT_ALERTS = Table(
     "count_alerts",
     "audit_name string, extract_date date, bucket string, source_total bigint, warehouse_total bigint",
@@ -72,11 +69,9 @@ def compare_record_counts(
     return compared.withColumn("difference", F.col("primary_rows") - F.col("replica_rows"))
 
 
-def reconcile_counts(in_source: DataFrame, in_warehouse: DataFrame, created_at: str | None = None) -> DataFrame:
+def reconcile_counts(in_source: DataFrame, in_warehouse: DataFrame, created_at: str) -> DataFrame:
     """Both sides' numbers of records, overall and per day of `created_at`, and whether they are a `mismatch`."""
-    buckets = [F.lit(OVERALL)]
-    if created_at:
-        buckets.append(or_else(F.to_date(created_at).cast("string"), UNDATED))
+    buckets = [F.lit(OVERALL), or_else(F.to_date(created_at).cast("string"), UNDATED)]
     sides = {"source_total": in_source, "warehouse_total": in_warehouse}
     bucket = F.explode(F.array(*buckets)).alias("bucket")
     tallies = [rows.select(bucket, F.lit(1).alias(name)) for name, rows in sides.items()]
@@ -91,10 +86,15 @@ def log_reconciliation(warehouse: Warehouse, table: Table, counts: DataFrame) ->
     run_day = F.lit(warehouse.run_time.date())
     warehouse.merge(table, counts.withColumn("extract_date", run_day))
     logged = warehouse.rows(table).where(F.col("extract_date") == run_day)
+    raise_alerts(warehouse, table, logged)
+    return logged.drop("extract_date")
+
+
+def raise_alerts(warehouse: Warehouse, table: Table, logged: DataFrame) -> None:
+    """Add an alert row for each mismatch in an audit's log that has none yet."""
     mismatches = logged.where("mismatch").withColumn("audit_name", F.lit(table.name))
     if alerts := warehouse.append(COUNT_ALERTS, mismatches, once_per=COUNT_ALERTS.schema.names):
         log.warning("%s: %d new mismatches, listed in %s", table.location, alerts, COUNT_ALERTS.location)
-    return logged.drop("extract_date")
 
 
 def audit_replica_table_counts(
@@ -117,13 +117,6 @@ def audit_patient_counts(spark: SparkSession, source_dir: str, settings: Setting
     return log_reconciliation(warehouse, PATIENT_COUNTS, counts)
 
 
-def audit_unit_counts(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Reconcile the source's units with the stored dimension's active rows, and raise an alert on a mismatch."""
-    source, warehouse = settings.open(spark, source_dir)
-    counts = reconcile_counts(source.current(ORG_UNITS), UNITS.active(warehouse))
-    return log_reconciliation(warehouse, UNIT_COUNTS, counts)
-
-
 def audit_missing_incentives(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the paid HIS orders that never reached the incentive mart, so that no clinician goes unpaid."""
     source, warehouse = settings.open(spark, source_dir)

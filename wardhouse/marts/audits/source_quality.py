@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardhouse.functions.values import DASH, or_zero
+from wardhouse.functions.values import DASH, blank_to_null, or_zero
 from wardhouse.marts.patients.demographics import CLEANSING_RULES
 from wardhouse.operators.joins import flag_key, lookup
 from wardhouse.operators.polls import POLLED_AT
@@ -36,6 +36,9 @@ class Link:
     on: tuple[str, ...]
 
 
+# What the source systems write, besides null, where a record points to nothing. Blank text counts as empty.
+NONE_VALUES = {"admission_id": "0", "medical_no": "", "obj_id": ""}
+
 LINKS = (
     Link(ADMISSIONS, PATIENT_RECORDS, ("patient_id",)),
     Link(ADMISSIONS, ORG_UNITS, ("org_id",)),
@@ -53,6 +56,8 @@ CREATION_TIMES = {ADMISSIONS: "admitted_at", SERVICE_ORDERS: "created_at", LAB_R
 
 def link_health(children: DataFrame, parents: DataFrame, on: Sequence[str]) -> DataFrame:
     """One row: how many children name a parent, how many of those name a missing one, and how many are missing."""
+    for name in NONE_VALUES.keys() & on:
+        children = children.where(F.trim(name) != NONE_VALUES[name])
     named = children.dropna(subset=on).groupBy(*on).agg(F.count("*").alias("records"))
     is_missing = ~F.col("is_found")
     return flag_key(named, parents, on, "is_found").agg(
@@ -69,7 +74,7 @@ def delivery_delays(polls: DataFrame, key: Sequence[str], created_at: str) -> Da
 
 
 def field_quality(patients: DataFrame) -> DataFrame:
-    """Per hand-typed field: how many values are missing, are junk, get respelled by cleansing, or are fine."""
+    """Per hand-typed field: how many values are null or blank, are junk, get respelled by cleansing, or are fine."""
     fields = [name for name in CLEANSING_RULES if name in patients.columns]
     pairs = [
         F.struct(
@@ -77,12 +82,13 @@ def field_quality(patients: DataFrame) -> DataFrame:
         )
         for name in fields
     ]
-    is_junk, is_respelled = F.col("clean") == DASH, F.col("clean") != F.col("typed")
+    is_missing = blank_to_null("typed").isNull()
+    is_junk, is_respelled = F.when(~is_missing, F.col("clean") == DASH), F.col("clean") != F.col("typed")
     return (
         patients.select(F.inline(F.array(*pairs)))
         .groupBy("field")
         .agg(
-            F.count_if(F.isnull("typed")).alias("missing"),
+            F.count_if(is_missing).alias("missing"),
             F.count_if(is_junk).alias("junk"),
             F.count_if(~is_junk & is_respelled).alias("respelled"),
             F.count_if(~is_junk & ~is_respelled).alias("fine"),

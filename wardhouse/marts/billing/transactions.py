@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.values import first_match
-from wardhouse.hospital import CORPORATE, PRIVATE_INSURERS, is_insured, is_self_pay
+from wardhouse.hospital import has_site_code, is_corporate, is_insured, is_self_pay
 from wardhouse.marts.patients.screening import screen_patients
 from wardhouse.operators.joins import lookup
 from wardhouse.plans.settings import DEFAULTS, Settings
@@ -50,13 +50,13 @@ def _segment_of_transaction() -> Column:
     """Seven payer segments for each of the two patient types, and one for ancillary work sold to companies."""
     ledger, company = F.col("ledger"), F.col("company_id")
     insured_ledger, his_ledger = ledger == "ehr_insured", ledger == "his"
-    corporate = his_ledger & (F.col("payplan_id") == CORPORATE)
+    corporate = his_ledger & is_corporate()
     guaranteed = corporate & F.col("payer_kind").isin(*GUARANTOR_SHARES) & (company != 0)
     by_insurer = F.col("company_type").rlike(r"(?i)\Aasuransi\z")
     care_rules = [
         ((ledger == "ehr_self") & is_self_pay(), _segment("umum", "reguler")),
         (insured_ledger & is_insured(), _segment("jkn", "reguler")),
-        (insured_ledger & F.col("payplan_id").isin(*PRIVATE_INSURERS), _segment("asuransi", "reguler")),
+        (insured_ledger & has_site_code("payplan_id", "privateInsurancePlans"), _segment("asuransi", "reguler")),
         (insured_ledger & ~is_self_pay(), _segment("perusahaan", "reguler")),
         (guaranteed & by_insurer, _segment("asuransi", "eksekutif")),
         (guaranteed & ~by_insurer, _segment("perusahaan", "eksekutif")),
@@ -79,7 +79,7 @@ def revenue_segments(transactions: DataFrame, admissions: DataFrame) -> DataFram
 
 def invoice_statuses(transactions: DataFrame, admissions: DataFrame) -> DataFrame:
     """Corporate HIS transactions with how far their collection has come. A payment counts even without an invoice."""
-    corporate = transactions.where((F.col("ledger") == "his") & (F.col("payplan_id") == CORPORATE))
+    corporate = transactions.where((F.col("ledger") == "his") & is_corporate())
     stages = [(F.isnotnull("payment_id"), PAID), (F.isnotnull("invoice_id"), INVOICED)]
     tracked = corporate.withColumn("invoice_status", first_match(stages, default=NOT_INVOICED))
     return lookup(tracked, admissions.select(*ENCOUNTER, "admitted_at"), ENCOUNTER)
@@ -88,7 +88,7 @@ def invoice_statuses(transactions: DataFrame, admissions: DataFrame) -> DataFram
 def fact_revenue_segments(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Assign every transaction on a final bill to one of fifteen revenue segments."""
     source, warehouse = settings.open(spark, source_dir)
-    transactions = source.recent(BILLING_TRANSACTIONS)
+    transactions = source.recent(BILLING_TRANSACTIONS, following=[ADMISSIONS])
     warehouse.merge(REVENUE_SEGMENTS, revenue_segments(transactions, source.current(ADMISSIONS, near=transactions)))
     return warehouse.rows(REVENUE_SEGMENTS)
 
@@ -96,7 +96,7 @@ def fact_revenue_segments(spark: SparkSession, source_dir: str, settings: Settin
 def fact_invoice_status(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Track whether each corporate HIS transaction is not yet invoiced, invoiced or paid."""
     source, warehouse = settings.open(spark, source_dir)
-    transactions = source.recent(BILLING_TRANSACTIONS)
+    transactions = source.recent(BILLING_TRANSACTIONS, following=[ADMISSIONS, PATIENT_RECORDS])
     patients = source.current(PATIENT_RECORDS, near=transactions)
     statuses = invoice_statuses(transactions, source.current(ADMISSIONS, near=transactions))
     screened = screen_patients(statuses, patients, "patient_name", "medical_no", numbered=True)

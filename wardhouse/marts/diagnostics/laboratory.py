@@ -66,7 +66,7 @@ def lab_results(observations: DataFrame, requests: DataFrame) -> DataFrame:
 def fact_lab_order(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load laboratory request lines with test name, terminology code and the units involved."""
     source, warehouse = settings.open(spark, source_dir)
-    requests = source.recent(LAB_REQUESTS)
+    requests = source.recent(LAB_REQUESTS, following=[ADMISSIONS, PATIENT_RECORDS])
     admissions, patients = source.current(ADMISSIONS, near=requests), source.current(PATIENT_RECORDS, near=requests)
     orders = lab_orders(requests, source.current(CATALOG_OBJECTS), admissions, source.current(ORG_UNITS))
     warehouse.stage_and_publish(LAB_ORDERS, screen_patients(orders, patients, "medical_no", numbered=True))
@@ -76,8 +76,9 @@ def fact_lab_order(spark: SparkSession, source_dir: str, settings: Settings = DE
 def fact_lab_result(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load laboratory results as last corrected, each linked to its request and patient."""
     source, warehouse = settings.open(spark, source_dir)
-    observations = source.recent_rows(OBSERVATIONS, whole_groups=[*ENCOUNTER, "obj_id"])
+    news = [source.touched(LAB_REQUESTS, ENCOUNTER), PATIENT_RECORDS]
+    observations = source.recent_rows(OBSERVATIONS, whole_groups=[*ENCOUNTER, "obj_id"], following=news)
     patients = source.current(PATIENT_RECORDS, near=observations)
-    results = lab_results(observations, source.current(LAB_REQUESTS))
+    results = lab_results(observations, source.current(LAB_REQUESTS, near=observations, by=ENCOUNTER))
     warehouse.stage_and_publish(LAB_RESULTS, screen_patients(results, patients, "medical_no"))
     return warehouse.rows(LAB_RESULTS)

@@ -94,11 +94,11 @@ def billed_requests(requests: DataFrame, candidates: DataFrame) -> DataFrame:
 def fact_pathology_order(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load approved pathology requests with their billing: from HIS, else insured EHR, else self-paid EHR."""
     source, warehouse = settings.open(spark, source_dir)
-    orders, transactions = source.current(SERVICE_ORDERS), source.current(BILLING_TRANSACTIONS)
-    lines = source.recent(LAB_REQUESTS, whole_groups=["form_number", "obj_id"])
-    with (
-        spooled(approved_requests(lines, source.current(CATALOG_OBJECTS))) as requests,
-        spooled(candidate_transactions(requests, orders, transactions)) as candidates,
-    ):
-        warehouse.merge(PATHOLOGY_ORDERS, billed_requests(requests, candidates))
+    rebilled = source.touched(SERVICE_ORDERS, ENCOUNTER, [source.touched(BILLING_TRANSACTIONS, ["billing_id"])])
+    lines = source.recent(LAB_REQUESTS, whole_groups=["form_number", "obj_id"], following=[rebilled])
+    with spooled(approved_requests(lines, source.current(CATALOG_OBJECTS))) as requests:
+        orders = source.current(SERVICE_ORDERS, near=requests, by=ENCOUNTER)
+        transactions = source.current(BILLING_TRANSACTIONS, near=orders, by=["billing_id"])
+        with spooled(candidate_transactions(requests, orders, transactions)) as candidates:
+            warehouse.merge(PATHOLOGY_ORDERS, billed_requests(requests, candidates))
     return warehouse.rows(PATHOLOGY_ORDERS)

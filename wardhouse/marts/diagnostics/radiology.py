@@ -14,15 +14,16 @@ RADIOLOGY_REPORTS = Table(
     "fact_radiology_report",
     """report_id bigint, medical_no string, modality string, order_id string, obj_id string,
     ordered_at timestamp_ntz, reported_at timestamp_ntz, report_text string, observer_id string,
-    is_addendum string""",
-    key=("report_id",),
+    is_addendum string, report_digest string""",
+    key=("report_digest",),
 )
 
 
 def radiology_reports(observations: DataFrame) -> DataFrame:
     """One row per distinct report, under the id of its last copy.
 
-    The letters of an accession number name the modality and its digits the order.
+    The letters of an accession number name the modality and its digits the order. The `report_digest`
+    of everything that copies share stays the same when a report is resent under a new id.
     """
     copies = observations.where(F.col("feed") == "radiology").groupBy(
         format_record_no("report.mrn").alias("medical_no"),
@@ -35,8 +36,10 @@ def radiology_reports(observations: DataFrame) -> DataFrame:
         "report.observer_id",
         "report.addendum_observer_id",
     )
-    return copies.agg(F.max("obs_id").alias("report_id")).withColumns(
+    reports = copies.agg(F.max("obs_id").alias("report_id"))
+    return reports.withColumns(
         {
+            "report_digest": F.sha2(F.to_json(F.struct(*reports.drop("report_id").columns)), 256),
             "observer_id": F.coalesce("observer_id", "addendum_observer_id"),
             "is_addendum": yes_if(F.isnotnull("addendum_observer_id")),
         }
@@ -48,4 +51,4 @@ def fact_radiology_report(spark: SparkSession, source_dir: str, settings: Settin
     source, warehouse = settings.open(spark, source_dir)
     observations = source.recent_rows(OBSERVATIONS, whole_groups=["order_ref", "obj_id"])
     warehouse.stage_and_publish(RADIOLOGY_REPORTS, radiology_reports(observations))
-    return warehouse.rows(RADIOLOGY_REPORTS)
+    return warehouse.rows(RADIOLOGY_REPORTS).drop("report_digest")

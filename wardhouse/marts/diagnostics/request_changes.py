@@ -39,7 +39,7 @@ PREVIEW_ROWS = 2
 def load_request_states(source: Extracts, warehouse: Warehouse) -> int:
     """Merge the recent request polls in order, and return how many of their rows were skipped."""
     polls = source.recent_rows(LAB_REQUESTS).select(*LINE_KEY, POLLED_AT, "status", "order_id")
-    stored = warehouse.read_for(REQUEST_STATES, polls)
+    stored = warehouse.read_for_polls(REQUEST_STATES, polls, F.col(LAST_POLLED_AT))
     changes = lifecycle_polls(stored, polls, LINE_KEY, "order_id", F.col("status") == "new")
     refusals = Observation()
     warehouse.apply(REQUEST_STATES, changes.observe(refusals, F.sum(NEWLY_REFUSED).alias("rows")))

@@ -1,29 +1,94 @@
 """The history of the hospital's units."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardhouse.functions.times import moment
-from wardhouse.operators.polls import POLLED_AT
+from wardhouse.functions.values import holds
+from wardhouse.hospital import unit_system
+from wardhouse.operators.joins import flag_key, lookup
+from wardhouse.operators.polls import POLLED_AT, SCD_END, SCD_START
+from wardhouse.operators.sets import union_all
 from wardhouse.plans.dimensions import VERSION_COLUMNS, Dimension
 from wardhouse.plans.settings import DEFAULTS, Settings
-from wardhouse.plans.tables import Table
-from wardhouse.sources.schemas import ORG_UNITS
+from wardhouse.plans.tables import STAGING, Table, columns
+from wardhouse.plans.warehouse import Warehouse
+from wardhouse.sources.extracts import Extracts
+from wardhouse.sources.schemas import UNIT_RECORDS
+from wardhouse.storage.folders import spooled
+
+_OWN_STATE = "org_id bigint, org_name string, kind string, parent_id bigint, is_live boolean"
+_ATTRIBUTES = columns("org_name, kind, parent_id, parent_name, source_system")
 
+# What the register said of each unit itself, from which the versions that depend on a parent are derived.
+UNIT_STATES = Dimension(
+    Table("unit_states", f"{_OWN_STATE}, {VERSION_COLUMNS}", key=("org_id", SCD_START), layer=STAGING),
+    record_key=UNIT_RECORDS.key,
+)
+# The time for which a unit is deleted is stored as a version that is not live, which `unit_versions` hides.
 UNITS = Dimension(
     Table(
         "dim_unit",
-        f"unit_sk bigint, org_id bigint, parent_id bigint, org_name string, kind string, {VERSION_COLUMNS}",
+        f"unit_sk bigint, {_OWN_STATE}, parent_name string, source_system int, {VERSION_COLUMNS}",
         key=("unit_sk",),
     ),
-    record_key=ORG_UNITS.key,
-    tracked=("parent_id", "org_name", "kind"),
+    record_key=UNIT_RECORDS.key,
     surrogate="unit_sk",
 )
 
 
-def dim_unit_history(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep a type-2 unit dimension. The extract has no history, so each run counts as one poll."""
+def unit_polls(records: DataFrame) -> DataFrame:
+    """The polls of the unit register, with whether the unit `is_live`, which it is unless deleted."""
+    is_live = ~holds(F.col("status") == "deleted")
+    return records.select("org_id", POLLED_AT, "org_name", "kind", "parent_id", is_live.alias("is_live"))
+
+
+def effective_polls(units: DataFrame, states: DataFrame, his_roots: Sequence[int] | None) -> DataFrame:
+    """The attributes of some `units` at every time when their own state or their parent's changed."""
+    parents = states.select(
+        F.col("org_id").alias("parent_id"),
+        F.when(F.col("is_live"), F.col("org_name")).alias("parent_name"),
+        F.col(SCD_START).alias("parent_start"),
+        F.col(SCD_END).alias("parent_end"),
+    )
+    overlaps = (
+        lookup(units, parents, ["parent_id"], required=True)
+        .withColumn(SCD_START, F.greatest(SCD_START, "parent_start"))
+        .where(~holds(F.col(SCD_START) >= F.least(SCD_END, "parent_end")))
+    )
+    return (
+        union_all([units, overlaps])
+        .groupBy("org_id", F.col(SCD_START).alias(POLLED_AT), "org_name", "kind", "parent_id", "is_live")
+        .agg(F.max("parent_name").alias("parent_name"))
+        .withColumn("source_system", unit_system(his_roots))
+        .withColumns({name: F.when(F.col("is_live"), F.col(name)) for name in _ATTRIBUTES})
+    )
+
+
+def update_unit_dimension(source: Extracts, warehouse: Warehouse, his_roots: Sequence[int] | None = None) -> None:
+    """Merge the recent polls into the dimension, deriving again only the polled units and their children."""
+    polls = unit_polls((source if warehouse.has(UNITS.table) else source.starting(None)).recent_rows(UNIT_RECORDS))
+    UNIT_STATES.load(warehouse, polls)
+    states = warehouse.rows(UNIT_STATES.table)
+    flagged = flag_key(flag_key(states, polls, ["org_id"], "polled"), polls, {"org_id": "parent_id"}, "parent_polled")
+    with spooled(effective_polls(flagged.where("polled OR parent_polled"), states, his_roots)) as changes:
+        UNITS.load(warehouse, changes, replayed=True)
+
+
+def unit_versions(warehouse: Warehouse) -> DataFrame:
+    """The versions of the unit dimension. A deleted unit has no active one."""
+    return warehouse.rows(UNITS.table).where("is_live").drop("is_live")
+
+
+def dim_unit_history(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, his_roots: Sequence[int] | None = None
+) -> DataFrame:
+    """Keep the type-2 unit dimension, in which renaming a parent versions its children and deleting closes a unit.
+
+    `his_roots` are the units that run on HIS with their direct children; by default the site's.
+    """
     source, warehouse = settings.open(spark, source_dir)
-    units = source.current(ORG_UNITS).select(*UNITS.record_key, *UNITS.tracked)
-    UNITS.load(warehouse, units.withColumn(POLLED_AT, moment(settings.run_time)))
-    return warehouse.rows(UNITS.table)
+    for extracts, target in settings.instalments(source, warehouse, UNITS.table):
+        update_unit_dimension(extracts, target, his_roots)
+    return unit_versions(warehouse).select("org_id", SCD_START, "unit_sk", *_ATTRIBUTES, SCD_END, "scd_active")

@@ -1,25 +1,28 @@
 """Lookups on hospital units."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.hospital import EHR, HIS, HIS_ROOT_UNITS
+from wardhouse.hospital import unit_system
 from wardhouse.operators.joins import lookup
 
 
-def with_unit_system(rows: DataFrame, units: DataFrame, *unit_columns: str) -> DataFrame:
-    """The rows in a known unit, with the `source_system` that the unit runs on.
-
-    HIS covers its root units and their direct children only; a grandchild runs on EHR.
-    """
-    runs_his = F.col("org_id").isin(*HIS_ROOT_UNITS) | F.col("parent_id").isin(*HIS_ROOT_UNITS)
-    systems = units.select("org_id", F.when(runs_his, HIS).otherwise(EHR).alias("source_system"), *unit_columns)
+def with_unit_system(
+    rows: DataFrame, units: DataFrame, *unit_columns: str, his_roots: Sequence[int] | None = None
+) -> DataFrame:
+    """The rows in a known unit, with the `source_system` that the unit runs on."""
+    systems = units.select("org_id", unit_system(his_roots).alias("source_system"), *unit_columns)
     return lookup(rows, systems, ["org_id"], required=True)
 
 
-def in_system(rows: DataFrame, units: DataFrame, system: int, *unit_columns: str) -> DataFrame:
+def in_system(
+    rows: DataFrame, units: DataFrame, system: int, *unit_columns: str, his_roots: Sequence[int] | None = None
+) -> DataFrame:
     """The rows in a unit that runs on one system."""
-    return with_unit_system(rows, units, *unit_columns).where(F.col("source_system") == system).drop("source_system")
+    placed = with_unit_system(rows, units, *unit_columns, his_roots=his_roots)
+    return placed.where(F.col("source_system") == system).drop("source_system")
 
 
 def in_units_of_kind(rows: DataFrame, units: DataFrame, *kinds: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The procedure tariffs handed back to the payroll system, which may already have paid on them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.hospital import is_ehr_order, is_insured
@@ -21,24 +21,33 @@ PROCEDURE_TARIFFS = Table(
 STALE_TARIFFS = Table("stale_procedure_tariffs", PROCEDURE_TARIFFS.columns, layer=AUDIT)
 
 
-def procedure_tariffs(orders: DataFrame, catalog: DataFrame, *, all_roles: bool = False) -> DataFrame:
-    """The whole-number tariff per order and kind of verified role, halves going to the even number.
+def verified_lines() -> Column:
+    """The order's lines in the incentive mart that payroll has verified."""
+    return F.filter("mart_lines", lambda line: line["verified_at"].isNotNull())
+
 
-    An EHR service must be on the insurer's price list, whose price stands in for a tariff of 0. Some
-    wings verify an order as a whole; with `all_roles`, one verified line covers all its roles.
+def with_procedure_tariff(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Orders with their tariff as the whole number `proc_tariff`, halves going to the even number.
+
+    An EHR service has none unless it is on the insurer's price list, whose price stands in for a tariff of 0.
     """
     insured_prices = list_prices(catalog).where(is_insured()).drop("payplan_id").withColumn("is_listed", F.lit(True))
     tariff = F.when(is_ehr_order() & (F.col("tariff") == 0), F.col("list_tariff")).otherwise(F.col("tariff"))
-    verified = F.filter("mart_lines", lambda line: line["verified_at"].isNotNull())
+    payable = F.when(~is_ehr_order() | F.col("is_listed"), F.bround(tariff).cast("bigint"))
+    return lookup(orders, insured_prices, ["obj_id"]).withColumn("proc_tariff", payable)
+
+
+def procedure_tariffs(orders: DataFrame, catalog: DataFrame, *, all_roles: bool = False) -> DataFrame:
+    """The procedure tariff per order and kind of verified role.
+
+    Some wings verify an order as a whole; with `all_roles`, one verified line covers all its roles.
+    """
+    verified = verified_lines()
     if all_roles:
         verified_roles = F.when(F.size(verified) > 0, F.col("order_roles"))
     else:
         verified_roles = F.filter("order_roles", lambda role: F.array_contains(verified["role_no"], role["role_no"]))
-    priced = (
-        lookup(orders, insured_prices, ["obj_id"])
-        .where((~is_ehr_order() | F.col("is_listed")) & tariff.isNotNull())
-        .withColumn("proc_tariff", F.bround(tariff).cast("bigint"))
-    )
+    priced = with_procedure_tariff(orders, catalog).where(F.isnotnull("proc_tariff"))
     roles = each_entry(priced, F.array_distinct(verified_roles["role_obj_id"]), "role_obj_id")
     return roles.select(*PROCEDURE_TARIFFS.key, "proc_tariff")
 

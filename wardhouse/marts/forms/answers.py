@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.values import holds
 from wardhouse.operators.ranking import first_per_key
 from wardhouse.sources.extracts import Extracts
-from wardhouse.sources.schemas import ENCOUNTER, OBSERVATIONS
+from wardhouse.sources.schemas import ENCOUNTER, OBSERVATIONS, PATIENT_RECORDS
 
 ANSWER_KEY = ("order_ref", "obj_id")
 
@@ -30,5 +30,6 @@ def corrected_answers(observations: DataFrame, *panels: int) -> DataFrame:
 
 
 def recent_answers(source: Extracts, panel: int) -> DataFrame:
-    """The `corrected_answers` that were given or corrected in the look-back window."""
-    return corrected_answers(source.recent_rows(OBSERVATIONS, whole_groups=ANSWER_KEY), panel)
+    """The `corrected_answers` that were given or corrected in the look-back window, or whose patient was polled."""
+    observations = source.recent_rows(OBSERVATIONS, whole_groups=ANSWER_KEY, following=[PATIENT_RECORDS])
+    return corrected_answers(observations, panel)

@@ -3,26 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.functions.coded_answers import chosen_position, counted_codes, label_at_position
 from wardhouse.functions.text import tokens
-from wardhouse.marts.forms import radiotherapy, urology
+from wardhouse.functions.values import first_match
+from wardhouse.marts.forms import pathology, radiotherapy, urology
 from wardhouse.marts.forms.answers import asks, corrected_answers
-from wardhouse.marts.forms.options import option_dictionary
-from wardhouse.operators.joins import lacking_key
+from wardhouse.marts.forms.options import with_options
 from wardhouse.operators.nested import each_entry
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.sources.schemas import CATALOG_OBJECTS, OBSERVATIONS
 
-# The questions that are answered with a list of codes, perhaps followed by a note.
+DECODED_PANELS = (pathology.PATHOLOGY_PANEL, radiotherapy.RADIOTHERAPY_PANEL, urology.UROLOGY_PANEL)
+
+# The decoded questions: answered with a position, or with a list of codes that a note may follow.
+POSITION_QUESTIONS = (
+    *pathology.SINGLE_CHOICE,
+    pathology.CHOICE_WITH_REMARK,
+    *radiotherapy.SINGLE_CHOICE,
+    urology.SINGLE_CHOICE,
+)
 CODE_LIST_QUESTIONS = (*radiotherapy.GRADED_CHOICES, *urology.MULTIPLE_CHOICE, urology.CHOICES_WITH_NOTE)
+DECODED_QUESTIONS = (*POSITION_QUESTIONS, *CODE_LIST_QUESTIONS, pathology.COUNTED_CHOICES)
 
 
 def unknown_codes(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per question and code that it does not offer, the number of `forms` on which the code was chosen."""
-    code_lists = observations.where(asks(*CODE_LIST_QUESTIONS))
-    answers = corrected_answers(code_lists, radiotherapy.RADIOTHERAPY_PANEL, urology.UROLOGY_PANEL)
-    codes = F.array_distinct(F.array_remove(tokens(F.substring_index("value", "^", 1), "|"), ""))
-    chosen = each_entry(answers, codes, "option_code").groupBy("obj_id", "option_code").agg(F.count("*").alias("forms"))
-    return lacking_key(chosen, option_dictionary(catalog), ["obj_id", "option_code"])
+    """Per question and code or position that it has no label for, the number of `forms` on which that was chosen."""
+    answers = corrected_answers(observations.where(asks(*DECODED_QUESTIONS)), *DECODED_PANELS)
+    listed = F.array_remove(tokens(F.substring_index("value", "^", 1), "|"), "")
+    codes = F.when(asks(pathology.COUNTED_CHOICES), counted_codes("value")).otherwise(listed)
+    beyond_the_labels = ~F.col("is_long") & F.isnotnull("value") & label_at_position("value", "labels").isNull()
+    unknown = first_match(
+        [(asks(*POSITION_QUESTIONS), F.when(beyond_the_labels, F.array(chosen_position("value"))))],
+        default=F.filter(F.array_distinct(codes), lambda code: F.try_element_at("by_code", code).isNull()),
+    )
+    chosen = each_entry(with_options(answers, catalog, DECODED_QUESTIONS), unknown, "option_code")
+    return chosen.groupBy("obj_id", "option_code").agg(F.count("*").alias("forms"))
 
 
 def form_unknown_codes(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

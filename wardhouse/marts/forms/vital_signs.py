@@ -45,7 +45,7 @@ def latest_body_mass(observations: DataFrame) -> DataFrame:
 def fact_bmi(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the last recorded body mass index of each real patient's encounter. It is read, never calculated."""
     source, warehouse = settings.open(spark, source_dir)
-    observations = source.recent_rows(OBSERVATIONS)
+    observations = source.recent_rows(OBSERVATIONS, whole_groups=ENCOUNTER, following=[PATIENT_RECORDS])
     patients = source.current(PATIENT_RECORDS, near=observations)
     warehouse.stage_and_publish(BODY_MASS, screen_patients(latest_body_mass(observations), patients, numbered=True))
     return warehouse.rows(BODY_MASS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.times import DayRange
 from wardhouse.functions.values import first_match
 from wardhouse.operators.joins import lookup
+from wardhouse.operators.sets import union_all
 from wardhouse.plans.tables import FEEDS, IS_SENT, Table
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.storage.folders import spooled
@@ -24,7 +25,8 @@ class DailyFeed:
 
     It counts events, or the `distinct` values of one column among them. The first load takes all
     days. Later ones count again only from `horizon_days` before the run day, which may differ by
-    category, and only a count that is new or has changed becomes unsent.
+    category, and only a count that is new or has changed becomes unsent. A count whose events have
+    all gone is corrected to 0, unless the feed `keeps_vanished` counts.
     """
 
     name: str
@@ -32,6 +34,7 @@ class DailyFeed:
     horizon_days: int | Mapping[str, int]
     split_by: str | None = None
     distinct: str | None = None
+    keeps_vanished: bool = False
 
     @cached_property
     def table(self) -> Table:
@@ -53,16 +56,19 @@ class DailyFeed:
         dated = events.where(F.isnotnull(self.event_time)).withColumn(DAY, F.to_date(self.event_time))
         return dated.groupBy(*self.table.key).agg(total.alias(TOTAL))
 
-    def revise(self, warehouse: Warehouse, counts: DataFrame) -> DataFrame:
-        """Merge the counts that this run may revise, and return the feed with its sent flags."""
+    def revise(self, warehouse: Warehouse, counts: DataFrame, days: DayRange | None = None) -> DataFrame:
+        """Merge the counts of `days`, by default those in the horizon, and return the feed with its sent flags."""
         if warehouse.has(self.table):
-            counts = counts.where(self._in_horizon(warehouse))
+            if not self.keeps_vanished:
+                zeros = warehouse.rows(self.table).withColumn(TOTAL, F.lit(0))
+                counts = union_all([counts, zeros]).groupBy(*self.table.key).agg(F.max(TOTAL).alias(TOTAL))
+            counts = counts.where(days.covers(DAY) if days else self._in_horizon(warehouse))
         warehouse.publish(self.table, counts)
         return warehouse.rows(self.table, IS_SENT)
 
-    def refresh(self, warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    def refresh(self, warehouse: Warehouse, events: DataFrame, days: DayRange | None = None) -> DataFrame:
         """Count the events and `revise` the feed."""
-        return self.revise(warehouse, self.count(events))
+        return self.revise(warehouse, self.count(events), days)
 
     def _in_horizon(self, warehouse: Warehouse) -> Column:
         if isinstance(self.horizon_days, int):

@@ -71,11 +71,12 @@ def kpi_inpatients_by_class(
 ) -> DataFrame:
     """Feed daily counts of inpatients per ward class; one who changes class counts in both that day.
 
-    The first load covers `days`, by default the run's report days, and later ones the feed's horizon.
+    A run counts `days`: by default all report days at first, and from then on the feed's horizon.
     """
     source, warehouse = settings.open(spark, source_dir)
     if days is None:
         horizon = DayRange.looking_back(settings.run_day, INPATIENT_HORIZON_DAYS, 1)
-        days = horizon if warehouse.has(INPATIENTS_BY_CLASS.table) else settings.report_days
+        every_day = replace(settings, since=None).report_days(settings.yesterday)
+        days = horizon if warehouse.has(INPATIENTS_BY_CLASS.table) else every_day
     stays = ward_days(_live_admissions(source), source.current(ORG_UNITS), days)
-    return INPATIENTS_BY_CLASS.refresh(warehouse, stays)
+    return INPATIENTS_BY_CLASS.refresh(warehouse, stays, days)

@@ -58,10 +58,11 @@ def indicator_outbox_refresh(
 ) -> DataFrame:
     """Refresh the daily laboratory feed within a horizon, so that only new or corrected days are sent again.
 
-    Returns the feed with each day's sent flag and the time of its last correction.
+    A day without any order left stays as it was sent. Returns the feed with each day's sent flag and
+    the time of its last correction.
     """
     source, warehouse = settings.open(spark, source_dir)
-    feed = replace(LAB_SERVICES, horizon_days=horizon_days)
+    feed = replace(LAB_SERVICES, horizon_days=horizon_days, keeps_vanished=True)
     feed.refresh(warehouse, unit_orders(source, feed.needed_events(warehouse), "lab"))
     return warehouse.rows(feed.table, IS_SENT, UPDATE_STAMP)
 

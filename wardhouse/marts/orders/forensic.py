@@ -1,14 +1,14 @@
 """The work of the forensic unit."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardhouse.functions.times import DayRange
-from wardhouse.hospital import FORENSIC_UNIT
+from wardhouse.hospital import has_site_code
 from wardhouse.operators.joins import lookup
 from wardhouse.plans.settings import DEFAULTS, Settings
-from wardhouse.plans.tables import Table
+from wardhouse.plans.tables import Table, columns
 from wardhouse.sources.schemas import ADMISSIONS, CATALOG_OBJECTS, ENCOUNTER, ORG_UNITS, PATIENT_RECORDS, SERVICE_ORDERS
+from wardhouse.storage.folders import spooled
 
 FORENSIC_ORDERS = Table(
     "fact_forensic_order",
@@ -19,6 +19,8 @@ FORENSIC_ORDERS = Table(
 
 RELOADED_DAYS = 14
 
+_ORDER_COLUMNS = columns("order_id, patient_id, admission_id, ordered_at, org_id, obj_id, status, paid")
+
 
 def describe_orders(
     orders: DataFrame, catalog: DataFrame, units: DataFrame, patients: DataFrame, admissions: DataFrame
@@ -33,10 +35,11 @@ def describe_orders(
 def fact_forensic_order(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the orders of the forensic unit: all at first, and from then on those of the last 14 days."""
     source, warehouse = settings.open(spark, source_dir)
-    wanted = F.col("org_id") == FORENSIC_UNIT
+    wanted = has_site_code("org_id", "forensicUnits")
     if warehouse.has(FORENSIC_ORDERS):
         wanted &= DayRange.looking_back(settings.run_day, RELOADED_DAYS).covers("ordered_at")
-    orders = source.current_where(SERVICE_ORDERS, wanted)
-    lookups = map(source.current, (CATALOG_OBJECTS, ORG_UNITS, PATIENT_RECORDS, ADMISSIONS))
-    warehouse.merge(FORENSIC_ORDERS, describe_orders(orders, *lookups))
+    with spooled(source.current_where(SERVICE_ORDERS, wanted).select(*_ORDER_COLUMNS)) as orders:
+        masters = map(source.current, (CATALOG_OBJECTS, ORG_UNITS))
+        linked = (source.linked_to(table, orders) for table in (PATIENT_RECORDS, ADMISSIONS))
+        warehouse.merge(FORENSIC_ORDERS, describe_orders(orders, *masters, *linked))
     return warehouse.rows(FORENSIC_ORDERS)

@@ -7,7 +7,7 @@ from wardhouse.operators.asof import asof_join
 from wardhouse.operators.polls import SCD_ACTIVE, SCD_START
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table
-from wardhouse.sources.schemas import SERVICE_ORDERS
+from wardhouse.sources.schemas import PATIENT_RECORDS, SERVICE_ORDERS
 
 ORDER_PATIENTS = Table(
     "fact_order_patient_version",
@@ -33,6 +33,6 @@ def fact_order_patient_version(spark: SparkSession, source_dir: str, settings: S
     """
     source, warehouse = settings.open(spark, source_dir)
     update_patient_dimension(source, warehouse)
-    orders = with_patient_at_order_time(source.recent(SERVICE_ORDERS), warehouse.read(STAGED_PATIENTS.table))
-    warehouse.merge(ORDER_PATIENTS, orders)
+    orders = source.recent(SERVICE_ORDERS, following=[PATIENT_RECORDS])
+    warehouse.merge(ORDER_PATIENTS, with_patient_at_order_time(orders, warehouse.read(STAGED_PATIENTS.table)))
     return warehouse.rows(ORDER_PATIENTS)

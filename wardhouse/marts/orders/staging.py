@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.functions.times import start_of
+from wardhouse.functions.times import moment
 from wardhouse.marts.patients.screening import screen_patients
 from wardhouse.operators.polls import INSERT_STAMP, POLLED_AT, UPDATE_STAMP, upsert_polls
 from wardhouse.plans.settings import DEFAULTS, Settings
@@ -45,7 +45,8 @@ def stage_order_polls(source: Extracts, warehouse: Warehouse, table: Table) -> L
     """Merge the recent order polls, in order, into a staging table; only the table's own columns count."""
     carried = [name for name in table.schema.names if name not in (INSERT_STAMP, UPDATE_STAMP)]
     polls = source.recent_rows(SERVICE_ORDERS).select(*carried, POLLED_AT)
-    return warehouse.apply(table, upsert_polls(warehouse.read_for(table, polls), polls, table.key))
+    stored = warehouse.read_for_polls(table, polls, F.coalesce(UPDATE_STAMP, INSERT_STAMP))
+    return warehouse.apply(table, upsert_polls(stored, polls, table.key))
 
 
 def order_upsert(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,19 +61,25 @@ def order_upsert(spark: SparkSession, source_dir: str, settings: Settings = DEFA
 
 
 def order_staging_to_warehouse(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stage the payment state of orders, and carry the recently stamped ones of real patients to the warehouse.
+    """Stage the payment state of orders, and carry the newly stamped ones of real patients to the warehouse.
 
-    Returns the carried orders with their record number, their stamp and what carrying did to each.
+    A carry starts at the earliest stamp that was not yet carried, however old, or at `since` if that
+    is earlier. Returns the orders last carried, with their record number, their stamp and what
+    carrying did to each.
     """
     source, warehouse = settings.open(spark, source_dir)
     stage_order_polls(source, warehouse, STAGED_PAYMENTS)
-    stamped = warehouse.stamped_since(STAGED_PAYMENTS, start_of(settings.recent_from))
-    carried = (
-        screen_patients(stamped, source.current(PATIENT_RECORDS), "medical_no")
-        .where(F.isnull(HELD_BACK))
-        .select(*ORDER_PAYMENTS.schema.names, F.greatest(INSERT_STAMP, UPDATE_STAMP).alias("staged_at"))
-    )
-    with spooled(warehouse.changes(ORDER_PAYMENTS, carried, compare=_PAYMENT_STATE)) as changes:
-        warehouse.apply(ORDER_PAYMENTS, changes)
-        warehouse.replace(LAST_CARRY, changes)
+    staged_at = F.greatest(INSERT_STAMP, UPDATE_STAMP)
+    with warehouse.carrying(STAGED_PAYMENTS, ORDER_PAYMENTS) as waiting:
+        window_start = moment(settings.since) if settings.since else F.lit(None)
+        if start := waiting.agg(F.least(F.min(staged_at), window_start)).first()[0]:
+            stamped = warehouse.read(STAGED_PAYMENTS).where(staged_at >= moment(start))
+            carried = (
+                screen_patients(stamped, source.current(PATIENT_RECORDS, near=stamped), "medical_no")
+                .where(F.isnull(HELD_BACK))
+                .select(*ORDER_PAYMENTS.schema.names, staged_at.alias("staged_at"))
+            )
+            with spooled(warehouse.changes(ORDER_PAYMENTS, carried, compare=_PAYMENT_STATE)) as changes:
+                warehouse.apply(ORDER_PAYMENTS, changes)
+                warehouse.replace(LAST_CARRY, changes)
     return warehouse.rows(LAST_CARRY)

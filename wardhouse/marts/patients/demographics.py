@@ -59,5 +59,7 @@ def dim_patient_clean(spark: SparkSession, source_dir: str, settings: Settings =
     of the home nationality become one.
     """
     source, warehouse = settings.open(spark, source_dir)
-    warehouse.merge(CLEAN_PATIENTS, clean_patients(source.recent(PATIENT_RECORDS), source.current(ADMISSIONS)))
+    patients = source.recent(PATIENT_RECORDS, following=[source.recent_rows(ADMISSIONS).select("patient_id")])
+    admissions = source.current(ADMISSIONS, near=patients, by=["patient_id"])
+    warehouse.merge(CLEAN_PATIENTS, clean_patients(patients, admissions))
     return warehouse.rows(CLEAN_PATIENTS)

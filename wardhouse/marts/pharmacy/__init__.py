@@ -3,6 +3,7 @@
 from wardhouse.marts.pharmacy.costs import drug_margin_monthly, fact_drug_cost
 from wardhouse.marts.pharmacy.dispenses import fact_dispense, fact_dispense_header, fact_dispense_returns
 from wardhouse.marts.pharmacy.drugs import dim_drug, lookup_drug_list_replace
+from wardhouse.marts.pharmacy.fulfilment import prescription_fulfilment
 from wardhouse.marts.pharmacy.prescriptions import (
     fact_prescription,
     prescription_fanout_load,
@@ -21,5 +22,6 @@ __all__ = [
     "fact_prescription",
     "lookup_drug_list_replace",
     "prescription_fanout_load",
+    "prescription_fulfilment",
     "prescription_line_validation",
 ]

@@ -1,9 +1,11 @@
 """What dispensed drugs cost the hospital, at the purchase price known when they were dispensed."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.functions.numbers import plain_decimal
+from wardhouse.functions.numbers import rounded_sum, split_decimal
 from wardhouse.functions.times import month_start
 from wardhouse.functions.values import or_zero
 from wardhouse.marts.pharmacy.dispenses import DISPENSED_LINE_KEY
@@ -46,15 +48,20 @@ def monthly_margins(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         "drug_id",
         "dispensed_at",
         (sign * F.col("total_price")).alias("sales"),
-        # As wide as a quantity can be for its product with a cost to be exact.
-        (sign * plain_decimal("quantity", 22, 10)).cast("decimal(22,10)").alias("quantity"),
+        sign.alias("sign"),
+        "quantity",
     )
-    cost = F.when(F.isnotnull("sales"), F.col("quantity") * F.col("unit_cost"))
-    net_cost = or_zero(F.sum("cost")).cast(_TOTAL)
+    # No decimal type holds every product, so the whole and the fractional part of a quantity are costed
+    # apart, in ten-thousandths, and only their total is rounded.
+    whole, fraction = split_decimal("quantity")
+    unit_cost = F.when(F.isnotnull("sales"), F.col("sign") * F.col("unit_cost") * 10_000).cast("decimal(15,0)")
+    whole_cost = F.try_multiply(whole, unit_cost)
+    rounded = rounded_sum(or_zero(F.sum("cost")), or_zero(F.sum("fraction_cost")))
+    net_cost = (rounded * Decimal("0.0001")).cast(_TOTAL)
     costed_sales = or_zero(F.sum(F.when(F.isnotnull("cost"), F.col("sales"))))
     return (
         with_last_purchase(signed, unit_costs)
-        .withColumn("cost", cost)
+        .withColumns({"cost": whole_cost, "fraction_cost": F.when(whole_cost.isNotNull(), fraction * unit_cost)})
         .groupBy("drug_id", month_start("dispensed_at").alias("month_start"))
         .agg(
             F.count("*").alias("line_count"),
@@ -73,7 +80,8 @@ def fact_drug_cost(spark: SparkSession, source_dir: str, settings: Settings = DE
     """
     source, warehouse = settings.open(spark, source_dir)
     catalog = source.current(CATALOG_OBJECTS)
-    lines = dispensed_lines(source.recent(PRESCRIPTIONS).where(is_final()), catalog)
+    prescriptions = source.recent(PRESCRIPTIONS, following=[source.touched(BILLING_TRANSACTIONS, ENCOUNTER)])
+    lines = dispensed_lines(prescriptions.where(is_final()), catalog)
     billed = having_key(lines, source.rows(BILLING_TRANSACTIONS), ["billing_id", *ENCOUNTER])
     warehouse.append(DRUG_COSTS, with_last_purchase(billed, purchases(catalog)), once_per=DISPENSED_LINE_KEY)
     return warehouse.rows(DRUG_COSTS)

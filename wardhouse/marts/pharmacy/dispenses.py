@@ -70,7 +70,7 @@ def dispense_headers(prescriptions: DataFrame, patients: DataFrame) -> DataFrame
 def fact_dispense(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the drug lines dispensed on final prescriptions. Test patients get no further than staging."""
     source, warehouse = settings.open(spark, source_dir)
-    prescriptions = source.recent(PRESCRIPTIONS).where(is_final() & has_admission())
+    prescriptions = source.recent(PRESCRIPTIONS, following=[PATIENT_RECORDS]).where(is_final() & has_admission())
     patients = source.current(PATIENT_RECORDS, near=prescriptions)
     lines = dispensed_lines(prescriptions, source.current(CATALOG_OBJECTS))
     warehouse.stage_and_publish(DISPENSED, screen_patients(lines, patients, "medical_no", known=True))
@@ -80,7 +80,7 @@ def fact_dispense(spark: SparkSession, source_dir: str, settings: Settings = DEF
 def fact_dispense_header(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load one row per pharmacy order with the amount billed for it."""
     source, warehouse = settings.open(spark, source_dir)
-    prescriptions = source.recent(PRESCRIPTIONS)
+    prescriptions = source.recent(PRESCRIPTIONS, following=[PATIENT_RECORDS])
     headers = dispense_headers(prescriptions, source.current(PATIENT_RECORDS, near=prescriptions))
     warehouse.stage_and_publish(DISPENSE_HEADERS, headers)
     return warehouse.rows(DISPENSE_HEADERS)
@@ -93,7 +93,8 @@ def fact_dispense_returns(spark: SparkSession, source_dir: str, settings: Settin
     row, so merging them again flips nothing.
     """
     source, warehouse = settings.open(spark, source_dir)
-    prescriptions = having_key(source.recent(PRESCRIPTIONS), source.rows(PATIENT_RECORDS), ["patient_id"])
+    recent = source.recent(PRESCRIPTIONS, following=[PATIENT_RECORDS])
+    prescriptions = having_key(recent, source.rows(PATIENT_RECORDS), ["patient_id"])
     lines = dispensed_lines(prescriptions, source.current(CATALOG_OBJECTS))
     sales, returns = lines.where(is_final() & has_admission()), returned_lines(lines)
     if warehouse.has(SIGNED_DISPENSES):

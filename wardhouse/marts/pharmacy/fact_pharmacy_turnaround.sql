@@ -4,7 +4,7 @@ workload AS (
     SELECT
         prescription_id,
         count(*) FILTER (trim(l.drug_id, ' ') <> 'RACIKAN') AS plain,
-        sum(try_cast(regexp_extract(l.quantity, '^ *(-?\d+(\.\d+)?) *$', 1) AS DECIMAL(30, 4)))
+        sum(try_cast(regexp_extract(l.quantity, '^ *(-?\d+(\.\d+)?) *$', 1) AS DECIMAL(37, 11)))
             FILTER (trim(l.drug_id, ' ') = 'RACIKAN') AS compounded
     FROM (SELECT prescription_id, unnest(prescribed) AS l FROM prescriptions)
     WHERE l.status = 'normal'

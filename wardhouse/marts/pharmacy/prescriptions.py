@@ -38,6 +38,7 @@ VALID_LINES = Table(
     quantity decimal(15,2), freq_cd string, unit_cd string""",
     key=_LINE_KEY,
     layer=STAGING,
+    restated=True,
 )
 REJECTED_LINES = Table(
     "prescription_lines",
@@ -45,6 +46,7 @@ REJECTED_LINES = Table(
     raw struct<admission_id: bigint, drug_id: string, quantity: string, freq_cd: string>""",
     key=_LINE_KEY,
     layer=QUARANTINE,
+    restated=True,
 )
 
 # Dose frequency codes and how a label reads them.
@@ -117,7 +119,7 @@ def validate_lines(prescriptions: DataFrame) -> DataFrame:
 def fact_prescription(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the drug lines prescribed to real patients, with readable dose frequency and formulary flag."""
     source, warehouse = settings.open(spark, source_dir)
-    prescriptions = source.recent(PRESCRIPTIONS)
+    prescriptions = source.recent(PRESCRIPTIONS, following=[PATIENT_RECORDS])
     lines = readable_lines(prescriptions, source.current(CATALOG_OBJECTS))
     warehouse.stage_and_publish(PRESCRIBED, screen_patients(lines, source.current(PATIENT_RECORDS, near=prescriptions)))
     return warehouse.rows(PRESCRIBED)
@@ -126,13 +128,14 @@ def fact_prescription(spark: SparkSession, source_dir: str, settings: Settings =
 def prescription_line_validation(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give raw prescription lines their types, and set aside those that lack a required value.
 
-    Staging gets the run's accepted lines and quarantine its rejected ones. Returns both, each line once.
+    Staging holds the accepted lines and quarantine the rejected ones; a corrected line moves from one to
+    the other. Returns both, each line once.
     """
     source, warehouse = settings.open(spark, source_dir)
     with spooled(validate_lines(source.recent(PRESCRIPTIONS))) as lines:
         is_accepted = F.col("verdict") == ACCEPTED
-        warehouse.replace(VALID_LINES, lines.where(is_accepted))
-        warehouse.replace(REJECTED_LINES, lines.where(~is_accepted))
+        for table, belongs in ((VALID_LINES, is_accepted), (REJECTED_LINES, ~is_accepted)):
+            warehouse.restate(table, lines.where(belongs), superseded=warehouse.read_for(table, lines))
     accepted = warehouse.rows(VALID_LINES, F.lit(ACCEPTED).alias("verdict"))
     return accepted.unionByName(warehouse.rows(REJECTED_LINES).drop("raw"))
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wardhouse.functions.numbers import plain_decimal
 from wardhouse.functions.times import elapsed_seconds
 from wardhouse.functions.values import or_dash, or_zero
-from wardhouse.marts.appointments.bookings import VISIT_KEY, by_visit_day, standing_bookings
-from wardhouse.operators.joins import flag_key, having_key, lookup_roles
+from wardhouse.marts.appointments.bookings import VISIT_KEY, by_visit_day, new_bookings, standing_bookings
+from wardhouse.operators.joins import flag_key, having_key, join_records, lookup
 from wardhouse.operators.nested import sum_entries
 from wardhouse.operators.ranking import first_per_key
 from wardhouse.plans.settings import DEFAULTS, Settings
@@ -36,13 +36,26 @@ def _workload() -> list[Column]:
     items = F.filter("prescribed", lambda line: line["status"] == "normal")
     plain = F.filter(items, lambda line: F.trim(line["drug_id"]) != COMPOUNDED_DRUG)
     compounded = F.filter(items, lambda line: F.trim(line["drug_id"]) == COMPOUNDED_DRUG)
-    quantities = F.transform(compounded, lambda line: plain_decimal(F.trim(line["quantity"]), 30, 4))
+    # Summed with more decimals than are stored, so that only the total is rounded.
+    quantities = F.transform(compounded, lambda line: plain_decimal(F.trim(line["quantity"]), 37, 11))
     return [
         or_zero(F.array_size(plain)).alias("plain_items"),
-        or_zero(sum_entries(quantities, "decimal(30,4)")).alias("compounded_qty"),
+        or_zero(sum_entries(quantities, "decimal(37,11)")).alias("compounded_qty"),
     ]
 
 
+def _handler_names(prescriptions: DataFrame, staff: DataFrame) -> DataFrame:
+    """Per prescription, who did each step. The steps are stacked, so that the staff is joined only once."""
+    users = F.array(*(f"timing.{step}_by" for step in HANDLING_STEPS))
+    steps = prescriptions.select("prescription_id", F.posexplode(users).alias("step_no", "user_id"))
+    logins = first_per_key(staff, ["user_id"], ["employee_id"]).select("user_id", "employee_name")
+    names = [
+        F.max(F.when(F.col("step_no") == number, F.col("employee_name"))).alias(f"{step}_name")
+        for number, step in enumerate(HANDLING_STEPS)
+    ]
+    return lookup(steps.dropna(), logins, ["user_id"], required=True).groupBy("prescription_id").agg(*names)
+
+
 def turnaround(prescriptions: DataFrame, staff: DataFrame, admissions: DataFrame, appointments: DataFrame) -> DataFrame:
     """One row per timed prescription: its workload, duration, handlers and whether the visit was booked."""
     checked_at = F.col("timing.checked_at")
@@ -52,15 +65,12 @@ def turnaround(prescriptions: DataFrame, staff: DataFrame, admissions: DataFrame
         *_workload(),
         elapsed_seconds("timing.dispensed_at", "timing.finished_at").alias("turnaround_seconds"),
         F.when(F.year(checked_at) != NEVER_YEAR, checked_at).alias("checked_at"),
-        *(f"timing.{step}_by" for step in HANDLING_STEPS),
     )
     booked_visits = having_key(by_visit_day(admissions, "admitted_at"), standing_bookings(appointments), VISIT_KEY)
     registered = flag_key(timed, booked_visits, ENCOUNTER, "was_booked")
-    handlers = {f"{step}_name": f"{step}_by" for step in HANDLING_STEPS}
-    logins = first_per_key(staff, ["user_id"], ["employee_id"])
-    return lookup_roles(registered, logins, "user_id", "employee_name", handlers).withColumns(
+    return join_records(registered, _handler_names(prescriptions, staff), TURNAROUND.key, "left").withColumns(
         {
-            **{name: or_dash(name) for name in handlers},
+            **{f"{step}_name": or_dash(f"{step}_name") for step in HANDLING_STEPS},
             "registration": F.when(F.col("was_booked"), "ONLINE").otherwise("OFFLINE"),
         }
     )
@@ -69,6 +79,9 @@ def turnaround(prescriptions: DataFrame, staff: DataFrame, admissions: DataFrame
 def fact_pharmacy_turnaround(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the time from dispensing to finishing each prescription, with its workload and handlers."""
     source, warehouse = settings.open(spark, source_dir)
-    lookups = map(source.current, (STAFF, ADMISSIONS, APPOINTMENTS))
-    warehouse.stage_and_publish(TURNAROUND, turnaround(source.recent(PRESCRIPTIONS), *lookups))
+    changed_visits = source.touched(ADMISSIONS, ENCOUNTER, following=[new_bookings(source)])
+    prescriptions = source.recent(PRESCRIPTIONS, following=[changed_visits])
+    admissions = source.current(ADMISSIONS, near=prescriptions)
+    appointments = source.current(APPOINTMENTS, near=admissions, by=["medical_no", "org_id"])
+    warehouse.stage_and_publish(TURNAROUND, turnaround(prescriptions, source.current(STAFF), admissions, appointments))
     return warehouse.rows(TURNAROUND)

@@ -3,6 +3,7 @@
 from wardhouse.marts.stays.census import inpatient_census, inpatient_charges
 from wardhouse.marts.stays.downgrades import fact_stay_guarded_load, fact_stay_recheck_load
 from wardhouse.marts.stays.flags import fact_stay, fact_stay_by_duration
+from wardhouse.marts.stays.occupancy import ward_occupancy_daily
 from wardhouse.marts.stays.orphans import repair_orphan_stays
 
 __all__ = [
@@ -13,4 +14,5 @@ __all__ = [
     "inpatient_census",
     "inpatient_charges",
     "repair_orphan_stays",
+    "ward_occupancy_daily",
 ]

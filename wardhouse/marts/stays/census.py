@@ -1,6 +1,8 @@
 """Daily reports on the inpatients whom national insurance does not cover."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.numbers import plain_decimal
@@ -13,6 +15,7 @@ from wardhouse.operators.ranking import fill_within_group
 from wardhouse.operators.sets import union_all
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table
+from wardhouse.sources.extracts import Extracts
 from wardhouse.sources.schemas import (
     ADMISSIONS,
     BILLING_TRANSACTIONS,
@@ -27,12 +30,18 @@ CENSUS = Table(
     "inpatient_census",
     """report_date date, patient_id bigint, admission_id bigint, medical_no string, org_id bigint,
     admitted_at timestamp_ntz""",
+    key=("report_date", *ENCOUNTER),
     partition_by=("report_date",),
+    restated=True,
 )
 CHARGES = Table(
     "inpatient_charges",
     """report_date date, patient_id bigint, admission_id bigint, order_id string, claim_group string,
-    amount decimal(30,2), bill_total decimal(15,2), guarantor string""",
+    amount decimal(30,2), bill_total decimal(15,2), guarantor string, copy_no int""",
+    key=("report_date", *ENCOUNTER, "order_id", "copy_no"),
+    partition_by=("report_date",),
+    null_in_key=True,
+    restated=True,
 )
 
 # Catalog ids of rooms start with this.
@@ -44,20 +53,21 @@ DRUG_GROUP = "obat"
 DEFAULT_GROUP = "prosedur_non_bedah"
 
 
-def census_encounters(admissions: DataFrame, days: DayRange) -> DataFrame:
-    """The uninsured inpatient encounters that count on some of `days`, listed in `report_dates`.
+def _counted_days(days: DayRange) -> Column:
+    """Those of `days` on which an uninsured inpatient admission counts; null if there are none.
 
     A patient counts on every day that ends with them in the house, and on a day that saw both their
     admission and their discharge.
     """
     admitted, discharged = F.to_date("admitted_at"), F.to_date("discharged_at")
     last_day = F.when(discharged == admitted, discharged).otherwise(F.date_sub(discharged, 1))
-    return (
-        admissions.where((F.col("admission_type") == "inpatient") & ~is_insured())
-        .withColumn("report_dates", days_within(admitted, last_day, days))
-        .where(F.isnotnull("report_dates"))
-        .select(*ENCOUNTER, "medical_no", "org_id", "admitted_at", "report_dates")
-    )
+    return F.when((F.col("admission_type") == "inpatient") & ~is_insured(), days_within(admitted, last_day, days))
+
+
+def census_encounters(admissions: DataFrame, days: DayRange) -> DataFrame:
+    """The uninsured inpatient encounters that count on some of `days`, listed in `report_dates`."""
+    counted = admissions.withColumn("report_dates", _counted_days(days)).where(F.isnotnull("report_dates"))
+    return counted.select(*ENCOUNTER, "medical_no", "org_id", "admitted_at", "report_dates")
 
 
 def service_charges(orders: DataFrame, catalog: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -91,21 +101,51 @@ def daily_charges(encounters: DataFrame, charges: DataFrame) -> DataFrame:
     """Every charge of an encounter on each of its report days; one empty row a day if it has none.
 
     Charges without a bill total or guarantor, such as drugs, take those of the encounter's first
-    order. Days are spread out last, so that no join carries the repeats.
+    order. Days are spread out last, so that no join carries the repeats. `copy_no` tells apart the
+    charges that share an order id.
     """
     filled = fill_within_group(charges, ENCOUNTER, ["bill_total", "guarantor"], order="order_id")
-    charged = lookup(filled, encounters, ENCOUNTER, required=True)
+    copy_no = F.row_number().over(Window.partitionBy(*ENCOUNTER, "order_id").orderBy(*filled.columns))
+    charged = lookup(filled.withColumn("copy_no", copy_no), encounters, ENCOUNTER, required=True)
     uncharged = lacking_key(encounters, charges, ENCOUNTER)
     return each_entry(union_all([charged, uncharged]), "report_dates", "report_date")
 
 
+def _to_restate(
+    source: Extracts, stored: DataFrame, settings: Settings, days: DayRange | None, changed: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The `census_encounters` that a run derives, and the stored rows that they supersede.
+
+    These are all encounters on `days`, by default the run's report days. A windowed run also takes the
+    earlier days of the `changed` encounters, since admissions and discharges are often entered late.
+    """
+    restated_days = days or settings.report_days(settings.yesterday)
+    if days is None and restated_days.first == settings.first_report_day:
+        admissions = source.current(ADMISSIONS)
+    else:
+        admissions = source.current_where(ADMISSIONS, _counted_days(restated_days).isNotNull())
+    encounters = census_encounters(admissions, restated_days)
+    superseded = stored.where(restated_days.covers("report_date"))
+    if days is None and restated_days.first > settings.first_report_day:
+        earlier = DayRange(settings.first_report_day, restated_days.first - timedelta(days=1))
+        admissions = source.linked_to(ADMISSIONS, changed)
+        encounters = encounters.union(census_encounters(admissions, earlier))
+        superseded = superseded.union(having_key(stored.where(earlier.covers("report_date")), admissions, ENCOUNTER))
+    return encounters, superseded
+
+
 def inpatient_census(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, days: DayRange | None = None
 ) -> DataFrame:
-    """List the uninsured inpatients at the end of each report day. A day once reported stays as it is."""
-    source, warehouse = settings.open(spark, source_dir)
-    encounters = census_encounters(source.current(ADMISSIONS), days or settings.report_days)
-    warehouse.append(CENSUS, each_entry(encounters, "report_dates", "report_date"), once_per=["report_date"])
+    """List the uninsured inpatients at the end of each report day, correcting days for late entries.
+
+    With `days`, only those are restated. A first load ignores `since`.
+    """
+    warehouse = settings.warehouse(spark)
+    settings = settings.for_loading(warehouse, CENSUS)
+    source = settings.source(spark, source_dir)
+    encounters, superseded = _to_restate(source, warehouse.read(CENSUS), settings, days, source.recent_rows(ADMISSIONS))
+    warehouse.restate(CENSUS, each_entry(encounters, "report_dates", "report_date"), superseded)
     return warehouse.rows(CENSUS)
 
 
@@ -114,13 +154,22 @@ def inpatient_charges(
 ) -> DataFrame:
     """Report the service and drug charges of each day's uninsured inpatients by claim group.
 
-    It shows how the bills of those still in the house are running. A day once reported stays as it is.
+    New days are added, and earlier ones corrected, as in `inpatient_census`.
     """
-    source, warehouse = settings.open(spark, source_dir)
-    with spooled(census_encounters(source.current(ADMISSIONS), days or settings.report_days)) as encounters:
-        orders = having_key(source.current(SERVICE_ORDERS), encounters, ENCOUNTER)
-        services = service_charges(orders, source.current(CATALOG_OBJECTS), source.current(BILLING_TRANSACTIONS))
+    warehouse = settings.warehouse(spark)
+    settings = settings.for_loading(warehouse, CHARGES)
+    source = settings.source(spark, source_dir)
+    changed = [
+        source.recent_rows(ADMISSIONS).select(*ENCOUNTER),
+        source.touched(SERVICE_ORDERS, ENCOUNTER, following=[source.touched(BILLING_TRANSACTIONS, ["billing_id"])]),
+        source.touched(PRESCRIPTIONS, ENCOUNTER),
+    ]
+    counted, superseded = _to_restate(source, warehouse.read(CHARGES), settings, days, union_all(changed))
+    with spooled(counted) as encounters:
+        orders = having_key(source.current(SERVICE_ORDERS, near=encounters, by=ENCOUNTER), encounters, ENCOUNTER)
+        transactions = source.current(BILLING_TRANSACTIONS, near=orders, by=["billing_id"])
+        services = service_charges(orders, source.current(CATALOG_OBJECTS), transactions)
         drugs = drug_charges(having_key(source.current(PRESCRIPTIONS), encounters, ENCOUNTER))
         with spooled(union_all([services, drugs])) as charges:
-            warehouse.append(CHARGES, daily_charges(encounters, charges), once_per=["report_date"])
-    return warehouse.rows(CHARGES)
+            warehouse.restate(CHARGES, daily_charges(encounters, charges), superseded)
+    return warehouse.rows(CHARGES).drop("copy_no")

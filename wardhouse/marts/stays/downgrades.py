@@ -51,7 +51,8 @@ def load_guarded_stays(source: Extracts, warehouse: Warehouse) -> LoadCounts:
     units = source.current(ORG_UNITS)
     delivered = source.recent_rows(ADMISSIONS)
     polls = flag_polls(in_system(delivered, units, EHR), units, is_ward_stay())
-    changes = guard_polls(warehouse.read_for(GUARDED_STAYS, delivered), polls, ENCOUNTER, _is_stay(), _REGISTRATION)
+    stored = warehouse.read_for_polls(GUARDED_STAYS, delivered, F.col(LAST_POLLED_AT))
+    changes = guard_polls(stored, polls, ENCOUNTER, _is_stay(), _REGISTRATION)
     return warehouse.apply(GUARDED_STAYS, changes)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.hospital import EMERGENCY_OBSERVATION_UNIT
+from wardhouse.hospital import has_site_code
 from wardhouse.marts.facilities.units import locations
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.nested import each_entry
@@ -27,4 +27,4 @@ def in_census_location() -> Column:
 
 def is_ward_stay() -> Column:
     """Whether the entry makes an EHR encounter an inpatient stay; emergency observation does not."""
-    return took_place() & in_census_location() & (F.col("stay.org_id") != EMERGENCY_OBSERVATION_UNIT)
+    return took_place() & in_census_location() & ~has_site_code("stay.org_id", "emergencyObservationUnits")

@@ -60,7 +60,7 @@ def fact_stay(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT
     The admission type alone is unreliable, so both verdicts are kept side by side.
     """
     source, warehouse = settings.open(spark, source_dir)
-    admissions = source.recent(ADMISSIONS)
+    admissions = source.recent(ADMISSIONS, following=[PATIENT_RECORDS])
     stays = flag_stays(admissions, source.current(ORG_UNITS))
     warehouse.stage_and_publish(STAYS, screen_patients(stays, source.current(PATIENT_RECORDS, near=admissions)))
     return warehouse.rows(STAYS)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.values import yes_if
-from wardhouse.marts.stays.downgrades import STAY_FLAGS
+from wardhouse.marts.patients.screening import screen_patients
 from wardhouse.marts.stays.entries import is_ward_stay, stay_entries, took_place
+from wardhouse.marts.stays.flags import STAYS, flag_stays
 from wardhouse.operators.joins import having_key, lacking_key, lookup
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import AUDIT, Table
 from wardhouse.sources.extracts import latest_polls
-from wardhouse.sources.schemas import ADMISSIONS, ENCOUNTER, ORG_UNITS, SERVICE_ORDERS
+from wardhouse.sources.schemas import ADMISSIONS, ENCOUNTER, ORG_UNITS, PATIENT_RECORDS, SERVICE_ORDERS
 from wardhouse.storage.folders import spooled
 
 LAST_REPAIR = Table(
@@ -46,17 +47,28 @@ def mark_stays(admissions: DataFrame, units: DataFrame) -> DataFrame:
     return counted.withColumns({"stay_marks": marks, "stay_ind": yes_if(on_ward > 0)}).drop("placed", "on_ward")
 
 
-def repair_orphan_stays(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def repair_orphan_stays(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, stays: Table = STAYS
+) -> DataFrame:
     """Find encounters that have orders but no stay row, derive them from the source and load them.
 
-    Returns the orphans that this run found: 'repaired', or 'unresolved' if the source lacks them too.
+    `stays` is the stay fact, whose rows are derived and screened as its own load does, or a table of
+    plain stay flags. Returns the orphans that this run found: 'repaired', or 'unresolved' if the source
+    has no row for that table either.
     """
     source, warehouse = settings.open(spark, source_dir)
-    with spooled(orphan_encounters(source.recent(SERVICE_ORDERS), warehouse.read(STAY_FLAGS))) as orphans:
+    is_fact, units = stays == STAYS, source.current(ORG_UNITS)
+    orders = source.recent(SERVICE_ORDERS, following=[ADMISSIONS])
+    with spooled(orphan_encounters(orders, warehouse.read(stays.staged if is_fact else stays))) as orphans:
         admissions = latest_polls(having_key(source.rows(ADMISSIONS), orphans, ENCOUNTER), ADMISSIONS)
-        findings = lookup(orphans, mark_stays(admissions, source.current(ORG_UNITS)), ENCOUNTER)
+        marked = mark_stays(admissions, units)
+        derived = flag_stays(admissions, units) if is_fact else marked
+        findings = lookup(orphans, having_key(marked, derived, ENCOUNTER) if is_fact else marked, ENCOUNTER)
         outcome = F.when(F.isnull("stay_ind"), UNRESOLVED).otherwise(REPAIRED)
         warehouse.replace(LAST_REPAIR, findings.withColumn("outcome", outcome))
-    report = warehouse.rows(LAST_REPAIR)
-    warehouse.publish(STAY_FLAGS, report.where(F.col("outcome") == REPAIRED))
+        report = warehouse.rows(LAST_REPAIR)
+        if is_fact:
+            warehouse.stage_and_publish(stays, screen_patients(derived, source.linked_to(PATIENT_RECORDS, orphans)))
+        else:
+            warehouse.publish(stays, report.where(F.col("outcome") == REPAIRED))
     return report.drop("medical_no")

@@ -101,7 +101,8 @@ def compare_feeds(punches: DataFrame, staff: DataFrame) -> DataFrame:
 def fact_attendance(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reconcile the app and time-clock feeds into one attendance row per employee and day."""
     source, warehouse = settings.open(spark, source_dir)
-    warehouse.merge(ATTENDANCE, reconcile_attendance(source.recent(ATTENDANCE_PUNCHES), source.current(STAFF)))
+    punches = source.recent(ATTENDANCE_PUNCHES, whole_groups=["work_date"])
+    warehouse.merge(ATTENDANCE, reconcile_attendance(punches, source.current(STAFF)))
     return warehouse.rows(ATTENDANCE)
 
 

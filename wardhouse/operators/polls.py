@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.values import holds, one_if, or_zero
 from wardhouse.operators.changes import CHANGE_TYPE, INSERTED, MODIFIED, UNCHANGED, change_counts
 from wardhouse.operators.conform import refuse
+from wardhouse.operators.joins import join_records
 from wardhouse.operators.numbering import number_rows
 from wardhouse.operators.sets import union_all
 
@@ -95,6 +96,13 @@ def _key_change_type() -> Column:
     return F.when(F.isnull(_STORED_AT), INSERTED).otherwise(MODIFIED).alias(CHANGE_TYPE)
 
 
+def overtaken_polls(stored: DataFrame, stored_at: Column, polls: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys and times of the polls that are older than the one which their record's stored rows reflect."""
+    reflected = stored.groupBy(*key).agg(F.max(stored_at).alias(_STORED_AT))
+    deliveries = join_records(polls.select(*key, POLLED_AT).distinct(), reflected, key, "inner")
+    return deliveries.where(F.col(POLLED_AT) < F.col(_STORED_AT)).drop(_STORED_AT)
+
+
 def poll_metrics(polls: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per poll, its `source_rows`, split into `repeated_rows` and those inserted, modified and unchanged."""
     deliveries = polls.groupBy(*polls.columns).agg(F.count("*").alias(_COPIES))

@@ -26,9 +26,15 @@ class Dimension:
     surrogate: str | None = None
     surrogate_order: tuple[str, ...] | None = None
 
-    def load(self, warehouse: Warehouse, polls: DataFrame) -> LoadCounts:
-        """Merge polls into the stored dimension, closing old versions and opening new ones in one write."""
-        stored = warehouse.read_for(self.table, polls, self.record_key)
+    def load(self, warehouse: Warehouse, polls: DataFrame, *, replayed: bool = False) -> LoadCounts:
+        """Merge polls into the stored dimension, closing old versions and opening new ones in one write.
+
+        Polls older than the active version are reported, unless whole histories are `replayed` on purpose.
+        """
+        if replayed:
+            stored = warehouse.read_for(self.table, polls, self.record_key)
+        else:
+            stored = warehouse.read_for_polls(self.table, polls, F.col(SCD_START), self.record_key)
         versions = version_polls(stored, polls, self.record_key, self.tracked)
         if self.surrogate:
             highest = warehouse.highest(self.table, self.surrogate)

@@ -1,7 +1,8 @@
 """What a job needs to know besides where its source lies."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +10,7 @@ from wardhouse.functions.times import DayRange, start_of
 from wardhouse.plans.tables import Table
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.extracts import Extracts
-from wardhouse.storage.folders import scratch_folder
+from wardhouse.storage.folders import trial_folder
 
 
 @dataclass(frozen=True)
@@ -18,15 +19,17 @@ class Settings:
 
     Attributes:
         warehouse_dir: Where tables are kept between runs. Without it a job loads an empty warehouse
-            of its own under `spark.checkpoint.dir`, which suits a trial.
+            of its own under `spark.checkpoint.dir`, which suits a trial and goes with the application.
         run_time: Stamps what the run writes, and anchors every window of days.
         since: Start of the look-back window: only records active from this day on are derived
             again. Without it a job takes all records.
+        first_report_day: The day with which daily reports begin.
     """
 
     warehouse_dir: str | None = None
     run_time: datetime = datetime(2024, 4, 1, 2)
     since: date | None = None
+    first_report_day: date = date(2024, 1, 1)
 
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is not None:
@@ -48,10 +51,17 @@ class Settings:
         return self.since or self.cutover
 
     @property
-    def report_days(self) -> DayRange:
-        """The days that daily reports cover by default: from `since`, or else New Year, to the day before the run."""
-        yesterday = self.run_day - timedelta(days=1)
-        return DayRange(min(self.since or date(yesterday.year, 1, 1), yesterday), yesterday)
+    def yesterday(self) -> date:
+        """The last whole day before the run."""
+        return self.run_day - timedelta(days=1)
+
+    def report_days(self, last: date) -> DayRange:
+        """The days up to `last` that a daily report covers: from `since`, or else from the first report day."""
+        return DayRange(min(max(self.since or date.min, self.first_report_day), last), last)
+
+    def for_loading(self, warehouse: Warehouse, table: Table) -> Self:
+        """These settings, but without the look-back window if this is the table's first load."""
+        return self if warehouse.has(table) else replace(self, since=None)
 
     def source(self, spark: SparkSession, source_dir: str) -> Extracts:
         """The extracts in a folder, with this run's look-back window."""
@@ -59,7 +69,7 @@ class Settings:
 
     def warehouse(self, spark: SparkSession) -> Warehouse:
         """The warehouse that this run loads."""
-        folder = self.warehouse_dir or scratch_folder(spark, "warehouse").path
+        folder = self.warehouse_dir or trial_folder(spark, "warehouse")
         return Warehouse(spark, str(folder), self.run_time)
 
     def open(self, spark: SparkSession, source_dir: str) -> tuple[Extracts, Warehouse]:

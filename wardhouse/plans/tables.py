@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql.types import IntegerType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType, TimestampNTZType
 
 from wardhouse.operators.polls import ACCEPTED_AT, INSERT_STAMP, LAST_POLLED_AT, REFUSED_POLLS, UPDATE_STAMP
 
@@ -21,6 +21,9 @@ HELD_BACK = "held_back"
 # 1 once an outbound row was delivered to its receiver, and 0 again whenever the row changes.
 IS_SENT = "is_sent"
 
+# True in the stored row that hides a key which a restatement no longer has.
+IS_WITHDRAWN = "is_withdrawn"
+
 # What a table needs in order to refuse polls and still be loaded in any batches.
 POLL_OUTCOME_COLUMNS = f"{ACCEPTED_AT} timestamp_ntz, {REFUSED_POLLS} bigint, {LAST_POLLED_AT} timestamp_ntz"
 
@@ -37,6 +40,7 @@ class Table:
     A `stamped` table also stores the run times at which each row was inserted and last updated, and
     an `outbound` one whether the row has been sent. A load fails on a row without its whole key,
     unless the table allows `null_in_key`; null then equals null, at the price of extra shuffles.
+    Only from a `restated` table can rows be withdrawn.
     """
 
     name: str
@@ -47,6 +51,7 @@ class Table:
     stamped: bool = True
     outbound: bool = False
     null_in_key: bool = False
+    restated: bool = False
 
     @property
     def location(self) -> str:
@@ -64,6 +69,8 @@ class Table:
         fields = list(self.schema.fields)
         if self.outbound:
             fields.append(StructField(IS_SENT, IntegerType()))
+        if self.restated:
+            fields.append(StructField(IS_WITHDRAWN, BooleanType()))
         if self.stamped:
             fields += [StructField(name, TimestampNTZType()) for name in (INSERT_STAMP, UPDATE_STAMP)]
         return StructType(fields)

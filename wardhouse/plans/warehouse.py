@@ -1,4 +1,4 @@
-"""The load methods of a warehouse. None deletes a row that is missing from a batch, except `replace`."""
+"""The load methods of a warehouse. Only `replace` and `restate` take away rows that are missing from a batch."""
 
 import dataclasses
 import logging
@@ -15,13 +15,16 @@ from wardhouse.functions.values import ColumnOrName
 from wardhouse.operators.changes import CHANGE_TYPE, INSERTED, MODIFIED, UNCHANGED, change_counts, detect_changes
 from wardhouse.operators.conform import conform, no_rows, refuse, require_unique
 from wardhouse.operators.joins import having_key, join_records, lacking_key
-from wardhouse.operators.polls import INSERT_STAMP, UPDATE_STAMP
-from wardhouse.plans.tables import HELD_BACK, IS_SENT, Table
+from wardhouse.operators.polls import INSERT_STAMP, UPDATE_STAMP, overtaken_polls
+from wardhouse.operators.sets import union_all
+from wardhouse.plans.tables import HELD_BACK, IS_SENT, IS_WITHDRAWN, Table
 from wardhouse.storage.folders import spooled
 from wardhouse.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
 
+_WITHDRAWN = "withdrawn"
+
 
 class LoadCounts(NamedTuple):
     """How many rows of a batch were new, different from the stored row, or equal to it."""
@@ -54,7 +57,8 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, with its stamps and flags. Later loads do not alter the result."""
-        return self.stored(table).read()
+        rows = self.stored(table).read()
+        return rows.where(~F.col(IS_WITHDRAWN)).drop(IS_WITHDRAWN) if table.restated else rows
 
     def read_for(self, table: Table, batch: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """The stored rows that share `key`, by default the table's, with a batch.
@@ -63,6 +67,16 @@ class Warehouse:
         """
         return _sharing_key(self.read(table), batch, key or table.key, table.null_in_key)
 
+    def read_for_polls(self, table: Table, polls: DataFrame, stored_at: Column, key: Sequence[str] = ()) -> DataFrame:
+        """`read_for`, with a warning that counts the polls which come too late to be loaded.
+
+        `stored_at` is the time of the poll that a stored row reflects.
+        """
+        stored = self.read_for(table, polls, key)
+        if self.has(table) and (late := overtaken_polls(stored, stored_at, polls, key or table.key).count()):
+            log.warning("%s: ignored %d polls that came out of order or were read again", table.location, late)
+        return stored
+
     def rows(self, table: Table, *extra: ColumnOrName) -> DataFrame:
         """The table's declared columns, followed by any `extra` ones."""
         return self.read(table).select(*table.schema.names, *extra)
@@ -109,6 +123,17 @@ class Warehouse:
         with _measured(stored, require_unique(conform(rows, table.schema), table.key)) as batch:
             return self._apply(table, stored, _changes(table, stored, batch, newer_by=newer_by))
 
+    def restate(self, table: Table, rows: DataFrame, superseded: DataFrame) -> LoadCounts:
+        """Put rows in the place of a `superseded` part of the table as `read`, such as some days, in one load.
+
+        Keys of that part which the rows lack are withdrawn. As in `merge`, equal rows are not written.
+        """
+        stored = self.stored(table)
+        with _measured(stored, require_unique(conform(rows, table.schema), table.key)) as batch:
+            gone = join_records(superseded, batch, table.key, "left_anti", null_safe=table.null_in_key)
+            changes = [_compared(table, batch, superseded), gone.withColumn(CHANGE_TYPE, F.lit(_WITHDRAWN))]
+            return self._apply(table, stored, union_all(changes))
+
     def changes(
         self, table: Table, batch: DataFrame, *, compare: Sequence[str] | None = None, newer_by: str | None = None
     ) -> DataFrame:
@@ -156,7 +181,8 @@ class Warehouse:
         if not self.has(target):
             yield stored.read()
         elif waiting:
-            yield self.stamped_since(staged, min(load.run_time for load in waiting))
+            since = min(load.run_time for load in waiting)
+            yield self.stamped_since(staged, since) if staged.stamped else stored.scan(waiting)
         else:
             yield no_rows(self.spark, staged.stored_schema)
         if waiting:
@@ -196,6 +222,8 @@ class Warehouse:
     def _stamp(self, table: Table, rows: DataFrame, is_update: Column | None = None) -> DataFrame:
         """Rows in the form in which the table stores them; all are new unless `is_update` says otherwise."""
         added = {IS_SENT: F.lit(0)} if table.outbound else {}
+        if table.restated:
+            added[IS_WITHDRAWN] = F.col(CHANGE_TYPE) == _WITHDRAWN
         if table.stamped:
             now = moment(self.run_time)
             added[INSERT_STAMP] = F.coalesce(INSERT_STAMP, now) if INSERT_STAMP in rows.columns else now
@@ -221,7 +249,12 @@ def _changes(
 ) -> DataFrame:
     if not stored.loads():
         return batch.withColumn(CHANGE_TYPE, F.lit(INSERTED))
-    known = _sharing_key(stored.read(), batch, table.key, table.null_in_key)
+    return _compared(table, batch, _sharing_key(stored.read(), batch, table.key, table.null_in_key), compare, newer_by)
+
+
+def _compared(
+    table: Table, batch: DataFrame, known: DataFrame, compare: Sequence[str] | None = None, newer_by: str | None = None
+) -> DataFrame:
     keep_old = [INSERT_STAMP] if table.stamped else []
     labelled = detect_changes(
         batch, known, table.key, compare=compare, newer_by=newer_by, keep_old=keep_old, null_in_key=table.null_in_key

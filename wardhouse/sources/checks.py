@@ -2,11 +2,13 @@
 
 from functools import reduce
 from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardhouse.operators.polls import POLLED_AT
+from wardhouse.plans.parallel import side_by_side
 from wardhouse.sources.extracts import Extracts
 from wardhouse.sources.schemas import SourceTable
 
@@ -16,18 +18,29 @@ class BadExtractError(Exception):
 
 
 def check_schema(source: Extracts, table: SourceTable) -> None:
-    """Raise unless the files have every declared column, in its declared type.
+    """Raise unless each file with recent rows has every declared column, in its declared type.
 
-    Reading under a declared schema would silently turn a missing column into nulls.
+    Reading under a declared schema would silently turn a missing column into nulls, and a schema
+    inferred for the whole extract speaks for one file only.
     """
-    delivered = dict(source.spark.read.parquet(source.path(table)).dtypes)
-    problems = [
-        f"{field.name} is {delivered.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
-        for field in StructType.fromDDL(table.columns)
-        if delivered.get(field.name) != field.dataType.simpleString()
-    ]
-    if problems:
-        raise BadExtractError(f"{table.name}: " + "; ".join(problems))
+    spark, path = source.spark, source.path(table)
+    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(table.columns)}
+    overall = dict(spark.read.parquet(path).dtypes)
+
+    def require_declared(delivered: dict[str, str], where: str) -> None:
+        wrong = [name for name in declared if delivered.get(name) != declared[name]]
+        if wrong:
+            problems = (f"{name} is {delivered.get(name, 'missing')}, not {declared[name]}" for name in wrong)
+            raise BadExtractError(f"{where}: " + "; ".join(problems))
+
+    def check_file(file: str) -> None:
+        in_folder_names = {name: kind for name, kind in overall.items() if f"/{name}=" in file}
+        require_declared(in_folder_names | dict(spark.read.parquet(file).dtypes), file)
+
+    require_declared(overall, table.name)
+    # One row per new file, all of which Spark has listed already.
+    files = source.recent_rows(table).select("_metadata.file_path").distinct().collect()
+    side_by_side(spark, check_file, sorted(unquote(file.file_path) for file in files))
 
 
 def check_poll_key(source: Extracts, table: SourceTable) -> None:

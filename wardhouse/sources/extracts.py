@@ -12,9 +12,14 @@ from wardhouse.functions.times import moment
 from wardhouse.operators.joins import having_key
 from wardhouse.operators.polls import POLLED_AT
 from wardhouse.operators.ranking import first_per_key
+from wardhouse.operators.sets import union_all
 from wardhouse.sources.schemas import SourceTable
 from wardhouse.storage.folders import materialized
 
+# What else brings a row into a look-back window: a new poll of the record that it names by that table's
+# key, or being listed, in some of its columns, in a table of values.
+Followed = SourceTable | DataFrame
+
 
 def _of_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows with a wanted key. The keys are written out first, so that Spark knows if it can spare a shuffle."""
@@ -26,6 +31,11 @@ def latest_polls(polls: DataFrame, table: SourceTable) -> DataFrame:
     return first_per_key(polls, table.key, [F.desc(POLLED_AT)])
 
 
+def histories_where(polls: DataFrame, table: SourceTable, rare: Column) -> DataFrame:
+    """All polls of the records of which some poll meets a condition that few rows meet."""
+    return _of_keys(polls, polls.where(rare), table.key)
+
+
 def latest_polls_where(polls: DataFrame, table: SourceTable, rare: Column | None) -> DataFrame:
     """The `latest_polls` that meet a condition which few rows meet, such as a window of days; all without one.
 
@@ -34,7 +44,7 @@ def latest_polls_where(polls: DataFrame, table: SourceTable, rare: Column | None
     """
     if rare is None:
         return latest_polls(polls, table)
-    return latest_polls(_of_keys(polls, polls.where(rare), table.key), table).where(rare)
+    return latest_polls(histories_where(polls, table, rare), table).where(rare)
 
 
 @dataclass(frozen=True)
@@ -42,7 +52,7 @@ class Extracts:
     """The extracts in one folder, as one run sees them.
 
     `since` starts the run's look-back window: jobs derive their rows from the `recent` records and
-    look things up in the `current` ones. `until` hides polls from that day on.
+    look things up in the `current` ones. `until` hides polls and events from that day on.
     """
 
     spark: SparkSession
@@ -65,41 +75,72 @@ class Extracts:
     def rows(self, table: SourceTable) -> DataFrame:
         """Every delivered row, with repeats and earlier polls."""
         rows = self.spark.read.schema(table.columns).parquet(self.path(table))
-        return rows.where(F.col(POLLED_AT) < moment(self.until)) if table.is_polled and self.until else rows
+        if self.until and (table.is_polled or table.events):
+            return rows.where(F.expr(table.active_at) < moment(self.until))
+        return rows
 
-    def recent_rows(self, table: SourceTable, whole_groups: Sequence[str] = ()) -> DataFrame:
+    def recent_rows(
+        self, table: SourceTable, whole_groups: Sequence[str] = (), following: Sequence[Followed] = ()
+    ) -> DataFrame:
         """The delivered rows in the look-back window.
 
-        A job that chooses among the rows of a group names its key in `whole_groups`, and gets all
-        rows of each group that the window touches.
+        A job that chooses among the rows of a group names its key in `whole_groups`, and gets all rows
+        of each group that the window touches. A job that joins other changing tables is `following`
+        them, and also gets the older records that their news concerns.
         """
         rows = self.rows(table)
         if self.since is None or table.active_at is None:
             return rows
         recent = rows.where(self._is_recent(table))
-        return _of_keys(rows, recent, whole_groups) if whole_groups else recent
+        if not whole_groups and not following:
+            return recent
+        news = [self.recent_rows(new).select(*new.key) if isinstance(new, SourceTable) else new for new in following]
+        concerned = [_of_keys(rows, values, values.columns) for values in news]
+        return _of_keys(rows, union_all([recent, *concerned]), whole_groups or table.key)
 
-    def current(self, table: SourceTable, near: DataFrame | None = None) -> DataFrame:
+    def current(self, table: SourceTable, near: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
         """All records in their latest state.
 
-        `near` holds the rows that will be looked up by the table's key. A windowed run has few of
-        them, so it drops most other records at the scan instead of shuffling their whole history.
+        `near` holds the rows that will look them up, `by` the table's key unless other columns are named.
+        A windowed run has few of those, so it takes only the records `linked_to` them.
         """
-        rows = self.rows(table)
         if near is not None and self.since is not None:
-            rows = _of_keys(rows, near, table.key)
-        return latest_polls(rows, table) if table.is_polled else rows
+            return self.linked_to(table, near, by)
+        return _latest(self.rows(table), table)
+
+    def linked_to(self, table: SourceTable, few: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """In their latest state, the records that ever matched one of a `few` rows, by default `by` their key.
+
+        All others are dropped at the scan instead of having their whole history shuffled.
+        """
+        rows = self.rows(table)
+        matching = _of_keys(rows, few, by or table.key)
+        if table.is_polled and not set(by) <= set(table.key):
+            matching = _of_keys(rows, matching, table.key)
+        return _latest(matching, table)
 
     def current_where(self, table: SourceTable, rare: Column | None) -> DataFrame:
         """The `current` records of a polled table that meet a condition which few meet; all without one."""
         return latest_polls_where(self.rows(table), table, rare)
 
-    def recent(self, table: SourceTable, whole_groups: Sequence[str] = ()) -> DataFrame:
-        """The records that were active in the look-back window, in their latest state."""
-        rows = self.recent_rows(table, whole_groups)
-        return latest_polls(rows, table) if table.is_polled else rows
+    def recent(
+        self, table: SourceTable, whole_groups: Sequence[str] = (), following: Sequence[Followed] = ()
+    ) -> DataFrame:
+        """The records of `recent_rows`, in their latest state."""
+        return _latest(self.recent_rows(table, whole_groups, following), table)
+
+    def touched(self, table: SourceTable, columns: Sequence[str], following: Sequence[Followed] = ()) -> DataFrame:
+        """The values that recent records have, or once had, in some columns, for another table to follow."""
+        return self.recent_rows(table, table.key if table.is_polled else (), following).select(*columns)
 
     def _is_recent(self, table: SourceTable) -> Column:
         active_at = F.expr(table.active_at)
         # An undated row would otherwise be missed by every window.
-        return active_at.isNull() | (active_at >= moment(self.since))
+        is_active = active_at.isNull() | (active_at >= moment(self.since))
+        # Only a poll says when it was delivered. Other rows can be weeks older than the file that brings them.
+        has_arrived = F.col("_metadata.file_modification_time") >= moment(self.since).cast("timestamp")
+        return is_active if table.is_polled else is_active | has_arrived
+
+
+def _latest(rows: DataFrame, table: SourceTable) -> DataFrame:
+    return latest_polls(rows, table) if table.is_polled else rows

@@ -10,13 +10,14 @@ class SourceTable:
     """The declared shape of one extract.
 
     `key` identifies a record. `active_at` is a SQL expression that dates a row for look-back
-    windows; master data has none and is always read whole.
+    windows; master data has none and is always read whole. The rows of a table of `events` never change.
     """
 
     name: str
     record_columns: str
     key: tuple[str, ...]
     active_at: str | None = None
+    events: bool = False
 
     @property
     def is_polled(self) -> bool:
@@ -151,6 +152,7 @@ OBSERVATIONS = SourceTable(
         observer_id: string, addendum_observer_id: string>""",
     key=("obs_id",),
     active_at="observed_at",
+    events=True,
 )
 
 ATTENDANCE_PUNCHES = SourceTable(
@@ -159,12 +161,22 @@ ATTENDANCE_PUNCHES = SourceTable(
     stop_at timestamp_ntz""",
     key=(),
     active_at="work_date",
+    events=True,
 )
 
-# Patients come first, because the other loads screen their rows against them.
+UNIT_RECORDS = SourceTable(
+    "unit_records",
+    """org_id bigint, parent_id bigint, org_name string, kind string, poli_code string, status string,
+    created_at timestamp_ntz""",
+    key=("org_id",),
+    active_at=POLLED_AT,
+)
+
+# The polled tables that name a patient. Patients come first, because the other loads screen against them.
 POLLED_TABLES = (PATIENT_RECORDS, ADMISSIONS, SERVICE_ORDERS, LAB_REQUESTS, BILLING_TRANSACTIONS)
 SOURCE_TABLES = (
     *POLLED_TABLES,
+    UNIT_RECORDS,
     ORG_UNITS,
     CATALOG_OBJECTS,
     STAFF,

@@ -69,6 +69,14 @@ def scratch_folder(spark: SparkSession, prefix: str) -> NewFolder:
     return NewFolder(spark, shared_folder(spark), prefix)
 
 
+def trial_folder(spark: SparkSession, prefix: str) -> str:
+    """A new folder inside the shared folder, which is removed when the application ends."""
+    folder = scratch_folder(spark, prefix)
+    create_marker(spark, f"{folder.path}/_TRIAL")
+    folder.discard_on_exit()
+    return folder.path
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, so that they stay the same if executors are lost."""
     spark = rows.sparkSession
