@@ -1,5 +1,6 @@
 """Building small inputs. Every person, number and text in the tests is made up."""
 
+import os
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
@@ -27,6 +28,11 @@ def day(text: str) -> date:
     return at(text).date()
 
 
+def records(names: str, *rows: tuple) -> list[dict]:
+    """Tuples as dicts with the given names, separated by spaces. A short tuple leaves its last names out."""
+    return [dict(zip(names.split(), row)) for row in rows]
+
+
 def _arrow_table(columns: str, rows: Iterable[dict | tuple]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(columns))
     return pa.Table.from_pylist(
@@ -76,6 +82,15 @@ class Hospital:
         pq.write_table(_arrow_table(table.columns, complete), folder / "_incoming")
         (folder / "_incoming").rename(folder / f"{file_no:04d}.parquet")
 
+    def backdate(self, table: SourceTable, arrival: datetime) -> None:
+        """Make all files of an extract look as if they had arrived at a time."""
+        for file in self.extract_dir(table).iterdir():
+            os.utime(file, (0, arrival.timestamp()))
+
+    def take_back_last(self, table: SourceTable) -> None:
+        """Remove the last delivery, as a source does before it sends a corrected one."""
+        max(self.extract_dir(table).iterdir()).unlink()
+
     def run(
         self, job: Job, run_time: datetime = DEFAULTS.run_time, since: date | None = None, **options: Any
     ) -> DataFrame:

@@ -158,6 +158,7 @@ def test_only_whole_valid_json_is_a_document(check):
         ['{"a": "x"', '{"a": "x"} y', '{"a": "x"}}', '{"a": "x"},1', '{"a": "x"}]', "{'a': 'x'}", "", None]
     )
     cases = {'{"a": "q\\"\\u00e9"}\n': 'q"é', '{"a": null}': None, '[{"a": "x"}]': None, **broken}
+    cases |= {'{"a": "first", "a": "last"}': "last", '{"a": "x"},1]': None, '{"a": "x"},true]': None}
     check(document_field(parse_document("x"), "$.a"), cases)
 
 

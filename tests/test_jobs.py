@@ -1,49 +1,101 @@
 """What must hold for every batch job, on a damaged copy of the sample extracts."""
 
+import os
+import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from tests.duck import assert_matches_sql
+from tests.made_up import at, bag, day
 from tests.rough import write_rough_copy
+from wardhouse import streaming
 from wardhouse.jobs import JOBS, cross_check_sql
 from wardhouse.plans.settings import Settings
+from wardhouse.sources.schemas import SOURCE_TABLES
 from wardhouse.storage.table import FULL
 
 STATED_IN_SQL = [name for name, job in JOBS.items() if cross_check_sql(job)]
 
+# Loads that read no window, and the one whose verdicts are defined by its window.
+NOT_WINDOWED = {
+    *streaming.__all__,
+    "audit_replica_table_counts",
+    "fact_unit_revenue",
+    "lookup_drug_list_replace",
+    "fact_stay_recheck_load",
+}
+# Loads that return what their last run found rather than the table that they keep.
+REPORT_THEIR_RUN = {"changeset_export", "nightly_warehouse_run", "procedure_tariff_bridge", "repair_orphan_stays"}
+FIRST_NIGHT = at("03-20")
+
 
 def incremental_loads(warehouse_dir: Path) -> set[Path]:
     return {folder for folder in warehouse_dir.rglob("load=*") if f"-{FULL}-" not in folder.name}
 
 
-def check_job(spark, job, source_dir: Path, warehouse_dir: Path) -> None:
-    """The first run gives the rows of the job's SQL, and a later one over a window writes no row."""
-    settings = Settings(str(warehouse_dir))
-    assert assert_matches_sql(job(spark, str(source_dir), settings), cross_check_sql(job), source_dir) > 0
+def write_deliveries(extracts_dir: Path, early_dir: Path, complete_dir: Path) -> None:
+    """Split the extracts at the first night. A fifth of the rows that have no poll time come late."""
+    chance = random.Random(3)
+    for table in SOURCE_TABLES:
+        rows = pq.read_table(extracts_dir / f"{table.name}.parquet")
+        is_early = pa.array(not table.active_at or chance.random() < 0.8 for _ in range(len(rows)))
+        if table.is_polled:
+            is_early = pc.less(rows["polled_at"], FIRST_NIGHT)
+        for source_dir in (early_dir, complete_dir):
+            (folder := source_dir / f"{table.name}.parquet").mkdir()
+            pq.write_table(rows.filter(is_early), folder / "early.parquet")
+            os.utime(folder / "early.parquet", (0, at("03-01").timestamp()))
+        pq.write_table(rows.filter(pc.invert(is_early)), folder / "late.parquet")
+
+
+def check_first_load(spark, name: str, early_dir: Path, complete_dir: Path, warehouse_dir: Path) -> None:
+    result = JOBS[name](spark, str(complete_dir), Settings(str(warehouse_dir)))
+    assert assert_matches_sql(result, cross_check_sql(JOBS[name]), complete_dir) > 0
 
+
+def check_later_loads(spark, name: str, early_dir: Path, complete_dir: Path, warehouse_dir: Path) -> None:
+    job, settings = JOBS[name], Settings(str(warehouse_dir))
+    job(spark, str(early_dir), replace(settings, run_time=FIRST_NIGHT))
+    if not any(warehouse_dir.iterdir()):
+        return
+    windowed = job(spark, str(complete_dir), replace(settings, since=day("03-18")))
     loads = incremental_loads(warehouse_dir)
-    an_hour_later = replace(settings, run_time=settings.run_time + timedelta(hours=1), since=settings.cutover)
-    job(spark, str(source_dir), an_hour_later)
+    full = job(spark, str(complete_dir), replace(settings, run_time=settings.run_time + timedelta(hours=1)))
+    if name not in REPORT_THEIR_RUN:
+        assert bag(windowed.drop("change_type")) == bag(full.drop("change_type"))
+    # A load that has no row to write leaves no folder, so this covers the tables that the job does not return.
     assert incremental_loads(warehouse_dir) == loads
 
 
 @pytest.fixture(scope="module")
 def checks(request, spark, data_dir, tmp_path_factory):
-    """The checks of the selected jobs, running a few at a time because each uses little of the machine."""
-    source_dir = tmp_path_factory.mktemp("rough")
-    write_rough_copy(data_dir / "sf0.01", source_dir)
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    """The selected checks, running a few at a time because each uses little of the machine."""
+    rough_dir, *deliveries = (tmp_path_factory.mktemp(name) for name in ("rough", "early", "complete"))
+    write_rough_copy(data_dir / "sf0.01", rough_dir)
+    write_deliveries(rough_dir, *deliveries)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)
     yield {
-        name: pool.submit(check_job, spark, JOBS[name], source_dir, tmp_path_factory.mktemp(name)) for name in selected
+        (check, name): pool.submit(check, spark, name, *deliveries, tmp_path_factory.mktemp(name))
+        for check, name in ((params["check"], params["name"]) for params in selected)
     }
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql_and_a_rerun_changes_nothing(checks, name):
-    checks[name].result()
+@pytest.mark.parametrize(("check", "name"), [pytest.param(check_first_load, name, id=name) for name in STATED_IN_SQL])
+def test_first_load_matches_its_sql(checks, check, name):
+    checks[check, name].result()
+
+
+@pytest.mark.parametrize(
+    ("check", "name"), [pytest.param(check_later_loads, name, id=name) for name in JOBS if name not in NOT_WINDOWED]
+)
+def test_a_full_run_changes_no_row_after_a_windowed_one(checks, check, name):
+    checks[check, name].result()

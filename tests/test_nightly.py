@@ -62,6 +62,22 @@ def test_bad_extract_is_raised_logged_and_not_loaded(hospital, warehouse, night)
     assert not warehouse.has(STAGED[SERVICE_ORDERS])
 
 
+@pytest.mark.parametrize("retyped", [False, True])
+def test_a_later_file_that_lacks_or_retypes_a_column_changes_neither_layer(hospital, warehouse, night, retyped):
+    hospital.deliver(SERVICE_ORDERS, {"order_id": "1", "tariff": 5})
+    night("01-02").run()
+    hospital.deliver(SERVICE_ORDERS, {"order_id": "1", "tariff": 6}, polled_at=at("01-03"))
+    # The second file is deliberately damaged.
+    file = max(hospital.extract_dir(SERVICE_ORDERS).iterdir())
+    damaged = pq.read_table(file).drop_columns("tariff")
+    pq.write_table(damaged.append_column("tariff", pa.array(["6"])) if retyped else damaged, file)
+    with pytest.raises(BadExtractError, match=f"{file.name}: tariff is {'string' if retyped else 'missing'}"):
+        night("01-03").run()
+    assert bag(warehouse.read(RUN_LOG).where("outcome = 'failed'"), "target") == bag([("staging/service_orders",)])
+    for layer in (STAGED, PUBLISHED):
+        assert bag(warehouse.read(layer[SERVICE_ORDERS]), "tariff") == bag([(5,)])
+
+
 def test_missing_keys_and_wrong_columns_are_named(spark, hospital, tmp_path):
     hospital.deliver(PATIENT_RECORDS, {"patient_id": None})
     with pytest.raises(BadExtractError, match="lacks its key"):

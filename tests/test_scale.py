@@ -147,3 +147,10 @@ def test_look_back_opens_only_its_own_polls(spark, tmp_path):
     recent = source.recent(SERVICE_ORDERS)
     assert bag(recent, "polled_at") == bag([(at("03-09"),)])
     assert re.search(r"PartitionFilters: \[[^]]*polled_at", plan_of(recent))
+
+
+def test_linked_records_are_picked_out_before_their_polls_are_ranked(spark, data_dir):
+    source = Extracts(spark, str(data_dir / "sf0.01"))
+    bill = source.rows(SERVICE_ORDERS).where("billing_id != ''").orderBy("order_id").limit(1)
+    linked = source.linked_to(SERVICE_ORDERS, bill, by=["billing_id"]).select("order_id", "status")
+    assert 0 < max(shuffled_rows(linked)) < 50

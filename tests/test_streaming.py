@@ -8,10 +8,16 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.made_up import at, bag, day
+from tests.made_up import at, bag, day, records
 from wardhouse.sources.schemas import ADMISSIONS, CATALOG_OBJECTS, PATIENT_RECORDS, SERVICE_ORDERS
 from wardhouse.storage import table as storage
-from wardhouse.streaming import stream_daily_counts, stream_fee_upsert, stream_patient_history, stream_poll_dedup
+from wardhouse.streaming import (
+    stream_daily_counts,
+    stream_encounter_charges,
+    stream_fee_upsert,
+    stream_patient_history,
+    stream_poll_dedup,
+)
 from wardhouse.streaming.arrivals import Arrivals
 from wardhouse.streaming.daily_counts import LIVE_PATIENT_COUNTS
 from wardhouse.streaming.orders import ORDER_VERSIONS
@@ -51,6 +57,22 @@ def test_fees_follow_the_latest_qualifying_poll_in_any_order(hospital, run_with_
     )
 
 
+def test_charges_are_taken_back_from_the_encounter_that_an_order_leaves(hospital, run_with_replay, caplog):
+    def deliver(when, *orders):
+        polls = records("order_id admission_id tariff paid status", *orders)
+        hospital.deliver(SERVICE_ORDERS, *polls, patient_id=1, status="normal", polled_at=at(when))
+
+    deliver("03-02", ("moved", 1, 10), ("kept", 2, 5, "1"), ("voided", 2, 7), ("no encounter", None, 1))
+    hospital.run(stream_encounter_charges)
+    deliver("03-03", ("moved", 2, 20), ("voided", 2, 7, None, "nullified"))
+    deliver("03-01", ("kept", 3, 99))
+    hospital.deliver(ADMISSIONS, {"admission_id": 2, "payplan_id": 8}, {"admission_id": 4}, patient_id=1)
+    assert bag(run_with_replay(stream_encounter_charges)) == bag(
+        [(1, 2, True, 8, None, 2, 25, 20), (1, 4, True, None, None, 0, 0, 0)]
+    )
+    assert "charged_orders: ignored 1 polls that came out of order" in caplog.text
+
+
 def test_each_version_is_logged_once_however_late_it_comes_again(hospital, run_with_replay):
     hospital.deliver(SERVICE_ORDERS, {"polled_at": at("01-03")}, {"polled_at": at("01-02")}, order_id="1")
     hospital.run(stream_poll_dedup, arrivals=Arrivals(files_per_batch=1))
