@@ -17,6 +17,7 @@ from tests.made_up import at, bag, day
 from tests.rough import write_rough_copy
 from wardhouse import streaming
 from wardhouse.jobs import JOBS, cross_check_sql
+from wardhouse.plans.nightly import RUN_LOG
 from wardhouse.plans.settings import Settings
 from wardhouse.sources.schemas import SOURCE_TABLES
 from wardhouse.storage.table import FULL
@@ -37,7 +38,9 @@ FIRST_NIGHT = at("03-20")
 
 
 def incremental_loads(warehouse_dir: Path) -> set[Path]:
-    return {folder for folder in warehouse_dir.rglob("load=*") if f"-{FULL}-" not in folder.name}
+    """The loads that added or changed rows, other than the run log's entries."""
+    loads = warehouse_dir.rglob("load=*")
+    return {folder for folder in loads if f"-{FULL}-" not in folder.name and folder.parent.name != RUN_LOG.name}
 
 
 def write_deliveries(extracts_dir: Path, early_dir: Path, complete_dir: Path) -> None:

@@ -49,6 +49,6 @@ def radiology_reports(observations: DataFrame) -> DataFrame:
 def fact_radiology_report(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load radiology reports, falling back on the addendum and collapsing resent copies."""
     source, warehouse = settings.open(spark, source_dir)
-    observations = source.recent_rows(OBSERVATIONS, whole_groups=["order_ref", "obj_id"])
-    warehouse.stage_and_publish(RADIOLOGY_REPORTS, radiology_reports(observations))
+    reports = radiology_reports(source.recent_rows(OBSERVATIONS))
+    warehouse.stage_and_publish(RADIOLOGY_REPORTS, reports, newer_by="report_id")
     return warehouse.rows(RADIOLOGY_REPORTS).drop("report_digest")

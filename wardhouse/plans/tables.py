@@ -40,7 +40,7 @@ class Table:
     A `stamped` table also stores the run times at which each row was inserted and last updated, and
     an `outbound` one whether the row has been sent. A load fails on a row without its whole key,
     unless the table allows `null_in_key`; null then equals null, at the price of extra shuffles.
-    Only from a `restated` table can rows be withdrawn.
+    A `restated` table is loaded by `Warehouse.restate` alone, which can withdraw rows.
     """
 
     name: str

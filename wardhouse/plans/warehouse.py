@@ -159,14 +159,14 @@ class Warehouse:
             self.append(table, changes.where(F.col(CHANGE_TYPE) == INSERTED))
             return self.replace(unapplied, changes.where(F.col(CHANGE_TYPE) == MODIFIED))
 
-    def stage_and_publish(self, table: Table, rows: DataFrame) -> LoadCounts:
+    def stage_and_publish(self, table: Table, rows: DataFrame, *, newer_by: str | None = None) -> LoadCounts:
         """Merge the rows into the table's staging table, then what that changed into the table.
 
         Rows with a reason in their `held_back` column, if they have one, stay in staging.
         """
         if HELD_BACK not in rows.columns:
             rows = rows.withColumn(HELD_BACK, F.lit(None))
-        self.merge(table.staged, rows)
+        self.merge(table.staged, rows, newer_by=newer_by)
         with self.carrying(table.staged, table) as stamped:
             return self.publish(table, stamped.where(F.isnull(HELD_BACK)))
 
