@@ -50,7 +50,7 @@ def test_groups_equal_brute_force(spark, block_shingles):
     sets, ids = list(map(shingles, texts)), range(len(texts))
     links = [(a, b) for a, b in combinations(ids, 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
     smallest = smallest_reachable(ids, links)
-    found = group_near_duplicates(frame(spark, enumerate(texts)), Likeness(percent=85), block_shingles).drop("digest")
+    found = group_near_duplicates(frame(spark, enumerate(texts)), Likeness(percent=85), block_shingles)
     assert bag(found) == Counter((index, len(sets[index]), smallest[index], smallest[index] == index) for index in ids)
 
 
@@ -63,11 +63,16 @@ def test_odd_rows(spark):
     docs = with_clashes(frame(spark, rows), "digest", "_digest", "node", "kept", "_own_doc_id")
     groups = {6: 5, None: 5, 11: 10, 13: 12}
     expected = [(key, len(shingles(text or "")), groups.get(key, key), key not in groups) for key, text in rows]
-    assert bag(group_near_duplicates(docs, Likeness(percent=85)).drop("digest")) == Counter(expected)
+    assert bag(group_near_duplicates(docs, Likeness(percent=85))) == Counter(expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text", "digest") == Counter({(*row, "extra") for row in rows if row[0] not in groups})
 
 
+def test_one_of_several_alike_texts_under_one_id_stays(spark):
+    rows = [(key, edited(prose(key or 0, 200), seed, 1)) for key in (None, 1) for seed in range(3)]
+    assert bag(drop_near_duplicates(frame(spark, rows)), "doc_id") == Counter([(None,), (1,)])
+
+
 def test_no_rows(spark):
     assert group_near_duplicates(frame(spark, [])).isEmpty()

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.llm.frames import materialized
+from wardhouse.llm.frames import materialized, working_tables
 from wardhouse.operators.joins import lookup
 
 TASK_EDGES = 200_000
@@ -35,18 +35,17 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     bigints; one without an edge to another node gets no row. `edges` is read more than once.
     """
     edges = edges.select("node", "other").where(F.col("node") != F.col("other"))
-    merges = []
-    while True:
-        merges.append(materialized(_best_neighbours(edges, len(merges))))
-        edges = materialized(_contracted(edges, merges[-1]))
-        if edges.count() <= task_edges:
-            break
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, "node long, component long")
-    for merge in reversed(merges):
-        labels = merge.join(labels.withColumnRenamed("node", "merged"), "merged", "left").select(
-            "node", F.coalesce("component", "merged").alias("component")
-        )
-    return materialized(labels)
+    with working_tables() as written:
+        merges = []
+        while not merges or edges.count() > task_edges:
+            merges.append(written(_best_neighbours(edges, len(merges))))
+            edges = written(_contracted(edges, merges[-1]))
+        labels = edges.coalesce(1).mapInArrow(_label_remainder, "node long, component long")
+        for merge in reversed(merges):
+            labels = merge.join(labels.withColumnRenamed("node", "merged"), "merged", "left").select(
+                "node", F.coalesce("component", "merged").alias("component")
+            )
+        return materialized(labels)
 
 
 def _best_neighbours(edges: DataFrame, seed: int) -> DataFrame:

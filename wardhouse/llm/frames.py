@@ -1,11 +1,12 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.storage.folders import scratch_folder
+from wardhouse.storage import folders
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -27,22 +28,32 @@ def bytes_of(column: str) -> Column:
     return text_of(column).cast("binary")
 
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
-
-    The table outlives any executor, and its known size lets Spark decide on broadcasts. The shuffle
-    files behind it are released at once, and the table itself when the application ends.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "corpus")
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     previous = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(folder.path)
+        yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, previous)
-        folder.discard_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def materialized(rows: DataFrame) -> DataFrame:
+    """A table in the shared folder that lasts as long as the application. Its shuffle files are released at once."""
+    with _releasing_shuffles(rows.sparkSession):
+        return folders.materialized(rows)
+
+
+@contextmanager
+def working_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `materialized`, for tables that are removed again at the end of the `with` block."""
+    with ExitStack() as tables:
+
+        def write(rows: DataFrame) -> DataFrame:
+            with _releasing_shuffles(rows.sparkSession):
+                return tables.enter_context(folders.spooled(rows))
+
+        yield write
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm import setsketch
 from wardhouse.llm.components import connected_components, with_component, with_component_id
-from wardhouse.llm.frames import attach, bytes_of, materialized, unused_name, with_fields
+from wardhouse.llm.frames import attach, bytes_of, materialized, unused_name, with_fields, working_tables
 from wardhouse.llm.hashing import hash_grams, hash_words, sorted_distinct
 from wardhouse.llm.tasks import per_row
 from wardhouse.llm.tiles import Member, compare_tiles, tiled
 from wardhouse.operators.joins import lookup
 
+BLOCK_SHINGLES = 1_000_000
+
 # A pair is verified unless its estimate is this many standard errors below the threshold.
 _SCREEN_ERRORS = 6
 # What a member adds to a block's load besides its shingles; it bounds the number of short texts in a block.
@@ -84,12 +86,12 @@ class Likeness:
 
 
 def group_near_duplicates(
-    docs: DataFrame, likeness: Likeness = Likeness(), block_shingles: int = 1_000_000
+    docs: DataFrame, likeness: Likeness = Likeness(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """Group the documents (`doc_id`, `text`) that are linked by a chain of near duplicates.
 
-    Returns one row per input row: `doc_id`, `n_shingles`, `component_id` (the smallest id reachable),
-    `kept` (it is that id) and the `digest` of the text. Words are split at ASCII white space, with A-Z
+    Returns one row per input row: `doc_id`, `n_shingles`, `component_id` (the smallest id reachable)
+    and `kept` (it is that id). Words are split at ASCII white space, and only the letters A-Z are
     lower-cased. Copies are merged first. In each band bucket, all members are then compared with one
     pivot, which settles most groups in linear work. Members that this leaves in different components
     are compared in tiles of about `block_shingles` per block, so no candidate is dropped.
@@ -98,6 +100,22 @@ def group_near_duplicates(
     Rows that share an id are judged each by its text, and repeated rows get equal results. A null id is
     never the smallest of a component that has another. Other columns are ignored; no rows give no rows.
     """
+    return _grouped(docs, likeness, block_shingles).drop("component", "digest")
+
+
+def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """One row of each group of `group_near_duplicates`, with all its columns.
+
+    It has the group's smallest id. Where several texts do, the one with the lowest digest stays.
+    """
+    kept = _grouped(docs, likeness, BLOCK_SHINGLES).where("kept")
+    keepers = kept.groupBy("component", "doc_id").agg(F.min("digest").alias("digest")).drop("component")
+    digest = unused_name(docs, "digest")
+    single = docs.withColumn(digest, _digest()).dropDuplicates(["doc_id", digest])
+    return attach(single, keepers, {"doc_id": F.col("doc_id"), "digest": F.col(digest)}, "inner").drop(digest)
+
+
+def _grouped(docs: DataFrame, likeness: Likeness, block_shingles: int) -> DataFrame:
     rows = docs.select("doc_id", _digest().alias("digest"), bytes_of("text").alias("text"))
     nodes = materialized(
         with_fields(rows, per_row(likeness.sketch, "n_shingles long, registers binary")("text"))
@@ -105,45 +123,32 @@ def group_near_duplicates(
         .agg(F.min("doc_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    followers = materialized(_bucket_followers(nodes, likeness.band_width))
-    star_members = followers.select("pivot", F.explode(F.array("pivot", "node")).alias("node"))
-    sets = materialized(_whole_sets(rows, nodes.join(star_members.select("node").distinct(), "node"), likeness))
-
-    def verified(members: DataFrame) -> DataFrame:
-        loads = sets.select("node", (F.col("n_shingles") + _MEMBER_LOAD).alias("load"))
-        tiles = tiled(members.join(loads, "node"), block_shingles).join(sets.drop("n_shingles"), "node")
-        return materialized(compare_tiles(tiles, likeness.link_tile, ["node", "other"]))
-
-    star_links = verified(
-        star_members.distinct().select(
-            F.col("pivot").alias("bucket"),
-            "node",
-            F.lit(0).alias("band"),
-            (F.col("node") == F.col("pivot")).alias("team"),
-        )
-    )
-    other_links = verified(
-        with_component(followers, connected_components(star_links)).select(
-            "bucket", "node", "band", F.col("component").alias("team")
-        )
-    )
-    groups = with_component_id(nodes, connected_components(star_links.union(other_links)))
+    groups = with_component_id(nodes, _components(rows, nodes, likeness, block_shingles))
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    kept = F.col("doc_id").eqNullSafe(component_id)
     return rows.join(groups, "digest").select(
-        "doc_id",
-        "n_shingles",
-        component_id.alias("component_id"),
-        F.col("doc_id").eqNullSafe(component_id).alias("kept"),
-        "digest",
+        "doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"), "component", "digest"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The rows that `group_near_duplicates` keeps, with all their columns; one of those equal in id and text."""
-    keepers = group_near_duplicates(docs, likeness).where("kept").select("doc_id", "digest").distinct()
-    digest = unused_name(docs, "digest")
-    single = docs.withColumn(digest, _digest()).dropDuplicates(["doc_id", digest])
-    return attach(single, keepers, {"doc_id": F.col("doc_id"), "digest": F.col(digest)}, "inner").drop(digest)
+def _components(rows: DataFrame, nodes: DataFrame, likeness: Likeness, block_shingles: int) -> DataFrame:
+    """The components of the distinct texts: first by links to pivots, then by those between what is still apart."""
+    with working_tables() as written:
+        followers = written(_bucket_followers(nodes, likeness.band_width))
+        stars = followers.select("pivot", F.explode(F.array("pivot", "node")).alias("node"))
+        sets = written(_whole_sets(rows, nodes.join(stars.select("node").distinct(), "node"), likeness))
+        loads = sets.select("node", (F.col("n_shingles") + _MEMBER_LOAD).alias("load"))
+
+        def verified(members: DataFrame) -> DataFrame:
+            tiles = tiled(members.join(loads, "node"), block_shingles).join(sets.drop("n_shingles"), "node")
+            return written(compare_tiles(tiles, likeness.link_tile, ["node", "other"]))
+
+        is_pivot = (F.col("node") == F.col("pivot")).alias("team")
+        star_members = stars.distinct().select(F.col("pivot").alias("bucket"), "node", F.lit(0).alias("band"), is_pivot)
+        star_links = verified(star_members)
+        placed = with_component(followers, connected_components(star_links))
+        other_links = verified(placed.select("bucket", "node", "band", F.col("component").alias("team")))
+        return connected_components(star_links.union(other_links))
 
 
 def _digest() -> Column:

@@ -100,7 +100,7 @@ def document_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Group the documents whose 5-word shingles overlap by 85% or more."""
-    return group_near_duplicates(read_table(spark, corpus_dir, "documents"), Likeness(percent=85)).drop("digest")
+    return group_near_duplicates(read_table(spark, corpus_dir, "documents"), Likeness(percent=85))
 
 
 def document_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:

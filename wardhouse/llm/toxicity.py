@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.llm.frames import bytes_of, materialized, unused_name
+from wardhouse.llm.frames import bytes_of, unused_name, working_tables
 from wardhouse.llm.hashing import hash_grams, hash_words, sorted_distinct
 from wardhouse.llm.tasks import bound_batches, per_row, share_model
 
@@ -104,7 +104,7 @@ def fit_toxicity(
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.avg("toxic").alias("label"))
     lot = F.xxhash64(F.col("doc_id").cast("string"))
     sampled = F.pmod(lot, 2**40) < 2**40 * max_rows / max(known.count(), 1)
-    examples = materialized(
+    examples = (
         docs.where(sampled)
         .select("doc_id", bytes_of("text").alias("text"))
         .join(known.where(sampled), "doc_id")
@@ -112,6 +112,11 @@ def fit_toxicity(
         .agg(F.min_by("text", F.xxhash64("text")).alias("text"))
         .select(F.xxhash64(lot).alias("order"), "text", "label", F.length("text").alias("size"))
     )
+    with working_tables() as written:
+        return _averaged_fit(written(examples), learner, task_bytes)
+
+
+def _averaged_fit(examples: DataFrame, learner: Ftrl, task_bytes: int) -> ToxicityModel:
     count, total_bytes = examples.agg(F.count("*"), F.sum("size")).first()
     if not count:
         return ToxicityModel(_BIAS.astype(int), np.array([_UNTRAINED_MARGIN]), learner.bits)
@@ -122,7 +127,7 @@ def fit_toxicity(
         positions, weights = learner.fit(present, np.asarray(share["label"])[order])
         return pa.table({"position": positions, "weight": weights * share.num_rows / count})
 
-    bound_batches(docs.sparkSession)
+    bound_batches(examples.sparkSession)
     averaged = (
         examples.groupBy(F.pmod("order", total_bytes // task_bytes + 1))
         .applyInArrow(learn, "position long, weight double")
