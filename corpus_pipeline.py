@@ -4,6 +4,8 @@ Each stage takes what the one before it kept. All but the last return the column
 extra ones included, and an empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from wardhouse.llm.passage_dedup import without_repeated_passages
 from wardhouse.llm.queries import TRAINING_MIX, toxicity_model
 from wardhouse.llm.tokenization import Tokenizer
 from wardhouse.llm.toxicity import drop_toxic
+from wardhouse.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,3 +82,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn a corpus into training tokens.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
