@@ -52,6 +52,12 @@ def test_target_bytes_decide_how_many_files_are_written(spark, docs, tmp_path):
     assert slots == list(range(len(slots)))
 
 
+def test_a_deep_tree_is_still_even(spark):
+    docs = spark.range(3_000).selectExpr("id AS doc_id", "string(id + 1000) AS text", "id % 7 AS topic")
+    shards = by_shard(assign_shards(docs, dimensions=["topic", "doc_id"], shards=1_000))
+    assert set(shards) == set(range(1_000)) and set(map(len, shards.values())) == {3}
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, None), (1, "", "a", None), (2, "é", None, "x"), (2, "é", None, "x")]
     rows += [(2, "other", "a", "x"), (3, "x" * 1_000_000, "a", "x")]

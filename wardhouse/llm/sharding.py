@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from wardhouse.llm.frames import attach, bytes_of, materialized, unused_name
+from wardhouse.llm.frames import attach, bytes_of, materialized, unused_name, working_tables
 
 ROW_OVERHEAD_BYTES = 8
 MAX_SHARDS = 2**17
@@ -66,65 +66,68 @@ def assign_shards(
     an added one has their name. No rows give no rows.
     """
     sized = docs.withColumn("size", F.length(bytes_of("text")).cast("long") + ROW_OVERHEAD_BYTES)
-    content, identity = F.xxhash64(bytes_of("text")), F.xxhash64(bytes_of("text"), "doc_id")
-    own_point = F.struct(
+    record = unused_name(sized, "record")
+    described = sized.withColumn(record, _record(sized, dimensions))
+    with working_tables() as written:
+        records = written(described.select(f"{record}.*"))
+        positions = [F.col("point.positions")[index] for index in range(len(dimensions))]
+        count, total, lows, highs = records.agg(
+            F.count("*"), F.sum("size"), F.array(*map(F.min, positions)), F.array(*map(F.max, positions))
+        ).first()
+        if not count:
+            return sized.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
+        shards = math.ceil(total / target_bytes) if shards is None else shards
+        if not 1 <= shards <= MAX_SHARDS:
+            raise ValueError(f"the number of shards must lie between 1 and {MAX_SHARDS}")
+        groups = materialized(_groups_of_copies(records, _GROUP_LIMIT * total / shards))
+        keys = unused_name(sized, "keys")
+
+        def with_keys(rows: DataFrame, own: Column) -> DataFrame:
+            grouped = attach(rows, groups.withColumnRenamed("point", keys), {"content": own["content"]})
+            return grouped.withColumn(keys, _keys(F.coalesce(keys, own["point"]), lows, highs))
+
+        # The tree and the lanes are worked out on a narrow table, and then applied to the whole rows.
+        narrow = written(with_keys(records, F.struct("content", "point")).select("size", "identity", keys))
+        shard = _grow_tree(narrow, F.col(keys), len(dimensions), shards, _CUT_TOLERANCE * total / shards)
+        lanes = max(16, math.ceil(count / shards / _LANE_ROWS))
+        starts = materialized(_lane_starts(narrow.select(shard, F.pmod("identity", lanes)).toDF("shard", "lane")))
+    lane = F.pmod(F.col(record)["identity"], lanes)
+    placed = with_keys(described, F.col(record)).withColumn("shard", shard)
+    started = attach(placed, starts, {"shard": F.col("shard"), "lane": lane})
+    in_lane = F.row_number().over(Window.partitionBy("shard", lane).orderBy(record)) - 1
+    return started.withColumn("slot", F.col("slot") + in_lane).drop(record, keys)
+
+
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write the result of `assign_shards` to a new folder, as one Parquet file per shard in slot order."""
+    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _record(rows: DataFrame, dimensions: Sequence[str]) -> Column:
+    """All that decides a row's place: hashes of it and of its text, its size, and its point in the metadata space."""
+    identity = F.xxhash64(bytes_of("text"), "doc_id")
+    point = F.struct(
         F.shiftrightunsigned(identity, 64 - _TIE_BITS).alias("tie"),
-        F.array(*(_position(sized, name) for name in dimensions)).alias("positions"),
+        F.array(*(_position(rows, name) for name in dimensions)).alias("positions"),
     )
-    points = materialized(sized.select("size", content, identity, own_point).toDF("size", "content", "identity", "own"))
-    positions = [F.col("own.positions")[index] for index in range(len(dimensions))]
-    count, total, lows, highs = points.agg(
-        F.count("*"), F.sum("size"), F.array(*map(F.min, positions)), F.array(*map(F.max, positions))
-    ).first()
-    if not count:
-        return sized.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
-    shards = math.ceil(total / target_bytes) if shards is None else shards
-    if not 1 <= shards <= MAX_SHARDS:
-        raise ValueError(f"the number of shards must lie between 1 and {MAX_SHARDS}")
-
-    point, keys, lane, offset = (unused_name(sized, stem) for stem in ("point", "keys", "lane", "offset"))
-    groups = materialized(
-        points.groupBy("content")
-        .agg(F.min("own").alias(point), F.count("*").alias("copies"), F.sum("size").alias("size"))
-        .where((F.col("copies") > 1) & (F.col("size") <= _GROUP_LIMIT * total / shards))
-        .select("content", point)
-    )
-
-    def with_keys(rows: DataFrame, row_content: Column, row_point: Column) -> DataFrame:
-        grouped = attach(rows, groups, {"content": row_content}).withColumn(point, F.coalesce(point, row_point))
-        return grouped.withColumn(keys, _keys(F.col(point), lows, highs)).withColumn("shard", F.lit(0)).drop(point)
+    content = F.xxhash64(bytes_of("text"))
+    return F.struct(identity.alias("identity"), content.alias("content"), "size", point.alias("point"))
 
-    # The tree is grown on the narrow table, and each level is applied to the whole rows as it is found.
-    narrow = materialized(with_keys(points, F.col("content"), F.col("own")).select("size", "identity", keys, "shard"))
-    order, own = unused_name(sized, "order"), unused_name(sized, "own")
-    whole = with_keys(sized.withColumns({order: identity, own: own_point}), content, F.col(own))
-    nodes = {0: shards}
-    while nodes := {node: leaves for node, leaves in nodes.items() if leaves > 1}:
-        cuts = _median_cuts(narrow, F.col(keys), len(dimensions), nodes, _CUT_TOLERANCE * total / shards)
-        step = _by_node({node: [cut.dimension, cut.key, cut.shards // 2] for node, cut in cuts.items()})
-        moved = F.when(F.col(keys)[step[0].cast("int")] >= step[1], step[2]).otherwise(0).cast("int")
-        narrow, whole = (rows.withColumn("shard", F.col("shard") + moved) for rows in (narrow, whole))
-        nodes = {}
-        for node, cut in cuts.items():
-            half = cut.shards // 2
-            nodes |= {node: half, node + half: cut.shards - half}
 
-    # Slots are counted in lanes of bounded size, each shifted by the lanes before it in its shard.
-    lanes = max(16, math.ceil(count / shards / _LANE_ROWS))
-    counts = narrow.groupBy("shard", F.pmod("identity", lanes).alias("lane")).count()
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
-    laned = attach(
-        whole.withColumn(lane, F.pmod(order, lanes)),
-        counts.select("shard", "lane", before.alias(offset)),
-        {"shard": F.col("shard"), "lane": F.col(lane)},
+def _groups_of_copies(records: DataFrame, max_bytes: float) -> DataFrame:
+    """For each text whose copies are light enough to stay together, the point that they all take."""
+    return (
+        records.groupBy("content")
+        .agg(F.min("point").alias("point"), F.count("*").alias("copies"), F.sum("size").alias("size"))
+        .where((F.col("copies") > 1) & (F.col("size") <= max_bytes))
+        .select("content", "point")
     )
-    place = F.row_number().over(Window.partitionBy("shard", lane).orderBy(order, own))
-    return laned.withColumn("slot", F.col(offset) + place - 1).drop(keys, lane, offset, order, own)
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` to a new folder, as one Parquet file per shard in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def _lane_starts(rows: DataFrame) -> DataFrame:
+    """The first `slot` of each lane of each shard. Slots are counted per lane, so that no task holds a shard."""
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
+    return rows.groupBy("shard", "lane").count().select("shard", "lane", before.alias("slot"))
 
 
 def _position(rows: DataFrame, name: str) -> Column:
@@ -143,10 +146,28 @@ def _keys(point: Column, lows: list[float], highs: list[float]) -> Column:
     return F.array(*keys)
 
 
-def _by_node(values: dict[int, list[int]]) -> Column:
-    """The values for each row's node, or null. They are one literal, bounded by the number of shards."""
-    listed = [values.get(node) for node in range(max(values, default=0) + 1)]
-    return F.get(F.from_json(F.lit(json.dumps(listed)), "array<array<long>>"), F.col("shard"))
+def _by_node(*tables: dict[int, list[int]]) -> Column:
+    """Tables of values by node as one literal, which is bounded by the number of shards; null for other nodes."""
+    listed = [[table.get(node) for node in range(max(table, default=0) + 1)] for table in tables]
+    return F.from_json(F.lit(json.dumps(listed)), "array<array<array<long>>>")
+
+
+def _grow_tree(rows: DataFrame, keys: Column, dimensions: int, shards: int, tolerance: float) -> Column:
+    """Find the cuts level by level, and return the expression that walks a row down them to its shard."""
+
+    def descend(node: Column, level: Column) -> Column:
+        cut = F.get(level, node)
+        return node + F.when(keys[cut[0].cast("int")] >= cut[1], cut[2]).otherwise(0).cast("int")
+
+    levels, nodes, shard = [], {0: shards}, F.lit(0)
+    while nodes := {node: leaves for node, leaves in nodes.items() if leaves > 1}:
+        cuts = _median_cuts(rows.withColumn("shard", shard), keys, dimensions, nodes, tolerance)
+        levels.append({node: [cut.dimension, cut.key, cut.shards // 2] for node, cut in cuts.items()})
+        nodes, shard = {}, F.aggregate(_by_node(*levels), F.lit(0), descend)
+        for node, cut in cuts.items():
+            half = cut.shards // 2
+            nodes |= {node: half, node + half: cut.shards - half}
+    return shard
 
 
 def _median_cuts(
@@ -163,16 +184,17 @@ def _median_cuts(
             cuts[node] = _Cut(leaves, widest, lows[widest], highs[widest], size * (leaves // 2) // leaves)
     while searching := {node: cut for node, cut in cuts.items() if cut.key is None}:
         bins = max(4, _HISTOGRAM_BINS // len(searching))
-        search = _by_node({node: [cut.dimension, cut.low, cut.high] for node, cut in searching.items()})
+        ranges = _by_node({node: [cut.dimension, cut.low, cut.high] for node, cut in searching.items()})[0]
+        search = F.get(ranges, F.col("shard"))
         key, low, high = keys[search[0].cast("int")], search[1], search[2]
-        histogram = (
-            rows.where(key.between(low, high))
-            .groupBy("shard", F.floor((key - low) / (high - low + 1) * bins))
-            .agg(F.sum("size").alias("size"), F.min(key).alias("low"), F.max(key).alias("high"))
+        bin_no = F.when(key.between(low, high), F.floor((key - low) / (high - low + 1) * bins))
+        histogram = rows.groupBy("shard", bin_no.alias("bin_no")).agg(
+            F.sum("size").alias("size"), F.min(key).alias("low"), F.max(key).alias("high")
         )
         by_node = defaultdict(list)
-        for found in histogram.select("shard", "size", "low", "high").collect():
-            by_node[found.shard].append(found)
+        for found in histogram.collect():
+            if found.bin_no is not None:
+                by_node[found.shard].append(found)
         for node, cut in searching.items():
             cut.narrow(by_node[node], tolerance)
     return cuts
