@@ -100,7 +100,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
         raise ValueError(f"a mix takes at most {MAX_SOURCES} sources")
     sources = materialized(_targets(totals, recipe))
     packed = materialized(_packed(sizes, sources, recipe.seed))
-    return Mix(sources, packed, _placements(packed, _drawn_blocks(sources, recipe), recipe.block_words))
+    # Written out, or Spark would judge the blocks by the few counts that they unfold from, and broadcast them.
+    drawn = materialized(_drawn_blocks(sources, recipe))
+    return Mix(sources, packed, _placements(packed, drawn, recipe.block_words))
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -128,6 +130,11 @@ def _ceil_div(number: Column, divisor: int) -> Column:
     return _div(number + (divisor - 1), divisor)
 
 
+def _spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal out rows that are about to multiply. Without a number, their few bytes would be merged into one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def _targets(totals: DataFrame, recipe: Recipe) -> DataFrame:
     """Number the sources and fill them like vessels: those with the least room per weight run over first."""
     weights = F.array(*(F.lit(float(weight)) for weight in recipe.weights))
@@ -174,7 +181,7 @@ def _drawn_blocks(sources: DataFrame, recipe: Recipe) -> DataFrame:
         .withColumn("shard_slots", F.sum(count).over(Window.partitionBy("shard")))
         .withColumn("first_draw", F.sum(count).over(Window.partitionBy("source_no").orderBy("shard")) - count)
         .join(sources, "source_no")
-        .repartition("shard", "source_no")
+        .transform(_spread, "shard", "source_no")
         .withColumn("step", F.explode(F.sequence(F.lit(0), count - 1)))
     )
     draw = F.col("first_draw") + F.col("step")
@@ -206,7 +213,7 @@ def _shard_counts(quotas: DataFrame, recipe: Recipe) -> DataFrame:
         (F.sum(quota).over(Window.orderBy("source_no")) - quota).alias("first_ticket"),
         F.sum(quota).over(Window.partitionBy()).alias("tickets"),
     ).withColumn("batch", F.explode(F.sequence(F.lit(0), quota - 1, F.lit(batch))))
-    tickets = batches.repartition("source_no", "batch").withColumn(
+    tickets = _spread(batches, "source_no", "batch").withColumn(
         "ticket", F.explode(F.sequence("batch", F.least(F.col("batch") + batch, quota) - 1))
     )
     place = permuted(F.col("first_ticket") + F.col("ticket"), F.col("tickets"), F.lit(recipe.seed))
