@@ -21,6 +21,7 @@ from wardhouse.llm.frames import attach, bytes_of, materialized, unused_name, wi
 from wardhouse.llm.hashing import scramble
 from wardhouse.llm.suffixes import Windows
 from wardhouse.llm.tasks import bound_batches, per_row, release_memory, share_model
+from wardhouse.operators.joins import lookup
 
 _PIECE_BYTES = 16_384
 _ANCHORED_BYTES_AT_ONCE = 200_000
@@ -262,8 +263,9 @@ def _across_boundaries(stretches: DataFrame, length: int) -> DataFrame:
         F.struct("doc", "tie", (F.col("start") + F.col("offset")).alias("start")).alias("place"),
     )
     earliest = windows.groupBy("window").agg(F.min("place").alias("earliest"), F.count("*").alias("places"))
+    # Both sides are many times the stretches that Spark would judge their sizes by, so neither may be broadcast.
     return (
-        windows.join(earliest.where(F.col("places") > 1), "window")
+        lookup(windows, earliest.where(F.col("places") > 1).hint("merge"), ["window"], required=True)
         .where(F.col("place") > F.col("earliest"))
         .select("place.*", (F.col("place.start") + length).alias("stop"))
     )
