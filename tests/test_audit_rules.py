@@ -1,10 +1,11 @@
 """Audits and staff counts on hand-made rows. All records are made up."""
 
-from tests.made_up import at, bag, records
+from tests.made_up import at, bag, day, records
 from wardhouse.marts import audits, workforce
 from wardhouse.sources.schemas import (
     ADMISSIONS,
     APPOINTMENTS,
+    ATTENDANCE_PUNCHES,
     ORG_UNITS,
     PATIENT_RECORDS,
     PRESCRIPTIONS,
@@ -56,3 +57,11 @@ def test_only_active_staff_are_counted_and_every_profession_is_listed(hospital):
     assert bag(headcount, "staff_type", "total") == bag([("JumlahDokter", 1), ("Tidak Diketahui", 2)])
     professions = hospital.run(workforce.kpi_staff_by_profession)
     assert bag(professions, "profession_no", "total") == bag((number, int(number == 6)) for number in range(1, 14))
+
+
+def test_attendance_feeds_agree_conflict_or_see_a_start_alone(hospital):
+    hospital.deliver(STAFF, {"employee_id": 1, "employee_no": "7", "status": "active"})
+    for date, app, clock in [("03-01", "07:00", "07:01"), ("03-02", "07:00", "10:00"), ("03-03", "00:00", "07:00")]:
+        punches = records("feed start_at", ("app", at(f"{date} {app}")), ("clock", at(f"{date} {clock}")))
+        hospital.deliver(ATTENDANCE_PUNCHES, *punches, employee_id=1, employee_no="7", work_date=day(date))
+    assert bag(hospital.run(workforce.attendance_feed_agreement)) == bag([(0, day("03-01"), 0, 1, 1, 1)])

@@ -56,6 +56,7 @@ def test_run_passes_options_to_the_jobs_that_take_them(spark, hospital, tmp_path
     [
         (["audit_replica_table_counts"], "replica_dir"),
         (["dim_drug", "--slice-days", "5"], "none of the jobs takes slice_days"),
+        (["dim_drug", "--all-roles"], "none of the jobs takes all_roles"),
         (["dim_drug", "--run-time", "2024-04-01T02:00+07:00"], "without a zone"),
     ],
 )

@@ -117,6 +117,36 @@ def test_a_poll_that_comes_out_of_order_is_counted(hospital, caplog):
     assert "dim_patient: ignored 1 polls that came out of order" in caplog.text
 
 
+def test_a_known_stay_survives_a_poll_without_it_until_it_is_registered_anew(hospital):
+    hospital.deliver(ORG_UNITS, {"org_id": 5, "locations": [{"location_id": "b", "census": "1"}]})
+    placed = [{"org_id": 5, "location_id": "b", "status": "normal"}]
+    hospital.deliver(ADMISSIONS, {"admission_id": 1}, {"admission_id": 2}, stays=placed, **INPATIENT)
+    without = {"admission_id": 1}, {"admission_id": 2, "medical_no": "new"}
+    hospital.deliver(ADMISSIONS, *without, polled_at=at("03-02"), **INPATIENT)
+    flags = hospital.run(stays.fact_stay_guarded_load)
+    assert bag(flags, "admission_id", "stay_ind", "ignored_polls") == bag([(1, "y", 1), (2, "n", 0)])
+
+
+def test_an_approved_line_ignores_polls_that_name_another_order(hospital):
+    polls = ("new", None, at("02-01")), ("approved", "1", at("02-02")), ("approved", "2", at("03-02"))
+    hospital.deliver(LAB_REQUESTS, *records("status order_id polled_at", *polls), form_number=1, obj_id="a", order_no=1)
+    assert bag(hospital.run(diagnostics.lab_order_lifecycle_load), "order_id", "skipped_polls") == bag([("1", 1)])
+
+
+def test_a_repriced_order_leaves_its_bridged_tariff_stale(hospital):
+    order = {"order_roles": [{"role_no": 1}], "mart_lines": [{"role_no": 2, "verified_at": at("01-01")}]}
+    hospital.deliver(SERVICE_ORDERS, {"tariff": 5}, {"tariff": 6, "polled_at": at("03-02")}, order_id="1", **order)
+    assert bag(hospital.run(fees.procedure_tariff_bridge, all_roles=True)) == bag([("1", None, None, 5, 1, True)])
+
+
+def test_each_target_gets_each_final_line_once(hospital):
+    written = records("prescription_id status", ("1", "final"), ("2", "new"))
+    hospital.deliver(PRESCRIPTIONS, *written, prescribed=[{"seq_no": 1}])
+    hospital.run(pharmacy.prescription_fanout_load)
+    delivered = hospital.run(pharmacy.prescription_fanout_load)
+    assert bag(delivered, "target_name", "prescription_id") == bag([("primary", "1"), ("secondary", "1")])
+
+
 def test_a_parents_changes_version_its_children_and_surrogates_last(hospital):
     def poll(when, *units):
         hospital.deliver(UNIT_RECORDS, *records("org_id org_name parent_id status", *units), polled_at=at(when))
