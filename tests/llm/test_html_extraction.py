@@ -24,6 +24,9 @@ HAND_WRITTEN = {
         <H1>Title</H1><P>{FIRST}<div class="share-buttons">Share this</div><P>{SECOND}</div>
         <div class='sidebar'><h3>More</h3><p>{NOISE}</p></div><div class=comment-list><p>{NOISE}</p></div>
         <div id="footer">{NOISE}</div></div>""",
+    "misleading": f"""<div class="x1">{NOISE}</div><main><article class="post has-comments tag-social">
+        <h2 class="section-header">Title</h2><p>{FIRST}</p><div role="dialog">{NOISE}</div><p>{SECOND}</p></article>
+        <div><h3>Replies</h3><p>{NOISE}</p></div></main>""",
     "tables": f"""<table><tr><td>{MENU}<td><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p><tr><td>{MENU}</table>""",
     "bare": f"""<title>No</title><style>p>a{{}}</style><h1>Title</h1><p>{FIRST}<!-- <p>no</p> --></p>
         <script>var t = "</p><p>no";</script><p style="display: none">{NOISE}</p><p title="a > b">{SECOND}""",

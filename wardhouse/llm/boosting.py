@@ -4,7 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_DEPTH = 6
 _BINS = 16
+_EXAMPLES_PER_TREE = 6_000
 _LEAF_DAMPING = 5.0
 
 
@@ -18,39 +20,51 @@ class BoostedTrees:
 
     def log_odds(self, columns: np.ndarray) -> np.ndarray:
         """The prediction for each example of a features-by-examples matrix."""
-        total = np.zeros(columns.shape[1])
-        for features, thresholds, leaves in zip(self.features, self.thresholds, self.leaves):
-            leaf = np.zeros(len(total), np.uint8)
-            for feature, threshold in zip(features, thresholds):
-                leaf += leaf
-                leaf += columns[feature] > threshold
-            total += leaves[leaf]
-        return total
+        trees = zip(self.features, self.thresholds, self.leaves)
+        return sum(leaves[_leaf_of(columns, features, thresholds)] for features, thresholds, leaves in trees)
 
     @classmethod
-    def fit(
-        cls, columns: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 6, rate: float = 0.4
-    ) -> "BoostedTrees":
-        """Newton boosting of the logistic loss on histograms. Each tree sees a random half of the features."""
+    def fit(cls, columns: np.ndarray, labels: np.ndarray, trees: int = 200, rate: float = 0.4) -> "BoostedTrees":
+        """Newton boosting of the logistic loss on histograms.
+
+        Each tree chooses its questions from half of the features, on examples drawn by how wrong they
+        still are. Its leaves are then fitted to all examples.
+        """
         edges = np.quantile(columns, np.arange(_BINS - 1) / (_BINS - 1), axis=1, method="lower").T
         bins = np.array([edge.searchsorted(column) for edge, column in zip(edges, columns)], np.uint8)
-        model = cls(np.zeros((trees, depth), int), np.zeros((trees, depth), columns.dtype), np.zeros((trees, 2**depth)))
-        margins, random = np.zeros(len(labels)), np.random.default_rng(0)
-        for tree in range(trees):
+        margins, random, grown = np.zeros(len(labels)), np.random.default_rng(0), []
+        for _ in range(trees):
             chances = 1 / (1 + np.exp(-margins))
             residuals, curvatures = labels - chances, chances * (1 - chances)
-            offered, leaf = random.permutation(len(columns))[: len(columns) // 2 + 1], np.zeros(len(labels), int)
-            for level in range(depth):
-                cells = leaf * _BINS
-                gains = [_gains(cells + bins[feature], 2**level, residuals, curvatures) for feature in offered]
-                choice, edge = divmod(np.argmax(gains), _BINS - 1)
-                feature = offered[choice]
-                model.features[tree, level], model.thresholds[tree, level] = feature, edges[feature, edge]
-                leaf = 2 * leaf + (bins[feature] > edge)
-            pull, weight = (np.bincount(leaf, values, 2**depth) for values in (residuals, curvatures))
-            model.leaves[tree] = rate * pull / (weight + _LEAF_DAMPING)
-            margins += model.leaves[tree, leaf]
-        return model
+            odds = np.minimum(1, np.abs(residuals) * _EXAMPLES_PER_TREE / np.abs(residuals).sum())
+            drawn = np.flatnonzero(random.random(len(labels)) < odds)
+            offered = random.permutation(len(columns))[: len(columns) // 2 + 1]
+            weighted = (values[drawn] / odds[drawn] for values in (residuals, curvatures))
+            choices, cuts = _questions(bins[np.ix_(offered, drawn)], *weighted)
+            features, thresholds = offered[choices], edges[offered[choices], cuts]
+            leaf = _leaf_of(columns, features, thresholds)
+            pull, weight = (np.bincount(leaf, values, 2**_DEPTH) for values in (residuals, curvatures))
+            grown.append((features, thresholds, rate * pull / (weight + _LEAF_DAMPING)))
+            margins += grown[-1][2][leaf]
+        return cls(*map(np.array, zip(*grown)))
+
+
+def _leaf_of(columns: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    leaf = np.zeros(columns.shape[1], np.uint8)
+    for feature, threshold in zip(features, thresholds):
+        leaf += leaf + (columns[feature] > threshold)
+    return leaf
+
+
+def _questions(bins: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+    """The best feature and bin edge for each level in turn."""
+    leaf, asked = np.zeros(len(residuals), int), []
+    for level in range(_DEPTH):
+        gains = [_gains(leaf * _BINS + feature, 2**level, residuals, curvatures) for feature in bins]
+        choice, edge = divmod(np.argmax(gains), _BINS - 1)
+        asked.append((choice, edge))
+        leaf = 2 * leaf + (bins[choice] > edge)
+    return np.transpose(asked)
 
 
 def _gains(cells: np.ndarray, leaves: int, residuals: np.ndarray, curvatures: np.ndarray) -> np.ndarray:

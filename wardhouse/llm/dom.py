@@ -31,13 +31,14 @@ TOKEN_FAMILIES = {
     "masthead": "header masthead banner logo",
     "foot": "footer foot copyright legal contentinfo colophon",
     "side": "sidebar side aside widget related recommended trending popular rail complementary",
-    "notice": "cookie cookies consent gdpr notice alert popup modal overlay disclaimer paywall",
+    "notice": "cookie cookies consent gdpr notice alert popup modal overlay dialog disclaimer paywall",
     "advert": "ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo promotion",
     "comments": "comment comments reply replies respond discussion disqus",
     "tools": "share sharing social newsletter subscribe signup login search byline tags",
 }
 CUES = {name: 1 << index for index, name in enumerate([*_TAG_KINDS, *TOKEN_FAMILIES, "hidden"])}
-_CONTENT = CUES["article"] | CUES["main"] | CUES["content"]
+_ARTICLE_TAGS = CUES["article"] | CUES["main"]
+_CONTENT = _ARTICLE_TAGS | CUES["content"]
 _CLUTTER = sum(CUES[name] for name in [*TOKEN_FAMILIES, "frame", "header", "form", "control", "hidden"]) & ~_CONTENT
 # Not a feature: the mark that an annotated page puts on its main text, with data-main="1", or takes off with "0".
 _MARKED, _UNMARKED = 1 << len(CUES), 2 << len(CUES)
@@ -64,7 +65,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_is_invisible = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE).search
 
 
 def _attribute_cues(attributes: str) -> int:
@@ -74,7 +75,7 @@ def _attribute_cues(attributes: str) -> int:
         if name in ("class", "id", "role", "itemprop"):
             for token in _TOKEN.findall(value):
                 cues |= _TOKEN_CUES.get(token.lower(), 0)
-        elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
+        elif name == "hidden" or (name, value) == ("aria-hidden", "true") or name == "style" and _is_invisible(value):
             cues |= CUES["hidden"]
         elif name == "data-main":
             cues |= _MARKED if value == "1" else _UNMARKED
@@ -117,6 +118,8 @@ class Forest:
                 run.append(" ")
             elif tag == "a":
                 link_depth = 0 if closes else len(tags)
+            elif tag == "body":
+                self._cues[root] |= _attribute_cues(attributes) & _MARKED
             block = _BLOCK_CUES.get(tag, 0)
             cues = block | _attribute_cues(attributes) if attributes and tag not in _VOID_TAGS else block
             if not (block or cues & _CLUTTER or is_open[tag] or tag == "hr"):
@@ -199,7 +202,8 @@ class Forest:
             if parent != node:
                 depth[node] = depth[parent] + 1
                 inherited[node] |= inherited[parent]
-                nearest[node] = nearest[node] & (_CONTENT | _CLUTTER) or nearest[parent]
+                own = nearest[node]
+                nearest[node] = own & _ARTICLE_TAGS or own & (_CONTENT | _CLUTTER) or nearest[parent]
         return np.array([depth, inherited, nearest])
 
     def _subtree_stops(self) -> np.ndarray:

@@ -13,7 +13,7 @@ from wardhouse.llm.page_layouts import annotated_page
 from wardhouse.llm.tasks import per_batch, per_row, share_model
 
 
-def layout_examples(spark: SparkSession, pages: int = 1_000) -> DataFrame:
+def layout_examples(spark: SparkSession, pages: int = 1_500) -> DataFrame:
     """Annotated `html` in common layouts, to train on alone or together with hand-annotated pages."""
     return spark.range(pages, numPartitions=4).select(per_row(annotated_page, "string")("id").alias("html"))
 

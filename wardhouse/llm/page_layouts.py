@@ -22,33 +22,39 @@ class _Layout(random.Random):
     def __init__(self, seed: int) -> None:
         super().__init__(seed)
         self._naming = self.choice(["tags", "tags", "attributes", "attributes", "none"])
-        self._wordiness = self.choice([3, 15, 40, 40, 120] if self._naming != "none" else [40, 120])
+        self._wordiness = self.choice([1, 3, 15, 40, 40, 120])
+        self._clutter_scale = self.choice([0, 0.4, 1, 1])
+        self._has_article = self.random() < 0.96
 
     def page(self) -> str:
-        top = self._some("masthead", "menu", "menu", "notice", "advert", "form")
-        middle = [self._article() if self.random() < 0.96 else "", *self._some("comments", "advert", "tools")]
+        if self.random() < 0.03:
+            return self._wrap("body" + _MAIN, self._words(self._wordiness) + "".join(self._some("menu", "foot")))
+        top = self._some("masthead", "menu", "menu", "notice", "advert", "form", "unnamed")
+        middle = [self._article() if self._has_article else "", *self._some("comments", "advert", "tools", "unnamed")]
         middle.insert(self.choice([0, 1, len(middle)]), "".join(self._some("side", "menu")))
         around = self.choice(["", "", "div", 'div class="has-sidebar content"', 'div id="main"', "main"])
         body = self._wrap(around if self._naming != "none" else "div", "".join(middle))
-        whole = "".join([*top, body, *self._some("foot", "foot", "notice", "form", "advert")])
+        whole = "".join([*top, body, *self._some("foot", "foot", "notice", "form", "advert", "unnamed")])
         for _ in range(self.choice([0, 0, 1, 3])):
             whole = self._wrap(self.choice(["div"] * 8 + ["form", 'div class="with-sidebar"']), whole)
         return whole
 
     def _article(self) -> str:
-        blocks = [self._block() for _ in range(self.choice([1, 2, 4, 8, 16]) + 2 * (self._naming == "none"))]
+        blocks = [self._block() for _ in range(self.choice([1, 1, 2, 4, 12]))]
         for insert in self._some("advert", "side", "tools", "notice", "form", "menu", "hidden", chance=0.12):
             blocks.insert(self.randint(0, len(blocks)), insert)
         body = self._wrap(self.choice(["", "", "", "div", "section", self._named("content")]), "".join(blocks))
-        title = self._wrap(self.choice(["h1", "h1", "h1", "h2"]), self._words(7)) if self.random() < 0.85 else ""
-        if title and self._naming != "none" and self.random() < 0.2:
+        heading = self.choice(["h1", "h1", "h2"]) + self.choice(["", "", "", ' class="post-header"', ' id="header"'])
+        title = self._wrap(heading, self._words(7)) if self.random() < 0.85 else ""
+        if title and self._naming != "none" and self.random() < 0.3:
             byline = f"<p{_NOT_MAIN}>{self._words(4)}</p>" * self.randint(0, 1)
             title = self._wrap(self.choice(["header", 'div class="entry-header"']), title + byline)
-        named = {"tags": self.choice(["article"] * 3 + ["main"]), "attributes": self._named("content")}
+        tagged = f'article class="post tag-{self.choice(" ".join(TOKEN_FAMILIES.values()).split())}"'
+        named = {"tags": self.choice(["article"] * 3 + [tagged, "main"]), "attributes": self._named("content")}
         opening = named.get(self._naming, self.choice(["div", "td", "section"]))
         after = self._some("comments", "foot", chance=0.15 * (self._naming != "none"))
         if self._naming == "none" and self.random() < 0.4:
-            return "".join(self._wrap("p" + _MAIN, self._words(self._wordiness)) for _ in blocks[2:])
+            return "".join(self._wrap("p" + _MAIN, self._words(self._wordiness)) for _ in blocks)
         return self._wrap(opening + _MAIN, "".join([title, body, *after]))
 
     def _block(self) -> str:
@@ -58,7 +64,8 @@ class _Layout(random.Random):
             *[f"<p>{words}</p>"] * 12,
             *[f'<p>{words} <a href="#">{self._words(2)}</a> {words}</p>'] * 2,
             f'<p>{words}<span class="ad"{_NOT_MAIN}>{self._words(4)}</span> {words}</p>',
-            f"<h2>{self._words(4)}</h2><p>{words}</p>",
+            f'<p>{self.choice(["", self._words(3)])} <a href="#">{self._words(4)}</a></p><p>{words}</p>',
+            f'<h2 class="{self.choice(["", "", "section-header"])}">{self._words(4)}</h2><p>{words}</p>',
             f"<section><h3>{self._words(4)}</h3><p>{words}</p></section>",
             f"<div>{words}</div>",
             f"{words}<br>{words}",
@@ -71,7 +78,9 @@ class _Layout(random.Random):
         return self.choice(choices)
 
     def _some(self, *kinds: str, chance: float = 0.4) -> list[str]:
-        parts = [self._clutter(kind) for kind in kinds if self.random() < chance]
+        # Prose under no telling name is clutter only beside an article that has one.
+        plausible = [kind for kind in kinds if kind != "unnamed" or self._has_article and self._naming != "none"]
+        parts = [self._clutter(kind) for kind in plausible if self.random() < chance * self._clutter_scale]
         self.shuffle(parts)
         return parts
 
@@ -91,7 +100,7 @@ class _Layout(random.Random):
             reply = self.choice(["article", "div", "li", 'div class="comment-body"', 'div class="text"', ""])
             inside = heading + "".join(self._wrap(reply, f"<p>{self._words(50)}</p>") for _ in links[1:])
         tag = _SEMANTIC_TAGS.get(kind) if self._naming == "tags" and self.random() < 0.8 else None
-        opening = tag or self._named(kind)
+        opening = tag or ('div class="box"' if kind == "unnamed" else self._named(kind))
         if not tag and "<" not in inside and self.random() < 0.3:
             opening = f"p {opening.split(' ', 1)[1]}"
         return self._wrap(opening + _NOT_MAIN, inside)
