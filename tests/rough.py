@@ -4,6 +4,7 @@ Any value that the source systems do not guarantee may turn null, odd, or into a
 Records are also polled again with new damage, and rows are delivered twice.
 """
 
+import os
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -11,10 +12,13 @@ from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from wardhouse.sources.schemas import SOURCE_TABLES, SourceTable
 
+FIRST_NIGHT = datetime(2024, 3, 20)
+
 # What is guaranteed besides each table's key: these are filled, and unique where they are ids.
 GUARANTEED = {
     "polled_at",
@@ -106,3 +110,18 @@ def write_rough_copy(source_dir: Path, target_dir: Path, seed: int = 1) -> None:
         extract = pq.read_table(source_dir / f"{table.name}.parquet")
         rows = damage.table(table, extract.to_pylist())
         pq.write_table(pa.Table.from_pylist(rows, extract.schema), target_dir / f"{table.name}.parquet")
+
+
+def write_deliveries(extracts_dir: Path, early_dir: Path, complete_dir: Path) -> None:
+    """Split the extracts at the first night. A fifth of the rows that have no poll time come late."""
+    chance = random.Random(3)
+    for table in SOURCE_TABLES:
+        rows = pq.read_table(extracts_dir / f"{table.name}.parquet")
+        is_early = pa.array(not table.active_at or chance.random() < 0.8 for _ in range(len(rows)))
+        if table.is_polled:
+            is_early = pc.less(rows["polled_at"], FIRST_NIGHT)
+        for source_dir in (early_dir, complete_dir):
+            (folder := source_dir / f"{table.name}.parquet").mkdir(parents=True)
+            pq.write_table(rows.filter(is_early), folder / "early.parquet")
+            os.utime(folder / "early.parquet", (0, datetime(2024, 3, 1).timestamp()))
+        pq.write_table(rows.filter(pc.invert(is_early)), folder / "late.parquet")

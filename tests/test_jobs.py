@@ -1,25 +1,19 @@
 """What must hold for every batch job, on a damaged copy of the sample extracts."""
 
-import os
-import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 import pytest
 
 from tests.duck import assert_matches_sql
-from tests.made_up import at, bag, day
-from tests.rough import write_rough_copy
+from tests.made_up import bag, day
+from tests.rough import FIRST_NIGHT, write_deliveries, write_rough_copy
 from wardhouse import streaming
 from wardhouse.jobs import JOBS, cross_check_sql
 from wardhouse.plans.nightly import RUN_LOG
 from wardhouse.plans.settings import Settings
-from wardhouse.sources.schemas import SOURCE_TABLES
 from wardhouse.storage.table import FULL
 
 STATED_IN_SQL = [name for name, job in JOBS.items() if cross_check_sql(job)]
@@ -34,7 +28,6 @@ NOT_WINDOWED = {
 }
 # Loads that return what their last run found rather than the table that they keep.
 REPORT_THEIR_RUN = {"changeset_export", "nightly_warehouse_run", "procedure_tariff_bridge", "repair_orphan_stays"}
-FIRST_NIGHT = at("03-20")
 
 
 def incremental_loads(warehouse_dir: Path) -> set[Path]:
@@ -43,21 +36,6 @@ def incremental_loads(warehouse_dir: Path) -> set[Path]:
     return {folder for folder in loads if f"-{FULL}-" not in folder.name and folder.parent.name != RUN_LOG.name}
 
 
-def write_deliveries(extracts_dir: Path, early_dir: Path, complete_dir: Path) -> None:
-    """Split the extracts at the first night. A fifth of the rows that have no poll time come late."""
-    chance = random.Random(3)
-    for table in SOURCE_TABLES:
-        rows = pq.read_table(extracts_dir / f"{table.name}.parquet")
-        is_early = pa.array(not table.active_at or chance.random() < 0.8 for _ in range(len(rows)))
-        if table.is_polled:
-            is_early = pc.less(rows["polled_at"], FIRST_NIGHT)
-        for source_dir in (early_dir, complete_dir):
-            (folder := source_dir / f"{table.name}.parquet").mkdir()
-            pq.write_table(rows.filter(is_early), folder / "early.parquet")
-            os.utime(folder / "early.parquet", (0, at("03-01").timestamp()))
-        pq.write_table(rows.filter(pc.invert(is_early)), folder / "late.parquet")
-
-
 def check_first_load(spark, name: str, early_dir: Path, complete_dir: Path, warehouse_dir: Path) -> None:
     result = JOBS[name](spark, str(complete_dir), Settings(str(warehouse_dir)))
     assert assert_matches_sql(result, cross_check_sql(JOBS[name]), complete_dir) > 0
