@@ -59,29 +59,24 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, limits: SortLim
     Other columns pass through, unless an added one has their name. No rows give no rows.
     """
     spans = unused_name(docs, "spans")
-    found = repeated_spans(docs, Windows(length), limits)
-    by_document = found.groupBy("doc", "tie").agg(F.flatten(F.collect_list(F.array("start", "stop"))).alias(spans))
     cut = per_row(
         _cut, "n_bytes long, n_removed long, removed_spans array<struct<start: long, stop: long>>, kept_bytes binary"
     )
-    return with_fields(attach(docs, by_document, _document_key()), cut(bytes_of("text"), spans)).drop(spans)
+    return with_fields(_with_spans(docs, spans, length, limits), cut(bytes_of("text"), spans)).drop(spans)
 
 
-def without_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
-    """The documents, with their own columns, after `remove_repeated_passages` has shortened their texts.
+def without_repeated_passages(docs: DataFrame, length: int = 100, limits: SortLimits = SortLimits()) -> DataFrame:
+    """The documents, with their own columns, and their texts shortened as by `remove_repeated_passages`.
 
     A character that is cut in half goes, and so does a document of which only white space is left.
     Documents that lose nothing, null and empty ones included, stay as they are.
     """
-    row = unused_name(docs, "row")
-    # The other columns ride along in a struct, so that none is replaced by an added one.
-    others = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias(row))
-    shortened = F.col("n_removed") > 0
-    decoded = per_row(lambda data: data.decode(errors="ignore"), "string")("kept_bytes")
-    cut = remove_repeated_passages(others, length).withColumn("text", F.when(F.col("text").isNotNull(), decoded))
-    return cut.where(~shortened | F.col("text").rlike(r"\S")).select(
-        *(F.col("text") if name == "text" else F.col(row)[name].alias(name) for name in docs.columns)
-    )
+    spans = unused_name(docs, "spans")
+    # Declared so only to keep the optimizer from copying the call into the filter and running it twice.
+    shortened = per_row(lambda *row: _cut(*row)[-1].decode(errors="ignore"), "string").asNondeterministic()
+    text = F.when(F.isnull(spans), F.col("text")).otherwise(shortened(bytes_of("text"), spans))
+    cut = _with_spans(docs, spans, length, limits).withColumn("text", text)
+    return cut.where(F.isnull(spans) | F.col("text").rlike(r"\S")).drop(spans)
 
 
 def repeated_spans(docs: DataFrame, windows: Windows, limits: SortLimits) -> DataFrame:
@@ -102,6 +97,13 @@ def repeated_spans(docs: DataFrame, windows: Windows, limits: SortLimits) -> Dat
     return found.where(F.col("text").isNull()).drop("text").union(across)
 
 
+def _with_spans(docs: DataFrame, name: str, length: int, limits: SortLimits) -> DataFrame:
+    """Add each document's `repeated_spans` as a list of alternating starts and stops; null if it has none."""
+    bounds = F.flatten(F.collect_list(F.array("start", "stop"))).alias(name)
+    by_document = repeated_spans(docs, Windows(length), limits).groupBy("doc", "tie").agg(bounds)
+    return attach(docs, by_document, _document_key())
+
+
 def _document_key() -> dict[str, Column]:
     return {
         "doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)),
