@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.made_up import bag, frame, prose, with_clashes
 from wardhouse.llm import bpe
-from wardhouse.llm.bpe import SPLIT_PATTERN, BytePairCodec, read_ranks
+from wardhouse.llm.bpe import SPLIT_PATTERN, BytePairCodec, PrefixEncoder, read_ranks
 from wardhouse.llm.frames import read_table
 from wardhouse.llm.queries import token_round_trip
 from wardhouse.llm.tokenization import MULTILINGUAL_VOCABULARY, Tokenizer
@@ -59,11 +59,11 @@ def test_reencoding_an_edit_equals_encoding_anew(codec, expected_ids, before, ol
     assert codec.reencode(ids, (before + new + after).encode()).tolist() == expected_ids(before + new + after)
 
 
-def test_a_prefix_table_grows_by_appending(codec):
-    word = "internationalisierungsbemühungen".encode()
-    last_tokens = [entry.token for entry in codec.prefix_table(word)]
+def test_a_prefix_table_grows_by_appending(ranks):
+    encoder, word = PrefixEncoder(ranks), "internationalisierungsbemühungen".encode()
+    last_tokens = [entry.token for entry in encoder.table(word)]
     for cut in range(len(word)):
-        appended = codec.prefix_table(word[cut:], after=codec.prefix_table(word[:cut])[-1])
+        appended = encoder.table(word[cut:], after=encoder.table(word[:cut])[-1])
         assert [entry.token for entry in appended] == last_tokens[cut:]
 
 

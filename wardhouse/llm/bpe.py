@@ -8,6 +8,7 @@ of what it leaves. A table of those gives the encoding by walking back, and grow
 import base64
 import math
 import os
+import weakref
 from array import array
 from collections.abc import Callable, Mapping
 from itertools import accumulate, pairwise
@@ -67,56 +68,26 @@ class Prefix(dict):
         return longer
 
 
-class BytePairCodec:
-    """Encodes and decodes by a vocabulary of ranked byte strings, which must hold all single bytes."""
+class PrefixEncoder:
+    """The dynamic programme for one vocabulary, with the entries that it has worked out so far."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        if any(bytes([value]) not in ranks for value in range(256)):
-            raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self._ranks = dict(ranks)
-        self._tokens = np.full(max(ranks.values()) + 1, None)
-        for token, rank in ranks.items():
-            self._tokens[rank] = token
+        self._ranks, self._tokens = ranks, {rank: token for token, rank in ranks.items()}
         self._stems = {(stem := token[:size]): stem for token in ranks for size in range(len(token))}
-        self._pattern = regex.compile(SPLIT_PATTERN)
         self._histories = _Memo(self._merge_history, _CACHED_BYTES)
-        self._pieces = _Memo(self._encode_piece, _CACHED_BYTES)
         self._empty = Prefix(-1, (b"", b""), self._extend)
         self._prefixes: dict[tuple[bytes, ...], Prefix] = {}
 
-    def __reduce__(self) -> tuple:
-        return type(self), (self._ranks,)
-
-    def encode(self, text: bytes) -> np.ndarray:
-        """The ids of a UTF-8 text, each match of the split pattern on its own. No token is special."""
-        pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(self._tokens[ids].tolist())
-
-    def reencode(self, ids: np.ndarray, edited: bytes) -> np.ndarray:
-        """The ids of a text that was appended to or edited, from its old ids. Only the changed words are encoded."""
-        old = self.decode(ids)
-        same_start = len(os.path.commonprefix([old, edited]))
-        same_end = len(os.path.commonprefix([old[same_start:][::-1], edited[same_start:][::-1]]))
-        before = regex.search(_FIRM_BOUNDARY, old, regex.REVERSE, endpos=same_start)
-        after = regex.search(_FIRM_BOUNDARY, old, pos=len(old) - same_end)
-        start, stop = before.end() if before else 0, after.end() if after else len(old)
-        token_stops = np.fromiter(map(len, self._tokens[ids]), int).cumsum()
-        changed = self.encode(edited[start : stop + len(edited) - len(old)])
-        return np.concatenate([ids[token_stops <= start], changed, ids[token_stops > stop]])
-
-    def prefix_table(self, appended: bytes, after: Prefix | None = None) -> list[Prefix]:
+    def table(self, appended: bytes, after: Prefix | None = None) -> list[Prefix]:
         """The entries of all prefixes of some bytes, from the empty one or from the entry that they come `after`."""
         return list(accumulate(appended, getitem, initial=self._empty if after is None else after))
 
-    def _encode_piece(self, text: str) -> bytes:
+    def encode(self, text: str) -> bytes:
+        """The ids of one piece as 32-bit integers. A piece that is a token is that token, however it would merge."""
         piece = text.encode()
         if piece in self._ranks:
             return array("i", [self._ranks[piece]]).tobytes()
-        table, stop, ids = self.prefix_table(piece), len(piece), []
+        table, stop, ids = self.table(piece), len(piece), []
         while stop:
             entry = table[stop]
             ids.append(entry.rank)
@@ -135,11 +106,12 @@ class BytePairCodec:
         key = (*open_ends, b"", self._tokens[rank])
         if key not in self._prefixes:
             if len(self._prefixes) >= _SHARED_PREFIXES:
-                self._forget_prefixes()
+                self.forget()
             self._prefixes[key] = Prefix(rank, key, prefix.extend)
         return self._prefixes[key]
 
-    def _forget_prefixes(self) -> None:
+    def forget(self) -> None:
+        """Drop the entries worked out so far. They point to each other, so they would not go by themselves."""
         for prefix in (self._empty, *self._prefixes.values()):
             prefix.clear()
         self._prefixes.clear()
@@ -175,3 +147,43 @@ class BytePairCodec:
                 left_step += 1
             else:
                 right_step += 1
+
+
+class BytePairCodec:
+    """Encodes and decodes by a vocabulary of ranked byte strings, which must hold all single bytes."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        if any(bytes([value]) not in ranks for value in range(256)):
+            raise ValueError("a byte-level vocabulary needs a token for every byte")
+        self._ranks = dict(ranks)
+        self._tokens = np.full(max(ranks.values()) + 1, None)
+        for token, rank in ranks.items():
+            self._tokens[rank] = token
+        self._pattern = regex.compile(SPLIT_PATTERN)
+        encoder = PrefixEncoder(self._ranks)
+        self._pieces = _Memo(encoder.encode, _CACHED_BYTES)
+        weakref.finalize(self, encoder.forget)
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self._ranks,)
+
+    def encode(self, text: bytes) -> np.ndarray:
+        """The ids of a UTF-8 text, each match of the split pattern on its own. No token is special."""
+        pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that the ids stand for."""
+        return b"".join(self._tokens[ids].tolist())
+
+    def reencode(self, ids: np.ndarray, edited: bytes) -> np.ndarray:
+        """The ids of a text that was appended to or edited, from its old ids. Only the changed words are encoded."""
+        old = self.decode(ids)
+        same_start = len(os.path.commonprefix([old, edited]))
+        same_end = len(os.path.commonprefix([old[same_start:][::-1], edited[same_start:][::-1]]))
+        before = regex.search(_FIRM_BOUNDARY, old, regex.REVERSE, endpos=same_start)
+        after = regex.search(_FIRM_BOUNDARY, old, pos=len(old) - same_end)
+        start, stop = before.end() if before else 0, after.end() if after else len(old)
+        token_stops = np.fromiter(map(len, self._tokens[ids]), int).cumsum()
+        changed = self.encode(edited[start : stop + len(edited) - len(old)])
+        return np.concatenate([ids[token_stops <= start], changed, ids[token_stops > stop]])
