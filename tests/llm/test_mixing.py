@@ -74,7 +74,7 @@ def test_sources_meet_their_targets_in_full_shards(spark):
 def test_odd_rows(spark, recipe):
     rows = [(1, None, "empty"), (2, " \n", "empty"), (None, "a\tb", None), (None, "c", None), (3, "", "x")]
     rows += [(4, " d e ", "x"), (4, " d e ", "x"), (4, "f", "x"), (5, numbered_words(5, 30_000), "y")]
-    docs = with_clashes(frame(spark, rows, DOCUMENTS), "size", "fingerprint", "_fingerprint", "_takes", "offset")
+    docs = with_clashes(frame(spark, rows, DOCUMENTS), "size", "fingerprint", "_key", "_runs", "offset")
     assert_meets_targets(docs, rows, recipe)
 
 

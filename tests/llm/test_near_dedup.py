@@ -60,7 +60,7 @@ def test_odd_rows(spark):
     rows += [(7, "É"), (8, "é"), (9, "same id"), (9, "same id"), (9, "another text"), (10, long), (11, f"{long} more")]
     # 17 shingles of 20 are exactly 85%; the long text's first half is far from the whole.
     rows += [(12, " ".join(numbers)), (13, " ".join(numbers[:21])), (14, long[: len(long) // 2])]
-    docs = with_clashes(frame(spark, rows), "digest", "_digest", "node", "kept", "_own_doc_id")
+    docs = with_clashes(frame(spark, rows), "digest", "_key", "node", "kept", "component")
     groups = {6: 5, None: 5, 11: 10, 13: 12}
     expected = [(key, len(shingles(text or "")), groups.get(key, key), key not in groups) for key, text in rows]
     assert bag(group_near_duplicates(docs, Likeness(percent=85))) == Counter(expected)

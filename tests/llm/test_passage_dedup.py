@@ -78,7 +78,7 @@ def test_shortened_documents_keep_their_columns_and_whole_characters(spark):
     passage = prose(1, 50)
     # "é" and "è" start with the same byte, which is removed with the passage.
     rows = [(1, f"{passage}é"), (2, f"left {passage}è right"), (3, f" {passage}"), (4, None), (5, "")]
-    docs = with_clashes(frame(spark, rows), "n_removed", "kept_bytes", "_row")
+    docs = with_clashes(frame(spark, rows), "n_removed", "kept_bytes", "_spans")
     left = without_repeated_passages(docs)
     assert left.columns == docs.columns
     assert bag(left, "doc_id", "text", "n_removed") == Counter(

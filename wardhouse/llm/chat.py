@@ -9,12 +9,11 @@ backslash. So no text can forge a marker, and all other text is unchanged.
 """
 
 import re
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.llm.frames import text_of
+from wardhouse.llm.frames import text_of, using
 
 START = "<|im_start|>"
 BODY = "<|im_sep|>"
@@ -72,7 +71,7 @@ def parse_turns(text: Column) -> Column:
     """The turns (`role`, `text`) that a formatted conversation was made from."""
 
     def turns_of(message: Column) -> Column:
-        return _using(
+        return using(
             unescape(F.substring_index(F.substring_index(message, BODY, 1), START, -1)),
             lambda role: F.transform(
                 F.split(F.substring_index(message, BODY, -1), re.escape(NEXT)),
@@ -85,7 +84,7 @@ def parse_turns(text: Column) -> Column:
 
 def texts_under_mask(text: Column, spans: Column) -> Column:
     """The unescaped texts that the loss spans of a formatted conversation cover."""
-    return _using(
+    return using(
         text.cast("binary"),
         lambda data: F.transform(
             spans, lambda span: unescape(F.substring(data, span["start"] + 1, span["length"]).cast("string"))
@@ -105,7 +104,7 @@ def _messages(turns: Column) -> Column:
         run = F.slice(turns, start + 1, F.coalesce(next_start, count) - start)
         return F.struct(F.get(turns, start)["role"].alias("role"), run["text"].alias("texts"))
 
-    return _using(starts, lambda found: F.zip_with(found, F.slice(found, 2, count), message))
+    return using(starts, lambda found: F.zip_with(found, F.slice(found, 2, count), message))
 
 
 def _segments(message: Column, trained_role: str) -> Column:
@@ -121,11 +120,6 @@ def _segments(message: Column, trained_role: str) -> Column:
     return F.array_append(F.flatten(F.transform(message["texts"], said)), segment(F.lit(END)))
 
 
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it inside array functions."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _running_totals(values: Column) -> Column:
     """Cumulative sums of an array. A fold copies its result at each step, so it runs over short slices."""
 
@@ -139,4 +133,4 @@ def _running_totals(values: Column) -> Column:
         slices = F.transform(starts, lambda start: F.slice(numbers, start, _SUMMED_AT_ONCE))
         return F.slice(F.aggregate(slices, F.array(F.lit(0)), extend), 2, F.size(numbers))
 
-    return _using(values, totals_of)
+    return using(values, totals_of)

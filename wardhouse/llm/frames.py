@@ -28,6 +28,11 @@ def bytes_of(column: str) -> Column:
     return text_of(column).cast("binary")
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `body` uses it inside array functions."""
+    return F.transform(F.array(value), body)[0]
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     previous = spark.conf.get(_SHUFFLE_CLEANUP)
@@ -72,15 +77,17 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
-def attach(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, results: DataFrame, keys: Mapping[str, Column], how: str = "left", *, once: bool = False
+) -> DataFrame:
     """Add the other columns of `results` to the rows whose `keys` expressions equal its key columns.
 
-    Null equals null. Added columns replace those of the same names; all others pass through.
+    Null equals null. With `once`, one row stands for all that share its keys, at no extra shuffle.
+    Added columns replace those of the same names; all others pass through.
     """
-    own = {key: unused_name(rows, f"own_{key}") for key in keys}
-    found = {column: unused_name(rows, f"found_{column}") for column in results.columns}
-    joined = rows.withColumns({own[key]: value for key, value in keys.items()}).join(
-        results.toDF(*found.values()), [F.col(own[key]).eqNullSafe(F.col(found[key])) for key in keys], how
-    )
-    added = {column: F.col(name) for column, name in found.items() if column not in keys}
-    return joined.withColumns(added).drop(*own.values(), *found.values())
+    key = unused_name(rows, "key")
+    found = {column: unused_name(rows, f"found_{column}") for column in results.columns if column not in keys}
+    keyed = rows.withColumn(key, F.struct(*(value.alias(name) for name, value in keys.items())))
+    other = results.select(F.struct(*keys), *found).toDF(key, *found.values())
+    joined = (keyed.dropDuplicates([key]) if once else keyed).join(other, key, how)
+    return joined.withColumns({column: F.col(name) for column, name in found.items()}).drop(key, *found.values())

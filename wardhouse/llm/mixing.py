@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.llm.frames import WORD, attach, materialized, text_of, unused_name
+from wardhouse.llm.frames import WORD, attach, materialized, text_of, unused_name, using
 
 MAX_SOURCES = 1_000_000
 
@@ -60,25 +60,16 @@ class Mix:
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The mixed `docs` with their own columns: a row per document and epoch, its text cut to the words taken."""
-        fingerprint, takes = unused_name(docs, "fingerprint"), unused_name(docs, "takes")
-        by_row = (
+        name = unused_name(docs, "runs")
+        runs = F.sort_array(F.collect_list(F.struct("first_word", "words")))
+        takes = (
             self.placements.groupBy("doc_id", "fingerprint", "offset", "size", "epoch")
-            .agg(F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("runs"), F.sum("words").alias("n"))
-            .groupBy("doc_id", "fingerprint")
-            .agg(F.collect_list(F.struct("runs", (F.col("n") == F.col("size")).alias("whole"))).alias(takes))
-        )
-        single = docs.withColumn(fingerprint, _fingerprint()).dropDuplicates(["doc_id", fingerprint])
-        taken = attach(single, by_row, {"doc_id": F.col("doc_id"), "fingerprint": F.col(fingerprint)}, "inner")
-        take = F.col(takes)
-        spaced = F.array(F.regexp_extract_all("text", F.lit(rf"{WORD}\s*"), 0))
-        runs = F.transform(
-            spaced, lambda words: F.transform(take.runs, lambda run: F.slice(words, run.first_word + 1, run.words))
-        )
-        return (
-            taken.withColumn(takes, F.explode(take))
-            .withColumn("text", F.when(take.whole, F.col("text")).otherwise(F.array_join(F.flatten(runs[0]), "")))
-            .drop(fingerprint, takes)
+            .agg(F.when(F.sum("words") < F.col("size"), runs).alias(name))
+            .select("doc_id", "fingerprint", name)
         )
+        taken = attach(docs, takes, {"doc_id": F.col("doc_id"), "fingerprint": _fingerprint()}, "inner", once=True)
+        text = F.when(F.isnull(name), F.col("text")).otherwise(_words_in(F.col(name)))
+        return taken.withColumn("text", text).drop(name)
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
@@ -122,6 +113,13 @@ def _fingerprint() -> Column:
     return F.xxhash64("text", F.to_json(F.struct("*").dropFields("text")))
 
 
+def _words_in(runs: Column) -> Column:
+    """The words of the row's text that lie in some runs, each with the white space after it."""
+    spaced = F.regexp_extract_all("text", F.lit(rf"{WORD}\s*"), 0)
+    chosen = using(spaced, lambda words: F.transform(runs, lambda run: F.slice(words, run.first_word + 1, run.words)))
+    return F.array_join(F.flatten(chosen), "")
+
+
 def _div(number: Column, divisor: Column | int) -> Column:
     return F.call_function("div", number, F.lit(divisor))
 

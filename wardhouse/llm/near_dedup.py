@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm import setsketch
 from wardhouse.llm.components import connected_components, with_component, with_component_id
-from wardhouse.llm.frames import attach, bytes_of, materialized, unused_name, with_fields, working_tables
+from wardhouse.llm.frames import attach, bytes_of, materialized, with_fields, working_tables
 from wardhouse.llm.hashing import hash_grams, hash_words, sorted_distinct
 from wardhouse.llm.tasks import per_row
 from wardhouse.llm.tiles import Member, compare_tiles, tiled
@@ -110,9 +110,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """
     kept = _grouped(docs, likeness, BLOCK_SHINGLES).where("kept")
     keepers = kept.groupBy("component", "doc_id").agg(F.min("digest").alias("digest")).drop("component")
-    digest = unused_name(docs, "digest")
-    single = docs.withColumn(digest, _digest()).dropDuplicates(["doc_id", digest])
-    return attach(single, keepers, {"doc_id": F.col("doc_id"), "digest": F.col(digest)}, "inner").drop(digest)
+    return attach(docs, keepers, {"doc_id": F.col("doc_id"), "digest": _digest()}, "inner", once=True)
 
 
 def _grouped(docs: DataFrame, likeness: Likeness, block_shingles: int) -> DataFrame:
