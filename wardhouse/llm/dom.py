@@ -64,6 +64,8 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
+# Class names that say what an element has or is about, not what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _is_invisible = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE).search
 
@@ -73,7 +75,7 @@ def _attribute_cues(attributes: str) -> int:
     for name, quoted in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), quoted.strip("\"'")
         if name in ("class", "id", "role", "itemprop"):
-            for token in _TOKEN.findall(value):
+            for token in _TOKEN.findall(_MODIFIER.sub("", value)):
                 cues |= _TOKEN_CUES.get(token.lower(), 0)
         elif name == "hidden" or (name, value) == ("aria-hidden", "true") or name == "style" and _is_invisible(value):
             cues |= CUES["hidden"]

@@ -32,11 +32,11 @@ class _Layout(random.Random):
         top = self._some("masthead", "menu", "menu", "notice", "advert", "form", "unnamed")
         middle = [self._article() if self._has_article else "", *self._some("comments", "advert", "tools", "unnamed")]
         middle.insert(self.choice([0, 1, len(middle)]), "".join(self._some("side", "menu")))
-        around = self.choice(["", "", "div", 'div class="has-sidebar content"', 'div id="main"', "main"])
+        around = self.choice(["", "", "div", 'div class="content sidebar-left"', 'div id="main"', "main"])
         body = self._wrap(around if self._naming != "none" else "div", "".join(middle))
         whole = "".join([*top, body, *self._some("foot", "foot", "notice", "form", "advert", "unnamed")])
         for _ in range(self.choice([0, 0, 1, 3])):
-            whole = self._wrap(self.choice(["div"] * 8 + ["form", 'div class="with-sidebar"']), whole)
+            whole = self._wrap(self.choice(["div"] * 8 + ["form", 'div class="layout-sidebar"']), whole)
         return whole
 
     def _article(self) -> str:
@@ -49,7 +49,7 @@ class _Layout(random.Random):
         if title and self._naming != "none" and self.random() < 0.3:
             byline = f"<p{_NOT_MAIN}>{self._words(4)}</p>" * self.randint(0, 1)
             title = self._wrap(self.choice(["header", 'div class="entry-header"']), title + byline)
-        tagged = f'article class="post tag-{self.choice(" ".join(TOKEN_FAMILIES.values()).split())}"'
+        tagged = f'article class="post on-{self.choice(" ".join(TOKEN_FAMILIES.values()).split())}"'
         named = {"tags": self.choice(["article"] * 3 + [tagged, "main"]), "attributes": self._named("content")}
         opening = named.get(self._naming, self.choice(["div", "td", "section"]))
         after = self._some("comments", "foot", chance=0.15 * (self._naming != "none"))
