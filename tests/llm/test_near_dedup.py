@@ -21,7 +21,7 @@ def random_set(seed, size):
     return np.random.default_rng(seed).integers(0, 2**64, size, np.uint64)
 
 
-@pytest.mark.parametrize("sizes", [(0, 5), (1, 1), (3, 4000), (700, 900)])
+@pytest.mark.parametrize("sizes", [(0, 5), (1, 1), (3, 4000), (700, 900), (100_000, 150_000)])
 def test_sketches_merge_into_that_of_the_union(sizes):
     first, second = random_set(1, sizes[0]), random_set(2, sizes[1])
     merged = setsketch.merge(setsketch.sketch(first), setsketch.sketch(second))

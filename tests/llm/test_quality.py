@@ -7,6 +7,7 @@ import pytest
 
 from tests.duck import assert_matches_sql
 from tests.llm.made_up import bag, frame, prose, with_clashes
+from wardhouse.llm import hashing
 from wardhouse.llm.frames import read_table
 from wardhouse.llm.quality import QualityRules, judge_quality, robust_estimates, text_counts
 from wardhouse.llm.queries import BASE_QUALITY_SQL, document_quality
@@ -23,7 +24,9 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
         ("a b c d a b c e a b", (10, 10, 0, 0, 6)),
     ],
 )
-def test_counts(text, counts):
+@pytest.mark.parametrize("portion_bytes", [2, 1000])
+def test_counts(text, counts, portion_bytes, monkeypatch):
+    monkeypatch.setattr(hashing, "_PORTION_BYTES", portion_bytes)
     assert text_counts(text.encode())[:5] == counts
 
 

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import bag, frame, prose, with_clashes
-from wardhouse.llm import bpe
+from wardhouse.llm import bpe, hashing
 from wardhouse.llm.bpe import SPLIT_PATTERN, BytePairCodec, PrefixEncoder, read_ranks
 from wardhouse.llm.frames import read_table
 from wardhouse.llm.queries import token_round_trip
@@ -67,7 +67,8 @@ def test_a_prefix_table_grows_by_appending(ranks):
         assert [entry.token for entry in appended] == last_tokens[cut:]
 
 
-def test_forgetting_what_was_remembered_changes_no_id(ranks, expected_ids, monkeypatch):
+def test_small_portions_and_a_short_memory_change_no_id(ranks, expected_ids, monkeypatch):
+    monkeypatch.setattr(hashing, "_PORTION_BYTES", 20)
     monkeypatch.setattr(bpe, "_SHARED_PREFIXES", 7)
     monkeypatch.setattr(bpe, "_CACHED_BYTES", 50)
     assert BytePairCodec(ranks).encode(prose(1, 500).encode()).tolist() == expected_ids(prose(1, 500))

@@ -18,12 +18,12 @@ from typing import Any
 import numpy as np
 import regex
 
+from wardhouse.llm.hashing import WORD_END, portions
+
 # The split pattern of the 50k byte-level vocabularies: contractions, words, numbers, symbols, white space.
+# It always splits at a `WORD_END`, whatever surrounds that, so texts can be encoded in parts.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The pattern always splits between a visible character and a space, whatever surrounds them.
-_FIRM_BOUNDARY = rb"[!-~](?= )"
-
 # Bounds on what a worker remembers: the bytes of encoded pieces, and table entries.
 _CACHED_BYTES = 3_000_000
 _SHARED_PREFIXES = 300_000
@@ -169,8 +169,8 @@ class BytePairCodec:
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a UTF-8 text, each match of the split pattern on its own. No token is special."""
-        pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
+        split = (self._pattern.findall(part.decode(errors="replace"), concurrent=False) for part in portions(text))
+        return np.frombuffer(b"".join(b"".join(map(self._pieces.__getitem__, pieces)) for pieces in split), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""
@@ -181,8 +181,8 @@ class BytePairCodec:
         old = self.decode(ids)
         same_start = len(os.path.commonprefix([old, edited]))
         same_end = len(os.path.commonprefix([old[same_start:][::-1], edited[same_start:][::-1]]))
-        before = regex.search(_FIRM_BOUNDARY, old, regex.REVERSE, endpos=same_start)
-        after = regex.search(_FIRM_BOUNDARY, old, pos=len(old) - same_end)
+        before = regex.search(WORD_END, old, regex.REVERSE, endpos=same_start)
+        after = regex.search(WORD_END, old, pos=len(old) - same_end)
         start, stop = before.end() if before else 0, after.end() if after else len(old)
         token_stops = np.fromiter(map(len, self._tokens[ids]), int).cumsum()
         changed = self.encode(edited[start : stop + len(edited) - len(old)])

@@ -1,10 +1,18 @@
 """64-bit hashes of words and word sequences, as arrays."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import xxhash
 
+# A visible ASCII character before a space.
+WORD_END = rb"[!-~](?= )"
+_WORD_END = re.compile(WORD_END)
+_PORTION_BYTES = 1_000_000
+
 # The increment and multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
@@ -21,9 +29,21 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def hash_words(words: Sequence[bytes]) -> np.ndarray:
-    """One hash per word."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def portions(text: bytes) -> Iterator[bytes]:
+    """A text in parts of about a megabyte that end with a word, so that its words need never be held at once."""
+    start = 0
+    while cut := _WORD_END.search(text, start + _PORTION_BYTES):
+        yield text[start : cut.end()]
+        start = cut.end()
+    yield text[start:]
+
+
+def hash_words(text: bytes, first_bytes: int | None = None) -> np.ndarray:
+    """One hash per word between ASCII white space, or per its `first_bytes`."""
+    words = chain.from_iterable(map(bytes.split, portions(text)))
+    if first_bytes:
+        words = map(itemgetter(slice(first_bytes)), words)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
 
 
 def hash_grams(words: np.ndarray, offsets: Sequence[int]) -> np.ndarray:

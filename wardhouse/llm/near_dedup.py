@@ -47,7 +47,7 @@ class Likeness:
 
     def shingles(self, text: bytes) -> np.ndarray:
         """The text's set, as sorted 64-bit hashes. A text shorter than a shingle is one shingle."""
-        words = hash_words(text.lower().split())
+        words = hash_words(text.lower())
         return sorted_distinct(hash_grams(words, range(min(len(words), self.shingle_words) or 1)))
 
     def sketch(self, text: bytes) -> tuple[int, bytes]:

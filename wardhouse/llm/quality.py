@@ -48,11 +48,11 @@ class QualityRules:
 
 def text_counts(text: bytes) -> tuple[int, ...]:
     """The `COUNTS` of a whole UTF-8 text."""
-    words = text.split()
+    words = hash_words(text)
     lines = [line for line in text.split(b"\n") if line.strip()]
     by_byte = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     continuation_bytes = by_byte[0x80:0xC0].sum()
-    windows = hash_grams(hash_words(words), (0, 1, 2))
+    windows = hash_grams(words, (0, 1, 2))
     order = windows.argsort()
     twins = np.flatnonzero(np.diff(windows[order]) == 0)
     repeated = np.zeros(len(words), bool)

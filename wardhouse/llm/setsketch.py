@@ -6,6 +6,7 @@ least as often as their Jaccard similarity says.
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 
@@ -16,11 +17,18 @@ BASE = 1.125
 # With this rate the 256 levels cover sets of one element to hundreds of millions.
 _RATE = 16.0
 _TOP_LEVEL = 255
+_ELEMENTS_AT_ONCE = 100_000
 _SIMILARITY_GRID = np.linspace(0, 1, 51)
 
 
 def sketch(elements: np.ndarray) -> np.ndarray:
-    """The registers of a set of 64-bit hashes; all zero for the empty set.
+    """The registers of a set of 64-bit hashes; all zero for the empty set. A large set is sketched in parts."""
+    starts = range(0, len(elements) + 1, _ELEMENTS_AT_ONCE)
+    return reduce(merge, (_sketch_part(elements[start : start + _ELEMENTS_AT_ONCE]) for start in starts))
+
+
+def _sketch_part(elements: np.ndarray) -> np.ndarray:
+    """Draw the arrivals of some elements, and truncate the earliest of each register.
 
     An element's arrivals are drawn in ascending order, with exponential spacings, each for a random
     register. It retires once it is too late to improve any, so the work is near one draw per element.

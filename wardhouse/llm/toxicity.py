@@ -30,9 +30,9 @@ def features(text: bytes, bits: int) -> np.ndarray:
 
     Features are present or absent and not scaled by length, so a long text cannot dilute an insult.
     """
-    words = text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
-    hashed, stems = hash_words(words), hash_words([word[:_STEM_BYTES] for word in words])
-    hashes = np.concatenate([_BIAS, stems, *(hash_grams(hashed, offsets) for offsets in _GRAMS)])
+    plain = text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE)
+    words, stems = hash_words(plain), hash_words(plain, _STEM_BYTES)
+    hashes = np.concatenate([_BIAS, stems, *(hash_grams(words, offsets) for offsets in _GRAMS)])
     return sorted_distinct((hashes >> (64 - bits)).astype(np.int32))
 
 
@@ -101,7 +101,8 @@ def fit_toxicity(
     Null ids and labels teach nothing. An id teaches once: its labels are averaged, and of several texts
     the one with the lowest hash stands for it. Without any example, every text scores near zero.
     """
-    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.avg("toxic").alias("label"))
+    label = F.avg(F.col("toxic").cast("double")).alias("label")
+    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(label)
     lot = F.xxhash64(F.col("doc_id").cast("string"))
     sampled = F.pmod(lot, 2**40) < 2**40 * max_rows / max(known.count(), 1)
     examples = (
