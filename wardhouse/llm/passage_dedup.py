@@ -215,7 +215,8 @@ def _sort_wave(pieces: DataFrame, windows: Windows, splitters: _Splitters, fan_o
 
     parcels = pieces.mapInArrow(route, _PARCELS)
     for stride in finer:
-        spread = parcels.repartition("range", F.xxhash64("parcel") % (stride * fan_out))
+        # Spread by the sending task, not by content: a retried task may cut the same suffixes into other parcels.
+        spread = parcels.repartition("range", F.spark_partition_id() % (stride * fan_out))
         parcels = spread.sortWithinPartitions("range").mapInArrow(partial(reroute, stride), _PARCELS)
     dealt = parcels.repartitionById(math.ceil(buckets / _BUCKETS_PER_TASK), "range")
     return dealt.groupBy("range").applyInArrow(sort_bucket, "doc long, tie long, start long, stop long, text binary")
