@@ -27,16 +27,16 @@ INPATIENT = {"patient_id": 1, "admission_type": "inpatient", "payplan_id": 8, "s
 
 def test_a_windowed_validation_keeps_old_lines_and_moves_corrected_ones(hospital):
     def deliver(**quantities):
-        lines = [(key, [{"seq_no": 1, "drug_id": "D", "quantity": quantity}]) for key, quantity in quantities.items()]
+        lines = [(key, text and [{"seq_no": 1, "drug_id": "D", "quantity": text}]) for key, text in quantities.items()]
         common = {"patient_id": 1, "admission_id": 1, "created_at": at("01-01")}
         hospital.deliver(PRESCRIPTIONS, *records("prescription_id prescribed", *lines), **common)
 
     deliver(old="1")
     hospital.backdate(PRESCRIPTIONS, at("01-02"))
-    deliver(mended="x", spoilt="2")
+    deliver(mended="x", spoilt="2", emptied="1")
     hospital.run(pharmacy.prescription_line_validation, at("03-30"))
     hospital.take_back_last(PRESCRIPTIONS)
-    deliver(mended="3", spoilt="?")
+    deliver(mended="3", spoilt="?", emptied=None)
     verdicts = hospital.run(pharmacy.prescription_line_validation, since=day("03-31"))
     assert bag(verdicts, "prescription_id", "verdict") == bag(
         [("old", "ok"), ("mended", "ok"), ("spoilt", "no_quantity")]

@@ -97,10 +97,9 @@ def _key_change_type() -> Column:
 
 
 def overtaken_polls(stored: DataFrame, stored_at: Column, polls: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys and times of the polls that are older than the one which their record's stored rows reflect."""
+    """The polls that are older than the one which their record's stored rows reflect."""
     reflected = stored.groupBy(*key).agg(F.max(stored_at).alias(_STORED_AT))
-    deliveries = join_records(polls.select(*key, POLLED_AT).distinct(), reflected, key, "inner")
-    return deliveries.where(F.col(POLLED_AT) < F.col(_STORED_AT)).drop(_STORED_AT)
+    return join_records(polls, reflected, key, "inner").where(F.col(POLLED_AT) < F.col(_STORED_AT)).drop(_STORED_AT)
 
 
 def poll_metrics(polls: DataFrame, key: Sequence[str]) -> DataFrame:

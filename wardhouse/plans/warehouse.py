@@ -15,10 +15,10 @@ from wardhouse.functions.values import ColumnOrName
 from wardhouse.operators.changes import CHANGE_TYPE, INSERTED, MODIFIED, UNCHANGED, change_counts, detect_changes
 from wardhouse.operators.conform import conform, no_rows, refuse, require_unique
 from wardhouse.operators.joins import having_key, join_records, lacking_key
-from wardhouse.operators.polls import INSERT_STAMP, UPDATE_STAMP, overtaken_polls
+from wardhouse.operators.polls import INSERT_STAMP, POLLED_AT, UPDATE_STAMP, overtaken_polls
 from wardhouse.operators.sets import union_all
 from wardhouse.plans.tables import HELD_BACK, IS_SENT, IS_WITHDRAWN, Table
-from wardhouse.storage.folders import spooled
+from wardhouse.storage.folders import materialized, spooled
 from wardhouse.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -68,12 +68,16 @@ class Warehouse:
         return _sharing_key(self.read(table), batch, key or table.key, table.null_in_key)
 
     def read_for_polls(self, table: Table, polls: DataFrame, stored_at: Column, key: Sequence[str] = ()) -> DataFrame:
-        """`read_for`, with a warning that counts the polls which come too late to be loaded.
+        """`read_for` some polls, which are measured first, with a warning that counts those that come too late.
 
         `stored_at` is the time of the poll that a stored row reflects.
         """
-        stored = self.read_for(table, polls, key)
-        if self.has(table) and (late := overtaken_polls(stored, stored_at, polls, key or table.key).count()):
+        if not self.has(table):
+            return self.read(table)
+        key = key or table.key
+        deliveries = materialized(polls.select(*key, POLLED_AT).distinct())
+        stored = self.read_for(table, deliveries, key)
+        if late := overtaken_polls(stored, stored_at, deliveries, key).count():
             log.warning("%s: ignored %d polls that came out of order or were read again", table.location, late)
         return stored
 
@@ -175,6 +179,7 @@ class Warehouse:
         """The staged rows stamped since they were last carried to `target`, for the `with` block to load.
 
         They count as carried once the block succeeds, so the rows of a run that stopped are caught up.
+        A table without run stamps gives all rows written since, a key perhaps more than once.
         """
         stored, receiver = self.stored(staged), f"{target.layer}.{target.name}"
         waiting = stored.uncarried_loads(receiver)
