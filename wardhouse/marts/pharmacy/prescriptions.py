@@ -136,7 +136,7 @@ def prescription_line_validation(spark: SparkSession, source_dir: str, settings:
     with spooled(validate_lines(prescriptions)) as lines, spooled(prescriptions.select(*PRESCRIPTIONS.key)) as seen:
         is_accepted = F.col("verdict") == ACCEPTED
         for table, belongs in ((VALID_LINES, is_accepted), (REJECTED_LINES, ~is_accepted)):
-            warehouse.restate(table, lines.where(belongs), superseded=warehouse.read_for(table, seen, PRESCRIPTIONS.key))
+            warehouse.restate(table, lines.where(belongs), warehouse.read_for(table, seen, PRESCRIPTIONS.key))
     accepted = warehouse.rows(VALID_LINES, F.lit(ACCEPTED).alias("verdict"))
     return accepted.unionByName(warehouse.rows(REJECTED_LINES).drop("raw"))
 
