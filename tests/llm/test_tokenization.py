@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.made_up import bag, frame, prose, with_clashes
 from wardhouse.llm import bpe, hashing
-from wardhouse.llm.bpe import SPLIT_PATTERN, BytePairCodec, PrefixEncoder, read_ranks
+from wardhouse.llm.bpe import SPLIT_PATTERN, BytePairCodec, PrefixEncoder, Vocabulary, read_ranks
 from wardhouse.llm.frames import read_table
 from wardhouse.llm.queries import token_round_trip
 from wardhouse.llm.tokenization import MULTILINGUAL_VOCABULARY, Tokenizer
@@ -59,18 +59,18 @@ def test_reencoding_an_edit_equals_encoding_anew(codec, expected_ids, before, ol
     assert codec.reencode(ids, (before + new + after).encode()).tolist() == expected_ids(before + new + after)
 
 
-def test_a_prefix_table_grows_by_appending(ranks):
-    encoder, word = PrefixEncoder(ranks), "internationalisierungsbemühungen".encode()
-    last_tokens = [entry.token for entry in encoder.table(word)]
-    for cut in range(len(word)):
-        appended = encoder.table(word[cut:], after=encoder.table(word[:cut])[-1])
-        assert [entry.token for entry in appended] == last_tokens[cut:]
+def test_a_prefix_table_grows_by_appending(ranks, expected_ids):
+    encoder, word = PrefixEncoder(Vocabulary(ranks)), "internationalisierungsbestreben"
+    table = encoder.append(0, word.encode())
+    assert encoder.last_tokens(table).tolist() == [expected_ids(word[: end + 1])[-1] for end in range(len(word))]
+    for cut in range(1, len(word)):
+        assert encoder.append(table[cut - 1], word[cut:].encode()).tolist() == table[cut:].tolist()
 
 
 def test_small_portions_and_a_short_memory_change_no_id(ranks, expected_ids, monkeypatch):
     monkeypatch.setattr(hashing, "_PORTION_BYTES", 20)
-    monkeypatch.setattr(bpe, "_SHARED_PREFIXES", 7)
-    monkeypatch.setattr(bpe, "_CACHED_BYTES", 50)
+    monkeypatch.setattr(bpe, "_MAX_ROWS", 7)
+    monkeypatch.setattr(bpe, "_BYTES_AT_ONCE", 300)
     assert BytePairCodec(ranks).encode(prose(1, 500).encode()).tolist() == expected_ids(prose(1, 500))
 
 

@@ -8,12 +8,9 @@ of what it leaves. A table of those gives the encoding by walking back, and grow
 import base64
 import math
 import os
-import weakref
 from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from itertools import accumulate, pairwise
-from operator import getitem
-from typing import Any
 
 import numpy as np
 import regex
@@ -24,9 +21,12 @@ from wardhouse.llm.hashing import WORD_END, portions
 # It always splits at a `WORD_END`, whatever surrounds that, so texts can be encoded in parts.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Bounds on what a worker remembers: the bytes of encoded pieces, and table entries.
-_CACHED_BYTES = 3_000_000
-_SHARED_PREFIXES = 300_000
+_NO_TOKEN = -1
+_BYTES_AT_ONCE = 500_000
+# With fewer pieces left than this, stepping them one by one is faster than as an array.
+_FEW_PIECES = 16
+# A worker starts afresh once it has worked out so many rows of 72 bytes.
+_MAX_ROWS = 700_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -35,109 +35,31 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-class _Memo(dict):
-    """Results of a function by argument, forgotten whenever the arguments' lengths add up to `capacity`."""
-
-    def __init__(self, function: Callable[[Any], Any], capacity: int) -> None:
-        self._function, self._capacity, self._used = function, capacity, 0
-
-    def __missing__(self, argument: Any) -> Any:
-        self._used += len(argument)
-        if self._used > self._capacity:
-            self.clear()
-            self._used = len(argument)
-        self[argument] = result = self._function(argument)
-        return result
-
-
-class Prefix(dict):
-    """An entry of the table: a prefix's last `token` and its `rank`. Indexing by a byte gives the next entry.
-
-    Later entries depend only on the `open_ends`: each ending of the prefix that could still grow into
-    a token, followed by the last token before it. Prefixes that agree in these share one entry, so a
-    step of the programme is worked out once and from then on looked up.
-    """
-
-    __slots__ = ("token", "rank", "open_ends", "extend")
-
-    def __init__(self, rank: int, open_ends: tuple[bytes, ...], extend: Callable[["Prefix", int], "Prefix"]) -> None:
-        self.token, self.rank, self.open_ends, self.extend = open_ends[-1], rank, open_ends, extend
-
-    def __missing__(self, byte: int) -> "Prefix":
-        self[byte] = longer = self.extend(self, byte)
-        return longer
-
-
-class PrefixEncoder:
-    """The dynamic programme for one vocabulary, with the entries that it has worked out so far."""
+class Vocabulary:
+    """Ranked byte strings, which must include all single bytes, and which of them may follow each other."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self._ranks, self._tokens = ranks, {rank: token for token, rank in ranks.items()}
-        self._stems = {(stem := token[:size]): stem for token in ranks for size in range(len(token))}
-        self._histories = _Memo(self._merge_history, _CACHED_BYTES)
-        self._empty = Prefix(-1, (b"", b""), self._extend)
-        self._prefixes: dict[tuple[bytes, ...], Prefix] = {}
-
-    def table(self, appended: bytes, after: Prefix | None = None) -> list[Prefix]:
-        """The entries of all prefixes of some bytes, from the empty one or from the entry that they come `after`."""
-        return list(accumulate(appended, getitem, initial=self._empty if after is None else after))
-
-    def encode(self, text: str) -> bytes:
-        """The ids of one piece as 32-bit integers. A piece that is a token is that token, however it would merge."""
-        piece = text.encode()
-        if piece in self._ranks:
-            return array("i", [self._ranks[piece]]).tobytes()
-        table, stop, ids = self.table(piece), len(piece), []
-        while stop:
-            entry = table[stop]
-            ids.append(entry.rank)
-            stop -= len(entry.token)
-        return array("i", ids[::-1]).tobytes()
-
-    def _extend(self, prefix: Prefix, value: int) -> Prefix:
-        """One step of the programme: of the endings that the byte completes, exactly one may follow its token."""
-        byte, open_ends, rank = bytes([value]), [], None
-        for ending, before in zip(prefix.open_ends[::2], prefix.open_ends[1::2]):
-            ending += byte
-            if rank is None and ending in self._ranks and self._stay_apart(before, ending):
-                rank = self._ranks[ending]
-            if ending in self._stems:
-                open_ends += self._stems[ending], before
-        key = (*open_ends, b"", self._tokens[rank])
-        if key not in self._prefixes:
-            if len(self._prefixes) >= _SHARED_PREFIXES:
-                self.forget()
-            self._prefixes[key] = Prefix(rank, key, prefix.extend)
-        return self._prefixes[key]
-
-    def forget(self) -> None:
-        """Drop the entries worked out so far. They point to each other, so they would not go by themselves."""
-        for prefix in (self._empty, *self._prefixes.values()):
-            prefix.clear()
-        self._prefixes.clear()
-
-    def _merge_history(self, token: bytes) -> list[tuple[bytes, bytes, float]]:
-        """How a token forms from its bytes: at each step its first and last part, and the next merge's rank."""
-        parts, history = [token[index : index + 1] for index in range(len(token))], []
-        while True:
-            ranks = [self._ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
-            best = min(ranks, default=math.inf)
-            history.append((parts[0], parts[-1], best))
-            if best == math.inf:
-                return history
-            index = ranks.index(best)
-            parts[index : index + 2] = [parts[index] + parts[index + 1]]
-
-    def _stay_apart(self, first: bytes, second: bytes) -> bool:
-        """Whether the second token forms after the first, or after nothing, with no merge across the two."""
-        right = self._histories[second]
-        forms = right[-1][0] == second
-        if not forms or not first:
+        if any(bytes([value]) not in ranks for value in range(256)):
+            raise ValueError("a byte-level vocabulary needs a token for every byte")
+        self.ranks = ranks
+        self.tokens, self.sizes = np.full(max(ranks.values()) + 1, None), np.zeros(max(ranks.values()) + 1, int)
+        for token, rank in ranks.items():
+            self.tokens[rank], self.sizes[rank] = token, len(token)
+        # A stem is a string that can still grow into a token; the empty one is number 0.
+        self.stems = sorted({token[:size] for token in ranks for size in range(len(token))})
+        self.stem_numbers = {stem: number for number, stem in enumerate(self.stems)}
+        self._histories: dict[int, list[tuple[bytes, bytes, float]]] = {}
+
+    def stay_apart(self, first: int, second: int) -> bool:
+        """Whether the second token forms after the first, or after none, with no merge across the two."""
+        right = self._history(second)
+        forms = right[-1][0] == self.tokens[second]
+        if not forms or first == _NO_TOKEN:
             return forms
-        left, left_step, right_step = self._histories[first], 0, 0
+        left, left_step, right_step = self._history(first), 0, 0
         while True:
             (_, left_edge, left_rank), (right_edge, _, right_rank) = left[left_step], right[right_step]
-            across = self._ranks.get(left_edge + right_edge, math.inf)
+            across = self.ranks.get(left_edge + right_edge, math.inf)
             # Of equal ranks, the leftmost merges first.
             if across < left_rank and across <= right_rank:
                 return False
@@ -148,33 +70,138 @@ class PrefixEncoder:
             else:
                 right_step += 1
 
+    def _history(self, rank: int) -> list[tuple[bytes, bytes, float]]:
+        """How a token forms from its bytes: at each step its first and last part, and the next merge's rank."""
+        if rank in self._histories:
+            return self._histories[rank]
+        parts, history = [bytes([value]) for value in self.tokens[rank]], self._histories.setdefault(rank, [])
+        while True:
+            ranks = [self.ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
+            best = min(ranks, default=math.inf)
+            history.append((parts[0], parts[-1], best))
+            if best == math.inf:
+                return history
+            index = ranks.index(best)
+            parts[index : index + 2] = [parts[index] + parts[index + 1]]
+
+
+class PrefixEncoder:
+    """The dynamic programme. A prefix's entry is a row number, 0 for the empty prefix.
+
+    Later entries depend only on a prefix's open ends: each stem that it ends in, with the last token
+    before that. Prefixes that agree in these share an entry, so a step is worked out once and from then
+    on looked up. A step takes two rows of sixteen links, one for each half of the byte.
+    """
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary, self.rows = vocabulary, 1
+        self._links = np.zeros((_MAX_ROWS, 16), np.int32)
+        # Per entry: the last token, and the token that equals the whole prefix if there is one.
+        self._tokens = np.zeros((_MAX_ROWS, 2), np.int32)
+        self._open_ends: list[bytes | None] = [array("i", [_NO_TOKEN, 0, _NO_TOKEN]).tobytes()]
+        self._entries: dict[bytes, int] = {}
+
+    def last_tokens(self, entries: np.ndarray) -> np.ndarray:
+        """The last token of the prefixes with these entries."""
+        return self._tokens[entries, 0]
+
+    def append(self, entry: int, appended: bytes) -> np.ndarray:
+        """The entries of the prefixes that arise as bytes are appended to the prefix with the given entry."""
+        return np.fromiter(accumulate(appended, self._step, initial=entry), np.int32, len(appended) + 1)[1:]
+
+    def encode(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of adjoining pieces of the bytes, and where each token's last byte is.
+
+        A piece that is a token is that token, however its bytes would merge.
+        """
+        table, ids = self._table(data, starts, stops), np.full(len(data), _NO_TOKEN, np.int32)
+        ends = stops - 1
+        ids[ends] = whole = self._tokens[table[ends], 1]
+        going = np.flatnonzero(whole == _NO_TOKEN)
+        while len(going):
+            starts, ends = starts[going], ends[going]
+            ids[ends] = last = self.last_tokens(table[ends])
+            ends = ends - self._vocabulary.sizes[last]
+            going = np.flatnonzero(ends >= starts)
+        ends = np.flatnonzero(ids != _NO_TOKEN)
+        return ids[ends], ends
+
+    def _table(self, data: np.ndarray, places: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """For each byte, the entry of its piece's prefix up to it. All pieces advance together."""
+        table, entries = np.empty(len(data), np.int32), np.zeros(len(places), np.int32)
+        while len(places) > _FEW_PIECES:
+            values, links = data[places], self._links.ravel()
+            halfway = links.take(entries * 16 + (values >> 4))
+            longer = links.take(halfway * 16 + (values & 15))
+            new = np.flatnonzero((halfway == 0) | (longer == 0))
+            longer[new] = list(map(self._step, entries[new].tolist(), values[new].tolist()))
+            table[places] = longer
+            going = np.flatnonzero(places + 1 < stops)
+            places, stops, entries = places[going] + 1, stops[going], longer[going]
+        for place, stop, entry in zip(places, stops, entries.tolist()):
+            table[place:stop] = self.append(entry, data[place:stop].tobytes())
+        return table
+
+    def _step(self, entry: int, value: int) -> int:
+        if not (halfway := self._links.item(entry, value >> 4)):
+            halfway = self._links[entry, value >> 4] = self._new_row(None)
+        if not (longer := self._links.item(halfway, value & 15)):
+            longer = self._links[halfway, value & 15] = self._work_out(entry, bytes([value]))
+        return longer
+
+    def _work_out(self, entry: int, byte: bytes) -> int:
+        """One step of the programme: of the tokens that the byte completes, exactly one may follow the one before."""
+        vocabulary, known = self._vocabulary, array("i", self._open_ends[entry])
+        last, whole, open_ends = _NO_TOKEN, _NO_TOKEN, []
+        for stem, before in zip(known[1::2], known[2::2]):
+            ending = vocabulary.stems[stem] + byte
+            if (rank := vocabulary.ranks.get(ending)) is not None:
+                whole = rank if before == _NO_TOKEN else whole
+                last = rank if last == _NO_TOKEN and vocabulary.stay_apart(before, rank) else last
+            if ending in vocabulary.stem_numbers:
+                open_ends += vocabulary.stem_numbers[ending], before
+        key = array("i", [whole, *open_ends, 0, last]).tobytes()
+        if key not in self._entries:
+            row = self._entries[key] = self._new_row(key)
+            self._tokens[row] = last, whole
+        return self._entries[key]
+
+    def _new_row(self, open_ends: bytes | None) -> int:
+        if self.rows == len(self._links):
+            more = (0, self.rows // 2 + 1), (0, 0)
+            self._links, self._tokens = np.pad(self._links, more), np.pad(self._tokens, more)
+        self._open_ends.append(open_ends)
+        self.rows += 1
+        return self.rows - 1
+
 
 class BytePairCodec:
-    """Encodes and decodes by a vocabulary of ranked byte strings, which must hold all single bytes."""
+    """Encodes and decodes UTF-8 texts, each match of the split pattern on its own. No token is special."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        if any(bytes([value]) not in ranks for value in range(256)):
-            raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self._ranks = dict(ranks)
-        self._tokens = np.full(max(ranks.values()) + 1, None)
-        for token, rank in ranks.items():
-            self._tokens[rank] = token
-        self._pattern = regex.compile(SPLIT_PATTERN)
-        encoder = PrefixEncoder(self._ranks)
-        self._pieces = _Memo(encoder.encode, _CACHED_BYTES)
-        weakref.finalize(self, encoder.forget)
+        self._vocabulary, self._pattern = Vocabulary(ranks), regex.compile(SPLIT_PATTERN)
+        self._encoder = PrefixEncoder(self._vocabulary)
 
     def __reduce__(self) -> tuple:
-        return type(self), (self._ranks,)
+        return type(self), (self._vocabulary.ranks,)
 
     def encode(self, text: bytes) -> np.ndarray:
-        """The ids of a UTF-8 text, each match of the split pattern on its own. No token is special."""
-        split = (self._pattern.findall(part.decode(errors="replace"), concurrent=False) for part in portions(text))
-        return np.frombuffer(b"".join(b"".join(map(self._pieces.__getitem__, pieces)) for pieces in split), np.int32)
+        """The ids of one text."""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of each text. Short texts are encoded together and long ones in portions."""
+        portioned = [list(portions(text)) for text in texts]
+        parts = [part for own in portioned for part in own]
+        batches = np.cumsum(list(map(len, parts))) // _BYTES_AT_ONCE
+        bounds = pairwise([*np.unique(batches, return_index=True)[1], len(parts)])
+        encoded = (ids for first, stop in bounds for ids in self._encode_together(parts[first:stop]))
+        return [np.concatenate([next(encoded) for _ in own]) for own in portioned]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""
-        return b"".join(self._tokens[ids].tolist())
+        parts = np.split(ids, range(_BYTES_AT_ONCE, len(ids), _BYTES_AT_ONCE))
+        return b"".join(b"".join(self._vocabulary.tokens[part].tolist()) for part in parts)
 
     def reencode(self, ids: np.ndarray, edited: bytes) -> np.ndarray:
         """The ids of a text that was appended to or edited, from its old ids. Only the changed words are encoded."""
@@ -184,6 +211,18 @@ class BytePairCodec:
         before = regex.search(WORD_END, old, regex.REVERSE, endpos=same_start)
         after = regex.search(WORD_END, old, pos=len(old) - same_end)
         start, stop = before.end() if before else 0, after.end() if after else len(old)
-        token_stops = np.fromiter(map(len, self._tokens[ids]), int).cumsum()
+        token_stops = self._vocabulary.sizes[ids].cumsum()
         changed = self.encode(edited[start : stop + len(edited) - len(old)])
         return np.concatenate([ids[token_stops <= start], changed, ids[token_stops > stop]])
+
+    def _encode_together(self, parts: list[bytes]) -> list[np.ndarray]:
+        if self._encoder.rows >= _MAX_ROWS:
+            self._encoder = PrefixEncoder(self._vocabulary)
+        texts, piece_chars = [part.decode(errors="replace") for part in parts], array("q", [0])
+        for text in texts:
+            piece_chars.extend(map(len, self._pattern.findall(text, concurrent=False)))
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        char_offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        cuts = char_offsets[np.cumsum(piece_chars)]
+        ids, ends = self._encoder.encode(data, cuts[:-1], cuts[1:])
+        return np.split(ids, ends.searchsorted(char_offsets[np.cumsum(list(map(len, texts)))[:-1]]))

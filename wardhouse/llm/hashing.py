@@ -11,7 +11,7 @@ import xxhash
 # A visible ASCII character before a space.
 WORD_END = rb"[!-~](?= )"
 _WORD_END = re.compile(WORD_END)
-_PORTION_BYTES = 1_000_000
+_PORTION_BYTES = 500_000
 
 # The increment and multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -30,7 +30,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def portions(text: bytes) -> Iterator[bytes]:
-    """A text in parts of about a megabyte that end with a word, so that its words need never be held at once."""
+    """A text in parts of half a megabyte that end with a word, so that its words need never be held at once."""
     start = 0
     while cut := _WORD_END.search(text, start + _PORTION_BYTES):
         yield text[start : cut.end()]

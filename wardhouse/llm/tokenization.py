@@ -1,13 +1,14 @@
 """Encoding and decoding text columns with a byte-level BPE vocabulary."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.llm.bpe import BytePairCodec, read_ranks
 from wardhouse.llm.frames import bytes_of, with_fields
-from wardhouse.llm.tasks import per_row, share_model
+from wardhouse.llm.tasks import per_batch, per_row, share_model
 
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -28,7 +29,7 @@ class Tokenizer:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the `token_ids` of each `text`."""
         codec = self._codec
-        encode = per_row(lambda text: codec.value.encode(text), "array<int>")
+        encode = per_batch(lambda texts: codec.value.encode_all(texts), "array<int>")
         return docs.withColumn("token_ids", encode(bytes_of("text")))
 
     def reencode(self, docs: DataFrame) -> DataFrame:
@@ -46,11 +47,10 @@ class Tokenizer:
         """Add each text's `packed_ids`, as little-endian unsigned 32-bit integers, and their `decoded` bytes."""
         codec = self._codec
 
-        def both_ways(text: bytes) -> tuple[bytes, bytes]:
-            ids = codec.value.encode(text)
-            return ids.astype("<u4").tobytes(), codec.value.decode(ids)
+        def both_ways(texts: Sequence[bytes]) -> list[tuple[bytes, bytes]]:
+            return [(ids.astype("<u4").tobytes(), codec.value.decode(ids)) for ids in codec.value.encode_all(texts)]
 
-        return with_fields(docs, per_row(both_ways, "packed_ids binary, decoded binary")(bytes_of("text")))
+        return with_fields(docs, per_batch(both_ways, "packed_ids binary, decoded binary")(bytes_of("text")))
 
 
 def _ids() -> Column:
