@@ -16,10 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardhouse.llm.frames import attach, bytes_of, materialized, unused_name, with_fields
 from wardhouse.llm.hashing import scramble
-from wardhouse.llm.suffixes import Windows
+from wardhouse.llm.suffixes import SPANS, Windows
 from wardhouse.llm.tasks import bound_batches, per_row, release_memory, share_model
 from wardhouse.operators.joins import lookup
 
@@ -209,7 +210,7 @@ def _sort_wave(pieces: DataFrame, windows: Windows, splitters: _Splitters, fan_o
         return _parcels(_opened(batches), stride)
 
     def sort_bucket(parcels: pa.Table) -> pa.Table:
-        spans = windows.repeats(pa.concat_tables(_opened(parcels.to_batches())).combine_chunks(pa.system_memory_pool()))
+        spans = windows.repeats(pa.concat_tables(_opened(parcels.to_batches())).combine_chunks())
         release_memory()
         return spans
 
@@ -219,11 +220,12 @@ def _sort_wave(pieces: DataFrame, windows: Windows, splitters: _Splitters, fan_o
         spread = parcels.repartition("range", F.spark_partition_id() % (stride * fan_out))
         parcels = spread.sortWithinPartitions("range").mapInArrow(partial(reroute, stride), _PARCELS)
     dealt = parcels.repartitionById(math.ceil(buckets / _BUCKETS_PER_TASK), "range")
-    return dealt.groupBy("range").applyInArrow(sort_bucket, "doc long, tie long, start long, stop long, text binary")
+    return dealt.groupBy("range").applyInArrow(sort_bucket, from_arrow_schema(SPANS))
 
 
 def _parcels(tables: Iterator[pa.Table], stride: int) -> Iterator[pa.RecordBatch]:
     """Pack suffixes into one compressed row per range, which is a third the size of a row per suffix."""
+    release_memory()
     held, count = [], 0
     for table in tables:
         held.append(table)
@@ -238,7 +240,7 @@ def _parcels(tables: Iterator[pa.Table], stride: int) -> Iterator[pa.RecordBatch
 
 def _packed(held: list[pa.Table], stride: int) -> pa.RecordBatch:
     """The parcels of the held suffixes, which are let go as soon as they are in one piece."""
-    suffixes = pa.concat_tables(held).combine_chunks(pa.system_memory_pool())
+    suffixes = pa.concat_tables(held).combine_chunks()
     held.clear()
     ranges = np.asarray(suffixes["bucket"]) // stride
     order = ranges.argsort(kind="stable")

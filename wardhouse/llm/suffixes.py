@@ -16,6 +16,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from wardhouse.llm.hashing import GOLDEN_GAMMA, scramble
 
+SPANS = pa.schema([*((name, pa.int64()) for name in ("doc", "tie", "start", "stop")), ("text", pa.binary())])
+
 _WORD = 8
 _POSITION_MASK = np.uint64(2**24 - 1)
 
@@ -120,6 +122,9 @@ class Windows:
         A stretch that `straddles` buckets, and is the first of its kind in this one, is returned as well,
         with its `text`, to be compared across the boundaries.
         """
+        bucket = bucket.filter(self._contested(bucket))
+        if not bucket.num_rows:
+            return SPANS.empty_table()
         sizes = np.asarray(pc.binary_length(bucket["text"]))
         order, group, kind = self._sorted(bucket, sizes)
         rows = bucket.drop_columns("text").to_pandas(use_threads=False).astype({"before": int, "start": int})
@@ -129,7 +134,7 @@ class Windows:
         echoed = echoing.assign(start=echoing.start + period, stop=echoing.stop + echoing.echoes * period)
 
         place = ["doc", "tie", "start"]
-        rows = rows[(np.bincount(group)[group] > 1) | rows.straddles].sort_values(place).drop_duplicates(place)
+        rows = rows.sort_values(place).drop_duplicates(place)
         is_copy = rows.kind.duplicated()
         firsts = rows[~is_copy]
         rivals = firsts[~firsts.straddles & firsts.group.duplicated(keep=False)]
@@ -137,8 +142,17 @@ class Windows:
         undecided = firsts[firsts.straddles]
         found = pd.concat([spans, undecided])
         texts = [pa.nulls(len(spans), pa.binary()), *bucket["text"].take(undecided.index.to_numpy()).chunks]
-        columns = {name: found[name].to_numpy(np.int64) for name in (*place, "stop")}
-        return pa.table({**columns, "text": pa.concat_arrays(texts)})
+        return pa.table([*(found[name].to_numpy() for name in (*place, "stop")), pa.concat_arrays(texts)], schema=SPANS)
+
+    def _contested(self, bucket: pa.Table) -> np.ndarray:
+        """Sort by the leading bytes alone, and tell which suffixes may still hold a repeat. Most stand alone."""
+        data, _, anchors = _stretches(bucket)
+        leads = _as_words(sliding_window_view(data, self.lead)[anchors])
+        order = multikey_quicksort(leads)
+        twins = np.flatnonzero((np.diff(leads[:, order]) == 0).all(axis=0))
+        contested = np.asarray(bucket["straddles"]) | (np.asarray(bucket["echoes"]) > 0)
+        contested[order[twins]] = contested[order[twins + 1]] = True
+        return contested
 
     def _sorted(self, bucket: pa.Table, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The suffix order, and in that order a number for each run of equal leading bytes and of equal stretches."""
@@ -151,15 +165,11 @@ class Windows:
 
     def _contexts(self, bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Each stretch from its anchor onwards, and from its anchor backwards, padded with zeros to whole words."""
-        texts = bucket["text"].combine_chunks()
-        offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+        data, offsets, anchors = _stretches(bucket)
         ahead, behind = (size // _WORD * _WORD + _WORD for size in (self.length, self.length - self.lead))
-        data = np.pad(np.frombuffer(texts.buffers()[2], np.uint8), ahead)
-        before = np.asarray(bucket["before"], int)
-        anchors = ahead + offsets[:-1] + before
         return (
-            _padded_slices(data, anchors, np.diff(offsets) - before, ahead),
-            _padded_slices(data[::-1].copy(), len(data) - anchors, before, behind),
+            _padded_slices(data, anchors, offsets[1:] - anchors, ahead),
+            _padded_slices(data[::-1], len(data) - anchors, anchors - offsets[:-1], behind),
         )
 
     def _partial_repeats(self, rows: pd.DataFrame, bucket: pa.Table) -> pd.DataFrame:
@@ -187,8 +197,15 @@ class Windows:
         return rows.assign(start=starts, stop=stops)[stops > starts]
 
 
+def _stretches(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches of a bucket in one piece as one array of bytes, with their bounds and anchors in it."""
+    (texts,) = bucket["text"].chunks
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2], np.uint8), offsets, offsets[:-1] + np.asarray(bucket["before"], int)
+
+
 def _padded_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
-    slices = sliding_window_view(data, width)[starts]
+    slices = sliding_window_view(np.pad(data, (0, width)), width)[starts]
     slices *= np.tri(width + 1, width, -1, np.uint8)[sizes]
     return slices
 

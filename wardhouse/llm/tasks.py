@@ -21,8 +21,12 @@ def bound_batches(spark: SparkSession) -> None:
 
 
 def release_memory() -> None:
-    """Hand freed buffers back to the system. A worker outlives its task, and would keep each allocator's peak."""
+    """Hand freed buffers back to the system, and let Arrow share NumPy's allocator from now on.
+
+    A worker outlives its task, and would otherwise keep the peaks of both allocators.
+    """
     pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
     pa.system_memory_pool().release_unused()
 
 

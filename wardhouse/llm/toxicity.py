@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.frames import bytes_of, unused_name, working_tables
 from wardhouse.llm.hashing import hash_grams, hash_words, sorted_distinct
-from wardhouse.llm.tasks import bound_batches, per_row, share_model
+from wardhouse.llm.tasks import bound_batches, per_row, release_memory, share_model
 
 THRESHOLD = 0.3
 
@@ -124,8 +124,9 @@ def _averaged_fit(examples: DataFrame, learner: Ftrl, task_bytes: int) -> Toxici
 
     def learn(share: pa.Table) -> pa.Table:
         order = np.asarray(share["order"]).argsort()
-        present = [features(share["text"][index].as_py(), learner.bits) for index in order]
-        positions, weights = learner.fit(present, np.asarray(share["label"])[order])
+        present = (features(share["text"][index].as_py(), learner.bits) for index in order)
+        positions, weights = learner.fit(list(present), np.asarray(share["label"])[order])
+        release_memory()
         return pa.table({"position": positions, "weight": weights * share.num_rows / count})
 
     bound_batches(examples.sparkSession)
