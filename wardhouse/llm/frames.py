@@ -87,7 +87,9 @@ def attach(
     """
     key = unused_name(rows, "key")
     found = {column: unused_name(rows, f"found_{column}") for column in results.columns if column not in keys}
-    keyed = rows.withColumn(key, F.struct(*(value.alias(name) for name, value in keys.items())))
-    other = results.select(F.struct(*keys), *found).toDF(key, *found.values())
+    # Both keys get one type first: a cast inside the join would cost the shuffle that `once` has just made.
+    key_type = results.select(*keys).schema.simpleString()
+    keyed = rows.withColumn(key, F.struct(*keys.values()).cast(key_type))
+    other = results.select(F.struct(*keys).cast(key_type), *found).toDF(key, *found.values())
     joined = (keyed.dropDuplicates([key]) if once else keyed).join(other, key, how)
     return joined.withColumns({column: F.col(name) for column, name in found.items()}).drop(key, *found.values())
