@@ -254,7 +254,8 @@ def _changes(
 ) -> DataFrame:
     if not stored.loads():
         return batch.withColumn(CHANGE_TYPE, F.lit(INSERTED))
-    return _compared(table, batch, _sharing_key(stored.read(), batch, table.key, table.null_in_key), compare, newer_by)
+    known = join_records(stored.read(), batch.select(*table.key), table.key, "left_semi", null_safe=table.null_in_key)
+    return _compared(table, batch, known, compare, newer_by)
 
 
 def _compared(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.times import moment
-from wardhouse.operators.joins import having_key
+from wardhouse.operators.joins import join_records
 from wardhouse.operators.polls import POLLED_AT
 from wardhouse.operators.ranking import first_per_key
 from wardhouse.operators.sets import union_all
@@ -23,7 +23,7 @@ Followed = SourceTable | DataFrame
 
 def _of_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows with a wanted key. The keys are written out first, so that Spark knows if it can spare a shuffle."""
-    return having_key(rows, materialized(wanted.select(*key).distinct()), key)
+    return join_records(rows, materialized(wanted.select(*key).distinct()), key, "left_semi")
 
 
 def latest_polls(polls: DataFrame, table: SourceTable) -> DataFrame:
