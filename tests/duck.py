@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 def run_sql(sql: str, source_dir: str | Path) -> pa.Table:
     """The result of a query over the extracts in a folder."""
-    with duckdb.connect() as connection:
+    # With several threads, DuckDB was seen to give one of these queries a different result in one run in fifty.
+    with duckdb.connect(config={"threads": 1}) as connection:
         for extract in Path(source_dir).glob("*.parquet"):
             files = extract / "*.parquet" if extract.is_dir() else extract
             connection.execute(f"CREATE VIEW {extract.stem} AS FROM '{files}'")

@@ -110,7 +110,7 @@ def test_invoice_status_and_what_changed(hospital):
         [("open", "Belum ada invoice"), ("sent", "Sudah Ditagihkan"), ("paid", "Sudah Dibayarkan")]
     )
     assert bag(hospital.run(billing.billing_change_detection), "transaction_id", "change_type") == bag(
-        [("open", "unchanged"), ("sent", "modified"), ("paid", "inserted"), ("x", "inserted")]
+        [("open", "unchanged"), ("sent", "modified"), ("paid", "inserted"), ("unknown patient", "inserted")]
     )
 
 

@@ -26,7 +26,7 @@ def test_views_of_a_polled_extract(spark, hospital):
     assert bag(source.current_where(SERVICE_ORDERS, F.col("status") == "new"), *state) == bag([("2", "new")])
 
 
-def test_look_back_takes_undated_rows_late_activity_and_whole_groups(spark, hospital):
+def test_look_back_takes_undated_rows_late_activity_new_files_and_whole_groups(spark, hospital):
     hospital.deliver(
         PRESCRIPTIONS,
         {"prescription_id": "old"},
@@ -36,9 +36,12 @@ def test_look_back_takes_undated_rows_late_activity_and_whole_groups(spark, hosp
     )
     answers = [(1, "a", at("03-09")), (2, "a", at("01-01")), (3, "b", at("01-01"))]
     hospital.deliver(OBSERVATIONS, *(dict(zip(("obs_id", "order_ref", "observed_at"), row)) for row in answers))
+    for table in (PRESCRIPTIONS, OBSERVATIONS):
+        hospital.backdate(table, at("02-01"))
+    hospital.deliver(OBSERVATIONS, {"obs_id": 4, "order_ref": "weeks late", "observed_at": at("01-01")})
     source = Extracts(spark, str(hospital.source_dir), since=day("03-01"))
     assert bag(source.recent(PRESCRIPTIONS), "prescription_id") == bag([("returned lately",), ("undated",)])
-    assert bag(source.recent_rows(OBSERVATIONS, whole_groups=["order_ref"]), "obs_id") == bag([(1,), (2,)])
+    assert bag(source.recent_rows(OBSERVATIONS, whole_groups=["order_ref"]), "obs_id") == bag([(1,), (2,), (4,)])
 
 
 def test_csv_gives_back_every_character(spark, tmp_path):
