@@ -8,8 +8,8 @@ import pytest
 
 from tests.llm.made_up import bag, edited, frame, prose, with_clashes
 from tests.llm.test_components import smallest_reachable
-from wardhouse.llm import setsketch
-from wardhouse.llm.near_dedup import Likeness, drop_near_duplicates, group_near_duplicates
+from wardhouse.llm import near_dedup, setsketch
+from wardhouse.llm.near_dedup import Likeness, drop_near_duplicates, group_near_duplicates, unlike_teams
 
 
 def shingles(text):
@@ -17,6 +17,14 @@ def shingles(text):
     return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))} if words else set()
 
 
+def all_pairs(texts):
+    """The expected rows at 85%."""
+    sets, ids = list(map(shingles, texts)), range(len(texts))
+    links = [(a, b) for a, b in combinations(ids, 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    smallest = smallest_reachable(ids, links)
+    return Counter((index, len(sets[index]), smallest[index], smallest[index] == index) for index in ids)
+
+
 def random_set(seed, size):
     return np.random.default_rng(seed).integers(0, 2**64, size, np.uint64)
 
@@ -47,11 +55,37 @@ def test_groups_equal_brute_force(spark, block_shingles):
     texts += [" ".join(prose(99, 400).split()[start : start + 100]) for start in range(0, 210, 7)]
     texts += [f"{prose(98, 100)} {prose(200 + seed, 12)}" for seed in range(20)]
     texts = np.random.default_rng(0).permutation(texts).tolist()
-    sets, ids = list(map(shingles, texts)), range(len(texts))
-    links = [(a, b) for a, b in combinations(ids, 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
-    smallest = smallest_reachable(ids, links)
     found = group_near_duplicates(frame(spark, enumerate(texts)), Likeness(percent=85), block_shingles)
-    assert bag(found) == Counter((index, len(sets[index]), smallest[index], smallest[index] == index) for index in ids)
+    assert bag(found) == all_pairs(texts)
+
+
+def test_texts_that_share_only_boilerplate_are_not_compared_in_pairs(spark, tile_rows):
+    texts = [f"{prose(98, 100)} {prose(200 + seed, 15)}" for seed in range(300)]
+    sent = tile_rows(near_dedup)
+    found = group_near_duplicates(frame(spark, enumerate(texts)), Likeness(percent=85), block_shingles=8_000)
+    assert bag(found) == all_pairs(texts)
+    # Only small buckets are left; tiling the crowded ones would send each text over 200 times.
+    assert sent[-1] < 5 * len(texts)
+
+
+def test_links_inside_a_crowd_of_boilerplate_are_found(spark):
+    # Only the shortest endings leave texts alike; some of the long ones have a near copy.
+    texts = [f"{prose(98, 100)} {prose(200 + seed, 25 - seed % 20)}" for seed in range(200)]
+    texts += [f"{text} more" for text in texts[:10]]
+    expected = all_pairs(texts)
+    assert 20 < sum(not kept for *_, kept in expected) < 100
+    assert bag(group_near_duplicates(frame(spark, enumerate(texts)), Likeness(percent=85), 8_000)) == expected
+
+
+def test_a_team_is_unlike_only_if_all_its_sets_fall_short(spark):
+    def with_own(seed, size):
+        return np.concatenate([random_set(0, 34), random_set(seed, size)]).tobytes()
+
+    # Sets with 3 shingles of their own beside 34 common ones are exactly 85% alike. Team 4 has the same 4 twice.
+    sets = [(1, 1, with_own(1, 3)), (2, 2, with_own(2, 3)), (3, 2, with_own(3, 9)), (4, 3, with_own(4, 4))]
+    sets += [(5, 4, with_own(5, 4)), (6, 4, with_own(5, 4)), (7, 5, random_set(7, 10).tobytes())]
+    found = unlike_teams(frame(spark, sets, "node long, team long, shingles binary"), Likeness(percent=85))
+    assert bag(found) == Counter([(3,), (4,), (5,)])
 
 
 def test_odd_rows(spark):

@@ -13,8 +13,8 @@ from wardhouse.llm.components import connected_components, with_component, with_
 from wardhouse.llm.frames import attach, bytes_of, materialized, with_fields, working_tables
 from wardhouse.llm.hashing import hash_grams, hash_words, sorted_distinct
 from wardhouse.llm.tasks import per_row
-from wardhouse.llm.tiles import Member, compare_tiles, tiled
-from wardhouse.operators.joins import lookup
+from wardhouse.llm.tiles import Member, compare_tiles, crowded_buckets, tiled
+from wardhouse.operators.joins import flag_key, having_key, lookup
 
 BLOCK_SHINGLES = 1_000_000
 
@@ -22,6 +22,8 @@ BLOCK_SHINGLES = 1_000_000
 _SCREEN_ERRORS = 6
 # What a member adds to a block's load besides its shingles; it bounds the number of short texts in a block.
 _MEMBER_LOAD = 1000
+# The team of all components that are proven unlike each other. No node has this number.
+_UNLIKE = -1
 
 
 @dataclass(frozen=True)
@@ -93,8 +95,9 @@ def group_near_duplicates(
     Returns one row per input row: `doc_id`, `n_shingles`, `component_id` (the smallest id reachable)
     and `kept` (it is that id). Words are split at ASCII white space, and only the letters A-Z are
     lower-cased. Copies are merged first. In each band bucket, all members are then compared with one
-    pivot, which settles most groups in linear work. Members that this leaves in different components
-    are compared in tiles of about `block_shingles` per block, so no candidate is dropped.
+    pivot, which settles most groups in linear work. Where boilerplate crowds a bucket, counting shingles
+    proves most members unlike each other, in linear work too. Members that are still undecided are
+    compared in tiles of about `block_shingles` per block, so no link is dropped.
 
     Texts of any length count whole. Null, empty and blank texts have no shingles and link with nothing.
     Rows that share an id are judged each by its text, and repeated rows get equal results. A null id is
@@ -138,15 +141,45 @@ def _components(rows: DataFrame, nodes: DataFrame, likeness: Likeness, block_shi
         loads = sets.select("node", (F.col("n_shingles") + _MEMBER_LOAD).alias("load"))
 
         def verified(members: DataFrame) -> DataFrame:
-            tiles = tiled(members.join(loads, "node"), block_shingles).join(sets.drop("n_shingles"), "node")
+            tiles = tiled(members, block_shingles).join(sets.drop("n_shingles"), "node")
             return written(compare_tiles(tiles, likeness.link_tile, ["node", "other"]))
 
         is_pivot = (F.col("node") == F.col("pivot")).alias("team")
         star_members = stars.distinct().select(F.col("pivot").alias("bucket"), "node", F.lit(0).alias("band"), is_pivot)
-        star_links = verified(star_members)
-        placed = with_component(followers, connected_components(star_links))
-        other_links = verified(placed.select("bucket", "node", "band", F.col("component").alias("team")))
-        return connected_components(star_links.union(other_links))
+        star_links = verified(star_members.join(loads, "node"))
+        placed = with_component(followers, connected_components(star_links)).join(loads, "node")
+        members = written(placed.select("bucket", "node", "band", "load", F.col("component").alias("team")))
+        crowded = written(crowded_buckets(members, block_shingles))
+        if not crowded.isEmpty():
+            crowds = written(having_key(members, crowded, ["bucket"]).select("node", "team").distinct())
+            members = _pooled(members, crowded, unlike_teams(sets.join(crowds, "node"), likeness))
+        return connected_components(star_links.union(verified(members)))
+
+
+def unlike_teams(sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Of the teams that hold some sets (`node`, `team`, `shingles`), those of which no two can be linked.
+
+    A set's own shingles are those that no other team has. Of two sets, take the one with fewer: the
+    pair shares at most its other shingles, and their union holds those and at least twice its own. So
+    two sets that would each fail by that measure are not alike, whatever they have in common.
+    """
+    as_array = per_row(lambda shingles: np.frombuffer(shingles, np.int64), "array<long>")
+    held = sets.select("node", "team", F.explode(as_array("shingles")).alias("shingle"))
+    in_several_teams = (F.min("team") != F.max("team")).alias("common")
+    shared = F.count("common")
+    falls_short = 100 * shared < likeness.percent * (2 * F.count("*") - shared)
+    with working_tables() as written:
+        common = written(held.groupBy("shingle").agg(in_several_teams).where("common"))
+        judged = lookup(held, common, ["shingle"]).groupBy("node", "team").agg(falls_short.alias("unlike"))
+        teams = judged.groupBy("team").agg(F.bool_and("unlike").alias("unlike"))
+        return materialized(teams.where("unlike").select("team"))
+
+
+def _pooled(members: DataFrame, crowded: DataFrame, unlike: DataFrame) -> DataFrame:
+    """Make one team of the unlike teams in each crowded bucket, so that they meet only its other members."""
+    flagged = flag_key(flag_key(members, crowded, ["bucket"], "crowded"), unlike, ["team"], "unlike")
+    team = F.when(F.col("crowded") & F.col("unlike"), _UNLIKE).otherwise(F.col("team"))
+    return flagged.withColumn("team", team).drop("crowded", "unlike")
 
 
 def _digest() -> Column:

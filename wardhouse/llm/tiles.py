@@ -57,6 +57,13 @@ def tiled(members: DataFrame, block_load: int) -> DataFrame:
     )
 
 
+def crowded_buckets(members: DataFrame, block_load: int) -> DataFrame:
+    """The buckets whose tiles grow quadratically: those with over a block outside their largest `team`."""
+    teams = members.groupBy("bucket", "team").agg(F.sum("load").alias("load"))
+    mixed = teams.groupBy("bucket").agg((F.sum("load") - F.max("load")).alias("load"))
+    return mixed.where(F.col("load") > block_load).select("bucket")
+
+
 def compare_tiles(tiles: DataFrame, compare: Comparison, columns: list[str]) -> DataFrame:
     """The bigint `columns` that `compare(left, right)` yields for the two blocks of every tile.
 
