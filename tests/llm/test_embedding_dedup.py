@@ -9,11 +9,25 @@ import pytest
 
 from tests.llm.made_up import bag, frame, with_clashes
 from tests.llm.test_components import smallest_reachable
+from wardhouse.llm import embedding_dedup
 from wardhouse.llm.embedding_dedup import SignTables, link_similar_vectors
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
 
+def all_pairs(vectors, labels):
+    """The expected rows, and the number of links."""
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    ids = range(len(vectors))
+    links = [(a, b) for a, b in combinations(ids, 2) if labels[a] == labels[b] and units[a] @ units[b] >= 0.98]
+    degrees, smallest = Counter(end for link in links for end in link), smallest_reachable(ids, links)
+    return Counter((index, degrees[index], smallest[index], smallest[index] == index) for index in ids), len(links)
+
+
+def numbered(spark, vectors, labels):
+    return frame(spark, zip(range(len(vectors)), vectors.tolist(), labels), VECTORS)
+
+
 @pytest.mark.parametrize("block_vectors", [8, 1024])
 def test_links_equal_brute_force(spark, block_vectors):
     chance = np.random.default_rng(3)
@@ -22,13 +36,27 @@ def test_links_equal_brute_force(spark, block_vectors):
     vectors = centres[[0] * 60 + list(range(40)) * 3] + 0.13 * chance.standard_normal((180, 16))
     vectors = np.vstack([vectors, vectors[:5], vectors[:5] * 3])
     labels = chance.integers(0, 2, len(vectors)).tolist()
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    ids = range(len(vectors))
-    links = [(a, b) for a, b in combinations(ids, 2) if labels[a] == labels[b] and units[a] @ units[b] >= 0.98]
-    degrees, smallest = Counter(end for link in links for end in link), smallest_reachable(ids, links)
-    found = link_similar_vectors(frame(spark, zip(ids, vectors.tolist(), labels), VECTORS), block_vectors=block_vectors)
-    assert len(links) > 200
-    assert bag(found) == Counter((index, degrees[index], smallest[index], smallest[index] == index) for index in ids)
+    expected, n_links = all_pairs(vectors, labels)
+    assert n_links > 200
+    assert bag(link_similar_vectors(numbered(spark, vectors, labels), block_vectors=block_vectors)) == expected
+
+
+def test_a_crowd_with_a_core_and_a_fringe_equals_brute_force(spark):
+    chance = np.random.default_rng(4)
+    vectors = chance.standard_normal(16) + chance.uniform(0, 0.25, (400, 1)) * chance.standard_normal((400, 16))
+    vectors = np.vstack([vectors, vectors[:40]])
+    labels = [0] * len(vectors)
+    found = link_similar_vectors(numbered(spark, vectors, labels), block_vectors=64)
+    assert bag(found) == all_pairs(vectors, labels)[0]
+
+
+def test_a_tight_group_is_counted_without_tiles(spark, tile_rows):
+    chance = np.random.default_rng(5)
+    vectors = chance.standard_normal(32) + 0.01 * chance.standard_normal((2000, 32))
+    sent = tile_rows(embedding_dedup)
+    found = link_similar_vectors(numbered(spark, vectors, [0] * 2000), block_vectors=64)
+    assert bag(found, "n_links", "component_id") == {(1999, 0): 2000}
+    assert sent == [0]
 
 
 def test_odd_rows(spark):

@@ -6,13 +6,19 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.components import connected_components, lowest_reachable, with_component_id
-from wardhouse.llm.frames import attach, materialized, with_fields
-from wardhouse.llm.tasks import per_batch
+from wardhouse.llm.frames import attach, materialized, with_fields, working_tables
+from wardhouse.llm.tasks import per_batch, per_row
 from wardhouse.llm.tiles import Member, compare_tiles, tiled
+from wardhouse.operators.joins import lookup
+
+# A bucket is crowded beyond this share of a block.
+_CROWDED_SHARE = 1 / 8
+# Far more than rounding can move a cosine in double precision.
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -55,6 +61,7 @@ def link_similar_vectors(
     Returns one row per input row: `vec_id`, `n_links` (other rows linked directly), `component_id` (the
     smallest id reachable) and `kept` (it is that id). Every link is checked in double precision. A pair
     right at the threshold is overlooked with `miss_chance` at any table size, closer pairs less often.
+    A large group of near copies is compared once instead of in every table, and its tight core in linear work.
 
     A vector that is null, empty or zero, holds a null or non-finite number, or has no label links with
     nothing, nor do vectors of different lengths link. Copies, repeated rows included, link with each
@@ -78,7 +85,7 @@ def link_similar_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     nodes = materialized(with_fields(distinct, per_batch(tables.hash, "unit binary, keys array<long>")("embedding")))
-    links = materialized(_verified_links(nodes, threshold, block_vectors))
+    links = _verified_links(nodes, threshold, block_vectors)
 
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     described = with_component_id(nodes.join(degrees, "node", "left"), connected_components(links)).select(
@@ -92,21 +99,79 @@ def link_similar_vectors(
 
 
 def _verified_links(nodes: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
-    """Per tile and linked node: how many rows it links with there, and the lowest node it reaches."""
-    members = nodes.select("node", "label", F.size("embedding").alias("size"), F.posexplode("keys")).select(
-        F.struct(F.col("col").alias("key"), F.col("pos").alias("table"), "label", "size").alias("bucket"),
-        "node",
-        F.lit(1).alias("load"),
+    """Rows that each give a `node` some of its `n_links`, and an `other` node that it reaches.
+
+    The residents of a home are one team in all tables. They meet only in an extra bucket of their own,
+    in which just the core is a team.
+    """
+    with working_tables() as written:
+        members = written(_bucket_members(nodes))
+        crowds = members.where(F.col("size") > _CROWDED_SHARE * block_vectors)
+        residents = written(_residents(crowds, nodes, threshold))
+        in_tables = members.join(residents, "node", "left").select("bucket", "node", F.coalesce("home", "node"))
+        at_home = residents.select(
+            F.struct(F.lit(0).alias("table"), F.col("home").alias("lowest")),
+            "node",
+            F.when(F.col("in_core"), F.col("home")).otherwise(F.col("node")),
+        )
+        teams = in_tables.union(at_home).toDF("bucket", "node", "team").withColumn("load", F.lit(1))
+        tiles = (
+            tiled(teams, block_vectors)
+            .join(nodes.select("node", "copies", "unit", "keys"), "node")
+            .withColumn("keys", F.slice("keys", 1, F.col("bucket.table")))
+        )
+        compared = compare_tiles(tiles, partial(_link_tile, threshold), ["node", "other", "n_links"])
+        return materialized(compared.union(_core_links(residents)))
+
+
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """Each `node` of each `bucket` whose `size` is two or more. A bucket is named by its table and lowest node."""
+    keys = F.posexplode("keys").alias("table", "key")
+    hashed = nodes.select("node", "label", F.size("embedding").alias("length"), keys)
+    address = ["key", "table", "label", "length"]
+    buckets = hashed.groupBy(*address).agg(F.struct("table", F.min("node").alias("lowest")), F.count("*"))
+    shared = buckets.toDF(*address, "bucket", "size").where(F.col("size") > 1)
+    return lookup(hashed, shared, address, required=True).select("bucket", "node", "size")
+
+
+def _residents(crowds: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Give each node of crowded buckets a `home`: a negative number that stands for the lowest node in them.
+
+    A resident is `in_core` within half the threshold's angle of the residents' mean direction. By the
+    triangle inequality, all of a core link with each other.
+    """
+    residents = (
+        crowds.groupBy("node")
+        .agg((-1 - F.min("bucket.lowest")).alias("home"))
+        .join(nodes.select("node", "copies", "unit"), "node")
+        .withColumn("unit", per_row(np.frombuffer, "array<double>")("unit"))
     )
-    tiles = (
-        tiled(members, block_vectors)
-        .join(nodes.select("node", "copies", "unit", "keys"), "node")
-        .withColumn("keys", F.slice("keys", 1, F.col("bucket.table")))
+    centres = (
+        residents.select("home", F.posexplode("unit").alias("axis", "value"))
+        .groupBy("home", "axis")
+        .agg(F.sum("value").alias("total"))
+        .groupBy("home")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "total")))["total"].alias("centre"))
     )
-    return compare_tiles(tiles, partial(_link_tile, threshold), ["node", "other", "n_links"])
+    core_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
+    in_core = (_dot("unit", "centre") > core_cosine * F.sqrt(_dot("centre", "centre"))).alias("in_core")
+    return lookup(residents, centres, ["home"], required=True).select("node", "copies", "home", in_core)
+
+
+def _dot(first: str, second: str) -> Column:
+    return F.aggregate(F.zip_with(first, second, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+
+
+def _core_links(residents: DataFrame) -> DataFrame:
+    """The links inside each core, counted without comparing any pair."""
+    inner = residents.where("in_core")
+    cores = inner.groupBy("home").agg(F.min("node").alias("other"), F.sum("copies").alias("rows"))
+    n_links = (F.col("rows") - F.col("copies")).alias("n_links")
+    return lookup(inner, cores, ["home"], required=True).select("node", "other", n_links)
 
 
 def _link_tile(threshold: float, left: list[Member], right: list[Member]) -> Iterator[tuple[int, int, int]]:
+    """Per linked node of a tile: the lowest node that it reaches there, and how many rows it links with."""
     members = left if left is right else left + right
     units = np.frombuffer(b"".join(member["unit"] for member in members)).reshape(len(members), -1)
     right_start = len(members) - len(right)
@@ -115,9 +180,9 @@ def _link_tile(threshold: float, left: list[Member], right: list[Member]) -> Ite
     if not len(first):
         return
     second = second + right_start
-    # A pair counts only in the first table in which it collides; `keys` are those of the earlier ones.
-    for keys in np.array([member["keys"] for member in members]).T:
-        new = keys[first] != keys[second]
+    # A pair counts only across teams, and in the first table in which it collides; `keys` are the earlier ones.
+    for values in np.array([[member["team"], *member["keys"]] for member in members]).T:
+        new = values[first] != values[second]
         first, second = first[new], second[new]
         if not len(first):
             return
