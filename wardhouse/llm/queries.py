@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.llm import chat
+from wardhouse.llm.alignment import TokenAligner, score_links
 from wardhouse.llm.embedding_dedup import link_similar_vectors
-from wardhouse.llm.frames import bytes_of, read_table
+from wardhouse.llm.frames import bytes_of, read_table, working_tables
 from wardhouse.llm.html_extraction import extract_main_text, fit_extractor, layout_examples
+from wardhouse.llm.language_id import fit_languages, identify_languages
 from wardhouse.llm.mixing import Recipe, mix_sources
 from wardhouse.llm.near_dedup import Likeness, group_near_duplicates
 from wardhouse.llm.passage_dedup import remove_repeated_passages
@@ -14,6 +16,7 @@ from wardhouse.llm.quality import judge_quality
 from wardhouse.llm.sharding import assign_shards
 from wardhouse.llm.tokenization import Tokenizer
 from wardhouse.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
+from wardhouse.llm.whitening import fit_whitening, identity_error, whiten
 
 TRAINING_MIX = Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
@@ -73,9 +76,9 @@ def formatted_chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
-def is_held_out() -> Column:
-    """The quarter of the ids whose labels are never learnt from."""
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+def is_held_out(folds: int = 4, fold: int = 2) -> Column:
+    """The fold of the ids whose labels are never learnt from, by default a quarter."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
 def toxicity_model(spark: SparkSession, corpus_dir: str) -> ToxicityModel:
@@ -134,3 +137,57 @@ def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Mix the sources by `TRAINING_MIX`, and report how many words that takes of each document."""
     return mix_sources(read_table(spark, corpus_dir, "documents"), TRAINING_MIX).usage()
+
+
+def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Predict every document's language, having learnt from the two thirds that are not held out."""
+    docs = read_table(spark, corpus_dir, "documents").withColumn("held_out", is_held_out(folds=3, fold=1))
+    identified = identify_languages(docs, fit_languages(docs.where(~F.col("held_out"))))
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def token_alignment(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Align every document's byte-level and SentencePiece tokens, and score its links by the whole corpus's."""
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+    aligned = TokenAligner(spark).align(read_table(spark, corpus_dir, "documents"), [*counts, "id_pairs", "groups"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = score_links(aligned.select("doc_id", *counts, "id_pairs", digest))
+    return scored.select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Whiten the embeddings, as integers in steps of 1/64 around a million, along their 16 leading components.
+
+    The fit takes each distinct integer vector once. There is a row per embedding and component. An embedding
+    with an entry too large for an exact integer counts as not finite. `deviation` is the exact squared
+    distance from the mean times n squared, or null where a long cannot hold that.
+    """
+    scaled = F.transform("embedding", lambda entry: entry.cast("double") * 64)
+    stepped = (
+        read_table(spark, corpus_dir, "embeddings")
+        .where(F.forall(scaled, lambda entry: F.abs(entry) < 2**52))
+        .select("vec_id", F.transform(scaled, lambda entry: F.floor(entry) + 1_000_000).alias("embedding"))
+    )
+    with working_tables() as written:
+        distinct = written(stepped.select("embedding").distinct())
+        model = fit_whitening(distinct, components=16)
+        error = identity_error(distinct, model)
+        entries = distinct.where(F.size("embedding") == model.dimensions).select(F.posexplode("embedding"))
+        sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
+    n, zero = F.lit(model.count).cast("long"), F.lit(0).cast("long")
+    gaps = F.zip_with("embedding", _array(sums, "long"), lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    coordinates = whiten(stepped, model).withColumn("deviation", deviation)
+    return coordinates.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(_array(model.explained.tolist(), "double"), "pos").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def _array(values: list, kind: str) -> Column:
+    return F.lit(values).cast(f"array<{kind}>")
