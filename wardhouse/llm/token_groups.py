@@ -5,6 +5,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from wardhouse.llm.ragged import offsets_of
 
@@ -97,14 +98,12 @@ class Alignment:
         ids = np.empty(len(a.ids) + len(b.ids), np.int32)
         ids[np.arange(len(a.ids)) + b_stops[self._a_groups]] = a.ids
         ids[np.arange(len(b.ids)) + a_stops[self._b_groups + 1]] = b.ids
-        separators = np.full(len(ids), ord(","), np.uint8)
-        separators[a_stops[1:] + b_stops[:-1] - 1] = ord("|")
-        separators[a_stops[1:] + b_stops[1:] - 1] = ord(";")
-        # Ten times an id is written with one digit to spare, which the separator then overwrites.
-        _, stops, digits = pa.array(10 * ids).cast(pa.large_string()).buffers()
-        stops = np.frombuffer(stops, np.int64, len(ids) + 1)
-        written = np.frombuffer(digits, np.uint8, stops[-1]).copy()
-        written[stops[1:] - 1] = separators
+        separators = np.zeros(len(ids), np.int8)
+        separators[a_stops[1:] + b_stops[:-1] - 1] = 1
+        separators[a_stops[1:] + b_stops[1:] - 1] = 2
+        entries = pc.binary_join_element_wise(pc.cast(ids, pa.string()), pc.take([",", "|", ";"], separators), "")
+        stops = np.frombuffer(entries.buffers()[1], np.int32, len(ids) + 1)
+        written = np.frombuffer(entries.buffers()[2], np.uint8, stops[-1])
         bounds = stops[a.offsets + b.offsets]
         return pa.array([written[start:stop][:-1].tobytes() for start, stop in zip(bounds, bounds[1:])], pa.string())
 
