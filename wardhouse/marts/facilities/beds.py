@@ -16,6 +16,8 @@ BEDS = Dimension(
         f"""bed_sk bigint, bed_id string, source_system int, bed_name string, location_id string,
         condition_cd string, status string, {VERSION_COLUMNS}""",
         key=("bed_sk",),
+        clustered_by=("bed_id",),
+        counter="bed_sk",
     ),
     record_key=("bed_id",),
     tracked=("bed_name", "location_id", "condition_cd", "status"),

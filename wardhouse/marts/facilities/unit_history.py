@@ -32,6 +32,8 @@ UNITS = Dimension(
         "dim_unit",
         f"unit_sk bigint, {_OWN_STATE}, parent_name string, source_system int, {VERSION_COLUMNS}",
         key=("unit_sk",),
+        clustered_by=UNIT_RECORDS.key,
+        counter="unit_sk",
     ),
     record_key=UNIT_RECORDS.key,
     surrogate="unit_sk",

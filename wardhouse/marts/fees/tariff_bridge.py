@@ -17,6 +17,7 @@ PROCEDURE_TARIFFS = Table(
     key=("order_id", "obj_id", "role_obj_id"),
     null_in_key=True,
     layer=FEEDS,
+    counter="load_no",
 )
 STALE_TARIFFS = Table("stale_procedure_tariffs", PROCEDURE_TARIFFS.columns, layer=AUDIT)
 

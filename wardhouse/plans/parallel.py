@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,5 +21,5 @@ def side_by_side(spark: SparkSession, load: Callable[[Item], Result], items: Ite
     caller's job group, so cancelling that cancels them.
     """
     with ThreadPoolExecutor(CONCURRENT_LOADS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(load), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(load), item) for item in items]
     return [future.result() for future in running]

@@ -14,6 +14,8 @@ WAREHOUSE = "warehouse"
 FEEDS = "feeds"
 AUDIT = "audit"
 QUARANTINE = "quarantine"
+STATE = "state"
+PROGRESS = "progress"
 
 # Why a staged row is not published; null if it is.
 HELD_BACK = "held_back"
@@ -41,6 +43,10 @@ class Table:
     an `outbound` one whether the row has been sent. A load fails on a row without its whole key,
     unless the table allows `null_in_key`; null then equals null, at the price of extra shuffles.
     A `restated` table is loaded by `Warehouse.restate` alone, which can withdraw rows.
+
+    Unless it is partitioned, a table's files hold ranges of its key, or of the columns that it is
+    `clustered_by`, whose values must never change for a key. Lookups by those open few files; for a table
+    that is mostly looked up, `least_file_rows` makes them smaller. A `counter` column counts from 1.
     """
 
     name: str
@@ -52,6 +58,14 @@ class Table:
     outbound: bool = False
     null_in_key: bool = False
     restated: bool = False
+    clustered_by: tuple[str, ...] = ()
+    least_file_rows: int | None = None
+    counter: str | None = None
+
+    @property
+    def file_order(self) -> tuple[str, ...]:
+        """The columns by which the table's files are cut into ranges."""
+        return () if self.partition_by else self.clustered_by or self.key[:2]
 
     @property
     def location(self) -> str:

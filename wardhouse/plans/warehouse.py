@@ -10,7 +10,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.functions.times import moment
+from wardhouse.functions.times import DayRange, moment
 from wardhouse.functions.values import ColumnOrName
 from wardhouse.operators.changes import CHANGE_TYPE, INSERTED, MODIFIED, UNCHANGED, change_counts, detect_changes
 from wardhouse.operators.conform import conform, no_rows, refuse, require_unique
@@ -36,20 +36,34 @@ class LoadCounts(NamedTuple):
 
 @dataclasses.dataclass(frozen=True)
 class Warehouse:
-    """The tables under one folder, loaded as of one run time."""
+    """The tables under one folder, loaded as of one run time by a run that makes up for some `missed_nights`."""
 
     spark: SparkSession
     folder: str
     run_time: datetime
+    missed_nights: int = 0
 
     def at(self, run_time: datetime) -> Self:
         """The same tables, loaded as of another run time."""
         return dataclasses.replace(self, run_time=run_time)
 
+    def last_days(self, days: int) -> DayRange:
+        """The run day and so many days before it, or before the first of the missed nights."""
+        return DayRange.looking_back(self.run_time.date(), days + self.missed_nights)
+
     def stored(self, table: Table) -> StoredTable:
         """The files behind a table."""
-        path = f"{self.folder}/{table.location}"
-        return StoredTable(self.spark, path, table.stored_schema, table.key, table.partition_by, table.null_in_key)
+        return StoredTable(
+            self.spark,
+            f"{self.folder}/{table.location}",
+            table.stored_schema,
+            table.key,
+            table.partition_by,
+            table.null_in_key,
+            table.file_order,
+            table.counter,
+            table.least_file_rows,
+        )
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever loaded."""
@@ -57,15 +71,20 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, with its stamps and flags. Later loads do not alter the result."""
-        rows = self.stored(table).read()
-        return rows.where(~F.col(IS_WITHDRAWN)).drop(IS_WITHDRAWN) if table.restated else rows
+        return _standing(table, self.stored(table).read())
+
+    def withdrawn(self, table: Table) -> DataFrame:
+        """The rows that restatements have superseded, as they last stood; the update stamp says when."""
+        return self.stored(table).read().where(F.col(IS_WITHDRAWN)).drop(IS_WITHDRAWN)
 
     def read_for(self, table: Table, batch: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """The stored rows that share `key`, by default the table's, with a batch.
 
-        If Spark knows the batch to be small, it drops the other rows as it scans them, without a shuffle.
+        Files whose key range the batch does not reach stay closed, and if Spark knows the batch to be
+        small, it drops the other rows as it scans them, without a shuffle.
         """
-        return _sharing_key(self.read(table), batch, key or table.key, table.null_in_key)
+        wanted = batch.select(*(key or table.key)).distinct()
+        return _standing(table, self.stored(table).matching(wanted, table.null_in_key))
 
     def read_for_polls(self, table: Table, polls: DataFrame, stored_at: Column, key: Sequence[str] = ()) -> DataFrame:
         """`read_for` some polls, which are measured first, with a warning that counts those that come too late.
@@ -86,9 +105,8 @@ class Warehouse:
         return self.read(table).select(*table.schema.names, *extra)
 
     def highest(self, table: Table, counter: str) -> int:
-        """The highest value given out in a column that counts from 1; 0 if none was. Nothing else is read."""
-        stored = self.stored(table)
-        return (stored.scan(stored.loads()).agg(F.max(counter)).first()[0] or 0) if stored.loads() else 0
+        """The highest value given out in a column that counts from 1, or 0. A declared counter costs no scan."""
+        return self.stored(table).highest(counter)
 
     def change_type(self) -> Column:
         """What this run did to a stored row, told by the row's stamps."""
@@ -110,7 +128,7 @@ class Warehouse:
         stored, rows = self.stored(table), conform(rows, table.schema)
         if once_per and stored.loads():
             with spooled(rows) as batch:
-                known = _sharing_key(stored.read(), batch, once_per, null_safe=True)
+                known = stored.matching(batch.select(*once_per).distinct(), null_safe=True)
                 new = lacking_key(batch, known, once_per, null_safe=True)
                 written = stored.append(self._stamp(table, new), self.run_time)
         else:
@@ -200,8 +218,9 @@ class Warehouse:
 
     def publish(self, table: Table, rows: DataFrame, *, newer_by: str | None = None) -> LoadCounts:
         """`merge` without the key check, for rows that come from a table with the same key or are grouped by it."""
-        stored = self.stored(table)
-        return self._apply(table, stored, _changes(table, stored, conform(rows, table.schema), newer_by=newer_by))
+        stored, rows = self.stored(table), conform(rows, table.schema)
+        with spooled(rows) if stored.is_large() else nullcontext(rows) as batch:
+            return self._apply(table, stored, _changes(table, stored, batch, newer_by=newer_by))
 
     def unsent(self, table: Table) -> DataFrame:
         """The rows of an outbound table that its receiver has yet to get."""
@@ -241,8 +260,8 @@ def _measured(stored: StoredTable, batch: DataFrame) -> AbstractContextManager[D
     return spooled(batch) if stored.loads() else nullcontext(batch)
 
 
-def _sharing_key(rows: DataFrame, batch: DataFrame, key: Sequence[str], null_safe: bool) -> DataFrame:
-    return join_records(rows, batch.select(*key).distinct(), key, "left_semi", null_safe=null_safe)
+def _standing(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(IS_WITHDRAWN)).drop(IS_WITHDRAWN) if table.restated else rows
 
 
 def _changes(
@@ -254,7 +273,7 @@ def _changes(
 ) -> DataFrame:
     if not stored.loads():
         return batch.withColumn(CHANGE_TYPE, F.lit(INSERTED))
-    known = join_records(stored.read(), batch.select(*table.key), table.key, "left_semi", null_safe=table.null_in_key)
+    known = stored.matching(batch.select(*table.key), table.null_in_key)
     return _compared(table, batch, known, compare, newer_by)
 
 

@@ -3,7 +3,8 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import SparkFiles
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of a path, and the path as that file system wants it."""
@@ -24,10 +27,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which must not exist yet."""
+def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, marker = _locate(spark, path)
+    with closing(file_system.create(marker, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; None if there is no such file."""
     file_system, marker = _locate(spark, path)
-    file_system.create(marker, False).close()
+    if not file_system.exists(marker):
+        return None
+    with closing(file_system.open(marker)) as stream:
+        return stream.readAllBytes().decode()
 
 
 class NewFolder:
@@ -85,18 +98,29 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that are `materialized` within the `with` block when it ends, such as a stream's batch."""
+    with ExitStack() as tables:
+        tables.callback(_SCOPE.reset, _SCOPE.set(tables))
+        yield
+
+
 def materialized(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table that lasts until the application ends, and read it back.
+    """Compute rows once into a scratch table, and read it back.
 
-    The table outlives any executor, and its known size lets Spark decide whether to broadcast it
-    before it shuffles the other side of a join.
+    The table lasts to the end of the enclosing `scratch_scope`, or else of the application. It outlives any
+    executor, and its known size lets Spark decide whether to broadcast it before it shuffles the other side.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     try:
         rows.write.parquet(folder.path)
     finally:
-        folder.discard_on_exit()
+        if scope := _SCOPE.get():
+            scope.callback(folder.discard)
+        else:
+            folder.discard_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -7,23 +7,28 @@ A load writes only the rows it adds or changes, and becomes visible when its mar
 after the last row. So a nightly load costs what it changes rather than what the table holds, a
 failed load leaves no trace, and a DataFrame keeps showing the loads it was made from. A table takes
 one writer at a time.
+
+A large load is cut into files by ranges of its key, and each load notes its ranges. A lookup turns
+them into a filter on file names, which Spark applies before it opens any file.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
-from itertools import dropwhile, takewhile
-from typing import Self
+from itertools import compress, dropwhile, takewhile
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardhouse.operators.conform import conform, no_rows
 from wardhouse.operators.joins import join_records
 from wardhouse.operators.ranking import first_per_key
-from wardhouse.storage.folders import NewFolder, create_marker, matching_paths
+from wardhouse.storage.folders import NewFolder, create_marker, matching_paths, read_marker
+from wardhouse.storage.key_ranges import FILE_NAME, KeyOrder, KeyRange, file_count
 
 FULL = "full"
 APPEND = "append"
@@ -34,7 +39,12 @@ UPSERT = "upsert"
 LOADS_BEFORE_COMPACTION = 30
 LOADED_SHARE_BEFORE_COMPACTION = 0.25
 
+# A load is not cut into smaller files than this, since opening one costs about as much as reading so many rows.
+FILE_ROWS_SETTING = "spark.wardhouse.leastFileRows"
+LEAST_FILE_ROWS = 50_000
+
 _LOAD_COLUMN = "load"
+_SUMMARY = "_SUMMARY"
 _MARKER = "_COMMITTED_ROWS_"
 _CARRIED_MARKER = "_CARRIED_TO_"
 _TIME_FORMAT = "%Y%m%dT%H%M%S"
@@ -65,7 +75,11 @@ def _needs_compaction(loads: Sequence[Load]) -> bool:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The loads under one path, read and written as a table. They are listed once, when first needed."""
+    """The loads under one path, read and written as a table. They are listed once, when first needed.
+
+    Files are ordered by the `clustered_by` columns, whose values must never change for a key. Each load also
+    notes its highest value of the `counter` column.
+    """
 
     spark: SparkSession
     path: str
@@ -73,6 +87,9 @@ class StoredTable:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     null_in_key: bool = False
+    clustered_by: Sequence[str] = ()
+    counter: str | None = None
+    least_file_rows: int | None = None
 
     def loads(self) -> list[Load]:
         """The loads that make up the table: the last full one and those after it."""
@@ -100,14 +117,32 @@ class StoredTable:
         loads = self.loads()
         if written_since is not None:
             loads = list(dropwhile(lambda load: load.run_time < written_since.replace(microsecond=0), loads))
-        base = loads[:1] + list(takewhile(lambda load: load.kind != UPSERT, loads[1:]))
-        later = loads[len(base) :]
-        rows = self.scan(base)
-        if later:
-            newest = self.scan(later)
-            kept = join_records(rows, newest.select(*self.key), self.key, "left_anti", null_safe=self.null_in_key)
-            rows = kept.unionByName(first_per_key(newest, self.key, [F.desc(_LOAD_COLUMN)]) if later[1:] else newest)
-        return rows.select(*self.schema.names)
+        return self._newest(loads)
+
+    def is_large(self) -> bool:
+        """Whether the table has so many rows that finding out which files to open is cheaper than reading all."""
+        return bool(self.loads()) and self._file_count(sum(load.rows for load in self.loads())) > 1
+
+    def matching(self, wanted: DataFrame, null_safe: bool) -> DataFrame:
+        """The rows that agree with a wanted row in all its columns. `wanted` is read twice.
+
+        If those include the first column that the table is clustered by, only files that may hold such rows
+        are opened. If Spark knows `wanted` to be small, it drops the other rows without a shuffle.
+        """
+        loads, files = self.loads(), None
+        order = self._order.within(wanted.columns)
+        if order.fields and self.is_large():
+            loads, files = self._reached(order, wanted)
+        return join_records(self._newest(loads, files), wanted, wanted.columns, "left_semi", null_safe=null_safe)
+
+    def highest(self, counter: str) -> int:
+        """The highest value that a counter has had; 0 if none. Only loads that did not note it are read."""
+        noted = f"highest_{counter}"
+        summaries = {load: self._summary(load) for load in self.loads()}
+        values = [summary.get(noted) for summary in summaries.values()]
+        if unknown := [load for load, summary in summaries.items() if noted not in summary]:
+            values.append(self.scan(unknown).agg(F.max(counter)).first()[0])
+        return max(filter(None, values), default=0)
 
     def scan(self, loads: Sequence[Load]) -> DataFrame:
         """All rows that some loads wrote, overwritten since or not."""
@@ -133,25 +168,91 @@ class StoredTable:
         markers = matching_paths(self.spark, f"{self.path}/{_LOAD_COLUMN}=*/{_MARKER}*")
         return [Load.of_marker(marker) for marker in markers]
 
+    @cached_property
+    def _order(self) -> KeyOrder:
+        return KeyOrder(tuple(self.schema[name] for name in self.clustered_by))
+
+    def _file_count(self, rows: int) -> int:
+        least = self.spark.conf.get(FILE_ROWS_SETTING, None) or self.least_file_rows or LEAST_FILE_ROWS
+        return file_count(rows, int(least))
+
+    def _summary(self, load: Load) -> dict[str, Any]:
+        return json.loads(read_marker(self.spark, f"{load.folder}/{_SUMMARY}") or "{}")
+
+    def _reached(self, order: KeyOrder, wanted: DataFrame) -> tuple[list[Load], Column | None]:
+        """The loads that may hold wanted rows, and a condition that rules out their other files."""
+        noted = [
+            (load, KeyRange(*entry))
+            for load in self.loads()
+            if (summary := self._summary(load)).get("clustered_by") == list(self.clustered_by)
+            for entry in summary["ranges"]
+        ]
+        if not noted:
+            return self.loads(), None
+        owners, ranges = zip(*noted)
+        reached = order.reached(ranges, wanted)
+        missed = set(owners) - set(compress(owners, reached))
+        closed = [span.file for (load, span), hit in zip(noted, reached) if not hit and load not in missed]
+        names = ", ".join(f"'{file}'" for file in closed)
+        files = F.expr(f"{FILE_NAME} NOT IN ({names})") if closed else None
+        return [load for load in self.loads() if load not in missed], files
+
+    def _newest(self, loads: list[Load], files: Column | None = None) -> DataFrame:
+        """Each key's last row in some loads, or in some of their `files`."""
+
+        def scan(some: list[Load]) -> DataFrame:
+            return self.scan(some) if files is None else self.scan(some).where(files)
+
+        base = loads[:1] + list(takewhile(lambda load: load.kind != UPSERT, loads[1:]))
+        later = loads[len(base) :]
+        rows = scan(base)
+        if later:
+            newest = scan(later)
+            kept = join_records(rows, newest.select(*self.key), self.key, "left_anti", null_safe=self.null_in_key)
+            rows = kept.unionByName(first_per_key(newest, self.key, [F.desc(_LOAD_COLUMN)]) if later[1:] else newest)
+        return rows.select(*self.schema.names)
+
     def _write(self, rows: DataFrame, kind: str, run_time: datetime) -> int:
         number = 1 + max((load.number for load in self._history), default=0)
-        folder = NewFolder(self.spark, self.path, f"{_LOAD_COLUMN}={number:08d}-{kind}-{run_time:{_TIME_FORMAT}}")
-        rows = conform(rows, self.schema)
-        if self.partition_by:
-            # Gathers each partition into few files, yet spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        size = Observation()
+        name = f"{_LOAD_COLUMN}={number:08d}-{kind}-{run_time:{_TIME_FORMAT}}"
+        folders = [NewFolder(self.spark, self.path, name)]
         try:
-            rows.observe(size, F.count("*").alias("rows")).write.parquet(folder.path, partitionBy=self.partition_by)
-        except Exception:
-            folder.discard()
-            raise
-        written = size.get["rows"]
-        if not written and kind != FULL:
-            folder.discard()
-            return 0
-        create_marker(self.spark, marker := f"{folder.path}/{_MARKER}{written}")
+            written, summary = self._write_files(rows, folders[0].path)
+            if not written and kind != FULL:
+                return 0
+            # Cutting ranges takes the load's size and a sample, so it starts from the rows as first written.
+            if self.clustered_by and (files := self._file_count(written)) > 1:
+                folders.append(NewFolder(self.spark, self.path, name))
+                reader = self.spark.read.schema(self.schema)
+                self._order.arrange(reader.parquet(folders[0].path), files).write.parquet(folders[1].path)
+                summary["ranges"] = self._order.ranges(reader.parquet(folders[1].path))
+            if summary:
+                create_marker(self.spark, f"{folders[-1].path}/{_SUMMARY}", json.dumps(summary))
+            create_marker(self.spark, marker := f"{folders.pop().path}/{_MARKER}{written}")
+        finally:
+            for folder in folders:
+                folder.discard()
         self._history.append(Load.of_marker(marker))
         if _needs_compaction(self.loads()):
             self.replace(self.read(), run_time)
         return written
+
+    def _write_files(self, rows: DataFrame, folder: str) -> tuple[int, dict[str, Any]]:
+        """Write rows as they come, and return their number and the summary observed on the way."""
+        rows = conform(rows, self.schema)
+        if self.partition_by:
+            # Gathers each partition into few files, yet spreads a large one over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        measures, observed = [F.count("*").alias("rows")], Observation()
+        if self.counter:
+            measures.append(F.max(self.counter).alias(f"highest_{self.counter}"))
+        if self.clustered_by:
+            position = self._order.position()
+            measures.append(F.to_json(F.array(F.min(position), F.max(position))).alias("ends"))
+        rows.observe(observed, *measures).write.parquet(folder, partitionBy=self.partition_by)
+        summary = observed.get
+        written, ends = summary.pop("rows"), summary.pop("ends", None)
+        if written and ends:
+            whole = KeyRange(None, *(list(end.values()) for end in json.loads(ends)))
+            summary |= {"clustered_by": self.clustered_by, "ranges": [whole]}
+        return written, summary

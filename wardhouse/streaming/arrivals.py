@@ -16,6 +16,7 @@ from wardhouse.plans.tables import Table
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.extracts import Extracts
 from wardhouse.sources.schemas import SourceTable
+from wardhouse.storage.folders import scratch_scope
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _REPORT_EVERY_SECONDS = 10
@@ -55,11 +56,19 @@ class Arrivals:
         load: Callable[[DataFrame], object],
         report: Callable[[StreamingQueryProgress], None] | None = None,
     ) -> None:
-        """Pass each batch of new or revised rows to the load of a table, and its progress to `report`."""
+        """Pass each batch of new or revised rows to the load of a table, and its progress to `report`.
+
+        The scratch tables that a load makes end with its batch.
+        """
+
+        def take(batch: DataFrame, _: int) -> None:
+            with scratch_scope():
+                load(batch)
+
         writer = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse.folder}/streams/{table.name}")
-            .foreachBatch(lambda batch, _: load(batch))
+            .foreachBatch(take)
             .trigger(**({"processingTime": self.every} if self.every else {"availableNow": True}))
         )
         query = self._start(writer, stream.sparkSession)
