@@ -26,7 +26,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--source", required=True, help="folder of the source extracts")
     run.add_argument("--warehouse", required=True, help="folder in which the tables are kept")
     run.add_argument("--run-time", required=True, type=datetime.fromisoformat, help="local time, without a zone")
-    run.add_argument("--since", type=date.fromisoformat, help="derive only the records active from this day on")
+    run.add_argument("--only-new", action="store_true", help="derive only what came since the job last finished")
+    run.add_argument("--since", type=date.fromisoformat, help="as --only-new, plus the records active from this day on")
+    run.add_argument("--until", type=datetime.fromisoformat, help="leave polls and events from this time on for later")
     run.add_argument(
         "--first-report-day", type=date.fromisoformat, default=DEFAULTS.first_report_day, help="start of daily reports"
     )
@@ -35,6 +37,8 @@ def _parser() -> argparse.ArgumentParser:
     specific = run.add_argument_group("options for the jobs that take them")
     specific.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="days to cover")
     specific.add_argument("--months", nargs="+", type=date.fromisoformat, metavar="DAY", help="a day of each pay month")
+    specific.add_argument("--close-dates", nargs="+", type=date.fromisoformat, metavar="DAY", help="closes to book")
+    specific.add_argument("--readmission-days", type=int, help="the longest gap that makes a readmission")
     specific.add_argument("--slice-days", type=int, help="reload this many days at a time")
     specific.add_argument("--horizon-days", type=int, help="how far back a feed is revised")
     specific.add_argument("--all-roles", action="store_true", default=None, help="one verified role covers its order")
@@ -47,8 +51,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _job_options(args: argparse.Namespace) -> dict[str, Any]:
     """The job-specific options that were given, under the names of the jobs' parameters."""
-    plain = ("months", "slice_days", "horizon_days", "all_roles", "replica_dir", "workbook_dir")
-    options = {name: getattr(args, name) for name in plain}
+    plain = "months close_dates readmission_days slice_days horizon_days all_roles replica_dir workbook_dir"
+    options = {name: getattr(args, name) for name in plain.split()}
     options["days"] = DayRange(*args.days) if args.days else None
     options["arrivals"] = Arrivals(args.landing_dir, args.every) if args.landing_dir or args.every else None
     return {name: value for name, value in options.items() if value is not None}
@@ -81,7 +85,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         calls = _bind(args.jobs, _job_options(args))
-        settings = Settings(args.warehouse, args.run_time, args.since, args.first_report_day)
+        settings = Settings(args.warehouse, args.run_time, args.since, args.first_report_day, args.only_new, args.until)
     except ValueError as error:
         parser.error(str(error))
 

@@ -18,6 +18,7 @@ SITE_CODES = {
     "hisRootUnits": (687, 1872, 2418),
     "emergencyObservationUnits": (104,),
     "forensicUnits": (429,),
+    "sharedPatients": (1,),
     "selfPayPlans": (8,),
     "corporatePlans": (17,),
     "nationalInsurancePlans": (71,),

@@ -1,12 +1,10 @@
 """All jobs by name."""
 
 import inspect
-from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import DataFrame
-
 from wardhouse import streaming
+from wardhouse.incremental.jobs import Job
 from wardhouse.marts import (
     appointments,
     audits,
@@ -24,8 +22,6 @@ from wardhouse.marts import (
 )
 from wardhouse.plans.nightly import nightly_warehouse_run
 
-Job = Callable[..., DataFrame]
-
 _AREAS = (
     patients,
     facilities,
@@ -51,5 +47,5 @@ JOBS: dict[str, Job] = {
 
 def cross_check_sql(job: Job) -> str | None:
     """The DuckDB query, kept beside the job's code, that states its result under default settings."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

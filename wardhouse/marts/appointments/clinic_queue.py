@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.times import elapsed_seconds
-from wardhouse.marts.patients.history import STAGED_PATIENTS, update_patient_dimension
+from wardhouse.incremental.jobs import incremental
+from wardhouse.marts.patients.history import new_patient_versions, patient_versions, update_patient_dimension
 from wardhouse.marts.patients.screening import screen_patients, without_test_patients
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.nested import inline_fields
+from wardhouse.operators.polls import SCD_ACTIVE
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table
 from wardhouse.sources.schemas import ADMISSIONS, ENCOUNTER, ORG_UNITS, PATIENT_RECORDS
@@ -57,6 +59,7 @@ def waiting_times(tickets: DataFrame) -> DataFrame:
     )
 
 
+@incremental(CLINIC_QUEUE)
 def fact_clinic_queue(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Record when each queue ticket was called and seen by the nurse and the analyst.
 
@@ -64,8 +67,9 @@ def fact_clinic_queue(spark: SparkSession, source_dir: str, settings: Settings =
     """
     source, warehouse = settings.open(spark, source_dir)
     update_patient_dimension(source, warehouse)
-    admissions = source.recent(ADMISSIONS, following=[PATIENT_RECORDS])
-    tickets = clinic_tickets(admissions, STAGED_PATIENTS.active(warehouse), source.current(ORG_UNITS))
+    admissions = source.recent(ADMISSIONS, following=new_patient_versions(source, warehouse))
+    patients = patient_versions(source, warehouse, admissions).where(F.col(SCD_ACTIVE) == 1)
+    tickets = clinic_tickets(admissions, patients, source.current(ORG_UNITS))
     warehouse.stage_and_publish(CLINIC_QUEUE, tickets)
     return warehouse.rows(CLINIC_QUEUE)
 

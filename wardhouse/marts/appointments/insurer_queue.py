@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.times import hour_slot, time_of_day
 from wardhouse.functions.values import first_match, or_dash, or_zero
 from wardhouse.hospital import EHR, HIS, is_insured, is_live, scheme_class
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.appointments.bookings import (
     VISIT_KEY,
     by_visit_day,
@@ -16,7 +17,7 @@ from wardhouse.marts.appointments.bookings import (
     with_first_booking,
 )
 from wardhouse.marts.facilities.units import in_system
-from wardhouse.marts.patients.screening import screen_patients
+from wardhouse.marts.patients.screening import TEST_LIST_CHANGES, screen_patients
 from wardhouse.operators.ranking import Ranking, first_per_key, top_ranked
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table
@@ -149,6 +150,7 @@ def practice_hours(admissions: DataFrame, appointments: DataFrame) -> DataFrame:
     )
 
 
+@incremental(EHR_QUEUE)
 def fact_appointment_queue_ehr(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed the insurer EHR visits with their same-day bookings, queue numbers and eligibility letters."""
     source, warehouse = settings.open(spark, source_dir)
@@ -158,10 +160,11 @@ def fact_appointment_queue_ehr(spark: SparkSession, source_dir: str, settings: S
     return warehouse.rows(EHR_QUEUE)
 
 
+@incremental(HIS_QUEUE)
 def fact_appointment_queue_his(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed the insurer HIS visits of real patients, each with at most one same-day booking."""
     source, warehouse = settings.open(spark, source_dir)
-    admissions = source.recent(ADMISSIONS, following=[new_bookings(source), PATIENT_RECORDS])
+    admissions = source.recent(ADMISSIONS, following=[new_bookings(source), TEST_LIST_CHANGES])
     queue = his_queue(admissions, source.current(APPOINTMENTS), source.current(ORG_UNITS))
     warehouse.stage_and_publish(HIS_QUEUE, screen_patients(queue, source.current(PATIENT_RECORDS, near=admissions)))
     return warehouse.rows(HIS_QUEUE)

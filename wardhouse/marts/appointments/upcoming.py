@@ -9,6 +9,7 @@ from wardhouse.functions.text import pick_phone
 from wardhouse.functions.times import DayRange
 from wardhouse.functions.values import holds, null_if, or_dash, or_zero
 from wardhouse.hospital import EHR, is_insured, is_live
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.facilities.units import with_unit_system
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.ranking import first_per_key
@@ -66,11 +67,12 @@ def upcoming_appointments(
     )
 
 
+@incremental()
 def fact_upcoming_appointments(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the live appointments of the run day and the next, with identity, card and phone numbers."""
     source, warehouse = settings.open(spark, source_dir)
     due = due_appointments(source.current(APPOINTMENTS), settings.run_day)
-    patients = source.linked_to(PATIENT_RECORDS, due, by=["medical_no"])
-    admissions = source.linked_to(ADMISSIONS, patients, by=["patient_id"])
+    patients = source.current(PATIENT_RECORDS, near=due, by=["medical_no"])
+    admissions = source.current(ADMISSIONS, near=patients, by=["patient_id"])
     warehouse.merge(UPCOMING, upcoming_appointments(due, source.current(ORG_UNITS), patients, admissions))
     return warehouse.rows(UPCOMING)

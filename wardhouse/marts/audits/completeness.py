@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.values import holds, or_else
 from wardhouse.hospital import is_ehr_order
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.patients.history import STAGED_PATIENTS
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.sets import numbered_union, union_all
@@ -117,6 +118,7 @@ def audit_patient_counts(spark: SparkSession, source_dir: str, settings: Setting
     return log_reconciliation(warehouse, PATIENT_COUNTS, counts)
 
 
+@incremental()
 def audit_missing_incentives(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the paid HIS orders that never reached the incentive mart, so that no clinician goes unpaid."""
     source, warehouse = settings.open(spark, source_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.times import DayRange
 from wardhouse.functions.values import one_if
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.audits.completeness import OVERALL, raise_alerts
 from wardhouse.marts.facilities.unit_history import unit_polls, unit_versions
 from wardhouse.operators.daily_levels import (
@@ -55,6 +56,7 @@ def daily_unit_counts(records: DataFrame, versions: DataFrame, days: DayRange) -
     return every_day.withColumn("mismatch", F.col("source_total") != F.col("warehouse_total"))
 
 
+@incremental(UNIT_COUNTS)
 def audit_unit_counts(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, days: DayRange | None = None
 ) -> DataFrame:
@@ -63,7 +65,7 @@ def audit_unit_counts(
     Covers `days`, by default the report days up to the run day. Returns the whole log.
     """
     source, warehouse = settings.open(spark, source_dir)
-    days = days or settings.for_loading(warehouse, UNIT_COUNTS).report_days(settings.run_day)
+    days = days or settings.report_days(settings.run_day)
     warehouse.merge(UNIT_COUNTS, daily_unit_counts(source.rows(UNIT_RECORDS), unit_versions(warehouse), days))
     logged = warehouse.rows(UNIT_COUNTS)
     raise_alerts(warehouse, UNIT_COUNTS, logged.withColumn("bucket", F.lit(OVERALL)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.times import moment
 from wardhouse.functions.values import or_else
 from wardhouse.hospital import order_system
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.facilities.units import with_unit_system
 from wardhouse.marts.patients.screening import without_test_patients
 from wardhouse.marts.stays.entries import stay_entries
@@ -60,11 +61,13 @@ def order_volume(orders: DataFrame) -> DataFrame:
 
 def load_metrics(source: Extracts, table: SourceTable) -> DataFrame:
     """The `poll_metrics` of a table's recent polls, whose rows are compared with earlier polls of any age."""
+    source = source.in_whole_days(table)
     metrics = poll_metrics(source.recent_rows(table, whole_groups=table.key), table.key)
     recent = metrics.where(F.col(POLLED_AT) >= moment(source.since)) if source.since else metrics
     return recent.withColumn("table_name", F.lit(table.name))
 
 
+@incremental()
 def audit_stay_volume(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Log the daily number of real patients' placements by source system and census flag."""
     source, warehouse = settings.open(spark, source_dir)
@@ -73,6 +76,7 @@ def audit_stay_volume(spark: SparkSession, source_dir: str, settings: Settings =
     return warehouse.rows(STAY_VOLUME)
 
 
+@incremental()
 def audit_order_volume(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Log, once per run day, how many orders each system created per day; return the run day's entries."""
     source, warehouse = settings.open(spark, source_dir)
@@ -82,6 +86,7 @@ def audit_order_volume(spark: SparkSession, source_dir: str, settings: Settings
     return warehouse.rows(ORDER_VOLUME).where(F.col("extract_date") == run_day)
 
 
+@incremental(LOAD_METRICS)
 def audit_load_metrics(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, tables: Sequence[SourceTable] = POLLED_TABLES
 ) -> DataFrame:

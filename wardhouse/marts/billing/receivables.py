@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.times import DayRange
 from wardhouse.functions.values import or_zero
 from wardhouse.hospital import is_corporate
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.billing.transactions import is_revenue
 from wardhouse.operators.daily_levels import END_DAY, FIRST_DAY, daily_levels, with_days_in_force
 from wardhouse.operators.nested import each_entry
@@ -57,6 +58,7 @@ def daily_receivables(polls: DataFrame, days: DayRange, corporate_plans: Sequenc
     ).where(F.col("open_count") > 0)
 
 
+@incremental(RECEIVABLES)
 def receivables_ageing(
     spark: SparkSession,
     source_dir: str,
@@ -69,7 +71,7 @@ def receivables_ageing(
     Restates `days`, by default the report days up to the run day, and leaves other days alone.
     """
     source, warehouse = settings.open(spark, source_dir)
-    days = days or settings.for_loading(warehouse, RECEIVABLES).report_days(settings.run_day)
+    days = days or settings.report_days(settings.run_day)
     snapshots = daily_receivables(source.rows(BILLING_TRANSACTIONS), days, corporate_plans)
     warehouse.restate(RECEIVABLES, snapshots, warehouse.read(RECEIVABLES).where(days.covers("report_date")))
     return warehouse.rows(RECEIVABLES)

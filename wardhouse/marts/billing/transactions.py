@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.values import first_match
 from wardhouse.hospital import has_site_code, is_corporate, is_insured, is_self_pay
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.patients.screening import screen_patients
 from wardhouse.operators.joins import lookup
 from wardhouse.plans.settings import DEFAULTS, Settings
@@ -85,18 +86,21 @@ def invoice_statuses(transactions: DataFrame, admissions: DataFrame) -> DataFram
     return lookup(tracked, admissions.select(*ENCOUNTER, "admitted_at"), ENCOUNTER)
 
 
+@incremental(REVENUE_SEGMENTS)
 def fact_revenue_segments(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Assign every transaction on a final bill to one of fifteen revenue segments."""
     source, warehouse = settings.open(spark, source_dir)
-    transactions = source.recent(BILLING_TRANSACTIONS, following=[ADMISSIONS])
+    transactions = source.recent(BILLING_TRANSACTIONS, following=[ADMISSIONS.changes("admission_type")])
     warehouse.merge(REVENUE_SEGMENTS, revenue_segments(transactions, source.current(ADMISSIONS, near=transactions)))
     return warehouse.rows(REVENUE_SEGMENTS)
 
 
+@incremental(INVOICE_STATUS)
 def fact_invoice_status(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Track whether each corporate HIS transaction is not yet invoiced, invoiced or paid."""
     source, warehouse = settings.open(spark, source_dir)
-    transactions = source.recent(BILLING_TRANSACTIONS, following=[ADMISSIONS, PATIENT_RECORDS])
+    copied = [ADMISSIONS.changes("admitted_at"), PATIENT_RECORDS.changes("is_test", "medical_no", "patient_name")]
+    transactions = source.recent(BILLING_TRANSACTIONS, following=copied)
     patients = source.current(PATIENT_RECORDS, near=transactions)
     statuses = invoice_statuses(transactions, source.current(ADMISSIONS, near=transactions))
     screened = screen_patients(statuses, patients, "patient_name", "medical_no", numbered=True)

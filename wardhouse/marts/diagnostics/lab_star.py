@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.values import or_zero
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.facilities.unit_history import unit_versions, update_unit_dimension
-from wardhouse.marts.patients.history import STAGED_PATIENTS, update_patient_dimension
+from wardhouse.marts.patients.history import (
+    STAGED_PATIENTS,
+    new_patient_versions,
+    patient_versions,
+    update_patient_dimension,
+)
 from wardhouse.marts.patients.screening import screen_patients
 from wardhouse.operators.joins import lookup, lookup_roles
 from wardhouse.operators.polls import SCD_ACTIVE
@@ -14,7 +20,7 @@ from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import HELD_BACK, Table, columns
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.extracts import Extracts
-from wardhouse.sources.schemas import LAB_REQUESTS, PATIENT_RECORDS
+from wardhouse.sources.schemas import LAB_REQUESTS
 
 _LINE = """form_number bigint, obj_id string, order_no int, status string, order_id string, patient_id bigint,
     org_id bigint, dest_org_id bigint, approval_org_id bigint"""
@@ -40,15 +46,19 @@ def load_lab_order_star(source: Extracts, warehouse: Warehouse) -> None:
     """Bring both dimensions up to date and only then the fact, so that no line can point to a missing version."""
     updates = [update_patient_dimension, update_unit_dimension]
     side_by_side(warehouse.spark, lambda update: update(source, warehouse), updates)
-    patients, units = STAGED_PATIENTS.active(warehouse), unit_versions(warehouse).where(F.col(SCD_ACTIVE) == 1)
-    lines = source.recent(LAB_REQUESTS, following=[PATIENT_RECORDS])
+    is_active = F.col(SCD_ACTIVE) == 1
+    lines = source.recent(LAB_REQUESTS, following=new_patient_versions(source, warehouse))
+    patients = patient_versions(source, warehouse, lines).where(is_active)
     reason = F.when(F.col("form_kind") == "lab", F.col(HELD_BACK)).otherwise("other_form")
     warehouse.merge(STAGED_LINES, screen_patients(lines, patients, numbered=True).withColumn(HELD_BACK, reason))
     with warehouse.carrying(STAGED_LINES, LAB_ORDER_STAR) as staged:
         qualifying = staged.where(F.isnull(HELD_BACK)).select(*LAB_REQUESTS.key, *_COMPARED)
+        patients = patient_versions(source, warehouse, qualifying).where(is_active)
+        units = unit_versions(warehouse).where(is_active)
         warehouse.apply(LAB_ORDER_STAR, with_surrogates(warehouse.changes(LAB_ORDER_STAR, qualifying), patients, units))
 
 
+@incremental(LAB_ORDER_STAR)
 def lab_order_star_load(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the patient and unit dimensions, and then laboratory request lines with their surrogate keys.
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.values import null_if
-from wardhouse.marts.patients.screening import screen_patients
+from wardhouse.incremental.jobs import incremental
+from wardhouse.marts.patients.screening import SCREENING_CHANGES, screen_patients
 from wardhouse.operators.joins import lookup, lookup_roles
 from wardhouse.operators.ranking import first_per_key
 from wardhouse.plans.settings import DEFAULTS, Settings
@@ -63,20 +64,22 @@ def lab_results(observations: DataFrame, requests: DataFrame) -> DataFrame:
     return lookup(corrected, requested, [*ENCOUNTER, "lab_ref"], required=True)
 
 
+@incremental(LAB_ORDERS)
 def fact_lab_order(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load laboratory request lines with test name, terminology code and the units involved."""
     source, warehouse = settings.open(spark, source_dir)
-    requests = source.recent(LAB_REQUESTS, following=[ADMISSIONS, PATIENT_RECORDS])
+    requests = source.recent(LAB_REQUESTS, following=[ADMISSIONS.changes("admitted_at"), SCREENING_CHANGES])
     admissions, patients = source.current(ADMISSIONS, near=requests), source.current(PATIENT_RECORDS, near=requests)
     orders = lab_orders(requests, source.current(CATALOG_OBJECTS), admissions, source.current(ORG_UNITS))
     warehouse.stage_and_publish(LAB_ORDERS, screen_patients(orders, patients, "medical_no", numbered=True))
     return warehouse.rows(LAB_ORDERS)
 
 
+@incremental(LAB_RESULTS)
 def fact_lab_result(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load laboratory results as last corrected, each linked to its request and patient."""
     source, warehouse = settings.open(spark, source_dir)
-    news = [source.touched(LAB_REQUESTS, ENCOUNTER), PATIENT_RECORDS]
+    news = [source.touched(LAB_REQUESTS.changes(*ENCOUNTER, "lab_ref", "created_at"), ENCOUNTER), SCREENING_CHANGES]
     observations = source.recent_rows(OBSERVATIONS, whole_groups=[*ENCOUNTER, "obj_id"], following=news)
     patients = source.current(PATIENT_RECORDS, near=observations)
     results = lab_results(observations, source.current(LAB_REQUESTS, near=observations, by=ENCOUNTER))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.times import elapsed_seconds
 from wardhouse.functions.values import or_zero
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.billing.transactions import is_revenue
 from wardhouse.operators.joins import join_records, lookup
 from wardhouse.operators.polls import POLLED_AT
@@ -12,7 +13,7 @@ from wardhouse.operators.ranking import first_per_key
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table
 from wardhouse.plans.warehouse import LoadCounts, Warehouse
-from wardhouse.sources.extracts import Extracts, latest_polls
+from wardhouse.sources.extracts import Extracts
 from wardhouse.sources.schemas import BILLING_TRANSACTIONS, ENCOUNTER, LAB_REQUESTS, OBSERVATIONS, SERVICE_ORDERS
 
 LAB_MILESTONES = Table(
@@ -44,11 +45,11 @@ def billing_times(orders: DataFrame, transactions: DataFrame) -> DataFrame:
     return lookup(orders, bills, ["billing_id"], required=True).select("order_id", "billed_at")
 
 
-def milestones(polls: DataFrame, results: DataFrame, billed: DataFrame) -> DataFrame:
-    """One row per request line, from all its polls, its `standing_results` and its order's `billing_times`."""
+def milestones(requests: DataFrame, polls: DataFrame, results: DataFrame, billed: DataFrame) -> DataFrame:
+    """One row per request line, with its `polls`, its `standing_results` and its order's `billing_times`."""
     approving = polls.where(F.col("status") == "approved").groupBy(*LAB_REQUESTS.key)
     approvals = approving.agg(F.min(POLLED_AT).alias("approved_at"))
-    lines = join_records(latest_polls(polls, LAB_REQUESTS), approvals, LAB_REQUESTS.key, "left")
+    lines = join_records(requests, approvals, LAB_REQUESTS.key, "left")
     return lookup(lookup(lines, results, _RESULT_LINK), billed, ["order_id"]).withColumns(
         {
             "requested_at": F.col("created_at"),
@@ -62,13 +63,15 @@ def load_lab_milestones(source: Extracts, warehouse: Warehouse) -> LoadCounts:
     """Derive and merge the lines for which the look-back window has a poll, a result, an order or a bill."""
     new_results = _lab_observations(source.recent_rows(OBSERVATIONS)).select(*_RESULT_LINK)
     new_billing = source.touched(SERVICE_ORDERS, ["order_id"], [source.touched(BILLING_TRANSACTIONS, ["billing_id"])])
-    polls = source.recent_rows(LAB_REQUESTS, following=[new_results, new_billing])
-    orders = source.current(SERVICE_ORDERS, near=polls)
+    requests = source.recent(LAB_REQUESTS, following=[new_results, new_billing])
+    orders = source.current(SERVICE_ORDERS, near=requests)
     billed = billing_times(orders, source.current(BILLING_TRANSACTIONS, near=orders, by=["billing_id"]))
-    results = standing_results(source.current(OBSERVATIONS, near=polls, by=ENCOUNTER))
-    return warehouse.merge(LAB_MILESTONES, milestones(polls, results, billed))
+    results = standing_results(source.current(OBSERVATIONS, near=requests, by=ENCOUNTER))
+    polls = source.history(LAB_REQUESTS, near=requests)
+    return warehouse.merge(LAB_MILESTONES, milestones(requests, polls, results, billed))
 
 
+@incremental(LAB_MILESTONES)
 def fact_lab_milestones(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow every request line through approval, results and billing, revising it when any of them comes late."""
     source, warehouse = settings.open(spark, source_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.values import code_label, or_dash, or_else
 from wardhouse.hospital import EHR, HIS
+from wardhouse.incremental.jobs import incremental
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.nested import each_entry
 from wardhouse.operators.ranking import Ranking, first_per_key, top_ranked
@@ -13,11 +14,14 @@ from wardhouse.plans.tables import Table
 from wardhouse.sources.schemas import BILLING_TRANSACTIONS, CATALOG_OBJECTS, ENCOUNTER, LAB_REQUESTS, SERVICE_ORDERS
 from wardhouse.storage.folders import spooled
 
+_REQUEST = ("form_number", "obj_id")
+
 PATHOLOGY_ORDERS = Table(
     "fact_pathology_order",
     """form_number bigint, obj_id string, transaction_id string, patient_id bigint, admission_id bigint,
     form_type string, billed_obj_id string, billing_id string, final_at timestamp_ntz""",
-    key=("form_number", "obj_id", "transaction_id"),
+    key=(*_REQUEST, "transaction_id"),
+    restated=True,
 )
 
 # The kinds of request form that go to pathology, and their names.
@@ -46,7 +50,7 @@ def approved_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("form_type", code_label("form_kind", FORM_TYPES))
         .where(F.isnotnull("form_type"))
     )
-    first_lines = first_per_key(approved, ["form_number", "obj_id"], ["order_no"])
+    first_lines = first_per_key(approved, _REQUEST, ["order_no"])
     twins = catalog.select("obj_id", "ehr_obj_id")
     return lookup(first_lines.select("form_number", *_REQUESTED_SERVICE, "form_type"), twins, ["obj_id"])
 
@@ -91,14 +95,20 @@ def billed_requests(requests: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
+@incremental(PATHOLOGY_ORDERS)
 def fact_pathology_order(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Load approved pathology requests with their billing: from HIS, else insured EHR, else self-paid EHR."""
+    """Load approved pathology requests with their billing: from HIS, else insured EHR, else self-paid EHR.
+
+    A row that no longer tells how its request is billed, such as the placeholder once the bill has come, is
+    superseded: it stays stored, and `Warehouse.withdrawn` lists it, but it is not returned.
+    """
     source, warehouse = settings.open(spark, source_dir)
     rebilled = source.touched(SERVICE_ORDERS, ENCOUNTER, [source.touched(BILLING_TRANSACTIONS, ["billing_id"])])
-    lines = source.recent(LAB_REQUESTS, whole_groups=["form_number", "obj_id"], following=[rebilled])
+    lines = source.recent(LAB_REQUESTS, whole_groups=_REQUEST, following=[rebilled])
     with spooled(approved_requests(lines, source.current(CATALOG_OBJECTS))) as requests:
         orders = source.current(SERVICE_ORDERS, near=requests, by=ENCOUNTER)
         transactions = source.current(BILLING_TRANSACTIONS, near=orders, by=["billing_id"])
         with spooled(candidate_transactions(requests, orders, transactions)) as candidates:
-            warehouse.merge(PATHOLOGY_ORDERS, billed_requests(requests, candidates))
+            earlier = warehouse.read_for(PATHOLOGY_ORDERS, requests, _REQUEST)
+            warehouse.restate(PATHOLOGY_ORDERS, billed_requests(requests, candidates), earlier)
     return warehouse.rows(PATHOLOGY_ORDERS)

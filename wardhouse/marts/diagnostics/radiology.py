@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.text import first_run, format_record_no
 from wardhouse.functions.times import strict_timestamp
 from wardhouse.functions.values import yes_if
+from wardhouse.incremental.jobs import incremental
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table
 from wardhouse.sources.schemas import OBSERVATIONS
@@ -46,6 +47,7 @@ def radiology_reports(observations: DataFrame) -> DataFrame:
     )
 
 
+@incremental(RADIOLOGY_REPORTS)
 def fact_radiology_report(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load radiology reports, falling back on the addendum and collapsing resent copies."""
     source, warehouse = settings.open(spark, source_dir)

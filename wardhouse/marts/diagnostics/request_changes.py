@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardhouse.incremental.jobs import incremental
 from wardhouse.operators.conform import conform
 from wardhouse.operators.joins import flag_key, lacking_key
 from wardhouse.operators.polls import LAST_POLLED_AT, NEWLY_REFUSED, POLLED_AT, REFUSED_POLLS, lifecycle_polls
@@ -49,6 +50,7 @@ def load_request_states(source: Extracts, warehouse: Warehouse) -> int:
     return skipped
 
 
+@incremental(REQUEST_STATES)
 def lab_order_lifecycle_load(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge request lines, whose order id only appears once they are approved.
 

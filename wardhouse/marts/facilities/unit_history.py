@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.values import holds
 from wardhouse.hospital import unit_system
+from wardhouse.incremental.jobs import incremental
 from wardhouse.operators.joins import flag_key, lookup
 from wardhouse.operators.polls import POLLED_AT, SCD_END, SCD_START
 from wardhouse.operators.sets import union_all
@@ -83,6 +84,7 @@ def unit_versions(warehouse: Warehouse) -> DataFrame:
     return warehouse.rows(UNITS.table).where("is_live").drop("is_live")
 
 
+@incremental(UNITS.table)
 def dim_unit_history(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, his_roots: Sequence[int] | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """What clinicians and the facility earn from service orders."""
 
 from wardhouse.marts.fees.incentives import fact_procedure, fact_remuneration
+from wardhouse.marts.fees.journal import payroll_adjustment_journal
 from wardhouse.marts.fees.month_close import payroll_month_close
 from wardhouse.marts.fees.monthly import clinician_fees_monthly
 from wardhouse.marts.fees.roles import fact_order_detail, fact_order_role
@@ -17,6 +18,7 @@ __all__ = [
     "fact_procedure",
     "fact_remuneration",
     "order_service_category",
+    "payroll_adjustment_journal",
     "payroll_month_close",
     "procedure_tariff_bridge",
 ]

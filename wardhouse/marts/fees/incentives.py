@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.times import month_start
 from wardhouse.functions.values import null_if
 from wardhouse.hospital import executive_class, insurer_class, is_ehr_order, scheme_class
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.fees.roles import ROLE_KEY
 from wardhouse.marts.fees.services import with_list_tariff
 from wardhouse.marts.workforce.staff import is_active, staff_with_units
@@ -69,6 +70,7 @@ def verified_procedures(orders: DataFrame, catalog: DataFrame, staff: DataFrame,
     return lookup(priced, staff_with_units(staff, units), ["employee_id"]).withColumn("payer_class", insurer_class())
 
 
+@incremental(REMUNERATION)
 def fact_remuneration(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, months: Collection[date] | None = None
 ) -> DataFrame:
@@ -84,6 +86,7 @@ def fact_remuneration(
     return warehouse.rows(REMUNERATION)
 
 
+@incremental(PROCEDURES)
 def fact_procedure(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append newly verified procedures with clinician, list price and category, as the ministry wants them."""
     source, warehouse = settings.open(spark, source_dir)

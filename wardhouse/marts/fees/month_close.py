@@ -1,5 +1,6 @@
 """Closing payroll months: do the incentive lines agree with the roles that were ordered?"""
 
+import logging
 from collections.abc import Collection
 from datetime import date
 
@@ -9,13 +10,18 @@ from pyspark.sql import functions as F
 from wardhouse.functions.times import month_start
 from wardhouse.functions.values import first_match
 from wardhouse.hospital import is_ehr_order
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.fees.roles import ROLE_KEY, clinician_fee
 from wardhouse.marts.fees.tariff_bridge import PROCEDURE_TARIFFS, verified_lines, with_procedure_tariff
+from wardhouse.operators.joins import flag_key, join_records
 from wardhouse.operators.nested import each_entry
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import AUDIT, Table
+from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.schemas import CATALOG_OBJECTS, SERVICE_ORDERS
 
+log = logging.getLogger(__name__)
+
 RECONCILED_ROLES = Table(
     "payroll_reconciliation",
     """order_id string, role_no int, pay_month date, role_obj_id string, role_fee decimal(30,2),
@@ -31,6 +37,14 @@ MONTH_TOTALS = Table(
     layer=AUDIT,
     restated=True,
 )
+# The orders that a closed `pay_month` still holds, although a later close found them in another month.
+MOVED_ORDERS = Table(
+    "payroll_moved_orders",
+    "order_id string, pay_month date, moved_to date",
+    key=("order_id", "pay_month"),
+    layer=AUDIT,
+    restated=True,
+)
 
 
 def _pay_month() -> Column:
@@ -65,6 +79,17 @@ def reconcile_roles(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _note_moves(warehouse: Warehouse, is_closed: Column) -> None:
+    """List the orders of the months just closed that other months also hold, in place of what was known of them."""
+    months = warehouse.rows(RECONCILED_ROLES).select(*MOVED_ORDERS.key).distinct()
+    closed = months.where(is_closed).withColumnRenamed("pay_month", "moved_to")
+    settled = flag_key(warehouse.read(MOVED_ORDERS), closed, ["order_id"], "is_seen")
+    moves = join_records(months.where(~is_closed), closed, ["order_id"], "inner")
+    if moved := warehouse.restate(MOVED_ORDERS, moves, settled.where(is_closed | F.col("is_seen"))).inserted:
+        log.warning("%d orders have left a month that was closed before; see %s", moved, MOVED_ORDERS.location)
+
+
+@incremental()
 def payroll_month_close(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, months: Collection[date] | None = None
 ) -> DataFrame:
@@ -72,6 +97,7 @@ def payroll_month_close(
 
     `months` holds any day of each month to close; by default all are. Other months stay as they are,
     and so does every tariff that payroll already has. The audit layer gets totals per month and finding.
+    An order that has left a month closed before is returned once, in its new month, and listed in the audit layer.
     """
 
     def closing(month: Column) -> Column:
@@ -82,6 +108,7 @@ def payroll_month_close(
     orders = source.current_where(SERVICE_ORDERS, None if months is None else closing(_pay_month()))
     roles = reconcile_roles(orders, source.current(CATALOG_OBJECTS))
     warehouse.restate(RECONCILED_ROLES, roles, warehouse.read(RECONCILED_ROLES).where(is_closed))
+    _note_moves(warehouse, is_closed)
 
     closed = warehouse.rows(RECONCILED_ROLES).where(is_closed)
     load_no = F.lit(warehouse.highest(PROCEDURE_TARIFFS, "load_no") + 1).alias("load_no")
@@ -91,4 +118,5 @@ def payroll_month_close(
         F.count("*").alias("roles"), F.sum("role_fee").alias("role_fees"), F.sum("mart_fee").alias("mart_fees")
     )
     warehouse.restate(MONTH_TOTALS, totals, warehouse.read(MONTH_TOTALS).where(is_closed))
-    return warehouse.rows(RECONCILED_ROLES).drop("obj_id")
+    stored = warehouse.rows(RECONCILED_ROLES).drop("obj_id")
+    return join_records(stored, warehouse.read(MOVED_ORDERS), MOVED_ORDERS.key, "left_anti")

@@ -7,6 +7,7 @@ from wardhouse.functions.numbers import exact_id
 from wardhouse.functions.text import mentions, token
 from wardhouse.functions.values import null_if, or_dash, or_zero
 from wardhouse.hospital import is_ehr_order, order_system
+from wardhouse.incremental.jobs import incremental
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.nested import each_entry, sum_entries
 from wardhouse.plans.settings import DEFAULTS, Settings
@@ -85,6 +86,7 @@ def order_details(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup(roles, catalog.select("obj_id", F.col("obj_name").alias("role_name")), {"obj_id": "role_obj_id"})
 
 
+@incremental(ORDER_ROLES)
 def fact_order_role(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage tariff and discount per clinician role for the orders of both systems."""
     source, warehouse = settings.open(spark, source_dir)
@@ -92,6 +94,7 @@ def fact_order_role(spark: SparkSession, source_dir: str, settings: Settings = D
     return warehouse.rows(ORDER_ROLES)
 
 
+@incremental(ORDER_DETAILS)
 def fact_order_detail(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage every role of an EHR order, whether or not its clinician is known, with the facility's fee."""
     source, warehouse = settings.open(spark, source_dir)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.times import DayRange
 from wardhouse.functions.values import code_label, or_dash, or_zero
 from wardhouse.hospital import executive_class, insurer_class, is_ehr_order, is_insured
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.fees.roles import FEE_TYPE, ROLE_KEY, clinician_fee, facility_components, performer_id
 from wardhouse.marts.fees.services import with_category, with_list_tariff
 from wardhouse.marts.workforce.staff import staff_with_units
@@ -122,6 +123,7 @@ def _described(fees: DataFrame, source: Extracts, *, known_clinicians_only: bool
     )
 
 
+@incremental(FEES)
 def fact_fee_residual(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, days: DayRange | None = None
 ) -> DataFrame:
@@ -135,6 +137,7 @@ def fact_fee_residual(
     return warehouse.read(FEES).where(~is_ehr_order()).select(*_RESIDUAL_REPORT)
 
 
+@incremental(FEES)
 def fact_fee_components(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, days: DayRange | None = None
 ) -> DataFrame:

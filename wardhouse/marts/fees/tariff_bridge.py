@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.hospital import is_ehr_order, is_insured
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.fees.services import list_prices
 from wardhouse.operators.joins import flag_key, lookup
 from wardhouse.operators.nested import each_entry
@@ -53,6 +54,7 @@ def procedure_tariffs(orders: DataFrame, catalog: DataFrame, *, all_roles: bool
     return roles.select(*PROCEDURE_TARIFFS.key, "proc_tariff")
 
 
+@incremental(PROCEDURE_TARIFFS)
 def procedure_tariff_bridge(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, all_roles: bool = False
 ) -> DataFrame:

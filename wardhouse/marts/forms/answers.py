@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.values import holds
+from wardhouse.marts.patients.screening import SCREENING_CHANGES
 from wardhouse.operators.ranking import first_per_key
 from wardhouse.sources.extracts import Extracts
-from wardhouse.sources.schemas import ENCOUNTER, OBSERVATIONS, PATIENT_RECORDS
+from wardhouse.sources.schemas import ENCOUNTER, OBSERVATIONS
 
 ANSWER_KEY = ("order_ref", "obj_id")
 
@@ -30,6 +31,6 @@ def corrected_answers(observations: DataFrame, *panels: int) -> DataFrame:
 
 
 def recent_answers(source: Extracts, panel: int) -> DataFrame:
-    """The `corrected_answers` that were given or corrected in the look-back window, or whose patient was polled."""
-    observations = source.recent_rows(OBSERVATIONS, whole_groups=ANSWER_KEY, following=[PATIENT_RECORDS])
+    """The `corrected_answers` that were given or corrected in the look-back window, or whose patient changed."""
+    observations = source.recent_rows(OBSERVATIONS, whole_groups=ANSWER_KEY, following=[SCREENING_CHANGES])
     return corrected_answers(observations, panel)

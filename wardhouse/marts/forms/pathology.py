@@ -7,6 +7,7 @@ from wardhouse.functions.coded_answers import decode_counted_choices, label_at_p
 from wardhouse.functions.documents import document_field, parse_document
 from wardhouse.functions.text import first_run, scrub_text, substitute, suffix_after
 from wardhouse.functions.values import first_match, or_dash
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.forms.answers import ANSWER_KEY, asks, recent_answers
 from wardhouse.marts.forms.options import with_options
 from wardhouse.marts.patients.screening import screen_patients
@@ -77,6 +78,7 @@ def tumour_codes(answers: DataFrame) -> DataFrame:
     )
 
 
+@incremental(PATHOLOGY_RESULTS)
 def fact_pathology_result(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Decode the findings on real patients' pathology reports into readable text."""
     source, warehouse = settings.open(spark, source_dir)
@@ -87,6 +89,7 @@ def fact_pathology_result(spark: SparkSession, source_dir: str, settings: Settin
     return warehouse.rows(PATHOLOGY_RESULTS)
 
 
+@incremental(TUMOUR_CODES)
 def pathology_tumour_codes(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Extract tumour site and behaviour codes from real patients' pathology diagnoses."""
     source, warehouse = settings.open(spark, source_dir)

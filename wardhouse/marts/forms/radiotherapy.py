@@ -9,6 +9,7 @@ from wardhouse.functions.coded_answers import decode_choices, highest_code, labe
 from wardhouse.functions.documents import document_field, parse_document
 from wardhouse.functions.text import scrub_text
 from wardhouse.functions.values import DASH, first_match, or_zero
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.forms.answers import ANSWER_KEY, asks, recent_answers
 from wardhouse.marts.forms.options import with_options
 from wardhouse.marts.patients.screening import screen_patients
@@ -75,6 +76,7 @@ def decode_answers(answers: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+@incremental(RADIOTHERAPY_FORMS)
 def fact_radiotherapy_form(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Decode real patients' radiotherapy forms, with one row per line of the check-up grid.
 

@@ -11,6 +11,7 @@ from wardhouse.functions.coded_answers import (
 )
 from wardhouse.functions.text import tokens
 from wardhouse.functions.values import first_match, or_dash
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.forms.answers import ANSWER_KEY, asks, recent_answers
 from wardhouse.marts.forms.options import with_options
 from wardhouse.marts.patients.screening import screen_patients
@@ -54,6 +55,7 @@ def decode_answers(answers: DataFrame, catalog: DataFrame) -> DataFrame:
     return coded.withColumns({"seq_no": F.col("index") + 1, "concept_code": or_dash("concept_code")})
 
 
+@incremental(UROLOGY_FORMS)
 def fact_urology_form(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Decode real patients' urology forms, splitting multiple choices into rows with terminology codes."""
     source, warehouse = settings.open(spark, source_dir)

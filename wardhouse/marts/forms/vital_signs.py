@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.forms.answers import asks, form_answers
-from wardhouse.marts.patients.screening import screen_patients
+from wardhouse.marts.patients.screening import SCREENING_CHANGES, screen_patients
 from wardhouse.operators.ranking import greatest_at_latest
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table
@@ -42,10 +43,11 @@ def latest_body_mass(observations: DataFrame) -> DataFrame:
     )
 
 
+@incremental(BODY_MASS)
 def fact_bmi(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the last recorded body mass index of each real patient's encounter. It is read, never calculated."""
     source, warehouse = settings.open(spark, source_dir)
-    observations = source.recent_rows(OBSERVATIONS, whole_groups=ENCOUNTER, following=[PATIENT_RECORDS])
+    observations = source.recent_rows(OBSERVATIONS, whole_groups=ENCOUNTER, following=[SCREENING_CHANGES])
     patients = source.current(PATIENT_RECORDS, near=observations)
     warehouse.stage_and_publish(BODY_MASS, screen_patients(latest_body_mass(observations), patients, numbered=True))
     return warehouse.rows(BODY_MASS)

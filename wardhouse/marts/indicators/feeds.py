@@ -25,8 +25,8 @@ class DailyFeed:
 
     It counts events, or the `distinct` values of one column among them. The first load takes all
     days. Later ones count again only from `horizon_days` before the run day, which may differ by
-    category, and only a count that is new or has changed becomes unsent. A count whose events have
-    all gone is corrected to 0, unless the feed `keeps_vanished` counts.
+    category, or before the first night that was missed. Only a count that is new or has changed becomes
+    unsent. A count whose events have all gone is corrected to 0, unless the feed `keeps_vanished` counts.
     """
 
     name: str
@@ -78,7 +78,7 @@ class DailyFeed:
 
 
 def _within(warehouse: Warehouse, days: int, time: str) -> Column:
-    return DayRange.looking_back(warehouse.run_time.date(), days).covers(time)
+    return warehouse.last_days(days).covers(time)
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.times import DayRange
 from wardhouse.functions.values import or_dash
 from wardhouse.hospital import insurer_class, is_live
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.facilities.units import in_units_of_kind
 from wardhouse.marts.indicators.feeds import DailyFeed, FeedPair
 from wardhouse.marts.stays.entries import in_census_location, stay_entries, took_place
@@ -43,6 +44,7 @@ def ward_days(admissions: DataFrame, units: DataFrame, days: DayRange) -> DataFr
     return each_entry(classed, touched, "day")
 
 
+@incremental()
 def kpi_outpatient_visits(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed daily counts of outpatient visits, in total and per clinic."""
     source, warehouse = settings.open(spark, source_dir)
@@ -52,6 +54,7 @@ def kpi_outpatient_visits(spark: SparkSession, source_dir: str, settings: Settin
     return OUTPATIENT_FEEDS.refresh(warehouse, visits)
 
 
+@incremental()
 def kpi_patients_by_payer(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed daily counts of patients with and without national insurance."""
     source, warehouse = settings.open(spark, source_dir)
@@ -59,6 +62,7 @@ def kpi_patients_by_payer(spark: SparkSession, source_dir: str, settings: Settin
     return PATIENTS_BY_PAYER.refresh(warehouse, visits.withColumn("payer_class", insurer_class()))
 
 
+@incremental()
 def kpi_emergency_patients(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed daily counts of emergency patients; one who comes back the same day counts once."""
     source, warehouse = settings.open(spark, source_dir)
@@ -66,6 +70,7 @@ def kpi_emergency_patients(spark: SparkSession, source_dir: str, settings: Setti
     return EMERGENCY_PATIENTS.refresh(warehouse, in_units_of_kind(visits, source.current(ORG_UNITS), "emergency"))
 
 
+@incremental()
 def kpi_inpatients_by_class(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, days: DayRange | None = None
 ) -> DataFrame:
@@ -75,8 +80,8 @@ def kpi_inpatients_by_class(
     """
     source, warehouse = settings.open(spark, source_dir)
     if days is None:
-        horizon = DayRange.looking_back(settings.run_day, INPATIENT_HORIZON_DAYS, 1)
-        every_day = replace(settings, since=None).report_days(settings.yesterday)
+        horizon = DayRange.looking_back(settings.run_day, INPATIENT_HORIZON_DAYS + warehouse.missed_nights, 1)
+        every_day = settings.unwindowed().report_days(settings.yesterday)
         days = horizon if warehouse.has(INPATIENTS_BY_CLASS.table) else every_day
     stays = ward_days(_live_admissions(source), source.current(ORG_UNITS), days)
     return INPATIENTS_BY_CLASS.refresh(warehouse, stays, days)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.values import first_match, holds, or_dash
 from wardhouse.hospital import is_standing_order
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.facilities.units import in_units_of_kind
 from wardhouse.marts.fees.services import WARD_VISIT, categories_by_name
 from wardhouse.marts.indicators.feeds import DailyFeed, FeedPair
@@ -44,6 +45,7 @@ def ward_visits(source: Extracts, needed: Column | None = None) -> DataFrame:
     return having_key(source.current_where(SERVICE_ORDERS, needed).where(is_standing_order()), services, ["obj_id"])
 
 
+@incremental()
 def kpi_lab_services(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed daily counts of laboratory services, in total and per service name."""
     source, warehouse = settings.open(spark, source_dir)
@@ -53,6 +55,7 @@ def kpi_lab_services(spark: SparkSession, source_dir: str, settings: Settings =
     return LAB_FEEDS.refresh(warehouse, named)
 
 
+@incremental()
 def indicator_outbox_refresh(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, horizon_days: int = LAB_HORIZON_DAYS
 ) -> DataFrame:
@@ -67,6 +70,7 @@ def indicator_outbox_refresh(
     return warehouse.rows(feed.table, IS_SENT, UPDATE_STAMP)
 
 
+@incremental()
 def kpi_radiology_services(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed daily counts of radiology services."""
     source, warehouse = settings.open(spark, source_dir)
@@ -74,6 +78,7 @@ def kpi_radiology_services(spark: SparkSession, source_dir: str, settings: Setti
     return RADIOLOGY_SERVICES.refresh(warehouse, orders)
 
 
+@incremental()
 def kpi_procedure_services(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed daily counts of surgical procedures and of forensic services."""
     source, warehouse = settings.open(spark, source_dir)
@@ -81,6 +86,7 @@ def kpi_procedure_services(spark: SparkSession, source_dir: str, settings: Setti
     return PROCEDURE_SERVICES.refresh(warehouse, orders.withColumnRenamed("kind", "service_kind"))
 
 
+@incremental()
 def kpi_pharmacy_services(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed daily counts of dispenses on final prescriptions; returns are no service."""
     source, warehouse = settings.open(spark, source_dir)
@@ -90,6 +96,7 @@ def kpi_pharmacy_services(spark: SparkSession, source_dir: str, settings: Settin
     return PHARMACY_SERVICES.refresh(warehouse, services)
 
 
+@incremental()
 def kpi_ward_rounds_by_time(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed daily counts of doctors' ward visits before ten, from ten to twelve, and from twelve on."""
     source, warehouse = settings.open(spark, source_dir)
@@ -99,6 +106,7 @@ def kpi_ward_rounds_by_time(spark: SparkSession, source_dir: str, settings: Sett
     return WARD_VISITS_BY_TIME.refresh(warehouse, visits.withColumn("time_band", band))
 
 
+@incremental()
 def kpi_first_ward_rounds(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed daily counts of encounters that had their first ward visit by a doctor.
 

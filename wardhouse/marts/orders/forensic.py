@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardhouse.functions.times import DayRange
 from wardhouse.hospital import has_site_code
+from wardhouse.incremental.jobs import incremental
 from wardhouse.operators.joins import lookup
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table, columns
@@ -32,12 +32,13 @@ def describe_orders(
     return lookup(described, units.select("org_id", "org_name"), ["org_id"])
 
 
+@incremental(FORENSIC_ORDERS)
 def fact_forensic_order(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the orders of the forensic unit: all at first, and from then on those of the last 14 days."""
     source, warehouse = settings.open(spark, source_dir)
     wanted = has_site_code("org_id", "forensicUnits")
     if warehouse.has(FORENSIC_ORDERS):
-        wanted &= DayRange.looking_back(settings.run_day, RELOADED_DAYS).covers("ordered_at")
+        wanted &= warehouse.last_days(RELOADED_DAYS).covers("ordered_at")
     with spooled(source.current_where(SERVICE_ORDERS, wanted).select(*_ORDER_COLUMNS)) as orders:
         masters = map(source.current, (CATALOG_OBJECTS, ORG_UNITS))
         linked = (source.linked_to(table, orders) for table in (PATIENT_RECORDS, ADMISSIONS))

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardhouse.marts.patients.history import STAGED_PATIENTS, update_patient_dimension
+from wardhouse.incremental.jobs import incremental
+from wardhouse.marts.patients.history import new_patient_versions, patient_versions, update_patient_dimension
 from wardhouse.operators.asof import asof_join
 from wardhouse.operators.polls import SCD_ACTIVE, SCD_START
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table
-from wardhouse.sources.schemas import PATIENT_RECORDS, SERVICE_ORDERS
+from wardhouse.sources.schemas import SERVICE_ORDERS
 
 ORDER_PATIENTS = Table(
     "fact_order_patient_version",
@@ -26,6 +27,7 @@ def with_patient_at_order_time(orders: DataFrame, versions: DataFrame) -> DataFr
     return asof_join(orders, history, ["patient_id"], "ordered_at", SCD_START, VERSION_BUCKET_DAYS)
 
 
+@incremental(ORDER_PATIENTS)
 def fact_order_patient_version(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Link each order to the version of its patient that was in force when it was placed.
 
@@ -33,6 +35,6 @@ def fact_order_patient_version(spark: SparkSession, source_dir: str, settings: S
     """
     source, warehouse = settings.open(spark, source_dir)
     update_patient_dimension(source, warehouse)
-    orders = source.recent(SERVICE_ORDERS, following=[PATIENT_RECORDS])
-    warehouse.merge(ORDER_PATIENTS, with_patient_at_order_time(orders, warehouse.read(STAGED_PATIENTS.table)))
+    orders = source.recent(SERVICE_ORDERS, following=new_patient_versions(source, warehouse))
+    warehouse.merge(ORDER_PATIENTS, with_patient_at_order_time(orders, patient_versions(source, warehouse, orders)))
     return warehouse.rows(ORDER_PATIENTS)

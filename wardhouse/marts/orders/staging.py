@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.times import moment
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.patients.screening import screen_patients
 from wardhouse.operators.polls import INSERT_STAMP, POLLED_AT, UPDATE_STAMP, upsert_polls
 from wardhouse.plans.settings import DEFAULTS, Settings
@@ -49,6 +50,7 @@ def stage_order_polls(source: Extracts, warehouse: Warehouse, table: Table) -> L
     return warehouse.apply(table, upsert_polls(stored, polls, table.key))
 
 
+@incremental(STAGED_ORDERS)
 def order_upsert(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the staged copy of every order, stamped with the polls that first brought and last changed it.
 
@@ -60,6 +62,7 @@ def order_upsert(spark: SparkSession, source_dir: str, settings: Settings = DEFA
     return warehouse.read(STAGED_ORDERS).select(*_UPSERT_REPORT)
 
 
+@incremental(STAGED_PAYMENTS)
 def order_staging_to_warehouse(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage the payment state of orders, and carry the newly stamped ones of real patients to the warehouse.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.functions.times import DayRange
 from wardhouse.functions.values import holds
+from wardhouse.incremental.jobs import incremental
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table
 from wardhouse.sources.extracts import latest_polls_where
@@ -47,6 +48,7 @@ def order_incremental_extract(
     return changed_orders(settings.source(spark, source_dir).recent_rows(SERVICE_ORDERS), settings.run_day, look_back)
 
 
+@incremental()
 def order_backfill_month(
     spark: SparkSession,
     source_dir: str,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.cleansing import EMPTY, HAS_DIGIT, HAS_LETTER, NO_AT_SIGN, NO_LETTER, FieldRule
+from wardhouse.incremental.jobs import incremental
 from wardhouse.operators.joins import lookup
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table
@@ -52,6 +53,7 @@ def clean_patients(
     return lookup(patients, cards, ["patient_id"]).withColumns({"patient_name": F.upper("patient_name"), **cleansed})
 
 
+@incremental(CLEAN_PATIENTS)
 def dim_patient_clean(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep one cleansed row per patient, with their latest insurance card.
 
@@ -59,7 +61,8 @@ def dim_patient_clean(spark: SparkSession, source_dir: str, settings: Settings =
     of the home nationality become one.
     """
     source, warehouse = settings.open(spark, source_dir)
-    patients = source.recent(PATIENT_RECORDS, following=[source.recent_rows(ADMISSIONS).select("patient_id")])
+    new_cards = source.changed(ADMISSIONS.changes("card_no")).select("patient_id")
+    patients = source.recent(PATIENT_RECORDS, following=[new_cards])
     admissions = source.current(ADMISSIONS, near=patients, by=["patient_id"])
     warehouse.merge(CLEAN_PATIENTS, clean_patients(patients, admissions))
     return warehouse.rows(CLEAN_PATIENTS)

@@ -5,21 +5,29 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.times import strict_date
 from wardhouse.functions.values import one_if, or_dash, or_else, or_zero
-from wardhouse.plans.dimensions import VERSION_COLUMNS, Dimension
+from wardhouse.incremental.jobs import incremental
+from wardhouse.plans.dimensions import SPLICED_VERSION_COLUMNS, SplicedDimension
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import STAGING, Table, columns
 from wardhouse.plans.warehouse import LoadCounts, Warehouse
-from wardhouse.sources.extracts import Extracts
+from wardhouse.sources.extracts import Extracts, Followed
 from wardhouse.sources.schemas import PATIENT_RECORDS
 
 _VERSION = f"""patient_sk bigint, patient_id bigint, medical_no string, patient_name string, gender string,
     birthplace string, nationality string, national_id string, passport_no string, phone string, telecom string,
     email string, address string, postcode string, father_name string, mother_name string, spouse_name string,
     occupation string, employee_id bigint, is_employee int, status string, is_test boolean,
-    created_at timestamp_ntz, {VERSION_COLUMNS}"""
-
-STAGED_PATIENTS = Dimension(
-    Table("dim_patient", f"{_VERSION}, birth_date string", key=("patient_sk",), layer=STAGING),
+    created_at timestamp_ntz, {SPLICED_VERSION_COLUMNS}"""
+
+STAGED_PATIENTS = SplicedDimension(
+    Table(
+        "dim_patient",
+        f"{_VERSION}, birth_date string",
+        key=("patient_sk",),
+        layer=STAGING,
+        clustered_by=PATIENT_RECORDS.key,
+        counter="patient_sk",
+    ),
     record_key=PATIENT_RECORDS.key,
     surrogate="patient_sk",
 )
@@ -55,24 +63,36 @@ def update_patient_dimension(source: Extracts, warehouse: Warehouse) -> LoadCoun
     return stage_patient_versions(source if warehouse.has(STAGED_PATIENTS.table) else source.starting(None), warehouse)
 
 
+def new_patient_versions(source: Extracts, warehouse: Warehouse) -> list[Followed]:
+    """What a fact with surrogate keys follows: the patients of whom the window's polls opened a version."""
+    return [STAGED_PATIENTS.changed_by(warehouse, source.recent_rows(PATIENT_RECORDS))] if source.is_windowed else []
+
+
+def patient_versions(source: Extracts, warehouse: Warehouse, near: DataFrame) -> DataFrame:
+    """The staged versions; in a windowed run only those of the patients that the rows `near` them name."""
+    return STAGED_PATIENTS.versions(warehouse, near if source.is_windowed else None)
+
+
 def publish_patient_versions(warehouse: Warehouse) -> LoadCounts:
     """Copy the versions opened or closed since the last copy, by surrogate key."""
     with warehouse.carrying(STAGED_PATIENTS.table, PUBLISHED_PATIENTS) as versions:
         return warehouse.publish(PUBLISHED_PATIENTS, versions.withColumn("birth_date", strict_date("birth_date")))
 
 
+@incremental(STAGED_PATIENTS.table)
 def dim_patient_history(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the type-2 patient dimension, with consecutive surrogate keys.
 
-    Any change to a patient's record closes the active version and opens a new one. Returns every
-    version with the patient's identity and contact details.
+    Any change to a patient's record closes the active version and opens a new one; a poll that comes
+    late is spliced in at its own time. Returns every version with the patient's identity and contact details.
     """
     source, warehouse = settings.open(spark, source_dir)
     for extracts, target in settings.instalments(source, warehouse, STAGED_PATIENTS.table):
         stage_patient_versions(extracts, target)
-    return warehouse.read(STAGED_PATIENTS.table).select(*_HISTORY_REPORT)
+    return STAGED_PATIENTS.versions(warehouse).select(*_HISTORY_REPORT)
 
 
+@incremental(STAGED_PATIENTS.table)
 def dim_patient_publish(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bring the staged patient dimension up to date and copy its changes to the warehouse.
 

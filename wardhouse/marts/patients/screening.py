@@ -6,12 +6,17 @@ from pyspark.sql import functions as F
 from wardhouse.functions.values import first_match
 from wardhouse.operators.joins import lacking_key, lookup
 from wardhouse.plans.tables import HELD_BACK
+from wardhouse.sources.schemas import PATIENT_RECORDS
 
 # Reasons for holding a row back in staging.
 TEST_PATIENT = "test_patient"
 UNKNOWN_PATIENT = "unknown_patient"
 NO_RECORD_NUMBER = "no_record_number"
 
+# What a screened fact follows, by whether it also uses the record number.
+TEST_LIST_CHANGES = PATIENT_RECORDS.changes("is_test")
+SCREENING_CHANGES = PATIENT_RECORDS.changes("is_test", "medical_no")
+
 _IS_KNOWN = "_is_known"
 
 

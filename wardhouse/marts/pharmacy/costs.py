@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.numbers import rounded_sum, split_decimal
 from wardhouse.functions.times import month_start
 from wardhouse.functions.values import or_zero
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.pharmacy.dispenses import DISPENSED_LINE_KEY
 from wardhouse.marts.pharmacy.lines import dispensed_lines, is_final
 from wardhouse.operators.asof import asof_join
@@ -73,6 +74,7 @@ def monthly_margins(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+@incremental(DRUG_COSTS)
 def fact_drug_cost(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append every newly billed drug line with the last purchase known when it was dispensed.
 
@@ -82,7 +84,8 @@ def fact_drug_cost(spark: SparkSession, source_dir: str, settings: Settings = DE
     catalog = source.current(CATALOG_OBJECTS)
     prescriptions = source.recent(PRESCRIPTIONS, following=[source.touched(BILLING_TRANSACTIONS, ENCOUNTER)])
     lines = dispensed_lines(prescriptions.where(is_final()), catalog)
-    billed = having_key(lines, source.rows(BILLING_TRANSACTIONS), ["billing_id", *ENCOUNTER])
+    bill = ["billing_id", *ENCOUNTER]
+    billed = having_key(lines, source.history(BILLING_TRANSACTIONS, near=lines, by=bill), bill)
     warehouse.append(DRUG_COSTS, with_last_purchase(billed, purchases(catalog)), once_per=DISPENSED_LINE_KEY)
     return warehouse.rows(DRUG_COSTS)
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wardhouse.functions.numbers import plain_decimal
 from wardhouse.functions.values import or_zero
 from wardhouse.hospital import is_self_pay
-from wardhouse.marts.patients.screening import screen_patients
+from wardhouse.incremental.jobs import incremental
+from wardhouse.marts.patients.screening import SCREENING_CHANGES, screen_patients
 from wardhouse.marts.pharmacy.lines import dispensed_lines, has_admission, is_final
 from wardhouse.operators.joins import having_key, lookup
 from wardhouse.operators.nested import inline_fields
@@ -67,25 +68,28 @@ def dispense_headers(prescriptions: DataFrame, patients: DataFrame) -> DataFrame
     return lookup(dispenses.withColumn("billed_amount", billed), record_numbers, ["patient_id"])
 
 
+@incremental(DISPENSED)
 def fact_dispense(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the drug lines dispensed on final prescriptions. Test patients get no further than staging."""
     source, warehouse = settings.open(spark, source_dir)
-    prescriptions = source.recent(PRESCRIPTIONS, following=[PATIENT_RECORDS]).where(is_final() & has_admission())
+    prescriptions = source.recent(PRESCRIPTIONS, following=[SCREENING_CHANGES]).where(is_final() & has_admission())
     patients = source.current(PATIENT_RECORDS, near=prescriptions)
     lines = dispensed_lines(prescriptions, source.current(CATALOG_OBJECTS))
     warehouse.stage_and_publish(DISPENSED, screen_patients(lines, patients, "medical_no", known=True))
     return warehouse.rows(DISPENSED)
 
 
+@incremental(DISPENSE_HEADERS)
 def fact_dispense_header(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load one row per pharmacy order with the amount billed for it."""
     source, warehouse = settings.open(spark, source_dir)
-    prescriptions = source.recent(PRESCRIPTIONS, following=[PATIENT_RECORDS])
+    prescriptions = source.recent(PRESCRIPTIONS, following=[SCREENING_CHANGES])
     headers = dispense_headers(prescriptions, source.current(PATIENT_RECORDS, near=prescriptions))
     warehouse.stage_and_publish(DISPENSE_HEADERS, headers)
     return warehouse.rows(DISPENSE_HEADERS)
 
 
+@incremental(SIGNED_DISPENSES)
 def fact_dispense_returns(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage dispensed lines and merge the returns over them with negative prices, so that sums are net.
 
@@ -93,8 +97,8 @@ def fact_dispense_returns(spark: SparkSession, source_dir: str, settings: Settin
     row, so merging them again flips nothing.
     """
     source, warehouse = settings.open(spark, source_dir)
-    recent = source.recent(PRESCRIPTIONS, following=[PATIENT_RECORDS])
-    prescriptions = having_key(recent, source.rows(PATIENT_RECORDS), ["patient_id"])
+    recent = source.recent(PRESCRIPTIONS, following=[PATIENT_RECORDS.changes()])
+    prescriptions = having_key(recent, source.history(PATIENT_RECORDS, near=recent), ["patient_id"])
     lines = dispensed_lines(prescriptions, source.current(CATALOG_OBJECTS))
     sales, returns = lines.where(is_final() & has_admission()), returned_lines(lines)
     if warehouse.has(SIGNED_DISPENSES):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.numbers import plain_decimal
 from wardhouse.functions.values import blank_to_null, code_label, first_match, null_if
-from wardhouse.marts.patients.screening import screen_patients
+from wardhouse.incremental.jobs import incremental
+from wardhouse.marts.patients.screening import TEST_LIST_CHANGES, screen_patients
 from wardhouse.marts.pharmacy.lines import has_admission, is_final, prescribed_lines, with_drug
 from wardhouse.operators.conform import conform
 from wardhouse.operators.sets import union_all
@@ -116,15 +117,17 @@ def validate_lines(prescriptions: DataFrame) -> DataFrame:
     return conform(judged, REJECTED_LINES.schema, lenient=True)
 
 
+@incremental(PRESCRIBED)
 def fact_prescription(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the drug lines prescribed to real patients, with readable dose frequency and formulary flag."""
     source, warehouse = settings.open(spark, source_dir)
-    prescriptions = source.recent(PRESCRIPTIONS, following=[PATIENT_RECORDS])
+    prescriptions = source.recent(PRESCRIPTIONS, following=[TEST_LIST_CHANGES])
     lines = readable_lines(prescriptions, source.current(CATALOG_OBJECTS))
     warehouse.stage_and_publish(PRESCRIBED, screen_patients(lines, source.current(PATIENT_RECORDS, near=prescriptions)))
     return warehouse.rows(PRESCRIBED)
 
 
+@incremental(VALID_LINES)
 def prescription_line_validation(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give raw prescription lines their types, and set aside those that lack a required value.
 
@@ -141,6 +144,7 @@ def prescription_line_validation(spark: SparkSession, source_dir: str, settings:
     return accepted.unionByName(warehouse.rows(REJECTED_LINES).drop("raw"))
 
 
+@incremental()
 def prescription_fanout_load(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, targets: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -152,6 +156,8 @@ def prescription_fanout_load(
     source, warehouse = settings.open(spark, source_dir)
     folders = targets or {name: f"{warehouse.folder}/targets/{name}" for name in DEFAULT_TARGETS}
     receivers = {name: Warehouse(spark, folder, settings.run_time) for name, folder in folders.items()}
+    if not all(receiver.has(FINAL_LINES) for receiver in receivers.values()):
+        source = source.starting(None)
     fan_out(prescribed_lines(source.recent(PRESCRIPTIONS).where(is_final())), FINAL_LINES, receivers)
     return union_all(
         receiver.rows(FINAL_LINES).select(F.lit(name).alias("target_name"), "*") for name, receiver in receivers.items()

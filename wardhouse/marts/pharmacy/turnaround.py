@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.numbers import plain_decimal
 from wardhouse.functions.times import elapsed_seconds
 from wardhouse.functions.values import or_dash, or_zero
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.appointments.bookings import VISIT_KEY, by_visit_day, new_bookings, standing_bookings
 from wardhouse.operators.joins import flag_key, having_key, join_records, lookup
 from wardhouse.operators.nested import sum_entries
@@ -76,6 +77,7 @@ def turnaround(prescriptions: DataFrame, staff: DataFrame, admissions: DataFrame
     )
 
 
+@incremental(TURNAROUND)
 def fact_pharmacy_turnaround(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the time from dispensing to finishing each prescription, with its workload and handlers."""
     source, warehouse = settings.open(spark, source_dir)

@@ -9,6 +9,7 @@ from wardhouse.functions.numbers import plain_decimal
 from wardhouse.functions.times import DayRange
 from wardhouse.functions.values import or_else, or_zero
 from wardhouse.hospital import is_insured, is_live, is_self_pay
+from wardhouse.incremental.jobs import incremental
 from wardhouse.operators.joins import having_key, lacking_key, lookup
 from wardhouse.operators.nested import days_within, each_entry, inline_fields
 from wardhouse.operators.ranking import fill_within_group
@@ -134,21 +135,21 @@ def _to_restate(
     return encounters, superseded
 
 
+@incremental(CENSUS)
 def inpatient_census(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, days: DayRange | None = None
 ) -> DataFrame:
     """List the uninsured inpatients at the end of each report day, correcting days for late entries.
 
-    With `days`, only those are restated. A first load ignores `since`.
+    With `days`, only those are restated.
     """
-    warehouse = settings.warehouse(spark)
-    settings = settings.for_loading(warehouse, CENSUS)
-    source = settings.source(spark, source_dir)
+    source, warehouse = settings.open(spark, source_dir)
     encounters, superseded = _to_restate(source, warehouse.read(CENSUS), settings, days, source.recent_rows(ADMISSIONS))
     warehouse.restate(CENSUS, each_entry(encounters, "report_dates", "report_date"), superseded)
     return warehouse.rows(CENSUS)
 
 
+@incremental(CHARGES)
 def inpatient_charges(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, days: DayRange | None = None
 ) -> DataFrame:
@@ -156,9 +157,7 @@ def inpatient_charges(
 
     New days are added, and earlier ones corrected, as in `inpatient_census`.
     """
-    warehouse = settings.warehouse(spark)
-    settings = settings.for_loading(warehouse, CHARGES)
-    source = settings.source(spark, source_dir)
+    source, warehouse = settings.open(spark, source_dir)
     changed = [
         source.recent_rows(ADMISSIONS).select(*ENCOUNTER),
         source.touched(SERVICE_ORDERS, ENCOUNTER, following=[source.touched(BILLING_TRANSACTIONS, ["billing_id"])]),
@@ -169,7 +168,8 @@ def inpatient_charges(
         orders = having_key(source.current(SERVICE_ORDERS, near=encounters, by=ENCOUNTER), encounters, ENCOUNTER)
         transactions = source.current(BILLING_TRANSACTIONS, near=orders, by=["billing_id"])
         services = service_charges(orders, source.current(CATALOG_OBJECTS), transactions)
-        drugs = drug_charges(having_key(source.current(PRESCRIPTIONS), encounters, ENCOUNTER))
+        prescriptions = source.current(PRESCRIPTIONS, near=encounters, by=ENCOUNTER)
+        drugs = drug_charges(having_key(prescriptions, encounters, ENCOUNTER))
         with spooled(union_all([services, drugs])) as charges:
             warehouse.restate(CHARGES, daily_charges(encounters, charges), superseded)
     return warehouse.rows(CHARGES).drop("copy_no")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.times import moment
 from wardhouse.functions.values import yes_if
 from wardhouse.hospital import EHR
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.facilities.units import in_system
 from wardhouse.marts.stays.entries import is_ward_stay, stay_entries
 from wardhouse.operators.joins import flag_key, having_key
@@ -75,6 +76,7 @@ def load_rechecked_stays(source: Extracts, warehouse: Warehouse) -> DataFrame:
     return rechecked
 
 
+@incremental(GUARDED_STAYS)
 def fact_stay_guarded_load(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load EHR stay flags poll by poll, ignoring polls that would turn a known stay into none.
 
@@ -86,6 +88,7 @@ def fact_stay_guarded_load(spark: SparkSession, source_dir: str, settings: Setti
     return warehouse.rows(GUARDED_STAYS).withColumnRenamed(REFUSED_POLLS, "ignored_polls").drop(LAST_POLLED_AT)
 
 
+@incremental(STAY_FLAGS)
 def fact_stay_recheck_load(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reload EHR stay flags from the look-back window, judging suspicious downgrades by their full history.
 

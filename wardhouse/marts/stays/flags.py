@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from wardhouse.functions.times import elapsed_seconds, format_duration
 from wardhouse.functions.values import code_label, or_zero, yes_if
 from wardhouse.hospital import EHR, is_live
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.facilities.units import in_system, with_unit_system
-from wardhouse.marts.patients.screening import screen_patients
+from wardhouse.marts.patients.screening import TEST_LIST_CHANGES, screen_patients
 from wardhouse.marts.stays.entries import in_census_location, is_ward_stay, stay_entries, took_place
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table
@@ -54,18 +55,20 @@ def time_stays(admissions: DataFrame, units: DataFrame) -> DataFrame:
     return timed.withColumns({"stay_hours": format_duration("stay_seconds"), "stay_ind": yes_if(stayed)})
 
 
+@incremental(STAYS)
 def fact_stay(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag the encounters of both systems in which the patient occupied an inpatient place.
 
     The admission type alone is unreliable, so both verdicts are kept side by side.
     """
     source, warehouse = settings.open(spark, source_dir)
-    admissions = source.recent(ADMISSIONS, following=[PATIENT_RECORDS])
+    admissions = source.recent(ADMISSIONS, following=[TEST_LIST_CHANGES])
     stays = flag_stays(admissions, source.current(ORG_UNITS))
     warehouse.stage_and_publish(STAYS, screen_patients(stays, source.current(PATIENT_RECORDS, near=admissions)))
     return warehouse.rows(STAYS)
 
 
+@incremental(STAYS_BY_DURATION)
 def fact_stay_by_duration(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag EHR encounters as stays, counting eight hours or more of emergency observation too."""
     source, warehouse = settings.open(spark, source_dir)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.values import yes_if
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.patients.screening import screen_patients
 from wardhouse.marts.stays.entries import is_ward_stay, stay_entries, took_place
 from wardhouse.marts.stays.flags import STAYS, flag_stays
 from wardhouse.operators.joins import having_key, lacking_key, lookup
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import AUDIT, Table
-from wardhouse.sources.extracts import latest_polls
 from wardhouse.sources.schemas import ADMISSIONS, ENCOUNTER, ORG_UNITS, PATIENT_RECORDS, SERVICE_ORDERS
 from wardhouse.storage.folders import spooled
 
@@ -47,6 +47,7 @@ def mark_stays(admissions: DataFrame, units: DataFrame) -> DataFrame:
     return counted.withColumns({"stay_marks": marks, "stay_ind": yes_if(on_ward > 0)}).drop("placed", "on_ward")
 
 
+@incremental()
 def repair_orphan_stays(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, stays: Table = STAYS
 ) -> DataFrame:
@@ -58,9 +59,9 @@ def repair_orphan_stays(
     """
     source, warehouse = settings.open(spark, source_dir)
     is_fact, units = stays == STAYS, source.current(ORG_UNITS)
-    orders = source.recent(SERVICE_ORDERS, following=[ADMISSIONS])
+    orders = source.recent(SERVICE_ORDERS, following=[source.touched(ADMISSIONS, ENCOUNTER)])
     with spooled(orphan_encounters(orders, warehouse.read(stays.staged if is_fact else stays))) as orphans:
-        admissions = latest_polls(having_key(source.rows(ADMISSIONS), orphans, ENCOUNTER), ADMISSIONS)
+        admissions = source.linked_to(ADMISSIONS, orphans)
         marked = mark_stays(admissions, units)
         derived = flag_stays(admissions, units) if is_fact else marked
         findings = lookup(orphans, having_key(marked, derived, ENCOUNTER) if is_fact else marked, ENCOUNTER)

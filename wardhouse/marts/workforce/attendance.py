@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.text import substitute
 from wardhouse.functions.times import elapsed_seconds, format_duration, midnight, month_start
 from wardhouse.functions.values import holds, one_if, or_zero
+from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.workforce.staff import is_active
 from wardhouse.operators.joins import lookup
 from wardhouse.plans.settings import DEFAULTS, Settings
@@ -98,6 +99,7 @@ def compare_feeds(punches: DataFrame, staff: DataFrame) -> DataFrame:
     )
 
 
+@incremental(ATTENDANCE)
 def fact_attendance(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reconcile the app and time-clock feeds into one attendance row per employee and day."""
     source, warehouse = settings.open(spark, source_dir)

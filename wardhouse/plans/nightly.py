@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.times import moment
 from wardhouse.functions.values import holds
+from wardhouse.incremental.jobs import incremental
 from wardhouse.operators.joins import flag_key, lacking_key
 from wardhouse.operators.polls import INSERT_STAMP, POLLED_AT
 from wardhouse.operators.sets import union_all
@@ -23,7 +24,7 @@ from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import AUDIT, STAGING, WAREHOUSE, Table
 from wardhouse.plans.warehouse import LoadCounts, Warehouse
 from wardhouse.sources.checks import check_poll_key, check_schema
-from wardhouse.sources.extracts import Extracts
+from wardhouse.sources.extracts import Extracts, latest_polls
 from wardhouse.sources.schemas import PATIENT_RECORDS, POLLED_TABLES, SourceTable
 
 log = logging.getLogger(__name__)
@@ -103,7 +104,8 @@ class NightlyRun:
     def _stage(self, table: SourceTable) -> LoadCounts:
         check_schema(self.source, table)
         check_poll_key(self.source, table)
-        counts = self.warehouse.merge(STAGED[table], self.source.recent(table), newer_by=POLLED_AT)
+        polls = latest_polls(self.source.recent_rows(table), table)
+        counts = self.warehouse.merge(STAGED[table], polls, newer_by=POLLED_AT)
         if table == PATIENT_RECORDS:
             self._update_test_list()
         return counts
@@ -148,6 +150,7 @@ class NightlyRun:
             self.warehouse.append(RUN_LOG, self.warehouse.spark.range(1, numPartitions=1).select(*values))
 
 
+@incremental()
 def nightly_warehouse_run(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check and load every polled table into staging and, without test patients, into the warehouse.
 

@@ -1,12 +1,14 @@
 """What a job needs to know besides where its source lies."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
 from typing import Self
 
 from pyspark.sql import SparkSession
 
 from wardhouse.functions.times import DayRange, start_of
+from wardhouse.incremental.extracts import IncrementalExtracts, MarkedExtracts
+from wardhouse.incremental.progress import Progress
 from wardhouse.plans.tables import Table
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.extracts import Extracts
@@ -21,20 +23,36 @@ class Settings:
         warehouse_dir: Where tables are kept between runs. Without it a job loads an empty warehouse
             of its own under `spark.checkpoint.dir`, which suits a trial and goes with the application.
         run_time: Stamps what the run writes, and anchors every window of days.
-        since: Start of the look-back window: only records active from this day on are derived
-            again. Without it a job takes all records.
+        since: Like `only_new`, but the records active from this day on are derived again too.
         first_report_day: The day with which daily reports begin.
+        only_new: Derive only what the rows that the job has not yet taken bring or change. Without this
+            or `since`, and on a first load, a job takes all records.
+        until: Leave the polls and events from this time on, and undated ones, to a later run.
+        progress: The marks of the running job, which `incremental` fills in.
     """
 
     warehouse_dir: str | None = None
     run_time: datetime = datetime(2024, 4, 1, 2)
     since: date | None = None
     first_report_day: date = date(2024, 1, 1)
+    only_new: bool = False
+    until: date | None = None
+    progress: Progress | None = field(default=None, compare=False, repr=False)
 
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is not None:
             raise ValueError("the run time must be local time without a zone, like the times in the extracts")
 
+    @property
+    def is_windowed(self) -> bool:
+        """Whether the run is to take only some records."""
+        return self.only_new or self.since is not None
+
+    @property
+    def resumed_from(self) -> date | None:
+        """The day of the run from which this windowed one goes on."""
+        return self.progress.last_run_day if self.progress and self.is_windowed else None
+
     @property
     def run_day(self) -> date:
         """The calendar day of the run."""
@@ -56,21 +74,26 @@ class Settings:
         return self.run_day - timedelta(days=1)
 
     def report_days(self, last: date) -> DayRange:
-        """The days up to `last` that a daily report covers: from `since`, or else from the first report day."""
-        return DayRange(min(max(self.since or date.min, self.first_report_day), last), last)
+        """The days up to `last` that a daily report covers: all, or in a windowed run those not yet settled."""
+        first = min(filter(None, (self.since, self.resumed_from)), default=date.min)
+        return DayRange(min(max(first, self.first_report_day), last), last)
 
-    def for_loading(self, warehouse: Warehouse, table: Table) -> Self:
-        """These settings, but without the look-back window if this is the table's first load."""
-        return self if warehouse.has(table) else replace(self, since=None)
+    def unwindowed(self) -> Self:
+        """These settings, but for all records."""
+        return replace(self, since=None, only_new=False)
 
     def source(self, spark: SparkSession, source_dir: str) -> Extracts:
-        """The extracts in a folder, with this run's look-back window."""
-        return Extracts(spark, str(source_dir), since=self.since)
+        """The extracts in a folder, with this run's window."""
+        if self.progress is None:
+            return Extracts(spark, str(source_dir), self.since, self.until)
+        kind = IncrementalExtracts if self.is_windowed else MarkedExtracts
+        return kind(spark, str(source_dir), self.since, self.until, progress=self.progress)
 
     def warehouse(self, spark: SparkSession) -> Warehouse:
         """The warehouse that this run loads."""
         folder = self.warehouse_dir or trial_folder(spark, "warehouse")
-        return Warehouse(spark, str(folder), self.run_time)
+        missed_nights = max((self.yesterday - (self.resumed_from or self.yesterday)).days, 0)
+        return Warehouse(spark, str(folder), self.run_time, missed_nights)
 
     def open(self, spark: SparkSession, source_dir: str) -> tuple[Extracts, Warehouse]:
         """Both ends of a load."""

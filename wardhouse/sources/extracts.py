@@ -13,12 +13,12 @@ from wardhouse.operators.joins import join_records
 from wardhouse.operators.polls import POLLED_AT
 from wardhouse.operators.ranking import first_per_key
 from wardhouse.operators.sets import union_all
-from wardhouse.sources.schemas import SourceTable
+from wardhouse.sources.schemas import Changes, SourceTable
 from wardhouse.storage.folders import materialized
 
-# What else brings a row into a look-back window: a new poll of the record that it names by that table's
+# What else brings a row into a look-back window: a change of the record that it names by that table's
 # key, or being listed, in some of its columns, in a table of values.
-Followed = SourceTable | DataFrame
+Followed = Changes | DataFrame
 
 
 def _of_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -52,7 +52,8 @@ class Extracts:
     """The extracts in one folder, as one run sees them.
 
     `since` starts the run's look-back window: jobs derive their rows from the `recent` records and
-    look things up in the `current` ones. `until` hides polls and events from that day on.
+    look things up in the `current` ones. `until` hides polls and events from that time on. All
+    answers here come from the files; a job that has marks gets `IncrementalExtracts`, which need few of them.
     """
 
     spark: SparkSession
@@ -60,6 +61,11 @@ class Extracts:
     since: date | None = None
     until: date | None = None
 
+    @property
+    def is_windowed(self) -> bool:
+        """Whether the run takes only some records."""
+        return self.since is not None
+
     def before(self, day: date) -> Self:
         """The extracts as they stood before the polls of a day arrived."""
         return replace(self, until=min(day, self.until or day))
@@ -68,14 +74,22 @@ class Extracts:
         """The extracts with a look-back window that starts on another day, or with none."""
         return replace(self, since=day)
 
+    def in_whole_days(self, table: SourceTable) -> Self:
+        """The extracts with a window that holds all of a table's rows from `since` on, and no earlier ones."""
+        return self
+
     def path(self, table: SourceTable) -> str:
         """Where an extract lies."""
         return f"{self.folder}/{table.name}.parquet"
 
+    def delivered(self, table: SourceTable) -> DataFrame:
+        """All that the extract's files hold, even beyond `until`."""
+        return self.spark.read.schema(table.columns).parquet(self.path(table))
+
     def rows(self, table: SourceTable) -> DataFrame:
         """Every delivered row, with repeats and earlier polls."""
-        rows = self.spark.read.schema(table.columns).parquet(self.path(table))
-        if self.until and (table.is_polled or table.events):
+        rows = self.delivered(table)
+        if self.until and table.has_arrival_time:
             return rows.where(F.expr(table.active_at) < moment(self.until))
         return rows
 
@@ -88,14 +102,13 @@ class Extracts:
         of each group that the window touches. A job that joins other changing tables is `following`
         them, and also gets the older records that their news concerns.
         """
-        rows = self.rows(table)
-        if self.since is None or table.active_at is None:
-            return rows
-        recent = rows.where(self._is_recent(table))
+        if not self.is_windowed or table.active_at is None:
+            return self.rows(table)
+        recent = self._window(table)
         if not whole_groups and not following:
             return recent
-        news = [self.recent_rows(new).select(*new.key) if isinstance(new, SourceTable) else new for new in following]
-        concerned = [_of_keys(rows, values, values.columns) for values in news]
+        rows = self.rows(table)
+        concerned = [_of_keys(rows, values, values.columns) for values in self._followed(following)]
         return _of_keys(rows, union_all([recent, *concerned]), whole_groups or table.key)
 
     def current(self, table: SourceTable, near: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -104,7 +117,7 @@ class Extracts:
         `near` holds the rows that will look them up, `by` the table's key unless other columns are named.
         A windowed run has few of those, so it takes only the records `linked_to` them.
         """
-        if near is not None and self.since is not None:
+        if near is not None and self.is_windowed:
             return self.linked_to(table, near, by)
         return _latest(self.rows(table), table)
 
@@ -129,17 +142,32 @@ class Extracts:
         """The records of `recent_rows`, in their latest state."""
         return _latest(self.recent_rows(table, whole_groups, following), table)
 
-    def touched(self, table: SourceTable, columns: Sequence[str], following: Sequence[Followed] = ()) -> DataFrame:
+    def history(self, table: SourceTable, near: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The key, time and watched columns of polls: at least those that match `near` and changed such a column."""
+        polls = self.rows(table).select(*table.key, POLLED_AT, *table.watched)
+        return _of_keys(polls, near, by or table.key) if self.is_windowed else polls
+
+    def changed(self, changes: Changes) -> DataFrame:
+        """The keys of the records that the window may have changed."""
+        return self.recent_rows(changes.table).select(*changes.table.key)
+
+    def touched(
+        self, news: SourceTable | Changes, columns: Sequence[str], following: Sequence[Followed] = ()
+    ) -> DataFrame:
         """The values that recent records have, or once had, in some columns, for another table to follow."""
+        table = news.table if isinstance(news, Changes) else news
         return self.recent_rows(table, table.key if table.is_polled else (), following).select(*columns)
 
+    def _followed(self, following: Sequence[Followed]) -> list[DataFrame]:
+        return [self.changed(news) if isinstance(news, Changes) else news for news in following]
+
+    def _window(self, table: SourceTable) -> DataFrame:
+        return self.rows(table).where(self._is_recent(table))
+
     def _is_recent(self, table: SourceTable) -> Column:
         active_at = F.expr(table.active_at)
         # An undated row would otherwise be missed by every window.
-        is_active = active_at.isNull() | (active_at >= moment(self.since))
-        # Only a poll says when it was delivered. Other rows can be weeks older than the file that brings them.
-        has_arrived = F.col("_metadata.file_modification_time") >= moment(self.since).cast("timestamp")
-        return is_active if table.is_polled else is_active | has_arrived
+        return active_at.isNull() | (active_at >= moment(self.since))
 
 
 def _latest(rows: DataFrame, table: SourceTable) -> DataFrame:

@@ -1,6 +1,9 @@
 """The extracts of the operational systems, each a Parquet file or folder `<name>.parquet`."""
 
 from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql.types import StructType
 
 from wardhouse.operators.polls import POLLED_AT
 
@@ -11,6 +14,9 @@ class SourceTable:
 
     `key` identifies a record. `active_at` is a SQL expression that dates a row for look-back
     windows; master data has none and is always read whole. The rows of a table of `events` never change.
+
+    The other fields shape the extract's stored state. Jobs can follow the changes of a polled record's `watched`
+    columns. Records are `found_by` some sets of columns besides their key, and events are `filed_under` some.
     """
 
     name: str
@@ -18,17 +24,56 @@ class SourceTable:
     key: tuple[str, ...]
     active_at: str | None = None
     events: bool = False
+    watched: tuple[str, ...] = ()
+    found_by: tuple[tuple[str, ...], ...] = ()
+    filed_under: tuple[str, ...] = ()
 
     @property
     def is_polled(self) -> bool:
         """Whether the extract keeps every delivery of overlapping polls, so that records repeat."""
         return self.active_at == POLLED_AT
 
+    @property
+    def has_arrival_time(self) -> bool:
+        """Whether `active_at` tells when a row became known, so that the extract can be seen as of a time."""
+        return self.is_polled or self.events
+
+    @property
+    def is_stored(self) -> bool:
+        """Whether windowed runs fetch the records from a stored state rather than from the extract."""
+        return self.is_polled or bool(self.found_by)
+
     @property
     def columns(self) -> str:
         """The columns of the extract as DDL text: those of a record and, if it is polled, the poll's time."""
         return f"{self.record_columns}, {POLLED_AT} timestamp_ntz" if self.is_polled else self.record_columns
 
+    @cached_property
+    def schema(self) -> StructType:
+        """The declared columns."""
+        return StructType.fromDDL(self.columns)
+
+    def type_of(self, column: str) -> str:
+        """A column's type as DDL text."""
+        return self.schema[column].dataType.simpleString()
+
+    def changes(self, *columns: str) -> "Changes":
+        """The table's new records and its changes in some watched columns, for a job to follow."""
+        if unwatched := set(columns) - set(self.watched):
+            raise ValueError(f"{self.name} does not watch {', '.join(sorted(unwatched))}")
+        return Changes(self, columns)
+
+
+@dataclass(frozen=True)
+class Changes:
+    """What a job uses of a polled table: that a record exists, and its values in some columns."""
+
+    table: SourceTable
+    columns: tuple[str, ...]
+
+
+# An encounter is one visit or inpatient episode; admission ids count within a patient.
+ENCOUNTER = ("patient_id", "admission_id")
 
 ORG_UNITS = SourceTable(
     "org_units",
@@ -67,6 +112,8 @@ PATIENT_RECORDS = SourceTable(
     created_at timestamp_ntz""",
     key=("patient_id",),
     active_at=POLLED_AT,
+    watched=("is_test", "medical_no", "patient_name"),
+    found_by=(("medical_no",),),
 )
 
 ADMISSIONS = SourceTable(
@@ -80,8 +127,10 @@ ADMISSIONS = SourceTable(
         called_at: timestamp_ntz, nurse_start_at: timestamp_ntz, nurse_stop_at: timestamp_ntz,
         analyst_start_at: timestamp_ntz, analyst_stop_at: timestamp_ntz, status: string>>,
     letters array<struct<sep_no: string, sent_at: timestamp_ntz>>""",
-    key=("patient_id", "admission_id"),
+    key=ENCOUNTER,
     active_at=POLLED_AT,
+    watched=("admitted_at", "admission_type", "card_no"),
+    found_by=(("medical_no", "org_id"),),
 )
 
 APPOINTMENTS = SourceTable(
@@ -106,6 +155,8 @@ SERVICE_ORDERS = SourceTable(
         remuneration: decimal(15,2), scheme: string, status: string>>""",
     key=("order_id",),
     active_at=POLLED_AT,
+    watched=(*ENCOUNTER, "billing_id"),
+    found_by=(ENCOUNTER, ("billing_id",)),
 )
 
 PRESCRIPTIONS = SourceTable(
@@ -122,6 +173,7 @@ PRESCRIPTIONS = SourceTable(
         finished_by: bigint, given_at: timestamp_ntz, given_by: bigint>""",
     key=("prescription_id",),
     active_at="greatest(created_at, array_max(dispenses.dispensed_at), timing.finished_at, timing.given_at)",
+    found_by=(ENCOUNTER,),
 )
 
 LAB_REQUESTS = SourceTable(
@@ -131,6 +183,8 @@ LAB_REQUESTS = SourceTable(
     dest_org_id bigint, approval_org_id bigint, created_at timestamp_ntz, diagnosis string""",
     key=("form_number", "obj_id", "order_no"),
     active_at=POLLED_AT,
+    watched=(*ENCOUNTER, "status", "lab_ref", "created_at"),
+    found_by=(ENCOUNTER, ("order_id",)),
 )
 
 BILLING_TRANSACTIONS = SourceTable(
@@ -141,6 +195,8 @@ BILLING_TRANSACTIONS = SourceTable(
     invoice_id bigint, payment_id bigint""",
     key=("transaction_id",),
     active_at=POLLED_AT,
+    watched=(*ENCOUNTER, "billing_id"),
+    found_by=(("billing_id",), ENCOUNTER),
 )
 
 OBSERVATIONS = SourceTable(
@@ -153,6 +209,8 @@ OBSERVATIONS = SourceTable(
     key=("obs_id",),
     active_at="observed_at",
     events=True,
+    found_by=(("order_ref",),),
+    filed_under=ENCOUNTER,
 )
 
 ATTENDANCE_PUNCHES = SourceTable(
@@ -185,6 +243,3 @@ SOURCE_TABLES = (
     OBSERVATIONS,
     ATTENDANCE_PUNCHES,
 )
-
-# An encounter is one visit or inpatient episode; admission ids count within a patient.
-ENCOUNTER = ADMISSIONS.key

@@ -4,33 +4,33 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardhouse.operators.polls import POLLED_AT, SCD_START
-from wardhouse.plans.dimensions import Dimension
+from wardhouse.marts.patients.repair import CONTACT_COLUMNS, CONTACT_DETAILS
+from wardhouse.operators.polls import POLLED_AT, SCD_ACTIVE, SCD_END, SCD_START
+from wardhouse.plans.dimensions import SPLICED_VERSION_COLUMNS, SplicedDimension
 from wardhouse.plans.settings import DEFAULTS, Settings
-from wardhouse.plans.tables import Table, columns
+from wardhouse.plans.tables import Table
 from wardhouse.sources.schemas import PATIENT_RECORDS
 from wardhouse.streaming.arrivals import CATCH_UP, Arrivals
 
-CONTACT_HISTORY = Dimension(
+CONTACT_HISTORY = SplicedDimension(
     Table(
         "patient_contact_history",
-        """patient_id bigint, scd_start timestamp_ntz, medical_no string, patient_name string, national_id string,
-        phone string, address string, status string, scd_end timestamp_ntz, scd_active int""",
+        f"patient_id bigint, {CONTACT_COLUMNS}, {SPLICED_VERSION_COLUMNS}",
         key=("patient_id", SCD_START),
     ),
     record_key=PATIENT_RECORDS.key,
-    tracked=columns("medical_no, patient_name, national_id, phone, address, status"),
+    tracked=CONTACT_DETAILS,
 )
 
 
 def stream_patient_history(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, arrivals: Arrivals = CATCH_UP
 ) -> DataFrame:
-    """Keep a type-2 history of patients' identity and contact details as polls arrive in order.
+    """Keep a type-2 history of patients' identity and contact details as polls arrive, in any order.
 
     A batch may hold several changes of one patient; all become versions, in a single write.
     """
     source, warehouse = settings.open(spark, source_dir)
     polls = arrivals.read(source, PATIENT_RECORDS).select("patient_id", POLLED_AT, *CONTACT_HISTORY.tracked)
     arrivals.follow(polls, warehouse, CONTACT_HISTORY.table, partial(CONTACT_HISTORY.load, warehouse))
-    return warehouse.rows(CONTACT_HISTORY.table)
+    return CONTACT_HISTORY.versions(warehouse).select(*CONTACT_HISTORY.table.key, *CONTACT_DETAILS, SCD_END, SCD_ACTIVE)
