@@ -2,12 +2,15 @@
 
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import bag, frame, prose, runs_outside_the_jvm, with_clashes
+from wardhouse.llm.frames import read_table
+from wardhouse.llm.queries import document_shards
 from wardhouse.llm.sharding import assign_shards, write_shards
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
@@ -58,6 +61,40 @@ def test_a_deep_tree_is_still_even(spark):
     assert set(shards) == set(range(1_000)) and set(map(len, shards.values())) == {3}
 
 
+def test_the_tree_equals_recursive_cuts_of_a_sorted_list(spark):
+    chance = random.Random(2)
+    rows = [(key, f"{key:0{chance.randint(3, 30)}}", chance.random(), chance.random()) for key in range(150)]
+    places = [[math.log1p(row[axis]) for row in rows] for axis in (2, 3)]
+
+    def leaves(keys, first, shards):
+        if shards == 1:
+            return [(key, first) for key in keys]
+        widths = [(max(own := [axis[key] for key in keys]) - min(own)) / (max(axis) - min(axis)) for axis in places]
+        keys = sorted(keys, key=places[widths.index(max(widths))].__getitem__)
+        sizes, half = [len(rows[key][1]) + 8 for key in keys], shards // 2
+        cut = min(range(len(keys), 0, -1), key=lambda at: abs(sum(sizes[:at]) - sum(sizes) * half // shards))
+        return leaves(keys[:cut], first, half) + leaves(keys[cut:], first + half, shards - half)
+
+    docs = frame(spark, rows, "doc_id long, text string, x double, y double")
+    # At the root both dimensions have their full width, so either may be cut first.
+    x_first = Counter(leaves(range(150), 0, 7))
+    places.reverse()
+    y_first = Counter(leaves(range(150), 0, 7))
+    assert bag(assign_shards(docs, ["x", "y"], shards=7), "doc_id", "shard") in (x_first, y_first)
+
+
+def test_sample_corpus_keeps_every_group_of_equal_texts_whole(spark, data_dir):
+    texts = dict(read_table(spark, str(data_dir / "sf0.01"), "documents").select("doc_id", "text").collect())
+    shards = by_shard(document_shards(spark, str(data_dir / "sf0.01")))
+    placed = [row for rows in shards.values() for row in rows]
+    assert Counter((*row[:4], row.grown_shard) for row in placed) == Counter(
+        (key, len(text.encode()) + 8, zlib.crc32(text.encode()), "bytes", None) for key, text in texts.items()
+    )
+    assert len({(texts[row.doc_id], row.shard) for row in placed}) == len(set(texts.values())) < len(texts)
+    sizes = [sum(row.size for row in shards[shard]) for shard in range(24)]
+    assert max(sizes) - min(sizes) < 2 * max(row.size for row in placed)
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, None), (1, "", "a", None), (2, "é", None, "x"), (2, "é", None, "x")]
     rows += [(2, "other", "a", "x"), (3, "x" * 1_000_000, "a", "x")]
@@ -70,6 +107,8 @@ def test_odd_rows(spark):
     )
 
 
-def test_no_rows(spark):
+def test_no_rows(spark, tmp_path):
     sharded = assign_shards(frame(spark, [], DOCUMENTS))
+    write_shards(sharded, str(tmp_path / "shards"))
+    assert not list(tmp_path.rglob("*.parquet"))
     assert sharded.dtypes[-3:] == [("size", "bigint"), ("shard", "int"), ("slot", "bigint")] and sharded.isEmpty()

@@ -20,9 +20,8 @@ _COORDINATES = 2**20
 _TIE_BITS = 40
 _HISTOGRAM_BINS = 2**15
 _LANE_ROWS = 500_000
-# As shares of one shard's bytes: how far a cut may miss, and how large a group of copies stays together.
+# How far a cut may miss, as a share of one shard's bytes.
 _CUT_TOLERANCE = 0.002
-_GROUP_LIMIT = 0.02
 
 
 @dataclass
@@ -60,9 +59,9 @@ def assign_shards(
     an odd number of leaves moves the cut in proportion. Similar documents thus share a shard. A hot
     value is cut through by hash, and slots count from 0 in a pseudorandom order. Reruns agree.
 
-    Equal texts stay together unless they exceed a fiftieth of a shard; rows equal in id and text always
-    do. A null text has no bytes, and null metadata is one more value. A text is never cut, so a very
-    long one makes its shard heavy, and few rows leave shards empty. Other columns pass through, unless
+    Equal texts share a shard. Only copies that no shard could hold are spread, by their ids; rows equal in id
+    and text never are. A null text has no bytes, and null metadata is one more value. A very long text or
+    a large group makes its shard heavy, and few rows leave shards empty. Other columns pass through, unless
     an added one has their name. No rows give no rows.
     """
     sized = docs.withColumn("size", F.length(bytes_of("text")).cast("long") + ROW_OVERHEAD_BYTES)
@@ -79,7 +78,7 @@ def assign_shards(
         shards = math.ceil(total / target_bytes) if shards is None else shards
         if not 1 <= shards <= MAX_SHARDS:
             raise ValueError(f"the number of shards must lie between 1 and {MAX_SHARDS}")
-        groups = materialized(_groups_of_copies(records, _GROUP_LIMIT * total / shards))
+        groups = materialized(_groups_of_copies(records, total / shards))
         keys = unused_name(sized, "keys")
 
         def with_keys(rows: DataFrame, own: Column) -> DataFrame:
@@ -99,7 +98,10 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` to a new folder, as one Parquet file per shard in slot order."""
+    """Write the result of `assign_shards` to a new folder, as one Parquet file per shard in slot order.
+
+    Nulls, repeated rows and extra columns are written as they are. An empty shard gets no file.
+    """
     sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
@@ -115,7 +117,7 @@ def _record(rows: DataFrame, dimensions: Sequence[str]) -> Column:
 
 
 def _groups_of_copies(records: DataFrame, max_bytes: float) -> DataFrame:
-    """For each text whose copies are light enough to stay together, the point that they all take."""
+    """For each text whose copies fit in one shard, the point that they all take."""
     return (
         records.groupBy("content")
         .agg(F.min("point").alias("point"), F.count("*").alias("copies"), F.sum("size").alias("size"))
