@@ -1,6 +1,8 @@
 """The toxicity classifier on held-out rows. The texts and their "insults" are made up."""
 
+import math
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.made_up import bag, frame, prose, with_clashes
 from wardhouse.llm.frames import read_table
 from wardhouse.llm.queries import is_held_out, toxicity_scores
-from wardhouse.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity
+from wardhouse.llm.toxicity import THRESHOLD, Ftrl, drop_toxic, fit_toxicity, score_toxicity
 
 LABELS = "doc_id long, toxic int"
 
@@ -33,7 +35,7 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def model(training):
-    return fit_toxicity(*training, max_rows=1200, task_bytes=100_000)
+    return fit_toxicity(*training, max_rows=1200)
 
 
 def test_words_and_skip_grams_are_learnt_into_few_weights(model):
@@ -42,9 +44,33 @@ def test_words_and_skip_grams_are_learnt_into_few_weights(model):
     assert len(model.weights) < 300
 
 
-def test_the_model_does_not_depend_on_partitioning(training, model):
-    again = fit_toxicity(training[0].repartition(5), training[1].repartition(3), max_rows=1200, task_bytes=100_000)
-    assert dict(zip(again.positions, again.weights)) == pytest.approx(dict(zip(model.positions, model.weights)))
+def test_the_model_does_not_depend_on_how_many_tasks_share_the_sample(spark, training, model):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        again = fit_toxicity(training[0].repartition(5), training[1].repartition(3), max_rows=1200)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert dict(zip(again.positions, again.weights)) == dict(zip(model.positions, model.weights))
+
+
+def test_the_learner_equals_the_published_updates_one_coordinate_at_a_time():
+    learner, chance = Ftrl(alpha=0.5, l1=1.5, epochs=3, bits=5), np.random.default_rng(1)
+    examples = [np.flatnonzero(chance.random(32) < 0.2) for _ in range(200)]
+    labels = np.array([float(3 in present or 7 in present) for present in examples])
+    z, n, order = defaultdict(float), defaultdict(float), np.random.default_rng(0)
+
+    def weight(i):
+        rate = (learner.beta + math.sqrt(n[i])) / learner.alpha + learner.l2
+        return 0.0 if abs(z[i]) <= learner.l1 else -(z[i] - math.copysign(learner.l1, z[i])) / rate
+
+    for index in np.concatenate([order.permutation(200) for _ in range(3)]):
+        weights = {i: weight(i) for i in examples[index]}
+        gradient = 1 / (1 + math.exp(-sum(weights.values()))) - labels[index]
+        for i, old in weights.items():
+            z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / learner.alpha * old
+            n[i] += gradient**2
+    expected = {i: weight(i) for i in range(32) if weight(i)}
+    assert dict(zip(*learner.fit(examples, labels))) == pytest.approx(expected, abs=1e-4) and len(expected) < 32
 
 
 def test_odd_rows(spark, model):

@@ -2,6 +2,7 @@
 
 import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -42,7 +43,11 @@ def _sigmoid(margin: float) -> float:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learner of McMahan et al. (2013): rates `alpha / (beta + root of squared gradients)`, L1 and L2."""
+    """The learner of McMahan et al. (2013): rates `alpha / (beta + root of squared gradients)`, L1 and L2.
+
+    It is offered the features whose gradient under the bias alone outweighs the L1 penalty and lies
+    `screen_errors` standard errors from zero: the most telling first, up to `max_occurrences` in all.
+    """
 
     alpha: float = 2.0
     beta: float = 1.0
@@ -50,6 +55,8 @@ class Ftrl:
     l2: float = 0.01
     epochs: int = 8
     bits: int = 22
+    screen_errors: float = 3.0
+    max_occurrences: int = 20_000_000
 
     def fit(self, examples: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions and values of the weights that are not zero."""
@@ -90,13 +97,12 @@ class ToxicityModel:
         return _sigmoid(self._dense[features(text, self.bits)].sum(dtype=float))
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, learner: Ftrl = Ftrl(), max_rows: int = 40_000, task_bytes: int = 24_000_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, learner: Ftrl = Ftrl(), max_rows: int = 40_000) -> ToxicityModel:
     """Learn from the texts of documents (`doc_id`, `text`) that have `labels` (`doc_id`, `toxic` 0 or 1).
 
     Beyond `max_rows` labelled ids, a sample of about that many is drawn by hash, at the scan. Tasks
-    learn from about `task_bytes` of text each, and their weights are averaged. Reruns agree.
+    count its features and reduce each text to those worth offering. One learner then goes through these short
+    lists where the job runs, so the model is the same however the sample is split. Reruns agree.
 
     Null ids and labels teach nothing. An id teaches once: its labels are averaged, and of several texts
     the one with the lowest hash stands for it. Without any example, every text scores near zero.
@@ -111,33 +117,54 @@ def fit_toxicity(
         .join(known.where(sampled), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.min_by("text", F.xxhash64("text")).alias("text"))
-        .select(F.xxhash64(lot).alias("order"), "text", "label", F.length("text").alias("size"))
+        .select(F.xxhash64(lot).alias("order"), "text", "label")
     )
     with working_tables() as written:
-        return _averaged_fit(written(examples), learner, task_bytes)
-
-
-def _averaged_fit(examples: DataFrame, learner: Ftrl, task_bytes: int) -> ToxicityModel:
-    count, total_bytes = examples.agg(F.count("*"), F.sum("size")).first()
-    if not count:
-        return ToxicityModel(_BIAS.astype(int), np.array([_UNTRAINED_MARGIN]), learner.bits)
-
-    def learn(share: pa.Table) -> pa.Table:
-        order = np.asarray(share["order"]).argsort()
-        present = (features(share["text"][index].as_py(), learner.bits) for index in order)
-        positions, weights = learner.fit(list(present), np.asarray(share["label"])[order])
+        examples = written(examples)
+        toxic_share = examples.agg(F.avg("label")).first()[0]
+        if toxic_share is None:
+            return ToxicityModel(_BIAS.astype(int), np.array([_UNTRAINED_MARGIN]), learner.bits)
+        offered = share_model(docs.sparkSession, _offered_features(examples, toxic_share, learner))
+
+        def shortlist(text: bytes) -> np.ndarray:
+            present = features(text, learner.bits)
+            return present[offered.value[present]]
+
+        lists = examples.select("order", "label", per_row(shortlist, "array<int>")("text").alias("present")).toArrow()
+    lists = lists.sort_by("order")
+    return ToxicityModel(*learner.fit(list(lists["present"].to_numpy()), lists["label"].to_numpy()), learner.bits)
+
+
+def _offered_features(examples: DataFrame, toxic_share: float, learner: Ftrl) -> np.ndarray:
+    """For each weight position, whether the learner gets to see it. The bias always is."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic = np.zeros(1 << learner.bits, np.int32), np.zeros(1 << learner.bits)
+        for batch in batches:
+            for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
+                present = features(text, learner.bits)
+                texts[present] += 1
+                toxic[present] += label
+        seen = np.flatnonzero(texts)
+        yield from pa.table({"position": seen, "texts": texts[seen], "toxic": toxic[seen]}).to_batches(100_000)
         release_memory()
-        return pa.table({"position": positions, "weight": weights * share.num_rows / count})
 
     bound_batches(examples.sparkSession)
-    averaged = (
-        examples.groupBy(F.pmod("order", total_bytes // task_bytes + 1))
-        .applyInArrow(learn, "position long, weight double")
-        .groupBy("position")
-        .agg(F.sum("weight").alias("weight"))
+    tallies = examples.select("text", "label").mapInArrow(tally, "position long, texts int, toxic double")
+    gradient = F.round(F.abs(F.sum("toxic") - toxic_share * F.sum("texts")), 6)
+    least_strength = learner.screen_errors * math.sqrt(toxic_share * (1 - toxic_share))
+    telling = (
+        tallies.groupBy("position")
+        .agg(F.sum("texts").alias("texts"), gradient.alias("gradient"))
+        .withColumn("strength", F.col("gradient") / F.sqrt("texts"))
+        .where((F.col("gradient") > learner.l1 / learner.epochs) & (F.col("strength") >= least_strength))
         .toArrow()
+        .sort_by([("strength", "descending"), ("position", "ascending")])
     )
-    return ToxicityModel(np.asarray(averaged["position"]), np.asarray(averaged["weight"]), learner.bits)
+    offered = np.zeros(1 << learner.bits, bool)
+    offered[telling["position"].to_numpy()[telling["texts"].to_numpy().cumsum() <= learner.max_occurrences]] = True
+    offered[_BIAS] = True
+    return offered
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
