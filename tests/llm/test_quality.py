@@ -13,6 +13,24 @@ from wardhouse.llm.quality import QualityRules, judge_quality, robust_estimates,
 from wardhouse.llm.queries import BASE_QUALITY_SQL, document_quality
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
+MEMBERS = "cohort long, parent long, features array<double>"
+
+
+def plain_mcd(points, support):
+    """The best of many random starts, concentrated and then reweighted; the factors are those of six dimensions."""
+
+    def fit(some, factor=1.0):
+        centre, scatter = some.mean(axis=0), factor * np.cov(some.T, bias=True)
+        return centre, scatter, ((points - centre) @ np.linalg.inv(scatter) * (points - centre)).sum(axis=1)
+
+    def concentrated(seed):
+        some = np.random.default_rng(seed).choice(points, 7, replace=False)
+        for _ in range(20):
+            some = points[fit(some)[2].argsort()[:support]]
+        return some
+
+    best = min(map(concentrated, range(80)), key=lambda some: np.linalg.det(fit(some)[1]))
+    return fit(points[fit(best, 1.594)[2] <= 14.449], 1.049)[:2]
 
 
 @pytest.mark.parametrize(
@@ -34,6 +52,7 @@ def test_sample_corpus_matches_sql_and_its_labels(spark, data_dir):
     corpus = str(data_dir / "sf0.01")
     judged = document_quality(spark, corpus)
     assert assert_matches_sql(judged.drop("kept", "distance"), BASE_QUALITY_SQL, corpus) > 0
+    assert set(bag(judged.selectExpr("base_failed = (distance IS NULL)"))) == {(True,)}
     cases = bag(judged.where("not base_failed").join(read_table(spark, corpus, "labels"), "doc_id"), "quality", "kept")
     assert cases[1, False] <= 0.02 * cases[1, True]
     assert cases[0, True] <= 0.15 * cases[0, False]
@@ -42,10 +61,15 @@ def test_sample_corpus_matches_sql_and_its_labels(spark, data_dir):
 def test_estimates_ignore_a_third_of_outliers(spark):
     points = np.random.default_rng(1).normal(5, 1, (1500, 6))
     points[:500] += 6
-    members = frame(spark, [(1, point) for point in points.tolist()], "cohort long, features array<double>")
+    members = frame(spark, [(1, None, point) for point in points.tolist()], MEMBERS)
     estimate = robust_estimates(members, QualityRules()).first()
+    scatter = np.linalg.inv(np.reshape(estimate.precision, (6, 6)))
     assert np.abs(np.array(estimate.centre) - 5).max() < 0.15
-    assert np.abs(np.linalg.inv(np.reshape(estimate.precision, (6, 6))) - np.eye(6)).max() < 0.3
+    assert np.abs(scatter - np.eye(6)).max() < 0.3
+    plain_centre, plain_scatter = plain_mcd(points, support=900)
+    assert np.abs(estimate.centre - plain_centre).max() < 0.02
+    ridge = 0.02 * (1.4826 * np.median(np.abs(points - np.median(points, axis=0)), axis=0)) ** 2
+    assert np.abs(scatter - plain_scatter - np.diag(ridge)).max() < 0.05 and np.all(ridge < 0.15 * scatter.diagonal())
 
 
 def test_documents_are_judged_by_their_own_cohort_and_odd_rows_are_defined(spark):
@@ -55,12 +79,13 @@ def test_documents_are_judged_by_their_own_cohort_and_odd_rows_are_defined(spark
     usual = [(seed, prose(seed, 80), None, None) for seed in range(100)]
     usual += [(seed, table(seed), None, "tables") for seed in range(100, 140)]
     usual += [usual[0], (None, prose(500, 80), None, None), (200, prose(200, 50_000), None, None)]
-    unjudged = [(300, table(300), "rare language", None)]
+    usual += [(300, prose(300, 80), "rare language", None), (301, prose(301, 80), None, "lone source")]
     outliers = [(400, table(400), None, None), (401, table(401), None, "small source")]
+    outliers += [(402, table(402), "other rare language", None)]
     failed = [(500, None, None, None), (501, prose(501, 49), None, None), (502, prose(502, 40) * 3, None, None)]
-    docs = with_clashes(frame(spark, usual + unjudged + outliers + failed, DOCUMENTS), "n_words", "kept", "features")
+    docs = with_clashes(frame(spark, usual + outliers + failed, DOCUMENTS), "n_words", "kept", "features")
     assert bag(judge_quality(docs), "doc_id", "base_failed", "kept") == Counter(
-        [(row[0], False, True) for row in usual + unjudged]
+        [(row[0], False, True) for row in usual]
         + [(row[0], False, False) for row in outliers]
         + [(row[0], True, False) for row in failed]
     )

@@ -2,49 +2,70 @@
 
 import math
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.llm.frames import bytes_of, materialized, with_fields
+from wardhouse.llm.frames import bytes_of, materialized, with_fields, working_tables
 from wardhouse.llm.hashing import hash_grams, hash_words
 from wardhouse.llm.tasks import per_row
+from wardhouse.operators.joins import lookup
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks")
 
 _SYMBOLS, _CAPITALS, _MARKS, _SPACES = (
     list(members.encode()) for members in ("#*$%&|<>", string.ascii_uppercase, string.punctuation, string.whitespace)
 )
-# The least spread of each feature: word length, symbols, repeated lines, repeated words, capitals, punctuation.
-# Most documents have no symbol or repeated line at all, which would make any other value an outlier.
-_LEAST_SPREADS = np.array([0.08, 0.04, 0.25, 0.15, 0.04, 0.04])
-_DIMENSIONS = len(_LEAST_SPREADS)
+# Besides word length, the features are these counts as shares of others.
+_SHARES = {
+    "n_symbols": "word_chars",
+    "n_dup_lines": "n_lines",
+    "n_repeat_words": "n_words",
+    "n_capitals": "word_chars",
+    "n_marks": "word_chars",
+}
+_DIMENSIONS = 1 + len(_SHARES)
 _PRODUCTS = list(combinations_with_replacement(range(_DIMENSIONS), 2))
 _INLIER_SHARE = 0.975
 _RINGS_PER_LOG_UNIT = 32
+# The share of a feature's robust variance in the corpus that keeps every scatter matrix invertible.
+_RIDGE_SHARE = 0.02
+# The standard deviation of a normal distribution, in median absolute deviations.
+_DEVIATIONS = 1.4826
+# The corpus, a language within it, and a source within that.
+_LEVELS = 3
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """What a document must meet, and how its cohort's estimate is fitted.
 
-    The estimate rests on the tightest `support` share of a cohort. A document is an outlier beyond the
-    distance that a normal cohort exceeds with `false_alarms`. A language and source with fewer than
-    `min_cohort` documents is judged by its whole language, and such a language by the base rules alone.
+    The estimate rests on the tightest `support` share of a language and source, together with `prior_rows`
+    imagined documents that are typical of the language; a language leans on the corpus in the same way. So a
+    large cohort is judged by itself and a lone document by its language, with no step in between. Statistics of
+    text have heavy tails, so a document is an outlier beyond the distance that a t distribution with
+    `tail_degrees` exceeds with `false_alarms`.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     support: float = 0.6
-    false_alarms: float = 1e-6
-    min_cohort: int = 30
+    prior_rows: float = 50.0
+    tail_degrees: float = 10.0
+    false_alarms: float = 1e-4
     max_steps: int = 20
     tolerance: float = 0.02
 
+    @property
+    def squared_limit(self) -> float:
+        """The squared distance beyond which a document is an outlier."""
+        return _quantile(partial(_t_cdf, degrees=self.tail_degrees), 1 - self.false_alarms)
+
 
 def text_counts(text: bytes) -> tuple[int, ...]:
     """The `COUNTS` of a whole UTF-8 text."""
@@ -78,68 +99,90 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     A null text is empty and fails the base rules. Texts count whole, and length is no reason to reject.
     A null language or source is one more value, and repeated rows and ids each count. The distance is
-    null where there is no estimate. Other columns are ignored, and no rows give no rows.
+    null only where the base rules fail. Other columns are ignored, and no rows give no rows.
     """
     count = per_row(text_counts, ", ".join(f"{name} long" for name in COUNTS))
     words = F.col("n_words")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
-    cohorts = {"own": F.xxhash64("lang", F.lit(0), "source"), "language": F.xxhash64("lang")}
     measured = materialized(
         with_fields(docs.select("doc_id", "text", "lang", "source"), count(bytes_of("text")))
-        .withColumns({"base_failed": base_failed, "features": _features(), **cohorts})
+        .withColumns({"base_failed": base_failed, "features": _features(), "cohort": _cohort("lang", "source")})
         .drop("text")
     )
-    members = measured.where(~F.col("base_failed")).select(F.explode(F.array(*cohorts)).alias("cohort"), "features")
-    estimates = robust_estimates(members, rules).select("cohort", "centre", "precision")
-    for cohort in cohorts:
-        joined = measured.join(estimates.withColumnRenamed("cohort", cohort), cohort, "left")
-        measured = joined.withColumn(cohort, _squared_distance()).drop("centre", "precision")
-    squared = F.coalesce(*cohorts)
-    outlier = (squared > _chi_square_quantile(1 - rules.false_alarms)).eqNullSafe(True)
-    kept = ~F.col("base_failed") & ~outlier
-    return measured.select("doc_id", *COUNTS, "base_failed", F.sqrt(squared).alias("distance"), kept.alias("kept"))
-
-
-def robust_estimates(members: DataFrame, rules: QualityRules) -> DataFrame:
-    """The reweighted MCD `centre` and `precision` matrix of the `features` of each large enough `cohort`.
+    passing = measured.where(~F.col("base_failed"))
+    line = [F.lit(None).cast("long"), _cohort(), _cohort("lang"), F.col("cohort")]
+    levels = [F.struct(cohort.alias("cohort"), parent.alias("parent")) for parent, cohort in pairwise(line)]
+    # On the arcsine scale, a share of n things has this variance by chance alone.
+    by_chance = [F.lit(0.0), *(F.coalesce(F.avg(0.25 / _at_least_one(n)), F.lit(0.0)) for n in _SHARES.values())]
+    members = passing.select(F.inline(F.array(*levels)), "features")
+    estimates = robust_estimates(members, rules, np.array(passing.agg(F.array(*by_chance)).first()[0]))
+    squared = F.when(~F.col("base_failed"), _squared_distance())
+    kept = (squared <= rules.squared_limit).eqNullSafe(True).alias("kept")
+    judged = lookup(measured, estimates.select("cohort", "centre", "precision"), ["cohort"])
+    return judged.select("doc_id", *COUNTS, "base_failed", F.sqrt(squared).alias("distance"), kept)
+
+
+def robust_estimates(members: DataFrame, rules: QualityRules, least_variances: np.ndarray | float = 0.0) -> DataFrame:
+    """The reweighted MCD `centre` and `precision` matrix of the `features` of each `cohort`.
 
     Starting from the medians, each concentration step keeps the members nearest to the estimate and
     fits them anew, which lowers the determinant (Rousseeuw and Van Driessen, 1999). A step is one
     aggregation for all cohorts: moments are summed per ring of distance, so no cohort is gathered.
+
+    A cohort leans on its `parent`, which is null for the corpus. A feature in which most of the corpus is
+    equal, as in having no symbol at all, has no MCD scatter, and any other value would be infinitely far. It
+    gets its plain variance in the corpus instead, or its entry of `least_variances` if that is more.
     """
-    # Rounding bounds the number of different values that an exact median has to count.
-    medians = [F.median(F.round(F.col("features")[index], 2)) for index in range(_DIMENSIONS)]
+    spreads, ridge = _corpus_variances(members.where(F.isnull("parent")), least_variances)
     estimates = materialized(
         members.groupBy("cohort")
-        .agg(F.array(*medians).alias("centre"), F.count("*").alias("size"))
-        .where(F.col("size") >= rules.min_cohort)
-        .select("cohort", "centre", F.lit(np.diag(_LEAST_SPREADS**-2).ravel().tolist()), F.lit(math.inf))
-        .toDF("cohort", "centre", "precision", "log_determinant")
+        .agg(_medians(F.col("features")).alias("centre"))
+        .withColumns({"precision": F.lit(np.diag(1 / spreads).ravel().tolist()), "log_determinant": F.lit(math.inf)})
     )
     for _ in range(rules.max_steps):
-        estimates = materialized(_concentrated(members.join(estimates, "cohort"), rules.support))
-        if (estimates.agg(F.max("gain")).first()[0] or 0) <= rules.tolerance:
+        nearest = _nearest_moments(lookup(members, estimates, ["cohort"]), rules.support)
+        estimates = _fitted(nearest, rules.support, rules.prior_rows, ridge)
+        gain = estimates.agg(F.max(F.col("previous") - F.col("log_determinant"))).first()[0]
+        estimates = estimates.drop("previous")
+        if (gain or 0) <= rules.tolerance:
             break
-    inliers = members.join(estimates, "cohort").where(_squared_distance() <= _chi_square_quantile(_INLIER_SHARE))
-    moments = inliers.groupBy("cohort").agg(F.array(*map(F.sum, _moments())).alias("moments"))
-    return materialized(_fitted(moments, _INLIER_SHARE))
+    is_inlier = _squared_distance() <= _quantile(_chi_square_cdf, _INLIER_SHARE)
+    weighted = lookup(members, estimates, ["cohort"]).withColumn("weight", is_inlier.cast("double"))
+    sums = F.array(*(F.sum(F.col("weight") * moment) for moment in _moments())).alias("moments")
+    return _fitted(weighted.groupBy("cohort", "parent").agg(sums), _INLIER_SHARE, rules.prior_rows, ridge)
+
+
+def _cohort(*names: str) -> Column:
+    return F.xxhash64(F.lit(0), *names, *map(F.isnull, names))
+
+
+def _at_least_one(count: str) -> Column:
+    return F.greatest(count, F.lit(1))
 
 
 def _features() -> Column:
-    """Log word length and five shares, on the arcsine scale on which a share's spread is even."""
-    shares = [
-        ("n_symbols", "word_chars"),
-        ("n_dup_lines", "n_lines"),
-        ("n_repeat_words", "n_words"),
-        ("n_capitals", "word_chars"),
-        ("n_marks", "word_chars"),
-    ]
+    """Log word length and the shares, on the arcsine scale on which a share's spread is even."""
     return F.array(
-        F.log1p(F.col("word_chars") / F.greatest("n_words", F.lit(1))),
-        *(F.asin(F.sqrt(F.col(part) / F.greatest(whole, F.lit(1)))) for part, whole in shares),
+        F.log1p(F.col("word_chars") / _at_least_one("n_words")),
+        *(F.asin(F.sqrt(F.col(part) / _at_least_one(whole))) for part, whole in _SHARES.items()),
     )
 
 
+def _medians(values: Column) -> Column:
+    # Rounding bounds the number of different values that an exact median has to count.
+    return F.array(*(F.median(F.round(values[index], 3)) for index in range(_DIMENSIONS)))
+
+
+def _corpus_variances(corpus: DataFrame, least: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's variance in the corpus, robust where it can be, and how much of it every estimate gets."""
+    variances = F.array(*(F.var_pop(F.col("features")[index]) for index in range(_DIMENSIONS)))
+    centre, plain = np.nan_to_num(np.array(corpus.agg(_medians(F.col("features")), variances).first(), float))
+    deviations = F.array(*(F.abs(F.col("features")[index] - value) for index, value in enumerate(centre.tolist())))
+    robust = (_DEVIATIONS * np.nan_to_num(np.array(corpus.agg(_medians(deviations)).first()[0], float))) ** 2
+    stand_in = np.maximum(plain, least).clip(min=1e-6)
+    return np.where(robust > 0, robust, stand_in), np.where(robust > 0, _RIDGE_SHARE * robust, stand_in)
+
+
 def _moments() -> list[Column]:
     values = [F.col("features")[index] for index in range(_DIMENSIONS)]
     return [F.lit(1.0), *values, *(values[row] * values[column] for row, column in _PRODUCTS)]
@@ -154,50 +197,65 @@ def _squared_distance() -> Column:
     return F.abs(sum(terms))
 
 
-def _concentrated(members: DataFrame, support: float) -> DataFrame:
-    """One concentration step. The ring in which the support runs out counts in proportion."""
+def _nearest_moments(members: DataFrame, support: float) -> DataFrame:
+    """The moments of each cohort's nearest members. The ring in which the support runs out counts in proportion."""
     moments = _moments()
     rings = members.groupBy(
         "cohort",
+        "parent",
         F.col("log_determinant").alias("previous"),
         F.floor(F.log1p(_squared_distance()) * _RINGS_PER_LOG_UNIT).alias("ring"),
     ).agg(F.array(*map(F.sum, moments)).alias("moments"))
     size, cohort = F.col("moments")[0], Window.partitionBy("cohort")
     still_wanted = support * F.sum(size).over(cohort) - (F.sum(size).over(cohort.orderBy("ring")) - size)
     sums = [F.sum(F.col("moments")[index] * F.col("part")) for index in range(len(moments))]
-    nearest = (
+    return (
         rings.withColumn("part", F.least(still_wanted / size, F.lit(1.0)))
         .where(F.col("part") > 0)
-        .groupBy("cohort", "previous")
+        .groupBy("cohort", "parent", "previous")
         .agg(F.array(*sums).alias("moments"))
     )
-    return _fitted(nearest, support).withColumn("gain", F.col("previous") - F.col("log_determinant")).drop("previous")
 
 
-def _fitted(moments: DataFrame, share: float) -> DataFrame:
+def _fitted(moments: DataFrame, share: float, prior_rows: float, ridge: np.ndarray) -> DataFrame:
     """Estimates from the `moments` of each cohort's innermost `share`, widened to stand for the whole."""
-    widening = share / _chi_square_cdf(_chi_square_quantile(share), _DIMENSIONS + 2)
-    fit = per_row(partial(_fit, widening), "centre array<double>, precision array<double>, log_determinant double")
-    return with_fields(moments, fit("moments")).drop("moments")
-
-
-def _fit(widening: float, moments: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    widening = share / _chi_square_cdf(_quantile(_chi_square_cdf, share), _DIMENSIONS + 2)
+    estimate = "centre array<double>, precision array<double>, log_determinant double"
+    fit = per_row(partial(_fit, widening, ridge), estimate)
+    prior = F.transform("moments", lambda total: prior_rows * F.try_divide(total, F.col("moments")[0]))
+    with_prior = F.coalesce(F.zip_with("moments", "prior", lambda own, lent: own + lent), "moments")
+    with working_tables() as written:
+        own = pooled = written(moments)
+        for _ in range(1, _LEVELS):
+            priors = pooled.select(F.col("cohort").alias("parent"), prior.alias("prior"))
+            pooled = lookup(own, priors, ["parent"]).withColumn("moments", with_prior)
+        return materialized(with_fields(pooled, fit("moments")).drop("moments", "prior", "parent"))
+
+
+def _fit(widening: float, ridge: np.ndarray, moments: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     centre, products = np.split(moments[1:] / moments[0], [_DIMENSIONS])
     rows, columns = np.transpose(_PRODUCTS)
     covariance = np.empty((_DIMENSIONS, _DIMENSIONS))
     covariance[rows, columns] = covariance[columns, rows] = products - centre[rows] * centre[columns]
-    scatter = widening * covariance + np.diag(_LEAST_SPREADS**2)
+    scatter = widening * covariance + np.diag(ridge)
     return centre, np.linalg.inv(scatter).ravel(), np.linalg.slogdet(scatter)[1]
 
 
-def _chi_square_cdf(value: float, even_degrees: int) -> float:
+def _chi_square_cdf(value: float, even_degrees: int = _DIMENSIONS) -> float:
     half = value / 2
     return 1 - math.exp(-half) * sum(half**power / math.factorial(power) for power in range(even_degrees // 2))
 
 
-def _chi_square_quantile(share: float) -> float:
-    low, high = 0.0, 200.0
-    while high - low > 1e-9:
+def _t_cdf(value: float, degrees: float) -> float:
+    """The chance that a multivariate t vector, of an even number of dimensions, has at most this squared length."""
+    half, far = degrees / 2, value / (degrees + value)
+    terms = (math.prod(far * (half + step) / (step + 1) for step in range(power)) for power in range(_DIMENSIONS // 2))
+    return 1 - (1 - far) ** half * sum(terms)
+
+
+def _quantile(cdf: Callable[[float], float], share: float) -> float:
+    low, high = 0.0, 1e9
+    while high - low > 1e-12 * high:
         middle = (low + high) / 2
-        low, high = (middle, high) if _chi_square_cdf(middle, _DIMENSIONS) < share else (low, middle)
+        low, high = (middle, high) if cdf(middle) < share else (low, middle)
     return high
