@@ -1,5 +1,6 @@
 """Near duplicates against all pairs, and the sketch behind them. The texts are made up."""
 
+import hashlib
 from collections import Counter
 from itertools import combinations
 
@@ -110,3 +111,12 @@ def test_one_of_several_alike_texts_under_one_id_stays(spark):
 
 def test_no_rows(spark):
     assert group_near_duplicates(frame(spark, [])).isEmpty()
+
+
+def test_texts_with_one_md5_digest_stay_apart(spark):
+    # A published pair of colliding strings.
+    first = "TEXTCOLLBYfGiJUETHQ4hAcKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak"
+    second = first.replace("4hAc", "4hEc")
+    assert hashlib.md5(first.encode()).digest() == hashlib.md5(second.encode()).digest()
+    grouped = group_near_duplicates(frame(spark, [(1, first), (2, second)]))
+    assert sorted(map(tuple, grouped.collect())) == [(1, 1, 1, True), (2, 1, 2, True)]

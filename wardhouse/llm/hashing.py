@@ -11,6 +11,7 @@ import xxhash
 # A visible ASCII character before a space.
 WORD_END = rb"[!-~](?= )"
 _WORD_END = re.compile(WORD_END)
+_ANY_SPACE = re.compile(rb"\s")
 _PORTION_BYTES = 500_000
 
 # The increment and multipliers of the SplitMix64 generator.
@@ -29,10 +30,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def portions(text: bytes) -> Iterator[bytes]:
+def portions(text: bytes, word_end: re.Pattern = _WORD_END) -> Iterator[bytes]:
     """A text in parts of half a megabyte that end with a word, so that its words need never be held at once."""
     start = 0
-    while cut := _WORD_END.search(text, start + _PORTION_BYTES):
+    while cut := word_end.search(text, start + _PORTION_BYTES):
         yield text[start : cut.end()]
         start = cut.end()
     yield text[start:]
@@ -40,7 +41,7 @@ def portions(text: bytes) -> Iterator[bytes]:
 
 def hash_words(text: bytes, first_bytes: int | None = None) -> np.ndarray:
     """One hash per word between ASCII white space, or per its `first_bytes`."""
-    words = chain.from_iterable(map(bytes.split, portions(text)))
+    words = chain.from_iterable(map(bytes.split, portions(text, _ANY_SPACE)))
     if first_bytes:
         words = map(itemgetter(slice(first_bytes)), words)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)

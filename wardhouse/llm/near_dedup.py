@@ -183,7 +183,7 @@ def _pooled(members: DataFrame, crowded: DataFrame, unlike: DataFrame) -> DataFr
 
 
 def _digest() -> Column:
-    return F.unhex(F.md5(bytes_of("text")))
+    return F.unhex(F.sha2(bytes_of("text"), 256))
 
 
 def _bucket_followers(nodes: DataFrame, width: int) -> DataFrame:
