@@ -2,11 +2,13 @@
 
 import html
 import re
+from itertools import product
 
 import numpy as np
 import pytest
 
 from tests.llm.made_up import frame, prose, with_clashes
+from tests.llm.other_sites import OTHER_SITES
 from wardhouse.llm.dom import Forest
 from wardhouse.llm.frames import read_table
 from wardhouse.llm.html_extraction import consistent_choice, extract_main_text, fit_extractor, layout_examples
@@ -50,6 +52,30 @@ def test_hand_written_layouts(spark, model, layout):
     assert extracted(spark, model, [HAND_WRITTEN[layout]]) == [f"Title {FIRST} {SECOND}"]
 
 
+@pytest.mark.parametrize(
+    ("inside", "kept"),
+    [
+        *(
+            (f'<section id="{name}"><h2>Part two</h2><p>{NOISE}</p></section>', f"Part two {NOISE} ")
+            for name in ("related-work", "social-history", "legal-status")
+        ),
+        ('<pre><code>x = 1 <span class="hljs-comment"># one</span></code></pre>', "x = 1 # one "),
+        ("<svg><text>logo", ""),
+        ("<svg><svg><text>inner</text></svg><text>outer</text></svg><svg/>", ""),
+        ("<script src=/a/>var leak=1;</script>", ""),
+        *((f'<div class="{name}"><p>{NOISE}</p></div>', "") for name in ("commentlist", "adslot", "kommentare")),
+    ],
+)
+def test_misleading_markup_inside_an_article(spark, model, inside, kept):
+    page = f"<nav>{MENU}</nav><article><h1>Title</h1><p>{FIRST}</p>{inside}<p>{SECOND}</p></article>"
+    assert extracted(spark, model, [page]) == [f"Title {FIRST} {kept}{SECOND}"]
+
+
+def test_most_other_sites_come_out_exactly(spark, model):
+    pages = [page.format(first=FIRST, second=SECOND, noise=NOISE, menu=MENU) for page in OTHER_SITES.values()]
+    assert extracted(spark, model, pages).count(f"Title {FIRST} {SECOND}") >= 0.8 * len(pages)
+
+
 def test_unseen_layouts(model):
     forest = Forest(map(annotated_page, range(10_000, 10_300)))
     kept = np.array(consistent_choice(forest.parents, model.log_odds(forest.features())))
@@ -81,3 +107,12 @@ def test_decoding_never_keeps_a_node_without_its_ancestors():
     parents = [0, 0, 1, 1, 0, 4]
     log_odds = np.array([1.0, -1.0, 3.0, -2.0, -5.0, 2.0])
     assert consistent_choice(parents, log_odds) == [True, True, True, False, False, False]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_decoding_finds_the_best_of_all_consistent_choices(seed):
+    chance = np.random.default_rng(seed)
+    parents, log_odds = chance.integers(np.arange(1, 10)).tolist(), chance.normal(size=9)
+    consistent = (np.array(kept) for kept in product([False, True], repeat=9))
+    best = max((kept for kept in consistent if kept[parents][kept].all()), key=log_odds.dot)
+    assert consistent_choice(parents, log_odds) == best.tolist()

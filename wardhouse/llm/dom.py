@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterable
+from functools import cache
 from html import unescape
 
 import numpy as np
@@ -36,15 +37,23 @@ TOKEN_FAMILIES = {
     "comments": "comment comments reply replies respond discussion disqus",
     "tools": "share sharing social newsletter subscribe signup login search byline tags",
 }
-CUES = {name: 1 << index for index, name in enumerate([*_TAG_KINDS, *TOKEN_FAMILIES, "hidden"])}
+# Besides those: a name that only resembles one of clutter, a telling word within an otherwise unknown name,
+# as in an id made from a heading, the section tag, and a tag that is no block.
+_OTHER_CUES = ("hidden", "lookalike", "phrase", "section", "inline")
+CUES = {name: 1 << index for index, name in enumerate([*_TAG_KINDS, *TOKEN_FAMILIES, *_OTHER_CUES])}
 _ARTICLE_TAGS = CUES["article"] | CUES["main"]
+_TITLED = CUES["section"] | CUES["heading"] | CUES["title"]
 _CONTENT = _ARTICLE_TAGS | CUES["content"]
 _CLUTTER = sum(CUES[name] for name in [*TOKEN_FAMILIES, "frame", "header", "form", "control", "hidden"]) & ~_CONTENT
+_CLUTTER |= CUES["lookalike"]
 # Not a feature: the mark that an annotated page puts on its main text, with data-main="1", or takes off with "0".
 _MARKED, _UNMARKED = 1 << len(CUES), 2 << len(CUES)
 
 _BLOCK_CUES = {tag: CUES[kind] for kind, tags in _TAG_KINDS.items() for tag in tags.split()}
+_BLOCK_CUES["section"] |= CUES["section"]
 _TOKEN_CUES = {token: CUES[family] for family, tokens in TOKEN_FAMILIES.items() for token in tokens.split()}
+# The share of a known word's character n-grams that an unknown token must have to resemble it.
+_RESEMBLANCE = 2 / 3
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr html head body".split())
 # The open elements that a start tag ends, besides a paragraph, which any block ends.
 _IMPLIED_ENDS = {
@@ -58,7 +67,7 @@ _IMPLIED_ENDS = {
 }
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
-        |(script|style|title|textarea|noscript|template|iframe|svg)(?=[\s/>])(?:[^<>]*/>|.*?(?:</\1\s*>|\Z))
+        |(script|style|title|textarea|noscript|template|iframe)(?=[\s/>])(?:(?<!<script)[^<>]*/>|.*?(?:</\1\s*>|\Z))
         |(/?)([a-z][^\s/>]*+)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|\Z)
         |[!?][^>]*>?)""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -70,13 +79,31 @@ _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _is_invisible = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE).search
 
 
-def _attribute_cues(attributes: str) -> int:
+def _grams(token: str) -> set[str]:
+    """The character trigrams of a token, the first of which marks its start."""
+    return {f"^{token}"[start : start + 3] for start in range(len(token) - 1)}
+
+
+_CLUTTER_GRAMS = [_grams(token) for token, cue in _TOKEN_CUES.items() if cue & _CLUTTER]
+
+
+def _token_cues(token: str) -> int:
+    """A token's family or, for a compound or a word of another language, whether it resembles clutter."""
+    if token in _TOKEN_CUES:
+        return _TOKEN_CUES[token]
+    grams = _grams(token)
+    return CUES["lookalike"] * any(len(grams & known) >= _RESEMBLANCE * len(known) for known in _CLUTTER_GRAMS)
+
+
+def _attribute_cues(attributes: str, is_titled: bool = False) -> int:
+    """The cues in an element's attributes. The id of one that `is_titled` may merely repeat its title."""
     cues = 0
     for name, quoted in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), quoted.strip("\"'")
         if name in ("class", "id", "role", "itemprop"):
-            for token in _TOKEN.findall(_MODIFIER.sub("", value)):
-                cues |= _TOKEN_CUES.get(token.lower(), 0)
+            found = {_token_cues(token.lower()) for token in _TOKEN.findall(_MODIFIER.sub("", value))}
+            is_phrase = is_titled and name == "id" and 0 in found and sum(found) & _CLUTTER
+            cues |= CUES["phrase"] if is_phrase else sum(found)
         elif name == "hidden" or (name, value) == ("aria-hidden", "true") or name == "style" and _is_invisible(value):
             cues |= CUES["hidden"]
         elif name == "data-main":
@@ -95,6 +122,7 @@ class Forest:
         self.texts: list[str] = []
         self._cues: list[int] = []
         self._link_chars: list[int] = []
+        self._attribute_cues = cache(_attribute_cues)
         self.roots = [self._read(page) for page in pages]
 
     def _add(self, parent: int, cues: int, text: str = "", link_chars: int = 0) -> int:
@@ -107,15 +135,21 @@ class Forest:
     def _read(self, page: str) -> int:
         root = self._add(len(self.parents), 0)
         tags, nodes, is_open = [""], [root], defaultdict(int)
-        run, link_chars, link_depth = [], 0, 0
+        run, link_chars, link_depth, drawings, in_code = [], 0, 0, 0, False
         parts = _MARKUP.split(page) + [None, "", "hr", ""]
         for text, closes, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
-            if text:
+            if text and not drawings:
                 run.append(unescape(text))
                 link_chars += len(text) if link_depth else 0
             if tag is None:
                 continue
             tag = tag.lower()
+            if tag == "svg" and not attributes.endswith("/"):
+                drawings = max(drawings - 1, 0) if closes else drawings + 1
+            # A block ends any drawing that was left open.
+            drawings *= tag not in _BLOCK_CUES
+            if drawings and tag != "hr":
+                continue
             if tag == "br":
                 run.append(" ")
             elif tag == "a":
@@ -123,7 +157,11 @@ class Forest:
             elif tag == "body":
                 self._cues[root] |= _attribute_cues(attributes) & _MARKED
             block = _BLOCK_CUES.get(tag, 0)
-            cues = block | _attribute_cues(attributes) if attributes and tag not in _VOID_TAGS else block
+            in_code = not closes if tag == "code" else in_code and not block
+            # Within code, class names only say how to colour it.
+            is_described = attributes and tag not in _VOID_TAGS and (block or not (in_code or is_open["pre"]))
+            described = self._attribute_cues(attributes, bool(block & _TITLED)) if is_described else 0
+            cues = (block or CUES["inline"]) | described
             if not (block or cues & _CLUTTER or is_open[tag] or tag == "hr"):
                 continue
             if (joined := "".join(run)).strip():
@@ -186,6 +224,7 @@ class Forest:
             depth,
             siblings,
             ratio(paragraph_siblings, siblings),
+            (index + 1 < stops) & (np.roll(cues, -1) & CUES["heading"] > 0),
         ]
         return np.array(columns, np.float32)
 

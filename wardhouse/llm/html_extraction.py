@@ -22,6 +22,8 @@ def fit_extractor(annotated: DataFrame, max_nodes: int = 60_000) -> BoostedTrees
     """Learn which nodes hold main text, from the `max_nodes` nodes of annotated pages that hash lowest.
 
     In their `html`, `data-main="1"` marks an element's text as main, and `data-main="0"` exempts a part.
+    Null or empty html is a page without main text, repeated rows each count, and other columns are ignored.
+    No rows raise ValueError. Reruns agree.
     """
 
     def examples(html: bytes) -> list[tuple[bytes, bool]]:

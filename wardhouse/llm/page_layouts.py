@@ -67,6 +67,10 @@ class _Layout(random.Random):
             f'<p>{self.choice(["", self._words(3)])} <a href="#">{self._words(4)}</a></p><p>{words}</p>',
             f'<h2 class="{self.choice(["", "", "section-header"])}">{self._words(4)}</h2><p>{words}</p>',
             f"<section><h3>{self._words(4)}</h3><p>{words}</p></section>",
+            *[self._wrap(f'section id="{self._phrase()}"', f"<h2>{self._words(3)}</h2><p>{words}</p>")] * 2,
+            self._wrap(f'section id="{self._phrase()}"', f"<p>{words}</p>"),
+            f'<h2 id="{self._phrase()}">{self._words(3)}</h2><p>{words}</p>',
+            self._wrap(f'section id="{self._disguised("side")}"', f"<h2>{self._words(1)}</h2><p>{words}</p>"),
             f"<div>{words}</div>",
             f"{words}<br>{words}",
             f"<blockquote><p>{words}</p></blockquote>",
@@ -101,14 +105,26 @@ class _Layout(random.Random):
             inside = heading + "".join(self._wrap(reply, f"<p>{self._words(50)}</p>") for _ in links[1:])
         tag = _SEMANTIC_TAGS.get(kind) if self._naming == "tags" and self.random() < 0.8 else None
         opening = tag or ('div class="box"' if kind == "unnamed" else self._named(kind))
+        if kind == "comments" and self._naming != "none" and self.random() < 0.15:
+            opening = f'section id="{self._phrase()}"'
         if not tag and "<" not in inside and self.random() < 0.3:
             opening = f"p {opening.split(' ', 1)[1]}"
         return self._wrap(opening + _NOT_MAIN, inside)
 
     def _named(self, family: str) -> str:
         name = self.choice(TOKEN_FAMILIES[family].split()) + self.choice(["", "", "", "-box", "-content"])
+        if family != "content" and self.random() < 0.15:
+            return f'div class="{self._disguised(family)}"'
         return f'{self.choice(["div", "div", "section"])} class="{name}"'
 
+    def _disguised(self, family: str) -> str:
+        """A name outside the known words: one of them run together with another."""
+        return self.choice(TOKEN_FAMILIES[family].split()) + "lorem"
+
+    def _phrase(self) -> str:
+        """An id made from a heading, which happens to hold a word that elsewhere names clutter."""
+        return "-".join(self.sample([self.choice(" ".join(TOKEN_FAMILIES.values()).split()), "lorem"], 2))
+
     def _words(self, typical: int) -> str:
         return " ".join(["lorem"] * max(1, round(typical * self.lognormvariate(0, 0.8))))
 
