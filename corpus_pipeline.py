@@ -1,7 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes what the one before it kept. All but the last return the columns that they were given,
-extra ones included, and an empty table passes through all of them.
+extra ones included; a stage that changes texts counts `n_chars` again if there is such a column. Texts
+of any length are handled whole, and an empty table passes through all stages.
 """
 
 import argparse
@@ -81,7 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("long"))
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
 def main() -> None:
