@@ -91,8 +91,7 @@ class Hospital:
         """Remove the last delivery, as a source does before it sends a corrected one."""
         max(self.extract_dir(table).iterdir()).unlink()
 
-    def run(
-        self, job: Job, run_time: datetime = DEFAULTS.run_time, since: date | None = None, **options: Any
-    ) -> DataFrame:
-        """Run a job on what has been delivered."""
-        return job(self.spark, str(self.source_dir), Settings(str(self.warehouse_dir), run_time, since), **options)
+    def run(self, job: Job, run_time: datetime = DEFAULTS.run_time, **options: Any) -> DataFrame:
+        """Run a job on what has been delivered, with options of its own or of the run's window."""
+        window = {name: options.pop(name) for name in ("since", "only_new", "until") if name in options}
+        return job(self.spark, str(self.source_dir), Settings(str(self.warehouse_dir), run_time, **window), **options)

@@ -37,7 +37,8 @@ def measured(spark: SparkSession) -> Iterator[Work]:
 
 
 def files_opened(rows: DataFrame) -> int:
-    """How many files the scans behind some rows keep after Spark's pruning."""
+    """How many files, other than scratch, the scans behind some rows keep after Spark's pruning."""
     leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
-    scans = [leaves.apply(index) for index in range(leaves.size())]
-    return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in scans if "parquet" in scan.nodeName())
+    scans = [leaves.apply(index) for index in range(leaves.size()) if "parquet" in leaves.apply(index).nodeName()]
+    stored = [scan for scan in scans if "/scratch/" not in scan.relation().location().rootPaths().toString()]
+    return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in stored)

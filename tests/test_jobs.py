@@ -12,6 +12,7 @@ from tests.made_up import bag, day
 from tests.rough import FIRST_NIGHT, write_deliveries, write_rough_copy
 from wardhouse import streaming
 from wardhouse.jobs import JOBS, cross_check_sql
+from wardhouse.marts.patients.corrections import IDENTIFIED_FACTS
 from wardhouse.plans.nightly import RUN_LOG
 from wardhouse.plans.settings import Settings
 from wardhouse.storage.table import FULL
@@ -28,12 +29,13 @@ NOT_WINDOWED = {
 }
 # Loads that return what their last run found rather than the table that they keep.
 REPORT_THEIR_RUN = {"changeset_export", "nightly_warehouse_run", "procedure_tariff_bridge", "repair_orphan_stays"}
+RUN_LOGS = {RUN_LOG.name, *(fact.run_log.name for fact in IDENTIFIED_FACTS)}
 
 
 def incremental_loads(warehouse_dir: Path) -> set[Path]:
-    """The loads that added or changed rows, other than the run log's entries."""
+    """The loads that added or changed rows, other than the run logs' entries."""
     loads = warehouse_dir.rglob("load=*")
-    return {folder for folder in loads if f"-{FULL}-" not in folder.name and folder.parent.name != RUN_LOG.name}
+    return {folder for folder in loads if f"-{FULL}-" not in folder.name and folder.parent.name not in RUN_LOGS}
 
 
 def check_first_load(spark, name: str, early_dir: Path, complete_dir: Path, warehouse_dir: Path) -> None:
@@ -42,11 +44,12 @@ def check_first_load(spark, name: str, early_dir: Path, complete_dir: Path, ware
 
 
 def check_later_loads(spark, name: str, early_dir: Path, complete_dir: Path, warehouse_dir: Path) -> None:
+    """The first load is given a window of one day, and the second comes after many skipped nights."""
     job, settings = JOBS[name], Settings(str(warehouse_dir))
-    job(spark, str(early_dir), replace(settings, run_time=FIRST_NIGHT))
+    job(spark, str(early_dir), replace(settings, run_time=FIRST_NIGHT, since=day("03-19")))
     if not any(warehouse_dir.iterdir()):
         return
-    windowed = job(spark, str(complete_dir), replace(settings, since=day("03-18")))
+    windowed = job(spark, str(complete_dir), replace(settings, only_new=True))
     loads = incremental_loads(warehouse_dir)
     full = job(spark, str(complete_dir), replace(settings, run_time=settings.run_time + timedelta(hours=1)))
     if name not in REPORT_THEIR_RUN:
@@ -78,5 +81,5 @@ def test_first_load_matches_its_sql(checks, check, name):
 @pytest.mark.parametrize(
     ("check", "name"), [pytest.param(check_later_loads, name, id=name) for name in JOBS if name not in NOT_WINDOWED]
 )
-def test_a_full_run_changes_no_row_after_a_windowed_one(checks, check, name):
+def test_a_full_run_changes_no_row_after_windowed_ones(checks, check, name):
     checks[check, name].result()

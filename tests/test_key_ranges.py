@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.made_up import at, bag, day, frame
 from tests.metrics import files_opened, measured
+from wardhouse.marts.orders import order_upsert
+from wardhouse.marts.patients import dim_patient_publish
 from wardhouse.plans.tables import Table
+from wardhouse.sources.schemas import CATALOG_OBJECTS, PATIENT_RECORDS, SERVICE_ORDERS
 from wardhouse.storage.key_ranges import KeyOrder, file_count
+from wardhouse.storage.table import FILE_ROWS_SETTING
+from wardhouse.streaming import stream_fee_upsert, stream_poll_dedup
 
 ROWS = 40_000
 NUMBERS = Table("numbers", "id bigint, v int", key=("id",), least_file_rows=10, counter="id")
@@ -88,3 +93,29 @@ def test_a_failure_while_cutting_ranges_leaves_no_trace(spark, warehouse, monkey
         warehouse.merge(NUMBERS, numbers(spark, 0, 1000, value=1))
     assert len(list(Path(warehouse.stored(NUMBERS).path).iterdir())) == 1
     assert bag(warehouse.rows(NUMBERS)) == bag([(0, 0)])
+
+
+@pytest.fixture
+def small_files(spark):
+    spark.conf.set(FILE_ROWS_SETTING, "10")
+    yield
+    spark.conf.unset(FILE_ROWS_SETTING)
+
+
+@pytest.mark.parametrize("job", [order_upsert, dim_patient_publish, stream_fee_upsert, stream_poll_dedup])
+def test_a_job_reads_little_of_its_table_for_a_late_repeat_and_some_new_keys(spark, hospital, small_files, job):
+    def deliver(night, keys):
+        if job is dim_patient_publish:
+            hospital.deliver(PATIENT_RECORDS, *({"patient_id": key} for key in keys), polled_at=at(night))
+        else:
+            order = {"obj_id": "5", "payplan_id": 8, "order_roles": [{"role_no": 1, "employee_id": 7}]}
+            ids = ({"order_id": str(100_000 + key)} for key in keys)
+            hospital.deliver(SERVICE_ORDERS, *ids, **order, status="normal", polled_at=at(night))
+
+    hospital.deliver(CATALOG_OBJECTS, {"obj_id": "5", "prices": [{"payplan_id": 8, "tariff": 100}]})
+    deliver("01-02", range(ROWS))
+    hospital.run(job, at("03-30"))
+    deliver("03-31", [5, ROWS, ROWS + 1])
+    with measured(spark) as work:
+        rows = hospital.run(job, only_new=True)
+    assert rows.count() == ROWS + 2 and 0 < work.rows_read < ROWS / 4

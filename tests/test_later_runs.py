@@ -5,7 +5,8 @@ from datetime import datetime
 from tests.made_up import at, bag, day, records
 from wardhouse.functions.times import DayRange
 from wardhouse.marts import billing, diagnostics, facilities, fees, indicators, orders, patients, pharmacy, stays
-from wardhouse.marts.fees.month_close import MONTH_TOTALS
+from wardhouse.marts.diagnostics.pathology import PATHOLOGY_ORDERS
+from wardhouse.marts.fees.month_close import MONTH_TOTALS, MOVED_ORDERS, RECONCILED_ROLES
 from wardhouse.marts.fees.tariff_bridge import PROCEDURE_TARIFFS
 from wardhouse.marts.indicators.services import LAB_FEEDS
 from wardhouse.marts.stays.flags import STAYS
@@ -110,11 +111,50 @@ def test_a_repair_closes_a_gap_in_the_stay_fact_and_nothing_else(hospital, wareh
 
 
 def test_a_poll_that_comes_out_of_order_is_counted(hospital, caplog):
-    hospital.deliver(PATIENT_RECORDS, {"patient_id": 1, "phone": "2"}, polled_at=at("02-02"))
-    hospital.run(patients.dim_patient_history)
-    hospital.deliver(PATIENT_RECORDS, {"patient_id": 1, "phone": "1"}, polled_at=at("02-01"))
-    assert bag(hospital.run(patients.dim_patient_history), "phone") == bag([("2",)])
-    assert "dim_patient: ignored 1 polls that came out of order" in caplog.text
+    hospital.deliver(SERVICE_ORDERS, {"order_id": "1", "paid": "1"}, polled_at=at("02-02"))
+    hospital.run(orders.order_upsert)
+    hospital.deliver(SERVICE_ORDERS, {"order_id": "1", "paid": "0"}, polled_at=at("02-01"))
+    assert bag(hospital.run(orders.order_upsert), "paid") == bag([("1",)])
+    assert "ignored 1 polls that came out of order" in caplog.text
+
+
+def test_a_late_patient_poll_is_spliced_in_and_orders_follow_the_version_that_replaces_theirs(hospital):
+    hospital.deliver(PATIENT_RECORDS, {"patient_id": 1, "medical_no": "2"}, polled_at=at("02-03"))
+    hospital.deliver(SERVICE_ORDERS, {"order_id": "1", "patient_id": 1, "ordered_at": at("02-04")})
+    assert bag(hospital.run(orders.fact_order_patient_version, at("03-30")), "patient_sk") == bag([(1,)])
+    late = records("medical_no polled_at", ("1", at("02-01")), ("2", at("02-02")))
+    hospital.deliver(PATIENT_RECORDS, *late, patient_id=1)
+    assert bag(hospital.run(orders.fact_order_patient_version, only_new=True), "patient_sk") == bag([(3,)])
+    assert bag(hospital.run(patients.dim_patient_publish), "patient_sk", "scd_start", "scd_end") == bag(
+        [(2, at("02-01"), at("02-02")), (3, at("02-02"), None), (1, at("02-03"), at("02-03"))]
+    )
+
+
+def test_a_bill_supersedes_the_placeholder_of_a_pathology_request(hospital, warehouse):
+    requested = {"patient_id": 1, "admission_id": 1, "obj_id": "a"}
+    hospital.deliver(LAB_REQUESTS, requested, form_number=1, order_no=1, form_kind="his", status="approved")
+    hospital.deliver(SERVICE_ORDERS, requested, order_id="1", paid="1", billing_id="B")
+    assert bag(hospital.run(diagnostics.fact_pathology_order, at("03-30")), "transaction_id") == bag([("0",)])
+    hospital.deliver(BILLING_TRANSACTIONS, {"transaction_id": "t", "billing_id": "B", "ledger": "his"})
+    billed = hospital.run(diagnostics.fact_pathology_order, at("03-31"), only_new=True)
+    assert bag(billed, "transaction_id") == bag([("t",)])
+    assert bag(warehouse.withdrawn(PATHOLOGY_ORDERS), "transaction_id", "insert_stamp", "update_stamp") == bag(
+        [("0", at("03-30"), at("03-31"))]
+    )
+
+
+def test_an_order_that_leaves_a_closed_month_is_returned_once_and_reported(hospital, warehouse):
+    def close(polled, month):
+        lines = [{"role_no": 1, "fee": 7, "verified_at": at(f"{month}-15")}]
+        hospital.deliver(SERVICE_ORDERS, {"order_id": "1", "mart_lines": lines}, polled_at=at(polled))
+        return bag(hospital.run(fees.payroll_month_close, months=[day(f"{month}-01")]), "pay_month")
+
+    january, february = day("01-01"), day("02-01")
+    close("03-01", "01")
+    assert close("03-02", "02") == bag([(february,)])
+    assert bag(warehouse.rows(RECONCILED_ROLES), "pay_month") == bag([(january,), (february,)])
+    assert bag(warehouse.rows(MOVED_ORDERS)) == bag([("1", january, february)])
+    assert close("03-03", "01") == bag([(january,)])
 
 
 def test_a_known_stay_survives_a_poll_without_it_until_it_is_registered_anew(hospital):

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import at, bag, day, frame
+from wardhouse.incremental.extracts import IncrementalExtracts
+from wardhouse.incremental.progress import Progress
 from wardhouse.marts.appointments.transfer import TRANSFERRED_COLUMNS, transfer_live_appointments
 from wardhouse.sources.database import Database
 from wardhouse.sources.extracts import Extracts
@@ -26,7 +28,7 @@ def test_views_of_a_polled_extract(spark, hospital):
     assert bag(source.current_where(SERVICE_ORDERS, F.col("status") == "new"), *state) == bag([("2", "new")])
 
 
-def test_look_back_takes_undated_rows_late_activity_new_files_and_whole_groups(spark, hospital):
+def test_look_back_takes_undated_rows_late_activity_new_files_and_whole_groups(spark, hospital, warehouse):
     hospital.deliver(
         PRESCRIPTIONS,
         {"prescription_id": "old"},
@@ -36,10 +38,12 @@ def test_look_back_takes_undated_rows_late_activity_new_files_and_whole_groups(s
     )
     answers = [(1, "a", at("03-09")), (2, "a", at("01-01")), (3, "b", at("01-01"))]
     hospital.deliver(OBSERVATIONS, *(dict(zip(("obs_id", "order_ref", "observed_at"), row)) for row in answers))
+    earlier = Progress(warehouse, "job")
     for table in (PRESCRIPTIONS, OBSERVATIONS):
-        hospital.backdate(table, at("02-01"))
+        earlier.backlog(Extracts(spark, str(hospital.source_dir)), table)
+    earlier.commit()
     hospital.deliver(OBSERVATIONS, {"obs_id": 4, "order_ref": "weeks late", "observed_at": at("01-01")})
-    source = Extracts(spark, str(hospital.source_dir), since=day("03-01"))
+    source = IncrementalExtracts(spark, str(hospital.source_dir), day("03-01"), progress=Progress(warehouse, "job"))
     assert bag(source.recent(PRESCRIPTIONS), "prescription_id") == bag([("returned lately",), ("undated",)])
     assert bag(source.recent_rows(OBSERVATIONS, whole_groups=["order_ref"]), "obs_id") == bag([(1,), (2,), (4,)])
 

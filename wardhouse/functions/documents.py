@@ -11,7 +11,8 @@ def parse_document(text: ColumnOrName) -> Column:
 
     Spark's parser stops after the first value and ignores what follows it. So the text is wrapped in an
     array that has to end with the text's own digest, which the text cannot supply. Of a repeated key
-    the last value counts; Spark offers that only as a setting of the session.
+    the last value counts. Spark offers that only as a setting of the session, which `build_session` makes; in
+    any other session this call makes it, and it then holds for the session's other queries too.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     marker = F.sha2(text, 256)

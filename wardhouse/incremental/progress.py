@@ -8,11 +8,13 @@ ignores what it already holds, a job that stopped is simply run again.
 
 import re
 import threading
+from collections import defaultdict
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ class Backlog:
 
     def is_empty(self) -> bool:
         """Whether it is certain that no row is waiting."""
-        return not self._is_whole and not self._paths_by_mark
+        return not self._is_whole and not self._waiting.num_rows
 
     def rows(self) -> DataFrame:
         """The rows not yet taken. Spark opens only their files."""
@@ -69,27 +71,27 @@ class Backlog:
         def beyond(mark: date | None) -> Column:
             return time.isNull() | (time >= moment(mark)) if mark else F.lit(True)
 
-        parts = [rows.where(F.col(_PATH).isin(paths) & beyond(mark)) for mark, paths in self._paths_by_mark.items()]
+        by_mark = defaultdict(list)
+        for file in self._waiting.to_pylist():
+            by_mark[file[TAKEN_UNTIL]].append(file["path"])
+        parts = [rows.where(F.col(_PATH).isin(paths) & beyond(mark)) for mark, paths in by_mark.items()]
         return union_all(parts) if parts else rows.limit(0)
 
     def marks(self) -> DataFrame:
         """The marks that say that these rows are taken. Only a file with later rows stays open."""
-        files = self._files.drop(TAKEN_UNTIL)
+        files = self._files if self._is_whole else self._files.sparkSession.createDataFrame(self._waiting).coalesce(1)
         if not self._until:
             return files.withColumn(TAKEN_UNTIL, F.lit(None))
         later = self._delivered.where(~holds(F.expr(self._table.active_at) < moment(self._until)))
         if not self._is_whole:
-            later = later.where(F.col(_PATH).isin([path for paths in self._paths_by_mark.values() for path in paths]))
+            later = later.where(F.col(_PATH).isin(self._waiting["path"].to_pylist()))
         still_open = later.select(F.col(_PATH).alias("path"), moment(self._until).alias(TAKEN_UNTIL)).distinct()
-        return files.join(still_open, "path", "left")
+        return files.drop(TAKEN_UNTIL).join(still_open, "path", "left")
 
     @cached_property
-    def _paths_by_mark(self) -> dict[date | None, list[str]]:
+    def _waiting(self) -> pa.Table:
         # One row per waiting file, each of which Spark has to name in order to plan the scan.
-        paths = {}
-        for mark, path in self._files.select(TAKEN_UNTIL, "path").collect():
-            paths.setdefault(mark, []).append(path)
-        return paths
+        return self._files.toArrow()
 
 
 @dataclass(frozen=True)
@@ -110,8 +112,8 @@ class Progress:
 
     @cached_property
     def table(self) -> Table:
-        """The stored marks, one per file; the stamps tell which runs took it."""
-        return Table(self.consumer, _MARK_COLUMNS, key=("source", "file"), layer=PROGRESS)
+        """The stored marks, one per file."""
+        return Table(self.consumer, _MARK_COLUMNS, key=("source", "file"), layer=PROGRESS, stamped=False)
 
     @cached_property
     def last_run_day(self) -> date | None:
@@ -128,8 +130,11 @@ class Progress:
 
     def commit(self) -> None:
         """Note all backlogs of this run as taken, in one write."""
-        if taken := [backlog.marks() for backlog in self._backlogs.values() if not backlog.is_empty()]:
+        taken = [backlog.marks() for backlog in self._backlogs.values() if not backlog.is_empty()]
+        if taken and self.afresh:
             self.warehouse.publish(self.table, union_all(taken))
+        elif taken:
+            self.warehouse.stored(self.table).upsert(union_all(taken), self.warehouse.run_time)
 
 
 def run_number(warehouse: Warehouse, job: str) -> int:

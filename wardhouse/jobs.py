@@ -20,6 +20,7 @@ from wardhouse.marts import (
     stays,
     workforce,
 )
+from wardhouse.plans.intake import update_source_state
 from wardhouse.plans.nightly import nightly_warehouse_run
 
 _AREAS = (
@@ -40,6 +41,7 @@ _AREAS = (
 )
 
 JOBS: dict[str, Job] = {
+    update_source_state.__name__: update_source_state,
     nightly_warehouse_run.__name__: nightly_warehouse_run,
     **{name: getattr(area, name) for area in _AREAS for name in area.__all__},
 }

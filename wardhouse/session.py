@@ -16,8 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Successive loads generate the same code; the default cache is too small to keep it between them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the call site for every column expression slows down plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # In a form's JSON, the last value of a repeated key counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
