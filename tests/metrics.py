@@ -4,9 +4,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardhouse.storage.folders import shared_folder
+
 
 @dataclass
 class Work:
@@ -40,5 +43,6 @@ def files_opened(rows: DataFrame) -> int:
     """How many files, other than scratch, the scans behind some rows keep after Spark's pruning."""
     leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
     scans = [leaves.apply(index) for index in range(leaves.size()) if "parquet" in leaves.apply(index).nodeName()]
-    stored = [scan for scan in scans if "/scratch/" not in scan.relation().location().rootPaths().toString()]
+    scratch = urlparse(shared_folder(rows.sparkSession)).path
+    stored = [scan for scan in scans if scratch not in scan.relation().location().rootPaths().toString()]
     return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in stored)

@@ -29,13 +29,12 @@ NOT_WINDOWED = {
 }
 # Loads that return what their last run found rather than the table that they keep.
 REPORT_THEIR_RUN = {"changeset_export", "nightly_warehouse_run", "procedure_tariff_bridge", "repair_orphan_stays"}
-RUN_LOGS = {RUN_LOG.name, *(fact.run_log.name for fact in IDENTIFIED_FACTS)}
 
 
 def incremental_loads(warehouse_dir: Path) -> set[Path]:
     """The loads that added or changed rows, other than the run logs' entries."""
-    loads = warehouse_dir.rglob("load=*")
-    return {folder for folder in loads if f"-{FULL}-" not in folder.name and folder.parent.name not in RUN_LOGS}
+    loads, logs = warehouse_dir.rglob("load=*"), {RUN_LOG.name, *(fact.run_log.name for fact in IDENTIFIED_FACTS)}
+    return {folder for folder in loads if f"-{FULL}-" not in folder.name and folder.parent.name not in logs}
 
 
 def check_first_load(spark, name: str, early_dir: Path, complete_dir: Path, warehouse_dir: Path) -> None:

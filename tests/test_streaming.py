@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.made_up import at, bag, day, records
 from wardhouse.sources.schemas import ADMISSIONS, CATALOG_OBJECTS, PATIENT_RECORDS, SERVICE_ORDERS
+from wardhouse.storage import folders
 from wardhouse.storage import table as storage
-from wardhouse.storage.folders import matching_paths, shared_folder
 from wardhouse.streaming import (
     stream_daily_counts,
     stream_encounter_charges,
@@ -134,13 +134,13 @@ def test_running_stream_picks_up_new_files(spark, hospital, warehouse):
 
 
 @pytest.mark.parametrize("job", [stream_patient_history, stream_encounter_charges])
-def test_batches_in_reverse_order_give_the_same_rows_and_leave_no_scratch(spark, hospital, job):
+def test_batches_in_reverse_order_give_the_same_rows_and_leave_no_scratch(hospital, monkeypatch, tmp_path, job):
+    monkeypatch.setattr(folders, "shared_folder", lambda _: str(tmp_path / "scratch"))
     for night, value in (("01-04", 1), ("01-02", 1), ("01-03", 2)):
         hospital.deliver(PATIENT_RECORDS, {"patient_id": 1, "phone": str(value)}, polled_at=at(night))
         hospital.deliver(ADMISSIONS, {"patient_id": 1, "admission_id": 1, "payplan_id": value}, polled_at=at(night))
-        scratch = set(matching_paths(spark, f"{shared_folder(spark)}/*"))
         rows = hospital.run(job)
-        assert set(matching_paths(spark, f"{shared_folder(spark)}/*")) <= scratch
+    assert not any((tmp_path / "scratch").iterdir())
     if job is stream_patient_history:
         assert bag(rows, "phone", "scd_end") == bag([("1", at("01-03")), ("2", at("01-04")), ("1", None)])
     else:
