@@ -4,8 +4,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.made_up import at, bag
-from wardhouse.plans.nightly import PUBLISHED, RUN_LOG, STAGED, NightlyRun
+from tests.made_up import at, bag, day
+from wardhouse.plans.nightly import PUBLISHED, RUN_LOG, STAGED, NightlyRun, nightly_warehouse_run
 from wardhouse.sources.checks import BadExtractError, check_poll_key, check_schema
 from wardhouse.sources.extracts import Extracts
 from wardhouse.sources.schemas import PATIENT_RECORDS, SERVICE_ORDERS
@@ -53,6 +53,14 @@ def test_old_rows_follow_a_patient_who_leaves_the_test_list(hospital, warehouse,
     assert bag(published, "order_id", "insert_stamp") == bag([("held", at("01-04")), ("other", at("01-03"))])
 
 
+def test_a_window_after_skipped_nights_still_checks_and_loads_their_files(hospital):
+    hospital.run(nightly_warehouse_run, at("01-02"))
+    for night in ("01-02", "01-09"):
+        hospital.deliver(SERVICE_ORDERS, {"order_id": night}, polled_at=at(night))
+    summary = hospital.run(nightly_warehouse_run, at("01-10"), since=day("01-09"))
+    assert bag(summary.where("new_rows > 0")) == bag([("service_orders", 2, 2, 2, at("01-09"))])
+
+
 def test_bad_extract_is_raised_logged_and_not_loaded(hospital, warehouse, night):
     hospital.deliver(SERVICE_ORDERS, {"status": "1"}, {"paid": "1"}, order_id="7")
     with pytest.raises(BadExtractError, match="different rows for one key"):

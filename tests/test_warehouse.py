@@ -106,6 +106,18 @@ def test_small_changes_do_not_rewrite_a_table(warehouse, things, monkeypatch):
     assert [load.rows for load in warehouse.stored(THINGS).loads()] == [100, 1]
 
 
+@pytest.mark.parametrize("key", [("k",), ()])
+def test_many_small_loads_are_merged_without_rewriting_the_large_one(warehouse, things, monkeypatch, key):
+    monkeypatch.setattr(storage, "LOADS_BEFORE_COMPACTION", 3)
+    table, rows = replace(THINGS, key=key), [(number, "a") for number in range(100)]
+    small = [(1, "b"), (200, "b"), (1, "c")]
+    for batch in (rows, *([row] for row in small)):
+        (warehouse.merge if key else warehouse.append)(table, things(*batch))
+    assert [load.rows for load in warehouse.stored(table).loads()] == [100, 2 if key else 3]
+    assert len(warehouse.stored(table).superseded_folders()) == 3
+    assert bag(warehouse.rows(table)) == bag(dict(rows + small).items() if key else rows + small)
+
+
 def test_replace_can_empty_a_table(warehouse, things):
     warehouse.replace(THINGS, things((1, "a")))
     assert warehouse.replace(THINGS, things()) == 0

@@ -74,6 +74,13 @@ class IncrementalExtracts(MarkedExtracts):
         """Several of the `store`s, brought up to date side by side."""
         return side_by_side(self.spark, self.store, tables)
 
+    def recent_scans(self, table: SourceTable) -> list[DataFrame]:
+        """The rows not yet taken and those that are active since the window's first day, each once."""
+        waiting = self.progress.backlog(self, table).scans()
+        if self.since is None:
+            return waiting
+        return [*(rows.where(~self._is_recent(table)) for rows in waiting), *super().recent_scans(table)]
+
     def recent_rows(
         self, table: SourceTable, whole_groups: Sequence[str] = (), following: Sequence[Followed] = ()
     ) -> DataFrame:
@@ -136,12 +143,6 @@ class IncrementalExtracts(MarkedExtracts):
             self.stores(table, *(news.table for news in following if isinstance(news, Changes)))
         return [self.store(table).fetch(values, values.columns) for values in self._followed(following)]
 
-    def _window(self, table: SourceTable) -> DataFrame:
-        waiting = self.progress.backlog(self, table).rows()
-        if self.since is None:
-            return waiting
-        return waiting.where(~self._is_recent(table)).unionByName(super()._window(table))
-
 
 @contextmanager
 def taking_news(source: Extracts, warehouse: Warehouse, target: Table) -> Iterator[IncrementalExtracts]:

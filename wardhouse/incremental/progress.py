@@ -60,13 +60,13 @@ class Backlog:
         """Whether it is certain that no row is waiting."""
         return not self._is_whole and not self._waiting.num_rows
 
-    def rows(self) -> DataFrame:
-        """The rows not yet taken. Spark opens only their files."""
+    def scans(self) -> list[DataFrame]:
+        """The rows not yet taken, as one scan or more. Spark opens only their files."""
         rows, time = self._delivered, F.expr(self._table.active_at)
         if self._until:
             rows = rows.where(time < moment(self._until))
         if self._is_whole:
-            return rows
+            return [rows]
 
         def beyond(mark: date | None) -> Column:
             return time.isNull() | (time >= moment(mark)) if mark else F.lit(True)
@@ -75,7 +75,7 @@ class Backlog:
         for file in self._waiting.to_pylist():
             by_mark[file[TAKEN_UNTIL]].append(file["path"])
         parts = [rows.where(F.col(_PATH).isin(paths) & beyond(mark)) for mark, paths in by_mark.items()]
-        return union_all(parts) if parts else rows.limit(0)
+        return parts or [rows.where(F.lit(False))]
 
     def marks(self) -> DataFrame:
         """The marks that say that these rows are taken. Only a file with later rows stays open."""

@@ -20,6 +20,7 @@ from wardhouse.incremental.progress import Progress
 from wardhouse.operators.changes import CHANGE_TYPE, INSERTED, MODIFIED, UNCHANGED, detect_changes
 from wardhouse.operators.joins import having_key, join_records
 from wardhouse.operators.polls import POLLED_AT
+from wardhouse.operators.sets import union_all
 from wardhouse.plans.parallel import side_by_side
 from wardhouse.plans.tables import STATE, Table
 from wardhouse.plans.warehouse import LoadCounts, Warehouse
@@ -82,7 +83,7 @@ class RecordStore:
             progress = Progress.of_table(warehouse, self.table, source.until)
             backlog = progress.backlog(source, self.extract)
             if not backlog.is_empty():
-                self.merge(backlog.rows())
+                self.merge(union_all(backlog.scans()))
                 progress.commit()
 
     def merge(self, delivered: DataFrame) -> LoadCounts:

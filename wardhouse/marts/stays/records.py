@@ -61,7 +61,7 @@ def encounter_record_fetch(spark: SparkSession, source_dir: str, settings: Setti
     """List the admission, orders, requests and transactions of each discharge that was reported since the last run.
 
     This is what coders and claims clerks work from. New polls are merged into the stored state first. A discharged
-    encounter is fetched whenever its admission has a new poll, changed or not, and whatever any status says.
+    encounter is fetched whenever its admission has a later poll, changed or not, and whatever any status says.
     Returns the lists of all runs; a later run never changes an earlier one's.
     """
     source, warehouse = settings.open(spark, source_dir)

@@ -4,10 +4,13 @@ from functools import reduce
 from operator import or_
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardhouse.operators.polls import POLLED_AT
+from wardhouse.operators.sets import union_all
 from wardhouse.plans.parallel import side_by_side
 from wardhouse.sources.extracts import Extracts
 from wardhouse.sources.schemas import SourceTable
@@ -21,10 +24,11 @@ def check_schema(source: Extracts, table: SourceTable) -> None:
     """Raise unless each file with recent rows has every declared column, in its declared type.
 
     Reading under a declared schema would silently turn a missing column into nulls, and a schema
-    inferred for the whole extract speaks for one file only.
+    inferred for the whole extract speaks for one file only. So tasks merge the files' footers, which fails if
+    their types differ, and look for columns without any value. Only files thus suspected are opened one by one.
     """
     spark, path = source.spark, source.path(table)
-    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(table.columns)}
+    declared = {name: table.type_of(name) for name in table.schema.names}
     overall = dict(spark.read.parquet(path).dtypes)
 
     def require_declared(delivered: dict[str, str], where: str) -> None:
@@ -37,10 +41,20 @@ def check_schema(source: Extracts, table: SourceTable) -> None:
         in_folder_names = {name: kind for name, kind in overall.items() if f"/{name}=" in file}
         require_declared(in_folder_names | dict(spark.read.parquet(file).dtypes), file)
 
+    def paths(files: DataFrame) -> list[str]:
+        return sorted(unquote(file.file_path) for file in files.select("file_path").distinct().collect())
+
     require_declared(overall, table.name)
-    # One row per new file, all of which Spark has listed already.
-    files = source.recent_rows(table).select("_metadata.file_path").distinct().collect()
-    side_by_side(spark, check_file, sorted(unquote(file.file_path) for file in files))
+    rows = union_all(scan.select("*", "_metadata.file_path") for scan in source.recent_scans(table))
+    # A window has a night's files; a whole extract is named by its folder.
+    if not (recent := paths(rows) if source.is_windowed else [path]):
+        return
+    try:
+        require_declared(overall | dict(spark.read.parquet(*recent, mergeSchema=True).dtypes), table.name)
+        suspects = rows.groupBy("file_path").agg(F.least(*map(F.count, declared)).alias("values")).where("values = 0")
+    except (BadExtractError, Py4JJavaError, PySparkException):
+        suspects = rows
+    side_by_side(spark, check_file, paths(suspects))
 
 
 def check_poll_key(source: Extracts, table: SourceTable) -> None:

@@ -93,6 +93,11 @@ class Extracts:
             return rows.where(F.expr(table.active_at) < moment(self.until))
         return rows
 
+    def recent_scans(self, table: SourceTable) -> list[DataFrame]:
+        """The delivered rows in the window, as plain scans that still tell each row's file."""
+        rows = self.rows(table)
+        return [rows.where(self._is_recent(table)) if self.since and table.active_at else rows]
+
     def recent_rows(
         self, table: SourceTable, whole_groups: Sequence[str] = (), following: Sequence[Followed] = ()
     ) -> DataFrame:
@@ -162,7 +167,7 @@ class Extracts:
         return [self.changed(news) if isinstance(news, Changes) else news for news in following]
 
     def _window(self, table: SourceTable) -> DataFrame:
-        return self.rows(table).where(self._is_recent(table))
+        return union_all(self.recent_scans(table))
 
     def _is_recent(self, table: SourceTable) -> Column:
         active_at = F.expr(table.active_at)

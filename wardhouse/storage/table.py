@@ -34,8 +34,8 @@ FULL = "full"
 APPEND = "append"
 UPSERT = "upsert"
 
-# Reading has to open every load and sort out the upserted rows. The table is rewritten once this many loads
-# follow the first and they add up to this share of it, so rewriting stays in proportion to change.
+# Reading has to consider every load. Once this many follow the first, they are merged, beginning with the oldest
+# that those after it add up to this share of. So loads stay few, and rewriting stays in proportion to change.
 LOADS_BEFORE_COMPACTION = 30
 LOADED_SHARE_BEFORE_COMPACTION = 0.25
 
@@ -46,31 +46,37 @@ LEAST_FILE_ROWS = 50_000
 _LOAD_COLUMN = "load"
 _SUMMARY = "_SUMMARY"
 _MARKER = "_COMMITTED_ROWS_"
+_MERGED_FROM = "_FROM_"
 _CARRIED_MARKER = "_CARRIED_TO_"
 _TIME_FORMAT = "%Y%m%dT%H%M%S"
 
 
 @dataclass(frozen=True)
 class Load:
-    """A finished load of a table."""
+    """A finished load of a table. One that is `merged_from` an earlier load stands for that and all since."""
 
     number: int
     kind: str
     run_time: datetime
     rows: int
     folder: str
+    merged_from: int | None
 
     @classmethod
     def of_marker(cls, marker: str) -> Self:
         """The load that the path of a marker file describes."""
-        folder, _, rows = marker.rpartition(f"/{_MARKER}")
+        folder, _, noted = marker.rpartition(f"/{_MARKER}")
+        rows, _, first = noted.partition(_MERGED_FROM)
         number, kind, run_time, _ = folder.rpartition("=")[2].split("-")
-        return cls(int(number), kind, datetime.strptime(run_time, _TIME_FORMAT), int(rows), folder)
+        merged_from = 1 if kind == FULL else int(first) if first else None
+        return cls(int(number), kind, datetime.strptime(run_time, _TIME_FORMAT), int(rows), folder, merged_from)
 
 
-def _needs_compaction(loads: Sequence[Load]) -> bool:
-    later = [load.rows for load in loads[1:]]
-    return len(later) >= LOADS_BEFORE_COMPACTION and sum(later) >= LOADED_SHARE_BEFORE_COMPACTION * loads[0].rows
+def _due_for_merging(loads: list[Load]) -> list[Load]:
+    for at, load in enumerate(loads[:-1] if len(loads) > LOADS_BEFORE_COMPACTION else ()):
+        if sum(later.rows for later in loads[at + 1 :]) >= LOADED_SHARE_BEFORE_COMPACTION * load.rows:
+            return loads[at:]
+    return []
 
 
 @dataclass(frozen=True)
@@ -92,15 +98,18 @@ class StoredTable:
     least_file_rows: int | None = None
 
     def loads(self) -> list[Load]:
-        """The loads that make up the table: the last full one and those after it."""
-        history = self._history
-        start = max((at for at, load in enumerate(history) if load.kind == FULL), default=0)
-        return history[start:]
+        """The loads that make up the table: those for which no later one stands."""
+        needed = []
+        for load in self._history:
+            while needed and load.merged_from and needed[-1].number >= load.merged_from:
+                needed.pop()
+            needed.append(load)
+        return needed
 
     def superseded_folders(self) -> list[str]:
-        """Folders that a later full load made redundant, for a retention policy to clear."""
-        needed = self.loads()
-        return [load.folder for load in self._history if needed and load.number < needed[0].number]
+        """Folders that a later load made redundant, for a retention policy to clear."""
+        needed = set(self.loads())
+        return [load.folder for load in self._history if load not in needed]
 
     def uncarried_loads(self, receiver: str) -> list[Load]:
         """The loads after the last one that was noted as carried to a receiver."""
@@ -212,7 +221,7 @@ class StoredTable:
             rows = kept.unionByName(first_per_key(newest, self.key, [F.desc(_LOAD_COLUMN)]) if later[1:] else newest)
         return rows.select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, kind: str, run_time: datetime) -> int:
+    def _write(self, rows: DataFrame, kind: str, run_time: datetime, merged_from: int | None = None) -> int:
         number = 1 + max((load.number for load in self._history), default=0)
         name = f"{_LOAD_COLUMN}={number:08d}-{kind}-{run_time:{_TIME_FORMAT}}"
         folders = [NewFolder(self.spark, self.path, name)]
@@ -228,13 +237,15 @@ class StoredTable:
                 summary["ranges"] = self._order.ranges(reader.parquet(folders[1].path))
             if summary:
                 create_marker(self.spark, f"{folders[-1].path}/{_SUMMARY}", json.dumps(summary))
-            create_marker(self.spark, marker := f"{folders.pop().path}/{_MARKER}{written}")
+            origin = f"{_MERGED_FROM}{merged_from}" if merged_from else ""
+            create_marker(self.spark, marker := f"{folders.pop().path}/{_MARKER}{written}{origin}")
         finally:
             for folder in folders:
                 folder.discard()
         self._history.append(Load.of_marker(marker))
-        if _needs_compaction(self.loads()):
-            self.replace(self.read(), run_time)
+        if not merged_from and (due := _due_for_merging(self.loads())):
+            kind = FULL if due == self.loads() else UPSERT if any(load.kind == UPSERT for load in due) else APPEND
+            self._write(self._newest(due), kind, run_time, due[0].number)
         return written
 
     def _write_files(self, rows: DataFrame, folder: str) -> tuple[int, dict[str, Any]]:

@@ -5,27 +5,32 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.values import holds, or_zero
 from wardhouse.hospital import is_standing_order
-from wardhouse.operators.joins import having_key, join_records, lacking_key
+from wardhouse.incremental.state import RecordStore
+from wardhouse.operators.joins import join_records
 from wardhouse.operators.polls import POLLED_AT
-from wardhouse.operators.ranking import first_per_key
 from wardhouse.operators.sets import union_all
+from wardhouse.plans.parallel import side_by_side
 from wardhouse.plans.settings import DEFAULTS, Settings
-from wardhouse.plans.tables import STAGING, Table
+from wardhouse.plans.tables import Table
 from wardhouse.plans.warehouse import Warehouse
-from wardhouse.sources.schemas import ADMISSIONS, ENCOUNTER, SERVICE_ORDERS
+from wardhouse.sources.schemas import ADMISSIONS, ENCOUNTER, SERVICE_ORDERS, SourceTable
 from wardhouse.storage.folders import spooled
 from wardhouse.streaming.arrivals import CATCH_UP, Arrivals
 
-_POLL = f"patient_id bigint, admission_id bigint, {POLLED_AT} timestamp_ntz"
-
-STANDING_ORDERS = Table(
+# The few columns of the two extracts that the stream keeps the state of.
+CHARGED_ORDERS = SourceTable(
     "charged_orders",
-    f"order_id string, {_POLL}, status string, paid string, tariff decimal(15,2)",
+    "order_id string, patient_id bigint, admission_id bigint, status string, paid string, tariff decimal(15,2)",
     key=SERVICE_ORDERS.key,
-    layer=STAGING,
+    active_at=POLLED_AT,
+    watched=ENCOUNTER,
+    found_by=(ENCOUNTER,),
 )
-STANDING_ADMISSIONS = Table(
-    "charged_admissions", f"{_POLL}, payplan_id int, discharged_at timestamp_ntz", key=ENCOUNTER, layer=STAGING
+CHARGED_ADMISSIONS = SourceTable(
+    "charged_admissions",
+    "patient_id bigint, admission_id bigint, payplan_id int, discharged_at timestamp_ntz",
+    key=ENCOUNTER,
+    active_at=POLLED_AT,
 )
 ENCOUNTER_CHARGES = Table(
     "live_encounter_charges",
@@ -50,30 +55,21 @@ def encounter_charges(orders: DataFrame, admissions: DataFrame) -> DataFrame:
 def revise_charges(warehouse: Warehouse, order_polls: DataFrame, admission_polls: DataFrame) -> None:
     """Take in a batch of polls, in any order, and restate the encounters that it touches.
 
-    The encounters are written first. Until then the stored orders still tell which encounter an order
-    has left, so a batch that is repeated after a stop anywhere ends the same.
+    The stored orders remember every encounter that they have left, so a batch that is repeated after a stop
+    anywhere ends the same. Polls that came out of order are reported.
     """
-    with (
-        spooled(_latest_so_far(warehouse, STANDING_ORDERS, order_polls)) as orders,
-        spooled(_latest_so_far(warehouse, STANDING_ADMISSIONS, admission_polls)) as admissions,
-    ):
-        news = {STANDING_ORDERS: orders, STANDING_ADMISSIONS: admissions}
-        named = union_all([orders, admissions, warehouse.read_for(STANDING_ORDERS, orders)])
-        with spooled(named.select(*ENCOUNTER).distinct()) as touched:
-            standing = (
-                lacking_key(having_key(warehouse.rows(table), touched, ENCOUNTER), new, table.key).unionByName(new)
-                for table, new in news.items()
-            )
-            superseded = warehouse.read_for(ENCOUNTER_CHARGES, touched)
-            warehouse.restate(ENCOUNTER_CHARGES, encounter_charges(*standing), superseded)
-        for table, new in news.items():
-            warehouse.publish(table, new, newer_by=POLLED_AT)
 
+    def take(extract: SourceTable) -> RecordStore:
+        store = RecordStore(warehouse, extract)
+        polls = (order_polls if extract == CHARGED_ORDERS else admission_polls).select(*extract.schema.names)
+        warehouse.read_for_polls(store.table, polls, F.col(POLLED_AT))
+        store.merge(polls)
+        return store
 
-def _latest_so_far(warehouse: Warehouse, table: Table, polls: DataFrame) -> DataFrame:
-    """The latest poll, stored or new, of each record in a batch. Polls that came out of order are reported."""
-    stored = warehouse.read_for_polls(table, polls, F.col(POLLED_AT))
-    return first_per_key(union_all([polls, stored]).select(*table.schema.names), table.key, [F.desc(POLLED_AT)])
+    orders, admissions = side_by_side(warehouse.spark, take, [CHARGED_ORDERS, CHARGED_ADMISSIONS])
+    with spooled(union_all([orders.history(order_polls), admission_polls]).select(*ENCOUNTER).distinct()) as touched:
+        charges = encounter_charges(orders.fetch(touched, ENCOUNTER), admissions.fetch(touched))
+        warehouse.restate(ENCOUNTER_CHARGES, charges, warehouse.read_for(ENCOUNTER_CHARGES, touched))
 
 
 def stream_encounter_charges(
@@ -91,8 +87,8 @@ def stream_encounter_charges(
         with spooled(batch, read_in=spark) as polls:
             revise_charges(warehouse, polls.where("is_order"), polls.where("NOT is_order"))
 
-    orders = arrivals.read(source, SERVICE_ORDERS).select(*STANDING_ORDERS.schema.names)
-    admissions = arrivals.read(source, ADMISSIONS).select(*STANDING_ADMISSIONS.schema.names)
+    orders = arrivals.read(source, SERVICE_ORDERS).select(*CHARGED_ORDERS.schema.names)
+    admissions = arrivals.read(source, ADMISSIONS).select(*CHARGED_ADMISSIONS.schema.names)
     both = union_all([orders.withColumn("is_order", F.lit(True)), admissions.withColumn("is_order", F.lit(False))])
     arrivals.follow(both, warehouse, ENCOUNTER_CHARGES, revise)
     return warehouse.rows(ENCOUNTER_CHARGES)
