@@ -46,7 +46,8 @@ class Ftrl:
     """The learner of McMahan et al. (2013): rates `alpha / (beta + root of squared gradients)`, L1 and L2.
 
     It is offered the features whose gradient under the bias alone outweighs the L1 penalty and lies
-    `screen_errors` standard errors from zero: the most telling first, up to `max_occurrences` in all.
+    `screen_errors` standard errors from zero. Those that tell most per text come first, until they occur
+    `max_occurrences` times in all.
     """
 
     alpha: float = 2.0
@@ -56,7 +57,7 @@ class Ftrl:
     epochs: int = 8
     bits: int = 22
     screen_errors: float = 3.0
-    max_occurrences: int = 20_000_000
+    max_occurrences: int = 500_000
 
     def fit(self, examples: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions and values of the weights that are not zero."""
@@ -152,14 +153,14 @@ def _offered_features(examples: DataFrame, toxic_share: float, learner: Ftrl) ->
     bound_batches(examples.sparkSession)
     tallies = examples.select("text", "label").mapInArrow(tally, "position long, texts int, toxic double")
     gradient = F.round(F.abs(F.sum("toxic") - toxic_share * F.sum("texts")), 6)
-    least_strength = learner.screen_errors * math.sqrt(toxic_share * (1 - toxic_share))
+    least_error = learner.screen_errors * math.sqrt(toxic_share * (1 - toxic_share))
     telling = (
         tallies.groupBy("position")
         .agg(F.sum("texts").alias("texts"), gradient.alias("gradient"))
-        .withColumn("strength", F.col("gradient") / F.sqrt("texts"))
-        .where((F.col("gradient") > learner.l1 / learner.epochs) & (F.col("strength") >= least_strength))
+        .where(F.col("gradient") > F.greatest(F.lit(learner.l1 / learner.epochs), least_error * F.sqrt("texts")))
+        .select("position", "texts", (F.col("gradient") / F.col("texts")).alias("effect"))
         .toArrow()
-        .sort_by([("strength", "descending"), ("position", "ascending")])
+        .sort_by([("effect", "descending"), ("position", "ascending")])
     )
     offered = np.zeros(1 << learner.bits, bool)
     offered[telling["position"].to_numpy()[telling["texts"].to_numpy().cumsum() <= learner.max_occurrences]] = True
