@@ -1,35 +1,26 @@
 """Fixtures shared by all tests."""
 
+import multiprocessing
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ProcessPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.job_checks import run_checks
 from tests.made_up import Hospital
+from tests.session import start_session
 from wardhouse.plans.settings import Settings
 from wardhouse.plans.warehouse import Warehouse
-from wardhouse.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session, in a zone with daylight saving so that any dependence on the zone shows."""
-    conf = {
-        "spark.master": "local[*]",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "6g",
-        # Checksum files would double the number of tiny files that the tests write.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        # The inputs are so small that compiling for speed would take longer than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    }
-    session = build_session("wardhouse-tests", conf)
-    session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+    """One local session for all tests."""
+    with start_session() as session:
+        yield session
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +31,30 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Ask for the outcomes of the job checks last."""
+    items.sort(key=_is_job_check)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def job_checks(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Iterator[Future | None]:
+    """The outcomes of the selected job checks, which start along with the first test."""
+    selected = [item.callspec.params["check"] for item in request.session.items if _is_job_check(item)]
+    if not selected:
+        yield None
+        return
+    folders = request.getfixturevalue("data_dir"), tmp_path_factory.mktemp("jobs")
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as pool:
+        outcomes = pool.submit(run_checks, selected, *folders)
+        yield outcomes
+        for process in () if outcomes.done() else multiprocessing.active_children():
+            process.terminate()
+
+
+def _is_job_check(item: pytest.Item) -> bool:
+    return item.path.name == "test_jobs.py"
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse."""

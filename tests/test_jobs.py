@@ -1,21 +1,9 @@
-"""What must hold for every batch job, on a damaged copy of the sample extracts."""
-
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
-from datetime import timedelta
-from pathlib import Path
+"""The outcomes of the checks that every batch job has to pass."""
 
 import pytest
 
-from tests.duck import assert_matches_sql
-from tests.made_up import bag, day
-from tests.rough import FIRST_NIGHT, write_deliveries, write_rough_copy
 from wardhouse import streaming
 from wardhouse.jobs import JOBS, cross_check_sql
-from wardhouse.marts.patients.corrections import IDENTIFIED_FACTS
-from wardhouse.plans.nightly import RUN_LOG
-from wardhouse.plans.settings import Settings
-from wardhouse.storage.table import FULL
 
 STATED_IN_SQL = [name for name, job in JOBS.items() if cross_check_sql(job)]
 
@@ -27,58 +15,15 @@ NOT_WINDOWED = {
     "lookup_drug_list_replace",
     "fact_stay_recheck_load",
 }
-# Loads that return what their last run found rather than the table that they keep.
-REPORT_THEIR_RUN = {"changeset_export", "nightly_warehouse_run", "procedure_tariff_bridge", "repair_orphan_stays"}
-
-
-def incremental_loads(warehouse_dir: Path) -> set[Path]:
-    """The loads that added or changed rows, other than the run logs' entries."""
-    loads, logs = warehouse_dir.rglob("load=*"), {RUN_LOG.name, *(fact.run_log.name for fact in IDENTIFIED_FACTS)}
-    return {folder for folder in loads if f"-{FULL}-" not in folder.name and folder.parent.name not in logs}
-
-
-def check_first_load(spark, name: str, early_dir: Path, complete_dir: Path, warehouse_dir: Path) -> None:
-    result = JOBS[name](spark, str(complete_dir), Settings(str(warehouse_dir)))
-    assert assert_matches_sql(result, cross_check_sql(JOBS[name]), complete_dir) > 0
-
-
-def check_later_loads(spark, name: str, early_dir: Path, complete_dir: Path, warehouse_dir: Path) -> None:
-    """The first load is given a window of one day, and the second comes after many skipped nights."""
-    job, settings = JOBS[name], Settings(str(warehouse_dir))
-    job(spark, str(early_dir), replace(settings, run_time=FIRST_NIGHT, since=day("03-19")))
-    if not any(warehouse_dir.iterdir()):
-        return
-    windowed = job(spark, str(complete_dir), replace(settings, only_new=True))
-    loads = incremental_loads(warehouse_dir)
-    full = job(spark, str(complete_dir), replace(settings, run_time=settings.run_time + timedelta(hours=1)))
-    if name not in REPORT_THEIR_RUN:
-        assert bag(windowed.drop("change_type")) == bag(full.drop("change_type"))
-    # A load that has no row to write leaves no folder, so this covers the tables that the job does not return.
-    assert incremental_loads(warehouse_dir) == loads
-
-
-@pytest.fixture(scope="module")
-def checks(request, spark, data_dir, tmp_path_factory):
-    """The selected checks, running a few at a time because each uses little of the machine."""
-    rough_dir, *deliveries = (tmp_path_factory.mktemp(name) for name in ("rough", "early", "complete"))
-    write_rough_copy(data_dir / "sf0.01", rough_dir)
-    write_deliveries(rough_dir, *deliveries)
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(5)
-    yield {
-        (check, name): pool.submit(check, spark, name, *deliveries, tmp_path_factory.mktemp(name))
-        for check, name in ((params["check"], params["name"]) for params in selected)
-    }
-    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("check", "name"), [pytest.param(check_first_load, name, id=name) for name in STATED_IN_SQL])
-def test_first_load_matches_its_sql(checks, check, name):
-    checks[check, name].result()
+@pytest.mark.parametrize("check", [("first", name) for name in STATED_IN_SQL], ids="-".join)
+def test_first_load_matches_its_sql(job_checks, check):
+    if failure := job_checks.result()[check]:
+        pytest.fail(failure, pytrace=False)
 
 
-@pytest.mark.parametrize(
-    ("check", "name"), [pytest.param(check_later_loads, name, id=name) for name in JOBS if name not in NOT_WINDOWED]
-)
-def test_a_full_run_changes_no_row_after_windowed_ones(checks, check, name):
-    checks[check, name].result()
+@pytest.mark.parametrize("check", [("later", name) for name in JOBS if name not in NOT_WINDOWED], ids="-".join)
+def test_a_full_run_changes_no_row_after_windowed_ones(job_checks, check):
+    if failure := job_checks.result()[check]:
+        pytest.fail(failure, pytrace=False)

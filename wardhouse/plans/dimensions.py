@@ -1,7 +1,8 @@
 """Loading type-2 dimensions, which keep one row per version of a record."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from operator import call
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from wardhouse.operators.joins import join_records
 from wardhouse.operators.polls import POLLED_AT, SCD_ACTIVE, SCD_END, SCD_START, assign_surrogates, version_polls
 from wardhouse.operators.splicing import REPLACEMENT_START, splice_polls
+from wardhouse.plans.parallel import side_by_side
 from wardhouse.plans.tables import STAGING, Table
 from wardhouse.plans.warehouse import LoadCounts, Warehouse
 from wardhouse.storage.folders import materialized, spooled
@@ -49,9 +51,9 @@ class Dimension:
         wanted = materialized(near.select(*self.record_key).distinct())
         return warehouse.read_for(self.table, wanted, self.record_key).select(*self.table.schema.names)
 
-    def active(self, warehouse: Warehouse, near: DataFrame | None = None) -> DataFrame:
-        """The current ones among the `versions`."""
-        return self.versions(warehouse, near).where(F.col(SCD_ACTIVE) == 1)
+    def active(self, warehouse: Warehouse) -> DataFrame:
+        """The current version of every record."""
+        return self.versions(warehouse).where(F.col(SCD_ACTIVE) == 1)
 
     def changed_by(self, warehouse: Warehouse, polls: DataFrame) -> DataFrame:
         """The keys of the records of which some loaded polls opened a version."""
@@ -83,15 +85,15 @@ class SplicedDimension(Dimension):
     def load(self, warehouse: Warehouse, polls: DataFrame, *, replayed: bool = False) -> LoadCounts:
         """Splice polls of any age, `replayed` or not, into the histories of just their records, in one write.
 
-        The sightings are noted afterwards, so a load that stops in between has only to be repeated.
+        The sightings take a write of their own; a load that stops between the two has only to be repeated.
         """
         key, sighting = self.record_key, self.sightings.schema.names
         polls = polls.select(*sighting, *self.tracked) if self.tracked else polls
         seen = polls.select(*sighting).distinct()
         if not warehouse.has(self.table):
-            counts = self._write(warehouse, splice_polls(warehouse.read(self.table), seen.limit(0), polls, key))
-            warehouse.replace(self.sightings, seen)
-            return counts
+            versions = splice_polls(warehouse.read(self.table), seen.limit(0), polls, key)
+            writes = [partial(self._write, warehouse, versions), partial(warehouse.replace, self.sightings, seen)]
+            return side_by_side(warehouse.spark, call, writes)[0]
         observed = Observation()
         with spooled(seen.observe(observed, F.min(POLLED_AT).cast("string").alias("oldest"))) as seen:
             oldest = F.lit(observed.get["oldest"]).cast("timestamp_ntz")

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from operator import methodcaller
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,7 +69,7 @@ class Extracts:
 
     def before(self, day: date) -> Self:
         """The extracts as they stood before the polls of a day arrived."""
-        return replace(self, until=min(day, self.until or day))
+        return replace(self, until=min(day, self.until or day, key=methodcaller("isoformat")))
 
     def starting(self, day: date | None) -> Self:
         """The extracts with a look-back window that starts on another day, or with none."""

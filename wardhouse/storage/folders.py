@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -43,6 +43,11 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return stream.readAllBytes().decode()
 
 
+def write_files(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows to a new Parquet folder, without Hadoop's mark of success, which nothing here reads."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, partitionBy=partition_by)
+
+
 class NewFolder:
     """A folder under a fresh, random name. Only such folders are ever removed by this library."""
 
@@ -115,7 +120,7 @@ def materialized(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     try:
-        rows.write.parquet(folder.path)
+        write_files(rows, folder.path)
     finally:
         if scope := _SCOPE.get():
             scope.callback(folder.discard)
@@ -134,7 +139,7 @@ def spooled(rows: DataFrame, read_in: SparkSession | None = None) -> Iterator[Da
     spark = read_in or rows.sparkSession
     folder = scratch_folder(spark, "spool")
     try:
-        rows.write.parquet(folder.path)
+        write_files(rows, folder.path)
         yield spark.read.schema(rows.schema).parquet(folder.path)
     finally:
         folder.discard()

@@ -27,7 +27,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wardhouse.operators.conform import conform, no_rows
 from wardhouse.operators.joins import join_records
 from wardhouse.operators.ranking import first_per_key
-from wardhouse.storage.folders import NewFolder, create_marker, matching_paths, read_marker
+from wardhouse.storage.folders import NewFolder, create_marker, matching_paths, read_marker, write_files
 from wardhouse.storage.key_ranges import FILE_NAME, KeyOrder, KeyRange, file_count
 
 FULL = "full"
@@ -226,14 +226,14 @@ class StoredTable:
         name = f"{_LOAD_COLUMN}={number:08d}-{kind}-{run_time:{_TIME_FORMAT}}"
         folders = [NewFolder(self.spark, self.path, name)]
         try:
-            written, summary = self._write_files(rows, folders[0].path)
+            written, summary = self._write_observed(rows, folders[0].path)
             if not written and kind != FULL:
                 return 0
             # Cutting ranges takes the load's size and a sample, so it starts from the rows as first written.
             if self.clustered_by and (files := self._file_count(written)) > 1:
                 folders.append(NewFolder(self.spark, self.path, name))
                 reader = self.spark.read.schema(self.schema)
-                self._order.arrange(reader.parquet(folders[0].path), files).write.parquet(folders[1].path)
+                write_files(self._order.arrange(reader.parquet(folders[0].path), files), folders[1].path)
                 summary["ranges"] = self._order.ranges(reader.parquet(folders[1].path))
             if summary:
                 create_marker(self.spark, f"{folders[-1].path}/{_SUMMARY}", json.dumps(summary))
@@ -248,19 +248,19 @@ class StoredTable:
             self._write(self._newest(due), kind, run_time, due[0].number)
         return written
 
-    def _write_files(self, rows: DataFrame, folder: str) -> tuple[int, dict[str, Any]]:
+    def _write_observed(self, rows: DataFrame, folder: str) -> tuple[int, dict[str, Any]]:
         """Write rows as they come, and return their number and the summary observed on the way."""
         rows = conform(rows, self.schema)
         if self.partition_by:
             # Gathers each partition into few files, yet spreads a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        measures, observed = [F.count("*").alias("rows")], Observation()
+        measures, observed = [F.expr("count(*) AS rows")], Observation()
         if self.counter:
-            measures.append(F.max(self.counter).alias(f"highest_{self.counter}"))
+            measures.append(F.expr(f"max({self.counter}) AS highest_{self.counter}"))
         if self.clustered_by:
             position = self._order.position()
             measures.append(F.to_json(F.array(F.min(position), F.max(position))).alias("ends"))
-        rows.observe(observed, *measures).write.parquet(folder, partitionBy=self.partition_by)
+        write_files(rows.observe(observed, *measures), folder, self.partition_by)
         summary = observed.get
         written, ends = summary.pop("rows"), summary.pop("ends", None)
         if written and ends:
