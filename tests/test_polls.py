@@ -81,7 +81,7 @@ def test_versions_and_surrogate_keys(warehouse, batches):
                 active[key][-2:] = night, 0
             active[key] = [len(versions) + 1, key, state, link, night, None, 1]
             versions.append(active[key])
-    assert bag(warehouse.rows(table)) == bag(versions)
+    assert bag(warehouse.rows(table)) == bag([*version, None] for version in versions)
 
 
 REFUSING = Table("t", f"k int, state string, link string, {POLL_OUTCOME_COLUMNS}", key=("k",), stamped=False)

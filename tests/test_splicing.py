@@ -7,16 +7,18 @@ from operator import itemgetter
 
 import pytest
 
+from tests.duck import assert_matches_sql
 from tests.made_up import at, bag, frame, records
-from wardhouse.marts import patients
-from wardhouse.plans.dimensions import SPLICED_VERSION_COLUMNS, SplicedDimension
+from wardhouse.jobs import cross_check_sql
+from wardhouse.marts import facilities, patients
+from wardhouse.plans.dimensions import VERSION_COLUMNS, Dimension
 from wardhouse.plans.tables import Table
 from wardhouse.plans.warehouse import Warehouse
-from wardhouse.sources.schemas import PATIENT_RECORDS
+from wardhouse.sources.schemas import PATIENT_RECORDS, UNIT_RECORDS
 
 POLLS = "k int, polled_at timestamp_ntz, state string"
-STATES = SplicedDimension(
-    Table("states", f"sk bigint, k int, state string, {SPLICED_VERSION_COLUMNS}", key=("sk",), counter="sk"),
+STATES = Dimension(
+    Table("states", f"sk bigint, k int, state string, {VERSION_COLUMNS}", key=("sk",), counter="sk"),
     record_key=("k",),
     surrogate="sk",
 )
@@ -87,3 +89,19 @@ def test_a_repair_takes_the_recovered_files_and_says_what_it_did(hospital):
             (4, at("02-10"), None, "inserted", None),
         ]
     )
+
+
+def test_late_polls_of_a_parent_correct_the_versions_of_its_children(hospital):
+    chance = random.Random(3)
+    polls = [
+        (unit, at("03-01") + timedelta(night), chance.choice("aab"), chance.randrange(3), status)
+        for unit in range(12)
+        for night in chance.sample(range(20), 6)
+        for status in [chance.choice(["active"] * 4 + ["deleted"])]
+    ]
+    chance.shuffle(polls)
+    for part in range(3):
+        hospital.deliver(UNIT_RECORDS, *records("org_id polled_at org_name parent_id status", *polls[part::3]))
+        versions = hospital.run(facilities.dim_unit_history, only_new=True)
+    in_order = f"SELECT * EXCLUDE (unit_sk) FROM ({cross_check_sql(facilities.dim_unit_history)})"
+    assert assert_matches_sql(versions.drop("unit_sk"), in_order, hospital.source_dir) > 50

@@ -22,7 +22,7 @@ from wardhouse.operators.joins import having_key, join_records
 from wardhouse.operators.polls import POLLED_AT
 from wardhouse.operators.sets import union_all
 from wardhouse.plans.parallel import side_by_side
-from wardhouse.plans.tables import STATE, Table
+from wardhouse.plans.tables import SMALL_FILE_ROWS, STATE, Table
 from wardhouse.plans.warehouse import LoadCounts, Warehouse
 from wardhouse.sources.extracts import Extracts
 from wardhouse.sources.schemas import SourceTable
@@ -30,9 +30,6 @@ from wardhouse.storage.folders import materialized, spooled
 
 VERSIONS = "versions"
 
-# These tables exist to be looked up, so their files may be far smaller than those of a table that is scanned.
-LEAST_FILE_ROWS = 2_048
-
 _LATEST = "_latest"
 _STORED = "_stored"
 _FIRST_NEW = "_first_new"
@@ -62,7 +59,7 @@ class RecordStore:
             layer=STATE,
             stamped=False,
             null_in_key=bool(extract.filed_under),
-            least_file_rows=LEAST_FILE_ROWS,
+            least_file_rows=SMALL_FILE_ROWS,
         )
 
     @cached_property
@@ -72,7 +69,7 @@ class RecordStore:
         def index(by: tuple[str, ...]) -> Table:
             columns = ", ".join(f"{name} {self.extract.type_of(name)}" for name in (*by, *self.table.key))
             name = f"{self.extract.name}_by_{'_'.join(by)}"
-            return Table(name, columns, layer=STATE, stamped=False, clustered_by=by, least_file_rows=LEAST_FILE_ROWS)
+            return Table(name, columns, layer=STATE, stamped=False, clustered_by=by, least_file_rows=SMALL_FILE_ROWS)
 
         return list(map(index, self.extract.found_by))
 

@@ -42,4 +42,4 @@ def dim_bed_history(spark: SparkSession, source_dir: str, settings: Settings = D
     if not warehouse.has(BEDS.table):
         BEDS.load(warehouse, readings.where(F.col(POLLED_AT) < moment(settings.cutover)))
     BEDS.load(warehouse, readings)
-    return warehouse.rows(BEDS.table)
+    return BEDS.versions(warehouse)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.values import holds
 from wardhouse.hospital import unit_system
 from wardhouse.incremental.jobs import incremental
-from wardhouse.operators.joins import flag_key, lookup
+from wardhouse.operators.joins import flag_key, having_key, lookup
 from wardhouse.operators.polls import POLLED_AT, SCD_END, SCD_START
 from wardhouse.operators.sets import union_all
 from wardhouse.plans.dimensions import VERSION_COLUMNS, Dimension
@@ -73,15 +73,16 @@ def update_unit_dimension(source: Extracts, warehouse: Warehouse, his_roots: Seq
     """Merge the recent polls into the dimension, deriving again only the polled units and their children."""
     polls = unit_polls((source if warehouse.has(UNITS.table) else source.starting(None)).recent_rows(UNIT_RECORDS))
     UNIT_STATES.load(warehouse, polls)
-    states = warehouse.rows(UNIT_STATES.table)
+    states = UNIT_STATES.versions(warehouse)
     flagged = flag_key(flag_key(states, polls, ["org_id"], "polled"), polls, {"org_id": "parent_id"}, "parent_polled")
-    with spooled(effective_polls(flagged.where("polled OR parent_polled"), states, his_roots)) as changes:
-        UNITS.load(warehouse, changes, replayed=True)
+    affected = having_key(states, flagged.where("polled OR parent_polled"), ["org_id"])
+    with spooled(effective_polls(affected, states, his_roots)) as histories:
+        UNITS.restate(warehouse, histories)
 
 
 def unit_versions(warehouse: Warehouse) -> DataFrame:
     """The versions of the unit dimension. A deleted unit has no active one."""
-    return warehouse.rows(UNITS.table).where("is_live").drop("is_live")
+    return UNITS.versions(warehouse).where("is_live").drop("is_live")
 
 
 @incremental(UNITS.table)

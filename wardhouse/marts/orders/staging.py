@@ -8,7 +8,7 @@ from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.patients.screening import screen_patients
 from wardhouse.operators.polls import INSERT_STAMP, POLLED_AT, UPDATE_STAMP, upsert_polls
 from wardhouse.plans.settings import DEFAULTS, Settings
-from wardhouse.plans.tables import AUDIT, HELD_BACK, STAGING, Table, columns
+from wardhouse.plans.tables import AUDIT, HELD_BACK, SMALL_FILE_ROWS, STAGING, Table, columns
 from wardhouse.plans.warehouse import LoadCounts, Warehouse
 from wardhouse.sources.extracts import Extracts
 from wardhouse.sources.schemas import PATIENT_RECORDS, SERVICE_ORDERS
@@ -19,7 +19,14 @@ ORDER_KEY = SERVICE_ORDERS.key
 # These tables are stamped with the time of each poll rather than with that of the run that loads it.
 _POLL_STAMPS = f"{INSERT_STAMP} timestamp_ntz, {UPDATE_STAMP} timestamp_ntz"
 
-STAGED_ORDERS = Table("orders", f"{SERVICE_ORDERS.record_columns}, {_POLL_STAMPS}", ORDER_KEY, STAGING, stamped=False)
+STAGED_ORDERS = Table(
+    "orders",
+    f"{SERVICE_ORDERS.record_columns}, {_POLL_STAMPS}",
+    key=ORDER_KEY,
+    layer=STAGING,
+    stamped=False,
+    least_file_rows=SMALL_FILE_ROWS,
+)
 STAGED_PAYMENTS = Table(
     "order_payments",
     f"order_id string, patient_id bigint, tariff decimal(15,2), status string, paid string, {_POLL_STAMPS}",

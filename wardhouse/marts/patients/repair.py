@@ -7,7 +7,7 @@ from wardhouse.incremental.extracts import taking_news
 from wardhouse.operators.changes import CHANGE_TYPE
 from wardhouse.operators.polls import SCD_END, SCD_START
 from wardhouse.operators.splicing import REPLACEMENT_START
-from wardhouse.plans.dimensions import SPLICED_VERSION_COLUMNS, SplicedDimension
+from wardhouse.plans.dimensions import VERSION_COLUMNS, Dimension
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table, columns
 from wardhouse.plans.warehouse import Warehouse
@@ -16,10 +16,10 @@ from wardhouse.sources.schemas import PATIENT_RECORDS
 CONTACT_DETAILS = columns("medical_no, patient_name, national_id, phone, address, status")
 CONTACT_COLUMNS = ", ".join(f"{name} string" for name in CONTACT_DETAILS)
 
-CONTACT_VERSIONS = SplicedDimension(
+CONTACT_VERSIONS = Dimension(
     Table(
         "dim_patient_contact",
-        f"patient_id bigint, patient_sk bigint, {CONTACT_COLUMNS}, {SPLICED_VERSION_COLUMNS}",
+        f"patient_id bigint, patient_sk bigint, {CONTACT_COLUMNS}, {VERSION_COLUMNS}",
         key=("patient_id", SCD_START),
         counter="patient_sk",
     ),

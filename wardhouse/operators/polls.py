@@ -17,7 +17,6 @@ from wardhouse.functions.values import holds, one_if, or_zero
 from wardhouse.operators.changes import CHANGE_TYPE, INSERTED, MODIFIED, UNCHANGED, change_counts
 from wardhouse.operators.conform import refuse
 from wardhouse.operators.joins import join_records
-from wardhouse.operators.numbering import number_rows
 from wardhouse.operators.sets import union_all
 
 POLLED_AT = "polled_at"
@@ -28,7 +27,6 @@ UPDATE_STAMP = "update_stamp"
 SCD_START = "scd_start"
 SCD_END = "scd_end"
 SCD_ACTIVE = "scd_active"
-IS_FIRST_VERSION = "is_first_version"
 
 ACCEPTED_AT = "accepted_at"
 LAST_POLLED_AT = "last_polled_at"
@@ -42,7 +40,6 @@ _IS_CONFLICT = "_is_conflict"
 _IS_CHANGE = "_is_change"
 _IS_LAST = "_is_last"
 _IS_REFUSED = "_is_refused"
-_NUMBER = "_number"
 _OUTCOME = "_outcome"
 
 
@@ -140,42 +137,6 @@ def upsert_polls(stored: DataFrame, polls: DataFrame, key: Sequence[str]) -> Dat
     return changed.select(*key, *values, INSERT_STAMP, UPDATE_STAMP, _key_change_type())
 
 
-def version_polls(
-    dimension: DataFrame, polls: DataFrame, key: Sequence[str], tracked: Sequence[str] | None = None
-) -> DataFrame:
-    """Keep a type-2 history: the versions that the polls open ('inserted') or close ('modified').
-
-    A poll opens a version if its key is new or a `tracked` column, by default any, differs from the
-    active version. A version lasts from its poll to the next version, and a key's absence from a
-    poll closes nothing. `is_first_version` tells new keys from changed ones.
-    """
-    active = dimension.where(f"{SCD_ACTIVE} = 1")
-    timelines = _timelines(active, F.col(SCD_START), polls, key, tracked or _value_columns(polls, key))
-    in_order = _in_poll_order(key)
-    next_start = F.lead(POLLED_AT).over(in_order)
-    versions = _real_changes(timelines).withColumns(
-        {
-            SCD_START: F.col(POLLED_AT),
-            SCD_END: next_start,
-            SCD_ACTIVE: one_if(next_start.isNull()),
-            IS_FIRST_VERSION: F.row_number().over(in_order) == 1,
-            CHANGE_TYPE: F.when(F.col(_IS_STORED), MODIFIED).otherwise(INSERTED),
-        }
-    )
-    return versions.where(f"NOT {_IS_STORED} OR {SCD_ACTIVE} = 0").drop(POLLED_AT, _IS_STORED, _STORED_AT)
-
-
-def assign_surrogates(versions: DataFrame, surrogate: str, tie_break: Sequence[str], highest_used: int) -> DataFrame:
-    """Give the versions opened by `version_polls` consecutive keys after `highest_used`.
-
-    Keys go by start time, then to changed records before new ones, then by `tie_break`. Since time
-    comes first, they do not depend on how the polls were batched. Closed versions keep their key.
-    """
-    order = [F.isnotnull(surrogate), SCD_START, IS_FIRST_VERSION, *tie_break]
-    numbered = number_rows(versions, order, _NUMBER, start=highest_used + 1)
-    return numbered.withColumn(surrogate, F.coalesce(surrogate, _NUMBER)).drop(_NUMBER)
-
-
 def guard_polls(
     stored: DataFrame, polls: DataFrame, key: Sequence[str], protected: Column, while_equal: Sequence[str]
 ) -> DataFrame:

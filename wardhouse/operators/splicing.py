@@ -7,24 +7,36 @@ from pyspark.sql import functions as F
 
 from wardhouse.operators.changes import CHANGE_TYPE, INSERTED, MODIFIED
 from wardhouse.operators.conform import refuse
-from wardhouse.operators.polls import IS_FIRST_VERSION, POLLED_AT, SCD_ACTIVE, SCD_END, SCD_START
+from wardhouse.operators.numbering import number_rows
+from wardhouse.operators.polls import POLLED_AT, SCD_ACTIVE, SCD_END, SCD_START
 from wardhouse.operators.sets import union_all
 
 # In a version that a late poll made needless: the start of the version that now covers its time. Else null.
 REPLACEMENT_START = "replacement_start"
+IS_FIRST_VERSION = "is_first_version"
 
 # What an entry of a timeline is. Of entries at one time, the first kind counts.
 _VERSION, _POLL, _SIGHTING = range(3)
 
 
-def splice_polls(versions: DataFrame, sightings: DataFrame, polls: DataFrame, key: Sequence[str]) -> DataFrame:
+def splice_polls(
+    versions: DataFrame,
+    sightings: DataFrame | None,
+    polls: DataFrame,
+    key: Sequence[str],
+    tracked: Sequence[str] | None = None,
+) -> DataFrame:
     """The versions to write, 'inserted' or 'modified', so that a history is that of all its polls in time order.
 
+    A poll opens a version if it is its record's first or differs from the one before in a `tracked` column, by
+    default any. A version lasts until the next, and a record's absence from a poll closes nothing.
+
     `versions` holds the stored versions of the polled records, and `sightings` the key and time of their earlier
     polls, at least from the oldest new poll on. A sighting needs no values, as they are those of the version
     that covered it; after a late poll that differs, it opens a version again. A stored version that now
     equals the one before it stays, with its other columns, but ends at its own start and names its
     `replacement_start`. A yet later delivery can revive it. A poll that comes again changes nothing.
+    Without `sightings`, the polls are taken as whole histories, and also correct the values of stored versions.
 
     A timeline has one entry per poll, so its length follows the calendar and not the number of copies.
     """
@@ -33,20 +45,29 @@ def splice_polls(versions: DataFrame, sightings: DataFrame, polls: DataFrame, ke
     def entries(rows: DataFrame, kind: int) -> DataFrame:
         return rows.withColumns({"_values": F.struct(*values), "_kind": F.lit(kind)}).drop(*values)
 
-    timeline = f"OVER (PARTITION BY {', '.join(f'`{name}`' for name in key)} ORDER BY {POLLED_AT}, _kind)"
-    stored = entries(versions.withColumnRenamed(SCD_START, POLLED_AT), _VERSION)
-    seen = sightings.select(*key, POLLED_AT, F.lit(_SIGHTING).alias("_kind"))
-    placed = union_all([entries(polls.distinct(), _POLL), stored, seen]).withColumns(
+    by_time = f"PARTITION BY {', '.join(f'`{name}`' for name in key)} ORDER BY {POLLED_AT}"
+    timeline = f"OVER ({by_time}, _kind)"
+    known = [entries(polls.distinct(), _POLL), entries(versions.withColumnRenamed(SCD_START, POLLED_AT), _VERSION)]
+    if sightings is None:
+        holding = f"coalesce(last(if(_kind = {_POLL}, _values, NULL), true) OVER ({by_time}), _values)"
+        is_corrected = f"_values != {holding}"
+    else:
+        known.append(sightings.select(*key, POLLED_AT, F.lit(_SIGHTING).alias("_kind")))
+        holding = f"coalesce(_values, last(if(_kind = {_VERSION}, _values, NULL), true) {timeline})"
+        is_corrected = "false"
+    placed = union_all(known).withColumns(
         {
-            "_values": F.expr(f"coalesce(_values, last(if(_kind = {_VERSION}, _values, NULL), true) {timeline})"),
+            "_values": F.expr(holding),
+            "_is_corrected": F.expr(is_corrected),
             "_repeats": F.expr(f"if(lag({POLLED_AT}) {timeline} = {POLLED_AT}, lag(_kind) {timeline}, NULL)"),
         }
     )
+    state = f"struct({', '.join(f'_values.`{name}`' for name in tracked)})" if tracked else "_values"
     is_conflict = F.expr(f"_kind = {_POLL} AND _repeats = {_POLL}")
     checked = refuse(placed, is_conflict, "a poll holds different rows for one key", [*key, POLLED_AT])
     starts = (
         checked.where(F.isnull("_repeats") | is_conflict)
-        .withColumn("_start", F.expr(f"if(_values IS DISTINCT FROM lag(_values) {timeline}, {POLLED_AT}, NULL)"))
+        .withColumn("_start", F.expr(f"if({state} IS DISTINCT FROM lag({state}) {timeline}, {POLLED_AT}, NULL)"))
         .where(f"_start IS NOT NULL OR _kind = {_VERSION}")
     )
     next_start = f"lead(_start) IGNORE NULLS {timeline}"
@@ -61,5 +82,17 @@ def splice_polls(versions: DataFrame, sightings: DataFrame, polls: DataFrame, ke
             CHANGE_TYPE: F.when(F.col("_kind") == _VERSION, MODIFIED).otherwise(INSERTED),
         }
     )
-    changed = spliced.where((F.col("_kind") != _VERSION) | (F.col("_was") != F.struct(SCD_END, REPLACEMENT_START)))
-    return changed.select("*", "_values.*").drop(POLLED_AT, "_values", "_kind", "_repeats", "_start", "_was")
+    changed = spliced.where(f"_kind != {_VERSION} OR _is_corrected OR _was != struct({SCD_END}, {REPLACEMENT_START})")
+    working = (POLLED_AT, "_values", "_kind", "_is_corrected", "_repeats", "_start", "_was")
+    return changed.select("*", "_values.*").drop(*working)
+
+
+def assign_surrogates(versions: DataFrame, surrogate: str, tie_break: Sequence[str], highest_used: int) -> DataFrame:
+    """Give the versions opened by `splice_polls` consecutive keys after `highest_used`.
+
+    Keys go by start time, then to changed records before new ones, then by `tie_break`. Since time
+    comes first, polls that come in order get the same however they are batched. Stored versions keep their key.
+    """
+    order = [F.isnotnull(surrogate), SCD_START, IS_FIRST_VERSION, *tie_break]
+    numbered = number_rows(versions, order, "_number", start=highest_used + 1)
+    return numbered.withColumn(surrogate, F.coalesce(surrogate, "_number")).drop("_number")

@@ -8,23 +8,25 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import join_records
-from wardhouse.operators.polls import POLLED_AT, SCD_ACTIVE, SCD_END, SCD_START, assign_surrogates, version_polls
-from wardhouse.operators.splicing import REPLACEMENT_START, splice_polls
+from wardhouse.operators.polls import POLLED_AT, SCD_ACTIVE, SCD_END, SCD_START
+from wardhouse.operators.splicing import REPLACEMENT_START, assign_surrogates, splice_polls
 from wardhouse.plans.parallel import side_by_side
 from wardhouse.plans.tables import STAGING, Table
 from wardhouse.plans.warehouse import LoadCounts, Warehouse
 from wardhouse.storage.folders import materialized, spooled
 
-VERSION_COLUMNS = f"{SCD_START} timestamp_ntz, {SCD_END} timestamp_ntz, {SCD_ACTIVE} int"
-SPLICED_VERSION_COLUMNS = f"{VERSION_COLUMNS}, {REPLACEMENT_START} timestamp_ntz"
+VERSION_COLUMNS = f"""{SCD_START} timestamp_ntz, {SCD_END} timestamp_ntz, {SCD_ACTIVE} int,
+    {REPLACEMENT_START} timestamp_ntz"""
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A table of versions, and the rules by which polls of a record open them.
+    """A table of versions, which do not depend on the order in which a record's polls are delivered.
 
     A change in a `tracked` column, by default any, opens a version. If there is a `surrogate`
     column, versions that start together are numbered in `surrogate_order`, by default the record key.
+    A version that a late poll makes needless stays in the table under its surrogate, which facts may
+    carry, and names the version that replaces it.
     """
 
     table: Table
@@ -33,48 +35,6 @@ class Dimension:
     surrogate: str | None = None
     surrogate_order: tuple[str, ...] | None = None
 
-    def load(self, warehouse: Warehouse, polls: DataFrame, *, replayed: bool = False) -> LoadCounts:
-        """Merge polls into the stored dimension, closing old versions and opening new ones in one write.
-
-        Polls older than the active version are reported, unless whole histories are `replayed` on purpose.
-        """
-        if replayed:
-            stored = warehouse.read_for(self.table, polls, self.record_key)
-        else:
-            stored = warehouse.read_for_polls(self.table, polls, F.col(SCD_START), self.record_key)
-        return self._write(warehouse, version_polls(stored, polls, self.record_key, self.tracked))
-
-    def versions(self, warehouse: Warehouse, near: DataFrame | None = None) -> DataFrame:
-        """The versions of all records, or only of those that the few rows `near` them name."""
-        if near is None:
-            return warehouse.rows(self.table)
-        wanted = materialized(near.select(*self.record_key).distinct())
-        return warehouse.read_for(self.table, wanted, self.record_key).select(*self.table.schema.names)
-
-    def active(self, warehouse: Warehouse) -> DataFrame:
-        """The current version of every record."""
-        return self.versions(warehouse).where(F.col(SCD_ACTIVE) == 1)
-
-    def changed_by(self, warehouse: Warehouse, polls: DataFrame) -> DataFrame:
-        """The keys of the records of which some loaded polls opened a version."""
-        starts = self.versions(warehouse, polls).select(*self.record_key, F.col(SCD_START).alias(POLLED_AT))
-        return join_records(starts, polls.select(*starts.columns).distinct(), starts.columns, "inner").drop(POLLED_AT)
-
-    def _write(self, warehouse: Warehouse, versions: DataFrame) -> LoadCounts:
-        if self.surrogate:
-            highest = warehouse.highest(self.table, self.surrogate)
-            versions = assign_surrogates(versions, self.surrogate, self.surrogate_order or self.record_key, highest)
-        return warehouse.apply(self.table, versions)
-
-
-@dataclass(frozen=True)
-class SplicedDimension(Dimension):
-    """A dimension whose versions do not depend on the order in which polls are delivered.
-
-    It holds no columns but the tracked ones. A version that a late poll makes needless stays in the table
-    under its surrogate, which facts may carry, and names the version that replaces it.
-    """
-
     @cached_property
     def sightings(self) -> Table:
         """When each record was polled. An unchanged poll opens no version, but may have to after a late one."""
@@ -82,27 +42,50 @@ class SplicedDimension(Dimension):
         columns, name = f"{key}, {POLLED_AT} timestamp_ntz", f"{self.table.name}_sightings"
         return Table(name, columns, layer=STAGING, stamped=False, clustered_by=self.record_key)
 
-    def load(self, warehouse: Warehouse, polls: DataFrame, *, replayed: bool = False) -> LoadCounts:
-        """Splice polls of any age, `replayed` or not, into the histories of just their records, in one write.
+    def load(self, warehouse: Warehouse, polls: DataFrame) -> LoadCounts:
+        """Splice polls of any age into the histories of just their records, closing and opening versions in one write.
 
         The sightings take a write of their own; a load that stops between the two has only to be repeated.
         """
         key, sighting = self.record_key, self.sightings.schema.names
-        polls = polls.select(*sighting, *self.tracked) if self.tracked else polls
         seen = polls.select(*sighting).distinct()
         if not warehouse.has(self.table):
-            versions = splice_polls(warehouse.read(self.table), seen.limit(0), polls, key)
-            writes = [partial(self._write, warehouse, versions), partial(warehouse.replace, self.sightings, seen)]
-            return side_by_side(warehouse.spark, call, writes)[0]
+            first = partial(self._write, warehouse, warehouse.read(self.table), seen.limit(0), polls)
+            return side_by_side(warehouse.spark, call, [first, partial(warehouse.replace, self.sightings, seen)])[0]
         observed = Observation()
         with spooled(seen.observe(observed, F.min(POLLED_AT).cast("string").alias("oldest"))) as seen:
             oldest = F.lit(observed.get["oldest"]).cast("timestamp_ntz")
             earlier = warehouse.read_for(self.sightings, seen, key).where(F.col(POLLED_AT) >= oldest)
-            stored = warehouse.read_for(self.table, seen, key)
-            counts = self._write(warehouse, splice_polls(stored, earlier, polls, key))
+            counts = self._write(warehouse, warehouse.read_for(self.table, seen, key), earlier, polls)
             warehouse.append(self.sightings, join_records(seen, earlier, sighting, "left_anti"))
         return counts
 
+    def restate(self, warehouse: Warehouse, polls: DataFrame) -> LoadCounts:
+        """Bring some records' versions in line with their whole histories, which were derived anew as `polls`."""
+        return self._write(warehouse, warehouse.read_for(self.table, polls, self.record_key), None, polls)
+
     def versions(self, warehouse: Warehouse, near: DataFrame | None = None) -> DataFrame:
         """The versions that are not superseded, of all records or of those that the few rows `near` them name."""
-        return super().versions(warehouse, near).where(F.isnull(REPLACEMENT_START)).drop(REPLACEMENT_START)
+        if near is None:
+            stored = warehouse.read(self.table)
+        else:
+            wanted = materialized(near.select(*self.record_key).distinct())
+            stored = warehouse.read_for(self.table, wanted, self.record_key)
+        return stored.select(*self.table.schema.names).where(F.isnull(REPLACEMENT_START)).drop(REPLACEMENT_START)
+
+    def active(self, warehouse: Warehouse) -> DataFrame:
+        """The current version of every record."""
+        return self.versions(warehouse).where(F.col(SCD_ACTIVE) == 1)
+
+    def changed_by(self, warehouse: Warehouse, polls: DataFrame) -> DataFrame:
+        """The keys of the records of which some loaded polls opened a version."""
+        starts = self.versions(warehouse, polls).select(*self.record_key, F.col(SCD_START).alias(POLLED_AT))
+        return join_records(starts, polls.select(*starts.columns).distinct(), starts.columns, "inner").drop(POLLED_AT)
+
+    def _write(self, warehouse: Warehouse, stored: DataFrame, seen: DataFrame | None, polls: DataFrame) -> LoadCounts:
+        carried = [name for name in polls.columns if name in (POLLED_AT, *self.table.schema.names)]
+        versions = splice_polls(stored, seen, polls.select(*carried), self.record_key, self.tracked)
+        if self.surrogate:
+            highest = warehouse.highest(self.table, self.surrogate)
+            versions = assign_surrogates(versions, self.surrogate, self.surrogate_order or self.record_key, highest)
+        return warehouse.apply(self.table, versions)

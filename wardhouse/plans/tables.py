@@ -17,6 +17,9 @@ QUARANTINE = "quarantine"
 STATE = "state"
 PROGRESS = "progress"
 
+# For tables that are mostly looked up by small batches, whose files may be far smaller than is best for a scan.
+SMALL_FILE_ROWS = 2_048
+
 # Why a staged row is not published; null if it is.
 HELD_BACK = "held_back"
 
@@ -45,8 +48,8 @@ class Table:
     A `restated` table is loaded by `Warehouse.restate` alone, which can withdraw rows.
 
     Unless it is partitioned, a table's files hold ranges of its key, or of the columns that it is
-    `clustered_by`, whose values must never change for a key. Lookups by those open few files; for a table
-    that is mostly looked up, `least_file_rows` makes them smaller. A `counter` column counts from 1.
+    `clustered_by`, whose values must never change for a key. Lookups by those open few files, and
+    `least_file_rows` can make them smaller. A `counter` column counts from 1.
     """
 
     name: str

@@ -8,7 +8,7 @@ from wardhouse.marts.fees.splits import has_employee, residual_fees
 from wardhouse.operators.polls import POLLED_AT
 from wardhouse.operators.ranking import first_per_key
 from wardhouse.plans.settings import DEFAULTS, Settings
-from wardhouse.plans.tables import Table
+from wardhouse.plans.tables import SMALL_FILE_ROWS, Table
 from wardhouse.sources.schemas import CATALOG_OBJECTS, SERVICE_ORDERS
 from wardhouse.streaming.arrivals import CATCH_UP, Arrivals
 
@@ -17,6 +17,7 @@ LIVE_FEES = Table(
     """order_id string, role_no int, employee_id bigint, list_tariff decimal(15,2), clinician_fee decimal(30,2),
     facility_fee decimal(30,2), paid string, polled_at timestamp_ntz""",
     key=ROLE_KEY,
+    least_file_rows=SMALL_FILE_ROWS,
 )
 ORDER_VERSIONS = Table(
     "order_change_log",
@@ -24,6 +25,7 @@ ORDER_VERSIONS = Table(
     tariff decimal(15,2)""",
     key=("order_id", "updated_at"),
     null_in_key=True,
+    least_file_rows=SMALL_FILE_ROWS,
 )
 
 
@@ -54,7 +56,8 @@ def stream_poll_dedup(
     """Turn overlapping order polls into a change log that has the first delivery of each version.
 
     A version can be delivered again after any length of time, which no watermark could allow for.
-    So the log itself is the memory of what was passed on, and the stream keeps no state.
+    So the log itself is the memory of what was passed on, and the stream keeps no state. A batch
+    opens only the log's files whose range of order ids it reaches.
     """
     source, warehouse = settings.open(spark, source_dir)
 

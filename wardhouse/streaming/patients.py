@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.marts.patients.repair import CONTACT_COLUMNS, CONTACT_DETAILS
 from wardhouse.operators.polls import POLLED_AT, SCD_ACTIVE, SCD_END, SCD_START
-from wardhouse.plans.dimensions import SPLICED_VERSION_COLUMNS, SplicedDimension
+from wardhouse.plans.dimensions import VERSION_COLUMNS, Dimension
 from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table
 from wardhouse.sources.schemas import PATIENT_RECORDS
 from wardhouse.streaming.arrivals import CATCH_UP, Arrivals
 
-CONTACT_HISTORY = SplicedDimension(
+CONTACT_HISTORY = Dimension(
     Table(
         "patient_contact_history",
-        f"patient_id bigint, {CONTACT_COLUMNS}, {SPLICED_VERSION_COLUMNS}",
+        f"patient_id bigint, {CONTACT_COLUMNS}, {VERSION_COLUMNS}",
         key=("patient_id", SCD_START),
     ),
     record_key=PATIENT_RECORDS.key,
