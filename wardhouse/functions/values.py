@@ -70,3 +70,9 @@ def code_label(code: ColumnOrName, labels: Mapping[str, str | int]) -> Column:
     """The label of a code in a short fixed list; null for any other code."""
     pairs = [F.lit(item) for pair in labels.items() for item in pair]
     return F.try_element_at(F.create_map(*pairs), code)
+
+
+def is_listed(column: str, texts: Iterable[str]) -> Column:
+    """Whether a column holds one of some texts. Unlike `isin`, this hands thousands to Spark in a single call."""
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"{column} IN ({literals})" if literals else "false")

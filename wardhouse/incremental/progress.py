@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.times import moment
-from wardhouse.functions.values import holds
+from wardhouse.functions.values import holds, is_listed
 from wardhouse.operators.sets import union_all
 from wardhouse.plans.tables import PROGRESS, Table
 from wardhouse.plans.warehouse import Warehouse
@@ -74,7 +74,7 @@ class Backlog:
         by_mark = defaultdict(list)
         for file in self._waiting.to_pylist():
             by_mark[file[TAKEN_UNTIL]].append(file["path"])
-        parts = [rows.where(F.col(_PATH).isin(paths) & beyond(mark)) for mark, paths in by_mark.items()]
+        parts = [rows.where(is_listed(_PATH, paths) & beyond(mark)) for mark, paths in by_mark.items()]
         return parts or [rows.where(F.lit(False))]
 
     def marks(self) -> DataFrame:
@@ -84,7 +84,7 @@ class Backlog:
             return files.withColumn(TAKEN_UNTIL, F.lit(None))
         later = self._delivered.where(~holds(F.expr(self._table.active_at) < moment(self._until)))
         if not self._is_whole:
-            later = later.where(F.col(_PATH).isin(self._waiting["path"].to_pylist()))
+            later = later.where(is_listed(_PATH, self._waiting["path"].to_pylist()))
         still_open = later.select(F.col(_PATH).alias("path"), moment(self._until).alias(TAKEN_UNTIL)).distinct()
         return files.drop(TAKEN_UNTIL).join(still_open, "path", "left")
 

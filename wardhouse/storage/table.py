@@ -13,20 +13,22 @@ them into a filter on file names, which Spark applies before it opens any file.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
-from itertools import compress, dropwhile, takewhile
+from itertools import dropwhile, takewhile
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wardhouse.functions.values import is_listed
 from wardhouse.operators.conform import conform, no_rows
 from wardhouse.operators.joins import join_records
 from wardhouse.operators.ranking import first_per_key
+from wardhouse.operators.sets import union_all
 from wardhouse.storage.folders import NewFolder, create_marker, matching_paths, read_marker, write_files
 from wardhouse.storage.key_ranges import FILE_NAME, KeyOrder, KeyRange, file_count
 
@@ -126,7 +128,7 @@ class StoredTable:
         loads = self.loads()
         if written_since is not None:
             loads = list(dropwhile(lambda load: load.run_time < written_since.replace(microsecond=0), loads))
-        return self._newest(loads)
+        return self._newest(loads, {})
 
     def is_large(self) -> bool:
         """Whether the table has so many rows that finding out which files to open is cheaper than reading all."""
@@ -138,10 +140,9 @@ class StoredTable:
         If those include the first column that the table is clustered by, only files that may hold such rows
         are opened. If Spark knows `wanted` to be small, it drops the other rows without a shuffle.
         """
-        loads, files = self.loads(), None
         order = self._order.within(wanted.columns)
-        if order.fields and self.is_large():
-            loads, files = self._reached(order, wanted)
+        files = self._reached(order, wanted) if order.fields and self.is_large() else {}
+        loads = [load for load in self.loads() if files.get(load, True)]
         return join_records(self._newest(loads, files), wanted, wanted.columns, "left_semi", null_safe=null_safe)
 
     def highest(self, counter: str) -> int:
@@ -188,29 +189,29 @@ class StoredTable:
     def _summary(self, load: Load) -> dict[str, Any]:
         return json.loads(read_marker(self.spark, f"{load.folder}/{_SUMMARY}") or "{}")
 
-    def _reached(self, order: KeyOrder, wanted: DataFrame) -> tuple[list[Load], Column | None]:
-        """The loads that may hold wanted rows, and a condition that rules out their other files."""
+    def _reached(self, order: KeyOrder, wanted: DataFrame) -> dict[Load, list[str]]:
+        """For each load that need not be read whole, the files that may hold wanted rows."""
         noted = [
             (load, KeyRange(*entry))
             for load in self.loads()
             if (summary := self._summary(load)).get("clustered_by") == list(self.clustered_by)
             for entry in summary["ranges"]
         ]
-        if not noted:
-            return self.loads(), None
-        owners, ranges = zip(*noted)
-        reached = order.reached(ranges, wanted)
-        missed = set(owners) - set(compress(owners, reached))
-        closed = [span.file for (load, span), hit in zip(noted, reached) if not hit and load not in missed]
-        names = ", ".join(f"'{file}'" for file in closed)
-        files = F.expr(f"{FILE_NAME} NOT IN ({names})") if closed else None
-        return [load for load in self.loads() if load not in missed], files
-
-    def _newest(self, loads: list[Load], files: Column | None = None) -> DataFrame:
-        """Each key's last row in some loads, or in some of their `files`."""
+        files = {load: [] for load, _ in noted}
+        for (load, span), hit in zip(noted, order.reached([span for _, span in noted], wanted) if noted else ()):
+            if hit:
+                files[load].append(span.file)
+        return {load: names for load, names in files.items() if None not in names}
+
+    def _newest(self, loads: list[Load], files: Mapping[Load, list[str]]) -> DataFrame:
+        """Each key's last row in some loads, of which those in `files` are read only in part."""
 
         def scan(some: list[Load]) -> DataFrame:
-            return self.scan(some) if files is None else self.scan(some).where(files)
+            whole, cut = [load for load in some if load not in files], [load for load in some if load in files]
+            if not cut:
+                return self.scan(whole)
+            part = self.scan(cut).where(is_listed(FILE_NAME, (name for load in cut for name in files[load])))
+            return union_all([part, self.scan(whole)]) if whole else part
 
         base = loads[:1] + list(takewhile(lambda load: load.kind != UPSERT, loads[1:]))
         later = loads[len(base) :]
@@ -245,7 +246,7 @@ class StoredTable:
         self._history.append(Load.of_marker(marker))
         if not merged_from and (due := _due_for_merging(self.loads())):
             kind = FULL if due == self.loads() else UPSERT if any(load.kind == UPSERT for load in due) else APPEND
-            self._write(self._newest(due), kind, run_time, due[0].number)
+            self._write(self._newest(due, {}), kind, run_time, due[0].number)
         return written
 
     def _write_observed(self, rows: DataFrame, folder: str) -> tuple[int, dict[str, Any]]:
