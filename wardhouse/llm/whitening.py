@@ -108,7 +108,8 @@ def whiten(vectors: DataFrame, model: Whitening, column: str = "embedding", outp
 
     bound_batches(vectors.sparkSession)
     usable = F.when(_fits(_as_doubles(column), model.dimensions), _as_doubles(column))
-    return vectors.withColumn(output, F.arrow_udf(on_batch, "array<double>")(usable))
+    # Declared so only to keep the optimizer from copying the call into a later filter and running it twice.
+    return vectors.withColumn(output, F.arrow_udf(on_batch, "array<double>").asNondeterministic()(usable))
 
 
 def identity_error(vectors: DataFrame, model: Whitening, column: str = "embedding") -> float:
