@@ -11,7 +11,14 @@ from tests.llm.made_up import frame, prose, with_clashes
 from tests.llm.other_sites import OTHER_SITES
 from wardhouse.llm.dom import Forest
 from wardhouse.llm.frames import read_table
-from wardhouse.llm.html_extraction import consistent_choice, extract_main_text, fit_extractor, layout_examples
+from wardhouse.llm.html_extraction import (
+    consistent_choice,
+    extract_main_text,
+    fit_extractor,
+    layout_examples,
+    load_extractor,
+    save_extractor,
+)
 from wardhouse.llm.page_layouts import annotated_page
 
 PAGES = "page_id long, html string"
@@ -36,8 +43,9 @@ HAND_WRITTEN = {
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    return fit_extractor(layout_examples(spark))
+def model(spark, tmp_path_factory):
+    save_extractor(spark, fit_extractor(layout_examples(spark)), path := f"{tmp_path_factory.mktemp('model')}/trees")
+    return load_extractor(spark, path)
 
 
 def extracted(spark, model, pages):

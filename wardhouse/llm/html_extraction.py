@@ -3,6 +3,7 @@
 from itertools import compress, pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,18 @@ def fit_extractor(annotated: DataFrame, max_nodes: int = 60_000) -> BoostedTrees
     return BoostedTrees.fit(features.T.copy(), np.array([row.main for row in sample]))
 
 
+def save_extractor(spark: SparkSession, model: BoostedTrees, path: str) -> None:
+    """Write a model to a new folder, as a Parquet table with a row per tree."""
+    parts = {name: list(values) for name, values in vars(model).items()}
+    spark.createDataFrame(pa.table({"tree": np.arange(len(model.leaves)), **parts})).write.parquet(path)
+
+
+def load_extractor(spark: SparkSession, path: str) -> BoostedTrees:
+    """The model that `save_extractor` wrote."""
+    parts = spark.read.parquet(path).toArrow().sort_by("tree").drop_columns("tree")
+    return BoostedTrees(**{name: np.array(values) for name, values in parts.to_pydict().items()})
+
+
 def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     """Add the main `text` of each page's whole `html`, and its length in code points, `n_chars`.
 
