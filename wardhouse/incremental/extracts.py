@@ -16,7 +16,7 @@ from wardhouse.plans.tables import Table
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.extracts import Extracts, Followed
 from wardhouse.sources.schemas import Changes, SourceTable
-from wardhouse.storage.folders import scratch_scope
+from wardhouse.storage.folders import materialized, scratch_scope
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -92,15 +92,20 @@ class IncrementalExtracts(MarkedExtracts):
     def recent(
         self, table: SourceTable, whole_groups: Sequence[str] = (), following: Sequence[Followed] = ()
     ) -> DataFrame:
-        """The records in the window and those that it concerns, in their latest state even after a late poll."""
+        """The records in the window and those that it concerns, in their latest state even after a late poll.
+
+        They are written out, so that the store is read once however many lookups start from them.
+        """
         if not table.is_stored:
             return super().recent(table, whole_groups, following)
         window, concerned = self._window(table), self._concerned(table, following)
         if whole_groups:
-            return self.store(table).fetch(union_all([window, *concerned]), whole_groups).drop(VERSIONS)
+            return materialized(self.store(table).fetch(union_all([window, *concerned]), whole_groups).drop(VERSIONS))
+        if not table.is_polled and not concerned:
+            return window
         own = self.store(table).fetch(window) if table.is_polled else window
         records = union_all([own, *concerned]).drop(VERSIONS)
-        return records.dropDuplicates(list(table.key)) if concerned else records
+        return materialized(records.dropDuplicates(list(table.key)) if concerned else records)
 
     def current(self, table: SourceTable, near: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
         """All records in their latest state, or only those `linked_to` the rows that will look them up."""

@@ -158,7 +158,9 @@ class RecordStore:
     def _changes(self, batch: DataFrame, known: DataFrame) -> DataFrame:
         key = self.table.key
         if not self.extract.is_polled:
-            return detect_changes(batch, known, key, null_in_key=self.table.null_in_key)
+            # An event never changes, so only its key has to be read.
+            compare = key if self.extract.events else None
+            return detect_changes(batch, known, key, compare=compare, null_in_key=self.table.null_in_key)
         new, old = F.col(_LATEST), F.col(_STORED)
 
         def entries(record: Column) -> Column:
