@@ -10,7 +10,8 @@ import pytest
 from tests.llm.made_up import bag, frame, with_clashes
 from tests.llm.test_components import smallest_reachable
 from wardhouse.llm import embedding_dedup
-from wardhouse.llm.embedding_dedup import SignTables, link_similar_vectors
+from wardhouse.llm.embedding_dedup import link_similar_vectors
+from wardhouse.llm.sign_tables import SignTables
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -80,3 +81,59 @@ def test_no_rows(spark):
 def test_the_chance_of_a_miss_does_not_grow_with_the_table(vectors):
     sized = SignTables.sized_for(vectors, 0.98, 1e-6)
     assert (1 - (1 - math.acos(0.98) / math.pi) ** sized.bits) ** sized.tables <= 1e-6
+
+
+def leaning(chance, count, mean_cosine, dimensions=128):
+    """Unrelated unit vectors that share a direction."""
+    vectors = chance.standard_normal((count, dimensions)) * math.sqrt((1 - mean_cosine) / dimensions)
+    vectors[:, 0] += math.sqrt(mean_cosine)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def turned(chance, units, cosine):
+    """A partner for each unit vector, at exactly a cosine."""
+    aside = chance.standard_normal(units.shape)
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    return cosine * units + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+
+def keys_of(tables, units, centre):
+    return tables.hash(map(np.ndarray.tobytes, units), [centre] * len(units))
+
+
+def meetings_per_key(keys):
+    """How many other vectors a vector finds in one of its buckets, on average."""
+    addresses = np.concatenate([own + (np.arange(len(own)) << 40) for own in keys])
+    sizes = np.unique(addresses, return_counts=True)[1]
+    return (sizes * (sizes - 1)).sum() / len(addresses)
+
+
+@pytest.mark.parametrize("count", [10_000, 40_000])
+def test_buckets_stay_small_for_vectors_that_share_a_direction(count):
+    units, tables = leaning(np.random.default_rng(6), count, 0.75), SignTables.sized_for(count, 0.98, 1e-6)
+    assert meetings_per_key(keys_of(tables, units, np.zeros(128))) > 100
+    assert meetings_per_key(keys_of(tables, units, tables.centre(units.mean(axis=0), count))) < 2
+
+
+@pytest.mark.parametrize("mean_cosine", [0.0, 0.75, 0.95, 1.0])
+def test_the_chance_of_a_miss_is_bounded_however_near_the_centre_a_pair_lies(mean_cosine):
+    chance, tables = np.random.default_rng(7), SignTables(16, 0.98, 1e-6)
+    centre = tables.centre(leaning(chance, 1000, 0.75).mean(axis=0), 10**6)
+    units = leaning(chance, 300, mean_cosine)
+    partners = turned(chance, units, 0.98)
+    for first, second, own, other in zip(
+        units - centre, partners - centre, keys_of(tables, units, centre), keys_of(tables, partners, centre)
+    ):
+        shared = min(len(own), len(other))
+        angle = math.acos(first @ second / np.linalg.norm(first) / np.linalg.norm(second))
+        assert (1 - (1 - angle / math.pi) ** tables.bits) ** shared <= 1e-6
+        assert (own[:shared] == other[:shared]).any()
+
+
+def test_vectors_that_share_a_direction_equal_brute_force_with_few_comparisons(spark, tile_rows):
+    chance = np.random.default_rng(8)
+    units = np.vstack([leaning(chance, 5, 0.99), leaning(chance, 1200, 0.75)])
+    vectors = np.vstack([units, turned(chance, units[:60], 0.9801), turned(chance, units[60:90], 0.9799)])
+    labels, sent = [0] * len(vectors), tile_rows(embedding_dedup)
+    assert bag(link_similar_vectors(numbered(spark, vectors, labels))) == all_pairs(vectors, labels)[0]
+    assert sent[0] < 25 * len(vectors)

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.components import connected_components, lowest_reachable, with_component_id
 from wardhouse.llm.frames import attach, materialized, with_fields, working_tables
+from wardhouse.llm.sign_tables import SignTables
 from wardhouse.llm.tasks import per_batch, per_row
 from wardhouse.llm.tiles import Member, compare_tiles, tiled
 from wardhouse.operators.joins import lookup
@@ -19,38 +19,8 @@ from wardhouse.operators.joins import lookup
 _CROWDED_SHARE = 1 / 8
 # Far more than rounding can move a cosine in double precision.
 _ROUNDING_MARGIN = 1e-9
-
-
-@dataclass(frozen=True)
-class SignTables:
-    """Hash tables whose keys are the sides of `bits` random hyperplanes that a vector lies on."""
-
-    tables: int
-    bits: int
-    seed: int = 0
-
-    @classmethod
-    def sized_for(cls, vectors: int, threshold: float, miss_chance: float) -> "SignTables":
-        """Enough bits to keep unrelated vectors apart, and enough tables to find a pair at the threshold."""
-        bits = max(16, vectors.bit_length() + 2)
-        collision = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(math.ceil(math.log(miss_chance) / math.log1p(-collision)), bits)
-
-    def hash(self, vectors: np.ndarray) -> list[tuple[bytes, np.ndarray]]:
-        """Each vector scaled to length one, with its key in every table."""
-        planes = {
-            size: np.random.default_rng(self.seed).standard_normal((self.tables * self.bits, size))
-            for size in set(map(len, vectors))
-        }
-        bit_values = 1 << np.arange(self.bits)
-        hashed = []
-        for vector in vectors:
-            # Scaling by the largest component first keeps the squares from overflowing.
-            unit = vector / np.abs(vector).max()
-            unit /= math.sqrt(unit @ unit)
-            sides = (planes[len(unit)] @ unit > 0).reshape(self.tables, self.bits)
-            hashed.append((unit.tobytes(), sides @ bit_values))
-        return hashed
+# Only vectors that agree in these are compared.
+_KIND = ["label", "length"]
 
 
 def link_similar_vectors(
@@ -62,6 +32,7 @@ def link_similar_vectors(
     smallest id reachable) and `kept` (it is that id). Every link is checked in double precision. A pair
     right at the threshold is overlooked with `miss_chance` at any table size, closer pairs less often.
     A large group of near copies is compared once instead of in every table, and its tight core in linear work.
+    Where a label's vectors share a direction, its hyperplanes are moved towards their mean.
 
     A vector that is null, empty or zero, holds a null or non-finite number, or has no label links with
     nothing, nor do vectors of different lengths link. Copies, repeated rows included, link with each
@@ -84,7 +55,7 @@ def link_similar_vectors(
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    nodes = materialized(with_fields(distinct, per_batch(tables.hash, "unit binary, keys array<long>")("embedding")))
+    nodes = _hashed(distinct, tables)
     links = _verified_links(nodes, threshold, block_vectors)
 
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -98,6 +69,36 @@ def link_similar_vectors(
     )
 
 
+def _hashed(distinct: DataFrame, tables: SignTables) -> DataFrame:
+    """Add each vector's `length`, its `unit` vector and its `keys`.
+
+    A label's mean takes one vector per cell, so that a large group of near copies does not pull it its way.
+    """
+    with working_tables() as written:
+        measured = distinct.withColumn("length", F.size("embedding"))
+        placed = written(with_fields(measured, per_batch(tables.place, "unit binary, cell long")("embedding")))
+        cells = placed.groupBy(*_KIND, "cell").agg(F.min("unit").alias("unit"), F.count("*").alias("rows"))
+        means = _means(cells.withColumn("unit", _entries("unit")), _KIND, F.sum("rows"))
+        centres = written(means.select(*_KIND, per_row(tables.centre, "array<double>")("mean", "rows").alias("centre")))
+        keys = per_batch(tables.hash, "array<long>")("unit", "centre")
+        return materialized(lookup(placed, centres, _KIND).withColumn("keys", keys).drop("cell", "centre"))
+
+
+def _entries(unit: str) -> Column:
+    return per_row(np.frombuffer, "array<double>")(unit)
+
+
+def _means(vectors: DataFrame, by: list[str], rows: Column) -> DataFrame:
+    """The `mean` of each group's `unit` vectors, summed axis by axis before the shuffle, and its number of `rows`."""
+    return (
+        vectors.select("*", F.posexplode("unit").alias("axis", "value"))
+        .groupBy(*by, "axis")
+        .agg(F.avg("value").alias("mean"), rows.alias("rows"))
+        .groupBy(*by, "rows")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("mean"))
+    )
+
+
 def _verified_links(nodes: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
     """Rows that each give a `node` some of its `n_links`, and an `other` node that it reaches.
 
@@ -126,9 +127,8 @@ def _verified_links(nodes: DataFrame, threshold: float, block_vectors: int) -> D
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """Each `node` of each `bucket` whose `size` is two or more. A bucket is named by its table and lowest node."""
-    keys = F.posexplode("keys").alias("table", "key")
-    hashed = nodes.select("node", "label", F.size("embedding").alias("length"), keys)
-    address = ["key", "table", "label", "length"]
+    hashed = nodes.select("node", *_KIND, F.posexplode("keys").alias("table", "key"))
+    address = ["key", "table", *_KIND]
     buckets = hashed.groupBy(*address).agg(F.struct("table", F.min("node").alias("lowest")), F.count("*"))
     shared = buckets.toDF(*address, "bucket", "size").where(F.col("size") > 1)
     return lookup(hashed, shared, address, required=True).select("bucket", "node", "size")
@@ -144,17 +144,11 @@ def _residents(crowds: DataFrame, nodes: DataFrame, threshold: float) -> DataFra
         crowds.groupBy("node")
         .agg((-1 - F.min("bucket.lowest")).alias("home"))
         .join(nodes.select("node", "copies", "unit"), "node")
-        .withColumn("unit", per_row(np.frombuffer, "array<double>")("unit"))
-    )
-    centres = (
-        residents.select("home", F.posexplode("unit").alias("axis", "value"))
-        .groupBy("home", "axis")
-        .agg(F.sum("value").alias("total"))
-        .groupBy("home")
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "total")))["total"].alias("centre"))
+        .withColumn("unit", _entries("unit"))
     )
+    centres = _means(residents, ["home"], F.count("*"))
     core_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
-    in_core = (_dot("unit", "centre") > core_cosine * F.sqrt(_dot("centre", "centre"))).alias("in_core")
+    in_core = (_dot("unit", "mean") > core_cosine * F.sqrt(_dot("mean", "mean"))).alias("in_core")
     return lookup(residents, centres, ["home"], required=True).select("node", "copies", "home", in_core)
 
 
