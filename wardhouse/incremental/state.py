@@ -89,7 +89,7 @@ class RecordStore:
         built = list(filter(warehouse.has, self.indexes))
         if warehouse.has(self.table) or built:
             with spooled(records) as batch:
-                known = warehouse.read_for(self.table, batch)
+                known = self._matching(batch.select(*self.table.key))
                 if built:
                     side_by_side(warehouse.spark, lambda index: self._extend(index, batch, known), built)
                 counts = warehouse.apply(self.table, self._changes(batch, known))
@@ -123,7 +123,7 @@ class RecordStore:
         """The records that are new, or changed in some watched columns, from the earliest of their `polls` on."""
         key = self.extract.key
         firsts = materialized(polls.groupBy(*key).agg(F.min(POLLED_AT).alias(_FIRST_NEW)))
-        polled = join_records(self.warehouse.read_for(self.table, firsts), firsts, key, "inner")
+        polled = join_records(self._matching(firsts.select(*key)), firsts, key, "inner")
         changed_at = F.array_max(_changing(F.col(VERSIONS), columns)[POLLED_AT])
         return polled.where(changed_at >= F.col(_FIRST_NEW)).drop(_FIRST_NEW)
 
@@ -137,10 +137,14 @@ class RecordStore:
             for index in self.indexes:
                 if index.clustered_by[0] in by and warehouse.has(index):
                     hits = warehouse.read_for(index, wanted, [name for name in index.clustered_by if name in by])
-                    return warehouse.read_for(self.table, materialized(hits.select(*self.table.key))), False
+                    return self._matching(materialized(hits.select(*self.table.key))), False
         if ever and not set(by) <= set(self.table.key):
             return self.records(), False
-        return warehouse.read_for(self.table, wanted, by), True
+        return self._matching(wanted), True
+
+    def _matching(self, listed: DataFrame) -> DataFrame:
+        """The records that agree with a written list of values, which has few repeats and so needs no shuffle."""
+        return self.warehouse.stored(self.table).matching(listed, self.table.null_in_key)
 
     def _summarized(self, delivered: DataFrame) -> DataFrame:
         """One row per record, in the stored form. Copies are merged before the shuffle."""
