@@ -12,7 +12,7 @@ from pathlib import Path
 
 from tests.duck import assert_matches_sql
 from tests.made_up import bag, day
-from tests.rough import FIRST_NIGHT, write_deliveries, write_rough_copy
+from tests.rough import FIRST_NIGHT, write_deliveries, write_rough_copy, write_uncorrected
 from tests.session import start_session
 from wardhouse.jobs import JOBS, cross_check_sql
 from wardhouse.marts.patients.corrections import IDENTIFIED_FACTS
@@ -23,6 +23,8 @@ from wardhouse.storage.table import FULL
 # Loads that return what their last run found rather than the table that they keep.
 REPORT_THEIR_RUN = {"changeset_export", "nightly_warehouse_run", "procedure_tariff_bridge", "repair_orphan_stays"}
 
+UNCORRECTED = "uncorrected"
+
 
 def incremental_loads(warehouse_dir: Path) -> set[Path]:
     """The loads that added or changed rows, other than the run logs' entries."""
@@ -50,7 +52,17 @@ def check_later_loads(spark, name: str, early_dir: Path, complete_dir: Path, war
     assert incremental_loads(warehouse_dir) == loads, f"the full run wrote {incremental_loads(warehouse_dir) - loads}"
 
 
-CHECKS = {"first": check_first_load, "later": check_later_loads}
+def check_corrections(spark, name: str, early_dir: Path, complete_dir: Path, warehouse_dir: Path) -> None:
+    """Between two nights nothing comes but corrected master data."""
+    job, settings = JOBS[name], Settings(str(warehouse_dir))
+    before = bag(job(spark, str(complete_dir.with_name(UNCORRECTED)), replace(settings, run_time=FIRST_NIGHT)))
+    windowed = bag(job(spark, str(complete_dir), replace(settings, only_new=True)))
+    full = bag(job(spark, str(complete_dir), settings))
+    assert windowed != before, "the corrections changed nothing"
+    assert windowed == full, f"the windowed run missed {list(full - windowed)[:2]}, and has {list(windowed - full)[:2]}"
+
+
+CHECKS = {"first": check_first_load, "later": check_later_loads, "corrected": check_corrections}
 
 
 def run_checks(selected: list[tuple[str, str]], data_dir: Path, folder: Path) -> dict[tuple[str, str], str]:
@@ -58,6 +70,7 @@ def run_checks(selected: list[tuple[str, str]], data_dir: Path, folder: Path) ->
     spark, deliveries = start_session(), (folder / "early", folder / "complete")
     write_rough_copy(data_dir / "sf0.01", folder)
     write_deliveries(folder, *deliveries)
+    write_uncorrected(deliveries[1], folder / UNCORRECTED)
 
     def failure(kind: str, name: str) -> str:
         (warehouse_dir := folder / f"{kind}_{name}").mkdir()

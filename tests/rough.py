@@ -6,6 +6,7 @@ Records are also polled again with new damage, and rows are delivered twice.
 
 import os
 import random
+import shutil
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -125,3 +126,19 @@ def write_deliveries(extracts_dir: Path, early_dir: Path, complete_dir: Path) ->
             pq.write_table(rows.filter(is_early), folder / "early.parquet")
             os.utime(folder / "early.parquet", (0, datetime(2024, 3, 1).timestamp()))
         pq.write_table(rows.filter(pc.invert(is_early)), folder / "late.parquet")
+
+
+def write_uncorrected(complete_dir: Path, target_dir: Path) -> None:
+    """Copy deliveries as they were before their master data was corrected: records lack, or have one wrong value."""
+    chance = random.Random(5)
+    shutil.copytree(complete_dir, target_dir)
+    for table in SOURCE_TABLES:
+        if table.active_at is None:
+            path = target_dir / f"{table.name}.parquet" / "early.parquet"
+            master = pq.read_table(path)
+            rows, wrong = master.to_pylist(), []
+            for row in chance.sample(rows, len(rows) * 4 // 5):
+                filled = [name for name, value in row.items() if value and name not in table.key]
+                spoilt = chance.sample(filled, min(len(filled), 1))
+                wrong.append(row | {name: chance.choice(rows)[name] for name in spoilt})
+            pq.write_table(pa.Table.from_pylist(wrong, master.schema), path)

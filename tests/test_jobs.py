@@ -16,6 +16,23 @@ NOT_WINDOWED = {
     "fact_stay_recheck_load",
 }
 
+FOLLOW_MASTER_DATA = [
+    "fact_clinic_queue",
+    "fact_dispense",
+    "fact_dispense_returns",
+    "fact_fee_components",
+    "fact_fee_residual",
+    "fact_lab_order",
+    "fact_order_detail",
+    "fact_pathology_order",
+    "fact_pathology_result",
+    "fact_prescription",
+    "fact_radiotherapy_form",
+    "fact_stay",
+    "fact_stay_by_duration",
+    "fact_urology_form",
+]
+
 
 @pytest.mark.parametrize("check", [("first", name) for name in STATED_IN_SQL], ids="-".join)
 def test_first_load_matches_its_sql(job_checks, check):
@@ -27,3 +44,9 @@ def test_first_load_matches_its_sql(job_checks, check):
 def test_a_full_run_changes_no_row_after_windowed_ones(job_checks, check):
     if failure := job_checks.result()[check]:
         pytest.fail(failure, pytrace=False)
+
+
+@pytest.mark.parametrize("check", [("corrected", name) for name in FOLLOW_MASTER_DATA], ids="-".join)
+def test_a_windowed_run_follows_corrected_master_data_as_a_full_run_does(job_checks, check):
+    if failure := job_checks.result()[check]:
+        pytest.fail(failure, pytrace=False)

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from wardhouse.incremental.progress import Progress
 from wardhouse.incremental.state import VERSIONS, RecordStore
+from wardhouse.operators.joins import having_key
 from wardhouse.operators.sets import union_all
 from wardhouse.plans.parallel import side_by_side
 from wardhouse.plans.tables import Table
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.extracts import Extracts, Followed
-from wardhouse.sources.schemas import Changes, SourceTable
+from wardhouse.sources.schemas import Changes, Corrections, SourceTable
 from wardhouse.storage.folders import materialized, scratch_scope
 
+_NAMED = "_named"
+
 
 @dataclass(frozen=True, kw_only=True)
 class MarkedExtracts(Extracts):
@@ -31,6 +34,16 @@ class MarkedExtracts(Extracts):
             self.progress.backlog(self, table)
         return super().rows(table)
 
+    def recent_rows(
+        self, table: SourceTable, whole_groups: Sequence[str] = (), following: Sequence[Followed] = ()
+    ) -> DataFrame:
+        """The delivered rows in the window. The master data that they follow is noted too."""
+        for corrections in _corrections(following):
+            while corrections:
+                self.progress.master(self, corrections)
+                corrections = corrections.via
+        return super().recent_rows(table, whole_groups, following)
+
 
 @dataclass(frozen=True, kw_only=True)
 class IncrementalExtracts(MarkedExtracts):
@@ -144,9 +157,31 @@ class IncrementalExtracts(MarkedExtracts):
         return self.store(changes.table).changed_by(self._window(changes.table), changes.columns)
 
     def _concerned(self, table: SourceTable, following: Sequence[Followed]) -> list[DataFrame]:
-        if following:
-            self.stores(table, *(news.table for news in following if isinstance(news, Changes)))
-        return [self.store(table).fetch(values, values.columns) for values in self._followed(following)]
+        if polled := [news.table for news in following if isinstance(news, Changes)]:
+            self.stores(table, *polled)
+        return [self.store(table).fetch(values, values.columns) for values in self._followed(table, following)]
+
+    def _followed(self, table: SourceTable, following: Sequence[Followed]) -> list[DataFrame]:
+        """Adds the keys of the records that name corrected master data. Only a correction costs a search for them."""
+        followed = super()._followed(table, following)
+        for corrections in _corrections(following):
+            followed += self._naming_corrected(table, corrections)
+        return followed
+
+    def _naming_corrected(self, table: SourceTable, corrections: Corrections) -> list[DataFrame]:
+        """The keys of a table's records that name a corrected one, as one table, or none if nothing was corrected."""
+        corrected = self._naming_corrected(corrections.table, corrections.via) if corrections.via else []
+        if (own := self.progress.master(self, corrections).corrected) is not None:
+            corrected.append(own)
+        if not corrected:
+            return []
+        records = self.store(table).records() if table.is_stored else self.rows(table)
+        names = records.select(*table.key, F.explode(F.expr(corrections.named_in)).alias(_NAMED))
+        return [having_key(names, union_all(corrected), {corrections.table.key[0]: _NAMED}).drop(_NAMED)]
+
+
+def _corrections(following: Sequence[Followed]) -> list[Corrections]:
+    return [news for news in following if isinstance(news, Corrections)]
 
 
 @contextmanager

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.times import moment
 from wardhouse.functions.values import holds, is_listed
+from wardhouse.incremental.masters import MasterCopy
 from wardhouse.operators.sets import union_all
 from wardhouse.plans.tables import PROGRESS, Table
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.extracts import Extracts
-from wardhouse.sources.schemas import SourceTable
+from wardhouse.sources.schemas import Corrections, SourceTable
 from wardhouse.storage.folders import create_marker, matching_paths
 
 # The time before which a file's rows were taken; null once all of them were.
@@ -103,6 +104,7 @@ class Progress:
     until: date | None = None
     afresh: bool = False
     _backlogs: dict[SourceTable, Backlog] = field(default_factory=dict, init=False, repr=False)
+    _masters: dict[tuple, MasterCopy] = field(default_factory=dict, init=False, repr=False)
     _lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     @classmethod
@@ -128,8 +130,18 @@ class Progress:
                 self._backlogs[table] = Backlog(source, table, marks, self.until)
             return self._backlogs[table]
 
+    def master(self, source: Extracts, follows: Corrections) -> MasterCopy:
+        """The master columns that this run follows, which are settled when the run first asks."""
+        with self._lock:
+            if (used := (follows.table, follows.columns)) not in self._masters:
+                delivered = source.delivered(follows.table)
+                self._masters[used] = MasterCopy(self.warehouse, self.consumer, follows, delivered)
+            return self._masters[used]
+
     def commit(self) -> None:
-        """Note all backlogs of this run as taken, in one write."""
+        """Note the followed master data as seen, and then all backlogs of this run as taken, in one write."""
+        for master in self._masters.values():
+            master.commit()
         taken = [backlog.marks() for backlog in self._backlogs.values() if not backlog.is_empty()]
         if taken and self.afresh:
             self.warehouse.publish(self.table, union_all(taken))

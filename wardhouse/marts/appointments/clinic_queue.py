@@ -67,7 +67,8 @@ def fact_clinic_queue(spark: SparkSession, source_dir: str, settings: Settings =
     """
     source, warehouse = settings.open(spark, source_dir)
     update_patient_dimension(source, warehouse)
-    admissions = source.recent(ADMISSIONS, following=new_patient_versions(source, warehouse))
+    units = ORG_UNITS.corrections("org_name", "parent_id", named_in="tickets.org_id")
+    admissions = source.recent(ADMISSIONS, following=[*new_patient_versions(source, warehouse), units])
     patients = patient_versions(source, warehouse, admissions).where(F.col(SCD_ACTIVE) == 1)
     tickets = clinic_tickets(admissions, patients, source.current(ORG_UNITS))
     warehouse.stage_and_publish(CLINIC_QUEUE, tickets)

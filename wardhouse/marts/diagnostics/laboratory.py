@@ -68,7 +68,10 @@ def lab_results(observations: DataFrame, requests: DataFrame) -> DataFrame:
 def fact_lab_order(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load laboratory request lines with test name, terminology code and the units involved."""
     source, warehouse = settings.open(spark, source_dir)
-    requests = source.recent(LAB_REQUESTS, following=[ADMISSIONS.changes("admitted_at"), SCREENING_CHANGES])
+    tests = CATALOG_OBJECTS.corrections("obj_name", "standard_code")
+    units = ORG_UNITS.corrections("org_name", named_in=f"array({', '.join(UNIT_ROLES.values())})")
+    news = [ADMISSIONS.changes("admitted_at"), SCREENING_CHANGES, tests, units]
+    requests = source.recent(LAB_REQUESTS, following=news)
     admissions, patients = source.current(ADMISSIONS, near=requests), source.current(PATIENT_RECORDS, near=requests)
     orders = lab_orders(requests, source.current(CATALOG_OBJECTS), admissions, source.current(ORG_UNITS))
     warehouse.stage_and_publish(LAB_ORDERS, screen_patients(orders, patients, "medical_no", numbered=True))

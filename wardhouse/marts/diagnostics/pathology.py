@@ -104,7 +104,8 @@ def fact_pathology_order(spark: SparkSession, source_dir: str, settings: Setting
     """
     source, warehouse = settings.open(spark, source_dir)
     rebilled = source.touched(SERVICE_ORDERS, ENCOUNTER, [source.touched(BILLING_TRANSACTIONS, ["billing_id"])])
-    lines = source.recent(LAB_REQUESTS, whole_groups=_REQUEST, following=[rebilled])
+    twins = CATALOG_OBJECTS.corrections("ehr_obj_id")
+    lines = source.recent(LAB_REQUESTS, whole_groups=_REQUEST, following=[rebilled, twins])
     with spooled(approved_requests(lines, source.current(CATALOG_OBJECTS))) as requests:
         orders = source.current(SERVICE_ORDERS, near=requests, by=ENCOUNTER)
         transactions = source.current(BILLING_TRANSACTIONS, near=orders, by=["billing_id"])

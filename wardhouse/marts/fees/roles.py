@@ -98,5 +98,7 @@ def fact_order_role(spark: SparkSession, source_dir: str, settings: Settings = D
 def fact_order_detail(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage every role of an EHR order, whether or not its clinician is known, with the facility's fee."""
     source, warehouse = settings.open(spark, source_dir)
-    warehouse.merge(ORDER_DETAILS, order_details(source.recent(SERVICE_ORDERS), source.current(CATALOG_OBJECTS)))
+    role_names = CATALOG_OBJECTS.corrections("obj_name", named_in="order_roles.role_obj_id")
+    orders = source.recent(SERVICE_ORDERS, following=[role_names])
+    warehouse.merge(ORDER_DETAILS, order_details(orders, source.current(CATALOG_OBJECTS)))
     return warehouse.rows(ORDER_DETAILS)

@@ -51,6 +51,10 @@ NON_CLINICIAN_ROLE = "42386"
 # EHR statuses that fee reports fold into the two that they know.
 FOLDED_STATUSES = {"new": "normal", "cancelled": "nullified"}
 
+# The employees that an order may name. A few too many only have the order derived again.
+_HIS_CLINICIANS = "order_roles.employee_id"
+_EHR_CLINICIANS = "transform(order_roles.performer, performer -> try_cast(split_part(performer, '.', 2) AS bigint))"
+
 
 def has_employee(role: Column) -> Column:
     """Whether somebody filled a HIS role."""
@@ -104,8 +108,13 @@ def component_fees(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _orders_created(source: Extracts, days: DayRange | None) -> DataFrame:
-    return source.current_where(SERVICE_ORDERS, days.covers("created_at")) if days else source.recent(SERVICE_ORDERS)
+def _orders_created(source: Extracts, days: DayRange | None, clinicians: str) -> DataFrame:
+    """The orders of some days, or else the recent ones and those whose service, unit or clinicians were corrected."""
+    if days:
+        return source.current_where(SERVICE_ORDERS, days.covers("created_at"))
+    units = ORG_UNITS.corrections("org_name")
+    staff = STAFF.corrections("employee_name", "org_id", named_in=clinicians, via=units)
+    return source.recent(SERVICE_ORDERS, following=[CATALOG_OBJECTS.corrections("obj_name", "prices"), units, staff])
 
 
 def _described(fees: DataFrame, source: Extracts, *, known_clinicians_only: bool) -> DataFrame:
@@ -132,7 +141,7 @@ def fact_fee_residual(
     Takes the orders created on `days`, by default all. Returns the table's HIS rows.
     """
     source, warehouse = settings.open(spark, source_dir)
-    fees = residual_fees(_orders_created(source, days), source.current(CATALOG_OBJECTS))
+    fees = residual_fees(_orders_created(source, days, _HIS_CLINICIANS), source.current(CATALOG_OBJECTS))
     warehouse.merge(FEES, _described(fees, source, known_clinicians_only=False))
     return warehouse.read(FEES).where(~is_ehr_order()).select(*_RESIDUAL_REPORT)
 
@@ -146,6 +155,6 @@ def fact_fee_components(
     Takes the orders created on `days`, by default all. Returns the table's EHR rows.
     """
     source, warehouse = settings.open(spark, source_dir)
-    fees = component_fees(_orders_created(source, days), source.current(CATALOG_OBJECTS))
+    fees = component_fees(_orders_created(source, days, _EHR_CLINICIANS), source.current(CATALOG_OBJECTS))
     warehouse.merge(FEES, _described(fees, source, known_clinicians_only=True))
     return warehouse.read(FEES).where(is_ehr_order()).select(*_COMPONENTS_REPORT)

@@ -7,7 +7,7 @@ from wardhouse.functions.values import holds
 from wardhouse.marts.patients.screening import SCREENING_CHANGES
 from wardhouse.operators.ranking import first_per_key
 from wardhouse.sources.extracts import Extracts
-from wardhouse.sources.schemas import ENCOUNTER, OBSERVATIONS
+from wardhouse.sources.schemas import CATALOG_OBJECTS, ENCOUNTER, OBSERVATIONS
 
 ANSWER_KEY = ("order_ref", "obj_id")
 
@@ -30,7 +30,12 @@ def corrected_answers(observations: DataFrame, *panels: int) -> DataFrame:
     return first_per_key(answers, ANSWER_KEY, [F.desc("obs_id")]).select(*ANSWER_KEY, *ENCOUNTER, "is_long", "value")
 
 
-def recent_answers(source: Extracts, panel: int) -> DataFrame:
-    """The `corrected_answers` that were given or corrected in the look-back window, or whose patient changed."""
-    observations = source.recent_rows(OBSERVATIONS, whole_groups=ANSWER_KEY, following=[SCREENING_CHANGES])
+def recent_answers(source: Extracts, panel: int, *decoded_by: str) -> DataFrame:
+    """The `corrected_answers` that were given or corrected in the look-back window, or whose patient changed.
+
+    They include those whose question was corrected in the catalog columns that the answers are `decoded_by`.
+    """
+    asked = f"CASE WHEN panel_id = {panel} THEN array(obj_id) END"
+    questions = [CATALOG_OBJECTS.corrections(*decoded_by, named_in=asked)] if decoded_by else []
+    observations = source.recent_rows(OBSERVATIONS, whole_groups=ANSWER_KEY, following=[SCREENING_CHANGES, *questions])
     return corrected_answers(observations, panel)

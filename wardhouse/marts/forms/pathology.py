@@ -82,7 +82,7 @@ def tumour_codes(answers: DataFrame) -> DataFrame:
 def fact_pathology_result(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Decode the findings on real patients' pathology reports into readable text."""
     source, warehouse = settings.open(spark, source_dir)
-    answers = recent_answers(source, PATHOLOGY_PANEL)
+    answers = recent_answers(source, PATHOLOGY_PANEL, "option_script")
     patients = source.current(PATIENT_RECORDS, near=answers)
     findings = decode_findings(answers, source.current(CATALOG_OBJECTS))
     warehouse.stage_and_publish(PATHOLOGY_RESULTS, screen_patients(findings, patients))

@@ -83,7 +83,7 @@ def fact_radiotherapy_form(spark: SparkSession, source_dir: str, settings: Setti
     Grids that are not valid JSON go to quarantine.
     """
     source, warehouse = settings.open(spark, source_dir)
-    with spooled(recent_answers(source, RADIOTHERAPY_PANEL)) as answers:
+    with spooled(recent_answers(source, RADIOTHERAPY_PANEL, "option_script")) as answers:
         if dropped := warehouse.append(INVALID_GRIDS, invalid_grids(answers), once_per=INVALID_GRIDS.schema.names):
             log.warning("dropped %d check-up grids of invalid JSON, listed in %s", dropped, INVALID_GRIDS.location)
         rows = decode_answers(answers, source.current(CATALOG_OBJECTS)).unionByName(checkup_rows(answers))

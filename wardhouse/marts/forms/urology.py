@@ -59,7 +59,7 @@ def decode_answers(answers: DataFrame, catalog: DataFrame) -> DataFrame:
 def fact_urology_form(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Decode real patients' urology forms, splitting multiple choices into rows with terminology codes."""
     source, warehouse = settings.open(spark, source_dir)
-    answers = recent_answers(source, UROLOGY_PANEL)
+    answers = recent_answers(source, UROLOGY_PANEL, "option_script", "concepts")
     rows = decode_answers(answers, source.current(CATALOG_OBJECTS))
     warehouse.stage_and_publish(UROLOGY_FORMS, screen_patients(rows, source.current(PATIENT_RECORDS, near=answers)))
     return warehouse.rows(UROLOGY_FORMS)

@@ -8,7 +8,7 @@ from wardhouse.functions.values import or_zero
 from wardhouse.hospital import is_self_pay
 from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.patients.screening import SCREENING_CHANGES, screen_patients
-from wardhouse.marts.pharmacy.lines import dispensed_lines, has_admission, is_final
+from wardhouse.marts.pharmacy.lines import DISPENSED_DRUGS, dispensed_lines, has_admission, is_final
 from wardhouse.operators.joins import having_key, lookup
 from wardhouse.operators.nested import inline_fields
 from wardhouse.plans.settings import DEFAULTS, Settings
@@ -72,7 +72,8 @@ def dispense_headers(prescriptions: DataFrame, patients: DataFrame) -> DataFrame
 def fact_dispense(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the drug lines dispensed on final prescriptions. Test patients get no further than staging."""
     source, warehouse = settings.open(spark, source_dir)
-    prescriptions = source.recent(PRESCRIPTIONS, following=[SCREENING_CHANGES]).where(is_final() & has_admission())
+    recent = source.recent(PRESCRIPTIONS, following=[SCREENING_CHANGES, DISPENSED_DRUGS])
+    prescriptions = recent.where(is_final() & has_admission())
     patients = source.current(PATIENT_RECORDS, near=prescriptions)
     lines = dispensed_lines(prescriptions, source.current(CATALOG_OBJECTS))
     warehouse.stage_and_publish(DISPENSED, screen_patients(lines, patients, "medical_no", known=True))
@@ -97,7 +98,7 @@ def fact_dispense_returns(spark: SparkSession, source_dir: str, settings: Settin
     row, so merging them again flips nothing.
     """
     source, warehouse = settings.open(spark, source_dir)
-    recent = source.recent(PRESCRIPTIONS, following=[PATIENT_RECORDS.changes()])
+    recent = source.recent(PRESCRIPTIONS, following=[PATIENT_RECORDS.changes(), DISPENSED_DRUGS])
     prescriptions = having_key(recent, source.history(PATIENT_RECORDS, near=recent), ["patient_id"])
     lines = dispensed_lines(prescriptions, source.current(CATALOG_OBJECTS))
     sales, returns = lines.where(is_final() & has_admission()), returned_lines(lines)

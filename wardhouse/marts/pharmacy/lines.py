@@ -7,9 +7,17 @@ from wardhouse.functions.values import holds, one_if
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.nested import each_entry
 from wardhouse.plans.tables import columns
+from wardhouse.sources.schemas import CATALOG_OBJECTS
 
 _HEADER = columns("prescription_id, patient_id, admission_id, doctor_id, created_at, status, dispense_method")
 
+# The catalog's corrections that concern a prescription's lines.
+_DRUG_COLUMNS = ("obj_name", "formulary_name")
+PRESCRIBED_DRUGS = CATALOG_OBJECTS.corrections(*_DRUG_COLUMNS, named_in="transform(prescribed.drug_id, id -> trim(id))")
+DISPENSED_DRUGS = CATALOG_OBJECTS.corrections(
+    *_DRUG_COLUMNS, named_in="transform(flatten(array_compact(dispenses.drug_lines)), line -> trim(line.drug_id))"
+)
+
 
 def is_final() -> Column:
     """Whether the doctor has signed off the row's prescription."""

@@ -9,7 +9,7 @@ from wardhouse.functions.numbers import plain_decimal
 from wardhouse.functions.values import blank_to_null, code_label, first_match, null_if
 from wardhouse.incremental.jobs import incremental
 from wardhouse.marts.patients.screening import TEST_LIST_CHANGES, screen_patients
-from wardhouse.marts.pharmacy.lines import has_admission, is_final, prescribed_lines, with_drug
+from wardhouse.marts.pharmacy.lines import PRESCRIBED_DRUGS, has_admission, is_final, prescribed_lines, with_drug
 from wardhouse.operators.conform import conform
 from wardhouse.operators.sets import union_all
 from wardhouse.plans.fanout import fan_out
@@ -121,7 +121,7 @@ def validate_lines(prescriptions: DataFrame) -> DataFrame:
 def fact_prescription(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the drug lines prescribed to real patients, with readable dose frequency and formulary flag."""
     source, warehouse = settings.open(spark, source_dir)
-    prescriptions = source.recent(PRESCRIPTIONS, following=[TEST_LIST_CHANGES])
+    prescriptions = source.recent(PRESCRIPTIONS, following=[TEST_LIST_CHANGES, PRESCRIBED_DRUGS])
     lines = readable_lines(prescriptions, source.current(CATALOG_OBJECTS))
     warehouse.stage_and_publish(PRESCRIBED, screen_patients(lines, source.current(PATIENT_RECORDS, near=prescriptions)))
     return warehouse.rows(PRESCRIBED)

@@ -29,6 +29,9 @@ STAYS_BY_DURATION = Table(
 # Observation in the emergency unit counts as a stay from this long on.
 LONG_OBSERVATION_SECONDS = 8 * 3600
 
+# What decides an encounter's system, and whether its placements count.
+_UNITS = (ORG_UNITS.corrections("parent_id"), ORG_UNITS.corrections("locations", named_in="stays.org_id"))
+
 
 def flag_stays(admissions: DataFrame, units: DataFrame) -> DataFrame:
     """One row per encounter in a known unit: `stay_ind` by its placements, and what the admission claims."""
@@ -62,7 +65,7 @@ def fact_stay(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT
     The admission type alone is unreliable, so both verdicts are kept side by side.
     """
     source, warehouse = settings.open(spark, source_dir)
-    admissions = source.recent(ADMISSIONS, following=[TEST_LIST_CHANGES])
+    admissions = source.recent(ADMISSIONS, following=[TEST_LIST_CHANGES, *_UNITS])
     stays = flag_stays(admissions, source.current(ORG_UNITS))
     warehouse.stage_and_publish(STAYS, screen_patients(stays, source.current(PATIENT_RECORDS, near=admissions)))
     return warehouse.rows(STAYS)
@@ -72,5 +75,6 @@ def fact_stay(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT
 def fact_stay_by_duration(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag EHR encounters as stays, counting eight hours or more of emergency observation too."""
     source, warehouse = settings.open(spark, source_dir)
-    warehouse.merge(STAYS_BY_DURATION, time_stays(source.recent(ADMISSIONS), source.current(ORG_UNITS)))
+    admissions = source.recent(ADMISSIONS, following=_UNITS)
+    warehouse.merge(STAYS_BY_DURATION, time_stays(admissions, source.current(ORG_UNITS)))
     return warehouse.rows(STAYS_BY_DURATION)

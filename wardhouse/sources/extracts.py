@@ -14,12 +14,13 @@ from wardhouse.operators.joins import join_records
 from wardhouse.operators.polls import POLLED_AT
 from wardhouse.operators.ranking import first_per_key
 from wardhouse.operators.sets import union_all
-from wardhouse.sources.schemas import Changes, SourceTable
+from wardhouse.sources.schemas import Changes, Corrections, SourceTable
 from wardhouse.storage.folders import materialized
 
 # What else brings a row into a look-back window: a change of the record that it names by that table's
-# key, or being listed, in some of its columns, in a table of values.
-Followed = Changes | DataFrame
+# key, being listed, in some of its columns, in a table of values, or, for a job with marks, a correction
+# of the master data that it names.
+Followed = Changes | DataFrame | Corrections
 
 
 def _of_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -110,11 +111,11 @@ class Extracts:
         """
         if not self.is_windowed or table.active_at is None:
             return self.rows(table)
-        recent = self._window(table)
-        if not whole_groups and not following:
+        recent, followed = self._window(table), self._followed(table, following)
+        if not whole_groups and not followed:
             return recent
         rows = self.rows(table)
-        concerned = [_of_keys(rows, values, values.columns) for values in self._followed(following)]
+        concerned = [_of_keys(rows, values, values.columns) for values in followed]
         return _of_keys(rows, union_all([recent, *concerned]), whole_groups or table.key)
 
     def current(self, table: SourceTable, near: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -164,8 +165,10 @@ class Extracts:
         table = news.table if isinstance(news, Changes) else news
         return self.recent_rows(table, table.key if table.is_polled else (), following).select(*columns)
 
-    def _followed(self, following: Sequence[Followed]) -> list[DataFrame]:
-        return [self.changed(news) if isinstance(news, Changes) else news for news in following]
+    def _followed(self, table: SourceTable, following: Sequence[Followed]) -> list[DataFrame]:
+        """Tables of the values by which followed news names a table's rows. Corrections do not show without marks."""
+        dated = [news for news in following if not isinstance(news, Corrections)]
+        return [self.changed(news) if isinstance(news, Changes) else news for news in dated]
 
     def _window(self, table: SourceTable) -> DataFrame:
         return union_all(self.recent_scans(table))

@@ -63,6 +63,15 @@ class SourceTable:
             raise ValueError(f"{self.name} does not watch {', '.join(sorted(unwatched))}")
         return Changes(self, columns)
 
+    def corrections(self, *columns: str, named_in: str = "", via: "Corrections | None" = None) -> "Corrections":
+        """The master records that come, go or change in some columns, for a job to follow.
+
+        `named_in` is a SQL expression for the list of master keys that one of the job's records refers to. By
+        default a record refers to one, in a column named like the master's key. A master record also counts as
+        corrected `via` other master data that it names in turn, as an employee does their unit.
+        """
+        return Corrections(self, columns, named_in or f"array({self.key[0]})", via)
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -72,6 +81,16 @@ class Changes:
     columns: tuple[str, ...]
 
 
+@dataclass(frozen=True)
+class Corrections:
+    """What a job uses of master data: that the records `named_in` its own exist, and their values in some columns."""
+
+    table: SourceTable
+    columns: tuple[str, ...]
+    named_in: str
+    via: "Corrections | None" = None
+
+
 # An encounter is one visit or inpatient episode; admission ids count within a patient.
 ENCOUNTER = ("patient_id", "admission_id")
 
