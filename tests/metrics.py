@@ -13,11 +13,15 @@ from wardhouse.storage.folders import shared_folder
 
 @dataclass
 class Work:
-    """The Spark jobs run, and the bytes and rows that their tasks read from files."""
+    """The Spark jobs run, what their tasks read from files, and what they shuffled and wrote."""
 
     jobs: int = 0
     bytes_read: int = 0
     rows_read: int = 0
+    bytes_shuffled: int = 0
+    rows_shuffled: int = 0
+    bytes_written: int = 0
+    rows_written: int = 0
 
 
 @contextmanager
@@ -37,6 +41,10 @@ def measured(spark: SparkSession) -> Iterator[Work]:
             totals = context._jsc.sc().statusStore().lastStageAttempt(stage)
             work.bytes_read += totals.inputBytes()
             work.rows_read += totals.inputRecords()
+            work.bytes_shuffled += totals.shuffleWriteBytes()
+            work.rows_shuffled += totals.shuffleWriteRecords()
+            work.bytes_written += totals.outputBytes()
+            work.rows_written += totals.outputRecords()
 
 
 def files_opened(rows: DataFrame) -> int:

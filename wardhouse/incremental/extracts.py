@@ -53,6 +53,7 @@ class IncrementalExtracts(MarkedExtracts):
     """
 
     _stores: dict[SourceTable, RecordStore] = field(default_factory=dict, repr=False)
+    _newly_stored: set[SourceTable] = field(default_factory=set, repr=False)
 
     @property
     def is_windowed(self) -> bool:
@@ -79,7 +80,8 @@ class IncrementalExtracts(MarkedExtracts):
         if table not in self._stores:
             self.progress.backlog(self, table)
             store = RecordStore(self.progress.warehouse, table)
-            store.catch_up(self)
+            if store.catch_up(self):
+                self._newly_stored.add(table)
             self._stores[table] = store
         return self._stores[table]
 
@@ -103,21 +105,32 @@ class IncrementalExtracts(MarkedExtracts):
         return super().recent_rows(table, whole_groups, following)
 
     def recent(
-        self, table: SourceTable, whole_groups: Sequence[str] = (), following: Sequence[Followed] = ()
+        self,
+        table: SourceTable,
+        whole_groups: Sequence[str] = (),
+        following: Sequence[Followed] = (),
+        columns: Sequence[str] = (),
     ) -> DataFrame:
         """The records in the window and those that it concerns, in their latest state even after a late poll.
 
-        They are written out, so that the store is read once however many lookups start from them.
+        They are written out, so that the store is read once however many lookups start from them. If `columns`
+        are named, only the key and those are read, shuffled and written.
         """
+
+        def needed(records: DataFrame) -> DataFrame:
+            return records.select(*table.key, *columns) if columns else records.drop(VERSIONS)
+
         if not table.is_stored:
-            return super().recent(table, whole_groups, following)
+            return needed(super().recent(table, whole_groups, following))
+        if not whole_groups and self._takes_whole_store(table, following):
+            return needed(self.store(table).records())
         window, concerned = self._window(table), self._concerned(table, following)
         if whole_groups:
-            return materialized(self.store(table).fetch(union_all([window, *concerned]), whole_groups).drop(VERSIONS))
+            return materialized(needed(self.store(table).fetch(union_all([window, *concerned]), whole_groups)))
         if not table.is_polled and not concerned:
-            return window
+            return needed(window)
         own = self.store(table).fetch(window) if table.is_polled else window
-        records = union_all([own, *concerned]).drop(VERSIONS)
+        records = needed(union_all([own, *concerned]))
         return materialized(records.dropDuplicates(list(table.key)) if concerned else records)
 
     def current(self, table: SourceTable, near: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -153,6 +166,14 @@ class IncrementalExtracts(MarkedExtracts):
         own = self._changed_records(news) if isinstance(news, Changes) else store.fetch(self._window(table))
         return store.versions(union_all([own, *concerned])).select(*columns)
 
+    def _takes_whole_store(self, table: SourceTable, following: Sequence[Followed]) -> bool:
+        """Whether this is a first run that has itself filled the store, which then holds just its window's records."""
+        needs_store = table.is_polled or following
+        if not (self.progress.afresh and needs_store and all(isinstance(news, Changes) for news in following)):
+            return False
+        self.stores(table, *(news.table for news in following))
+        return table in self._newly_stored
+
     def _changed_records(self, changes: Changes) -> DataFrame:
         return self.store(changes.table).changed_by(self._window(changes.table), changes.columns)
 

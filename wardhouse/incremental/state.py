@@ -60,6 +60,7 @@ class RecordStore:
             stamped=False,
             null_in_key=bool(extract.filed_under),
             least_file_rows=SMALL_FILE_ROWS,
+            immutable=extract.events,
         )
 
     @cached_property
@@ -73,8 +74,11 @@ class RecordStore:
 
         return list(map(index, self.extract.found_by))
 
-    def catch_up(self, source: Extracts) -> None:
-        """Merge what the extract holds beyond the store's own marks. The state never goes back in time."""
+    def catch_up(self, source: Extracts) -> bool:
+        """Merge what the extract holds beyond the store's own marks, and tell whether the store was empty before.
+
+        The state never goes back in time.
+        """
         warehouse = self.warehouse
         with _WRITERS.setdefault(warehouse.stored(self.table).path, threading.Lock()):
             progress = Progress.of_table(warehouse, self.table, source.until)
@@ -82,6 +86,7 @@ class RecordStore:
             if not backlog.is_empty():
                 self.merge(union_all(backlog.scans()))
                 progress.commit()
+            return progress.afresh
 
     def merge(self, delivered: DataFrame) -> LoadCounts:
         """Take in rows, repeated or not and in any order, in one write. An older poll never replaces a later one."""

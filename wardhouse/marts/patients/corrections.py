@@ -69,7 +69,7 @@ class IdentifiedFact:
     def load(self, source: Extracts, warehouse: Warehouse, run_no: int) -> None:
         """Derive and merge the newly delivered records, and those of the patients whose copied values changed."""
         with taking_news(source, warehouse, self.table) as news:
-            records = news.recent(self.extract, following=[COPIED])
+            records = news.recent(self.extract, following=[COPIED], columns=OWN_COLUMNS)
             with spooled(records.select(F.col(*self.extract.key).alias(*_KEY), *OWN_COLUMNS)) as batch:
                 patients, stored = news.linked_to(PATIENT_RECORDS, batch), warehouse.read_for(self.table, batch)
                 counts = warehouse.apply(self.table, revisions(batch, patients, stored, run_no))

@@ -32,11 +32,18 @@ def _join(rows: DataFrame, other: DataFrame, on: JoinKey, how: str, null_safe: b
     return rows.withColumn(_KEY, F.struct(*parts)).join(keyed, _KEY, how).drop(_KEY)
 
 
+def _join_null_safe(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    # Column by column, since Spark sorts plain values much faster than structs.
+    renamed = {name: f"{_KEY}_{name}" for name in key}
+    equal = [F.col(name).eqNullSafe(F.col(theirs)) for name, theirs in renamed.items()]
+    return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
 def join_records(
     rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, *, null_safe: bool = False
 ) -> DataFrame:
     """Join two tables that have one row, or few, per key. Only a `null_safe` key costs shuffles of its own."""
-    joined = _join(rows, other, key, how, null_safe) if null_safe else rows.join(other, list(key), how)
+    joined = _join_null_safe(rows, other, key, how) if null_safe else rows.join(other, list(key), how)
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 

@@ -45,7 +45,8 @@ class Table:
     A `stamped` table also stores the run times at which each row was inserted and last updated, and
     an `outbound` one whether the row has been sent. A load fails on a row without its whole key,
     unless the table allows `null_in_key`; null then equals null, at the price of extra shuffles.
-    A `restated` table is loaded by `Warehouse.restate` alone, which can withdraw rows.
+    A `restated` table is loaded by `Warehouse.restate` alone, which can withdraw rows. The rows of an
+    `immutable` table are never modified, so reading it need not look for overwritten ones.
 
     Unless it is partitioned, a table's files hold ranges of its key, or of the columns that it is
     `clustered_by`, whose values must never change for a key. Lookups by those open few files, and
@@ -64,6 +65,7 @@ class Table:
     clustered_by: tuple[str, ...] = ()
     least_file_rows: int | None = None
     counter: str | None = None
+    immutable: bool = False
 
     @property
     def file_order(self) -> tuple[str, ...]:

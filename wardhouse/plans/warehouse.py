@@ -238,7 +238,8 @@ class Warehouse:
         if not table.null_in_key:
             lacks_key = F.expr(" OR ".join(f"`{name}` IS NULL" for name in table.key))
             changed = refuse(changed, lacks_key, "a row lacks its key", table.key)
-        stored.upsert(self._stamp(table, changed, F.col(CHANGE_TYPE) != INSERTED), self.run_time)
+        write = stored.append if table.immutable else stored.upsert
+        write(self._stamp(table, changed, F.col(CHANGE_TYPE) != INSERTED), self.run_time)
         counts = LoadCounts(**observed.get)
         log.info("%s: %d inserted, %d modified, %d unchanged", table.location, *counts)
         return counts
