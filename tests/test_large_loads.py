@@ -2,11 +2,26 @@
 
 import random
 
-from tests.made_up import at, bag
-from tests.metrics import measured
+import pytest
+
+from tests.made_up import at, bag, frame
+from tests.metrics import files_opened, measured
 from wardhouse.marts.patients import nightly_patient_corrections
 from wardhouse.plans.intake import update_source_state
+from wardhouse.plans.nightly import PUBLISHED, RUN_LOG, STAGED, NightlyRun
+from wardhouse.plans.tables import Table
+from wardhouse.sources.extracts import Extracts
 from wardhouse.sources.schemas import OBSERVATIONS, PATIENT_RECORDS, SERVICE_ORDERS
+from wardhouse.storage.table import FILE_ROWS_SETTING
+
+ROWS = 20_000
+
+
+@pytest.fixture
+def small_files(spark):
+    spark.conf.set(FILE_ROWS_SETTING, "4000")
+    yield
+    spark.conf.unset(FILE_ROWS_SETTING)
 
 
 def test_corrections_leave_the_columns_that_they_do_not_copy_in_the_store(spark, hospital):
@@ -29,3 +44,38 @@ def test_a_first_run_leaves_out_later_records_that_another_job_has_stored(hospit
     hospital.run(update_source_state, tables=[SERVICE_ORDERS])
     facts = hospital.run(nightly_patient_corrections, at("01-03"), until=at("01-03"))
     assert bag(facts, "record_key") == bag([("seen",)])
+
+
+def test_a_large_night_shuffles_and_writes_its_rows_once_per_layer(spark, hospital, warehouse, small_files):
+    def poll(night, keys):
+        people = ({"patient_id": key} for key in keys)
+        hospital.deliver(PATIENT_RECORDS, *people, patient_name=night, polled_at=at(night))
+
+    def run(night):
+        NightlyRun(Extracts(spark, str(hospital.source_dir)), warehouse.at(at(night)), []).run()
+
+    poll("01-02", range(ROWS))
+    with measured(spark) as work:
+        run("01-03")
+    assert work.rows_written < 2.1 * ROWS and work.rows_shuffled < 3.6 * ROWS
+    poll("01-01", [1, 2, ROWS])
+    poll("01-04", [2, 2, ROWS])
+    run("01-05")
+    for layer in (STAGED, PUBLISHED):
+        found = warehouse.read_for(layer[PATIENT_RECORDS], frame(spark, "patient_id bigint", [(1,), (2,), (ROWS,)]))
+        assert bag(found, "patient_id", "patient_name", "insert_stamp", "update_stamp") == bag(
+            [(1, "01-02", at("01-03"), None), (2, "01-04", at("01-03"), at("01-05"))]
+            + [(ROWS, "01-04", at("01-05"), None)]
+        )
+        assert files_opened(warehouse.read_for(layer[PATIENT_RECORDS], frame(spark, "patient_id int", [(1,)]))) == 1
+    staged = warehouse.read(RUN_LOG).where("target LIKE 'staging%'")
+    assert bag(staged, "inserted", "modified", "unchanged") == bag([(ROWS, 0, 0), (1, 1, ROWS - 1)])
+
+
+def test_the_copies_of_a_hot_key_are_merged_before_any_shuffle(spark, warehouse, small_files):
+    table = Table("versions", "id bigint, version bigint", key=("id",))
+    rows = spark.range(ROWS).selectExpr("least(id, 100) AS id", "id AS version")
+    with measured(spark) as work:
+        assert warehouse.merge_latest(table, rows, newer_by="version") == (101, 0, 0)
+    assert work.rows_shuffled < ROWS / 20
+    assert bag(warehouse.rows(table).where("id >= 99")) == bag([(99, 99), (100, ROWS - 1)])

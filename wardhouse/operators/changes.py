@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import join_records
+from wardhouse.operators.sets import union_all
 
 CHANGE_TYPE = "change_type"
 INSERTED = "inserted"
@@ -13,6 +14,8 @@ MODIFIED = "modified"
 UNCHANGED = "unchanged"
 
 _STORED_VALUES = "_stored_values"
+_IS_DELIVERED = "_is_delivered"
+_PLACE = "_place"
 
 
 def detect_changes(
@@ -48,6 +51,29 @@ def detect_changes(
     return compared.withColumn(CHANGE_TYPE, change).drop(_STORED_VALUES)
 
 
+def latest_changes(
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], newer_by: str, ranges: int, keep_old: Sequence[str] = ()
+) -> DataFrame:
+    """Each key's batch row with the greatest `newer_by`, labelled as `detect_changes` does by that column.
+
+    Both sides meet in one shuffle, which also leaves the result in so many `ranges` of the key. All rows of a
+    key go to one task, so none may be hot.
+    """
+    old_rows = stored.select(*key, F.struct(newer_by, *keep_old).alias(_STORED_VALUES))
+    entries = union_all([batch, old_rows]).repartitionByRange(ranges, *key)
+    # A key's stored row comes first, and right after it the latest of the batch.
+    in_order = Window.partitionBy(*key).orderBy(_IS_DELIVERED, F.desc(newer_by))
+    placed = entries.withColumn(_IS_DELIVERED, F.isnull(_STORED_VALUES)).withColumns(
+        {_PLACE: F.row_number().over(in_order), _STORED_VALUES: F.lag(_STORED_VALUES).over(in_order)}
+    )
+    old_values = F.col(_STORED_VALUES)
+    latest = placed.where(F.col(_IS_DELIVERED) & ((F.col(_PLACE) == 1) | old_values.isNotNull()))
+    is_newer = F.struct(newer_by) > F.struct(old_values[newer_by].alias(newer_by))
+    change = F.when(old_values.isNull(), INSERTED).when(is_newer, MODIFIED).otherwise(UNCHANGED)
+    kept = (old_values[name].alias(f"old_{name}") for name in keep_old)
+    return latest.select(*batch.columns, *kept, change.alias(CHANGE_TYPE))
+
+
 def change_counts() -> list[Column]:
     """Aggregates that count labelled rows, each named after its change type."""
     return [F.expr(f"count_if({CHANGE_TYPE} = '{kind}') AS {kind}") for kind in (INSERTED, MODIFIED, UNCHANGED)]

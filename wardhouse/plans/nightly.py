@@ -24,7 +24,7 @@ from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import AUDIT, STAGING, WAREHOUSE, Table
 from wardhouse.plans.warehouse import LoadCounts, Warehouse
 from wardhouse.sources.checks import check_poll_key, check_schema
-from wardhouse.sources.extracts import Extracts, latest_polls
+from wardhouse.sources.extracts import Extracts
 from wardhouse.sources.schemas import PATIENT_RECORDS, POLLED_TABLES, SourceTable
 
 log = logging.getLogger(__name__)
@@ -104,8 +104,7 @@ class NightlyRun:
     def _stage(self, table: SourceTable) -> LoadCounts:
         check_schema(self.source, table)
         check_poll_key(self.source, table)
-        polls = latest_polls(self.source.recent_rows(table), table)
-        counts = self.warehouse.merge(STAGED[table], polls, newer_by=POLLED_AT)
+        counts = self.warehouse.merge_latest(STAGED[table], self.source.recent_rows(table), newer_by=POLLED_AT)
         if table == PATIENT_RECORDS:
             self._update_test_list()
         return counts

@@ -12,10 +12,19 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.times import DayRange, moment
 from wardhouse.functions.values import ColumnOrName
-from wardhouse.operators.changes import CHANGE_TYPE, INSERTED, MODIFIED, UNCHANGED, change_counts, detect_changes
+from wardhouse.operators.changes import (
+    CHANGE_TYPE,
+    INSERTED,
+    MODIFIED,
+    UNCHANGED,
+    change_counts,
+    detect_changes,
+    latest_changes,
+)
 from wardhouse.operators.conform import conform, no_rows, refuse, require_unique
 from wardhouse.operators.joins import having_key, join_records, lacking_key
 from wardhouse.operators.polls import INSERT_STAMP, POLLED_AT, UPDATE_STAMP, overtaken_polls
+from wardhouse.operators.ranking import first_per_key
 from wardhouse.operators.sets import union_all
 from wardhouse.plans.tables import HELD_BACK, IS_SENT, IS_WITHDRAWN, Table
 from wardhouse.storage.folders import materialized, spooled
@@ -145,6 +154,16 @@ class Warehouse:
         with _measured(stored, require_unique(conform(rows, table.schema), table.key)) as batch:
             return self._apply(table, stored, _changes(table, stored, batch, newer_by=newer_by))
 
+    def merge_latest(self, table: Table, rows: DataFrame, newer_by: str) -> LoadCounts:
+        """`merge` each key's latest row, if it is `newer_by` a column than the stored one.
+
+        Many rows are shuffled and written only once. If a key is hot, its repeats are first merged where they lie.
+        """
+        stored, rows = self.stored(table), conform(rows, table.schema)
+        if (ranges := stored.range_count(rows)) > 1:
+            return self._merge_in_ranges(table, stored, rows, newer_by, ranges)
+        return self.merge(table, first_per_key(rows, table.key, [F.desc(newer_by)]), newer_by=newer_by)
+
     def restate(self, table: Table, rows: DataFrame, superseded: DataFrame) -> LoadCounts:
         """Put rows in the place of a `superseded` part of the table as `read`, such as some days, in one load.
 
@@ -219,6 +238,8 @@ class Warehouse:
     def publish(self, table: Table, rows: DataFrame, *, newer_by: str | None = None) -> LoadCounts:
         """`merge` without the key check, for rows that come from a table with the same key or are grouped by it."""
         stored, rows = self.stored(table), conform(rows, table.schema)
+        if newer_by and (ranges := stored.range_count(rows)) > 1:
+            return self._merge_in_ranges(table, stored, rows, newer_by, ranges)
         with spooled(rows) if stored.is_large() else nullcontext(rows) as batch:
             return self._apply(table, stored, _changes(table, stored, batch, newer_by=newer_by))
 
@@ -232,14 +253,22 @@ class Warehouse:
         confirmed = having_key(waiting, conform(delivered, table.schema), table.schema.names, null_safe=True)
         return self.stored(table).upsert(confirmed.withColumn(IS_SENT, F.lit(1)), self.run_time)
 
-    def _apply(self, table: Table, stored: StoredTable, changes: DataFrame) -> LoadCounts:
+    def _merge_in_ranges(
+        self, table: Table, stored: StoredTable, rows: DataFrame, newer_by: str, ranges: int
+    ) -> LoadCounts:
+        known, keep_old = stored.near(rows.select(*table.key)), [INSERT_STAMP] if table.stamped else []
+        changes = latest_changes(rows, known, table.key, newer_by, ranges, keep_old)
+        changes = changes.withColumnRenamed(f"old_{INSERT_STAMP}", INSERT_STAMP)
+        return self._apply(table, stored, changes, in_ranges=True)
+
+    def _apply(self, table: Table, stored: StoredTable, changes: DataFrame, in_ranges: bool = False) -> LoadCounts:
         observed = Observation()
         changed = changes.observe(observed, *change_counts()).where(F.col(CHANGE_TYPE) != UNCHANGED)
         if not table.null_in_key:
             lacks_key = F.expr(" OR ".join(f"`{name}` IS NULL" for name in table.key))
             changed = refuse(changed, lacks_key, "a row lacks its key", table.key)
         write = stored.append if table.immutable else stored.upsert
-        write(self._stamp(table, changed, F.col(CHANGE_TYPE) != INSERTED), self.run_time)
+        write(self._stamp(table, changed, F.col(CHANGE_TYPE) != INSERTED), self.run_time, in_ranges=in_ranges)
         counts = LoadCounts(**observed.get)
         log.info("%s: %d inserted, %d modified, %d unchanged", table.location, *counts)
         return counts

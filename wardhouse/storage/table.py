@@ -45,6 +45,12 @@ LOADED_SHARE_BEFORE_COMPACTION = 0.25
 FILE_ROWS_SETTING = "spark.wardhouse.leastFileRows"
 LEAST_FILE_ROWS = 50_000
 
+# Rows that come in key ranges are cut again if that made this many times the files that their number calls for.
+_MOST_SURPLUS_FILES = 8
+
+# Keys are counted in so many groups in order to notice a hot one.
+_KEY_GROUPS = 1024
+
 _LOAD_COLUMN = "load"
 _SUMMARY = "_SUMMARY"
 _MARKER = "_COMMITTED_ROWS_"
@@ -86,7 +92,8 @@ class StoredTable:
     """The loads under one path, read and written as a table. They are listed once, when first needed.
 
     Files are ordered by the `clustered_by` columns, whose values must never change for a key. Each load also
-    notes its highest value of the `counter` column.
+    notes its highest value of the `counter` column. Rows that come partitioned `in_ranges` of that order are
+    written once; any other large load is written as it comes and then cut.
     """
 
     spark: SparkSession
@@ -140,10 +147,23 @@ class StoredTable:
         If those include the first column that the table is clustered by, only files that may hold such rows
         are opened. If Spark knows `wanted` to be small, it drops the other rows without a shuffle.
         """
-        order = self._order.within(wanted.columns)
-        files = self._reached(order, wanted) if order.fields and self.is_large() else {}
-        loads = [load for load in self.loads() if files.get(load, True)]
-        return join_records(self._newest(loads, files), wanted, wanted.columns, "left_semi", null_safe=null_safe)
+        return join_records(self.near(wanted), wanted, wanted.columns, "left_semi", null_safe=null_safe)
+
+    def near(self, wanted: DataFrame) -> DataFrame:
+        """The `matching` rows and others from the same files. Those others may have been overwritten since."""
+        return self._newest(*self._opened_for(wanted))
+
+    def range_count(self, rows: DataFrame) -> int:
+        """Into how many ranges of the key to deal rows that may repeat it, so that each range makes one file.
+
+        That is 1 if the rows are few, if files are not ordered by the key, or if one key would overfill its range.
+        """
+        if not self.clustered_by or tuple(self.key[: len(self.clustered_by)]) != tuple(self.clustered_by):
+            return 1
+        groups = rows.groupBy(F.pmod(F.xxhash64(*self.key), F.lit(_KEY_GROUPS))).count()
+        sizes = [size for _, size in groups.collect()]
+        files = self._file_count(total := sum(sizes))
+        return files if max(sizes, default=0) - total / _KEY_GROUPS <= total / files else 1
 
     def highest(self, counter: str) -> int:
         """The highest value that a counter has had; 0 if none. Only loads that did not note it are read."""
@@ -165,13 +185,13 @@ class StoredTable:
         """Make these rows the whole table, and return their number."""
         return self._write(rows, FULL, run_time)
 
-    def append(self, rows: DataFrame, run_time: datetime) -> int:
+    def append(self, rows: DataFrame, run_time: datetime, *, in_ranges: bool = False) -> int:
         """Add rows without looking at stored ones, and return their number."""
-        return self._write(rows, APPEND, run_time)
+        return self._write(rows, APPEND, run_time, in_ranges=in_ranges)
 
-    def upsert(self, rows: DataFrame, run_time: datetime) -> int:
+    def upsert(self, rows: DataFrame, run_time: datetime, *, in_ranges: bool = False) -> int:
         """Store rows, one per key, in place of those with the same key; return their number."""
-        return self._write(rows, UPSERT, run_time)
+        return self._write(rows, UPSERT, run_time, in_ranges=in_ranges)
 
     @cached_property
     def _history(self) -> list[Load]:
@@ -189,6 +209,12 @@ class StoredTable:
     def _summary(self, load: Load) -> dict[str, Any]:
         return json.loads(read_marker(self.spark, f"{load.folder}/{_SUMMARY}") or "{}")
 
+    def _opened_for(self, wanted: DataFrame) -> tuple[list[Load], dict[Load, list[str]]]:
+        """The loads that may hold wanted rows, and the files to open of those that need not be read whole."""
+        order = self._order.within(wanted.columns)
+        files = self._reached(order, wanted) if order.fields and self.is_large() else {}
+        return [load for load in self.loads() if files.get(load, True)], files
+
     def _reached(self, order: KeyOrder, wanted: DataFrame) -> dict[Load, list[str]]:
         """For each load that need not be read whole, the files that may hold wanted rows."""
         noted = [
@@ -222,7 +248,9 @@ class StoredTable:
             rows = kept.unionByName(first_per_key(newest, self.key, [F.desc(_LOAD_COLUMN)]) if later[1:] else newest)
         return rows.select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, kind: str, run_time: datetime, merged_from: int | None = None) -> int:
+    def _write(
+        self, rows: DataFrame, kind: str, run_time: datetime, merged_from: int | None = None, in_ranges: bool = False
+    ) -> int:
         number = 1 + max((load.number for load in self._history), default=0)
         name = f"{_LOAD_COLUMN}={number:08d}-{kind}-{run_time:{_TIME_FORMAT}}"
         folders = [NewFolder(self.spark, self.path, name)]
@@ -230,10 +258,13 @@ class StoredTable:
             written, summary = self._write_observed(rows, folders[0].path)
             if not written and kind != FULL:
                 return 0
-            # Cutting ranges takes the load's size and a sample, so it starts from the rows as first written.
-            if self.clustered_by and (files := self._file_count(written)) > 1:
+            files, reader = self._file_count(written), self.spark.read.schema(self.schema)
+            ranges = self._order.ranges(reader.parquet(folders[0].path)) if in_ranges and written else []
+            if files / 2 <= len(ranges) <= files * _MOST_SURPLUS_FILES:
+                summary["ranges"] = ranges
+            elif ranges or (self.clustered_by and files > 1):
+                # Cutting ranges takes the load's size and a sample, so it starts from the rows as first written.
                 folders.append(NewFolder(self.spark, self.path, name))
-                reader = self.spark.read.schema(self.schema)
                 write_files(self._order.arrange(reader.parquet(folders[0].path), files), folders[1].path)
                 summary["ranges"] = self._order.ranges(reader.parquet(folders[1].path))
             if summary:
