@@ -1,11 +1,13 @@
 """How often a large load shuffles, writes and reads its rows. All records are made up."""
 
 import random
+from dataclasses import replace
 
 import pytest
 
 from tests.made_up import at, bag, frame
 from tests.metrics import files_opened, measured
+from wardhouse.incremental.state import RecordStore
 from wardhouse.marts.patients import nightly_patient_corrections
 from wardhouse.plans.intake import update_source_state
 from wardhouse.plans.nightly import PUBLISHED, RUN_LOG, STAGED, NightlyRun
@@ -13,6 +15,7 @@ from wardhouse.plans.tables import Table
 from wardhouse.sources.extracts import Extracts
 from wardhouse.sources.schemas import OBSERVATIONS, PATIENT_RECORDS, SERVICE_ORDERS
 from wardhouse.storage.table import FILE_ROWS_SETTING
+from wardhouse.streaming.charges import CHARGED_ORDERS
 
 ROWS = 20_000
 
@@ -24,6 +27,18 @@ def small_files(spark):
     spark.conf.unset(FILE_ROWS_SETTING)
 
 
+def order_polls(spark, night, every=1, admission_id=1):
+    return spark.range(0, ROWS, every, numPartitions=2).selectExpr(
+        "format_string('%06d', id) AS order_id",
+        "id DIV 2 AS patient_id",
+        f"{admission_id}L AS admission_id",
+        "'normal' AS status",
+        "'1' AS paid",
+        "CAST(5 AS decimal(15,2)) AS tariff",
+        f"TIMESTAMP_NTZ '{at(night)}' AS polled_at",
+    )
+
+
 def test_corrections_leave_the_columns_that_they_do_not_copy_in_the_store(spark, hospital):
     chance, count, length = random.Random(0), 200, 20_000
     results = ({"obs_id": key, "long_value": chance.randbytes(length // 2).hex()} for key in range(count))
@@ -79,3 +94,18 @@ def test_the_copies_of_a_hot_key_are_merged_before_any_shuffle(spark, warehouse,
         assert warehouse.merge_latest(table, rows, newer_by="version") == (101, 0, 0)
     assert work.rows_shuffled < ROWS / 20
     assert bag(warehouse.rows(table).where("id >= 99")) == bag([(99, 99), (100, ROWS - 1)])
+
+
+def test_a_scattered_batch_reads_the_store_once_and_shuffles_only_its_own_records(spark, warehouse, small_files):
+    store = RecordStore(warehouse, CHARGED_ORDERS)
+    store.merge(order_polls(spark, "01-01"))
+    store.merge(order_polls(spark, "01-02", every=4))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    with measured(spark) as work:
+        counts = RecordStore(replace(warehouse, spark=session), CHARGED_ORDERS).merge(
+            order_polls(session, "01-03", every=1001, admission_id=2)
+        )
+    assert counts == (0, 20, 0)
+    assert work.rows_read < 1.6 * ROWS and work.rows_shuffled < ROWS / 2
+    assert bag(store.records().groupBy("admission_id").count()) == bag([(1, ROWS - 20), (2, 20)])

@@ -10,6 +10,7 @@ added before their records and never removed, and every hit is checked against t
 
 import threading
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -93,8 +94,7 @@ class RecordStore:
         warehouse, records = self.warehouse, self._summarized(delivered)
         built = list(filter(warehouse.has, self.indexes))
         if warehouse.has(self.table) or built:
-            with spooled(records) as batch:
-                known = self._matching(batch.select(*self.table.key))
+            with spooled(records) as batch, self._known(batch, built) as known:
                 if built:
                     side_by_side(warehouse.spark, lambda index: self._extend(index, batch, known), built)
                 counts = warehouse.apply(self.table, self._changes(batch, known))
@@ -151,6 +151,13 @@ class RecordStore:
         """The records that agree with a written list of values, which has few repeats and so needs no shuffle."""
         return self.warehouse.stored(self.table).matching(listed, self.table.null_in_key)
 
+    def _known(self, batch: DataFrame, built: Sequence[Table]) -> AbstractContextManager[DataFrame]:
+        """The stored records of a batch's keys, looked up once for the merge and all `built` indexes."""
+        known = self._matching(batch.select(*self.table.key))
+        if built and self.extract.events:
+            known = known.select(*dict.fromkeys(name for index in built for name in index.schema.names))
+        return spooled(known) if built else nullcontext(known)
+
     def _summarized(self, delivered: DataFrame) -> DataFrame:
         """One row per record, in the stored form. Copies are merged before the shuffle."""
         if not self.extract.is_polled:

@@ -56,10 +56,14 @@ class KeyOrder:
                 parts.append(f"coalesce(hex(CAST({value} AS string)), '') AS `{field.name}`")
         return F.expr(f"struct({', '.join(parts)})")
 
-    def arrange(self, rows: DataFrame, files: int) -> DataFrame:
-        """The rows in order, cut into near-equal partitions. Rows that tie are spread by a hash."""
-        order = [self.position(), F.xxhash64(*rows.columns)]
-        return rows.repartitionByRange(files, *order).sortWithinPartitions(order[0])
+    def arrange(self, rows: DataFrame, files: int, key: Sequence[str] = ()) -> DataFrame:
+        """The rows in order, cut into near-equal partitions. Ties are spread by a hash of the `key` or the row."""
+        # Plain columns: a sort by `position` would work it out anew for both rows of every comparison.
+        order = [
+            F.col(field.name) if isinstance(field.dataType, IntegralType) else F.col(field.name).cast("string")
+            for field in self.fields
+        ]
+        return rows.repartitionByRange(files, *order, F.xxhash64(*(key or rows.columns))).sortWithinPartitions(*order)
 
     def ranges(self, stored: DataFrame) -> list[KeyRange]:
         """The range of each file behind some rows; one result per file."""

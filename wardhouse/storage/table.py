@@ -13,7 +13,7 @@ them into a filter on file names, which Spark applies before it opens any file.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -147,7 +147,14 @@ class StoredTable:
         If those include the first column that the table is clustered by, only files that may hold such rows
         are opened. If Spark knows `wanted` to be small, it drops the other rows without a shuffle.
         """
-        return join_records(self.near(wanted), wanted, wanted.columns, "left_semi", null_safe=null_safe)
+
+        def agreeing(rows: DataFrame) -> DataFrame:
+            return join_records(rows, wanted, wanted.columns, "left_semi", null_safe=null_safe)
+
+        # All rows of a key agree or none does, so only the wanted ones need to be set against later loads.
+        if set(wanted.columns) <= set(self.key):
+            return self._newest(*self._opened_for(wanted), agreeing)
+        return agreeing(self.near(wanted))
 
     def near(self, wanted: DataFrame) -> DataFrame:
         """The `matching` rows and others from the same files. Those others may have been overwritten since."""
@@ -229,8 +236,13 @@ class StoredTable:
                 files[load].append(span.file)
         return {load: names for load, names in files.items() if None not in names}
 
-    def _newest(self, loads: list[Load], files: Mapping[Load, list[str]]) -> DataFrame:
-        """Each key's last row in some loads, of which those in `files` are read only in part."""
+    def _newest(
+        self,
+        loads: list[Load],
+        files: Mapping[Load, list[str]],
+        picked: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Each `picked` key's last row in some loads, of which those in `files` are read only in part."""
 
         def scan(some: list[Load]) -> DataFrame:
             whole, cut = [load for load in some if load not in files], [load for load in some if load in files]
@@ -241,10 +253,10 @@ class StoredTable:
 
         base = loads[:1] + list(takewhile(lambda load: load.kind != UPSERT, loads[1:]))
         later = loads[len(base) :]
-        rows = scan(base)
+        rows = picked(scan(base))
         if later:
-            newest = scan(later)
-            kept = join_records(rows, newest.select(*self.key), self.key, "left_anti", null_safe=self.null_in_key)
+            newest = picked(written := scan(later))
+            kept = join_records(rows, written.select(*self.key), self.key, "left_anti", null_safe=self.null_in_key)
             rows = kept.unionByName(first_per_key(newest, self.key, [F.desc(_LOAD_COLUMN)]) if later[1:] else newest)
         return rows.select(*self.schema.names)
 
@@ -265,7 +277,7 @@ class StoredTable:
             elif ranges or (self.clustered_by and files > 1):
                 # Cutting ranges takes the load's size and a sample, so it starts from the rows as first written.
                 folders.append(NewFolder(self.spark, self.path, name))
-                write_files(self._order.arrange(reader.parquet(folders[0].path), files), folders[1].path)
+                write_files(self._order.arrange(reader.parquet(folders[0].path), files, self.key), folders[1].path)
                 summary["ranges"] = self._order.ranges(reader.parquet(folders[1].path))
             if summary:
                 create_marker(self.spark, f"{folders[-1].path}/{_SUMMARY}", json.dumps(summary))

@@ -14,7 +14,7 @@ from wardhouse.plans.settings import DEFAULTS, Settings
 from wardhouse.plans.tables import Table
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.schemas import ADMISSIONS, ENCOUNTER, SERVICE_ORDERS, SourceTable
-from wardhouse.storage.folders import spooled
+from wardhouse.storage.folders import materialized, spooled
 from wardhouse.streaming.arrivals import CATCH_UP, Arrivals
 
 # The few columns of the two extracts that the stream keeps the state of.
@@ -67,9 +67,20 @@ def revise_charges(warehouse: Warehouse, order_polls: DataFrame, admission_polls
         return store
 
     orders, admissions = side_by_side(warehouse.spark, take, [CHARGED_ORDERS, CHARGED_ADMISSIONS])
+    if not warehouse.has(ENCOUNTER_CHARGES):
+        # No charges are stored yet, so every encounter that has any is one of this batch.
+        charges = encounter_charges(orders.records(), admissions.records())
+        warehouse.restate(ENCOUNTER_CHARGES, charges, warehouse.read(ENCOUNTER_CHARGES))
+        return
     with spooled(union_all([orders.history(order_polls), admission_polls]).select(*ENCOUNTER).distinct()) as touched:
-        charges = encounter_charges(orders.fetch(touched, ENCOUNTER), admissions.fetch(touched))
-        warehouse.restate(ENCOUNTER_CHARGES, charges, warehouse.read_for(ENCOUNTER_CHARGES, touched))
+        lookups = [
+            lambda: orders.fetch(touched, ENCOUNTER),
+            lambda: admissions.fetch(touched),
+            # Written out, because a restatement reads what it supersedes twice.
+            lambda: materialized(warehouse.read_for(ENCOUNTER_CHARGES, touched)),
+        ]
+        ordered, admitted, superseded = side_by_side(warehouse.spark, lambda lookup: lookup(), lookups)
+        warehouse.restate(ENCOUNTER_CHARGES, encounter_charges(ordered, admitted), superseded)
 
 
 def stream_encounter_charges(
