@@ -13,7 +13,7 @@ from wardhouse.plans.intake import update_source_state
 from wardhouse.plans.nightly import PUBLISHED, RUN_LOG, STAGED, NightlyRun
 from wardhouse.plans.tables import Table
 from wardhouse.sources.extracts import Extracts
-from wardhouse.sources.schemas import OBSERVATIONS, PATIENT_RECORDS, SERVICE_ORDERS
+from wardhouse.sources.schemas import ENCOUNTER, OBSERVATIONS, PATIENT_RECORDS, SERVICE_ORDERS
 from wardhouse.storage.table import FILE_ROWS_SETTING
 from wardhouse.streaming.charges import CHARGED_ORDERS
 
@@ -109,3 +109,18 @@ def test_a_scattered_batch_reads_the_store_once_and_shuffles_only_its_own_record
     assert counts == (0, 20, 0)
     assert work.rows_read < 1.6 * ROWS and work.rows_shuffled < ROWS / 2
     assert bag(store.records().groupBy("admission_id").count()) == bag([(1, ROWS - 20), (2, 20)])
+
+
+def test_a_large_first_merge_writes_records_and_index_once(spark, warehouse, small_files):
+    store, moved = RecordStore(warehouse, CHARGED_ORDERS), order_polls(spark, "01-03", every=1000, admission_id=2)
+    polls = order_polls(spark, "01-01").union(moved).union(order_polls(spark, "01-02", every=500)).union(moved)
+    with measured(spark) as work:
+        assert store.merge(polls) == (ROWS, 0, 0)
+    assert work.rows_written < 2.1 * ROWS and work.rows_shuffled < 2.3 * ROWS
+    wanted = frame(spark, "patient_id bigint, admission_id bigint", [(0, 1), (0, 2), (250, 1)])
+    found = store.fetch(wanted, ENCOUNTER)
+    assert bag(found, "order_id", "polled_at") == bag(
+        [("000000", at("01-03")), ("000001", at("01-01")), ("000500", at("01-02")), ("000501", at("01-01"))]
+    )
+    assert bag(store.versions(found), "polled_at", "admission_id") == bag([(at("01-01"), 1)] * 4 + [(at("01-03"), 2)])
+    assert files_opened(found) == 1

@@ -14,13 +14,14 @@ from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.incremental.progress import Progress
 from wardhouse.operators.changes import CHANGE_TYPE, INSERTED, MODIFIED, UNCHANGED, detect_changes
 from wardhouse.operators.joins import having_key, join_records
 from wardhouse.operators.polls import POLLED_AT
+from wardhouse.operators.ranking import first_per_key
 from wardhouse.operators.sets import union_all
 from wardhouse.plans.parallel import side_by_side
 from wardhouse.plans.tables import SMALL_FILE_ROWS, STATE, Table
@@ -34,6 +35,7 @@ VERSIONS = "versions"
 _LATEST = "_latest"
 _STORED = "_stored"
 _FIRST_NEW = "_first_new"
+_PLACE = "_place"
 
 # Jobs that run side by side share the stores, and a table takes one writer at a time.
 _WRITERS: dict[str, threading.Lock] = {}
@@ -98,6 +100,9 @@ class RecordStore:
                 if built:
                     side_by_side(warehouse.spark, lambda index: self._extend(index, batch, known), built)
                 counts = warehouse.apply(self.table, self._changes(batch, known))
+        elif (ranges := warehouse.stored(self.table).range_count(delivered)) > 1:
+            records = self._summarized_in_ranges(delivered, ranges)
+            counts = warehouse.apply(self.table, warehouse.changes(self.table, records), in_ranges=True)
         else:
             counts = warehouse.publish(self.table, records)
         if warehouse.stored(self.table).is_large():
@@ -168,6 +173,19 @@ class RecordStore:
         )
         return polled.select(f"{_LATEST}.*", self._compacted(F.col(VERSIONS)))
 
+    def _summarized_in_ranges(self, delivered: DataFrame, ranges: int) -> DataFrame:
+        """The same for rows without a hot key, in one shuffle that also cuts them into the ranges of the files."""
+        key = self.table.key
+        delivered = delivered.repartitionByRange(ranges, *key)
+        if not self.extract.is_polled:
+            return first_per_key(delivered, key, self.extract.key)
+        latest_first = Window.partitionBy(*key).orderBy(F.desc(POLLED_AT))
+        all_polls = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        entries = F.collect_list(F.struct(POLLED_AT, *self.extract.watched)).over(all_polls)
+        placed = delivered.withColumns({_PLACE: F.row_number().over(latest_first), VERSIONS: entries})
+        versions = F.when(F.size(VERSIONS) > 1, self._compacted(F.col(VERSIONS))).otherwise(F.col(VERSIONS))
+        return placed.where(F.col(_PLACE) == 1).drop(_PLACE).withColumn(VERSIONS, versions)
+
     def _compacted(self, entries: Column) -> Column:
         return _changing(F.sort_array(entries), self.extract.watched).alias(VERSIONS)
 
@@ -200,7 +218,8 @@ class RecordStore:
         self.warehouse.append(index, self._entries(index, batch).subtract(self._entries(index, known)))
 
     def _build(self, index: Table) -> None:
-        self.warehouse.replace(index, self._entries(index, self.records()))
+        records = self.warehouse.stored(self.table).written_rows()
+        self.warehouse.replace(index, self._entries(index, self.records()), expected_rows=records)
 
 
 def _changing(entries: Column, columns: Sequence[str]) -> Column:

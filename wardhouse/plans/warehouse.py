@@ -123,9 +123,10 @@ class Warehouse:
         change = F.when(F.col(INSERT_STAMP) == now, INSERTED).when(F.col(UPDATE_STAMP) == now, MODIFIED)
         return change.otherwise(UNCHANGED).alias(CHANGE_TYPE)
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
-        """Make the rows the whole table, and return their number."""
-        written = self.stored(table).replace(self._stamp(table, conform(rows, table.schema)), self.run_time)
+    def replace(self, table: Table, rows: DataFrame, *, expected_rows: int = 0) -> int:
+        """Make the rows the whole table, and return their number. An estimate of that spares many rows a write."""
+        rows = self._stamp(table, conform(rows, table.schema))
+        written = self.stored(table).replace(rows, self.run_time, expected_rows=expected_rows)
         log.info("%s: replaced by %d rows", table.location, written)
         return written
 
@@ -181,12 +182,13 @@ class Warehouse:
         """A batch labelled against the table by `detect_changes`, ready to `apply`. Nothing is written."""
         return _changes(table, self.stored(table), batch, compare, newer_by)
 
-    def apply(self, table: Table, changes: DataFrame) -> LoadCounts:
+    def apply(self, table: Table, changes: DataFrame, *, in_ranges: bool = False) -> LoadCounts:
         """Write the rows labelled inserted or modified, in one load.
 
-        For a stamped table, modified rows bring along the `insert_stamp` of the row they replace.
+        For a stamped table, modified rows bring along the `insert_stamp` of the row they replace. Rows that are
+        partitioned `in_ranges` of the key need not be cut into files afterwards.
         """
-        return self._apply(table, self.stored(table), changes)
+        return self._apply(table, self.stored(table), changes, in_ranges)
 
     def insert_missing(self, table: Table, rows: DataFrame, compare: Sequence[str], unapplied: Table) -> int:
         """Append the rows with new keys and change no stored row; return how many would have changed one.
