@@ -9,6 +9,7 @@ from tests.made_up import at, bag, frame
 from tests.metrics import files_opened, measured
 from wardhouse.incremental.state import RecordStore
 from wardhouse.marts.patients import nightly_patient_corrections
+from wardhouse.marts.stays.records import fetch_encounters
 from wardhouse.plans.intake import update_source_state
 from wardhouse.plans.nightly import PUBLISHED, RUN_LOG, STAGED, NightlyRun
 from wardhouse.plans.tables import Table
@@ -124,3 +125,14 @@ def test_a_large_first_merge_writes_records_and_index_once(spark, warehouse, sma
     )
     assert bag(store.versions(found), "polled_at", "admission_id") == bag([(at("01-01"), 1)] * 4 + [(at("01-03"), 2)])
     assert files_opened(found) == 1
+
+
+def test_a_long_list_of_encounters_takes_one_pass_over_the_store(spark, warehouse, small_files):
+    store = RecordStore(warehouse, CHARGED_ORDERS)
+    store.merge(order_polls(spark, "01-01"))
+    store.merge(order_polls(spark, "01-02", every=1000, admission_id=2))
+    wanted = spark.range(ROWS // 4).selectExpr("id AS patient_id", "1L AS admission_id")
+    with measured(spark) as work:
+        found = bag(fetch_encounters(warehouse, wanted, [CHARGED_ORDERS])[CHARGED_ORDERS], "order_id")
+    assert found == bag((f"{key:06}",) for key in range(ROWS // 2) if key % 1000)
+    assert work.rows_written == ROWS // 4 and work.rows_read < 1.8 * ROWS

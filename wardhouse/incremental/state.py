@@ -32,6 +32,9 @@ from wardhouse.storage.folders import materialized, spooled
 
 VERSIONS = "versions"
 
+# A list of values as long as this share of the records reaches most files, so that an index would only add joins.
+_MOST_INDEXED_SHARE = 0.05
+
 _LATEST = "_latest"
 _STORED = "_stored"
 _FIRST_NEW = "_first_new"
@@ -145,13 +148,16 @@ class RecordStore:
         warehouse, by = self.warehouse, wanted.columns
         if self.table.key[0] not in by:
             for index in self.indexes:
-                if index.clustered_by[0] in by and warehouse.has(index):
+                if index.clustered_by[0] in by and warehouse.has(index) and self._is_short(wanted):
                     hits = warehouse.read_for(index, wanted, [name for name in index.clustered_by if name in by])
                     return self._matching(materialized(hits.select(*self.table.key))), False
         if ever and not set(by) <= set(self.table.key):
             return self.records(), False
         return self._matching(wanted), True
 
+    def _is_short(self, listed: DataFrame) -> bool:
+        return listed.count() < _MOST_INDEXED_SHARE * self.warehouse.stored(self.table).written_rows()
+
     def _matching(self, listed: DataFrame) -> DataFrame:
         """The records that agree with a written list of values, which has few repeats and so needs no shuffle."""
         return self.warehouse.stored(self.table).matching(listed, self.table.null_in_key)

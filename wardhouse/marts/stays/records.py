@@ -68,7 +68,8 @@ def encounter_record_fetch(spark: SparkSession, source_dir: str, settings: Setti
     run_no = run_number(warehouse, encounter_record_fetch.__name__)
     with taking_news(source, warehouse, DISCHARGE_RECORDS) as news:
         news.stores(*ENCOUNTER_SOURCES)
-        reported = news.recent(ADMISSIONS).where(F.isnotnull("discharged_at")).select(*ENCOUNTER, POLLED_AT)
+        polled = news.recent(ADMISSIONS, columns=[POLLED_AT, "discharged_at"])
+        reported = polled.where(F.isnotnull("discharged_at")).select(*ENCOUNTER, POLLED_AT)
         if warehouse.has(DISCHARGE_RECORDS):
             reported = _not_yet_fetched(warehouse, reported, run_no)
         lists = (
